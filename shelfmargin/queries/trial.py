@@ -1,0 +1,24 @@
+"""What the queries share: their default times, and trial runs of jobs."""
+
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from shelfmargin.sources.scratch import new_folder
+from shelfmargin.sources.warehouse import Warehouse
+
+# Queries never read the clock. These are the default "now" and the default start of a refresh in progress.
+AS_OF = datetime(2024, 1, 31)
+SINCE = datetime(2024, 1, 29)
+
+
+def trial_target(spark: SparkSession) -> str:
+    return new_folder(spark, "trial")
+
+
+def trial_run(spark: SparkSession, folder: str, job: Callable[..., object], *args, **kwargs) -> Warehouse:
+    """Run and commit a job on the tables in ``folder``, writing to a target of its own."""
+    with Warehouse(spark, folder, trial_target(spark)) as warehouse:
+        job(warehouse, *args, **kwargs)
+    return warehouse
