@@ -1,0 +1,17 @@
+-- Every ASIN's product family, through variation links at any distance.
+-- The XML is searched rather than parsed, which is enough for texts that are either whole or cut off.
+WITH RECURSIVE named AS (
+    SELECT asin, var_parent AS kin FROM listings WHERE var_parent <> ''
+    UNION
+    SELECT asin, unnest(regexp_extract_all(relationships, '<(?:\w+:)?ASIN>([^<]+)<', 1))
+    FROM candidates WHERE regexp_matches(relationships, '</(\w+:)?Relationships>\s*$')
+), links AS (
+    SELECT asin, kin FROM named UNION SELECT kin, asin FROM named
+), reached AS (
+    SELECT asin, asin AS origin
+    FROM (SELECT asin FROM listings UNION SELECT asin FROM candidates UNION SELECT asin FROM links)
+    UNION
+    SELECT kin, origin FROM reached JOIN links USING (asin) WHERE origin < kin
+)
+SELECT asin, min(origin) AS family_id, count(*) OVER (PARTITION BY min(origin)) AS family_size
+FROM reached GROUP BY asin
