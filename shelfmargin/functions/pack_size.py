@@ -47,13 +47,16 @@ def pack_size(title: Column) -> Column:
     Of each pattern's last match, the one that starts furthest right wins, and of those the earlier
     pattern. A {lead} match starts where the search for it did, so ``Soap 3 oz 12 pack`` gives 3.
     """
-    matches = [
-        _last_match(title, F.lit(_FLAGS + pattern.format(n=_NUMBER, lead=_LEAD)), priority)
-        for priority, pattern in enumerate(QUANTITY_PATTERNS)
-    ]
+    matches = [_last_match(title, _regex(pattern), priority) for priority, pattern in enumerate(QUANTITY_PATTERNS)]
     return F.when(title.rlike("[0-9]"), integer(F.least(*matches)["number"]))
 
 
+def _regex(pattern: str) -> Column:
+    """A match that opens with a number starts at its first digit, so the later digits need no attempt of their own."""
+    start = "(?<![0-9])" if pattern.startswith("{n}") else ""
+    return F.lit(_FLAGS + start + pattern.format(n=_NUMBER, lead=_LEAD))
+
+
 def _last_match(title: Column, pattern: Column, priority: int) -> Column:
     text = last_element(F.regexp_extract_all(title, pattern, 0))
     rest = last_element(F.split(title, pattern))

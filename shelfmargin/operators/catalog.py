@@ -21,15 +21,10 @@ def clean_upcs(found: DataFrame) -> DataFrame:
     )
 
 
-def upsert_items(items: DataFrame, found: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """Merge searched or looked-up items into the catalogue.
-
-    An item takes its attributes from its latest sighting and its ``path`` from its latest sighting in a
-    category. They overwrite what is stored, unless ``keep_newer`` is set and the stored value was seen
-    later; that makes the result independent of how the sightings are split into loads.
-    """
+def latest_sightings(found: DataFrame) -> DataFrame:
+    """Per searched or looked-up item, its latest attributes and the latest category that it was seen in."""
     in_category = F.when(F.col("path").isNotNull(), F.col("seen"))
-    sightings = (
+    return (
         found.where(F.col("wm_id").isNotNull())
         .groupBy("wm_id")
         .agg(
@@ -38,6 +33,14 @@ def upsert_items(items: DataFrame, found: DataFrame, keep_newer: bool = False) -
         )
         .select("wm_id", "item.*", "category.*")
     )
+
+
+def upsert_items(items: DataFrame, sightings: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """Merge ``latest_sightings`` into the catalogue. An item seen in no category keeps its ``path``.
+
+    Sightings overwrite what is stored, unless ``keep_newer`` is set and the stored value was seen later.
+    That makes the result independent of how the responses are split into loads.
+    """
     moved = incoming("path_seen") >= _stored_since("path_seen") if keep_newer else incoming("path").isNotNull()
     return upsert(
         items,

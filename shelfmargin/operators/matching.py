@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.documents import render_xml
 from shelfmargin.functions.items import is_available
 from shelfmargin.functions.values import flag
-from shelfmargin.operators.joins import lookup
+from shelfmargin.operators.joins import lookup, select_by_keys
 from shelfmargin.operators.merge import apply_updates, upsert
+from shelfmargin.sources.marketplace import match_products
 
 ACCEPTED = "accepted"
 AMBIGUOUS = "ambiguous"
@@ -21,6 +22,10 @@ def route_matches(products: DataFrame) -> DataFrame:
     return products.withColumn("route", F.when(certain, ACCEPTED).otherwise(AMBIGUOUS))
 
 
+def matches_on_route(decoded: DataFrame, route: str) -> DataFrame:
+    return route_matches(match_products(decoded)).where(F.col("route") == route)
+
+
 def attach_source(products: DataFrame, items: DataFrame) -> DataFrame:
     """Add the retailer item that each product was matched for. If the catalogue lacks it, ``wm_id`` is null too."""
     sources = items.select(
@@ -53,14 +58,11 @@ def upsert_candidates(candidates: DataFrame, ambiguous: DataFrame) -> DataFrame:
     return upsert(candidates, matches, "unique_id", refreshed, order="seen")
 
 
-def match_attempts(decoded: DataFrame) -> DataFrame:
-    """When each item was last sent for matching. Failed calls count, so a bad item is not retried at once."""
+def mark_matched(items: DataFrame, decoded: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
+    """Set ``last_matched`` of the items sent for matching. Failed calls count, so none is retried at once."""
     requested = decoded.where(F.col("kind") == "match").select(F.explode("wm_ids").alias("wm_id"), "fetched")
-    return requested.groupBy("wm_id").agg(F.max("fetched").alias("last_matched"))
-
-
-def mark_matched(items: DataFrame, attempts: DataFrame) -> DataFrame:
-    return apply_updates(items, attempts, "wm_id", ["last_matched"])
+    attempts = requested.groupBy("wm_id").agg(F.max("fetched").alias("last_matched"))
+    return apply_updates(items, select_by_keys(attempts, item_ids, "wm_id"), "wm_id", ["last_matched"])
 
 
 def match_times(accepted: DataFrame) -> DataFrame:

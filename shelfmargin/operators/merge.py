@@ -8,8 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.joins import flag_keys
-
 
 def incoming(name: str) -> Column:
     """A column of the changes, for use in the ``computed`` and ``only_if`` arguments below."""
@@ -45,7 +43,7 @@ def apply_updates(
     if order:
         changes = latest(changes, key, order)
     joined = target.join(_mark_incoming(changes, key), key, "left")
-    return joined.withColumns(_assignments(columns, computed, only_if)).select(*target.columns)
+    return _merged(joined, target.columns, columns, (), computed or {}, only_if)
 
 
 def upsert(
@@ -63,35 +61,55 @@ def upsert(
     The remaining columns of the changes are set on insert only. With ``order``, a key may repeat and the
     result is that of applying the changes one by one: the first inserts and the last updates.
     """
-    assignments = _assignments(columns, computed, None if only_if is None else F.col("_stored").isNull() | only_if)
-    insert_only = [name for name in changes.columns if name in target.columns and name not in (key, *assignments)]
+    computed = computed or {}
+    insert_only = sorted({*changes.columns} & {*target.columns} - {key, *columns, *computed})
     if order:
         changes = _first_and_last(changes, key, order, insert_only)
     joined = target.withColumn("_stored", F.lit(True)).join(_mark_incoming(changes, key), key, "full")
-    inserts = {name: F.when(F.col("_stored"), F.col(name)).otherwise(incoming(name)) for name in insert_only}
-    return joined.withColumns(assignments | inserts).select(*target.columns)
+    if only_if is not None:
+        only_if = F.isnull("_stored") | only_if
+    return _merged(joined, target.columns, columns, insert_only, computed, only_if)
 
 
-def recompute(table: DataFrame, values: Mapping[str, Column], keys: DataFrame | None, on: str) -> DataFrame:
-    """Set columns in the rows whose ``on`` is among the keys, or in all rows without a key list."""
+def mark_chosen(table: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
+    """Add ``_chosen``, which is true in the rows whose key is listed, or in all rows without a key list."""
+    if keys is None:
+        return table.selectExpr("*", "true AS _chosen")
+    chosen = keys.select(key).distinct().selectExpr("*", "true AS _chosen")
+    return table.join(chosen, key, "left").select(*table.columns, "_chosen")
+
+
+def recompute(table: DataFrame, values: Mapping[str, Column], keys: DataFrame | None, key: str) -> DataFrame:
+    """Set columns in the rows whose key is listed, or in all rows without a key list."""
     if keys is None:
         return table.withColumns(dict(values))
-    stored = {name: F.col(name) for name in table.columns}
-    scoped = {name: F.when(F.col("_chosen"), value).otherwise(stored.get(name)) for name, value in values.items()}
-    return flag_keys(table, keys, on, "_chosen").withColumns(scoped).drop("_chosen")
+    scoped = {
+        name: F.when(F.col("_chosen"), value).otherwise(F.col(name) if name in table.columns else None)
+        for name, value in values.items()
+    }
+    return mark_chosen(table, keys, key).withColumns(scoped).drop("_chosen")
 
 
 def _mark_incoming(changes: DataFrame, key: str) -> DataFrame:
-    names = (name if name == key else f"_incoming_{name}" for name in changes.columns)
-    return changes.toDF(*names).withColumn("_changed", F.lit(True))
+    renamed = (f"`{name}` AS `_incoming_{name}`" for name in changes.columns if name != key)
+    return changes.selectExpr(f"`{key}`", "true AS _changed", *renamed)
 
 
-def _assignments(
-    columns: Sequence[str], computed: Mapping[str, Column] | None, only_if: Column | None
-) -> dict[str, Column]:
-    applies = F.col("_changed") if only_if is None else F.col("_changed") & only_if
-    values = {name: incoming(name) for name in columns} | dict(computed or {})
-    return {name: F.when(applies, value).otherwise(F.col(name)) for name, value in values.items()}
+def _merged(
+    joined: DataFrame,
+    output: Sequence[str],
+    updated: Sequence[str],
+    insert_only: Sequence[str],
+    computed: Mapping[str, Column],
+    only_if: Column | None,
+) -> DataFrame:
+    overrides = {f"_incoming_{name}": value for name, value in computed.items()}
+    if only_if is not None:
+        overrides["_changed"] = F.col("_changed") & only_if
+    values = {name: f"if(_changed, `_incoming_{name}`, `{name}`) AS `{name}`" for name in (*updated, *computed)}
+    values |= {name: f"if(_stored, `{name}`, `_incoming_{name}`) AS `{name}`" for name in insert_only}
+    rows = joined.withColumns(overrides) if overrides else joined
+    return rows.selectExpr(*(values.get(name, f"`{name}`") for name in output))
 
 
 def _first_and_last(changes: DataFrame, key: str, order: str, from_first: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.pricing import MERCHANT_MARKUP, selling_price, unit_profit
@@ -47,23 +47,15 @@ def sales_rank_fraction(listings: DataFrame, departments: DataFrame, asins: Data
     """Set ``dept`` and ``salesrank`` from the first of a listing's leading ranks that is in a department.
 
     ``salesrank`` is the rank as a fraction of the department's size, which makes demand comparable across
-    departments. Each rank is looked up in place, so the listings are neither exploded nor shuffled.
+    departments.
     """
-    sizes = broadcast_if_small(departments.select("category_id", "dept_name", "num_products"))
-    ranked = listings.withColumn("_demand", F.lit(None))
-    for slot in range(MAX_RANKS):
-        rank = F.get("ranks", slot)
-        demand = F.struct(F.col("dept_name").alias("dept"), F.try_divide(rank["rank"], "num_products").alias("salesrank"))
-        first_found = F.coalesce("_demand", F.when(F.col("dept_name").isNotNull(), demand))
-        joined = lookup(ranked.withColumn("category_id", rank["category_id"]), sizes, "category_id")
-        ranked = joined.select(*listings.columns, first_found.alias("_demand"))
-    values = {name: F.col(f"_demand.{name}") for name in ("dept", "salesrank")}
-    return recompute(ranked, values, asins, "asin").drop("_demand")
+    return recompute(_with_demand(listings, departments), _demand_columns(), asins, "asin").drop("_demand")
 
 
 def appraise(listings: DataFrame, departments: DataFrame, asins: DataFrame | None = None) -> DataFrame:
-    """Bring ``dept``, ``salesrank`` and ``net`` up to date."""
-    return net_profit(sales_rank_fraction(listings, departments, asins), asins)
+    """``sales_rank_fraction`` and ``net_profit`` in one step."""
+    values = {**_demand_columns(), "net": unit_profit()}
+    return recompute(_with_demand(listings, departments), values, asins, "asin").drop("_demand")
 
 
 def shortlist(
@@ -92,3 +84,19 @@ def best_by_department(shortlisted: DataFrame, count: int) -> DataFrame:
     """The ``count`` most profitable listings of each department. Spark trims to these before the shuffle."""
     position = F.row_number().over(Window.partitionBy("dept").orderBy(F.desc("net"), "asin"))
     return shortlisted.withColumn("position", position).where(F.col("position") <= count)
+
+
+def _with_demand(listings: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each rank is looked up in place, so the listings are neither exploded nor regrouped."""
+    sizes = broadcast_if_small(departments.select("category_id", "dept_name", "num_products"))
+    demand = F.struct(F.col("dept_name").alias("dept"), F.try_divide("rank", "num_products").alias("salesrank"))
+    first_found = F.coalesce("_demand", F.when(F.isnotnull("dept_name"), demand))
+    ranked = listings.withColumn("_demand", F.lit(None))
+    for slot in range(MAX_RANKS):
+        entry = ranked.selectExpr("*", *(f"get(ranks, {slot}).{name} AS {name}" for name in ("category_id", "rank")))
+        ranked = lookup(entry, sizes, "category_id").withColumn("_demand", first_found).drop("rank", *sizes.columns)
+    return ranked
+
+
+def _demand_columns() -> dict[str, Column]:
+    return {name: F.col(f"_demand.{name}") for name in ("dept", "salesrank")}

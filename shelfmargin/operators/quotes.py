@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.joins import select_by_keys
-from shelfmargin.operators.merge import apply_updates, incoming, latest
+from shelfmargin.operators.merge import apply_updates, incoming, latest, mark_chosen
 from shelfmargin.sources import marketplace
 from shelfmargin.sources.responses import succeeded
 
@@ -44,13 +43,14 @@ def apply_quotes(
     With ``keep_newer`` a result that is older than the one already applied is ignored, which makes the
     outcome independent of how the responses are split into loads.
     """
+    rows = mark_chosen(listings, asins, "asin")
     for quote in quotes:
-        seen = f"{quote.kind}_seen"
-        results = latest(quote.read(decoded), "asin", "seen").withColumnRenamed("seen", seen)
-        is_newer = F.col(seen).isNull() | (incoming(seen) > F.col(seen)) if keep_newer else None
-        chosen = select_by_keys(results, asins, "asin")
-        listings = apply_updates(listings, chosen, "asin", [*quote.columns, seen], only_if=is_newer)
-    return listings
+        seen, applies = f"{quote.kind}_seen", F.col("_chosen")
+        if keep_newer:
+            applies &= F.isnull(seen) | (incoming(seen) > F.col(seen))
+        results = quote.read(decoded).withColumnRenamed("seen", seen)
+        rows = apply_updates(rows, results, "asin", [*quote.columns, seen], order=seen, only_if=applies)
+    return rows.drop("_chosen")
 
 
 def quoted_asins(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFrame:

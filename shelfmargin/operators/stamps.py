@@ -1,5 +1,7 @@
 """Stamps: when each listing last went through each refresh stage."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def record_stamps(stamps: DataFrame, times: DataFrame) -> DataFrame:
     return upsert(stamps, times, "asin", computed={stage: F.coalesce(incoming(stage), stage) for stage in stages})
 
 
+def combined_times(*times: DataFrame) -> DataFrame:
+    """Several tables of times as one, so that the stamps are shuffled once for all of them."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), times)
+    return rows.groupBy("asin").agg(*(F.max(name).alias(name) for name in rows.columns if name != "asin"))
+
+
 def event_defect() -> Column:
     """Why a refresh event cannot be used, or null if it can."""
     return (

@@ -11,24 +11,25 @@ from shelfmargin.sources.retailer import lookup_items, search_items
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def take_search_items(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
-    """The searched items that have an id and a usable barcode. The others are quarantined with the reason."""
+def take_sightings(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
+    """The latest sightings of searched items. Those without an id or a usable barcode are quarantined."""
     found = catalog.clean_upcs(search_items(decoded)).withColumnRenamed("reject_reason", "reason")
     warehouse.log("rejected_items", found.where(F.col("reason").isNotNull()))
-    return found.where(F.col("reason").isNull())
+    return warehouse.keep(catalog.latest_sightings(found.where(F.col("reason").isNull())))
 
 
 def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
     """Merge category and keyword search pages into the catalogue, and flag shared barcodes."""
-    found = take_search_items(warehouse, decoded or take_responses(warehouse, "search"))
-    items = catalog.upsert_items(warehouse.read("retail_items"), found)
+    sightings = take_sightings(warehouse, decoded or take_responses(warehouse, "search"))
+    items = catalog.upsert_items(warehouse.read("retail_items"), sightings)
     warehouse.replace("retail_items", catalog.flag_duplicate_upcs(items))
 
 
 def load_lookups(warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None) -> None:
     """Merge items fetched by id, or only those in ``item_ids``, into the catalogue with their barcodes as sent."""
-    found = select_by_keys(lookup_items(decoded or take_responses(warehouse, "lookup")), item_ids, "wm_id")
-    warehouse.replace("retail_items", catalog.upsert_items(warehouse.read("retail_items"), found))
+    sightings = catalog.latest_sightings(lookup_items(decoded or take_responses(warehouse, "lookup")))
+    chosen = select_by_keys(sightings, item_ids, "wm_id")
+    warehouse.replace("retail_items", catalog.upsert_items(warehouse.read("retail_items"), chosen))
 
 
 def purge_bad_upcs(warehouse: Warehouse) -> None:

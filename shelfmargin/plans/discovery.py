@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
-from shelfmargin.operators import crawls, worklists
+from shelfmargin.operators import crawls, matching, worklists
 from shelfmargin.operators.quotes import QUOTE_KINDS
 from shelfmargin.operators.usage import calls_used
 from shelfmargin.plans import catalog, listings
@@ -77,16 +77,15 @@ def _load_retailer_data(warehouse: Warehouse) -> None:
     catalog.sync_taxonomy(warehouse, decoded)
     catalog.record_crawls(warehouse, decoded)
     catalog.load_search_pages(warehouse, decoded)
+    warehouse.replace("retail_items", matching.mark_matched(warehouse.read("retail_items"), decoded))
 
 
 def _load_marketplace_data(warehouse: Warehouse) -> None:
-    decoded = warehouse.read("decoded_responses")
+    decoded, items = warehouse.read("decoded_responses"), warehouse.read("retail_items")
     listings.hold_ambiguous_matches(warehouse, decoded)
-    listings.match_listings(warehouse, decoded)
-    listings.stamp_source_freshness(warehouse)
-    listings.refresh_quotes(warehouse, decoded=decoded)
-    listings.compute_sales_ranks(warehouse)
-    listings.compute_net_profit(warehouse)
+    accepted = matching.matches_on_route(decoded, matching.ACCEPTED)
+    matched = matching.upsert_listings(warehouse.read("listings"), matching.attach_source(accepted, items))
+    listings.reprice(warehouse, matched, decoded, matching.match_times(accepted))
 
 
 def _write_work_lists(warehouse: Warehouse, as_of: datetime) -> None:

@@ -1,6 +1,9 @@
 """Jobs that train the models, store their predictions and report how they do on held-out items."""
 
 import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from shelfmargin.learning import fees, true_match
 from shelfmargin.operators.profit import sales_rank_fraction
@@ -12,13 +15,20 @@ logger = logging.getLogger(__name__)
 def learn_fee_estimates(warehouse: Warehouse) -> None:
     """Write ``fee_estimates`` for all priced listings, and the held-out error to ``fee_model_report``."""
     ranked = sales_rank_fraction(warehouse.read("listings"), warehouse.read("departments"))
-    warehouse.replace("fee_estimates", fees.estimate_fees(ranked))
-    warehouse.replace("fee_model_report", fees.held_out_error(warehouse.settle("fee_estimates")))
-    logger.info("Fee model: %s", warehouse.settle("fee_model_report").first().asDict())
+    _store(warehouse, "fee_estimates", fees.estimate_fees(ranked), "fee_model_report", fees.held_out_error)
 
 
 def learn_true_match(warehouse: Warehouse) -> None:
     """Write ``candidate_scores``, and the share of held-out items picked right to ``match_model_report``."""
-    warehouse.replace("candidate_scores", true_match.score_candidates(warehouse.read("candidates")))
-    warehouse.replace("match_model_report", true_match.held_out_accuracy(warehouse.settle("candidate_scores")))
-    logger.info("Match model: %s", warehouse.settle("match_model_report").first().asDict())
+    scores = true_match.score_candidates(warehouse.read("candidates"))
+    _store(warehouse, "candidate_scores", scores, "match_model_report", true_match.held_out_accuracy)
+
+
+def _store(
+    warehouse: Warehouse, table: str, predictions: DataFrame, report: str, measure: Callable[[DataFrame], DataFrame]
+) -> None:
+    warehouse.replace(table, predictions)
+    warehouse.settle()
+    warehouse.replace(report, measure(warehouse.read(table)))
+    warehouse.settle()
+    logger.info("%s: %s", report, warehouse.read(report).first().asDict())

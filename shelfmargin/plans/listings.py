@@ -9,7 +9,6 @@ from shelfmargin.operators import matching, profit, stamps
 from shelfmargin.operators.joins import select_by_keys
 from shelfmargin.operators.quotes import QUOTES, Quote, apply_quotes, quote_times
 from shelfmargin.plans.intake import take_responses
-from shelfmargin.sources.marketplace import match_products
 from shelfmargin.sources.warehouse import Warehouse
 
 
@@ -17,50 +16,47 @@ def stamp(warehouse: Warehouse, times: DataFrame) -> None:
     warehouse.replace("listing_stamps", stamps.record_stamps(warehouse.read("listing_stamps"), times))
 
 
-def sourced_matches(warehouse: Warehouse, decoded: DataFrame, route: str, item_ids: DataFrame | None = None) -> DataFrame:
-    """The matched products of one route with their catalogue items, or only those of the items in ``item_ids``."""
-    products = matching.route_matches(match_products(decoded)).where(F.col("route") == route)
-    if item_ids is None:
-        return matching.attach_source(products, warehouse.read("retail_items"))
-    items = select_by_keys(warehouse.read("retail_items"), item_ids, "wm_id")
-    return matching.attach_source(products, items).where(F.col("wm_id").isNotNull())
+def match_listings(warehouse: Warehouse) -> None:
+    """Upsert and stamp the unambiguous matches, and note when each item was sent for matching."""
+    decoded = take_responses(warehouse, "match")
+    items, accepted = warehouse.read("retail_items"), matching.matches_on_route(decoded, matching.ACCEPTED)
+    sourced = matching.attach_source(accepted, items)
+    warehouse.replace("listings", matching.upsert_listings(warehouse.read("listings"), sourced))
+    warehouse.replace("retail_items", matching.mark_matched(items, decoded))
+    stamp(warehouse, matching.match_times(accepted))
 
 
-def match_listings(warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None) -> DataFrame:
-    """Upsert and stamp the unambiguous matches, and note when each item was sent for matching.
-
-    Returns the accepted ASINs.
-    """
-    decoded = decoded or take_responses(warehouse, "match")
-    accepted = sourced_matches(warehouse, decoded, matching.ACCEPTED, item_ids)
-    warehouse.replace("listings", matching.upsert_listings(warehouse.read("listings"), accepted))
-    times = warehouse.keep(matching.match_times(accepted))
-    stamp(warehouse, times)
-    attempts = select_by_keys(matching.match_attempts(decoded), item_ids, "wm_id")
-    warehouse.replace("retail_items", matching.mark_matched(warehouse.read("retail_items"), attempts))
-    return times.select("asin")
-
-
-def hold_ambiguous_matches(warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None) -> None:
+def hold_ambiguous_matches(
+    warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None
+) -> None:
     """Upsert ambiguous matches into ``candidates``, and quarantine those whose item is not in the catalogue."""
-    ambiguous = sourced_matches(warehouse, decoded or take_responses(warehouse, "match"), matching.AMBIGUOUS, item_ids)
-    warehouse.replace("candidates", matching.upsert_candidates(warehouse.read("candidates"), ambiguous))
-    if item_ids is None:
-        warehouse.log("sourceless_matches", ambiguous.where(F.col("wm_id").isNull()))
+    ambiguous = matching.matches_on_route(decoded or take_responses(warehouse, "match"), matching.AMBIGUOUS)
+    sourced = matching.attach_source(select_by_keys(ambiguous, item_ids, "wm_id"), warehouse.read("retail_items"))
+    warehouse.replace("candidates", matching.upsert_candidates(warehouse.read("candidates"), sourced))
+    warehouse.log("sourceless_matches", sourced.where(F.col("wm_id").isNull()))
 
 
-def refresh_quotes(
-    warehouse: Warehouse,
-    quotes: Sequence[Quote] = QUOTES,
-    decoded: DataFrame | None = None,
-    asins: DataFrame | None = None,
-) -> None:
+def refresh_quotes(warehouse: Warehouse, quotes: Sequence[Quote] = QUOTES, asins: DataFrame | None = None) -> None:
     """Apply the latest price and fee quotes to the listings, and stamp every ASIN that was asked about."""
-    decoded = decoded or take_responses(warehouse, *(quote.kind for quote in quotes))
+    decoded = take_responses(warehouse, *(quote.kind for quote in quotes))
     warehouse.replace("listings", apply_quotes(warehouse.read("listings"), decoded, quotes, asins))
     stamp(warehouse, select_by_keys(quote_times(decoded, quotes), asins, "asin"))
 
 
+def reprice(
+    warehouse: Warehouse, listings: DataFrame, decoded: DataFrame, *times: DataFrame, asins: DataFrame | None = None
+) -> None:
+    """Store the listings, all or those in ``asins`` with their latest quotes, demand and profit, and stamp these.
+
+    ``times`` are further stamps to record in the same write.
+    """
+    quoted = apply_quotes(listings, decoded, asins=asins)
+    warehouse.replace("listings", profit.appraise(quoted, warehouse.read("departments"), asins))
+    warehouse.settle()
+    fetched = stamps.source_times(warehouse.read("listings"), warehouse.read("retail_items"))
+    stamp(warehouse, select_by_keys(stamps.combined_times(quote_times(decoded), fetched, *times), asins, "asin"))
+
+
 def transfer_source_fields(warehouse: Warehouse, item_ids: DataFrame | None = None) -> None:
     """Copy the catalogue's current prices, stock and shipping state to the listings."""
     listings, items = warehouse.read("listings"), warehouse.read("retail_items")
@@ -90,7 +86,6 @@ def record_stamp_events(warehouse: Warehouse) -> None:
     stamp(warehouse, stamps.event_times(events))
 
 
-def stamp_source_freshness(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
+def stamp_source_freshness(warehouse: Warehouse) -> None:
     """Stamp the listings with the time their retailer item was last fetched."""
-    listings = select_by_keys(warehouse.read("listings"), asins, "asin")
-    stamp(warehouse, stamps.source_times(listings, warehouse.read("retail_items")))
+    stamp(warehouse, stamps.source_times(warehouse.read("listings"), warehouse.read("retail_items")))

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmargin.operators import profit
+from shelfmargin.operators import matching, profit
 from shelfmargin.operators.inventory import active_skus
-from shelfmargin.operators.joins import flag_keys
+from shelfmargin.operators.joins import flag_keys, select_by_keys
 from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, quote_times
 from shelfmargin.plans import catalog, inventory, listings
 from shelfmargin.plans.exports import restricted_brands
@@ -58,11 +58,16 @@ def add_items(
             item_ids = key_list(spark, item_ids, "wm_id", "bigint")
         decoded = take_responses(warehouse, "lookup", "match", *QUOTE_KINDS)
         catalog.load_lookups(warehouse, decoded, item_ids)
-        warehouse.settle("retail_items")
+        warehouse.replace("retail_items", matching.mark_matched(warehouse.read("retail_items"), decoded, item_ids))
+        warehouse.settle()
+
         listings.hold_ambiguous_matches(warehouse, decoded, item_ids)
-        asins = listings.match_listings(warehouse, decoded, item_ids)
-        _reprice(warehouse, decoded, asins)
-        warehouse.replace("added_listings", asins)
+        chosen = select_by_keys(warehouse.read("retail_items"), item_ids, "wm_id")
+        sourced = matching.attach_source(matching.matches_on_route(decoded, matching.ACCEPTED), chosen)
+        accepted = warehouse.keep(sourced.where(F.col("wm_id").isNotNull()).drop("product"))
+        matched = matching.upsert_listings(warehouse.read("listings"), accepted)
+        warehouse.replace("added_listings", accepted.select("asin").distinct())
+        listings.reprice(warehouse, matched, decoded, matching.match_times(accepted), asins=accepted)
     return warehouse
 
 
@@ -75,16 +80,12 @@ def refresh_inventory(spark: SparkSession, source: str, target: str) -> Warehous
         decoded = take_responses(warehouse, "lookup", "supply", *QUOTE_KINDS)
         inventory.update_skus(warehouse)
         inventory.refresh_supply(warehouse, decoded, active_only=True)
-        active = active_skus(warehouse.settle("skus"))
-        catalog.load_lookups(warehouse, decoded, active)
-        warehouse.settle("retail_items")
-        listings.transfer_source_fields(warehouse, active)
-        _reprice(warehouse, decoded, active)
-    return warehouse
+        warehouse.settle()
 
+        active = active_skus(warehouse.read("skus"))
+        catalog.load_lookups(warehouse, decoded, active)
+        warehouse.settle()
 
-def _reprice(warehouse: Warehouse, decoded: DataFrame, asins: DataFrame) -> None:
-    listings.stamp_source_freshness(warehouse, asins)
-    listings.refresh_quotes(warehouse, decoded=decoded, asins=asins)
-    listings.compute_sales_ranks(warehouse, asins)
-    listings.compute_net_profit(warehouse, asins)
+        current = profit.transfer_source_fields(warehouse.read("listings"), warehouse.read("retail_items"), active)
+        listings.reprice(warehouse, current, decoded, asins=active)
+    return warehouse

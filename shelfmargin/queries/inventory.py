@@ -44,7 +44,7 @@ def rekey_asins(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that the uploaded ASIN renames change. Waiting review notes are imported first, to follow too."""
     with Warehouse(spark, folder, trial_target(spark)) as warehouse:
         import_review_notes(warehouse)
-        warehouse.settle("review_notes")
+        warehouse.settle()
         jobs.rekey_asins(warehouse)
     return warehouse.read("asin_changes").drop("row_id")
 

@@ -116,15 +116,15 @@ def decode(responses: DataFrame, *kinds: str) -> DataFrame:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``error_code`` and ``total_results`` to responses of any kind, without reading their entries."""
-    body, asked_for = F.col("body"), F.col("format")
+    asked_for = F.col("format")
+    as_json, as_xml = F.when(asked_for == "json", _json(None)), _marketplace_xml(None)
     # A report is plain text, and has failed only if an error document came in its place.
-    plain_text = _parsed(F.lit(None), F.lit(None), None)
-    marketplace = F.when((asked_for == "xml") | body.startswith("<"), _marketplace_xml(None))
-    document = F.coalesce(
-        F.when(asked_for == "json", _json(None)),
-        F.when(F.col("kind").isin(*RETAILER_KINDS), _retailer_xml(None)).otherwise(
-            F.coalesce(marketplace, F.when(~asked_for.isin("json", "xml"), plain_text))
-        ),
+    as_text = F.coalesce(F.when(F.col("body").startswith("<"), as_xml), _parsed(F.lit(None), F.lit(None), None))
+    document = (
+        F.when(F.col("kind").isin(*RETAILER_KINDS), F.coalesce(as_json, _retailer_xml(None)))
+        .when(asked_for == "json", as_json)
+        .when(asked_for == "xml", as_xml)
+        .otherwise(as_text)
     )
     parsed = _parse_once(responses, [document["header"].alias("_header")])
     return _with_verdict(parsed, F.col("_header")).drop("_header")

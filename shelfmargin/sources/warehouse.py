@@ -157,14 +157,22 @@ class Warehouse:
             job(self)
             self.commit({step: run_id})
 
-    def settle(self, name: str) -> DataFrame:
-        """Write a changed table now, because other changes read it. It still becomes current only at the commit."""
-        self._write_changes([name])
-        return self.read(name)
+    def settle(self) -> None:
+        """Write the changed tables now, side by side, so that later changes read files and not plans.
+
+        They still become current only at the commit.
+        """
+        with ThreadPoolExecutor() as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, change)
+                for name, change in self._changes.items()
+            }
+        self._written |= {name: write.result() for name, write in writes.items()}
+        self._changes.clear()
 
     def commit(self, finished: Mapping[str, str] | None = None) -> None:
-        """Write all changed tables side by side, then make them current in one step."""
-        self._write_changes(list(self._changes))
+        """Make all changed tables current in one step."""
+        self.settle()
         with _publishing:
             newest = self._newest_manifest()
             if clashes := [name for name in self._written if newest.tables.get(name) != self._manifest.tables.get(name)]:
@@ -177,14 +185,6 @@ class Warehouse:
     def _entry(self, name: str) -> _Entry | None:
         return self._written.get(name) or self._manifest.tables.get(name)
 
-    def _write_changes(self, names: Sequence[str]) -> None:
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, self._changes.pop(name))
-                for name in names
-            }
-        self._written |= {name: write.result() for name, write in writes.items()}
-
     def _write(self, name: str, change: _Change) -> _Entry:
         entry = self._entry(name)
         version = entry.version + 1 if entry else 1

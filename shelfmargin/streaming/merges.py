@@ -23,10 +23,10 @@ def stream_catalog(feed: Feed) -> StreamingQuery:
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
-            found = catalog.take_search_items(warehouse, take_responses(warehouse, "search"))
+            sightings = catalog.take_sightings(warehouse, take_responses(warehouse, "search"))
             items = warehouse.read("retail_items")
-            before = select_by_keys(items, found, "wm_id").withColumn("old_upc", F.col("upc"))
-            touched = warehouse.keep(upsert_items(before, found, keep_newer=True))
+            before = select_by_keys(items, sightings, "wm_id").withColumn("old_upc", F.col("upc"))
+            touched = warehouse.keep(upsert_items(before, sightings, keep_newer=True))
             warehouse.patch("retail_items", _with_changed_flags(touched, items))
 
     with feed.warehouse() as warehouse:

@@ -1,6 +1,6 @@
 """The jobs that read XML, done the slow and obvious way: one response at a time, against dictionaries.
 
-Each public function is named after a query and returns rows with at least that query's columns.
+A function that is named after a query returns rows with at least that query's columns.
 """
 
 import json
@@ -340,7 +340,7 @@ def candidate_attributes(tables):
         yield candidate | row | {"ranks": None if ranks is None else _ranks(ranks, "SalesRank")}
 
 
-def _pack_size(title):
+def stated_quantity(title):
     best = None
     for pattern in QUANTITY_PATTERNS:
         plain = pattern.format(n="([0-9]+)", lead="(?s:.*?)([0-9]+).*?").replace(r"\s", r"(?a:\s)")
@@ -353,7 +353,7 @@ def _pack_size(title):
 def pack_sizes(tables):
     for row in candidate_attributes(tables):
         for side, title in {"wm": row["wm_name"], "az": row["title"]}.items():
-            row |= {f"{side}_pack": _pack_size(title), f"{side}_missing": title is None}
+            row |= {f"{side}_pack": stated_quantity(title), f"{side}_missing": title is None}
         yield row
 
 

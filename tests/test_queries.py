@@ -1,11 +1,10 @@
 """Every query with an exact result, against its SQL definition or a row-by-row version of it."""
 
-import duckdb
 import pytest
 
 from shelfmargin.queries import sql_definitions
 from tests import row_by_row
-from tests.tables import SOURCE_TABLES, all_queries, assert_same_rows, records
+from tests.tables import all_queries, assert_same_rows, records, run_sql
 
 QUERIES = all_queries()
 SQL = sql_definitions()
@@ -21,15 +20,6 @@ WITHOUT_EXACT_RESULT = {
 }
 
 
-def run_sql(folder: str, statement: str) -> list[dict]:
-    with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        result = connection.execute(statement)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
-
-
 def test_every_query_is_checked():
     assert set(QUERIES) == {*SQL, *ROW_BY_ROW, *WITHOUT_EXACT_RESULT}
 
