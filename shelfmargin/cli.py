@@ -8,7 +8,18 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from shelfmargin.plans import catalog, discovery, exports, intake, inventory, learning, listings, refreshes, uploads, usage
+from shelfmargin.plans import (
+    catalog,
+    discovery,
+    exports,
+    intake,
+    inventory,
+    learning,
+    listings,
+    refreshes,
+    uploads,
+    usage,
+)
 from shelfmargin.session import build_session
 from shelfmargin.sources import sheets
 from shelfmargin.sources.csv_sheets import read_upload
@@ -99,7 +110,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         if name in _OPTIONS and value is not None
     }
     if args.function in STREAMS:
-        feed = Feed(spark, args.landing, args.source, args.target, None if args.catch_up else args.every, args.max_files)
+        feed = Feed(
+            spark, args.landing, args.source, args.target, None if args.catch_up else args.every, args.max_files
+        )
         args.function(feed, **options).awaitTermination()
     elif args.function in CYCLES:
         args.function(spark, args.source, args.target, **options)
@@ -119,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for function in (*CYCLES, *JOBS, *IMPORTS, *STREAMS):
         description = inspect.getdoc(function).replace("``", "")
-        _add_arguments(commands.add_parser(function.__name__, help=description.splitlines()[0], description=description), function)
+        _add_arguments(
+            commands.add_parser(function.__name__, help=description.splitlines()[0], description=description), function
+        )
     return parser
 
 

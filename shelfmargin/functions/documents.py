@@ -4,11 +4,15 @@ Declare every leaf as a string and convert it afterwards: a single value of the
 otherwise mark the whole document as corrupt.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.arrays import bind
 
+Reader = Callable[[Column], Column]
+
 _CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _XML_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
@@ -21,25 +25,25 @@ _ENDS_WITH_ROOT = r"""(?sx)
 """
 
 
-def parse_json(text: Column, fields: str) -> Column:
-    """A struct of the declared fields, or null unless the text is exactly one JSON value."""
+def parse_json(text: Column, fields: str, read: Reader = lambda root: root) -> Column:
+    """``read`` applied to a struct of the declared fields, or null unless the text is exactly one JSON value."""
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     document = bind(
         F.from_json(text, f"{fields}, {_CORRUPT} string", _JSON_OPTIONS),
         # Valid JSON of another shape than the declared one is marked as corrupt too.
-        lambda parsed: F.when(parsed[_CORRUPT].isNull() | F.try_parse_json(text).isNotNull(), parsed),
+        lambda root: F.when(root[_CORRUPT].isNull() | F.try_parse_json(text).isNotNull(), read(root)),
     )
     return F.when(is_one_value, document)
 
 
-def parse_xml(text: Column, fields: str) -> Column:
-    """A struct of the declared children of the root, or null unless the text is well-formed XML.
+def parse_xml(text: Column, fields: str, read: Reader = lambda root: root) -> Column:
+    """``read`` applied to a struct of the root's declared children, or null unless the text is well-formed XML.
 
     Namespaces are ignored, attributes are named with a leading underscore, and text is not trimmed.
     """
     return bind(
         F.from_xml(text, f"{fields}, {_CORRUPT} string", _XML_OPTIONS),
-        lambda parsed: F.when(parsed[_CORRUPT].isNull() & text.rlike(_ENDS_WITH_ROOT), parsed),
+        lambda root: F.when(root[_CORRUPT].isNull() & text.rlike(_ENDS_WITH_ROOT), read(root)),
     )
 
 

@@ -49,7 +49,9 @@ def estimate_fees(ranked: DataFrame) -> DataFrame:
         predicted = priced.withColumn("prediction", F.lit(summary.mean or 0.0))
     fee = F.bround(F.greatest("prediction", F.lit(0.0)), 2)
     expected_net = F.bround(F.col("margin") - F.coalesce("quoted_fee", fee), 2)
-    return predicted.select("asin", "held_out", "quoted_fee", fee.alias("predicted_fee"), expected_net.alias("expected_net"))
+    return predicted.select(
+        "asin", "held_out", "quoted_fee", fee.alias("predicted_fee"), expected_net.alias("expected_net")
+    )
 
 
 def held_out_error(estimates: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
         F.abs(mean_fee - F.col("quoted_fee")).alias("baseline"),
     )
     return errors.agg(
-        F.count("*").alias("num_held_out"), F.avg("model").alias("model_error"), F.avg("baseline").alias("baseline_error")
+        F.count("*").alias("num_held_out"),
+        F.avg("model").alias("model_error"),
+        F.avg("baseline").alias("baseline_error"),
     )
 
 
@@ -72,7 +76,9 @@ def _model(penalty: float) -> Pipeline:
     """Ridge regression by the normal equations: one pass over the data, whatever its size."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="department", outputCol="index", handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(
+                inputCol="department", outputCol="index", handleInvalid="keep", stringOrderType="alphabetAsc"
+            ),
             OneHotEncoder(inputCol="index", outputCol="in_department"),
             Interaction(inputCols=["in_department", "price"], outputCol="commission"),
             HashingTF(inputCol="words", outputCol="handling", numFeatures=TITLE_BUCKETS, binary=True),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.arrays import bind
 from shelfmargin.functions.documents import parse_xml
 from shelfmargin.functions.products import RELATIONSHIP_FIELDS, variation_children, variation_parent
 from shelfmargin.operators.graph import connected_components
@@ -12,8 +11,9 @@ from shelfmargin.operators.joins import lookup
 
 def variation_links(listings: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each ``asin`` with every ``relative`` that it names as its variation parent or child."""
-    relatives = bind(
-        parse_xml(F.col("relationships"), RELATIONSHIP_FIELDS),
+    relatives = parse_xml(
+        F.col("relationships"),
+        RELATIONSHIP_FIELDS,
         lambda relationships: F.array_append(variation_children(relationships), variation_parent(relationships)),
     )
     links = candidates.select("asin", F.explode(relatives).alias("relative")).unionByName(

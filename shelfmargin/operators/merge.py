@@ -118,6 +118,8 @@ def _first_and_last(changes: DataFrame, key: str, order: str, from_first: Sequen
     from_last = [name for name in changes.columns if name not in (key, *from_first)]
     return (
         changes.groupBy(key)
-        .agg(F.min_by(F.struct(*from_first), order).alias("_first"), F.max_by(F.struct(*from_last), order).alias("_last"))
+        .agg(
+            F.min_by(F.struct(*from_first), order).alias("_first"), F.max_by(F.struct(*from_last), order).alias("_last")
+        )
         .select(key, "_first.*", "_last.*")
     )

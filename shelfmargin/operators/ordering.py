@@ -21,14 +21,18 @@ Order = Sequence[str | Column]
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Sort the rows and number them from 1 without gaps."""
     sliced = _sorted_slices(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_ordinal").alias("first")).collect())
+    slices = sorted(
+        sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_ordinal").alias("first")).collect()
+    )
     shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
     for part, start in zip(slices, accumulate((part["size"] for part in slices), initial=1)):
         shifts[part["_slice"]] = start - part["first"]
     return sliced.select(*rows.columns, (F.col("_ordinal") + F.get(F.lit(shifts), "_slice")).alias(name))
 
 
-def with_total_before(rows: DataFrame, amount: Column, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, amount: Column, order: Order, name: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the group, which is 0 for its first row."""
     scanned = _scan(rows, amount, order, within, of_slice=F.sum, running=F.sum)
     total = F.coalesce("_handed_on", F.lit(0)) + F.coalesce("_before", F.lit(0))

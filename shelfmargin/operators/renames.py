@@ -80,4 +80,6 @@ def _by_old_asin(mapping: DataFrame) -> DataFrame:
 
 
 def _annotated_notes() -> Column:
-    return F.concat_ws(". ", "notes", F.format_string("asin changed from %s to %s", "rename.old_asin", "rename.new_asin"))
+    return F.concat_ws(
+        ". ", "notes", F.format_string("asin changed from %s to %s", "rename.old_asin", "rename.new_asin")
+    )

@@ -55,7 +55,9 @@ def event_times(events: DataFrame) -> DataFrame:
 
 def source_times(listings: DataFrame, items: DataFrame) -> DataFrame:
     """The ``wm_data`` stamp of each listing: when its retailer item was last fetched, to the second."""
-    fetched = items.where(F.col("fetched").isNotNull()).select("wm_id", floor_to_second(F.col("fetched")).alias("wm_data"))
+    fetched = items.where(F.col("fetched").isNotNull()).select(
+        "wm_id", floor_to_second(F.col("fetched")).alias("wm_data")
+    )
     return lookup(listings.select("asin", "wm_id"), fetched, "wm_id", "inner").drop("wm_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmargin.operators import catalog, crawls, taxonomy
 from shelfmargin.operators.joins import select_by_keys
 from shelfmargin.operators.usage import bucket_totals
-from shelfmargin.plans.intake import take_responses
+from shelfmargin.plans.intake import take_responses, take_verdicts
 from shelfmargin.sources.retailer import lookup_items, search_items
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -48,7 +48,9 @@ def sync_taxonomy(warehouse: Warehouse, decoded: DataFrame | None = None) -> Non
     before = warehouse.read("taxonomy")
     after = taxonomy.sync_taxonomy(before, decoded)
     warehouse.replace("taxonomy", after)
-    warehouse.replace("taxonomy_static", taxonomy.mirror_taxonomy(warehouse.read("taxonomy_static"), before, after, decoded))
+    warehouse.replace(
+        "taxonomy_static", taxonomy.mirror_taxonomy(warehouse.read("taxonomy_static"), before, after, decoded)
+    )
 
 
 def record_crawls(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
@@ -56,7 +58,7 @@ def record_crawls(warehouse: Warehouse, decoded: DataFrame | None = None) -> Non
 
     Attempts are logged and outcomes derived from the log, because a crawl may land over several loads.
     """
-    attempts = crawls.crawl_attempts(decoded or take_responses(warehouse, "search"))
+    attempts = crawls.crawl_attempts(decoded or take_verdicts(warehouse, "search"))
     warehouse.log("crawl_attempts", attempts)
     outcomes = crawls.crawl_outcomes(warehouse.read("crawl_attempts"))
     warehouse.replace("taxonomy", crawls.record_crawl_status(warehouse.read("taxonomy"), outcomes))

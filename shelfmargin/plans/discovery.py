@@ -63,7 +63,9 @@ def track_open_work(warehouse: Warehouse, as_of: datetime, run_id: str) -> None:
         F.count_if(is_open).alias("open_after"),
     )
     warehouse.append("discovery_passes", progress.withColumns({"run_id": F.lit(run_id), "as_of": moment(as_of)}))
-    waiting = entries.where(is_open).select("work_list", "work_key", F.coalesce("due_since", "as_of").alias("due_since"))
+    waiting = entries.where(is_open).select(
+        "work_list", "work_key", F.coalesce("due_since", "as_of").alias("due_since")
+    )
     warehouse.replace("open_work", waiting)
 
 

@@ -45,7 +45,9 @@ def export_retired_skus(warehouse: Warehouse) -> DataFrame:
     return warehouse.export("retired_skus", inventory.retired_skus(_balanced_skus(warehouse)))
 
 
-def export_sheet(warehouse: Warehouse, table: str, columns: Sequence[str], where: Column | str | None = None) -> DataFrame:
+def export_sheet(
+    warehouse: Warehouse, table: str, columns: Sequence[str], where: Column | str | None = None
+) -> DataFrame:
     """Publish chosen rows and columns of any table as the sheet ``<table>_sheet``."""
     return warehouse.export(f"{table}_sheet", sheet_view(warehouse.read(table), columns, where))
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.sources.responses import RETAILER_KINDS, classify_responses, decode, failed
+from shelfmargin.sources.bodies import RETAILER_KINDS
+from shelfmargin.sources.responses import classify_responses, decode, failed, verdicts
 from shelfmargin.sources.sheets import Sheet, read_sheet, screen_uploads
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -14,9 +15,12 @@ APPLIED = "applied"
 
 def take_responses(warehouse: Warehouse, *kinds: str) -> DataFrame:
     """Decode the landed responses of the given kinds, and quarantine the failed ones with their code."""
-    decoded = warehouse.keep(decode(warehouse.read("responses"), *kinds))
-    warehouse.log("failed_responses", failed(decoded))
-    return decoded
+    return _keep_and_quarantine(warehouse, decode(warehouse.read("responses"), *kinds))
+
+
+def take_verdicts(warehouse: Warehouse, *kinds: str) -> DataFrame:
+    """Like ``take_responses``, for a job that needs only to know how each call went."""
+    return _keep_and_quarantine(warehouse, verdicts(warehouse.read("responses"), *kinds))
 
 
 def take_uploads(
@@ -43,3 +47,9 @@ def archive_responses(warehouse: Warehouse) -> None:
     code = F.col("error_code")
     outcome = F.when(code.isNull(), "ok").when(F.col("kind").isin(*RETAILER_KINDS), code).otherwise("failed")
     warehouse.append("response_archive", new.withColumn("outcome", outcome), partition_by=["kind", "outcome"])
+
+
+def _keep_and_quarantine(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
+    kept = warehouse.keep(decoded)
+    warehouse.log("failed_responses", failed(kept))
+    return kept

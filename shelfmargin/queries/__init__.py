@@ -6,10 +6,27 @@ runs it in full against a new target in the cluster's shared folder, and returns
 ``sql/<query>.sql`` states the same result in DuckDB's SQL, where SQL can state it.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's public modules, by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if not module.name.startswith("_")]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_definitions() -> dict[str, str]:
     """The SQL definition of each query that has one, by the query's name."""
     paths = sorted(files(__name__).joinpath("sql").iterdir(), key=lambda path: path.name)
-    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
+    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths if path.is_file()}

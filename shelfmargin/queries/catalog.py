@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shelfmargin.operators import catalog, crawls
 from shelfmargin.plans import catalog as jobs
 from shelfmargin.plans import intake
-from shelfmargin.queries.trial import trial_run
-from shelfmargin.sources import responses, retailer
-from shelfmargin.sources.responses import decode, each_once
+from shelfmargin.queries._trial import trial_run
+from shelfmargin.sources import retailer
+from shelfmargin.sources.bodies import RETAILER_KINDS
+from shelfmargin.sources.responses import decode, each_once, verdicts
 from shelfmargin.sources.sheets import PICKED_ITEMS, sheet_keys
 from shelfmargin.sources.tables import read_table, read_tables
 
@@ -17,8 +18,8 @@ _ITEM_COLUMNS = ("wm_id", "fetched", *retailer.ITEM_ATTRIBUTES, "path", "last_ma
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each retailer response with the code of its failure, if any, and a search's item total."""
-    landed = read_table(spark, folder, "responses").where(F.col("kind").isin(*responses.RETAILER_KINDS))
-    return responses.classify_responses(landed).select("response_id", "kind", "error_code", "total_results").distinct()
+    classified = verdicts(read_table(spark, folder, "responses"), *RETAILER_KINDS)
+    return classified.select("response_id", "kind", "error_code", "total_results").distinct()
 
 
 def archive_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +109,8 @@ def mirror_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, billable calls, status and item total of each category or keyword crawl."""
-    searches = read_table(spark, folder, "responses").where(F.col("kind") == "search")
-    return crawls.crawl_outcomes(crawls.crawl_attempts(responses.classify_responses(searches)).distinct())
+    searches = verdicts(read_table(spark, folder, "responses"), "search")
+    return crawls.crawl_outcomes(crawls.crawl_attempts(searches).distinct())
 
 
 def record_crawl_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmargin.operators.inventory import active_skus, with_listing
 from shelfmargin.plans import discovery, refreshes
-from shelfmargin.queries.trial import AS_OF, trial_target
+from shelfmargin.queries._trial import AS_OF, trial_target
 
 _QUOTED = ("comp_price", "lowest_fba", "lowest_merch", "my_price", "fees_est")
 
@@ -33,5 +33,7 @@ def add_items(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every active SKU with its refreshed balances, supply, prices, profit and demand."""
     warehouse = refreshes.refresh_inventory(spark, folder, trial_target(spark))
-    skus = active_skus(warehouse.read("skus")).select("sku", "asin", "enroute", "stock", "fnsku", "processing", "available")
+    skus = active_skus(warehouse.read("skus")).select(
+        "sku", "asin", "enroute", "stock", "fnsku", "processing", "available"
+    )
     return with_listing(skus, warehouse.read("listings"), "wm_price", "wm_instock", *_QUOTED, "net", "salesrank")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfmargin.operators.ledger import expiry_lot_labels
 from shelfmargin.plans import exports as jobs
-from shelfmargin.queries.trial import trial_run, trial_target
+from shelfmargin.queries._trial import trial_run, trial_target
 from shelfmargin.sources.sheets import EXPIRY, read_sheet
 from shelfmargin.sources.tables import read_tables
 from shelfmargin.sources.warehouse import Warehouse
@@ -65,7 +65,9 @@ def export_expiry_labels(spark: SparkSession, folder: str) -> DataFrame:
     return expiry_lot_labels(read_sheet(sheet_rows, EXPIRY), purchases)
 
 
-def copy_table(spark: SparkSession, folder: str, table: str = "purchases", columns: Sequence[str] = LEDGER_COPY) -> DataFrame:
+def copy_table(
+    spark: SparkSession, folder: str, table: str = "purchases", columns: Sequence[str] = LEDGER_COPY
+) -> DataFrame:
     """Copy a table with chosen, reordered columns under its checked key, and read the copy back."""
     return trial_run(spark, folder, jobs.copy_table, table, f"{table}_copy", columns).read(f"{table}_copy")
 

@@ -9,7 +9,7 @@ from shelfmargin.operators import crawls, profit, stamps, worklists
 from shelfmargin.operators.inventory import active_skus
 from shelfmargin.operators.usage import calls_used, search_usage
 from shelfmargin.plans import listings as jobs
-from shelfmargin.queries.trial import AS_OF, SINCE, trial_run
+from shelfmargin.queries._trial import AS_OF, SINCE, trial_run
 from shelfmargin.sources.sheets import BRANDS, PICKED_ITEMS, sheet_keys
 from shelfmargin.sources.tables import read_table, read_tables
 

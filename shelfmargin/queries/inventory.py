@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmargin.operators import insights, inventory, profit, renames
 from shelfmargin.plans import inventory as jobs
 from shelfmargin.plans.uploads import import_review_notes
-from shelfmargin.queries.trial import trial_run, trial_target
+from shelfmargin.queries._trial import trial_run, trial_target
 from shelfmargin.sources.sheets import RENAMES, read_sheet
 from shelfmargin.sources.tables import read_table, read_tables
 from shelfmargin.sources.warehouse import Warehouse
@@ -32,7 +32,9 @@ def unrestricted_asins(spark: SparkSession, folder: str) -> DataFrame:
 def stock_value_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """All units held, valued at current cost and expected profit per department."""
     skus, purchases, listings, departments = read_tables(spark, folder, "skus", "purchases", "listings", "departments")
-    return insights.stock_value_by_department(inventory.update_skus(skus, purchases), profit.appraise(listings, departments))
+    return insights.stock_value_by_department(
+        inventory.update_skus(skus, purchases), profit.appraise(listings, departments)
+    )
 
 
 def stock_expiry_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from shelfmargin.functions.products import ATTRIBUTES
 from shelfmargin.operators import candidates, families, matching
 from shelfmargin.plans import learning
 from shelfmargin.plans import listings as jobs
-from shelfmargin.queries.trial import trial_run
+from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources.marketplace import match_products
 from shelfmargin.sources.responses import decode, each_once
 from shelfmargin.sources.tables import read_table, read_tables
@@ -23,7 +23,9 @@ def match_product_rows(spark: SparkSession, folder: str) -> DataFrame:
 def attach_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every product that a match call found, beside the catalogue item that it was found for."""
     sourced = matching.attach_source(_routed_products(spark, folder), read_table(spark, folder, "retail_items"))
-    return sourced.select(*_PRODUCT_KEY, "asin", "route", "wm_id", "upc", "wm_name", "wm_price", "wm_instock", "free_ship")
+    return sourced.select(
+        *_PRODUCT_KEY, "asin", "route", "wm_id", "upc", "wm_name", "wm_price", "wm_instock", "free_ship"
+    )
 
 
 def match_listings(spark: SparkSession, folder: str) -> DataFrame:

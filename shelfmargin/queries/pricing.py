@@ -7,7 +7,7 @@ from shelfmargin.operators import insights, profit
 from shelfmargin.operators.quotes import OFFERS, apply_quotes
 from shelfmargin.plans import learning
 from shelfmargin.plans import listings as jobs
-from shelfmargin.queries.trial import trial_run
+from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources.responses import decode
 from shelfmargin.sources.sheets import BRANDS, sheet_keys
 from shelfmargin.sources.tables import read_tables
@@ -41,7 +41,9 @@ def best_buys_by_department(spark: SparkSession, folder: str, count: int = 10) -
         spark, folder, "responses", "listings", "retail_items", "departments", "sheet_rows"
     )
     current = apply_quotes(profit.transfer_source_fields(listings, items), decode(responses, OFFERS.kind), [OFFERS])
-    worthwhile = profit.shortlist(profit.appraise(profit.target_price(current), departments), sheet_keys(sheet_rows, BRANDS))
+    worthwhile = profit.shortlist(
+        profit.appraise(profit.target_price(current), departments), sheet_keys(sheet_rows, BRANDS)
+    )
     best = profit.best_by_department(worthwhile, count)
     return best.select("asin", "dept", "position", "wm_price", "my_price", "net", "salesrank")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmargin.operators import quotes
 from shelfmargin.plans.inventory import refresh_supply
 from shelfmargin.plans.listings import refresh_quotes
-from shelfmargin.queries.trial import trial_run
+from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources import marketplace
 from shelfmargin.sources.reports import report_rows
 from shelfmargin.sources.responses import decode, each_once

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.queries.trial import trial_target
+from shelfmargin.queries._trial import trial_target
 from shelfmargin.sources.scratch import new_folder
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming import aggregates, discovery, merges

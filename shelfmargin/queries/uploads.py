@@ -10,7 +10,7 @@ from shelfmargin.operators.joins import flag_keys, lookup
 from shelfmargin.operators.merge import latest
 from shelfmargin.plans import uploads as jobs
 from shelfmargin.plans.intake import APPLIED
-from shelfmargin.queries.trial import AS_OF, trial_run
+from shelfmargin.queries._trial import AS_OF, trial_run
 from shelfmargin.sources import sheets
 from shelfmargin.sources.sheets import read_sheet
 from shelfmargin.sources.tables import read_table, read_tables
@@ -44,7 +44,8 @@ def apply_flag_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_expiry_lots(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase's expiry lots after reading the hand-typed ones."""
-    return trial_run(spark, folder, jobs.import_expiry_lots).read("purchases").select("purchase_id", "expire", _edited())
+    purchases = trial_run(spark, folder, jobs.import_expiry_lots).read("purchases")
+    return purchases.select("purchase_id", "expire", _edited())
 
 
 def import_review_notes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,13 @@
 """Decoding of landed responses: what each body holds, or why the call failed.
 
-``decode`` is the only step that touches the bodies. It scans them once however many kinds are asked for,
-and the readers in ``retailer`` and ``marketplace`` turn its far smaller result into typed rows.
+``decode`` scans the bodies once however many kinds are asked for, and the readers in ``retailer`` and
+``marketplace`` turn its far smaller result into typed rows.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.arrays import bind
-from shelfmargin.functions.documents import descend, parse_json, parse_xml
-from shelfmargin.functions.products import ATTRIBUTE_FIELDS, IDENTIFIER_FIELDS, RANKING_FIELDS, RELATIONSHIP_FIELDS
-from shelfmargin.functions.values import integer, non_empty
+from shelfmargin.sources.bodies import read_body, read_header
 
 # Failure codes, spelled as the stored crawl statuses spell them. An error document brings its own code.
 NO_BODY = "no_data_returned_from_api"
@@ -22,112 +16,28 @@ NO_TOTAL = "totalResults_tag_not_found"
 ZERO_TOTAL = "totalResults_value_is_0"
 UNKNOWN_CATEGORY = "4003"
 
-RETAILER_KINDS = ("search", "lookup", "taxonomy")
-
-_ITEM_ELEMENTS = (
-    "itemId",
-    "name",
-    "salePrice",
-    "upc",
-    "modelNumber",
-    "brandName",
-    "stock",
-    "availableOnline",
-    "freeShippingOver35Dollars",
-    "clearance",
-)
-_ITEM = ", ".join(f"{element} string" for element in _ITEM_ELEMENTS)
-_AMOUNT = "struct<Amount string>"
-
-
-@dataclass(frozen=True)
-class Body:
-    """Where the repeated entries of one kind of response lie below the root, and the fields of each."""
-
-    fields: str
-    xml_path: str | None = None
-    json_path: str | None = None
-
-
-BODIES = {
-    "search": Body(_ITEM, xml_path="items/item", json_path="items"),
-    "lookup": Body(_ITEM, xml_path="items/item", json_path="items"),
-    "taxonomy": Body(
-        """id string, name string, children struct<category array<struct<
-            id string, name string, children struct<category array<struct<id string, name string>>>>>>""",
-        xml_path="category",
-        json_path="category",
-    ),
-    "match": Body(
-        f"""_Id string, Products struct<Product array<struct<
-            {IDENTIFIER_FIELDS}, AttributeSets struct<ItemAttributes struct<{ATTRIBUTE_FIELDS}>>,
-            Relationships struct<{RELATIONSHIP_FIELDS}>, SalesRankings struct<{RANKING_FIELDS}>>>>""",
-        xml_path="GetMatchingProductForIdResult",
-    ),
-    "buy_box": Body(
-        f"""_ASIN string, Product struct<SalesRankings struct<{RANKING_FIELDS}>, CompetitivePricing struct<
-            TradeInValue array<{_AMOUNT}>, CompetitivePrices struct<CompetitivePrice array<struct<
-                _condition string, Price struct<LandedPrice {_AMOUNT}, ListingPrice {_AMOUNT}>>>>>>""",
-        xml_path="GetCompetitivePricingForASINResult",
-    ),
-    "offers": Body(
-        f"""_ASIN string, Product struct<LowestOfferListings struct<LowestOfferListing array<struct<
-            Qualifiers struct<FulfillmentChannel string>, Price struct<LandedPrice {_AMOUNT}>>>>>""",
-        xml_path="GetLowestOfferListingsForASINResult",
-    ),
-    "fees": Body(
-        "id_value string, listing_price string, total_fees_estimate string, error struct<code string>",
-        json_path="results",
-    ),
-    "supply": Body(
-        "SellerSKU string, FNSKU string, InStockSupplyQuantity string, TotalSupplyQuantity string",
-        xml_path="ListInventorySupplyResult/InventorySupplyList/member",
-    ),
-    "report_requests": Body(
-        "ReportRequestId string, ReportType string, ReportProcessingStatus string, GeneratedReportId string",
-        xml_path="GetReportRequestListResult/ReportRequestInfo",
-    ),
-    "report_list": Body(
-        "ReportRequestId string, ReportType string, ReportId string", xml_path="GetReportListResult/ReportInfo"
-    ),
-}
-
-_ENVELOPE = ("response_id", "kind", "fetched", "crawl_id", "category_id", "query", "id_type", "requested_keys", "wm_ids")
-
 
 def decode(responses: DataFrame, *kinds: str) -> DataFrame:
     """Parse the responses of the given kinds.
 
-    Each row keeps its envelope and gains ``error_code``, ``total_results`` and one column per kind with
-    the body's entries as text. Only failed responses keep their ``body``. Repeated deliveries stay,
-    because most consumers keep the latest value per key and need no shuffle to remove them.
+    Each row gains ``error_code``, ``total_results`` and one column per kind with the body's entries as
+    text. Only failed responses keep their ``body``. Repeated deliveries stay, because most consumers keep
+    the latest value per key and need no shuffle to remove them.
     """
-    documents = [F.when(F.col("kind") == kind, _document(kind)).alias(kind) for kind in kinds]
-    parsed = _parse_once(responses.where(F.col("kind").isin(*kinds)), documents)
-    header = F.coalesce(*(f"{kind}.header" for kind in kinds))
-    return _with_verdict(parsed, header).select(
-        *_ENVELOPE,
-        "error_code",
-        "total_results",
-        F.when(F.col("error_code").isNotNull(), F.col("body")).alias("body"),
-        *(F.col(f"{kind}.entries").alias(kind) for kind in kinds),
-    )
+    documents = (F.when(F.col("kind") == kind, read_body(kind)).alias(kind) for kind in kinds)
+    parsed = _parse_once(responses.where(F.col("kind").isin(*kinds)), *documents)
+    judged = _with_verdict(parsed, F.coalesce(*(f"{kind}.header" for kind in kinds)))
+    return judged.withColumns({"body": _body_if_failed(), **{kind: F.col(f"{kind}.entries") for kind in kinds}})
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``error_code`` and ``total_results`` to responses of any kind, without reading their entries."""
-    asked_for = F.col("format")
-    as_json, as_xml = F.when(asked_for == "json", _json(None)), _marketplace_xml(None)
-    # A report is plain text, and has failed only if an error document came in its place.
-    as_text = F.coalesce(F.when(F.col("body").startswith("<"), as_xml), _parsed(F.lit(None), F.lit(None), None))
-    document = (
-        F.when(F.col("kind").isin(*RETAILER_KINDS), F.coalesce(as_json, _retailer_xml(None)))
-        .when(asked_for == "json", as_json)
-        .when(asked_for == "xml", as_xml)
-        .otherwise(as_text)
-    )
-    parsed = _parse_once(responses, [document["header"].alias("_header")])
-    return _with_verdict(parsed, F.col("_header")).drop("_header")
+    return _with_verdict(_parse_once(responses, read_header().alias("header")), F.col("header")).drop("header")
+
+
+def verdicts(responses: DataFrame, *kinds: str) -> DataFrame:
+    """``decode`` without the entries, which is about three times as fast."""
+    return classify_responses(responses.where(F.col("kind").isin(*kinds))).withColumn("body", _body_if_failed())
 
 
 def each_once(responses: DataFrame) -> DataFrame:
@@ -136,27 +46,24 @@ def each_once(responses: DataFrame) -> DataFrame:
 
 
 def succeeded(decoded: DataFrame, *kinds: str) -> DataFrame:
-    return decoded.where(F.col("kind").isin(*kinds) & F.col("error_code").isNull())
+    return decoded.where(F.col("kind").isin(*kinds) & F.isnull("error_code"))
 
 
 def failed(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("error_code").isNotNull())
+    return decoded.where(F.isnotnull("error_code"))
 
 
 def entries(decoded: DataFrame, *kinds: str) -> DataFrame:
-    """One row per ``entry`` of each good response, with its envelope and its ``position`` from 1.
+    """Each good response once for every ``entry`` of its body, with the entry's ``position`` from 1.
 
     ``seen`` orders entries across responses: by fetch time, then arrival, then position.
     """
-    return (
-        succeeded(decoded, *kinds)
-        .select(*_ENVELOPE, F.posexplode(F.coalesce(*kinds)).alias("position", "entry"))
-        .withColumn("position", F.col("position") + 1)
-        .withColumn("seen", F.struct("fetched", "response_id", "position"))
-    )
+    exploded = succeeded(decoded, *kinds).select("*", F.posexplode(F.coalesce(*kinds)).alias("index", "entry"))
+    position = "index + 1 AS position"
+    return exploded.selectExpr("*", position, f"struct(fetched, response_id, {position}) AS seen").drop("index", *kinds)
 
 
-def _parse_once(responses: DataFrame, documents: Sequence[Column]) -> DataFrame:
+def _parse_once(responses: DataFrame, *documents: Column) -> DataFrame:
     """Add the columns through a generator. Later filters would be pushed through a projection, and parse again."""
     return responses.select("*", F.inline(F.array(F.struct(*documents))))
 
@@ -164,7 +71,7 @@ def _parse_once(responses: DataFrame, documents: Sequence[Column]) -> DataFrame:
 def _with_verdict(parsed: DataFrame, header: Column) -> DataFrame:
     is_search, code, total = F.col("kind") == "search", header["code"], header["total"]
     error_code = (
-        F.when(F.col("body").isNull(), NO_BODY)
+        F.when(F.isnull("body"), NO_BODY)
         .when(header.isNull(), MALFORMED)
         .when(code.isNotNull(), code)
         .when(is_search & total.isNull(), NO_TOTAL)
@@ -173,58 +80,5 @@ def _with_verdict(parsed: DataFrame, header: Column) -> DataFrame:
     return parsed.withColumns({"error_code": error_code, "total_results": F.when(is_search & code.isNull(), total)})
 
 
-def _document(kind: str) -> Column:
-    """The header and entries of a body, or null if it is not well-formed."""
-    body = BODIES[kind]
-    if kind in RETAILER_KINDS:
-        # The retailer sends some errors as XML even when JSON was asked for.
-        return F.coalesce(F.when(F.col("format") == "json", _json(body)), _retailer_xml(body))
-    return _marketplace_xml(body) if body.xml_path else _json(body)
-
-
-def _json(body: Body | None) -> Column:
-    def read(root: Column) -> Column:
-        found = body and descend(root, body.json_path)
-        return F.when(root.isNotNull(), _parsed(F.get(root["errors"], 0)["code"], root["totalResults"], found))
-
-    fields = "errors array<struct<code string>>, totalResults string" + (_declare(body.json_path, body) if body else "")
-    return bind(parse_json(F.col("body"), fields), read)
-
-
-def _retailer_xml(body: Body | None) -> Column:
-    def read(root: Column) -> Column:
-        codes = F.filter(F.flatten(F.array_compact(root["error"]["code"])), lambda code: code != "")
-        found = body and descend(root, body.xml_path)
-        if body and body.fields == _ITEM:
-            found = F.transform(found, _without_empty_elements)
-        return F.when(root.isNotNull(), _parsed(F.get(codes, 0), root["totalResults"], found))
-
-    fields = "error array<struct<code array<string>>>, totalResults string"
-    return bind(parse_xml(F.col("body"), fields + (_declare(body.xml_path, body) if body else "")), read)
-
-
-def _marketplace_xml(body: Body | None) -> Column:
-    def read(root: Column) -> Column:
-        code = F.when(root["Error"].isNotNull(), F.coalesce(non_empty(root["Error"]["Code"]), F.lit("Error")))
-        return F.when(root.isNotNull(), _parsed(code, F.lit(None), body and descend(root, body.xml_path)))
-
-    fields = "Error struct<Code string>" + (_declare(body.xml_path, body) if body else "")
-    return bind(parse_xml(F.col("body"), fields), read)
-
-
-def _parsed(code: Column, total: Column, found: Column | None) -> Column:
-    header = F.struct(code.cast("string").alias("code"), integer(total).alias("total")).alias("header")
-    return F.struct(header) if found is None else F.struct(header, found.alias("entries"))
-
-
-def _declare(path: str, body: Body) -> str:
-    *parents, repeated = path.split("/")
-    declaration = f"{repeated} array<struct<{body.fields}>>"
-    for parent in reversed(parents):
-        declaration = f"{parent} struct<{declaration}>"
-    return f", {declaration}"
-
-
-def _without_empty_elements(item: Column) -> Column:
-    """An empty XML element means null, whereas empty JSON text is a value."""
-    return F.struct(*(non_empty(item[element]).alias(element) for element in _ITEM_ELEMENTS))
+def _body_if_failed() -> Column:
+    return F.when(F.isnotnull("error_code"), F.col("body"))

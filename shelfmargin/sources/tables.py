@@ -18,7 +18,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins that use it."""
-    return spark.range(0).limit(0).select(F.lit(None).cast(f"struct<{TABLES[name].columns}>").alias("row")).select("row.*")
+    row = F.lit(None).cast(f"struct<{TABLES[name].columns}>")
+    return spark.range(0).limit(0).select(row.alias("row")).select("row.*")
 
 
 def key_list(spark: SparkSession, keys: Sequence[int] | Sequence[str], name: str, data_type: str) -> DataFrame:

@@ -175,9 +175,13 @@ class Warehouse:
         self.settle()
         with _publishing:
             newest = self._newest_manifest()
-            if clashes := [name for name in self._written if newest.tables.get(name) != self._manifest.tables.get(name)]:
+            if clashes := [
+                name for name in self._written if newest.tables.get(name) != self._manifest.tables.get(name)
+            ]:
                 raise ConcurrentChangeError(f"Changed by another run: {', '.join(clashes)}")
-            manifest = _Manifest(newest.number + 1, newest.tables | self._written, newest.finished | dict(finished or {}))
+            manifest = _Manifest(
+                newest.number + 1, newest.tables | self._written, newest.finished | dict(finished or {})
+            )
             self._commits.publish_text(_manifest_name(manifest.number), json.dumps(asdict(manifest), indent=1))
         self._manifest = manifest
         self._written.clear()
@@ -205,8 +209,9 @@ class Warehouse:
             return read_csv(self.spark, self._location(name, entry.folders[0]), entry.columns)
 
         def scan(folders: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{entry.columns}, table_version string").option("basePath", f"{self._target}/{name}")
-            return reader.parquet(*(self._location(name, folder) for folder in folders))
+            reader = self.spark.read.schema(f"{entry.columns}, table_version string")
+            locations = (self._location(name, folder) for folder in folders)
+            return reader.option("basePath", f"{self._target}/{name}").parquet(*locations)
 
         rows = scan(entry.folders).drop("table_version")
         if not entry.patches:
@@ -228,7 +233,9 @@ class Warehouse:
         if number == 0:
             return _Manifest()
         stored = json.loads(self._commits.read_text(_manifest_name(number)))
-        return _Manifest(number, {name: _Entry(**entry) for name, entry in stored["tables"].items()}, stored["finished"])
+        return _Manifest(
+            number, {name: _Entry(**entry) for name, entry in stored["tables"].items()}, stored["finished"]
+        )
 
 
 def _manifest_name(number: int) -> str:

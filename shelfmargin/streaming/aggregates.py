@@ -1,7 +1,4 @@
-"""Streams that aggregate logs in Spark's state store.
-
-A batch writes the new totals of the keys that it touches, so repeating it changes nothing.
-"""
+"""Streams that aggregate logs in Spark's state store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.functions.times import epoch_seconds, floor_to_minutes
 from shelfmargin.operators.stamps import valid_events
-from shelfmargin.operators.usage import BUCKET_MINUTES, timed_calls
+from shelfmargin.operators.usage import BUCKET_MINUTES, add_usage, timed_calls
 from shelfmargin.operators.worklists import awaits_fee_quote
 from shelfmargin.schemas import STAGES
+from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.landing import Feed
 
 
@@ -21,28 +19,46 @@ def stream_usage(feed: Feed, lateness: str | None = None) -> StreamingQuery:
     By default every late call counts, at the price of remembering all call ids. With a ``lateness`` such
     as ``"7 days"``, buckets that ended that long before the newest are closed and forgotten.
     """
-    calls = timed_calls(feed.read("api_calls"), "search").withColumn("bucket", floor_to_minutes(F.col("ts"), BUCKET_MINUTES))
-    calls = calls.withColumn("bucket_end", F.timestamp_seconds(epoch_seconds(F.col("bucket")) + BUCKET_MINUTES * 60))
-    if lateness:
-        calls = calls.withWatermark("bucket_end", lateness)
-    totals = (
-        calls.dropDuplicates(["call_id", "bucket_end"])
-        .groupBy("bucket", "bucket_end")
-        .agg(F.sum("num_queries").alias("num_queries"), F.count("*").alias("entries"))
-    )
-    return _keep_current(feed, "live_usage", totals.drop("bucket_end"))
+
+    def apply_batch(new_calls: DataFrame, batch_id: int) -> None:
+        def add_to_totals(warehouse: Warehouse) -> None:
+            warehouse.replace("live_usage", add_usage(warehouse.read("live_usage"), added))
+
+        with feed.warehouse() as warehouse:
+            totals = new_calls.groupBy("bucket").agg(
+                F.sum("num_queries").alias("num_queries"), F.count("*").alias("entries")
+            )
+            # A repeated batch is computed too, since that is what advances the state store.
+            added = warehouse.keep(totals)
+            warehouse.run_once("stream_usage", str(batch_id), add_to_totals)
+
+    return feed.start("usage", _first_deliveries(timed_calls(feed.read("api_calls"), "search"), lateness), apply_batch)
 
 
 def stream_fee_readiness(feed: Feed) -> StreamingQuery:
-    """Keep each listing's latest time per stage in ``fee_readiness``, and whether it is ``ready`` for a fee quote."""
-    times = (F.max(F.when(F.col("stage") == stage, F.col("ts"))).alias(stage) for stage in STAGES)
-    state = valid_events(feed.read("stamp_events")).groupBy("asin").agg(*times)
-    return _keep_current(feed, "fee_readiness", state.withColumn("ready", awaits_fee_quote()))
+    """Keep each listing's latest time per stage in ``fee_readiness``, and whether it is ``ready`` for a fee quote.
 
+    A batch writes the whole new state of the listings that it touches, so repeating it changes nothing.
+    """
 
-def _keep_current(feed: Feed, table: str, updates: DataFrame) -> StreamingQuery:
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         with feed.warehouse() as warehouse:
-            warehouse.patch(table, warehouse.keep(changed))
+            warehouse.patch("fee_readiness", warehouse.keep(changed))
+
+    times = (F.max(F.when(F.col("stage") == stage, F.col("ts"))).alias(stage) for stage in STAGES)
+    state = valid_events(feed.read("stamp_events")).groupBy("asin").agg(*times)
+    return feed.start("fee_readiness", state.withColumn("ready", awaits_fee_quote()), apply_batch)
+
 
-    return feed.start(table, updates, apply_batch)
+def _first_deliveries(calls: DataFrame, lateness: str | None) -> DataFrame:
+    """Each call once, in the batch that first brings it.
+
+    A streaming ``dropDuplicates`` would send all copies of a call to one task, whereas an aggregate merges
+    them before the shuffle. The current time is that of the batch, so it tells whether a call is new.
+    """
+    calls = calls.withColumns({"bucket": floor_to_minutes(F.col("ts"), BUCKET_MINUTES), "batch": F.current_timestamp()})
+    calls = calls.withColumn("bucket_end", F.timestamp_seconds(epoch_seconds(F.col("bucket")) + BUCKET_MINUTES * 60))
+    if lateness:
+        calls = calls.withWatermark("bucket_end", lateness)
+    deliveries = calls.groupBy("call_id", "bucket", "bucket_end", "num_queries")
+    return deliveries.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new")

@@ -7,6 +7,10 @@ from shelfmargin.session import build_session
 from tests.tables import Site
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="the folder below TEST_DATA_DIR to run the queries on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -14,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never pay back the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -29,13 +35,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session")
 def folder(request, data_root) -> str:
-    """The generated tables, and where present their copy with extra nulls and repeated rows."""
-    path = data_root / request.param
-    if request.param == "odd" and not path.is_dir():
-        pytest.skip("no copy of the tables with odd rows")
-    return str(path)
+    """The generated tables; by default, where present, their copy with extra nulls and repeated rows."""
+    default = "odd" if (data_root / "odd").is_dir() else "sf0.01"
+    return str(data_root / (request.config.getoption("tables", None) or default))
 
 
 @pytest.fixture

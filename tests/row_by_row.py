@@ -55,7 +55,8 @@ def _integer(text):
 
 
 def _money(text):
-    return Decimal(text).quantize(Decimal("0.01")) if text and re.fullmatch(r"\s*-?[0-9]+(\.[0-9]+)?\s*", text) else None
+    readable = text and re.fullmatch(r"\s*-?[0-9]+(\.[0-9]+)?\s*", text)
+    return Decimal(text).quantize(Decimal("0.01")) if readable else None
 
 
 def _flag(text, yes="true", no="false"):
@@ -310,7 +311,9 @@ def attach_source(tables):
 
 def _store_match(tables, match):
     new = _pick(match, "asin wm_id wm_name upc") | {"az_name": match["title"], "az_brand": match["brand"]}
-    tables["listings"].setdefault(match["asin"], new).update(_pick(match, "wm_price wm_instock free_ship var_parent ranks"))
+    tables["listings"].setdefault(match["asin"], new).update(
+        _pick(match, "wm_price wm_instock free_ship var_parent ranks")
+    )
 
 
 def match_listings(tables):
@@ -390,7 +393,9 @@ def _offers(result):
 def offer_rows(tables):
     for response, result in _entries(tables, "offers", "GetLowestOfferListingsForASINResult"):
         for position, (channel, price) in list(enumerate(_offers(result), 1)) or [(None, (None, None))]:
-            yield response | dict(asin=result.get("ASIN") or None, offer_pos=position, channel=channel, landed_price=price)
+            yield response | dict(
+                asin=result.get("ASIN") or None, offer_pos=position, channel=channel, landed_price=price
+            )
 
 
 def lowest_offers(tables):

@@ -12,7 +12,8 @@ def ago(**span: float) -> datetime:
 
 def response(response_id: int, kind: str, body: str | None, hours_ago: float = 1, **envelope) -> dict:
     asked_for = {"search": "json", "lookup": "json", "fees": "json", "report": "tsv"}.get(kind, "xml")
-    return dict(response_id=response_id, kind=kind, format=asked_for, fetched=ago(hours=hours_ago), body=body) | envelope
+    row = dict(response_id=response_id, kind=kind, format=asked_for, fetched=ago(hours=hours_ago), body=body)
+    return row | envelope
 
 
 def xml(path: str, *content: object, **attributes: str) -> str:
@@ -38,7 +39,9 @@ def tree(*leaves: tuple[str, str]) -> str:
 
 
 def ranks(*pairs: tuple[str, object]) -> str:
-    return xml("SalesRankings", *(xml("SalesRank", xml("ProductCategoryId", name), xml("Rank", n)) for name, n in pairs))
+    return xml(
+        "SalesRankings", *(xml("SalesRank", xml("ProductCategoryId", name), xml("Rank", n)) for name, n in pairs)
+    )
 
 
 def product(asin: str, title: str = "Mug", *more: str) -> str:
@@ -47,7 +50,9 @@ def product(asin: str, title: str = "Mug", *more: str) -> str:
 
 
 def matches(found: dict[str, list[str]]) -> str:
-    return xml("R", *(xml("GetMatchingProductForIdResult/Products", *products, Id=key) for key, products in found.items()))
+    return xml(
+        "R", *(xml("GetMatchingProductForIdResult/Products", *products, Id=key) for key, products in found.items())
+    )
 
 
 def buy_boxes(**prices: object) -> str:
@@ -61,14 +66,18 @@ def buy_boxes(**prices: object) -> str:
 
 def offers(asin: str, *listed: tuple[str, object]) -> str:
     rows = (
-        xml("LowestOfferListing", xml("Qualifiers/FulfillmentChannel", channel), xml("Price/LandedPrice/Amount", amount))
+        xml(
+            "LowestOfferListing", xml("Qualifiers/FulfillmentChannel", channel), xml("Price/LandedPrice/Amount", amount)
+        )
         for channel, amount in listed
     )
     return xml("R", xml("GetLowestOfferListingsForASINResult/Product/LowestOfferListings", *rows, ASIN=asin))
 
 
 def fees(**quotes: tuple[object, object]) -> str:
-    results = [dict(id_value=asin, listing_price=price, total_fees_estimate=fee) for asin, (price, fee) in quotes.items()]
+    results = [
+        dict(id_value=asin, listing_price=price, total_fees_estimate=fee) for asin, (price, fee) in quotes.items()
+    ]
     return json.dumps({"results": results})
 
 

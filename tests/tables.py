@@ -1,8 +1,5 @@
 """Small hand-built tables, and comparison of results."""
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -14,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfmargin import queries
 from shelfmargin.schemas import INPUTS, TABLES
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -24,17 +20,6 @@ SOURCE_TABLES = (
 )
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    names = [module.name for module in pkgutil.iter_modules(queries.__path__) if module.name != "trial"]
-    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in names]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def arrow_table(columns: str, rows: Iterable[dict]) -> pa.Table:
     """``columns`` is a declared table's name or a column list. Columns that a row leaves out are null."""
     schema = StructType.fromDDL(TABLES[columns].columns if columns in TABLES else columns)
@@ -51,7 +36,7 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values for one column. Nulls come first."""
-    found = [tuple(row.values()) for row in records(rows.select(*columns).orderBy(*columns))]
+    found = [tuple(row.values()) for row in records(rows.orderBy(*columns).select(*columns))]
     return [row[0] for row in found] if len(columns) == 1 else found
 
 

@@ -7,7 +7,9 @@ from tests.samples import NOW, ago, item, page, response, tree
 
 
 def test_search_pages_overwrite_the_catalogue_and_rejects_are_quarantined_once(site):
-    in_category = response(1, "search", page(item(1, "7", 3), item(2, "07"), item(None), item(4, "x")), 9, category_id="new")
+    in_category = response(
+        1, "search", page(item(1, "7", 3), item(2, "07"), item(None), item(4, "x")), 9, category_id="new"
+    )
     by_keyword = response(2, "search", page(item(1, "7", 4), item(1, "7", None)), 8)
     site.put(
         retail_items=[dict(wm_id=1, fetched=NOW, price=9, path="old", last_matched=NOW), dict(wm_id=3, upc="7")],
@@ -21,7 +23,10 @@ def test_search_pages_overwrite_the_catalogue_and_rejects_are_quarantined_once(s
             (2, ago(hours=9), 1, "000000000007", "new", None, True),
             (3, None, None, "7", None, None, False),
         ]
-        assert site.read("failed_responses", "response_id", "error_code", "body") == [(3, NO_BODY, None), (4, MALFORMED, "{")]
+        assert site.read("failed_responses", "response_id", "error_code", "body") == [
+            (3, NO_BODY, None),
+            (4, MALFORMED, "{"),
+        ]
         assert site.read("rejected_items", "position", "reason") == [(3, "no_item_id"), (4, "upc_not_numeric")]
 
 

@@ -17,7 +17,18 @@ def test_a_job_takes_a_key_list_and_prints_where_its_table_lies(site, capsys):
 
 def test_an_exported_sheet_can_be_edited_and_imported(site):
     site.put(taxonomy=[dict(full_id=name, subcat_name="Mugs,\ncups", include=1, active=name != "C") for name in "ABC"])
-    run(site, "export_sheet", "--table", "taxonomy", "--columns", "subcat_name", "include", "full_id", "--where", "active")
+    run(
+        site,
+        "export_sheet",
+        "--table",
+        "taxonomy",
+        "--columns",
+        "subcat_name",
+        "include",
+        "full_id",
+        "--where",
+        "active",
+    )
     (exported,) = site.root.glob("target/taxonomy_sheet/*/*.csv")
     edited = site.root / "edited.csv"
     edited.write_text(exported.read_text() + ",0,B\n,,D\n", newline="\r\n", encoding="utf-8-sig")

@@ -65,7 +65,10 @@ def test_a_price_fluke_drops_off_the_shortlist_and_nothing_new_gets_on(spark, si
         responses=[*QUOTES, response(7, "fees", fees(X=(99, 4)), requested_keys=["X"])],
     )
     refreshes.refresh_shortlist(spark, site.source, site.target)
-    assert site.read("shortlist_recheck", "asin", "net_before", "net", "kept") == [("A", 6, 9, True), ("B", 6, -2, False)]
+    assert site.read("shortlist_recheck", "asin", "net_before", "net", "kept") == [
+        ("A", 6, 9, True),
+        ("B", 6, -2, False),
+    ]
     assert site.read("shortlist", "asin", "position", "salesrank") == [("A", 1, 0.01)]
     assert site.read("listings", "asin", "net") == [("A", 9), ("B", -2), ("X", -13)]
     assert site.read("listing_stamps", "asin") == ["A", "B"]
@@ -98,7 +101,10 @@ def test_an_inventory_refresh_leaves_what_no_active_sku_owns(spark, site):
         responses=[response(1, "lookup", page(item(1, price=10), item(2, price=10))), supply, *QUOTES],
     )
     refreshes.refresh_inventory(spark, site.source, site.target)
-    assert site.read("skus", "sku", "enroute", "stock", "processing") == [("new", 3, 2, 3), ("retired", None, None, None)]
+    assert site.read("skus", "sku", "enroute", "stock", "processing") == [
+        ("new", 3, 2, 3),
+        ("retired", None, None, None),
+    ]
     assert site.read("retail_items", "wm_id", "price") == [(1, 10), (2, 7)]
     assert site.read("listings", "asin", "wm_price", "comp_price", "net") == [("A", 10, 30, 9), ("B", 1, None, None)]
     assert site.read("listing_stamps", "asin", "wm_data") == [("A", ago(hours=1))]

@@ -13,7 +13,7 @@ from shelfmargin.learning.true_match import score_candidates
 from shelfmargin.operators.profit import sales_rank_fraction
 from shelfmargin.plans import learning
 from shelfmargin.queries import freshness, matching, pricing, sql_definitions
-from shelfmargin.queries.trial import trial_run
+from shelfmargin.queries._trial import trial_run
 from shelfmargin.schemas import STAGES
 from shelfmargin.sources.tables import read_table, read_tables
 from tests.row_by_row import Tables
@@ -23,7 +23,9 @@ from tests.tables import frame, records, run_sql, values
 
 def test_profit_quantiles_are_values_within_a_hundredth_of_their_rank(spark, folder):
     sql, nets = sql_definitions(), defaultdict(list)
-    for row in run_sql(folder, f"FROM ({sql['net_profit']}) JOIN ({sql['sales_rank_fraction']}) USING (asin) ORDER BY net"):
+    for row in run_sql(
+        folder, f"FROM ({sql['net_profit']}) JOIN ({sql['sales_rank_fraction']}) USING (asin) ORDER BY net"
+    ):
         if row["dept"] is not None and row["net"] is not None:
             nets[row["dept"]].append(row["net"])
     estimates = records(pricing.approx_profit_quantiles(spark, folder))
@@ -103,6 +105,11 @@ def test_held_out_verdicts_do_not_influence_scores(spark, data_root):
 
 def test_without_any_verdict_the_most_similar_candidate_is_chosen(spark):
     # The first text is cut off on purpose.
-    texts = {"A": "<ItemAttr", **{asin: xml("ItemAttributes/Title", f"Blue mug, {n}") for asin, n in zip("BCD", (6, 2, 2))}}
-    rows = [dict(unique_id=asin, asin=asin, wm_id=1, wm_name="Blue Mug 2pk", item_attribs=text) for asin, text in texts.items()]
+    texts = {
+        "A": "<ItemAttr", **{asin: xml("ItemAttributes/Title", f"Blue mug, {n}") for asin, n in zip("BCD", (6, 2, 2))}
+    }
+    rows = [
+        dict(unique_id=asin, asin=asin, wm_id=1, wm_name="Blue Mug 2pk", item_attribs=text)
+        for asin, text in texts.items()
+    ]
     assert values(score_candidates(frame(spark, "candidates", rows)).where("chosen"), "asin") == ["C"]

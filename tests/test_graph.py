@@ -30,7 +30,9 @@ def test_families_ignore_self_links_empty_relatives_and_broken_xml(spark):
     child = xml("Relationships/VariationChild/Identifiers/MarketplaceASIN/ASIN", "D")
     listings = frame(spark, "listings", [dict(asin=asin, var_parent=parent) for asin, parent in parents.items()])
     # The second text is cut off on purpose.
-    candidates = frame(spark, "candidates", [dict(asin="F", relationships=child), dict(asin="G", relationships=child[:-3])])
+    candidates = frame(
+        spark, "candidates", [dict(asin="F", relationships=child), dict(asin="G", relationships=child[:-3])]
+    )
     assert values(variation_families(listings, candidates), "asin", "family_id", "family_size") == [
         (asin, "C", 3) if asin in "CDF" else (asin, asin, 1) for asin in "ABCDEFG"
     ]
@@ -42,7 +44,9 @@ def test_rename_chains_equal_applying_the_renames_one_by_one(spark, settings):
     renames = [dict(row_id=3 * n, old_asin=draw.choice(asins), new_asin=draw.choice(asins)) for n in range(900)]
     skus = [dict(sku=f"S{n}", asin=asin) for n, asin in enumerate([*asins, "never renamed"])]
 
-    expected = [dict(sku=s["sku"], first_asin=s["asin"], final_asin=s["asin"], renames=0, last_row_id=None) for s in skus]
+    expected = [
+        dict(sku=s["sku"], first_asin=s["asin"], final_asin=s["asin"], renames=0, last_row_id=None) for s in skus
+    ]
     for row_id, old, new in (rename.values() for rename in renames):
         for sku in expected:
             if old and new and old != new and sku["final_asin"] == old:

@@ -26,7 +26,10 @@ def matched_site(site):
 
 def test_only_accepted_matches_are_stamped_but_every_requested_item_is_marked(matched_site):
     matched_site.run(listings.match_listings)
-    assert matched_site.read("listings", "asin", "az_name", "wm_id", "wm_price") == [("A", "Stored", 5, 1), ("B", "Mug", 2, 2)]
+    assert matched_site.read("listings", "asin", "az_name", "wm_id", "wm_price") == [
+        ("A", "Stored", 5, 1),
+        ("B", "Mug", 2, 2),
+    ]
     assert matched_site.read("listing_stamps", "asin", "match_to_az") == [("A", ago(hours=2)), ("B", ago(hours=2))]
     last_matched = dict(matched_site.read("retail_items", "wm_id", "last_matched"))
     assert last_matched == {**dict.fromkeys([1, 2, 3], ago(hours=2)), 4: ago(hours=1), 5: None}
@@ -55,7 +58,10 @@ def test_quotes_insert_no_listing_but_stamp_everything_that_a_good_call_asked_ab
         ],
     )
     site.run(listings.refresh_quotes)
-    assert site.read("listings", "asin", "comp_price", "lowest_fba", "fees_est") == [("A", 2, None, None), ("B", 9, 9, 4)]
+    assert site.read("listings", "asin", "comp_price", "lowest_fba", "fees_est") == [
+        ("A", 2, None, None),
+        ("B", 9, 9, 4),
+    ]
     stamps = site.read("listing_stamps", "asin", "az_comp_price", "az_fees")
     assert stamps == [("A", ago(hours=2), NOW), ("B", ago(hours=2), None), ("X", ago(hours=2), None)]
     assert site.read("failed_responses", "response_id") == [4]
@@ -81,7 +87,9 @@ def test_a_key_list_limits_each_derivation(spark, site):
 def test_the_last_valid_event_sets_the_stamp_and_invalid_ones_are_quarantined(site):
     events = [("A", "az_fees", NOW), ("A", "az_fees", ago(seconds=1.5)), ("A", "az_fees", None), (None, "az_fees", NOW)]
     events += [("B", "AZ_FEES", NOW), ("B", None, NOW)]
-    site.put(stamp_events=[dict(event_id=n, asin=asin, stage=stage, ts=ts) for n, (asin, stage, ts) in enumerate(events)] * 2)
+    site.put(
+        stamp_events=[dict(event_id=n, asin=asin, stage=stage, ts=ts) for n, (asin, stage, ts) in enumerate(events)] * 2
+    )
     site.run(listings.record_stamp_events)
     assert site.read("listing_stamps", "asin", "az_fees") == [("A", ago(seconds=2))]
     reasons = site.read("rejected_events", "event_id", "reason")

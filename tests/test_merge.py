@@ -22,7 +22,9 @@ def test_merge_equals_applying_the_changes_one_by_one_and_is_idempotent(spark, m
     expected = {row["key"]: dict(row) for row in stored}
     for change in changes:
         if merge is upsert:
-            expected.setdefault(change["key"], dict(key=change["key"], updated=None, fixed=change["fixed"], untouched=None))
+            expected.setdefault(
+                change["key"], dict(key=change["key"], updated=None, fixed=change["fixed"], untouched=None)
+            )
         expected.get(change["key"], {})["updated"] = change["updated"]
 
     shuffled = frame(spark, "key int, updated int, fixed int, turn int", draw.sample(changes, len(changes)))

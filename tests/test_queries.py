@@ -2,9 +2,9 @@
 
 import pytest
 
-from shelfmargin.queries import sql_definitions
+from shelfmargin.queries import all_queries, sql_definitions
 from tests import row_by_row
-from tests.tables import all_queries, assert_same_rows, records, run_sql
+from tests.tables import assert_same_rows, records, run_sql
 
 QUERIES = all_queries()
 SQL = sql_definitions()

@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from shelfmargin.operators.matching import route_matches
 from shelfmargin.sources import marketplace, retailer
 from shelfmargin.sources.reports import report_rows
@@ -54,7 +52,13 @@ def test_failures_get_the_same_code_whether_or_not_entries_are_read(spark):
 def test_a_report_fails_only_without_a_body_or_as_an_error_document(spark):
     bodies = ["sku\nA", "", "<odd header>\tsku", None, "<R><Error><Code>Denied</Code></Error></R>"]
     classified = classify_responses(frame(spark, "responses", [response(i, "report", b) for i, b in enumerate(bodies)]))
-    assert [code for _, code in values(classified, "response_id", "error_code")] == [None, None, None, NO_BODY, "Denied"]
+    assert [code for _, code in values(classified, "response_id", "error_code")] == [
+        None,
+        None,
+        None,
+        NO_BODY,
+        "Denied",
+    ]
 
 
 def test_one_unreadable_value_does_not_spoil_its_page(spark):
@@ -67,7 +71,8 @@ def test_one_unreadable_value_does_not_spoil_its_page(spark):
         </items>
     </r>"""
     pages = decoded(spark, response(1, "search", as_json), response(2, "search", as_xml, format="xml"))
-    assert values(retailer.search_items(pages), "response_id", "position", "wm_id", "name", "price", "upc", "clearance") == [
+    items = retailer.search_items(pages)
+    assert values(items, "response_id", "position", "wm_id", "name", "price", "upc", "clearance") == [
         (1, 1, 1, "", None, " 12", None),
         (1, 2, None, None, Decimal("2.50"), "12", None),
         (2, 1, 1, None, None, " 12", None),
@@ -103,19 +108,26 @@ def test_buy_box_is_the_last_new_price_landed_or_else_listed(spark):
         xml("CompetitivePrice/Price/ListingPrice/Amount", 2, condition="New"),
         xml("CompetitivePrice/Price/LandedPrice/Amount", 3, condition="new"),
     )
-    pricing = xml("CompetitivePricing", xml("CompetitivePrices", *prices), *(xml("TradeInValue/Amount", n) for n in (5, 4)))
+    pricing = xml(
+        "CompetitivePricing", xml("CompetitivePrices", *prices), *(xml("TradeInValue/Amount", n) for n in (5, 4))
+    )
     body = xml(
         "R",
         xml("GetCompetitivePricingForASINResult/Product", pricing, ranks(*zip("abcde", [1, "n/a", 3, 4, 5])), ASIN="A"),
         xml("GetCompetitivePricingForASINResult/Error/Code", "Unknown", ASIN="B"),
     )
-    rows = marketplace.competitive_prices(decoded(spark, response(1, "buy_box", body))).withColumn("ranks", F.col("ranks.rank"))
-    assert values(rows, "asin", "comp_price", "trade_in", "ranks") == [("A", 2, 4, [1, None, 3, 4]), ("B", None, None, [])]
+    rows = marketplace.competitive_prices(decoded(spark, response(1, "buy_box", body)))
+    assert values(rows, "asin", "comp_price", "trade_in", "ranks.rank") == [
+        ("A", 2, 4, [1, None, 3, 4]),
+        ("B", None, None, []),
+    ]
 
 
 def test_lowest_offers_compare_amounts_and_ignore_other_channels(spark):
     body = offers("A", ("Merchant", "10"), ("Merchant", "9.5"), ("Merchant", ""), ("merchant", 1), ("Pickup", 1))
-    found = decoded(spark, response(1, "offers", body), response(2, "offers", offers("B", ("Amazon", 0), ("Amazon", 3))))
+    found = decoded(
+        spark, response(1, "offers", body), response(2, "offers", offers("B", ("Amazon", 0), ("Amazon", 3)))
+    )
     expected = [("A", None, Decimal("9.5")), ("B", 0, None)]
     assert values(marketplace.lowest_offers(found), "asin", "lowest_fba", "lowest_merch") == expected
 

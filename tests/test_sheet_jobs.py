@@ -80,7 +80,11 @@ def test_department_sizes_reach_every_category_of_that_name(site):
     for _ in range(2):
         site.run(uploads.import_department_totals)
         assert site.read("departments", "num_products") == [3, 4, 50, 50]
-        assert site.read("department_sizes", "dept_name", "num_products") == [("Books", 4), ("Garden", 60), ("Toys", 50)]
+        assert site.read("department_sizes", "dept_name", "num_products") == [
+            ("Books", 4),
+            ("Garden", 60),
+            ("Toys", 50),
+        ]
 
 
 @pytest.mark.parametrize("job, fee", [(uploads.insert_sheet, 1), (uploads.upsert_sheet, 2)])

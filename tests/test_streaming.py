@@ -45,7 +45,9 @@ def stop_after_first_commit(stream, feed: Feed, monkeypatch) -> None:
 
 def test_late_pages_never_undo_newer_ones_and_flags_follow_the_barcodes(site, feed, monkeypatch):
     barcodes = {1: "1", 2: "1", 3: "3", 4: "4"}
-    site.put(retail_items=[dict(wm_id=n, upc=upc.zfill(12), fetched=ago(hours=9), path="old") for n, upc in barcodes.items()])
+    site.put(
+        retail_items=[dict(wm_id=n, upc=upc.zfill(12), fetched=ago(hours=9), path="old") for n, upc in barcodes.items()]
+    )
     catch_up(stream_catalog, feed)
     assert site.read("retail_items", "wm_id", "dup") == [(1, True), (2, True), (3, False), (4, False)]
 
@@ -91,7 +93,10 @@ def test_usage_counts_late_calls_and_each_call_once_across_a_stop(site, feed, mo
 
 
 def test_a_lateness_closes_old_buckets(site, feed):
-    for calls in ([search_call(1, minutes=5), search_call(2, days=9)], [search_call(3, days=9), search_call(4, hours=2)]):
+    for calls in (
+        [search_call(1, minutes=5), search_call(2, days=9)],
+        [search_call(3, days=9), search_call(4, hours=2)],
+    ):
         land(feed, "api_calls", *calls)
         catch_up(stream_usage, feed, lateness="1 day")
     assert site.read("live_usage", "bucket", "entries") == [(ago(days=9), 1), (ago(hours=2), 1), (ago(minutes=5), 1)]
@@ -113,7 +118,8 @@ def test_each_discovery_pass_works_off_what_the_last_one_left(site, feed, monkey
     land(feed, "responses", response(2, "match", matches({"1": [product("A")]}), 0.5, requested_keys=["1"], wm_ids=[1]))
     stop_after_first_commit(continuous_discovery, feed, monkeypatch)
     catch_up(continuous_discovery, feed)
-    assert site.read("discovery_passes", "as_of", "work_list", "open_before", "worked_off", "newly_due", "open_after") == [
+    counts = ("open_before", "worked_off", "newly_due", "open_after")
+    assert site.read("discovery_passes", "as_of", "work_list", *counts) == [
         (ago(hours=1), "match_to_az", 0, 0, 2, 2),
         (NOW, "az_comp_price", 0, 0, 1, 1),
         (NOW, "az_lowest_offer", 0, 0, 1, 1),

@@ -53,7 +53,9 @@ def test_the_latest_patch_wins_and_many_are_folded_into_one_snapshot(spark, site
         notes = frame(spark, "review_notes", [dict(asin="all", row_id=turn), dict(asin=f"only {turn}", row_id=turn)])
         site.run(Warehouse.patch, "review_notes", notes)
         num_folders.append(len(site.warehouse().locations()["review_notes"]))
-        assert site.read("review_notes", "asin", "row_id") == [("all", turn), *((f"only {n}", n) for n in range(turn + 1))]
+        assert site.read("review_notes", "asin", "row_id") == [
+            ("all", turn), *((f"only {n}", n) for n in range(turn + 1))
+        ]
     assert num_folders == [1, 2, 3, 1, 2]
 
 

@@ -11,7 +11,14 @@ from tests.tables import frame, run_sql, values
 
 
 def test_items_are_matched_again_after_more_than_thirty_days(spark):
-    rows = [("a", None), ("b", ago(days=30)), ("c", ago(days=30, microseconds=1)), ("d", None), ("d", NOW), (None, None)]
+    rows = [
+        ("a", None),
+        ("b", ago(days=30)),
+        ("c", ago(days=30, microseconds=1)),
+        ("d", None),
+        ("d", NOW),
+        (None, None),
+    ]
     items = frame(spark, "retail_items", [dict(wm_id=n, upc=upc, last_matched=at) for n, (upc, at) in enumerate(rows)])
     assert values(worklists.items_due_for_match(items, NOW), "upc") == ["a", "c"]
 
@@ -30,7 +37,12 @@ def test_both_age_limits_of_pricing_are_strict(spark):
 
 
 def test_fees_wait_for_both_prices(spark):
-    times = {"due": (NOW, NOW, ago(seconds=1)), "first": (NOW, NOW, None), "tie": (NOW, NOW, NOW), "half": (NOW, None, None)}
+    times = {
+        "due": (NOW, NOW, ago(seconds=1)),
+        "first": (NOW, NOW, None),
+        "tie": (NOW, NOW, NOW),
+        "half": (NOW, None, None),
+    }
     stamps = [dict(zip(("asin", *worklists.PRICE_STAGES, "az_fees"), (asin, *row))) for asin, row in times.items()]
     listings = frame(spark, "listings", [dict(asin=asin, comp_price=0) for asin in times])
     due = worklists.fees_due(listings, frame(spark, "listing_stamps", stamps))
