@@ -41,18 +41,18 @@ def upsert_items(items: DataFrame, sightings: DataFrame, keep_newer: bool = Fals
     Sightings overwrite what is stored, unless ``keep_newer`` is set and the stored value was seen later.
     That makes the result independent of how the responses are split into loads.
     """
+    attributes = ["item_seen", "fetched", *ITEM_ATTRIBUTES]
     moved = incoming("path_seen") >= _stored_since("path_seen") if keep_newer else incoming("path").isNotNull()
-    return upsert(
-        items,
-        sightings,
-        "wm_id",
-        ["item_seen", "fetched", *ITEM_ATTRIBUTES],
-        computed={
-            "path": F.when(moved, incoming("path")).otherwise(F.col("path")),
-            "path_seen": F.when(moved, incoming("path_seen")).otherwise(_stored_since("path_seen")),
-        },
-        only_if=incoming("item_seen") >= _stored_since("item_seen") if keep_newer else None,
-    )
+    category = {
+        "path": F.when(moved, incoming("path")).otherwise(F.col("path")),
+        "path_seen": F.when(moved, incoming("path_seen")).otherwise(_stored_since("path_seen")),
+    }
+    if not keep_newer:
+        return upsert(items, sightings, "wm_id", attributes, computed=category)
+    # A sighting may be too late for the attributes and still be the latest in a category.
+    is_newer = incoming("item_seen") >= _stored_since("item_seen")
+    newest = {name: F.when(is_newer, incoming(name)).otherwise(F.col(name)) for name in attributes}
+    return upsert(items, sightings, "wm_id", computed=newest | category)
 
 
 def purge_bad_upcs(items: DataFrame) -> DataFrame:

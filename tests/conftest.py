@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs never pay back the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -43,7 +44,17 @@ def folder(request, data_root) -> str:
 
 
 @pytest.fixture
-def site(spark, tmp_path) -> Site:
+def site(spark, settings, tmp_path) -> Site:
+    """Empty tables for a test to fill with a few rows, which are not worth generating code or replanning for."""
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.shuffle.partitions": "2",
+        }
+    )
     return Site(spark, tmp_path)
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its SQL definition or a row-by-row version of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfmargin.queries import all_queries, sql_definitions
@@ -20,21 +22,30 @@ WITHOUT_EXACT_RESULT = {
 }
 
 
-def test_every_query_is_checked():
-    assert set(QUERIES) == {*SQL, *ROW_BY_ROW, *WITHOUT_EXACT_RESULT}
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The result of each selected query. On small tables Spark mostly waits, so they run side by side."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    with ThreadPoolExecutor(6) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        yield {name: pool.submit(lambda query: records(query(spark, folder)), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, folder, name):
-    expected = run_sql(folder, SQL[name])
-    assert expected
-    assert_same_rows(records(QUERIES[name](spark, folder)), expected)
+def test_every_query_is_checked():
+    assert set(QUERIES) == {*SQL, *ROW_BY_ROW, *WITHOUT_EXACT_RESULT}
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
-def test_query_equals_row_by_row_version(spark, folder, name):
-    result = QUERIES[name](spark, folder)
+def test_query_equals_row_by_row_version(results, folder, name):
+    result = results[name].result()
+    assert result
     rows = getattr(row_by_row, name)(row_by_row.Tables(folder))
-    expected = [{column: row.get(column) for column in result.columns} for row in rows]
-    assert expected
-    assert_same_rows(records(result), expected)
+    assert_same_rows(result, [{column: row.get(column) for column in result[0]} for row in rows])
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_equals_its_sql(results, folder, name):
+    result = results[name].result()
+    assert result
+    assert_same_rows(result, run_sql(folder, SQL[name]))

@@ -56,7 +56,7 @@ def test_late_pages_never_undo_newer_ones_and_flags_follow_the_barcodes(site, fe
     stop_after_first_commit(stream_catalog, feed, monkeypatch)
     late = response(3, "search", page(item(1, "1", 6)), 5, category_id="late")
     before_the_catalogue = response(4, "search", page(item(4, "1", 7)), 10, category_id="outdated")
-    land(feed, "responses", late, before_the_catalogue, newest)
+    land(feed, "responses", late, before_the_catalogue)
     catch_up(stream_catalog, feed)
 
     assert site.read("retail_items", "wm_id", "price", "path", "dup") == [
