@@ -39,14 +39,7 @@ def estimate_fees(ranked: DataFrame) -> DataFrame:
             title_words(F.col("az_name")).alias("words"),
         )
     )
-    training = priced.where(_is_training()).withColumn("weight", 1 / (1 + F.col("price") ** 2))
-    summary = training.agg(
-        F.sum("weight").alias("weight"), F.avg("quoted_fee").alias("mean"), F.stddev_pop("quoted_fee").alias("spread")
-    ).first()
-    if summary.spread:
-        predicted = _model(PRIOR_QUOTES * summary.spread / summary.weight).fit(training).transform(priced)
-    else:
-        predicted = priced.withColumn("prediction", F.lit(summary.mean or 0.0))
+    predicted = _predict(priced)
     fee = F.bround(F.greatest("prediction", F.lit(0.0)), 2)
     expected_net = F.bround(F.col("margin") - F.coalesce("quoted_fee", fee), 2)
     return predicted.select(
@@ -72,19 +65,35 @@ def _is_training() -> Column:
     return F.col("quoted_fee").isNotNull() & ~F.col("held_out")
 
 
-def _model(penalty: float) -> Pipeline:
-    """Ridge regression by the normal equations: one pass over the data, whatever its size."""
+def _predict(priced: DataFrame) -> DataFrame:
+    """Add ``prediction``, by ridge regression on the normal equations: one pass per fit, whatever the size.
+
+    The second fit discounts the quotes that the first one missed by far, so that flukes do not bend it.
+    """
+    rows = priced.withColumn("weight", 1 / (1 + F.col("price") ** 2))
+    summary = (F.sum("weight"), F.avg("quoted_fee"), F.stddev_pop("quoted_fee"))
+    total_weight, mean_fee, spread = rows.where(_is_training()).agg(*summary).first()
+    if not spread:
+        return rows.withColumn("prediction", F.lit(mean_fee or 0.0))
+
+    rows = _features().fit(rows.where(_is_training())).transform(rows)
+    regression = LinearRegression(labelCol="quoted_fee", weightCol="weight", solver="normal", standardization=False)
+    regression.setRegParam(PRIOR_QUOTES * spread / total_weight)
+    first_fit = regression.fit(rows.where(_is_training())).summary
+    miss = (F.col("quoted_fee") - F.col("prediction")) ** 2 * F.col("weight")
+    discount = 1 + F.coalesce(F.try_divide(miss, F.lit(first_fit.meanSquaredError)), F.lit(0))
+    reweighted = first_fit.predictions.withColumn("weight", F.col("weight") / discount**2).drop("prediction")
+    return regression.fit(reweighted).transform(rows)
+
+
+def _features() -> Pipeline:
+    departments = StringIndexer(inputCol="department", outputCol="index", stringOrderType="alphabetAsc")
     return Pipeline(
         stages=[
-            StringIndexer(
-                inputCol="department", outputCol="index", handleInvalid="keep", stringOrderType="alphabetAsc"
-            ),
+            departments.setHandleInvalid("keep"),
             OneHotEncoder(inputCol="index", outputCol="in_department"),
             Interaction(inputCols=["in_department", "price"], outputCol="commission"),
             HashingTF(inputCol="words", outputCol="handling", numFeatures=TITLE_BUCKETS, binary=True),
             VectorAssembler(inputCols=["price", "commission", "handling"], outputCol="features"),
-            LinearRegression(
-                labelCol="quoted_fee", weightCol="weight", solver="normal", regParam=penalty, standardization=False
-            ),
         ]
     )

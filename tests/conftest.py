@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfmargin.session import build_session
+from tests.roughen import roughen
 from tests.tables import Site
 
 
@@ -37,10 +38,13 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def folder(request, data_root) -> str:
-    """The generated tables; by default, where present, their copy with extra nulls and repeated rows."""
-    default = "odd" if (data_root / "odd").is_dir() else "sf0.01"
-    return str(data_root / (request.config.getoption("tables", None) or default))
+def folder(request, data_root, tmp_path_factory) -> str:
+    """The tables to run the queries on: by default a roughened copy of the generated ones."""
+    if chosen := request.config.getoption("tables", None):
+        return str(data_root / chosen)
+    copy = tmp_path_factory.mktemp("tables")
+    roughen(data_root / "sf0.01", copy)
+    return str(copy)
 
 
 @pytest.fixture

@@ -343,6 +343,19 @@ def candidate_attributes(tables):
         yield candidate | row | {"ranks": None if ranks is None else _ranks(ranks, "SalesRank")}
 
 
+def variation_families(tables):
+    groups = [[asin, *filter(None, [listing["var_parent"]])] for asin, listing in tables["listings"].items()]
+    for candidate in tables["candidates"].values():
+        kin = _xml(candidate["relationships"])
+        relatives = [] if kin is None else [*kin.findall("VariationParent"), *kin.findall("VariationChild")]
+        groups.append([candidate["asin"], *filter(None, (_text(relative, ASIN) for relative in relatives))])
+    families = {}
+    for group in groups:
+        family = set(group).union(*(families.get(asin, ()) for asin in group))
+        families |= dict.fromkeys(family, family)
+    return [dict(asin=asin, family_id=min(family), family_size=len(family)) for asin, family in families.items()]
+
+
 def stated_quantity(title):
     best = None
     for pattern in QUANTITY_PATTERNS:
