@@ -12,8 +12,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
     Adaptive execution splits an oversized partition over several tasks only if both sides of the join come
     straight from a shuffle and nothing after it relies on the partitioning. Neither holds next to an
     aggregate on the same key. Joining on the key's hash as well gives the join a partitioning of its own.
+    It is the hash of the key's text, so that integers of different widths still match.
     """
-    route = F.xxhash64(on)
+    route = F.expr(f"xxhash64(cast(`{on}` AS string))")
     return rows.withColumn("_route", route).join(table.withColumn("_route", route), [on, "_route"], how).drop("_route")
 
 

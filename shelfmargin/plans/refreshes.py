@@ -30,17 +30,17 @@ def refresh_shortlist(spark: SparkSession, source: str, target: str) -> Warehous
         decoded = take_responses(warehouse, *QUOTE_KINDS)
         restricted = restricted_brands(warehouse)
         current = profit.transfer_source_fields(warehouse.read("listings"), warehouse.read("retail_items"))
-        appraised = warehouse.keep(profit.appraise(current, warehouse.read("departments")))
+        appraised = profit.appraise(current, warehouse.read("departments"))
+        first = warehouse.keep(profit.shortlist(appraised, restricted).select("asin", F.col("net").alias("net_before")))
 
-        first = profit.shortlist(appraised, restricted).withColumn("net_before", F.col("net"))
-        requoted = warehouse.keep(profit.net_profit(apply_quotes(first, decoded)))
-        second = profit.shortlist(requoted, restricted)
+        warehouse.replace("listings", profit.net_profit(apply_quotes(appraised, decoded, asins=first)))
+        listings.stamp(warehouse, quote_times(decoded).join(first, "asin", "left_semi"))
+        warehouse.settle()
 
-        untouched = appraised.join(requoted, "asin", "left_anti")
-        warehouse.replace("listings", untouched.unionByName(requoted.drop("net_before")))
-        listings.stamp(warehouse, quote_times(decoded).join(requoted, "asin", "left_semi"))
+        requoted = warehouse.read("listings").join(first, "asin")
+        second = profit.best_first(profit.shortlist(requoted, restricted))
         warehouse.replace("shortlist_recheck", flag_keys(requoted, second, "asin", "kept"))
-        warehouse.export("shortlist", profit.best_first(second))
+        warehouse.export("shortlist", second)
     return warehouse
 
 

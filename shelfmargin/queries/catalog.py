@@ -25,7 +25,9 @@ def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
 def archive_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every landed response once, and summarise the archive per kind and outcome."""
     archive = trial_run(spark, folder, intake.archive_responses).read("response_archive")
-    return archive.groupBy("kind", "outcome").agg(
+    # An empty folder value reads back as null, which neither column otherwise is.
+    groups = archive.fillna("", ["kind", "outcome"]).groupBy("kind", "outcome")
+    return groups.agg(
         F.count("*").alias("num_responses"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("body_bytes"),
         F.min("fetched").alias("first_fetched"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.queries._trial import trial_target
-from shelfmargin.sources.scratch import new_folder
+from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming import aggregates, discovery, merges
 from shelfmargin.streaming.landing import Feed, replay
@@ -44,4 +44,5 @@ def continuous_discovery(spark: SparkSession, folder: str, portions: int = PORTI
 def _backfill(
     spark: SparkSession, folder: str, log: str, stream: Callable[[Feed], StreamingQuery], portions: int
 ) -> Warehouse:
-    return replay(Feed(spark, new_folder(spark, "landing"), folder, trial_target(spark)), log, stream, portions)
+    with Scratch(spark) as scratch:
+        return replay(Feed(spark, scratch.new_folder(), folder, trial_target(spark)), log, stream, portions)

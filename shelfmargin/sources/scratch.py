@@ -36,19 +36,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Scratch:
     """Temporary Parquet tables, removed when the ``with`` block ends.
 
-    Unlike a checkpoint, a table lets readers skip columns and partitions, and tells the optimizer its
-    true size.
+    Unlike a checkpoint, a table lets readers skip columns, and tells the optimizer its true size.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._written: list[str] = []
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def new_folder(self) -> str:
+        self._written.append(new_folder(self._spark, "scratch"))
+        return self._written[-1]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, for any number of later reads."""
-        location = new_folder(self._spark, "scratch")
-        self._written.append(location)
-        rows.write.partitionBy(*partition_by).parquet(location)
+        location = self.new_folder()
+        rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def clear(self) -> None:

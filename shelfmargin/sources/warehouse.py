@@ -23,8 +23,8 @@ from shelfmargin.sources.files import Folder
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import empty_table, read_table
 
-# A table with this many patches is rewritten whole by the next one, which keeps reading it cheap.
-MAX_PATCHES = 16
+# A table spread over this many folders is rewritten whole by its next change, which keeps reading it cheap.
+MAX_FOLDERS = 16
 
 _publishing = threading.Lock()
 
@@ -41,6 +41,10 @@ class _Entry:
     folders: list[str]
     patches: list[str] = field(default_factory=list)
 
+    @property
+    def is_scattered(self) -> bool:
+        return len(self.folders) + len(self.patches) >= MAX_FOLDERS
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -100,7 +104,7 @@ class Warehouse:
             return self._inputs[name]
         if entry := self._entry(name):
             return self._read_written(name, entry)
-        if name in INPUTS or self._source.exists(f"{name}.parquet"):
+        if name in INPUTS or self._is_in_source(name):
             return read_table(self.spark, self._source.location, name)
         return empty_table(self.spark, name)
 
@@ -111,9 +115,9 @@ class Warehouse:
             for name, entry in self._manifest.tables.items()
         }
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several changes depend on once. They last until the ``with`` block ends."""
-        return self._scratch.keep(rows, *partition_by)
+        return self._scratch.keep(rows)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._changes[name] = _Change("replace", rows, rows, partition_by)
@@ -124,12 +128,14 @@ class Warehouse:
         return rows
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows, which the table must not hold yet, without rewriting it."""
-        stored = self.read(name)
+        """Add rows that the table does not hold yet. A partitioned table is taken to be too large ever to rewrite."""
+        stored, entry = self.read(name), self._entry(name)
         added = rows.select(*stored.columns)
         result = stored.unionByName(added)
         if earlier := self._changes.get(name):
             self._changes[name] = replace(earlier, rows=earlier.rows.unionByName(added), result=result)
+        elif self._is_in_source(name) or (entry and entry.is_scattered and not partition_by):
+            self.replace(name, result, partition_by)
         else:
             self._changes[name] = _Change("append", added, result, partition_by)
 
@@ -146,7 +152,7 @@ class Warehouse:
         """Insert or replace whole rows by key, writing only those rows."""
         result = _overlay(self.read(name), rows, TABLES[name].key)
         entry = self._entry(name)
-        if name in self._changes or entry is None or len(entry.patches) >= MAX_PATCHES:
+        if name in self._changes or entry is None or entry.is_scattered:
             self.replace(name, result)
         else:
             self._changes[name] = _Change("patch", rows, result)
@@ -189,6 +195,9 @@ class Warehouse:
     def _entry(self, name: str) -> _Entry | None:
         return self._written.get(name) or self._manifest.tables.get(name)
 
+    def _is_in_source(self, name: str) -> bool:
+        return self._entry(name) is None and self._source.exists(f"{name}.parquet")
+
     def _write(self, name: str, change: _Change) -> _Entry:
         entry = self._entry(name)
         version = entry.version + 1 if entry else 1

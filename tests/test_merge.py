@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmargin.operators.joins import select_by_keys
 from shelfmargin.operators.merge import apply_updates, incoming, recompute, upsert
 from shelfmargin.operators.stamps import record_stamps
 from tests.tables import assert_same_rows, frame, records, values
@@ -47,6 +48,11 @@ def test_recompute_leaves_rows_outside_the_key_list(spark):
     assert values(changed, "key", "updated", "added") == [(1, 5, None), (2, None, 1)]
 
 
+def test_a_key_list_may_have_a_narrower_type_than_the_table(spark):
+    keys = frame(spark, "id int", [dict(id=2), dict(id=2), dict(id=None)])
+    assert values(select_by_keys(spark.range(5), keys, "id"), "id") == [2]
+
+
 def test_an_unknown_stage_is_refused(spark):
     with pytest.raises(ValueError, match="az_price"):
         record_stamps(frame(spark, "listing_stamps", []), frame(spark, "asin string, az_price timestamp_ntz", []))

@@ -37,17 +37,25 @@ def test_one_failed_write_leaves_every_table_as_it_was(spark, site):
     assert (site.read("skus", "sku"), site.read("restricted_brands", "brand")) == (["A"], [])
 
 
-def test_logging_adds_each_key_once_and_keeps_the_rows_started_from(spark, site):
-    site.put(restricted_brands=[dict(brand="start")])
-    for names in (["a", "a", "b"], ["b", "c", "start"]):
+def test_logging_adds_each_key_once(spark, site):
+    for names in (["a", "a", "b"], ["b", "c"]):
         with site.warehouse() as warehouse:
             warehouse.log("restricted_brands", brands(spark, *names))
             warehouse.log("restricted_brands", brands(spark, "a", "d"))
-    assert site.read("restricted_brands", "brand") == ["a", "b", "c", "d", "start"]
+    assert site.read("restricted_brands", "brand") == ["a", "b", "c", "d"]
+
+
+def test_appends_keep_the_rows_started_from_and_many_are_folded_into_one_folder(spark, site, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+    site.put(restricted_brands=[dict(brand="start")])
+    for name, num_folders in zip("abc", (1, 2, 1)):
+        site.run(Warehouse.append, "restricted_brands", brands(spark, name))
+        assert len(site.warehouse().locations()["restricted_brands"]) == num_folders
+    assert site.read("restricted_brands", "brand") == ["a", "b", "c", "start"]
 
 
 def test_the_latest_patch_wins_and_many_are_folded_into_one_snapshot(spark, site, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
     num_folders = []
     for turn in range(5):
         notes = frame(spark, "review_notes", [dict(asin="all", row_id=turn), dict(asin=f"only {turn}", row_id=turn)])
