@@ -30,8 +30,7 @@ def take_uploads(
 
     Every row's outcome is committed together with its effect, so a retry never applies a row twice.
     """
-    handled = warehouse.read("sheet_outcomes").where(F.col("sheet") == sheet.name)
-    waiting = read_sheet(warehouse.read("sheet_rows"), sheet).join(handled, "row_id", "left_anti")
+    waiting = _not_handled(read_sheet(warehouse.read("sheet_rows"), sheet), warehouse.read("sheet_outcomes"))
     rows = warehouse.keep(screen(waiting))
     warehouse.append("sheet_outcomes", rows.withColumn("outcome", F.coalesce("reason", F.lit(APPLIED))))
     warehouse.append("rejected_sheet_rows", rows.where(F.col("reason").isNotNull()))
@@ -53,3 +52,15 @@ def _keep_and_quarantine(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
     kept = warehouse.keep(decoded)
     warehouse.log("failed_responses", failed(kept))
     return kept
+
+
+def _not_handled(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rows without an outcome. Other content under a handled id fails the job, since skipping it would lose it."""
+    handled = outcomes.select("row_id", F.col("fingerprint").alias("handled_as"))
+    is_new = (
+        F.when(F.isnull("handled_as"), True)
+        .when(F.col("handled_as") == F.col("fingerprint"), False)
+        .otherwise(F.raise_error(F.format_string("Row id %d was already used for another sheet row", "row_id")))
+    )
+    marked = rows.withColumn("fingerprint", F.xxhash64("sheet", F.to_json("cells")))
+    return marked.join(handled, "row_id", "left").where(is_new).drop("handled_as")

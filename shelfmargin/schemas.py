@@ -109,7 +109,7 @@ LOGS = {
         error_code string, total_results bigint""",
     ),
     "counted_calls": Table(("call_id",), "call_id bigint"),
-    "sheet_outcomes": Table(("row_id",), "row_id bigint, sheet string, outcome string"),
+    "sheet_outcomes": Table(("row_id",), "row_id bigint, sheet string, fingerprint bigint, outcome string"),
     "asin_changes": Table(
         ("row_id", "table_name", "row_key"),
         "row_id bigint, table_name string, row_key string, old_asin string, new_asin string, notes string",

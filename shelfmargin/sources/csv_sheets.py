@@ -34,6 +34,8 @@ def read_upload(spark: SparkSession, location: str, sheet: Sheet, first_row_id:
     ``first_row_id``, which also identifies the upload and must be above all earlier row ids.
     """
     lines = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false").csv(location)
+    if missing := [name for name in sheet.columns if name not in lines.columns]:
+        raise ValueError(f"{location} lacks the columns {missing} of the sheet {sheet.name!r}")
     rows = lines.select(
         F.array(*sheet.columns).alias("cells"),
         F.col("_metadata.file_path").alias("file"),

@@ -104,6 +104,8 @@ class Warehouse:
             return self._inputs[name]
         if entry := self._entry(name):
             return self._read_written(name, entry)
+        if name not in TABLES:
+            raise LookupError(f"There is no table {name!r} in {self._target}")
         if name in INPUTS or self._is_in_source(name):
             return read_table(self.spark, self._source.location, name)
         return empty_table(self.spark, name)

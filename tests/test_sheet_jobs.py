@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfmargin.plans import exports, inventory, uploads
 from shelfmargin.sources.sheets import Sheet
@@ -54,6 +55,15 @@ def test_rerunning_an_import_does_not_undo_a_later_edit(site):
     assert site.read("purchases", "received", "packed", "notes", "edited_by_row") == [(5, 1, "packed", 201)]
 
 
+def test_other_content_under_a_handled_row_id_is_refused_and_not_skipped(site):
+    site.put(sheet_rows=samples.uploads("manual", [["A", "first"]]))
+    site.run(uploads.import_review_notes)
+    site.put(sheet_rows=samples.uploads("manual", [["A", "second"]]))
+    with pytest.raises(PySparkException, match="Row id 101 was already used"):
+        site.run(uploads.import_review_notes)
+    assert site.read("review_notes", "notes") == ["first"]
+
+
 def test_an_unreadable_expiry_row_is_set_aside_alone(site):
     rows = samples.uploads("expiry", [["P", "7/9/24:3"], ["P", "soon"], ["Q"]])
     site.put(purchases=[dict(purchase_id=name, expire=[dict(qty=1)]) for name in "PQ"], sheet_rows=rows)
