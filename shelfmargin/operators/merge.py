@@ -43,7 +43,9 @@ def apply_updates(
     if order:
         changes = latest(changes, key, order)
     joined = target.join(_mark_incoming(changes, key), key, "left")
-    return _merged(joined, target.columns, columns, (), computed or {}, only_if)
+    if only_if is not None:
+        joined = joined.withColumn("_changed", F.col("_changed") & only_if)
+    return _merged(joined, target.columns, columns, computed)
 
 
 def upsert(
@@ -54,21 +56,18 @@ def upsert(
     *,
     order: str | None = None,
     computed: Mapping[str, Column] | None = None,
-    only_if: Column | None = None,
 ) -> DataFrame:
     """Like ``apply_updates``, but insert unknown keys.
 
     The remaining columns of the changes are set on insert only. With ``order``, a key may repeat and the
     result is that of applying the changes one by one: the first inserts and the last updates.
     """
-    computed = computed or {}
-    insert_only = sorted({*changes.columns} & {*target.columns} - {key, *columns, *computed})
+    updated = {key, *columns, *(computed or {})}
+    insert_only = [name for name in changes.columns if name in target.columns and name not in updated]
     if order:
         changes = _first_and_last(changes, key, order, insert_only)
     joined = target.withColumn("_stored", F.lit(True)).join(_mark_incoming(changes, key), key, "full")
-    if only_if is not None:
-        only_if = F.isnull("_stored") | only_if
-    return _merged(joined, target.columns, columns, insert_only, computed, only_if)
+    return _merged(joined, target.columns, columns, computed, insert_only)
 
 
 def mark_chosen(table: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
@@ -99,27 +98,20 @@ def _merged(
     joined: DataFrame,
     output: Sequence[str],
     updated: Sequence[str],
-    insert_only: Sequence[str],
-    computed: Mapping[str, Column],
-    only_if: Column | None,
+    computed: Mapping[str, Column] | None,
+    insert_only: Sequence[str] = (),
 ) -> DataFrame:
-    overrides = {f"_incoming_{name}": value for name, value in computed.items()}
-    if only_if is not None:
-        overrides["_changed"] = F.col("_changed") & only_if
-    values = {name: f"if(_changed, `_incoming_{name}`, `{name}`) AS `{name}`" for name in (*updated, *computed)}
+    if computed:
+        joined = joined.withColumns({f"_incoming_{name}": value for name, value in computed.items()})
+        updated = [*updated, *computed]
+    values = {name: f"if(_changed, `_incoming_{name}`, `{name}`) AS `{name}`" for name in updated}
     values |= {name: f"if(_stored, `{name}`, `_incoming_{name}`) AS `{name}`" for name in insert_only}
-    rows = joined.withColumns(overrides) if overrides else joined
-    return rows.selectExpr(*(values.get(name, f"`{name}`") for name in output))
+    return joined.selectExpr(*(values.get(name, f"`{name}`") for name in output))
 
 
 def _first_and_last(changes: DataFrame, key: str, order: str, from_first: Sequence[str]) -> DataFrame:
     if not from_first:
         return latest(changes, key, order)
     from_last = [name for name in changes.columns if name not in (key, *from_first)]
-    return (
-        changes.groupBy(key)
-        .agg(
-            F.min_by(F.struct(*from_first), order).alias("_first"), F.max_by(F.struct(*from_last), order).alias("_last")
-        )
-        .select(key, "_first.*", "_last.*")
-    )
+    first, last = F.min_by(F.struct(*from_first), order), F.max_by(F.struct(*from_last), order)
+    return changes.groupBy(key).agg(first.alias("_first"), last.alias("_last")).select(key, "_first.*", "_last.*")

@@ -1,48 +1,40 @@
-"""The streams, each backfilled from a whole input table in several batches with a restart between them."""
-
-from collections.abc import Callable
+"""The streams, each run over a whole input table in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.queries._trial import trial_target
-from shelfmargin.sources.scratch import Scratch
-from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming import aggregates, discovery, merges
-from shelfmargin.streaming.landing import Feed, replay
+from shelfmargin.streaming.landing import backfill
 
-PORTIONS = 3
+BATCHES = 3
 
 
-def stream_catalog(spark: SparkSession, folder: str, portions: int = PORTIONS) -> DataFrame:
+def stream_catalog(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The catalogue and its shared-barcode flags once all search responses have streamed in."""
-    warehouse = _backfill(spark, folder, "responses", merges.stream_catalog, portions)
+    warehouse = backfill(spark, folder, trial_target(spark), "responses", merges.stream_catalog, batches)
     return warehouse.read("retail_items").drop("item_seen", "path_seen")
 
 
-def stream_listing_profit(spark: SparkSession, folder: str, portions: int = PORTIONS) -> DataFrame:
+def stream_listing_profit(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Every listing's competing prices, fee and profit once all quotes have streamed in."""
-    listings = _backfill(spark, folder, "responses", merges.stream_listing_profit, portions).read("listings")
+    warehouse = backfill(spark, folder, trial_target(spark), "responses", merges.stream_listing_profit, batches)
+    listings = warehouse.read("listings")
     return listings.select("asin", "comp_price", "lowest_fba", "lowest_merch", "my_price", "fees_est", "net")
 
 
-def stream_usage(spark: SparkSession, folder: str, portions: int = PORTIONS) -> DataFrame:
+def stream_usage(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The five-minute totals of search calls once the whole call log has streamed in."""
-    return _backfill(spark, folder, "api_calls", aggregates.stream_usage, portions).read("live_usage")
+    warehouse = backfill(spark, folder, trial_target(spark), "api_calls", aggregates.stream_usage, batches)
+    return warehouse.read("live_usage")
 
 
-def stream_fee_readiness(spark: SparkSession, folder: str, portions: int = PORTIONS) -> DataFrame:
+def stream_fee_readiness(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Which listings are ready for a fee quote once all refresh events have streamed in."""
-    return _backfill(spark, folder, "stamp_events", aggregates.stream_fee_readiness, portions).read("fee_readiness")
+    warehouse = backfill(spark, folder, trial_target(spark), "stamp_events", aggregates.stream_fee_readiness, batches)
+    return warehouse.read("fee_readiness")
 
 
-def continuous_discovery(spark: SparkSession, folder: str, portions: int = PORTIONS) -> DataFrame:
+def continuous_discovery(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Per discovery pass and work list, how much was open, was worked off and fell due."""
-    return _backfill(spark, folder, "responses", discovery.continuous_discovery, portions).read("discovery_passes")
-
-
-def _backfill(
-    spark: SparkSession, folder: str, log: str, stream: Callable[[Feed], StreamingQuery], portions: int
-) -> Warehouse:
-    with Scratch(spark) as scratch:
-        return replay(Feed(spark, scratch.new_folder(), folder, trial_target(spark)), log, stream, portions)
+    warehouse = backfill(spark, folder, trial_target(spark), "responses", discovery.continuous_discovery, batches)
+    return warehouse.read("discovery_passes")

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from shelfmargin.schemas import TABLES
 
 
+def table_location(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name].columns).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name].columns).parquet(table_location(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

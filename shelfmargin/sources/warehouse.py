@@ -5,12 +5,10 @@ Files are never overwritten or removed. A commit writes each changed table into
 that names the current folders of every table. A run that stops before that leaves the tables as they were.
 """
 
-import json
-import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 from pyspark import inheritable_thread_target
@@ -20,38 +18,13 @@ from shelfmargin.operators.merge import latest
 from shelfmargin.schemas import INPUTS, TABLES
 from shelfmargin.sources.csv_sheets import read_csv, write_csv
 from shelfmargin.sources.files import Folder
+from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import empty_table, read_table
 
 # A table spread over this many folders is rewritten whole by its next change, which keeps reading it cheap.
 MAX_FOLDERS = 16
 
-_publishing = threading.Lock()
-
-
-class ConcurrentChangeError(RuntimeError):
-    """Another run changed a table that this one was about to write."""
-
-
-@dataclass(frozen=True)
-class _Entry:
-    version: int
-    format: str
-    columns: str
-    folders: list[str]
-    patches: list[str] = field(default_factory=list)
-
-    @property
-    def is_scattered(self) -> bool:
-        return len(self.folders) + len(self.patches) >= MAX_FOLDERS
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    number: int = 0
-    tables: dict[str, _Entry] = field(default_factory=dict)
-    finished: dict[str, str] = field(default_factory=dict)
-
 
 @dataclass(frozen=True)
 class _Change:
@@ -76,9 +49,9 @@ class Warehouse:
         self._target = Folder(spark, target).location
         self._commits = Folder(spark, f"{self._target}/_commits")
         self._inputs = dict(inputs or {})
-        self._manifest = self._newest_manifest()
+        self._manifest = newest_manifest(self._commits)
         self._changes: dict[str, _Change] = {}
-        self._written: dict[str, _Entry] = {}
+        self._written: dict[str, TableFiles] = {}
         self._scratch = Scratch(spark)
 
     def __enter__(self) -> Self:
@@ -94,7 +67,7 @@ class Warehouse:
             self._scratch.clear()
 
     def has(self, name: str) -> bool:
-        return name in TABLES or name in self._changes or self._entry(name) is not None
+        return name in TABLES or name in self._changes or self._files(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, including changes that are not committed yet."""
@@ -102,8 +75,8 @@ class Warehouse:
             return self._changes[name].result
         if name in self._inputs:
             return self._inputs[name]
-        if entry := self._entry(name):
-            return self._read_written(name, entry)
+        if files := self._files(name):
+            return self._read_written(name, files)
         if name not in TABLES:
             raise LookupError(f"There is no table {name!r} in {self._target}")
         if name in INPUTS or self._is_in_source(name):
@@ -113,8 +86,8 @@ class Warehouse:
     def locations(self) -> dict[str, list[str]]:
         """The folders that make up each committed table. All others under the target are superseded."""
         return {
-            name: [self._location(name, folder) for folder in (*entry.folders, *entry.patches)]
-            for name, entry in self._manifest.tables.items()
+            name: [self._location(name, folder) for folder in (*files.folders, *files.patches)]
+            for name, files in self._manifest.tables.items()
         }
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -131,12 +104,12 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows that the table does not hold yet. A partitioned table is taken to be too large ever to rewrite."""
-        stored, entry = self.read(name), self._entry(name)
+        stored, files = self.read(name), self._files(name)
         added = rows.select(*stored.columns)
         result = stored.unionByName(added)
         if earlier := self._changes.get(name):
             self._changes[name] = replace(earlier, rows=earlier.rows.unionByName(added), result=result)
-        elif self._is_in_source(name) or (entry and entry.is_scattered and not partition_by):
+        elif self._is_in_source(name) or (files and _is_scattered(files) and not partition_by):
             self.replace(name, result, partition_by)
         else:
             self._changes[name] = _Change("append", added, result, partition_by)
@@ -153,8 +126,8 @@ class Warehouse:
     def patch(self, name: str, rows: DataFrame) -> None:
         """Insert or replace whole rows by key, writing only those rows."""
         result = _overlay(self.read(name), rows, TABLES[name].key)
-        entry = self._entry(name)
-        if name in self._changes or entry is None or entry.is_scattered:
+        files = self._files(name)
+        if name in self._changes or files is None or _is_scattered(files):
             self.replace(name, result)
         else:
             self._changes[name] = _Change("patch", rows, result)
@@ -181,76 +154,51 @@ class Warehouse:
     def commit(self, finished: Mapping[str, str] | None = None) -> None:
         """Make all changed tables current in one step."""
         self.settle()
-        with _publishing:
-            newest = self._newest_manifest()
-            if clashes := [
-                name for name in self._written if newest.tables.get(name) != self._manifest.tables.get(name)
-            ]:
-                raise ConcurrentChangeError(f"Changed by another run: {', '.join(clashes)}")
-            manifest = _Manifest(
-                newest.number + 1, newest.tables | self._written, newest.finished | dict(finished or {})
-            )
-            self._commits.publish_text(_manifest_name(manifest.number), json.dumps(asdict(manifest), indent=1))
-        self._manifest = manifest
+        self._manifest = publish(self._commits, self._manifest, self._written, finished or {})
         self._written.clear()
 
-    def _entry(self, name: str) -> _Entry | None:
+    def _files(self, name: str) -> TableFiles | None:
         return self._written.get(name) or self._manifest.tables.get(name)
 
     def _is_in_source(self, name: str) -> bool:
-        return self._entry(name) is None and self._source.exists(f"{name}.parquet")
+        return self._files(name) is None and self._source.exists(f"{name}.parquet")
 
-    def _write(self, name: str, change: _Change) -> _Entry:
-        entry = self._entry(name)
-        version = entry.version + 1 if entry else 1
+    def _write(self, name: str, change: _Change) -> TableFiles:
+        files = self._files(name)
+        version = files.version + 1 if files else 1
         folder = f"table_version={version:010d}-{uuid.uuid4().hex[:12]}"
         location, columns = self._location(name, folder), change.rows.schema.toNullable().toDDL()
         if change.mode == "export":
             write_csv(change.rows, location)
-            return _Entry(version, "csv", columns, [folder])
+            return TableFiles(version, "csv", columns, [folder])
         change.rows.write.partitionBy(*change.partition_by).parquet(location)
-        if change.mode == "replace" or entry is None:
-            return _Entry(version, "parquet", columns, [folder])
+        if change.mode == "replace" or files is None:
+            return TableFiles(version, "parquet", columns, [folder])
         if change.mode == "append":
-            return replace(entry, version=version, folders=[*entry.folders, folder])
-        return replace(entry, version=version, patches=[*entry.patches, folder])
+            return replace(files, version=version, folders=[*files.folders, folder])
+        return replace(files, version=version, patches=[*files.patches, folder])
 
-    def _read_written(self, name: str, entry: _Entry) -> DataFrame:
-        if entry.format == "csv":
-            return read_csv(self.spark, self._location(name, entry.folders[0]), entry.columns)
+    def _read_written(self, name: str, files: TableFiles) -> DataFrame:
+        if files.format == "csv":
+            return read_csv(self.spark, self._location(name, files.folders[0]), files.columns)
 
         def scan(folders: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{entry.columns}, table_version string")
+            reader = self.spark.read.schema(f"{files.columns}, table_version string")
             locations = (self._location(name, folder) for folder in folders)
             return reader.option("basePath", f"{self._target}/{name}").parquet(*locations)
 
-        rows = scan(entry.folders).drop("table_version")
-        if not entry.patches:
+        rows = scan(files.folders).drop("table_version")
+        if not files.patches:
             return rows
         key = TABLES[name].key
-        return _overlay(rows, latest(scan(entry.patches), key, "table_version").drop("table_version"), key)
+        return _overlay(rows, latest(scan(files.patches), key, "table_version").drop("table_version"), key)
 
     def _location(self, name: str, folder: str) -> str:
         return f"{self._target}/{name}/{folder}"
 
-    def _newest_manifest(self) -> _Manifest:
-        """Manifests are numbered without gaps, so a search finds the last without listing years of them."""
-        number, stride = 0, 1
-        while stride:
-            if self._commits.exists(_manifest_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number == 0:
-            return _Manifest()
-        stored = json.loads(self._commits.read_text(_manifest_name(number)))
-        return _Manifest(
-            number, {name: _Entry(**entry) for name, entry in stored["tables"].items()}, stored["finished"]
-        )
-
-
-def _manifest_name(number: int) -> str:
-    return f"{number:010d}.json"
+
+def _is_scattered(files: TableFiles) -> bool:
+    return len(files.folders) + len(files.patches) >= MAX_FOLDERS
 
 
 def _overlay(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Landing folders: reading one as a stream, committing its batches, and replaying a stored log into one."""
+"""Landing folders: reading one as a stream, and backfilling a stream from a stored log."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.schemas import INPUTS
-from shelfmargin.sources.tables import read_table
+from shelfmargin.sources.scratch import Scratch
+from shelfmargin.sources.tables import read_table, table_location
 from shelfmargin.sources.warehouse import Warehouse
 
 
@@ -50,21 +52,32 @@ class Feed:
         )
 
 
-def replay(feed: Feed, name: str, start_stream: Callable[[Feed], StreamingQuery], portions: int) -> Warehouse:
-    """Backfill a stream from the input table of that name in ``feed.source``.
+def backfill(
+    spark: SparkSession, source: str, target: str, name: str, stream: Callable[[Feed], StreamingQuery], batches: int
+) -> Warehouse:
+    """Run a new stream over the whole input table of that name in ``source``, in about so many batches.
 
-    The table lands in portions of similar size, in its order of arrival. After each the stream is resumed
-    from its checkpoint until it has caught up.
+    A table with enough files is streamed where it lies. Any other is landed again in portions, in its order
+    of arrival, and the stream resumes from its checkpoint after each.
     """
-    if feed.every:
-        raise ValueError("A replay needs a feed that stops once it has caught up")
-    log = read_table(feed.spark, feed.source, name)
-    arrival = F.col(INPUTS[name].key[0])
-    fractions = [number / portions for number in range(1, portions + 1)]
-    ends = log.select(F.percentile_approx(arrival, fractions)).first()[0] or []
-    bounds = sorted(set(ends[:-1]))
-    for low, high in zip([None, *bounds], [*bounds, None]):
-        portion = log if low is None else log.where(arrival > low)
-        (portion if high is None else portion.where(arrival <= high)).write.mode("append").parquet(feed.landing)
-        start_stream(feed).awaitTermination()
+    log = read_table(spark, source, name)
+    num_files = len(log.inputFiles())
+    if num_files >= batches:
+        feed = Feed(spark, table_location(source, name), source, target, max_files=math.ceil(num_files / batches))
+        stream(feed).awaitTermination()
+        return feed.warehouse()
+    with Scratch(spark) as scratch:
+        feed = Feed(spark, scratch.new_folder(), source, target)
+        for portion in _portions(log, F.col(INPUTS[name].key[0]), batches):
+            portion.write.mode("append").parquet(feed.landing)
+            stream(feed).awaitTermination()
     return feed.warehouse()
+
+
+def _portions(log: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
+    """All rows, in ranges of similar size."""
+    ends = log.select(F.percentile_approx(arrival, [number / count for number in range(1, count + 1)])).first()[0]
+    for end in sorted(set((ends or [])[:-1])):
+        yield log.where(arrival <= end)
+        log = log.where(arrival > end)
+    yield log

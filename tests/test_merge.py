@@ -34,11 +34,11 @@ def test_merge_equals_applying_the_changes_one_by_one_and_is_idempotent(spark, m
     assert_same_rows(records(merge(once, shuffled, "key", ["updated"], order="turn")), expected.values())
 
 
-def test_a_condition_guards_updates_but_not_inserts(spark):
+def test_a_row_stays_unless_the_condition_is_true(spark):
     stored = frame(spark, COLUMNS, [dict(key=1, updated=5), dict(key=2, updated=5), dict(key=3)])
     changes = frame(spark, "key int, updated int", [dict(key=key, updated=3 * key) for key in (1, 2, 3, 4)])
-    merged = upsert(stored, changes, "key", ["updated"], only_if=incoming("updated") > F.col("updated"))
-    assert values(merged, "key", "updated") == [(1, 5), (2, 6), (3, None), (4, 12)]
+    merged = apply_updates(stored, changes, "key", ["updated"], only_if=incoming("updated") > F.col("updated"))
+    assert values(merged, "key", "updated") == [(1, 5), (2, 6), (3, None)]
 
 
 def test_recompute_leaves_rows_outside_the_key_list(spark):

@@ -10,7 +10,7 @@ from shelfmargin.queries import streams
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.aggregates import stream_fee_readiness, stream_usage
 from shelfmargin.streaming.discovery import continuous_discovery
-from shelfmargin.streaming.landing import Feed
+from shelfmargin.streaming.landing import Feed, backfill
 from shelfmargin.streaming.merges import stream_catalog, stream_listing_profit
 from tests.samples import NOW, ago, buy_boxes, fees, item, matches, page, product, response
 from tests.tables import arrow_table, records
@@ -92,6 +92,16 @@ def test_usage_counts_late_calls_and_each_call_once_across_a_stop(site, feed, mo
     assert site.read("live_usage", "bucket", "num_queries", "entries") == [(ago(days=9), 4, 2), (ago(minutes=5), 4, 2)]
 
 
+def test_a_log_of_many_files_is_backfilled_where_it_lies(spark, site):
+    log = site.root / "logs" / "api_calls.parquet"
+    log.mkdir(parents=True)
+    for call_id in (1, 2, 2, 3):
+        land(Feed(spark, str(log), site.source, site.target), "api_calls", search_call(call_id, minutes=5))
+    backfill(spark, str(log.parent), site.target, "api_calls", stream_usage, batches=2)
+    assert site.read("live_usage", "entries") == [3]
+    assert len(list(Path(site.target, "live_usage").iterdir())) == 2
+
+
 def test_a_lateness_closes_old_buckets(site, feed):
     for calls in (
         [search_call(1, minutes=5), search_call(2, days=9)],
@@ -135,5 +145,5 @@ def test_backfilled_passes_hand_their_open_work_on(spark, data_root):
         assert row["open_before"] == left_open.get(row["work_list"], 0)
         assert row["open_after"] == row["open_before"] - row["worked_off"] + row["newly_due"]
         left_open[row["work_list"]] = row["open_after"]
-    assert len({row["run_id"] for row in passes}) == streams.PORTIONS
+    assert len({row["run_id"] for row in passes}) == streams.BATCHES
     assert len({row["work_list"] for row in passes if row["worked_off"]}) == 5

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfmargin.sources import warehouse as warehouse_module
+from shelfmargin.sources.manifest import ConcurrentChangeError
 from shelfmargin.sources.scratch import shared_folder
-from shelfmargin.sources.warehouse import ConcurrentChangeError, Warehouse
+from shelfmargin.sources.warehouse import Warehouse
 from tests.tables import assert_same_rows, frame, records, values
 
 
