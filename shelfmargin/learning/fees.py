@@ -6,7 +6,14 @@ price per department and in title words.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, Interaction, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    Interaction,
+    OneHotEncoder,
+    StringIndexer,
+    VarianceThresholdSelector,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,14 +76,16 @@ def _predict(priced: DataFrame) -> DataFrame:
     """Add ``prediction``, by ridge regression on the normal equations: one pass per fit, whatever the size.
 
     The second fit discounts the quotes that the first one missed by far, so that flukes do not bend it.
+    Where the quotes or their listings do not differ at all, the prediction is the mean quote.
     """
     rows = priced.withColumn("weight", 1 / (1 + F.col("price") ** 2))
     summary = (F.sum("weight"), F.avg("quoted_fee"), F.stddev_pop("quoted_fee"))
     total_weight, mean_fee, spread = rows.where(_is_training()).agg(*summary).first()
-    if not spread:
+    features = _features().fit(rows.where(_is_training())) if spread else None
+    if features is None or not features.stages[-1].selectedFeatures:
         return rows.withColumn("prediction", F.lit(mean_fee or 0.0))
 
-    rows = _features().fit(rows.where(_is_training())).transform(rows)
+    rows = features.transform(rows)
     regression = LinearRegression(labelCol="quoted_fee", weightCol="weight", solver="normal", standardization=False)
     regression.setRegParam(PRIOR_QUOTES * spread / total_weight)
     first_fit = regression.fit(rows.where(_is_training())).summary
@@ -94,6 +103,8 @@ def _features() -> Pipeline:
             OneHotEncoder(inputCol="index", outputCol="in_department"),
             Interaction(inputCols=["in_department", "price"], outputCol="commission"),
             HashingTF(inputCol="words", outputCol="handling", numFeatures=TITLE_BUCKETS, binary=True),
-            VectorAssembler(inputCols=["price", "commission", "handling"], outputCol="features"),
+            VectorAssembler(inputCols=["price", "commission", "handling"], outputCol="all_features"),
+            # A constant feature makes the equations singular, and Spark then settles for an inexact solver.
+            VarianceThresholdSelector(featuresCol="all_features", outputCol="features"),
         ]
     )

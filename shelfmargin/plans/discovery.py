@@ -92,8 +92,8 @@ def _load_marketplace_data(warehouse: Warehouse) -> None:
 
 def _write_work_lists(warehouse: Warehouse, as_of: datetime) -> None:
     items, listed, stamps = map(warehouse.read, ("retail_items", "listings", "listing_stamps"))
-    # The call log and the landed crawls count the same calls, and either may lag behind the other.
-    used = F.greatest(*(calls_used(warehouse.read(name), as_of) for name in ("usage", "crawl_usage")))
+    # The batch totals, the live totals and the landed crawls count the same calls, and any of them may lag.
+    used = F.greatest(*(calls_used(warehouse.read(name), as_of) for name in ("usage", "live_usage", "crawl_usage")))
     warehouse.replace("due_pages", crawls.crawl_page_plan(warehouse.read("taxonomy"), as_of, used))
     warehouse.replace("due_matches", worklists.items_due_for_match(items, as_of))
     warehouse.replace("due_prices", worklists.pricing_due(listed, stamps, items, as_of))

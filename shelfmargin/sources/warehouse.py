@@ -5,6 +5,7 @@ Files are never overwritten or removed. A commit writes each changed table into
 that names the current folders of every table. A run that stops before that leaves the tables as they were.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ from shelfmargin.sources.tables import empty_table, read_table
 # A table spread over this many folders is rewritten whole by its next change, which keeps reading it cheap.
 MAX_FOLDERS = 16
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Change:
@@ -155,6 +158,7 @@ class Warehouse:
         """Make all changed tables current in one step."""
         self.settle()
         self._manifest = publish(self._commits, self._manifest, self._written, finished or {})
+        logger.info("Commit %d to %s: %s", self._manifest.number, self._target, ", ".join(self._written))
         self._written.clear()
 
     def _files(self, name: str) -> TableFiles | None:

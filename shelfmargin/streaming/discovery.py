@@ -22,6 +22,9 @@ def continuous_discovery(feed: Feed) -> StreamingQuery:
     The client that calls the services works from the lists that a pass leaves, and its answers land for
     the next pass, which logs in ``discovery_passes`` how much of each list they worked off. A pass that is
     cut short resumes after its last committed step.
+
+    A late quote overwrites a newer one from an earlier pass, but takes the stamp back with it, so the listing
+    falls due again by the age of the data that it really holds.
     """
 
     def run_pass(responses: DataFrame, batch_id: int) -> None:

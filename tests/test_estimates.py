@@ -68,12 +68,13 @@ def test_fee_model_beats_the_mean_on_held_out_listings(spark, folder):
     assert tuple(warehouse.read("fee_model_report").first()) == pytest.approx((len(quoted[True]), error, baseline))
 
 
-def test_held_out_fees_do_not_influence_predictions(spark, data_root):
+def test_neither_held_out_fees_nor_partitioning_influence_predictions(spark, data_root):
     folder = str(data_root / "sf0.01")
     listings, departments = read_tables(spark, folder, "listings", "departments")
     tampered = listings.withColumn("fees_est", F.when(is_held_out(), 500).otherwise(F.col("fees_est")))
     expected = values(pricing.learn_fee_estimates(spark, folder), "asin", "predicted_fee")
-    assert values(estimate_fees(sales_rank_fraction(tampered, departments)), "asin", "predicted_fee") == expected
+    estimates = estimate_fees(sales_rank_fraction(tampered.repartition(5), departments))
+    assert values(estimates, "asin", "predicted_fee") == expected
 
 
 @pytest.mark.parametrize("quotes, low, high", [([None, -1], 0, 0), ([4, 4], 4, 4), ([3, 5], 3, 5)])
@@ -96,11 +97,11 @@ def test_match_model_picks_the_true_candidate_of_most_held_out_items(spark, fold
     assert tuple(warehouse.read("match_model_report").first()) == pytest.approx((len(right), mean(right)))
 
 
-def test_held_out_verdicts_do_not_influence_scores(spark, data_root):
+def test_neither_held_out_verdicts_nor_partitioning_influence_scores(spark, data_root):
     folder = str(data_root / "sf0.01")
     tampered = read_table(spark, folder, "candidates").withColumn("verdict", F.col("verdict") != is_held_out())
     expected = values(matching.learn_true_match(spark, folder), "unique_id", "score", "chosen")
-    assert values(score_candidates(tampered), "unique_id", "score", "chosen") == expected
+    assert values(score_candidates(tampered.repartition(5)), "unique_id", "score", "chosen") == expected
 
 
 def test_without_any_verdict_the_most_similar_candidate_is_chosen(spark):
