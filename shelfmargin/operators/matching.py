@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.documents import render_xml
 from shelfmargin.functions.items import is_available
 from shelfmargin.functions.values import flag
-from shelfmargin.operators.joins import lookup, select_by_keys
-from shelfmargin.operators.merge import apply_updates, upsert
+from shelfmargin.operators.joins import lookup
+from shelfmargin.operators.merge import upsert
 from shelfmargin.sources.marketplace import match_products
 
 ACCEPTED = "accepted"
@@ -45,24 +45,27 @@ def upsert_listings(listings: DataFrame, accepted: DataFrame) -> DataFrame:
     return upsert(listings, matches, "asin", REFRESHED_BY_MATCH, order="seen")
 
 
-def upsert_candidates(candidates: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """Hold ambiguous matches that have a source item for review. A known one keeps its verdict."""
-    details = {
+def as_candidates(ambiguous: DataFrame) -> DataFrame:
+    """The ambiguous matches that have a source item, with their key and their details as XML."""
+    columns = {
+        "unique_id": F.concat(F.col("wm_id").cast("string"), "asin"),
         "item_attribs": render_xml(F.col("product.AttributeSets.ItemAttributes"), "ItemAttributes"),
         "relationships": render_xml(F.col("product.Relationships"), "Relationships"),
         "sales_ranks": render_xml(F.col("product.SalesRankings"), "SalesRankings"),
     }
-    unique_id = F.concat(F.col("wm_id").cast("string"), "asin")
-    matches = ambiguous.where(F.col("wm_id").isNotNull()).withColumns({"unique_id": unique_id, **details})
-    refreshed = ["upc", "wm_name", "wm_price", "wm_model", "wm_brand", *details]
-    return upsert(candidates, matches, "unique_id", refreshed, order="seen")
+    return ambiguous.where(F.col("wm_id").isNotNull()).withColumns(columns)
 
 
-def mark_matched(items: DataFrame, decoded: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
-    """Set ``last_matched`` of the items sent for matching. Failed calls count, so none is retried at once."""
+def upsert_candidates(candidates: DataFrame, found: DataFrame) -> DataFrame:
+    """Hold the rows of ``as_candidates`` for review. A known candidate keeps its verdict."""
+    refreshed = ["upc", "wm_name", "wm_price", "wm_model", "wm_brand", "item_attribs", "relationships", "sales_ranks"]
+    return upsert(candidates, found, "unique_id", refreshed, order="seen")
+
+
+def match_attempts(decoded: DataFrame) -> DataFrame:
+    """When each item was ``last_matched``. Failed calls count, so that no item is retried at once."""
     requested = decoded.where(F.col("kind") == "match").select(F.explode("wm_ids").alias("wm_id"), "fetched")
-    attempts = requested.groupBy("wm_id").agg(F.max("fetched").alias("last_matched"))
-    return apply_updates(items, select_by_keys(attempts, item_ids, "wm_id"), "wm_id", ["last_matched"])
+    return requested.groupBy("wm_id").agg(F.max("fetched").alias("last_matched"))
 
 
 def match_times(accepted: DataFrame) -> DataFrame:

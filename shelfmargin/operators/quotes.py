@@ -1,8 +1,7 @@
 """Applying the marketplace's answers about prices, fees, stock and reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,33 +30,30 @@ QUOTES = (BUY_BOX, OFFERS, FEES)
 QUOTE_KINDS = tuple(quote.kind for quote in QUOTES)
 
 
+def latest_results(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> dict[Quote, DataFrame]:
+    """For each kind of quote, the latest result per ASIN."""
+    return {quote: latest(quote.read(decoded), "asin", "seen") for quote in quotes}
+
+
 def apply_quotes(
-    listings: DataFrame,
-    decoded: DataFrame,
-    quotes: Sequence[Quote] = QUOTES,
-    asins: DataFrame | None = None,
-    keep_newer: bool = False,
+    listings: DataFrame, results: Mapping[Quote, DataFrame], asins: DataFrame | None = None, keep_newer: bool = False
 ) -> DataFrame:
-    """Overwrite each listing, or only those in ``asins``, with its latest result of each kind.
+    """Overwrite each listing, or only those in ``asins``, with its ``latest_results``.
 
     With ``keep_newer`` a result that is older than the one already applied is ignored, which makes the
     outcome independent of how the responses are split into loads.
     """
     rows = mark_chosen(listings, asins, "asin")
-    for quote in quotes:
+    for quote, found in results.items():
         seen, applies = f"{quote.kind}_seen", F.col("_chosen")
         if keep_newer:
             applies &= F.isnull(seen) | (incoming(seen) > F.col(seen))
-        results = quote.read(decoded).withColumnRenamed("seen", seen)
-        rows = apply_updates(rows, results, "asin", [*quote.columns, seen], order=seen, only_if=applies)
+        rows = apply_updates(
+            rows, found.withColumnRenamed("seen", seen), "asin", [*quote.columns, seen], only_if=applies
+        )
     return rows.drop("_chosen")
 
 
-def quoted_asins(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFrame:
-    """The ``asin`` of every result, with repeats."""
-    return reduce(DataFrame.union, (quote.read(decoded).select("asin") for quote in quotes))
-
-
 def quote_times(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFrame:
     """Per ASIN and stage, the last good call that asked about it. Getting no result is an answer too."""
     calls = succeeded(decoded, *(quote.kind for quote in quotes))

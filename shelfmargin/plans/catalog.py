@@ -11,25 +11,28 @@ from shelfmargin.sources.retailer import lookup_items, search_items
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def take_sightings(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
-    """The latest sightings of searched items. Those without an id or a usable barcode are quarantined."""
-    found = catalog.clean_upcs(search_items(decoded)).withColumnRenamed("reject_reason", "reason")
-    warehouse.log("rejected_items", found.where(F.col("reason").isNotNull()))
-    return warehouse.keep(catalog.latest_sightings(found.where(F.col("reason").isNull())))
+def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None, incremental: bool = False) -> None:
+    """Merge category and keyword search pages into the catalogue, and flag shared barcodes.
 
-
-def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
-    """Merge category and keyword search pages into the catalogue, and flag shared barcodes."""
-    sightings = take_sightings(warehouse, decoded or take_responses(warehouse, "search"))
-    items = catalog.upsert_items(warehouse.read("retail_items"), sightings)
-    warehouse.replace("retail_items", catalog.flag_duplicate_upcs(items))
+    Items without an id or a usable barcode are quarantined. An ``incremental`` load is one of a series: it
+    ignores sightings older than what is stored, and revisits only the flags that it can have changed.
+    """
+    found = catalog.clean_upcs(search_items(decoded or take_responses(warehouse, "search")))
+    is_rejected = F.col("reject_reason").isNotNull()
+    warehouse.log("rejected_items", found.where(is_rejected).withColumnRenamed("reject_reason", "reason"))
+    sightings = warehouse.keep(catalog.latest_sightings(found.where(~is_rejected)))
+    warehouse.update(
+        "retail_items",
+        catalog.affected_items(warehouse.read("retail_items"), sightings) if incremental else None,
+        lambda items: catalog.flag_duplicate_upcs(catalog.upsert_items(items, sightings, keep_newer=incremental)),
+    )
 
 
 def load_lookups(warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None) -> None:
     """Merge items fetched by id, or only those in ``item_ids``, into the catalogue with their barcodes as sent."""
     sightings = catalog.latest_sightings(lookup_items(decoded or take_responses(warehouse, "lookup")))
     chosen = select_by_keys(sightings, item_ids, "wm_id")
-    warehouse.replace("retail_items", catalog.upsert_items(warehouse.read("retail_items"), chosen))
+    warehouse.update("retail_items", chosen, lambda items: catalog.upsert_items(items, chosen))
 
 
 def purge_bad_upcs(warehouse: Warehouse) -> None:

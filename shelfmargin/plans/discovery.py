@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
 from shelfmargin.operators import crawls, matching, worklists
-from shelfmargin.operators.quotes import QUOTE_KINDS
+from shelfmargin.operators.joins import all_keys
+from shelfmargin.operators.profit import appraise
+from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_results, quote_times
+from shelfmargin.operators.stamps import combined_times, source_times
 from shelfmargin.operators.usage import calls_used
 from shelfmargin.plans import catalog, listings
 from shelfmargin.sources.responses import decode, failed
@@ -24,17 +27,20 @@ def discovery_cycle(spark: SparkSession, source: str, target: str, as_of: dateti
     return warehouse
 
 
-def discover(warehouse: Warehouse, as_of: datetime, run_id: str | None = None) -> None:
+def discover(warehouse: Warehouse, as_of: datetime, run_id: str | None = None, incremental: bool = False) -> None:
     """Run one discovery pass, from landed responses to priced listings and new work lists.
 
     Each step is committed under ``run_id``, by default ``as_of``, and a later attempt at the same run goes
     on after the last committed step. The first step stores the decoded responses, so a resumed run parses
     nothing again and works on the same input even if more has landed since.
+
+    An ``incremental`` pass follows an earlier one. It revisits only the items and listings that its
+    responses touch, and a late search page or quote does not undo a newer one.
     """
     steps = {
         "decode": _decode_responses,
-        "catalog": _load_retailer_data,
-        "listings": _load_marketplace_data,
+        "catalog": partial(_load_retailer_data, incremental=incremental),
+        "listings": partial(_load_marketplace_data, incremental=incremental),
         "work_lists": partial(_write_work_lists, as_of=as_of),
     }
     for name, step in steps.items():
@@ -73,21 +79,32 @@ def _decode_responses(warehouse: Warehouse) -> None:
     warehouse.replace("decoded_responses", decode(warehouse.read("responses"), *KINDS))
 
 
-def _load_retailer_data(warehouse: Warehouse) -> None:
+def _load_retailer_data(warehouse: Warehouse, incremental: bool) -> None:
     decoded = warehouse.read("decoded_responses")
     warehouse.log("failed_responses", failed(decoded))
     catalog.sync_taxonomy(warehouse, decoded)
     catalog.record_crawls(warehouse, decoded)
-    catalog.load_search_pages(warehouse, decoded)
-    warehouse.replace("retail_items", matching.mark_matched(warehouse.read("retail_items"), decoded))
+    catalog.load_search_pages(warehouse, decoded, incremental)
+    listings.mark_matched(warehouse, decoded)
 
 
-def _load_marketplace_data(warehouse: Warehouse) -> None:
+def _load_marketplace_data(warehouse: Warehouse, incremental: bool) -> None:
     decoded, items = warehouse.read("decoded_responses"), warehouse.read("retail_items")
+    accepted, results = matching.matches_on_route(decoded, matching.ACCEPTED), latest_results(decoded)
+
+    def match_and_price(stored: DataFrame) -> DataFrame:
+        matched = matching.upsert_listings(stored, matching.attach_source(accepted, items))
+        return appraise(apply_quotes(matched, results, keep_newer=incremental), warehouse.read("departments"))
+
+    touched = all_keys("asin", accepted, *results.values()) if incremental else None
+    warehouse.update("listings", touched, match_and_price)
     listings.hold_ambiguous_matches(warehouse, decoded)
-    accepted = matching.matches_on_route(decoded, matching.ACCEPTED)
-    matched = matching.upsert_listings(warehouse.read("listings"), matching.attach_source(accepted, items))
-    listings.reprice(warehouse, matched, decoded, matching.match_times(accepted))
+    warehouse.settle()
+
+    fetched = source_times(warehouse.read("listings"), items)
+    if incremental:
+        fetched = fetched.join(warehouse.read("listing_stamps"), ["asin", "wm_data"], "left_anti")
+    listings.stamp(warehouse, combined_times(fetched, matching.match_times(accepted), quote_times(decoded)))
 
 
 def _write_work_lists(warehouse: Warehouse, as_of: datetime) -> None:

@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import matching, profit, stamps
-from shelfmargin.operators.joins import select_by_keys
-from shelfmargin.operators.quotes import QUOTES, Quote, apply_quotes, quote_times
+from shelfmargin.operators.joins import all_keys, select_by_keys
+from shelfmargin.operators.merge import apply_updates
+from shelfmargin.operators.quotes import QUOTES, Quote, apply_quotes, latest_results, quote_times
 from shelfmargin.plans.intake import take_responses
 from shelfmargin.sources.warehouse import Warehouse
 
 
 def stamp(warehouse: Warehouse, times: DataFrame) -> None:
-    warehouse.replace("listing_stamps", stamps.record_stamps(warehouse.read("listing_stamps"), times))
+    warehouse.update("listing_stamps", times, lambda stored: stamps.record_stamps(stored, times))
+
+
+def mark_matched(warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None) -> None:
+    attempts = select_by_keys(matching.match_attempts(decoded), item_ids, "wm_id")
+    warehouse.update("retail_items", attempts, lambda items: apply_updates(items, attempts, "wm_id", ["last_matched"]))
 
 
 def match_listings(warehouse: Warehouse) -> None:
     """Upsert and stamp the unambiguous matches, and note when each item was sent for matching."""
     decoded = take_responses(warehouse, "match")
-    items, accepted = warehouse.read("retail_items"), matching.matches_on_route(decoded, matching.ACCEPTED)
-    sourced = matching.attach_source(accepted, items)
-    warehouse.replace("listings", matching.upsert_listings(warehouse.read("listings"), sourced))
-    warehouse.replace("retail_items", matching.mark_matched(items, decoded))
+    accepted = matching.matches_on_route(decoded, matching.ACCEPTED)
+    sourced = matching.attach_source(accepted, warehouse.read("retail_items"))
+    warehouse.update("listings", accepted, lambda listings: matching.upsert_listings(listings, sourced))
     stamp(warehouse, matching.match_times(accepted))
+    mark_matched(warehouse, decoded)
 
 
 def hold_ambiguous_matches(
@@ -32,51 +38,41 @@ def hold_ambiguous_matches(
     """Upsert ambiguous matches into ``candidates``, and quarantine those whose item is not in the catalogue."""
     ambiguous = matching.matches_on_route(decoded or take_responses(warehouse, "match"), matching.AMBIGUOUS)
     sourced = matching.attach_source(select_by_keys(ambiguous, item_ids, "wm_id"), warehouse.read("retail_items"))
-    warehouse.replace("candidates", matching.upsert_candidates(warehouse.read("candidates"), sourced))
+    found = matching.as_candidates(sourced)
+    warehouse.update("candidates", found, lambda candidates: matching.upsert_candidates(candidates, found))
     warehouse.log("sourceless_matches", sourced.where(F.col("wm_id").isNull()))
 
 
 def refresh_quotes(warehouse: Warehouse, quotes: Sequence[Quote] = QUOTES, asins: DataFrame | None = None) -> None:
     """Apply the latest price and fee quotes to the listings, and stamp every ASIN that was asked about."""
     decoded = take_responses(warehouse, *(quote.kind for quote in quotes))
-    warehouse.replace("listings", apply_quotes(warehouse.read("listings"), decoded, quotes, asins))
+    results = latest_results(decoded, quotes)
+    touched = all_keys("asin", *results.values()) if asins is None else asins
+    warehouse.update("listings", touched, lambda listings: apply_quotes(listings, results, asins))
     stamp(warehouse, select_by_keys(quote_times(decoded, quotes), asins, "asin"))
 
 
-def reprice(
-    warehouse: Warehouse, listings: DataFrame, decoded: DataFrame, *times: DataFrame, asins: DataFrame | None = None
-) -> None:
-    """Store the listings, all or those in ``asins`` with their latest quotes, demand and profit, and stamp these.
-
-    ``times`` are further stamps to record in the same write.
-    """
-    quoted = apply_quotes(listings, decoded, asins=asins)
-    warehouse.replace("listings", profit.appraise(quoted, warehouse.read("departments"), asins))
-    warehouse.settle()
-    fetched = stamps.source_times(warehouse.read("listings"), warehouse.read("retail_items"))
-    stamp(warehouse, select_by_keys(stamps.combined_times(quote_times(decoded), fetched, *times), asins, "asin"))
-
-
 def transfer_source_fields(warehouse: Warehouse, item_ids: DataFrame | None = None) -> None:
     """Copy the catalogue's current prices, stock and shipping state to the listings."""
-    listings, items = warehouse.read("listings"), warehouse.read("retail_items")
-    warehouse.replace("listings", profit.transfer_source_fields(listings, items, item_ids))
+    items = warehouse.read("retail_items")
+    touched = None if item_ids is None else select_by_keys(warehouse.read("listings"), item_ids, "wm_id")
+    warehouse.update("listings", touched, lambda listings: profit.transfer_source_fields(listings, items, item_ids))
 
 
 def set_target_prices(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Derive the listings' selling prices from their competition."""
-    warehouse.replace("listings", profit.target_price(warehouse.read("listings"), asins))
+    warehouse.update("listings", asins, lambda listings: profit.target_price(listings, asins))
 
 
 def compute_net_profit(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Store the listings' profit per unit."""
-    warehouse.replace("listings", profit.net_profit(warehouse.read("listings"), asins))
+    warehouse.update("listings", asins, lambda listings: profit.net_profit(listings, asins))
 
 
 def compute_sales_ranks(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Store the listings' departments and demand ranks."""
-    listings, departments = warehouse.read("listings"), warehouse.read("departments")
-    warehouse.replace("listings", profit.sales_rank_fraction(listings, departments, asins))
+    departments = warehouse.read("departments")
+    warehouse.update("listings", asins, lambda listings: profit.sales_rank_fraction(listings, departments, asins))
 
 
 def record_stamp_events(warehouse: Warehouse) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfmargin.operators import matching, profit
 from shelfmargin.operators.inventory import active_skus
 from shelfmargin.operators.joins import flag_keys, select_by_keys
-from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, quote_times
+from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_results, quote_times
+from shelfmargin.operators.stamps import combined_times, source_times
 from shelfmargin.plans import catalog, inventory, listings
 from shelfmargin.plans.exports import restricted_brands
 from shelfmargin.plans.intake import take_responses
@@ -33,7 +34,7 @@ def refresh_shortlist(spark: SparkSession, source: str, target: str) -> Warehous
         appraised = profit.appraise(current, warehouse.read("departments"))
         first = warehouse.keep(profit.shortlist(appraised, restricted).select("asin", F.col("net").alias("net_before")))
 
-        warehouse.replace("listings", profit.net_profit(apply_quotes(appraised, decoded, asins=first)))
+        warehouse.replace("listings", profit.net_profit(apply_quotes(appraised, latest_results(decoded), first)))
         listings.stamp(warehouse, quote_times(decoded).join(first, "asin", "left_semi"))
         warehouse.settle()
 
@@ -58,16 +59,16 @@ def add_items(
             item_ids = key_list(spark, item_ids, "wm_id", "bigint")
         decoded = take_responses(warehouse, "lookup", "match", *QUOTE_KINDS)
         catalog.load_lookups(warehouse, decoded, item_ids)
-        warehouse.replace("retail_items", matching.mark_matched(warehouse.read("retail_items"), decoded, item_ids))
+        listings.mark_matched(warehouse, decoded, item_ids)
         warehouse.settle()
 
         listings.hold_ambiguous_matches(warehouse, decoded, item_ids)
         chosen = select_by_keys(warehouse.read("retail_items"), item_ids, "wm_id")
         sourced = matching.attach_source(matching.matches_on_route(decoded, matching.ACCEPTED), chosen)
         accepted = warehouse.keep(sourced.where(F.col("wm_id").isNotNull()).drop("product"))
-        matched = matching.upsert_listings(warehouse.read("listings"), accepted)
+        warehouse.update("listings", accepted, lambda stored: matching.upsert_listings(stored, accepted))
         warehouse.replace("added_listings", accepted.select("asin").distinct())
-        listings.reprice(warehouse, matched, decoded, matching.match_times(accepted), asins=accepted)
+        _reprice(warehouse, decoded, accepted, matching.match_times(accepted))
     return warehouse
 
 
@@ -86,6 +87,17 @@ def refresh_inventory(spark: SparkSession, source: str, target: str) -> Warehous
         catalog.load_lookups(warehouse, decoded, active)
         warehouse.settle()
 
-        current = profit.transfer_source_fields(warehouse.read("listings"), warehouse.read("retail_items"), active)
-        listings.reprice(warehouse, current, decoded, asins=active)
+        listings.transfer_source_fields(warehouse, active)
+        _reprice(warehouse, decoded, active)
     return warehouse
+
+
+def _reprice(warehouse: Warehouse, decoded: DataFrame, asins: DataFrame, *times: DataFrame) -> None:
+    """Give the listings in ``asins`` their latest quotes, demand and profit, and stamp them and ``times``."""
+    results, departments = latest_results(decoded), warehouse.read("departments")
+    warehouse.update(
+        "listings", asins, lambda stored: profit.appraise(apply_quotes(stored, results, asins), departments, asins)
+    )
+    warehouse.settle()
+    fetched = source_times(warehouse.read("listings"), warehouse.read("retail_items"))
+    listings.stamp(warehouse, select_by_keys(combined_times(fetched, quote_times(decoded), *times), asins, "asin"))

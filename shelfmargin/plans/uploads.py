@@ -18,10 +18,10 @@ from shelfmargin.sources.warehouse import Warehouse
 
 def upsert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
     """Upsert any sheet into a table by its first column, creating the table if there is none."""
-    stored = _stored_or_new(warehouse, sheet, table)
+    known = _stored_or_new(warehouse, sheet, table).columns
     rows = take_uploads(warehouse, replace(sheet, key_required=True)).select("row_id", *sheet.columns)
-    columns = [name for name in ("row_id", *sheet.values) if name in stored.columns]
-    warehouse.replace(table, upsert(stored, rows, sheet.key, columns, order="row_id"))
+    columns = [name for name in ("row_id", *sheet.values) if name in known]
+    warehouse.update(table, rows, lambda stored: upsert(stored, rows, sheet.key, columns, order="row_id"))
 
 
 def insert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
@@ -29,7 +29,7 @@ def insert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
     stored = _stored_or_new(warehouse, sheet, table)
     screen = partial(ledger.screen_inserts, stored=stored, key=sheet.key)
     rows = take_uploads(warehouse, replace(sheet, key_required=True), screen)
-    warehouse.replace(table, stored.unionByName(rows.select(*sheet.columns), allowMissingColumns=True))
+    warehouse.append(table, stored.limit(0).unionByName(rows.select(*sheet.columns), allowMissingColumns=True))
 
 
 def import_purchases(warehouse: Warehouse) -> None:
@@ -41,26 +41,26 @@ def import_purchases(warehouse: Warehouse) -> None:
 def apply_receipts(warehouse: Warehouse) -> None:
     """Overwrite the ledger's received, cancelled and lost units and notes from receiving sheets."""
     rows = take_uploads(warehouse, sheets.RECEIPTS)
-    warehouse.replace("purchases", ledger.edit_purchases(warehouse.read("purchases"), rows, sheets.RECEIPTS.values))
+    warehouse.update("purchases", rows, lambda stored: ledger.edit_purchases(stored, rows, sheets.RECEIPTS.values))
 
 
 def apply_packing(warehouse: Warehouse) -> None:
     """Add packed units to the ledger and set the SKUs' routing flag from packing sheets."""
     rows = take_uploads(warehouse, sheets.PACKING)
-    warehouse.replace("purchases", ledger.apply_packing(warehouse.read("purchases"), rows))
-    warehouse.replace("skus", apply_updates(warehouse.read("skus"), rows, "sku", ["non_joliet"], order="row_id"))
+    warehouse.update("purchases", rows, lambda stored: ledger.apply_packing(stored, rows))
+    warehouse.update("skus", rows, lambda skus: apply_updates(skus, rows, "sku", ["non_joliet"], order="row_id"))
 
 
 def apply_flag_edits(warehouse: Warehouse) -> None:
     """Overwrite the SKUs' handling flags from flag sheets."""
     rows = take_uploads(warehouse, sheets.FLAGS)
-    warehouse.replace("skus", apply_updates(warehouse.read("skus"), rows, "sku", sheets.FLAGS.values, order="row_id"))
+    warehouse.update("skus", rows, lambda skus: apply_updates(skus, rows, "sku", sheets.FLAGS.values, order="row_id"))
 
 
 def import_expiry_lots(warehouse: Warehouse) -> None:
     """Replace the purchases' expiry lots with those typed into expiry sheets."""
     rows = take_uploads(warehouse, sheets.EXPIRY, ledger.expiry_lots)
-    warehouse.replace("purchases", ledger.edit_purchases(warehouse.read("purchases"), rows, ["expire"]))
+    warehouse.update("purchases", rows, lambda stored: ledger.edit_purchases(stored, rows, ["expire"]))
 
 
 def import_review_notes(warehouse: Warehouse) -> None:
@@ -94,6 +94,6 @@ def import_department_totals(warehouse: Warehouse) -> None:
 
 
 def _stored_or_new(warehouse: Warehouse, sheet: Sheet, table: str) -> DataFrame:
-    if warehouse.has(table):
-        return warehouse.read(table)
-    return read_sheet(warehouse.read("sheet_rows"), sheet).select(*sheet.columns).limit(0)
+    if not warehouse.has(table):
+        warehouse.replace(table, read_sheet(warehouse.read("sheet_rows"), sheet).select(*sheet.columns).limit(0))
+    return warehouse.read(table)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmargin.functions.pricing import selling_price
 from shelfmargin.operators import insights, profit
-from shelfmargin.operators.quotes import OFFERS, apply_quotes
+from shelfmargin.operators.quotes import OFFERS, apply_quotes, latest_results
 from shelfmargin.plans import learning
 from shelfmargin.plans import listings as jobs
 from shelfmargin.queries._trial import trial_run
@@ -40,10 +40,9 @@ def best_buys_by_department(spark: SparkSession, folder: str, count: int = 10) -
     responses, listings, items, departments, sheet_rows = read_tables(
         spark, folder, "responses", "listings", "retail_items", "departments", "sheet_rows"
     )
-    current = apply_quotes(profit.transfer_source_fields(listings, items), decode(responses, OFFERS.kind), [OFFERS])
-    worthwhile = profit.shortlist(
-        profit.appraise(profit.target_price(current), departments), sheet_keys(sheet_rows, BRANDS)
-    )
+    offers = latest_results(decode(responses, OFFERS.kind), [OFFERS])
+    repriced = profit.target_price(apply_quotes(profit.transfer_source_fields(listings, items), offers))
+    worthwhile = profit.shortlist(profit.appraise(repriced, departments), sheet_keys(sheet_rows, BRANDS))
     best = profit.best_by_department(worthwhile, count)
     return best.select("asin", "dept", "position", "wm_price", "my_price", "net", "salesrank")
 

@@ -22,7 +22,9 @@ class TableFiles:
     format: str
     columns: str
     folders: list[str]
+    num_bytes: int
     patches: list[str] = field(default_factory=list)
+    patch_bytes: int = 0
 
 
 @dataclass(frozen=True)

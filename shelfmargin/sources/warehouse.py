@@ -15,6 +15,7 @@ from typing import Literal, Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmargin.operators.joins import select_by_keys
 from shelfmargin.operators.merge import latest
 from shelfmargin.schemas import INPUTS, TABLES
 from shelfmargin.sources.csv_sheets import read_csv, write_csv
@@ -23,8 +24,11 @@ from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import empty_table, read_table
 
-# A table spread over this many folders is rewritten whole by its next change, which keeps reading it cheap.
+# To keep reads cheap, a keyed change rewrites its table whole, and does not patch it, if the table is small,
+# is spread over too many folders, or has patches worth too large a share of it.
+MIN_PATCHED_BYTES = 64 * 2**20
 MAX_FOLDERS = 16
+MAX_PATCH_SHARE = 0.25
 
 logger = logging.getLogger(__name__)
 
@@ -127,13 +131,24 @@ class Warehouse:
         self.append(name, self.unseen(name, rows))
 
     def patch(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace whole rows by key, writing only those rows."""
+        """Insert or replace whole rows by key. For a large table, only those rows are written."""
         result = _overlay(self.read(name), rows, TABLES[name].key)
-        files = self._files(name)
-        if name in self._changes or files is None or _is_scattered(files):
+        if self._takes_patch(name):
+            self._changes[name] = _Change("patch", rows, result)
+        else:
             self.replace(name, result)
+
+    def update(self, name: str, keys: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply a ``change`` that inserts or alters only rows with the given keys, or any rows without a key list.
+
+        Of a large table, only the rows with those keys go through the change and are written.
+        """
+        if name in self._changes and self._changes[name].mode in ("append", "patch"):
+            self.settle()
+        if keys is not None and self._takes_patch(name):
+            self.patch(name, change(self.keep(select_by_keys(self.read(name), keys, *TABLES[name].key))))
         else:
-            self._changes[name] = _Change("patch", rows, result)
+            self.replace(name, change(self.read(name)))
 
     def run_once(self, step: str, run_id: str, job: Callable[[Self], None]) -> None:
         """Run and commit one step of a longer run, unless an earlier attempt at that run already did."""
@@ -164,6 +179,12 @@ class Warehouse:
     def _files(self, name: str) -> TableFiles | None:
         return self._written.get(name) or self._manifest.tables.get(name)
 
+    def _takes_patch(self, name: str) -> bool:
+        files = self._files(name)
+        if files is None or name not in TABLES or name in self._changes or _is_scattered(files):
+            return False
+        return files.num_bytes >= MIN_PATCHED_BYTES and files.patch_bytes <= files.num_bytes * MAX_PATCH_SHARE
+
     def _is_in_source(self, name: str) -> bool:
         return self._files(name) is None and self._source.exists(f"{name}.parquet")
 
@@ -174,13 +195,16 @@ class Warehouse:
         location, columns = self._location(name, folder), change.rows.schema.toNullable().toDDL()
         if change.mode == "export":
             write_csv(change.rows, location)
-            return TableFiles(version, "csv", columns, [folder])
-        change.rows.write.partitionBy(*change.partition_by).parquet(location)
-        if change.mode == "replace" or files is None:
-            return TableFiles(version, "parquet", columns, [folder])
-        if change.mode == "append":
-            return replace(files, version=version, folders=[*files.folders, folder])
-        return replace(files, version=version, patches=[*files.patches, folder])
+        else:
+            change.rows.write.partitionBy(*change.partition_by).parquet(location)
+        size = Folder(self.spark, location).num_bytes()
+        if files and change.mode == "append":
+            return replace(files, version=version, folders=[*files.folders, folder], num_bytes=files.num_bytes + size)
+        if files and change.mode == "patch":
+            return replace(
+                files, version=version, patches=[*files.patches, folder], patch_bytes=files.patch_bytes + size
+            )
+        return TableFiles(version, "csv" if change.mode == "export" else "parquet", columns, [folder], size)
 
     def _read_written(self, name: str, files: TableFiles) -> DataFrame:
         if files.format == "csv":

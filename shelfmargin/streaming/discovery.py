@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.plans.discovery import discover, track_open_work
 from shelfmargin.plans.usage import log_search_usage
-from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.landing import Feed
 
 # Spark starts such batches on the full hour.
@@ -21,30 +20,27 @@ def continuous_discovery(feed: Feed) -> StreamingQuery:
 
     The client that calls the services works from the lists that a pass leaves, and its answers land for
     the next pass, which logs in ``discovery_passes`` how much of each list they worked off. A pass that is
-    cut short resumes after its last committed step.
-
-    A late quote overwrites a newer one from an earlier pass, but takes the stamp back with it, so the listing
-    falls due again by the age of the data that it really holds.
+    cut short resumes after its last committed step. Every pass but the first is incremental.
     """
 
     def run_pass(responses: DataFrame, batch_id: int) -> None:
+        newest = responses.select(F.max("fetched")).first()[0]
+        if newest is None:
+            return
         with feed.warehouse(responses=responses) as warehouse:
-            if as_of := _pass_time(warehouse):
-                run_id = f"pass-{batch_id:06d}"
-                warehouse.run_once("discovery/usage", run_id, partial(log_search_usage, until=as_of))
-                discover(warehouse, as_of, run_id)
-                warehouse.run_once("discovery/progress", run_id, partial(track_open_work, as_of=as_of, run_id=run_id))
+            last_pass = warehouse.read("discovery_passes").select(F.max("as_of")).first()[0]
+            as_of, run_id = _pass_time(newest, last_pass), f"pass-{batch_id:06d}"
+            warehouse.run_once("discovery/usage", run_id, partial(log_search_usage, until=as_of))
+            discover(warehouse, as_of, run_id, incremental=last_pass is not None)
+            warehouse.run_once("discovery/progress", run_id, partial(track_open_work, as_of=as_of, run_id=run_id))
 
     return feed.start("discovery", feed.read("responses"), run_pass)
 
 
-def _pass_time(warehouse: Warehouse) -> datetime | None:
+def _pass_time(newest: datetime, last_pass: datetime | None) -> datetime:
     """The full hour after the newest response, so that a repeated or backfilled pass ages data as a live one did.
 
-    A batch of late responses does not turn the time back, and an empty batch has none.
+    A batch of late responses does not turn the time back.
     """
-    newest = warehouse.read("responses").select(F.max("fetched")).first()[0]
-    if newest is None:
-        return None
     next_hour = newest.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
-    return max(next_hour, warehouse.read("discovery_passes").select(F.max("as_of")).first()[0] or next_hour)
+    return max(next_hour, last_pass or next_hour)

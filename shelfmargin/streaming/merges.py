@@ -2,17 +2,15 @@
 
 Each stored value remembers the response that it came from, and only a later one replaces it. So arrival
 order, batch limits and repeated batches cannot change the outcome, and the tables are the only state.
-A batch writes just the rows that it touches.
+Of a large table, a batch writes just the rows that it touches.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.operators.catalog import flag_duplicate_upcs, upsert_items
-from shelfmargin.operators.joins import select_by_keys
+from shelfmargin.operators.joins import all_keys
 from shelfmargin.operators.profit import net_profit
-from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, quoted_asins
+from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_results
 from shelfmargin.plans import catalog, listings
 from shelfmargin.plans.intake import take_responses
 from shelfmargin.streaming.landing import Feed
@@ -23,11 +21,7 @@ def stream_catalog(feed: Feed) -> StreamingQuery:
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
-            sightings = catalog.take_sightings(warehouse, take_responses(warehouse, "search"))
-            items = warehouse.read("retail_items")
-            before = select_by_keys(items, sightings, "wm_id").withColumn("old_upc", F.col("upc"))
-            touched = warehouse.keep(upsert_items(before, sightings, keep_newer=True))
-            warehouse.patch("retail_items", _with_changed_flags(touched, items))
+            catalog.load_search_pages(warehouse, incremental=True)
 
     with feed.warehouse() as warehouse:
         warehouse.run_once("stream_catalog", "started", catalog.flag_duplicate_upcs)
@@ -39,21 +33,13 @@ def stream_listing_profit(feed: Feed) -> StreamingQuery:
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
-            decoded = take_responses(warehouse, *QUOTE_KINDS)
-            quoted = select_by_keys(warehouse.read("listings"), quoted_asins(decoded), "asin")
-            warehouse.patch("listings", net_profit(apply_quotes(quoted, decoded, keep_newer=True)))
+            results = latest_results(take_responses(warehouse, *QUOTE_KINDS))
+            warehouse.update(
+                "listings",
+                all_keys("asin", *results.values()),
+                lambda stored: net_profit(apply_quotes(stored, results, keep_newer=True)),
+            )
 
     with feed.warehouse() as warehouse:
         warehouse.run_once("stream_listing_profit", "started", listings.compute_net_profit)
     return feed.start("listing_profit", feed.read("responses"), apply_batch)
-
-
-def _with_changed_flags(touched: DataFrame, items: DataFrame) -> DataFrame:
-    """The touched items with their ``dup``, and the other items whose flag they change.
-
-    Only those holding a barcode that a touched item had or has now can be affected.
-    """
-    barcodes = touched.select(F.explode(F.array("upc", "old_upc")).alias("upc"))
-    others = select_by_keys(items, barcodes, "upc").join(touched, "wm_id", "left_anti")
-    holders = touched.drop("old_upc").unionByName(others.withColumn("old_dup", F.col("dup")), allowMissingColumns=True)
-    return flag_duplicate_upcs(holders).where(~F.col("dup").eqNullSafe(F.col("old_dup"))).drop("old_dup")

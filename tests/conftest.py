@@ -1,9 +1,11 @@
+import math
 import os
 from pathlib import Path
 
 import pytest
 
 from shelfmargin.session import build_session
+from shelfmargin.sources import warehouse
 from tests.roughen import roughen
 from tests.tables import Site
 
@@ -48,7 +50,14 @@ def folder(request, data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def site(spark, settings, tmp_path) -> Site:
+def patching(monkeypatch):
+    """Treat every written table as large, so that keyed changes patch it. Otherwise all test tables are rewritten."""
+    monkeypatch.setattr(warehouse, "MIN_PATCHED_BYTES", 0)
+    monkeypatch.setattr(warehouse, "MAX_PATCH_SHARE", math.inf)
+
+
+@pytest.fixture
+def site(spark, settings, patching, tmp_path) -> Site:
     """Empty tables for a test to fill with a few rows, which are not worth generating code or replanning for."""
     settings(
         {

@@ -1,0 +1,77 @@
+"""A job gives the same tables whether it patches them, as it does large ones, or rewrites them."""
+
+import math
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+import pytest
+
+from shelfmargin.operators.inventory import active_skus
+from shelfmargin.plans import catalog, discovery, listings, refreshes, uploads
+from shelfmargin.schemas import INPUTS
+from shelfmargin.sources import warehouse as warehouse_module
+from shelfmargin.sources.warehouse import Warehouse
+from tests.samples import NOW
+from tests.tables import SOURCE_TABLES, assert_same_rows, records
+
+STORED = [name for name in SOURCE_TABLES if name not in INPUTS]
+
+
+def in_one_block(*jobs):
+    def run(spark, source, target):
+        with Warehouse(spark, source, target) as warehouse:
+            for job in jobs:
+                job(warehouse)
+        return warehouse
+
+    return run
+
+
+def write_all(warehouse):
+    for name in STORED:
+        warehouse.replace(name, warehouse.read(name))
+
+
+def derive_for_owned(warehouse):
+    owned = active_skus(warehouse.read("skus"))
+    for job in (listings.set_target_prices, listings.compute_net_profit, listings.compute_sales_ranks):
+        job(warehouse, owned)
+
+
+START = in_one_block(write_all, catalog.flag_duplicate_upcs, listings.compute_net_profit, listings.compute_sales_ranks)
+RUNS = {
+    "discovery": in_one_block(partial(discovery.discover, as_of=NOW, incremental=True)),
+    "added items": refreshes.add_items,
+    "inventory": refreshes.refresh_inventory,
+    "matches": in_one_block(listings.match_listings),
+    "quotes": in_one_block(listings.refresh_quotes),
+    "derivations": in_one_block(derive_for_owned),
+    "sheets": in_one_block(uploads.apply_receipts, uploads.import_purchases, uploads.apply_packing),
+}
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, folder, tmp_path_factory):
+    """Per run, its warehouse when rewriting and when patching, both from the same written tables."""
+    root = tmp_path_factory.mktemp("patches")
+    START(spark, folder, str(root / "start"))
+
+    def run(label, name):
+        return RUNS[name](spark, folder, str(shutil.copytree(root / "start", root / label / name)))
+
+    with ThreadPoolExecutor() as pool, pytest.MonkeyPatch.context() as limits:
+        rewritten = list(pool.map(partial(run, "rewritten"), RUNS))
+        limits.setattr(warehouse_module, "MIN_PATCHED_BYTES", 0)
+        limits.setattr(warehouse_module, "MAX_PATCH_SHARE", math.inf)
+        patched = list(pool.map(partial(run, "patched"), RUNS))
+    return dict(zip(RUNS, zip(rewritten, patched)))
+
+
+@pytest.mark.parametrize("name", RUNS)
+def test_patched_tables_equal_rewritten_ones(outcomes, name):
+    rewritten, patched = outcomes[name]
+    with_patches = [table for table in STORED if len(patched.locations()[table]) > 1]
+    assert with_patches
+    for table in with_patches:
+        assert_same_rows(records(patched.read(table)), records(rewritten.read(table)))

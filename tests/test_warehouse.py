@@ -68,6 +68,17 @@ def test_the_latest_patch_wins_and_many_are_folded_into_one_snapshot(spark, site
     assert num_folders == [1, 2, 3, 1, 2]
 
 
+@pytest.mark.parametrize(
+    "limit, value, expected", [("MIN_PATCHED_BYTES", 10**6, [1, 1, 1]), ("MAX_PATCH_SHARE", 0.25, [1, 2, 1])]
+)
+def test_a_small_or_heavily_patched_table_is_rewritten(spark, site, monkeypatch, limit, value, expected):
+    monkeypatch.setattr(warehouse_module, limit, value)
+    for name, num_folders in zip("abc", expected):
+        site.run(Warehouse.patch, "restricted_brands", brands(spark, name))
+        assert len(site.warehouse().locations()["restricted_brands"]) == num_folders
+    assert site.read("restricted_brands", "brand") == ["a", "b", "c"]
+
+
 def test_two_runs_may_change_different_tables_but_not_the_same(spark, site):
     first, second, third = site.warehouse(), site.warehouse(), site.warehouse()
     with first:
