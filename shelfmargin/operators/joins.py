@@ -1,23 +1,34 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 10_000
+# The most keys that are salted, and the most tasks that each is spread over.
+MAX_SALTS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join rows, among which a key or null may be very frequent, to a table that is unique by that key.
 
-    Adaptive execution splits an oversized partition over several tasks only if both sides of the join come
-    straight from a shuffle and nothing after it relies on the partitioning. Neither holds next to an
-    aggregate on the same key. Joining on the key's hash as well gives the join a partitioning of its own.
-    It is the hash of the key's text, so that integers of different widths still match.
+    Hot keys are split by adaptive execution where the session can do that, which costs nothing extra.
+    Otherwise they are found by one more pass over the rows, and salted.
     """
-    route = F.expr(f"xxhash64(cast(`{on}` AS string))")
-    return rows.withColumn("_route", route).join(table.withColumn("_route", route), [on, "_route"], how).drop("_route")
+    row_route, table_route = _hash_routes(on) if _splits_hot_keys(rows.sparkSession) else _salted_routes(rows, on)
+    routed = rows.withColumn("_route", row_route)
+    return routed.join(table.withColumn("_route", table_route), [on, "_route"], how).drop("_route")
+
+
+def small_table_lookup(
+    table: DataFrame, on: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> Callable[[DataFrame], DataFrame]:
+    """A reusable left ``lookup`` in a table of narrow rows, which is broadcast if a count shows it to be small."""
+    if table.offset(max_rows).isEmpty():
+        return lambda rows: rows.join(F.broadcast(table), on, "left")
+    return lambda rows: lookup(rows, table, on)
 
 
 def all_keys(on: str, *tables: DataFrame) -> DataFrame:
@@ -41,6 +52,39 @@ def flag_keys(rows: DataFrame, keys: DataFrame, on: str, name: str) -> DataFrame
     return lookup(rows, present, on).select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast after counting them. A larger one is joined by shuffle."""
-    return F.broadcast(table) if table.offset(max_rows).isEmpty() else table
+def _hash_routes(on: str) -> tuple[Column, Column]:
+    """A second join key that gives the join a partitioning of its own.
+
+    Spark splits an oversized partition only if both sides come straight from a shuffle and nothing after the
+    join relies on its partitioning. Neither holds next to an aggregate on the same key. The key's text is
+    hashed, so that integers of different widths still match.
+    """
+    route = F.expr(f"xxhash64(cast(`{on}` AS string))")
+    return route, route
+
+
+def _salted_routes(rows: DataFrame, on: str) -> tuple[Column, Column]:
+    """A salt for the rows with a frequent or null key, and every salt for the table's rows with a frequent key.
+
+    The salt is the row's partition and not a random number, so a task that is run again routes its rows alike.
+    """
+    num_salts = min(_shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    (frequent,) = rows.where(F.isnotnull(on)).freqItems([on], support=1 / num_salts).first()
+    is_hot = F.col(on).isin(frequent)
+    salt = F.when(is_hot | F.isnull(on), F.spark_partition_id() % num_salts).otherwise(0)
+    return salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, num_salts - 1).otherwise(0)))
+
+
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    """With very many partitions Spark averages the sizes of shuffle blocks unless told not to, which hides skew."""
+    setting = spark.conf.get
+    enabled = all(setting(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+    few_partitions = _shuffle_partitions(spark) <= int(
+        setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")
+    )
+    return enabled and (few_partitions or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.pricing import MERCHANT_MARKUP, selling_price, unit_profit
 from shelfmargin.functions.products import MAX_RANKS
 from shelfmargin.functions.values import flag
-from shelfmargin.operators.joins import broadcast_if_small, lookup, select_by_keys, without_keys
+from shelfmargin.operators.joins import lookup, select_by_keys, small_table_lookup, without_keys
 from shelfmargin.operators.merge import recompute
 from shelfmargin.operators.ordering import with_position
 
@@ -88,13 +88,14 @@ def best_by_department(shortlisted: DataFrame, count: int) -> DataFrame:
 
 def _with_demand(listings: DataFrame, departments: DataFrame) -> DataFrame:
     """Each rank is looked up in place, so the listings are neither exploded nor regrouped."""
-    sizes = broadcast_if_small(departments.select("category_id", "dept_name", "num_products"))
+    sizes = departments.select("category_id", "dept_name", "num_products")
+    with_department = small_table_lookup(sizes, "category_id")
     demand = F.struct(F.col("dept_name").alias("dept"), F.try_divide("rank", "num_products").alias("salesrank"))
     first_found = F.coalesce("_demand", F.when(F.isnotnull("dept_name"), demand))
     ranked = listings.withColumn("_demand", F.lit(None))
     for slot in range(MAX_RANKS):
         entry = ranked.selectExpr("*", *(f"get(ranks, {slot}).{name} AS {name}" for name in ("category_id", "rank")))
-        ranked = lookup(entry, sizes, "category_id").withColumn("_demand", first_found).drop("rank", *sizes.columns)
+        ranked = with_department(entry).withColumn("_demand", first_found).drop("rank", *sizes.columns)
     return ranked
 
 

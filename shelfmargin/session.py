@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A response body can take 100 KB, and the default is 4096 rows to a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -20,6 +22,6 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. No result depends on these settings, so any other session works as well."""
+    """Start a session. The settings affect only speed, so any other session gives the same results."""
     builder = SparkSession.builder.appName("shelfmargin").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
