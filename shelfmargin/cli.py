@@ -1,10 +1,11 @@
-"""Run a job or a stream against a source and a target folder."""
+"""Run a job or a stream against a source and a target folder, or look at the result of a query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ from shelfmargin.plans import (
     uploads,
     usage,
 )
+from shelfmargin.queries import all_queries
 from shelfmargin.session import build_session
 from shelfmargin.sources import sheets
 from shelfmargin.sources.csv_sheets import read_upload
@@ -88,6 +90,8 @@ _OPTIONS = {
     "as_of": dict(type=datetime.fromisoformat, required=True, help="the time to treat as now"),
     "asins": dict(nargs="+", help="change only these listings"),
     "item_ids": dict(nargs="+", type=int, help="work only on these retailer items"),
+    "min_net": dict(type=Decimal, help="the profit per unit that a listing must exceed"),
+    "max_salesrank": dict(type=float, help="the best-selling share of its department that a listing must be in"),
     "table": dict(required=True, help="the table to read"),
     "copy": dict(required=True, help="the name of the new table"),
     "columns": dict(nargs="+", required=True, help="the columns, in order"),
@@ -99,11 +103,23 @@ _KEY_LISTS = {"asins": ("asin", "string"), "item_ids": ("wm_id", "bigint")}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then print where each table now lies."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("shelfmargin").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    args.run(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    times = {name: time for name in ("as_of", "since") if (time := getattr(args, name))}
+    result = all_queries()[args.name](spark, args.folder, **times)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a job or a stream, then print where each table now lies."""
     options = {
         name: key_list(spark, value, *_KEY_LISTS[name]) if name in _KEY_LISTS else value
         for name, value in vars(args).items()
@@ -130,16 +146,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmargin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    query = commands.add_parser("query", help="Show or save the result of any query, changing no table.")
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("folder", help="a source folder, or a target folder for its current tables")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="the time to treat as now, if the query has one")
+    query.add_argument("--since", type=datetime.fromisoformat, help="the start of the refresh, if the query has one")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     for function in (*CYCLES, *JOBS, *IMPORTS, *STREAMS):
         description = inspect.getdoc(function).replace("``", "")
-        _add_arguments(
-            commands.add_parser(function.__name__, help=description.splitlines()[0], description=description), function
-        )
+        command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
+        _add_arguments(command, function)
     return parser
 
 
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
-    command.set_defaults(function=function)
+    command.set_defaults(run=_run_job, function=function)
     command.add_argument("--source", required=True, help="folder of the landed input and the tables to start from")
     command.add_argument("--target", required=True, help="folder that receives the tables")
     for name in inspect.signature(function).parameters:

@@ -31,7 +31,7 @@ PRIOR_QUOTES = 1.0
 
 
 def estimate_fees(ranked: DataFrame) -> DataFrame:
-    """Add ``held_out``, ``predicted_fee`` and ``expected_net`` to the priced ones of listings that have a ``dept``.
+    """The ``predicted_fee`` of each listing that has a price. ``ranked`` comes from ``sales_rank_fraction``.
 
     ``quoted_fee`` is the fee where it is known. ``expected_net`` uses that, and the prediction otherwise.
     """
@@ -42,6 +42,7 @@ def estimate_fees(ranked: DataFrame) -> DataFrame:
             F.when(F.col("fees_est") > 0, F.col("fees_est").cast("double")).alias("quoted_fee"),
             (F.col("my_price") - F.col("wm_price")).cast("double").alias("margin"),
             (F.col("my_price").cast("double") / PRICE_SCALE).alias("price"),
+            # The encoder refuses an empty name, hence the prefix.
             F.concat(F.lit("in "), F.coalesce("dept", F.lit(NO_DEPARTMENT))).alias("department"),
             title_words(F.col("az_name")).alias("words"),
         )

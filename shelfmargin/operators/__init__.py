@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None reads the clock or changes a stored table."""
+"""Transformations from DataFrames to DataFrames. They neither read the clock nor change a stored table."""

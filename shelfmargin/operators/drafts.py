@@ -27,10 +27,9 @@ def complete_rows_manual(
     """Fill in sparse rows from the listing and the review note of the ASIN that their item was bought for."""
     rows = _with_item_asin(drafts, purchases).withColumns(_if_sparse(asin=F.coalesce("asin", "item_asin")))
     notes = review_notes.select(F.col("asin").alias("reviewed_asin"), F.col("notes").alias("review_note"))
-    rows = lookup(
-        _from_listing(rows, listings).withColumn("reviewed_asin", _sparse(F.col("asin"))), notes, "reviewed_asin"
-    )
-    return rows.withColumn("notes", F.coalesce("review_note", "notes")).select("row_id", *DRAFTS.columns)
+    rows = _from_listing(rows, listings).withColumn("reviewed_asin", _sparse(F.col("asin")))
+    noted = lookup(rows, notes, "reviewed_asin")
+    return noted.withColumn("notes", F.coalesce("review_note", "notes")).select("row_id", *DRAFTS.columns)
 
 
 def reuse_shortest_sku(rows: DataFrame, skus: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ def screen_inserts(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     owners = lookup(new_keys, sound, "upload_id", "left_semi").groupBy(key).agg(F.min("upload_id").alias("upload_id"))
     uploads = uploads.join(owners.groupBy("upload_id").agg(F.count("*").alias("num_owned")), "upload_id", "left")
 
-    reason = F.when(F.col("has_bad_cell"), "bad_cell").when(
-        ~F.col("num_rows").eqNullSafe(F.col("num_owned")), "key_clash"
-    )
+    owns_all = F.col("num_rows").eqNullSafe(F.col("num_owned"))
+    reason = F.when(F.col("has_bad_cell"), "bad_cell").when(~owns_all, "key_clash")
     return lookup(rows, uploads.select("upload_id", reason.alias("reason")), "upload_id")
 
 

@@ -21,9 +21,8 @@ Order = Sequence[str | Column]
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Sort the rows and number them from 1 without gaps. Only one count per slice is collected."""
     sliced = _sorted_slices(rows, order)
-    slices = sorted(
-        sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_ordinal").alias("first")).collect()
-    )
+    extents = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_ordinal").alias("first"))
+    slices = sorted(extents.collect())
     shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
     for part, start in zip(slices, accumulate((part["size"] for part in slices), initial=1)):
         shifts[part["_slice"]] = start - part["first"]

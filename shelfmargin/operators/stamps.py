@@ -55,17 +55,14 @@ def event_times(events: DataFrame) -> DataFrame:
 
 def source_times(listings: DataFrame, items: DataFrame) -> DataFrame:
     """The ``wm_data`` stamp of each listing: when its retailer item was last fetched, to the second."""
-    fetched = items.where(F.col("fetched").isNotNull()).select(
-        "wm_id", floor_to_second(F.col("fetched")).alias("wm_data")
-    )
+    fetched = items.where(F.isnotnull("fetched")).select("wm_id", floor_to_second(F.col("fetched")).alias("wm_data"))
     return lookup(listings.select("asin", "wm_id"), fetched, "wm_id", "inner").drop("wm_id")
 
 
 def refresh_coverage(events: DataFrame) -> DataFrame:
     """Per day and stage, the exact number of events and an estimate of the different listings they reached."""
-    distinct = valid_events(events).select(
-        "event_id", F.col("ts").cast("date").alias("day"), "stage", F.xxhash64("asin").alias("listing")
-    ).distinct()
+    day, listing = F.col("ts").cast("date").alias("day"), F.xxhash64("asin").alias("listing")
+    distinct = valid_events(events).select("event_id", day, "stage", listing).distinct()
     return distinct.groupBy("day", "stage").agg(
         F.count("*").alias("num_events"),
         F.hll_sketch_estimate(F.hll_sketch_agg("listing", _SKETCH_BITS)).alias("approx_listings"),

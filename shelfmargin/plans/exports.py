@@ -1,6 +1,7 @@
 """Jobs that publish CSV sheets, or a copy of a table. Each export returns the rows that it published."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 
@@ -17,9 +18,11 @@ def restricted_brands(warehouse: Warehouse) -> DataFrame:
     return stored.unionByName(sheet_keys(warehouse.read("sheet_rows"), BRANDS))
 
 
-def export_shortlist(warehouse: Warehouse) -> DataFrame:
+def export_shortlist(
+    warehouse: Warehouse, min_net: Decimal = profit.MIN_NET, max_salesrank: float = profit.MAX_SALESRANK
+) -> DataFrame:
     """Publish the listings worth buying, best profit first."""
-    worthwhile = profit.shortlist(_appraised_listings(warehouse), restricted_brands(warehouse))
+    worthwhile = profit.shortlist(_appraised_listings(warehouse), restricted_brands(warehouse), min_net, max_salesrank)
     return warehouse.export("shortlist", profit.best_first(worthwhile))
 
 

@@ -13,9 +13,9 @@ logger = logging.getLogger(__name__)
 
 
 def learn_fee_estimates(warehouse: Warehouse) -> None:
-    """Write ``fee_estimates`` for all priced listings, and the held-out error to ``fee_model_report``."""
+    """Write ``predicted_fees`` for all priced listings, and the held-out error to ``fee_model_report``."""
     ranked = sales_rank_fraction(warehouse.read("listings"), warehouse.read("departments"))
-    _store(warehouse, "fee_estimates", fees.estimate_fees(ranked), "fee_model_report", fees.held_out_error)
+    _store(warehouse, "predicted_fees", fees.estimate_fees(ranked), "fee_model_report", fees.held_out_error)
 
 
 def learn_true_match(warehouse: Warehouse) -> None:

@@ -4,6 +4,7 @@ Each commits once, so a run that stops changes nothing and can simply be started
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,13 @@ from shelfmargin.sources.tables import key_list
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def refresh_shortlist(spark: SparkSession, source: str, target: str) -> Warehouse:
+def refresh_shortlist(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    min_net: Decimal = profit.MIN_NET,
+    max_salesrank: float = profit.MAX_SALESRANK,
+) -> Warehouse:
     """Build the shortlist, apply fresh quotes to it and build it again, so that one-off price flukes drop out.
 
     The second list is published as the sheet ``shortlist``. ``shortlist_recheck`` holds the first list,
@@ -29,17 +36,17 @@ def refresh_shortlist(spark: SparkSession, source: str, target: str) -> Warehous
     """
     with Warehouse(spark, source, target) as warehouse:
         decoded = take_responses(warehouse, *QUOTE_KINDS)
-        restricted = restricted_brands(warehouse)
+        rule = (restricted_brands(warehouse), min_net, max_salesrank)
         current = profit.transfer_source_fields(warehouse.read("listings"), warehouse.read("retail_items"))
         appraised = profit.appraise(current, warehouse.read("departments"))
-        first = warehouse.keep(profit.shortlist(appraised, restricted).select("asin", F.col("net").alias("net_before")))
+        first = warehouse.keep(profit.shortlist(appraised, *rule).select("asin", F.col("net").alias("net_before")))
 
         warehouse.replace("listings", profit.net_profit(apply_quotes(appraised, latest_results(decoded), first)))
         listings.stamp(warehouse, quote_times(decoded).join(first, "asin", "left_semi"))
         warehouse.settle()
 
         requoted = warehouse.read("listings").join(first, "asin")
-        second = profit.best_first(profit.shortlist(requoted, restricted))
+        second = profit.best_first(profit.shortlist(requoted, *rule))
         warehouse.replace("shortlist_recheck", flag_keys(requoted, second, "asin", "kept"))
         warehouse.export("shortlist", second)
     return warehouse

@@ -1,7 +1,8 @@
 """Every job and report as one call, ``query(spark, folder)``, that returns its result as a DataFrame.
 
-``folder`` holds the tables as ``<name>.parquet`` and is never changed. A query whose job changes tables
-runs it in full against a new target in the cluster's shared folder, and returns what it wrote there.
+``folder`` holds the tables as ``<name>.parquet``, or is the target of earlier runs, and is never changed. A
+query whose job changes tables runs it in full against a new target in the cluster's shared folder, and
+returns what it wrote there.
 
 ``sql/<query>.sql`` states the same result in DuckDB's SQL, where SQL can state it.
 """

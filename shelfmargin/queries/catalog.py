@@ -11,7 +11,7 @@ from shelfmargin.sources import retailer
 from shelfmargin.sources.bodies import RETAILER_KINDS
 from shelfmargin.sources.responses import decode, each_once, verdicts
 from shelfmargin.sources.sheets import PICKED_ITEMS, sheet_keys
-from shelfmargin.sources.tables import read_table, read_tables
+from shelfmargin.sources.warehouse import read_table, read_tables
 
 _ITEM_COLUMNS = ("wm_id", "fetched", *retailer.ITEM_ATTRIBUTES, "path", "last_matched")
 

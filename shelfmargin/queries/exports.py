@@ -8,8 +8,7 @@ from shelfmargin.operators.ledger import expiry_lot_labels
 from shelfmargin.plans import exports as jobs
 from shelfmargin.queries._trial import trial_run, trial_target
 from shelfmargin.sources.sheets import EXPIRY, read_sheet
-from shelfmargin.sources.tables import read_tables
-from shelfmargin.sources.warehouse import Warehouse
+from shelfmargin.sources.warehouse import Warehouse, read_tables
 
 # The header of the sheet in which categories are chosen for crawling.
 TAXONOMY_SHEET = (

@@ -11,7 +11,7 @@ from shelfmargin.operators.usage import calls_used, search_usage
 from shelfmargin.plans import listings as jobs
 from shelfmargin.queries._trial import AS_OF, SINCE, trial_run
 from shelfmargin.sources.sheets import BRANDS, PICKED_ITEMS, sheet_keys
-from shelfmargin.sources.tables import read_table, read_tables
+from shelfmargin.sources.warehouse import read_table, read_tables
 
 
 def record_stamps(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,7 @@ from shelfmargin.plans import inventory as jobs
 from shelfmargin.plans.uploads import import_review_notes
 from shelfmargin.queries._trial import trial_run, trial_target
 from shelfmargin.sources.sheets import RENAMES, read_sheet
-from shelfmargin.sources.tables import read_table, read_tables
-from shelfmargin.sources.warehouse import Warehouse
+from shelfmargin.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def update_skus(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfmargin.plans import listings as jobs
 from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources.marketplace import match_products
 from shelfmargin.sources.responses import decode, each_once
-from shelfmargin.sources.tables import read_table, read_tables
+from shelfmargin.sources.warehouse import read_table, read_tables
 
 _PRODUCT_KEY = ("response_id", "result_pos", "product_pos")
 

@@ -10,7 +10,7 @@ from shelfmargin.plans import listings as jobs
 from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources.responses import decode
 from shelfmargin.sources.sheets import BRANDS, sheet_keys
-from shelfmargin.sources.tables import read_tables
+from shelfmargin.sources.warehouse import read_tables
 
 
 def transfer_source_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,5 +59,5 @@ def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_fee_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The fee that past quotes predict for every priced listing."""
-    estimates = trial_run(spark, folder, learning.learn_fee_estimates).read("fee_estimates")
+    estimates = trial_run(spark, folder, learning.learn_fee_estimates).read("predicted_fees")
     return estimates.select("asin", "held_out", "predicted_fee")

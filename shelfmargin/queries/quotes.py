@@ -11,7 +11,7 @@ from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources import marketplace
 from shelfmargin.sources.reports import report_rows
 from shelfmargin.sources.responses import decode, each_once
-from shelfmargin.sources.tables import read_table
+from shelfmargin.sources.warehouse import read_table
 
 
 def competitive_prices(spark: SparkSession, folder: str) -> DataFrame:

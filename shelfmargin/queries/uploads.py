@@ -13,7 +13,7 @@ from shelfmargin.plans.intake import APPLIED
 from shelfmargin.queries._trial import AS_OF, trial_run
 from shelfmargin.sources import sheets
 from shelfmargin.sources.sheets import read_sheet
-from shelfmargin.sources.tables import read_table, read_tables
+from shelfmargin.sources.warehouse import read_table, read_tables
 
 
 def import_purchases(spark: SparkSession, folder: str) -> DataFrame:

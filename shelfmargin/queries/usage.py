@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmargin.operators import usage
 from shelfmargin.plans.usage import log_search_usage
 from shelfmargin.queries._trial import trial_run
-from shelfmargin.sources.tables import read_table
+from shelfmargin.sources.warehouse import read_table
 
 
 def usage_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The key and columns of every table. Nothing is ever inferred from files.
+"""The key and columns of every table that a job reads before writing it. Nothing is inferred from files.
 
 ``wm_id`` is the retailer's item id, ``upc`` its barcode, ``asin`` a marketplace listing and ``sku`` the
 reseller's own stock id. Columns starting with ``wm_`` come from the retailer and those starting with

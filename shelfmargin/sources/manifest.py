@@ -29,9 +29,10 @@ class TableFiles:
 
 @dataclass(frozen=True)
 class Manifest:
-    """``finished`` tells, for each resumable step, the last run that committed it."""
+    """``source`` holds the tables not named here. ``finished`` has the last run that committed each resumable step."""
 
     number: int = 0
+    source: str | None = None
     tables: dict[str, TableFiles] = field(default_factory=dict)
     finished: dict[str, str] = field(default_factory=dict)
 
@@ -47,7 +48,8 @@ def newest_manifest(folder: Folder) -> Manifest:
     if number == 0:
         return Manifest()
     stored = json.loads(folder.read_text(_file_name(number)))
-    return Manifest(number, {name: TableFiles(**files) for name, files in stored["tables"].items()}, stored["finished"])
+    tables = {name: TableFiles(**files) for name, files in stored["tables"].items()}
+    return Manifest(number, stored["source"], tables, stored["finished"])
 
 
 def publish(folder: Folder, base: Manifest, written: Mapping[str, TableFiles], finished: Mapping[str, str]) -> Manifest:
@@ -56,7 +58,9 @@ def publish(folder: Folder, base: Manifest, written: Mapping[str, TableFiles], f
         newest = newest_manifest(folder)
         if clashes := [name for name in written if newest.tables.get(name) != base.tables.get(name)]:
             raise ConcurrentChangeError(f"Changed by another run: {', '.join(clashes)}")
-        manifest = Manifest(newest.number + 1, {**newest.tables, **written}, {**newest.finished, **finished})
+        manifest = Manifest(
+            newest.number + 1, base.source, {**newest.tables, **written}, {**newest.finished, **finished}
+        )
         folder.publish_text(_file_name(manifest.number), json.dumps(asdict(manifest), indent=1))
         return manifest
 

@@ -12,14 +12,10 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].columns).parquet(table_location(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop the joins that use it."""
     row = F.lit(None).cast(f"struct<{TABLES[name].columns}>")

@@ -22,7 +22,7 @@ from shelfmargin.sources.csv_sheets import read_csv, write_csv
 from shelfmargin.sources.files import Folder
 from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
 from shelfmargin.sources.scratch import Scratch
-from shelfmargin.sources.tables import empty_table, read_table
+from shelfmargin.sources.tables import empty_table, scan_table
 
 # To keep reads cheap, a keyed change rewrites its table whole, and does not patch it, if the table is small,
 # is spread over too many folders, or has patches worth too large a share of it.
@@ -44,8 +44,9 @@ class _Change:
 class Warehouse:
     """Reads the tables and collects changes to them, to be committed when the ``with`` block ends.
 
-    ``source`` holds the landed input and the tables to start from, and is never written. ``target``
-    receives every later version. ``inputs`` supplies landed input as DataFrames instead of files.
+    ``source`` holds the landed input and the tables to start from, and is never written. It may be the target
+    of other runs, to try a job on their tables. ``target`` receives every later version. ``inputs`` supplies
+    landed input as DataFrames instead of files.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str, inputs: Mapping[str, DataFrame] | None = None):
@@ -56,7 +57,9 @@ class Warehouse:
         self._target = Folder(spark, target).location
         self._commits = Folder(spark, f"{self._target}/_commits")
         self._inputs = dict(inputs or {})
-        self._manifest = newest_manifest(self._commits)
+        self._manifest = replace(newest_manifest(self._commits), source=self._source.location)
+        origin = newest_manifest(Folder(spark, f"{source}/_commits")).source
+        self._base = None if origin in (None, self._source.location) else Warehouse(spark, origin, source)
         self._changes: dict[str, _Change] = {}
         self._written: dict[str, TableFiles] = {}
         self._scratch = Scratch(spark)
@@ -74,7 +77,8 @@ class Warehouse:
             self._scratch.clear()
 
     def has(self, name: str) -> bool:
-        return name in TABLES or name in self._changes or self._files(name) is not None
+        inherited = self._base is not None and self._base.has(name)
+        return inherited or name in TABLES or name in self._changes or self._files(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, including changes that are not committed yet."""
@@ -84,10 +88,12 @@ class Warehouse:
             return self._inputs[name]
         if files := self._files(name):
             return self._read_written(name, files)
+        if self._base:
+            return self._base.read(name)
         if name not in TABLES:
             raise LookupError(f"There is no table {name!r} in {self._target}")
         if name in INPUTS or self._is_in_source(name):
-            return read_table(self.spark, self._source.location, name)
+            return scan_table(self.spark, self._source.location, name)
         return empty_table(self.spark, name)
 
     def locations(self) -> dict[str, list[str]]:
@@ -186,7 +192,7 @@ class Warehouse:
         return files.num_bytes >= MIN_PATCHED_BYTES and files.patch_bytes <= files.num_bytes * MAX_PATCH_SHARE
 
     def _is_in_source(self, name: str) -> bool:
-        return self._files(name) is None and self._source.exists(f"{name}.parquet")
+        return self._files(name) is None and (self._base is not None or self._source.exists(f"{name}.parquet"))
 
     def _write(self, name: str, change: _Change) -> TableFiles:
         files = self._files(name)
@@ -225,6 +231,16 @@ class Warehouse:
         return f"{self._target}/{name}/{folder}"
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The current rows of tables in a source folder or a target folder."""
+    warehouse = Warehouse(spark, newest_manifest(Folder(spark, f"{folder}/_commits")).source or folder, folder)
+    return [warehouse.read(name) for name in names]
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_tables(spark, folder, name)[0]
+
+
 def _is_scattered(files: TableFiles) -> bool:
     return len(files.folders) + len(files.patches) >= MAX_FOLDERS
 

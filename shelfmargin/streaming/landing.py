@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.schemas import INPUTS
+from shelfmargin.sources.files import Folder
 from shelfmargin.sources.scratch import Scratch
-from shelfmargin.sources.tables import read_table, table_location
-from shelfmargin.sources.warehouse import Warehouse
+from shelfmargin.sources.tables import table_location
+from shelfmargin.sources.warehouse import Warehouse, read_table
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,10 @@ def backfill(
     A table with enough files is streamed where it lies. Any other is landed again in portions, in its order
     of arrival, and the stream resumes from its checkpoint after each.
     """
-    log = read_table(spark, source, name)
+    log, location = read_table(spark, source, name), table_location(source, name)
     num_files = len(log.inputFiles())
-    if num_files >= batches:
-        feed = Feed(spark, table_location(source, name), source, target, max_files=math.ceil(num_files / batches))
+    if num_files >= batches and Folder(spark, location).exists():
+        feed = Feed(spark, location, source, target, max_files=math.ceil(num_files / batches))
         stream(feed).awaitTermination()
         return feed.warehouse()
     with Scratch(spark) as scratch:

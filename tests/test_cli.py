@@ -2,6 +2,7 @@ import pytest
 
 from shelfmargin.cli import main
 from tests.samples import NOW
+from tests.tables import values
 
 
 def run(site, command: str, *options: str) -> None:
@@ -15,6 +16,26 @@ def test_a_job_takes_a_key_list_and_prints_where_its_table_lies(site, capsys):
     assert capsys.readouterr().out.startswith(f"listings\tfile:{site.target}/listings/")
 
 
+def test_a_query_on_a_target_sees_its_current_tables_and_changes_none(spark, site, capsys):
+    site.put(listings=[dict(asin="A", comp_price=9, wm_price=2, fees_est=3)], skus=[dict(sku="from the source")])
+    run(site, "set_target_prices")
+    main(["query", "net_profit", site.target, "--output", str(site.root / "result")])
+    assert values(spark.read.parquet(str(site.root / "result")), "net") == [4]
+    assert site.read("listings", "my_price", "net") == [(9, None)]
+    main(["query", "active_skus", site.target])
+    assert "from the source" in capsys.readouterr().out
+
+
+def test_the_shortlist_takes_its_thresholds(site):
+    sellable = dict(wm_instock=True, free_ship=True, wm_price=0, fees_est=0, ranks=[dict(category_id="toys", rank=5)])
+    site.put(
+        listings=[dict(asin=f"A{price}", my_price=price, **sellable) for price in (2, 3)],
+        departments=[dict(category_id="toys", dept_name="Toys", num_products=10)],
+    )
+    run(site, "export_shortlist", "--min-net", "2.50", "--max-salesrank", "0.5")
+    assert site.read("shortlist", "asin") == ["A3"]
+
+
 def test_an_exported_sheet_can_be_edited_and_imported(site):
     site.put(taxonomy=[dict(full_id=name, subcat_name="Mugs,\ncups", include=1, active=name != "C") for name in "ABC"])
     run(

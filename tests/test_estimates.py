@@ -15,7 +15,7 @@ from shelfmargin.plans import learning
 from shelfmargin.queries import freshness, matching, pricing, sql_definitions
 from shelfmargin.queries._trial import trial_run
 from shelfmargin.schemas import STAGES
-from shelfmargin.sources.tables import read_table, read_tables
+from shelfmargin.sources.warehouse import read_table, read_tables
 from tests.row_by_row import Tables
 from tests.samples import xml
 from tests.tables import frame, records, run_sql, values
@@ -53,7 +53,7 @@ def test_refresh_coverage_is_within_five_percent(spark, data_root):
 
 def test_fee_model_beats_the_mean_on_held_out_listings(spark, folder):
     warehouse = trial_run(spark, folder, learning.learn_fee_estimates)
-    predicted = dict(values(warehouse.read("fee_estimates"), "asin", "predicted_fee"))
+    predicted = dict(values(warehouse.read("predicted_fees"), "asin", "predicted_fee"))
     priced = [row for row in Tables(folder)["listings"].values() if (row["my_price"] or 0) > 0]
     assert predicted.keys() == {row["asin"] for row in priced} and min(predicted.values()) >= 0
 
