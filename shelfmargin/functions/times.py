@@ -15,17 +15,22 @@ def moment(time: datetime) -> Column:
 
 
 def floor_to_second(time: Column) -> Column:
-    return time - F.make_dt_interval(secs=_seconds(time) % 1)
+    return _after_origin(_seconds_since(time, datetime.min))
 
 
 def floor_to_minutes(time: Column, minutes: int) -> Column:
-    """The start of the time's bucket, at a multiple of ``minutes`` past the hour."""
-    return time - F.make_dt_interval(mins=F.minute(time) % minutes, secs=_seconds(time))
+    """The start of the time's bucket, at a multiple of ``minutes`` past the hour. They must divide an hour."""
+    seconds = _seconds_since(time, datetime.min)
+    return _after_origin(seconds - seconds % (60 * minutes))
 
 
 def epoch_seconds(time: Column) -> Column:
-    return (time - moment(datetime(1970, 1, 1))).cast("bigint")
+    return _seconds_since(time, datetime(1970, 1, 1))
 
 
-def _seconds(time: Column) -> Column:
-    return F.extract(F.lit("SECOND"), time)
+def _seconds_since(time: Column, origin: datetime) -> Column:
+    return (time - moment(origin)).cast("bigint")
+
+
+def _after_origin(seconds: Column) -> Column:
+    return moment(datetime.min) + seconds.cast("interval second")

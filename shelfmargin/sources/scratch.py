@@ -50,7 +50,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, for any number of later reads."""
         location = self.new_folder()
-        rows.write.parquet(location)
+        # Building dictionaries costs more than it saves on files that are read only a few times.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def clear(self) -> None:

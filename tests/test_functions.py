@@ -149,5 +149,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark, settings, zone):
         floor_to_minutes(moment(datetime(2024, 1, 1, 0, 5)), 5),
         epoch_seconds(moment(datetime(1970, 1, 2))),
     )
+    before_1970 = spark.range(1).select(floor_to_second(moment(datetime(1969, 12, 31, 23, 59, 59, 1))))
+    assert before_1970.first()[0] == datetime(1969, 12, 31, 23, 59, 59)
     expected = (datetime(2024, 3, 10, 2, 39, 59), datetime(2024, 3, 10, 2, 35), datetime(2024, 1, 1, 0, 5), 86_400)
     assert tuple(row.first()) == expected
