@@ -7,7 +7,7 @@ from shelfmargin.operators import catalog, crawls
 from shelfmargin.plans import catalog as jobs
 from shelfmargin.plans import intake
 from shelfmargin.queries._trial import trial_run
-from shelfmargin.sources import retailer
+from shelfmargin.sources import responses, retailer
 from shelfmargin.sources.bodies import RETAILER_KINDS
 from shelfmargin.sources.responses import decode, each_once, verdicts
 from shelfmargin.sources.sheets import PICKED_ITEMS, sheet_keys
@@ -17,8 +17,12 @@ _ITEM_COLUMNS = ("wm_id", "fetched", *retailer.ITEM_ATTRIBUTES, "path", "last_ma
 
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Each retailer response with the code of its failure, if any, and a search's item total."""
-    classified = verdicts(read_table(spark, folder, "responses"), *RETAILER_KINDS)
+    """Each retailer response with the code of its failure, if any, and a search's item total.
+
+    A body is judged by what it says, even if it is XML where JSON was asked for.
+    """
+    landed = read_table(spark, folder, "responses").where(F.col("kind").isin(*RETAILER_KINDS))
+    classified = responses.classify_responses(landed, any_format=True)
     return classified.select("response_id", "kind", "error_code", "total_results").distinct()
 
 

@@ -1,7 +1,8 @@
 """The shapes of the two services' response bodies, and expressions that read the column ``body`` by them.
 
 Each expression gives null for a body that is not well-formed. Otherwise it gives a struct of the body's
-repeated ``entries`` and a ``header`` with the ``code`` of an error document and the ``total`` of a search.
+repeated ``entries`` and a ``header``: the ``code`` of an error document, the ``total`` of a search, and whether
+the body came in an ``other_format`` than was asked for.
 """
 
 from dataclasses import dataclass
@@ -134,7 +135,7 @@ def _retailer_xml(entries: Entries) -> Column:
         found = descend(root, entries.path)
         if entries.fields == _ITEM:
             found = F.transform(found, _without_empty_elements)
-        return _document(_header(F.get(codes, 0), root["totalResults"]), found)
+        return _document(_header(F.get(codes, 0), root["totalResults"], F.col("format") == "json"), found)
 
     fields = f"error array<struct<code array<string>>>, totalResults string, {entries.declaration}"
     return parse_xml(F.col("body"), fields, read)
@@ -149,8 +150,8 @@ def _marketplace_xml(entries: Entries) -> Column:
     return parse_xml(F.col("body"), f"Error struct<Code string>, {entries.declaration}", read)
 
 
-def _header(code: Column, total: Column) -> Column:
-    return F.struct(code.alias("code"), integer(total).alias("total"))
+def _header(code: Column, total: Column, other_format: Column | bool = False) -> Column:
+    return F.struct(code.alias("code"), integer(total).alias("total"), F.lit(other_format).alias("other_format"))
 
 
 def _document(header: Column, entries: Column) -> Column:

@@ -30,9 +30,14 @@ def decode(responses: DataFrame, *kinds: str) -> DataFrame:
     return judged.withColumns({"body": _body_if_failed(), **{kind: F.col(f"{kind}.entries") for kind in kinds}})
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add ``error_code`` and ``total_results`` to responses of any kind, without reading their entries."""
-    return _with_verdict(_parse_once(responses, read_header().alias("header")), F.col("header")).drop("header")
+def classify_responses(responses: DataFrame, any_format: bool = False) -> DataFrame:
+    """Add ``error_code`` and ``total_results`` to responses of any kind, without reading their entries.
+
+    XML that came in place of JSON and has no other fault, such as a gateway's status page, is malformed
+    unless ``any_format`` is set.
+    """
+    parsed = _parse_once(responses, read_header().alias("header"))
+    return _with_verdict(parsed, F.col("header"), any_format).drop("header")
 
 
 def verdicts(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -68,7 +73,7 @@ def _parse_once(responses: DataFrame, *documents: Column) -> DataFrame:
     return responses.select("*", F.inline(F.array(F.struct(*documents))))
 
 
-def _with_verdict(parsed: DataFrame, header: Column) -> DataFrame:
+def _with_verdict(parsed: DataFrame, header: Column, any_format: bool = False) -> DataFrame:
     is_search, code, total = F.col("kind") == "search", header["code"], header["total"]
     error_code = (
         F.when(F.isnull("body"), NO_BODY)
@@ -77,6 +82,8 @@ def _with_verdict(parsed: DataFrame, header: Column) -> DataFrame:
         .when(is_search & total.isNull(), NO_TOTAL)
         .when(is_search & (total == 0), ZERO_TOTAL)
     )
+    if not any_format:
+        error_code = error_code.when(header["other_format"], MALFORMED)
     return parsed.withColumns({"error_code": error_code, "total_results": F.when(is_search & code.isNull(), total)})
 
 

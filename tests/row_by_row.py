@@ -72,6 +72,13 @@ def _ranks(element, path="SalesRankings/SalesRank"):
 
 def _parse(response):
     """The parsed body, the failure code and the item total."""
+    document, code, total = _parse_any_format(response)
+    if code is None and response["format"] == "json" and not isinstance(document, dict):
+        return None, "ET.fromstring_error", None
+    return document, code, total
+
+
+def _parse_any_format(response):
     body, kind = response["body"], response["kind"]
     if body is None:
         return None, "no_data_returned_from_api", None
@@ -121,9 +128,9 @@ def _pick(row, names):
     return {name: row.get(name) for name in names.split()}
 
 
-def classify_responses(tables):
+def classify_responses(tables, parse=_parse_any_format):
     return [
-        dict(zip(("error_code", "total_results"), _parse(response)[1:]), **response)
+        dict(zip(("error_code", "total_results"), parse(response)[1:]), **response)
         for response in _in_order(tables, *RETAILER)
     ]
 
@@ -252,7 +259,7 @@ def taxonomy_sync(tables):
 
 def crawl_outcomes(tables):
     crawls = defaultdict(list)
-    for response in classify_responses(tables):
+    for response in classify_responses(tables, _parse):
         if response["kind"] == "search" and response["crawl_id"] is not None:
             crawls[response["crawl_id"]].append(response)
     for attempts in crawls.values():

@@ -28,6 +28,8 @@ FAILURES = [
     ("search", "xml", "<r/>", NO_TOTAL),
     ("search", "xml", "<r><items><error><code>1</code></error></items><totalResults>0</totalResults></r>", ZERO_TOTAL),
     ("lookup", "json", "{}", None),
+    ("lookup", "json", "<html>busy</html>", MALFORMED),
+    ("search", "json", "<html>busy</html>", NO_TOTAL),
     ("taxonomy", "xml", "<categories><category>", MALFORMED),
     ("match", "xml", '<m:R xmlns:m="urn:x"><m:Error><m:Code>Throttled</m:Code></m:Error></m:R>', "Throttled"),
     ("match", "xml", "<R><Error/></R>", "Error"),
@@ -49,6 +51,12 @@ def test_failures_get_the_same_code_whether_or_not_entries_are_read(spark):
     assert values(classify_responses(frame(spark, "responses", rows)), "response_id", "error_code") == expected
 
 
+def test_xml_in_place_of_json_can_be_judged_by_what_it_says(spark):
+    landed = frame(spark, "responses", [response(1, "search", "<r><totalResults>3</totalResults></r>")])
+    assert values(classify_responses(landed), "error_code") == [MALFORMED]
+    assert values(classify_responses(landed, any_format=True), "error_code", "total_results") == [(None, 3)]
+
+
 def test_a_report_fails_only_without_a_body_or_as_an_error_document(spark):
     bodies = ["sku\nA", "", "<odd header>\tsku", None, "<R><Error><Code>Denied</Code></Error></R>"]
     classified = classify_responses(frame(spark, "responses", [response(i, "report", b) for i, b in enumerate(bodies)]))
