@@ -13,6 +13,7 @@ from shelfmargin.plans import (
     catalog,
     discovery,
     exports,
+    hourly,
     intake,
     inventory,
     learning,
@@ -28,12 +29,19 @@ from shelfmargin.sources.csv_sheets import read_upload
 from shelfmargin.sources.tables import key_list
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming import aggregates, merges
-from shelfmargin.streaming.discovery import HOURLY, continuous_discovery
+from shelfmargin.streaming.discovery import continuous_discovery, discovery_pass
 from shelfmargin.streaming.landing import Feed
 
-CYCLES = (discovery.discovery_cycle, refreshes.refresh_shortlist, refreshes.add_items, refreshes.refresh_inventory)
+CYCLES = (
+    discovery.discovery_cycle,
+    hourly.replay_discovery,
+    refreshes.refresh_shortlist,
+    refreshes.add_items,
+    refreshes.refresh_inventory,
+)
 JOBS = (
     intake.archive_responses,
+    intake.compact_table,
     catalog.sync_taxonomy,
     catalog.load_search_pages,
     catalog.load_lookups,
@@ -76,14 +84,13 @@ IMPORTS = {
     uploads.import_taxonomy_edits: sheets.CRAWL_CHOICES,
     inventory.rekey_asins: sheets.RENAMES,
 }
-# Each stream, and how often it starts a batch by default.
-STREAMS = {
-    continuous_discovery: HOURLY,
-    merges.stream_catalog: "1 minute",
-    merges.stream_listing_profit: "1 minute",
-    aggregates.stream_usage: "1 minute",
-    aggregates.stream_fee_readiness: "1 minute",
-}
+PASSES = (continuous_discovery, discovery_pass)
+STREAMS = (
+    merges.stream_catalog,
+    merges.stream_listing_profit,
+    aggregates.stream_usage,
+    aggregates.stream_fee_readiness,
+)
 
 # A command offers those of these options that its function has a parameter for.
 _OPTIONS = {
@@ -97,7 +104,8 @@ _OPTIONS = {
     "columns": dict(nargs="+", required=True, help="the columns, in order"),
     "key": dict(help="the key of the new table"),
     "where": dict(help="a SQL condition on the rows"),
-    "lateness": dict(help='how late a call may land and still count, such as "7 days"'),
+    "box_markup": dict(type=Decimal, help="the factor on merchant offers where a listing has a buy box"),
+    "no_box_markup": dict(type=Decimal, help="the factor on merchant offers where it has none"),
 }
 _KEY_LISTS = {"asins": ("asin", "string"), "item_ids": ("wm_id", "bigint")}
 
@@ -130,6 +138,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             spark, args.landing, args.source, args.target, None if args.catch_up else args.every, args.max_files
         )
         args.function(feed, **options).awaitTermination()
+    elif args.function in PASSES:
+        args.function(Feed(spark, args.landing, args.source, args.target, max_files=args.max_files), **options)
     elif args.function in CYCLES:
         args.function(spark, args.source, args.target, **options)
     else:
@@ -153,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as-of", type=datetime.fromisoformat, help="the time to treat as now, if the query has one")
     query.add_argument("--since", type=datetime.fromisoformat, help="the start of the refresh, if the query has one")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    for function in (*CYCLES, *JOBS, *IMPORTS, *STREAMS):
+    for function in (*CYCLES, *JOBS, *IMPORTS, *PASSES, *STREAMS):
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
         _add_arguments(command, function)
@@ -171,8 +181,9 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
         command.add_argument(
             "--csv", nargs=2, metavar=("PATH", "FIRST_ROW_ID"), help="apply this file instead of the landed sheet rows"
         )
-    if function in STREAMS:
+    if function in (*PASSES, *STREAMS):
         command.add_argument("--landing", required=True, help="folder in which new Parquet files appear")
-        command.add_argument("--every", default=STREAMS[function], help="time between batches (default: %(default)s)")
         command.add_argument("--max-files", type=int, help="the most files in one batch")
+    if function in STREAMS:
+        command.add_argument("--every", default="1 minute", help="time between batches (default: %(default)s)")
         command.add_argument("--catch-up", action="store_true", help="process what has landed, then stop")

@@ -4,36 +4,50 @@ Declare every leaf as a string and convert it afterwards: a single value of the
 otherwise mark the whole document as corrupt.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfmargin.functions.arrays import bind
 
 Reader = Callable[[Column], Column]
+Excerpt = Callable[[Column], Column]
+
+# The fields by which ``parse_xml_with_excerpts`` finds an element's text again.
+EXTENT = "_excerptStart int, excerptEnd int"
 
 _CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _XML_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
 
-# Spark stops reading at the end of the root element, so text after it has to be ruled out separately.
-_ENDS_WITH_ROOT = r"""(?sx)
-    \A (?: [^<]++ | <\?.*?\?> | <!--.*?--> | <![^>]*+> )*+
-    <([^\s/>]++) (?: [^<]*/> | .*</\1\s*> )
-    (?: \s++ | <\?.*?\?> | <!--.*?--> )*+ \z
-"""
+_NO_TAG = r"(?s:<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>)"
+_REST_OF_TAG = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+_PROLOG = r"(?s)\A(?:[^<]++|<\?.*?\?>|<!--.*?-->|<![^>]*+>)*+"
+_EPILOG = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+\z"
+# The root's name closes nothing but the text. That settles nearly every document without counting its tags.
+_ROOT_CLOSES_ONCE = (
+    rf"{_PROLOG}<([^\s/>]++){_REST_OF_TAG}(?:(?<=/>)|(?<!/>)(?:[^<]++|<(?!/\1[\s>]))*+</\1\s*>){_EPILOG}"
+)
+_NAMESPACE = r"""\sxmlns:([^\s=<>"'/]++)\s*=\s*(?:"[^"<]*+"|'[^'<]*+')"""
 
 
 def parse_json(text: Column, fields: str, read: Reader = lambda root: root) -> Column:
-    """``read`` applied to a struct of the declared fields, or null unless the text is exactly one JSON value."""
+    """``read`` applied to a struct of the declared fields, or null unless the text is exactly one JSON value.
+
+    A value of another shape than declared reads as null, or as an object of nulls, and spoils nothing beside it.
+    """
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    document = bind(
+    root = bind(
         F.from_json(text, f"{fields}, {_CORRUPT} string", _JSON_OPTIONS),
-        # Valid JSON of another shape than the declared one is marked as corrupt too.
-        lambda root: F.when(root[_CORRUPT].isNull() | F.try_parse_json(text).isNotNull(), read(root)),
+        # Valid JSON of another shape is marked as corrupt too, and one stray entry would null its whole list.
+        lambda whole: F.when(whole[_CORRUPT].isNull(), whole.dropFields(_CORRUPT)).when(
+            F.try_parse_json(text).isNotNull(), _parse_by_level(text, DataType.fromDDL(fields))
+        ),
     )
-    return F.when(is_one_value, document)
+    is_json_null = text.rlike(r"\A\s*null\s*\z")
+    return F.when(is_one_value, bind(root, lambda value: F.when(value.isNotNull() | is_json_null, read(value))))
 
 
 def parse_xml(text: Column, fields: str, read: Reader = lambda root: root) -> Column:
@@ -41,15 +55,35 @@ def parse_xml(text: Column, fields: str, read: Reader = lambda root: root) -> Co
 
     Namespaces are ignored, attributes are named with a leading underscore, and text is not trimmed.
     """
-    return bind(
-        F.from_xml(text, f"{fields}, {_CORRUPT} string", _XML_OPTIONS),
-        lambda root: F.when(root[_CORRUPT].isNull() & text.rlike(_ENDS_WITH_ROOT), read(root)),
-    )
+    return bind(_from_xml(text, fields), lambda root: F.when(_is_sound(root, text), read(root)))
+
 
+def parse_xml_with_excerpts(
+    text: Column, fields: str, tags: Sequence[str], read: Callable[[Column, Excerpt], Column]
+) -> Column:
+    """Like ``parse_xml``, but ``read`` also gets a function that gives the whole text of a parsed element.
 
-def render_xml(value: Column, tag: str) -> Column:
-    """A struct as one XML element, which ``parse_xml`` reads back."""
-    return F.btrim(F.to_xml(value, {"rowTag": tag, "indent": ""}), F.lit("\n"))
+    That works for elements with one of the ``tags`` whose fields include ``EXTENT``. The text is cut at those tags
+    and the numbers of the pieces are written into them, so it is the parser that pairs start and end. An excerpt is
+    verbatim, but gains the namespace declarations that it needs to stand alone.
+    """
+    name = rf"(?:[^\s<>/:]++:)?(?:{'|'.join(tags)})(?=[\s/>])"
+    cut = F.regexp_extract_all(text, F.lit(rf"</?{name}{_REST_OF_TAG}|(?:[^<]++|{_NO_TAG}|<(?!/?{name}))++|<"), 0)
+    namespaces = F.array_distinct(F.regexp_extract_all(text, F.lit(_NAMESPACE), 0))
+
+    def numbered(piece: Column, place: Column) -> Column:
+        start = F.regexp_replace(piece, r"/?>\z", F.concat(F.lit(' excerptStart="'), place, F.lit('"$0')))
+        end = F.concat(F.lit("<excerptEnd>"), place, F.lit("</excerptEnd>"), piece)
+        return F.when(~piece.rlike(rf"\A</?{name}"), piece).when(piece.startswith("</"), end).otherwise(start)
+
+    def parse(source: Column) -> Column:
+        def excerpt(element: Column) -> Column:
+            return _excerpt(source["pieces"], source["namespaces"], element["_excerptStart"], element["excerptEnd"])
+
+        root = _from_xml(F.array_join(F.transform(source["pieces"], numbered), ""), fields)
+        return bind(root, lambda root: F.when(_is_sound(root, text), read(root, excerpt)))
+
+    return bind(F.struct(cut.alias("pieces"), bind(namespaces, _one_per_prefix).alias("namespaces")), parse)
 
 
 def descend(value: Column, path: str) -> Column:
@@ -57,3 +91,56 @@ def descend(value: Column, path: str) -> Column:
     for name in path.split("/"):
         value = value[name]
     return value
+
+
+def _parse_by_level(text: Column, shape: DataType) -> Column:
+    """Read one level of JSON at a time, taking everything below it as text."""
+    if isinstance(shape, ArrayType):
+        entries = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+        return F.transform(entries, lambda entry: _parse_by_level(entry, shape.elementType))
+    if not isinstance(shape, StructType):
+        return text
+    level = F.from_json(text, ", ".join(f"{name} string" for name in shape.names))
+    if not any(isinstance(field.dataType, ArrayType | StructType) for field in shape):
+        return level
+    return bind(
+        level,
+        lambda texts: F.struct(*(_parse_by_level(texts[part.name], part.dataType).alias(part.name) for part in shape)),
+    )
+
+
+def _from_xml(text: Column, fields: str) -> Column:
+    return F.from_xml(text, f"{fields}, {_CORRUPT} string", _XML_OPTIONS)
+
+
+def _is_sound(root: Column, text: Column) -> Column:
+    """Spark stops reading at the end of the root element, so anything after it has to be ruled out separately."""
+
+    def descend_by(depth: Column, tag: Column) -> Column:
+        """The depth starts at 1, outside the root. It drops to 0 as the root ends, and to null at any tag after that."""
+        after = depth + F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return F.when(depth > 0, F.when(after == 1, 0).otherwise(after))
+
+    tags = F.array_remove(F.regexp_extract_all(text, F.lit(rf"{_NO_TAG}|(<(?!!){_REST_OF_TAG})"), 1), "")
+    ends_with_tag = text.rlike(rf"(?s)</[^<>]++>{_EPILOG}")
+    closes_last = ends_with_tag & (F.aggregate(tags, F.lit(1), descend_by) == 0)
+    return root[_CORRUPT].isNull() & (text.rlike(_ROOT_CLOSES_ONCE) | closes_last)
+
+
+def _one_per_prefix(declarations: Column) -> Column:
+    def prefix(declaration: Column) -> Column:
+        return F.regexp_extract(declaration, _NAMESPACE, 1)
+
+    prefixes = F.transform(declarations, prefix)
+    firsts = F.filter(declarations, lambda each, place: F.array_position(prefixes, prefix(each)) == place + 1)
+    return F.transform(firsts, lambda each: F.struct(prefix(each).alias("prefix"), each.alias("declaration")))
+
+
+def _excerpt(pieces: Column, namespaces: Column, start: Column, end: Column) -> Column:
+    start_tag, text = pieces[start], F.array_join(F.slice(pieces, start + 1, F.coalesce(end, start) - start + 1), "")
+    declared = F.regexp_extract_all(start_tag, F.lit(_NAMESPACE), 1)
+    needed = F.filter(
+        namespaces,
+        lambda each: text.contains(F.concat(each["prefix"], F.lit(":"))) & ~F.array_contains(declared, each["prefix"]),
+    )
+    return F.overlay(text, F.array_join(needed["declaration"], ""), F.regexp_instr(start_tag, F.lit(r"[\s/>]")), 0)

@@ -13,16 +13,18 @@ MERCHANT_MARKUP = Decimal("1.15")
 REFUSED_FEE = -1
 
 
-def selling_price(markup: Decimal = MERCHANT_MARKUP) -> Column:
+def selling_price(box_markup: Decimal = MERCHANT_MARKUP, no_box_markup: Decimal = MERCHANT_MARKUP) -> Column:
     """The price to ask, from the columns ``comp_price``, ``lowest_fba`` and ``lowest_merch``.
 
     It is the least of the buy box, the lowest marketplace-shipped offer and the marked-up lowest merchant
     offer, to the cent with ties going to the even cent. Zero means that there is no such offer. Without
-    a merchant offer, a marketplace-shipped offer sets the price even if the buy box is lower.
+    a merchant offer, a marketplace-shipped offer sets the price even if the buy box is lower. The two
+    markups are the factors for listings with and without a buy box.
     """
     buy_box, shipped, merchant = (
         F.when(F.col(name) != 0, F.col(name)) for name in ("comp_price", "lowest_fba", "lowest_merch")
     )
+    markup = F.when(buy_box.isNull(), no_box_markup).otherwise(box_markup)
     price = F.when(merchant.isNull(), F.coalesce(shipped, buy_box)).otherwise(
         F.least(buy_box, shipped, merchant * markup)
     )

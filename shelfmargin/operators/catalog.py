@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.arrays import or_empty
 from shelfmargin.functions.items import is_available, is_numeric, padded_upc, upc_defect
 from shelfmargin.functions.values import integer
-from shelfmargin.operators.joins import flag_keys, select_by_keys
 from shelfmargin.operators.merge import incoming, latest, upsert
 from shelfmargin.operators.ordering import with_previous
 from shelfmargin.schemas import MONEY, SEEN
@@ -82,19 +81,6 @@ def flag_duplicate_upcs(items: DataFrame) -> DataFrame:
     return items.join(sole, "wm_id", "left").withColumn("dup", shared).drop("_sole")
 
 
-def affected_items(items: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The ids of the sighted items, and of all others that ``flag_duplicate_upcs`` must see to flag them right.
-
-    Those are the other holders of a barcode that a sighted item had or gets. Two per barcode are enough:
-    where there are more, all of them are duplicates both before and after.
-    """
-    holders = flag_keys(items.select("wm_id", "upc"), sightings, "wm_id", "sighted")
-    barcodes = holders.where("sighted").select("upc").union(sightings.select("upc"))
-    others = select_by_keys(holders.where(~F.col("sighted")), barcodes, "upc")
-    witnesses = others.groupBy("upc").agg(F.array(F.min("wm_id"), F.max("wm_id")).alias("ids"))
-    return sightings.select("wm_id").union(witnesses.select(F.explode("ids")))
-
-
 def stalest_items(items: DataFrame, count: int) -> DataFrame:
     """The ``count`` items fetched longest ago, numbered from 1. Those never fetched come last."""
     order = [F.col("fetched").asc_nulls_last(), "wm_id"]

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
-from shelfmargin.operators.merge import apply_updates, incoming
+from shelfmargin.operators.merge import apply_updates, incoming, is_news
 from shelfmargin.operators.ordering import with_position, with_total_before
-from shelfmargin.operators.usage import DAILY_CALL_LIMIT
+from shelfmargin.operators.usage import DAILY_CALL_LIMIT, bucket_totals
 from shelfmargin.sources.responses import NO_BODY, UNKNOWN_CATEGORY, ZERO_TOTAL
 
 PAGE_SIZE = 25
@@ -69,16 +69,31 @@ def crawl_outcomes(attempts: DataFrame) -> DataFrame:
 
 
 def record_crawl_status(taxonomy: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Give each category the status of its last crawl, and the time and total of its last conclusive one."""
+    """Give each category the status of its last crawl, and the time and total of its last conclusive one.
+
+    The taxonomy remembers which crawls those were, so only new or changed crawls need to be given.
+    """
     order = F.struct("finished", "crawl_id")
     conclusive = F.when(F.col("total") != UNKNOWN_TOTAL, order)
     outcomes = crawls.groupBy(F.col("category_id").alias("full_id")).agg(
+        F.max(order).alias("status_from"),
         F.max_by("status", order).alias("success"),
+        F.max(conclusive).alias("total_from"),
         F.max_by("finished", conclusive).alias("last_searched"),
         F.max_by("total", conclusive).alias("num_items"),
     )
-    if_known = {name: F.coalesce(incoming(name), name) for name in ("last_searched", "num_items")}
-    return apply_updates(taxonomy, outcomes, "full_id", ["success"], computed=if_known)
+    groups = {"status_from": ["success"], "total_from": ["last_searched", "num_items"]}
+    newest = {
+        name: F.when(incoming(origin).isNotNull() & is_news(origin), incoming(name)).otherwise(F.col(name))
+        for origin, names in groups.items()
+        for name in (origin, *names)
+    }
+    return apply_updates(taxonomy, outcomes, "full_id", computed=newest)
+
+
+def billed_calls(crawls: DataFrame) -> DataFrame:
+    """The five-minute totals of the crawls' billable calls, each crawl counting when it finished."""
+    return bucket_totals(crawls.select(F.col("finished").alias("ts"), F.col("billable_calls").alias("num_queries")))
 
 
 def categories_due(taxonomy: DataFrame, as_of: datetime, rest: timedelta = EMPTY_CATEGORY_REST) -> DataFrame:

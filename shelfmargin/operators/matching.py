@@ -1,13 +1,14 @@
 """Matching retailer items to marketplace listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.documents import render_xml
 from shelfmargin.functions.items import is_available
 from shelfmargin.functions.values import flag
 from shelfmargin.operators.joins import lookup
-from shelfmargin.operators.merge import upsert
+from shelfmargin.operators.merge import incoming, upsert
+from shelfmargin.operators.quotes import later_ranks
+from shelfmargin.sources.bodies import PRODUCT_DETAILS
 from shelfmargin.sources.marketplace import match_products
 
 ACCEPTED = "accepted"
@@ -22,8 +23,8 @@ def route_matches(products: DataFrame) -> DataFrame:
     return products.withColumn("route", F.when(certain, ACCEPTED).otherwise(AMBIGUOUS))
 
 
-def matches_on_route(decoded: DataFrame, route: str) -> DataFrame:
-    return route_matches(match_products(decoded)).where(F.col("route") == route)
+def on_route(products: DataFrame, route: str) -> DataFrame:
+    return products.where(F.col("route") == route)
 
 
 def attach_source(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -39,27 +40,28 @@ def attach_source(products: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(products.withColumnRenamed("wm_id", "requested_item"), sources, "requested_item")
 
 
-def upsert_listings(listings: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Insert accepted matches. A known listing takes the new cost, flags and ranks, but stays with its item."""
-    matches = accepted.withColumnsRenamed({"title": "az_name", "brand": "az_brand"})
-    return upsert(listings, matches, "asin", REFRESHED_BY_MATCH, order="seen")
+def upsert_listings(listings: DataFrame, accepted: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """Insert accepted matches. A known listing takes the new cost, flags and ranks, but stays with its item.
 
-
-def as_candidates(ambiguous: DataFrame) -> DataFrame:
-    """The ambiguous matches that have a source item, with their key and their details as XML."""
-    columns = {
-        "unique_id": F.concat(F.col("wm_id").cast("string"), "asin"),
-        "item_attribs": render_xml(F.col("product.AttributeSets.ItemAttributes"), "ItemAttributes"),
-        "relationships": render_xml(F.col("product.Relationships"), "Relationships"),
-        "sales_ranks": render_xml(F.col("product.SalesRankings"), "SalesRankings"),
-    }
-    return ambiguous.where(F.col("wm_id").isNotNull()).withColumns(columns)
+    With ``keep_newer``, a match undoes nothing that a later response has set.
+    """
+    matches = accepted.select(
+        *("asin", "seen", "wm_id", "wm_name", "upc", *REFRESHED_BY_MATCH),
+        F.col("title").alias("az_name"),
+        F.col("brand").alias("az_brand"),
+        _match_seen(),
+    )
+    rules = {"computed": later_ranks("match_seen", "buy_box_seen"), "only_if": _is_unapplied()} if keep_newer else {}
+    return upsert(listings, matches, "asin", [*REFRESHED_BY_MATCH, "match_seen"], order="seen", **rules)
 
 
-def upsert_candidates(candidates: DataFrame, found: DataFrame) -> DataFrame:
-    """Hold the rows of ``as_candidates`` for review. A known candidate keeps its verdict."""
-    refreshed = ["upc", "wm_name", "wm_price", "wm_model", "wm_brand", "item_attribs", "relationships", "sales_ranks"]
-    return upsert(candidates, found, "unique_id", refreshed, order="seen")
+def upsert_candidates(candidates: DataFrame, ambiguous: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """Hold the ambiguous matches that have a source item for review. A known candidate keeps its verdict."""
+    refreshed = ["upc", "wm_name", "wm_price", "wm_model", "wm_brand", *PRODUCT_DETAILS]
+    unique_id = F.concat(F.col("wm_id").cast("string"), "asin").alias("unique_id")
+    found = ambiguous.where(F.isnotnull("wm_id")).select(unique_id, "wm_id", "asin", "seen", *refreshed, _match_seen())
+    only_if = _is_unapplied() if keep_newer else None
+    return upsert(candidates, found, "unique_id", [*refreshed, "match_seen"], order="seen", only_if=only_if)
 
 
 def match_attempts(decoded: DataFrame) -> DataFrame:
@@ -71,3 +73,12 @@ def match_attempts(decoded: DataFrame) -> DataFrame:
 def match_times(accepted: DataFrame) -> DataFrame:
     """The ``match_to_az`` stamp of each accepted ASIN."""
     return accepted.groupBy("asin").agg(F.max("fetched").alias("match_to_az"))
+
+
+def _match_seen() -> Column:
+    return F.col("seen").dropFields("product_pos").alias("match_seen")
+
+
+def _is_unapplied() -> Column:
+    """A match that is delivered again must not copy the item's newer price, so an equal ``seen`` is not enough."""
+    return F.isnull("match_seen") | (incoming("match_seen") > F.col("match_seen"))

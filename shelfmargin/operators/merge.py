@@ -14,6 +14,11 @@ def incoming(name: str) -> Column:
     return F.col(f"_incoming_{name}")
 
 
+def is_news(seen: str) -> Column:
+    """Whether the change is at least as recent as the stored value, by a column that tells when each was seen."""
+    return F.isnull(seen) | (incoming(seen) >= F.col(seen))
+
+
 def latest(rows: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
     """Per key, the whole row with the greatest ``order``.
 
@@ -56,8 +61,9 @@ def upsert(
     *,
     order: str | None = None,
     computed: Mapping[str, Column] | None = None,
+    only_if: Column | None = None,
 ) -> DataFrame:
-    """Like ``apply_updates``, but insert unknown keys.
+    """Like ``apply_updates``, but insert unknown keys, whatever ``only_if`` says.
 
     The remaining columns of the changes are set on insert only. With ``order``, a key may repeat and the
     result is that of applying the changes one by one: the first inserts and the last updates.
@@ -67,6 +73,8 @@ def upsert(
     if order:
         changes = _first_and_last(changes, key, order, insert_only)
     joined = target.withColumn("_stored", F.lit(True)).join(_mark_incoming(changes, key), key, "full")
+    if only_if is not None:
+        joined = joined.withColumn("_changed", F.col("_changed") & (F.isnull("_stored") | only_if))
     return _merged(joined, target.columns, columns, computed, insert_only)
 
 

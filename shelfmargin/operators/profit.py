@@ -20,7 +20,10 @@ _SHORTLIST_COLUMNS = ("az_name", "az_brand", "wm_id", "wm_price", "my_price", "f
 
 
 def transfer_source_fields(listings: DataFrame, items: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
-    """Copy the price, stock and shipping state of each item, or only those in ``item_ids``, to its listings."""
+    """Copy the price, stock and shipping state of each item, or only those in ``item_ids``, to its listings.
+
+    Their ``net`` follows the new cost.
+    """
     copied = {
         "wm_price": F.col("price"),
         "free_ship": flag(F.col("free_ship")),
@@ -30,12 +33,19 @@ def transfer_source_fields(listings: DataFrame, items: DataFrame, item_ids: Data
     joined = lookup(listings, select_by_keys(items.select("wm_id", source), item_ids, "wm_id"), "wm_id")
     unknown = F.col("source").isNull()
     values = {name: F.when(unknown, F.col(name)).otherwise(F.col(f"source.{name}")) for name in copied}
-    return joined.withColumns(values).select(*listings.columns)
+    net = F.when(unknown, F.col("net")).otherwise(unit_profit())
+    return joined.withColumns(values).withColumn("net", net).select(*listings.columns)
 
 
-def target_price(listings: DataFrame, asins: DataFrame | None = None, markup: Decimal = MERCHANT_MARKUP) -> DataFrame:
+def target_price(
+    listings: DataFrame,
+    asins: DataFrame | None = None,
+    box_markup: Decimal = MERCHANT_MARKUP,
+    no_box_markup: Decimal = MERCHANT_MARKUP,
+) -> DataFrame:
     """Set ``my_price`` from the competing prices. A listing without any keeps its price."""
-    return recompute(listings, {"my_price": F.coalesce(selling_price(markup), "my_price")}, asins, "asin")
+    price = F.coalesce(selling_price(box_markup, no_box_markup), "my_price")
+    return recompute(listings, {"my_price": price}, asins, "asin")
 
 
 def net_profit(listings: DataFrame, asins: DataFrame | None = None) -> DataFrame:

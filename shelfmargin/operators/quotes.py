@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.merge import apply_updates, incoming, latest, mark_chosen
+from shelfmargin.operators.merge import apply_updates, incoming, is_news, latest, mark_chosen
 from shelfmargin.sources import marketplace
 from shelfmargin.sources.responses import succeeded
 
@@ -40,20 +40,25 @@ def apply_quotes(
 ) -> DataFrame:
     """Overwrite each listing, or only those in ``asins``, with its ``latest_results``.
 
-    With ``keep_newer`` a result that is older than the one already applied is ignored, which makes the
-    outcome independent of how the responses are split into loads.
+    With ``keep_newer`` a result that is older than the one already applied is ignored, and so are ranks that are
+    older than those of a match. That makes the outcome independent of how the responses are split into loads.
     """
     rows = mark_chosen(listings, asins, "asin")
     for quote, found in results.items():
-        seen, applies = f"{quote.kind}_seen", F.col("_chosen")
+        seen, applies, computed = f"{quote.kind}_seen", F.col("_chosen"), {}
         if keep_newer:
-            applies &= F.isnull(seen) | (incoming(seen) > F.col(seen))
-        rows = apply_updates(
-            rows, found.withColumnRenamed("seen", seen), "asin", [*quote.columns, seen], only_if=applies
-        )
+            applies &= is_news(seen)
+            computed = later_ranks(seen, "match_seen") if "ranks" in quote.columns else {}
+        changes = found.withColumnRenamed("seen", seen)
+        rows = apply_updates(rows, changes, "asin", [*quote.columns, seen], computed=computed, only_if=applies)
     return rows.drop("_chosen")
 
 
+def later_ranks(incoming_seen: str, stored_seen: str) -> dict[str, Column]:
+    """Matches and buy-box quotes both bring ranks. This keeps the stored ones if the other kind brought them later."""
+    return {"ranks": F.when(F.col(stored_seen) > incoming(incoming_seen), F.col("ranks")).otherwise(incoming("ranks"))}
+
+
 def quote_times(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFrame:
     """Per ASIN and stage, the last good call that asked about it. Getting no result is an answer too."""
     calls = succeeded(decoded, *(quote.kind for quote in quotes))

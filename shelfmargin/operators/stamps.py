@@ -15,15 +15,16 @@ from shelfmargin.schemas import STAGES
 _SKETCH_BITS = 14
 
 
-def record_stamps(stamps: DataFrame, times: DataFrame) -> DataFrame:
+def record_stamps(stamps: DataFrame, times: DataFrame, keep_newer: bool = False) -> DataFrame:
     """Upsert ``times``, which has one row per ``asin`` and a column for each stage it reports on.
 
-    A time overwrites the stamp even if it is older. A null leaves the stamp as it is.
+    A time overwrites the stamp even if it is older, unless ``keep_newer`` is set. A null leaves the stamp as it is.
     """
     stages = [name for name in times.columns if name != "asin"]
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {sorted(unknown)}")
-    return upsert(stamps, times, "asin", computed={stage: F.coalesce(incoming(stage), stage) for stage in stages})
+    choose = F.greatest if keep_newer else F.coalesce
+    return upsert(stamps, times, "asin", computed={stage: choose(incoming(stage), stage) for stage in stages})
 
 
 def combined_times(*times: DataFrame) -> DataFrame:

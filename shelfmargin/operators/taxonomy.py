@@ -3,25 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.merge import upsert
+from shelfmargin.operators.merge import is_news, upsert
+from shelfmargin.schemas import SEEN
 from shelfmargin.sources.responses import succeeded
 from shelfmargin.sources.retailer import taxonomy_leaves
 
 NAMES = ("dept_name", "cat_name", "subcat_name")
 
 
-def sync_taxonomy(taxonomy: DataFrame, decoded: DataFrame) -> DataFrame:
+def sync_taxonomy(taxonomy: DataFrame, decoded: DataFrame, keep_newer: bool = False) -> DataFrame:
     """Apply the good snapshots in order: add new leaves, rename known ones and deactivate vanished ones.
 
     Each leaf is marked with the id of the last snapshot that held it, and is ``active`` if that is the
-    newest snapshot. Rows that no snapshot ever marked were entered by hand and keep their flag.
+    newest snapshot. Rows that no snapshot ever marked were entered by hand and keep their flag. With
+    ``keep_newer`` the snapshots of earlier loads count too, so that one which lands late undoes nothing.
     """
+    place = F.col("seen").dropFields("cat_pos", "subcat_pos")
     sightings = taxonomy_leaves(decoded).withColumns(
-        {"update_uuid": _snapshot_id(), "birthdate": F.col("fetched").cast("date")}
+        {"update_uuid": _snapshot_id("seen"), "birthdate": F.col("fetched").cast("date"), "names_seen": place}
     )
-    newest = succeeded(decoded, "taxonomy").select(F.max_by(_snapshot_id(), F.struct("fetched", "response_id")))
-    merged = upsert(taxonomy, sightings, "full_id", [*NAMES, "update_uuid"], order="seen")
-    return merged.withColumn("active", F.coalesce(F.col("update_uuid") == newest.scalar(), "active"))
+    only_if = is_news("names_seen") if keep_newer else None
+    marks = [*NAMES, "update_uuid", "names_seen"]
+    merged = upsert(taxonomy, sightings, "full_id", marks, order="seen", only_if=only_if)
+
+    snapshots = succeeded(decoded, "taxonomy").select(F.struct("fetched", "response_id", F.lit(0)).cast(SEEN))
+    if keep_newer:
+        snapshots = snapshots.union(taxonomy.select("active_seen"))
+    newest = snapshots.toDF("seen").select(F.max("seen")).scalar()
+    judged = merged.withColumn("active_seen", F.coalesce(newest, "active_seen"))
+    return judged.withColumn("active", F.coalesce(F.col("update_uuid") == _snapshot_id("active_seen"), "active"))
 
 
 def mirror_taxonomy(mirror: DataFrame, before: DataFrame, after: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -43,5 +53,5 @@ def mirror_taxonomy(mirror: DataFrame, before: DataFrame, after: DataFrame, deco
     return upsert(mirror, first_known, "full_id", ["active"])
 
 
-def _snapshot_id() -> Column:
-    return F.format_string("snapshot-%d", "response_id")
+def _snapshot_id(seen: str) -> Column:
+    return F.concat(F.lit("snapshot-"), F.col(seen)["response_id"])

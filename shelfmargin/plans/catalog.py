@@ -5,51 +5,45 @@ from pyspark.sql import functions as F
 
 from shelfmargin.operators import catalog, crawls, taxonomy
 from shelfmargin.operators.joins import select_by_keys
-from shelfmargin.operators.usage import bucket_totals
+from shelfmargin.operators.usage import add_usage
 from shelfmargin.plans.intake import take_responses, take_verdicts
 from shelfmargin.sources.retailer import lookup_items, search_items
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None, incremental: bool = False) -> None:
+def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None, keep_newer: bool = False) -> None:
     """Merge category and keyword search pages into the catalogue, and flag shared barcodes.
 
-    Items without an id or a usable barcode are quarantined. An ``incremental`` load is one of a series: it
-    ignores sightings older than what is stored, and revisits only the flags that it can have changed.
+    Items without an id or a usable barcode are quarantined. With ``keep_newer``, sightings that are older than
+    what is stored are ignored.
     """
     found = catalog.clean_upcs(search_items(decoded or take_responses(warehouse, "search")))
     is_rejected = F.col("reject_reason").isNotNull()
     warehouse.log("rejected_items", found.where(is_rejected).withColumnRenamed("reject_reason", "reason"))
-    sightings = warehouse.keep(catalog.latest_sightings(found.where(~is_rejected)))
-    warehouse.update(
-        "retail_items",
-        catalog.affected_items(warehouse.read("retail_items"), sightings) if incremental else None,
-        lambda items: catalog.flag_duplicate_upcs(catalog.upsert_items(items, sightings, keep_newer=incremental)),
-    )
+    _merge_sightings(warehouse, catalog.latest_sightings(found.where(~is_rejected)), keep_newer)
 
 
 def load_lookups(warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None) -> None:
     """Merge items fetched by id, or only those in ``item_ids``, into the catalogue with their barcodes as sent."""
     sightings = catalog.latest_sightings(lookup_items(decoded or take_responses(warehouse, "lookup")))
-    chosen = select_by_keys(sightings, item_ids, "wm_id")
-    warehouse.update("retail_items", chosen, lambda items: catalog.upsert_items(items, chosen))
+    _merge_sightings(warehouse, select_by_keys(sightings, item_ids, "wm_id"))
 
 
 def purge_bad_upcs(warehouse: Warehouse) -> None:
     """Drop the items whose barcode is not numeric from the catalogue."""
-    warehouse.replace("retail_items", catalog.purge_bad_upcs(warehouse.read("retail_items")))
+    warehouse.update("retail_items", catalog.purge_bad_upcs)
 
 
 def flag_duplicate_upcs(warehouse: Warehouse) -> None:
     """Flag every item of the catalogue that shares its barcode."""
-    warehouse.replace("retail_items", catalog.flag_duplicate_upcs(warehouse.read("retail_items")))
+    warehouse.update("retail_items", catalog.flag_duplicate_upcs)
 
 
-def sync_taxonomy(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
+def sync_taxonomy(warehouse: Warehouse, decoded: DataFrame | None = None, keep_newer: bool = False) -> None:
     """Merge snapshots of the category tree into ``taxonomy`` and its mirror of first-seen names."""
     decoded = decoded or take_responses(warehouse, "taxonomy")
     before = warehouse.read("taxonomy")
-    after = taxonomy.sync_taxonomy(before, decoded)
+    after = taxonomy.sync_taxonomy(before, decoded, keep_newer)
     warehouse.replace("taxonomy", after)
     warehouse.replace(
         "taxonomy_static", taxonomy.mirror_taxonomy(warehouse.read("taxonomy_static"), before, after, decoded)
@@ -59,11 +53,30 @@ def sync_taxonomy(warehouse: Warehouse, decoded: DataFrame | None = None) -> Non
 def record_crawls(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
     """Write each category's latest crawl outcome to the taxonomy, and all crawls' billable calls to ``crawl_usage``.
 
-    Attempts are logged and outcomes derived from the log, because a crawl may land over several loads.
+    A crawl may land over several loads. So attempts are logged, and each crawl of this load is judged anew together
+    with its earlier attempts.
     """
-    attempts = crawls.crawl_attempts(decoded or take_verdicts(warehouse, "search"))
-    warehouse.log("crawl_attempts", attempts)
-    outcomes = crawls.crawl_outcomes(warehouse.read("crawl_attempts"))
-    warehouse.replace("taxonomy", crawls.record_crawl_status(warehouse.read("taxonomy"), outcomes))
-    calls = outcomes.select(F.col("finished").alias("ts"), F.col("billable_calls").alias("num_queries"))
-    warehouse.replace("crawl_usage", bucket_totals(calls))
+    attempts = crawls.crawl_attempts(decoded or take_verdicts(warehouse, "search")).distinct()
+    earlier = _logged_attempts(warehouse, attempts)
+    new = attempts.join(earlier, "response_id", "left_anti")
+    warehouse.append("crawl_attempts", new.sortWithinPartitions("crawl_id"))
+
+    outcomes = crawls.crawl_outcomes(earlier.unionByName(new))
+    warehouse.update("taxonomy", lambda stored: crawls.record_crawl_status(stored, outcomes))
+    withdrawn = crawls.billed_calls(crawls.crawl_outcomes(earlier)).withColumn("num_queries", -F.col("num_queries"))
+    usage = add_usage(warehouse.read("crawl_usage"), crawls.billed_calls(outcomes).unionByName(withdrawn))
+    warehouse.replace("crawl_usage", usage.where(F.col("num_queries") != 0))
+
+
+def _merge_sightings(warehouse: Warehouse, sightings: DataFrame, keep_newer: bool = False) -> None:
+    merged = catalog.upsert_items(warehouse.read("retail_items"), warehouse.keep(sightings), keep_newer)
+    warehouse.replace("retail_items", catalog.flag_duplicate_upcs(merged))
+
+
+def _logged_attempts(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
+    """What the log has of the same crawls. Where crawl ids rise with time, their range skips all older files."""
+    log = warehouse.read("crawl_attempts")
+    if warehouse.is_new("crawl_attempts"):
+        return log
+    lowest, highest = attempts.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+    return warehouse.keep(select_by_keys(log.where(F.col("crawl_id").between(lowest, highest)), attempts, "crawl_id"))

@@ -1,15 +1,12 @@
 """The discovery pass: from landed responses to matched, priced and ranked listings, and the work left open."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.times import moment
 from shelfmargin.operators import crawls, matching, worklists
-from shelfmargin.operators.joins import all_keys
-from shelfmargin.operators.profit import appraise
 from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_results, quote_times
 from shelfmargin.operators.stamps import combined_times, source_times
 from shelfmargin.operators.usage import calls_used
@@ -18,99 +15,61 @@ from shelfmargin.sources.responses import decode, failed
 from shelfmargin.sources.warehouse import Warehouse
 
 KINDS = ("taxonomy", "search", "match", *QUOTE_KINDS)
+_DECODED = "decoded_responses"
 
 
 def discovery_cycle(spark: SparkSession, source: str, target: str, as_of: datetime) -> Warehouse:
-    """Run one pass over the responses in ``source``, writing to ``target``. Call it again to resume after a stop."""
-    with Warehouse(spark, source, target) as warehouse:
-        discover(warehouse, as_of)
-    return warehouse
-
+    """Run one pass over the responses in ``source``, writing to ``target``. Call it again to resume after a stop.
 
-def discover(warehouse: Warehouse, as_of: datetime, run_id: str | None = None, incremental: bool = False) -> None:
-    """Run one discovery pass, from landed responses to priced listings and new work lists.
+    Each step is committed under ``as_of``, and a later attempt goes on after the last committed step. The first
+    stores the decoded responses in folders by kind, so a resumed run parses nothing again and works on the same input
+    even if more has landed since. The last lets go of them.
+    """
 
-    Each step is committed under ``run_id``, by default ``as_of``, and a later attempt at the same run goes
-    on after the last committed step. The first step stores the decoded responses, so a resumed run parses
-    nothing again and works on the same input even if more has landed since.
+    def finish(warehouse: Warehouse) -> None:
+        write_work_lists(warehouse, as_of)
+        warehouse.update(_DECODED, lambda decoded: decoded.limit(0))
 
-    An ``incremental`` pass follows an earlier one. It revisits only the items and listings that its
-    responses touch, and a late search page or quote does not undo a newer one.
-    """
     steps = {
-        "decode": _decode_responses,
-        "catalog": partial(_load_retailer_data, incremental=incremental),
-        "listings": partial(_load_marketplace_data, incremental=incremental),
-        "work_lists": partial(_write_work_lists, as_of=as_of),
+        "decode": lambda tables: tables.replace(_DECODED, decode(tables.read("responses"), *KINDS), ["kind"]),
+        "catalog": lambda tables: load_retailer_data(tables, tables.read(_DECODED)),
+        "listings": lambda tables: load_marketplace_data(tables, tables.read(_DECODED)),
+        "work_lists": finish,
     }
-    for name, step in steps.items():
-        warehouse.run_once(f"discovery/{name}", run_id or as_of.isoformat(), step)
-
+    with Warehouse(spark, source, target) as warehouse:
+        for name, step in steps.items():
+            warehouse.run_once(f"discovery/{name}", as_of.isoformat(), step)
+        warehouse.remove_superseded(_DECODED)
+    return warehouse
 
-def track_open_work(warehouse: Warehouse, as_of: datetime, run_id: str) -> None:
-    """Compare the work lists with those of the pass before.
 
-    ``open_work`` tells since when each entry has been waiting, and ``discovery_passes`` gains one row per
-    list that counts what this pass worked off and what fell due.
-    """
-    lists = [
-        warehouse.read("due_pages").where(F.col("start_index") == 1).select(F.lit("categories"), "full_id"),
-        warehouse.read("due_matches").select(F.lit("match_to_az"), F.col("wm_id").cast("string")),
-        warehouse.read("due_prices").select("stage", "asin"),
-        warehouse.read("due_fees").select(F.lit("az_fees"), "asin"),
-    ]
-    now_open = reduce(DataFrame.union, lists).toDF("work_list", "work_key").withColumn("as_of", moment(as_of))
-    entries = warehouse.read("open_work").join(now_open, ["work_list", "work_key"], "full")
-    was_open, is_open = F.col("due_since").isNotNull(), F.col("as_of").isNotNull()
-    progress = entries.groupBy("work_list").agg(
-        F.count_if(was_open).alias("open_before"),
-        F.count_if(~is_open).alias("worked_off"),
-        F.count_if(~was_open).alias("newly_due"),
-        F.count_if(is_open).alias("open_after"),
-    )
-    warehouse.append("discovery_passes", progress.withColumns({"run_id": F.lit(run_id), "as_of": moment(as_of)}))
-    waiting = entries.where(is_open).select(
-        "work_list", "work_key", F.coalesce("due_since", "as_of").alias("due_since")
-    )
-    warehouse.replace("open_work", waiting)
-
-
-def _decode_responses(warehouse: Warehouse) -> None:
-    warehouse.replace("decoded_responses", decode(warehouse.read("responses"), *KINDS))
-
-
-def _load_retailer_data(warehouse: Warehouse, incremental: bool) -> None:
-    decoded = warehouse.read("decoded_responses")
+def load_retailer_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
+    """Bring the taxonomy and the catalogue up to date. With ``keep_newer``, late responses undo nothing."""
     warehouse.log("failed_responses", failed(decoded))
-    catalog.sync_taxonomy(warehouse, decoded)
+    catalog.sync_taxonomy(warehouse, decoded, keep_newer)
     catalog.record_crawls(warehouse, decoded)
-    catalog.load_search_pages(warehouse, decoded, incremental)
-    listings.mark_matched(warehouse, decoded)
-
-
-def _load_marketplace_data(warehouse: Warehouse, incremental: bool) -> None:
-    decoded, items = warehouse.read("decoded_responses"), warehouse.read("retail_items")
-    accepted, results = matching.matches_on_route(decoded, matching.ACCEPTED), latest_results(decoded)
+    catalog.load_search_pages(warehouse, decoded, keep_newer)
+    listings.mark_matched(warehouse, decoded, keep_newer=keep_newer)
 
-    def match_and_price(stored: DataFrame) -> DataFrame:
-        matched = matching.upsert_listings(stored, matching.attach_source(accepted, items))
-        return appraise(apply_quotes(matched, results, keep_newer=incremental), warehouse.read("departments"))
 
-    touched = all_keys("asin", accepted, *results.values()) if incremental else None
-    warehouse.update("listings", touched, match_and_price)
-    listings.hold_ambiguous_matches(warehouse, decoded)
-    warehouse.settle()
+def load_marketplace_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
+    """Match, price, appraise and stamp the listings. With ``keep_newer``, late responses undo nothing."""
+    products = listings.matched_products(warehouse, decoded)
+    accepted = matching.on_route(products, matching.ACCEPTED)
+    matched = matching.upsert_listings(warehouse.read("listings"), accepted, keep_newer)
+    warehouse.replace("listings", apply_quotes(matched, latest_results(decoded), keep_newer=keep_newer))
+    listings.appraise(warehouse)
+    listings.hold_ambiguous_matches(warehouse, products, keep_newer)
 
-    fetched = source_times(warehouse.read("listings"), items)
-    if incremental:
-        fetched = fetched.join(warehouse.read("listing_stamps"), ["asin", "wm_data"], "left_anti")
-    listings.stamp(warehouse, combined_times(fetched, matching.match_times(accepted), quote_times(decoded)))
+    fetched = source_times(matched, warehouse.read("retail_items"))
+    listings.stamp(warehouse, combined_times(fetched, matching.match_times(accepted), quote_times(decoded)), keep_newer)
 
 
-def _write_work_lists(warehouse: Warehouse, as_of: datetime) -> None:
+def write_work_lists(warehouse: Warehouse, as_of: datetime, other_usage: Sequence[DataFrame] = ()) -> None:
     items, listed, stamps = map(warehouse.read, ("retail_items", "listings", "listing_stamps"))
     # The batch totals, the live totals and the landed crawls count the same calls, and any of them may lag.
-    used = F.greatest(*(calls_used(warehouse.read(name), as_of) for name in ("usage", "live_usage", "crawl_usage")))
+    totals = [*map(warehouse.read, ("usage", "live_usage", "crawl_usage")), *other_usage]
+    used = F.greatest(*(calls_used(usage, as_of) for usage in totals))
     warehouse.replace("due_pages", crawls.crawl_page_plan(warehouse.read("taxonomy"), as_of, used))
     warehouse.replace("due_matches", worklists.items_due_for_match(items, as_of))
     warehouse.replace("due_prices", worklists.pricing_due(listed, stamps, items, as_of))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.sources.bodies import RETAILER_KINDS
-from shelfmargin.sources.responses import classify_responses, decode, failed, verdicts
+from shelfmargin.sources.responses import classify_responses, decode, failed, first_deliveries, verdicts
 from shelfmargin.sources.sheets import Sheet, read_sheet, screen_uploads
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -40,12 +40,20 @@ def take_uploads(
 def archive_responses(warehouse: Warehouse) -> None:
     """Add each response not archived yet to ``response_archive``, in folders by kind and outcome.
 
-    The outcome is ``ok``, the failure code of a retailer response, or ``failed``.
+    The outcome is ``ok``, the failure code of a retailer response, or ``failed``. Bodies go straight from the scan
+    to the writer.
     """
-    new = classify_responses(warehouse.unseen("response_archive", warehouse.read("responses")))
-    code = F.col("error_code")
+    landed, code = warehouse.read("responses"), F.col("error_code")
     outcome = F.when(code.isNull(), "ok").when(F.col("kind").isin(*RETAILER_KINDS), code).otherwise("failed")
-    warehouse.append("response_archive", new.withColumn("outcome", outcome), partition_by=["kind", "outcome"])
+    for new in first_deliveries(landed, known=warehouse.logged_keys("archived_ids", landed)):
+        warehouse.append("archived_ids", new)
+        warehouse.append("response_archive", classify_responses(new).withColumn("outcome", outcome))
+        warehouse.settle()
+
+
+def compact_table(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a log that many loads have added to as one folder, which is quicker to list and to read."""
+    warehouse.update(table, lambda rows: rows)
 
 
 def _keep_and_quarantine(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:

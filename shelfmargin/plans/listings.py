@@ -1,78 +1,103 @@
-"""Jobs that maintain the listings: matching, quotes, derived prices and stamps."""
+"""Jobs that maintain the listings: matching, quotes, derived prices and stamps.
+
+A job that changes what ``net``, ``dept`` or ``salesrank`` is derived from brings that column up to date as well.
+"""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.pricing import MERCHANT_MARKUP
 from shelfmargin.operators import matching, profit, stamps
-from shelfmargin.operators.joins import all_keys, select_by_keys
-from shelfmargin.operators.merge import apply_updates
-from shelfmargin.operators.quotes import QUOTES, Quote, apply_quotes, latest_results, quote_times
+from shelfmargin.operators.joins import select_by_keys
+from shelfmargin.operators.merge import apply_updates, is_news
+from shelfmargin.operators.quotes import BUY_BOX, QUOTES, Quote, apply_quotes, latest_results, quote_times
 from shelfmargin.plans.intake import take_responses
+from shelfmargin.sources.marketplace import match_products
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def stamp(warehouse: Warehouse, times: DataFrame) -> None:
-    warehouse.update("listing_stamps", times, lambda stored: stamps.record_stamps(stored, times))
+def stamp(warehouse: Warehouse, times: DataFrame, keep_newer: bool = False) -> None:
+    warehouse.update("listing_stamps", lambda stored: stamps.record_stamps(stored, times, keep_newer))
 
 
-def mark_matched(warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None) -> None:
+def mark_matched(
+    warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None, keep_newer: bool = False
+) -> None:
     attempts = select_by_keys(matching.match_attempts(decoded), item_ids, "wm_id")
-    warehouse.update("retail_items", attempts, lambda items: apply_updates(items, attempts, "wm_id", ["last_matched"]))
+    only_if = is_news("last_matched") if keep_newer else None
+    warehouse.update(
+        "retail_items", lambda items: apply_updates(items, attempts, "wm_id", ["last_matched"], only_if=only_if)
+    )
+
+
+def matched_products(warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
+    """The products that the match calls found, for all items or those in ``item_ids``, with their route and item."""
+    products = select_by_keys(matching.route_matches(match_products(decoded)), item_ids, "wm_id")
+    return warehouse.keep(matching.attach_source(products, warehouse.read("retail_items")))
 
 
 def match_listings(warehouse: Warehouse) -> None:
     """Upsert and stamp the unambiguous matches, and note when each item was sent for matching."""
     decoded = take_responses(warehouse, "match")
-    accepted = matching.matches_on_route(decoded, matching.ACCEPTED)
-    sourced = matching.attach_source(accepted, warehouse.read("retail_items"))
-    warehouse.update("listings", accepted, lambda listings: matching.upsert_listings(listings, sourced))
+    accepted = matching.on_route(matched_products(warehouse, decoded), matching.ACCEPTED)
+    warehouse.update("listings", lambda listings: matching.upsert_listings(listings, accepted))
+    appraise(warehouse)
     stamp(warehouse, matching.match_times(accepted))
     mark_matched(warehouse, decoded)
 
 
-def hold_ambiguous_matches(
-    warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None
-) -> None:
+def hold_ambiguous_matches(warehouse: Warehouse, products: DataFrame | None = None, keep_newer: bool = False) -> None:
     """Upsert ambiguous matches into ``candidates``, and quarantine those whose item is not in the catalogue."""
-    ambiguous = matching.matches_on_route(decoded or take_responses(warehouse, "match"), matching.AMBIGUOUS)
-    sourced = matching.attach_source(select_by_keys(ambiguous, item_ids, "wm_id"), warehouse.read("retail_items"))
-    found = matching.as_candidates(sourced)
-    warehouse.update("candidates", found, lambda candidates: matching.upsert_candidates(candidates, found))
-    warehouse.log("sourceless_matches", sourced.where(F.col("wm_id").isNull()))
+    products = products or matched_products(warehouse, take_responses(warehouse, "match"))
+    ambiguous = matching.on_route(products, matching.AMBIGUOUS)
+    warehouse.update("candidates", lambda candidates: matching.upsert_candidates(candidates, ambiguous, keep_newer))
+    warehouse.log("sourceless_matches", ambiguous.where(F.col("wm_id").isNull()))
 
 
 def refresh_quotes(warehouse: Warehouse, quotes: Sequence[Quote] = QUOTES, asins: DataFrame | None = None) -> None:
     """Apply the latest price and fee quotes to the listings, and stamp every ASIN that was asked about."""
     decoded = take_responses(warehouse, *(quote.kind for quote in quotes))
-    results = latest_results(decoded, quotes)
-    touched = all_keys("asin", *results.values()) if asins is None else asins
-    warehouse.update("listings", touched, lambda listings: apply_quotes(listings, results, asins))
+    warehouse.update("listings", lambda listings: apply_quotes(listings, latest_results(decoded, quotes), asins))
+    if BUY_BOX in quotes:
+        compute_sales_ranks(warehouse, asins)
+    compute_net_profit(warehouse, asins)
     stamp(warehouse, select_by_keys(quote_times(decoded, quotes), asins, "asin"))
 
 
 def transfer_source_fields(warehouse: Warehouse, item_ids: DataFrame | None = None) -> None:
-    """Copy the catalogue's current prices, stock and shipping state to the listings."""
+    """Copy the catalogue's current prices, stock and shipping state to the listings, and update their profit."""
     items = warehouse.read("retail_items")
-    touched = None if item_ids is None else select_by_keys(warehouse.read("listings"), item_ids, "wm_id")
-    warehouse.update("listings", touched, lambda listings: profit.transfer_source_fields(listings, items, item_ids))
+    warehouse.update("listings", lambda listings: profit.transfer_source_fields(listings, items, item_ids))
 
 
-def set_target_prices(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
-    """Derive the listings' selling prices from their competition."""
-    warehouse.update("listings", asins, lambda listings: profit.target_price(listings, asins))
+def set_target_prices(
+    warehouse: Warehouse,
+    asins: DataFrame | None = None,
+    box_markup: Decimal = MERCHANT_MARKUP,
+    no_box_markup: Decimal = MERCHANT_MARKUP,
+) -> None:
+    """Derive the listings' selling prices from their competition, and update their profit."""
+    warehouse.update("listings", lambda listings: profit.target_price(listings, asins, box_markup, no_box_markup))
+    compute_net_profit(warehouse, asins)
 
 
 def compute_net_profit(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Store the listings' profit per unit."""
-    warehouse.update("listings", asins, lambda listings: profit.net_profit(listings, asins))
+    warehouse.update("listings", lambda listings: profit.net_profit(listings, asins))
 
 
 def compute_sales_ranks(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Store the listings' departments and demand ranks."""
     departments = warehouse.read("departments")
-    warehouse.update("listings", asins, lambda listings: profit.sales_rank_fraction(listings, departments, asins))
+    warehouse.update("listings", lambda listings: profit.sales_rank_fraction(listings, departments, asins))
+
+
+def appraise(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
+    departments = warehouse.read("departments")
+    warehouse.update("listings", lambda listings: profit.appraise(listings, departments, asins))
 
 
 def record_stamp_events(warehouse: Warehouse) -> None:

@@ -69,11 +69,10 @@ def add_items(
         listings.mark_matched(warehouse, decoded, item_ids)
         warehouse.settle()
 
-        listings.hold_ambiguous_matches(warehouse, decoded, item_ids)
-        chosen = select_by_keys(warehouse.read("retail_items"), item_ids, "wm_id")
-        sourced = matching.attach_source(matching.matches_on_route(decoded, matching.ACCEPTED), chosen)
-        accepted = warehouse.keep(sourced.where(F.col("wm_id").isNotNull()).drop("product"))
-        warehouse.update("listings", accepted, lambda stored: matching.upsert_listings(stored, accepted))
+        products = listings.matched_products(warehouse, decoded, item_ids)
+        listings.hold_ambiguous_matches(warehouse, products)
+        accepted = matching.on_route(products, matching.ACCEPTED).where(F.col("wm_id").isNotNull())
+        warehouse.update("listings", lambda stored: matching.upsert_listings(stored, accepted))
         warehouse.replace("added_listings", accepted.select("asin").distinct())
         _reprice(warehouse, decoded, accepted, matching.match_times(accepted))
     return warehouse
@@ -101,10 +100,8 @@ def refresh_inventory(spark: SparkSession, source: str, target: str) -> Warehous
 
 def _reprice(warehouse: Warehouse, decoded: DataFrame, asins: DataFrame, *times: DataFrame) -> None:
     """Give the listings in ``asins`` their latest quotes, demand and profit, and stamp them and ``times``."""
-    results, departments = latest_results(decoded), warehouse.read("departments")
-    warehouse.update(
-        "listings", asins, lambda stored: profit.appraise(apply_quotes(stored, results, asins), departments, asins)
-    )
+    warehouse.update("listings", lambda stored: apply_quotes(stored, latest_results(decoded), asins))
+    listings.appraise(warehouse, asins)
     warehouse.settle()
     fetched = source_times(warehouse.read("listings"), warehouse.read("retail_items"))
     listings.stamp(warehouse, select_by_keys(combined_times(fetched, quote_times(decoded), *times), asins, "asin"))

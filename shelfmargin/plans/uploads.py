@@ -11,6 +11,7 @@ from shelfmargin.operators import ledger
 from shelfmargin.operators.merge import apply_updates, upsert
 from shelfmargin.plans.intake import take_uploads
 from shelfmargin.plans.inventory import update_skus
+from shelfmargin.plans.listings import compute_sales_ranks
 from shelfmargin.sources import sheets
 from shelfmargin.sources.sheets import Sheet, read_sheet
 from shelfmargin.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ def upsert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
     known = _stored_or_new(warehouse, sheet, table).columns
     rows = take_uploads(warehouse, replace(sheet, key_required=True)).select("row_id", *sheet.columns)
     columns = [name for name in ("row_id", *sheet.values) if name in known]
-    warehouse.update(table, rows, lambda stored: upsert(stored, rows, sheet.key, columns, order="row_id"))
+    warehouse.update(table, lambda stored: upsert(stored, rows, sheet.key, columns, order="row_id"))
 
 
 def insert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
@@ -41,26 +42,26 @@ def import_purchases(warehouse: Warehouse) -> None:
 def apply_receipts(warehouse: Warehouse) -> None:
     """Overwrite the ledger's received, cancelled and lost units and notes from receiving sheets."""
     rows = take_uploads(warehouse, sheets.RECEIPTS)
-    warehouse.update("purchases", rows, lambda stored: ledger.edit_purchases(stored, rows, sheets.RECEIPTS.values))
+    warehouse.update("purchases", lambda stored: ledger.edit_purchases(stored, rows, sheets.RECEIPTS.values))
 
 
 def apply_packing(warehouse: Warehouse) -> None:
     """Add packed units to the ledger and set the SKUs' routing flag from packing sheets."""
     rows = take_uploads(warehouse, sheets.PACKING)
-    warehouse.update("purchases", rows, lambda stored: ledger.apply_packing(stored, rows))
-    warehouse.update("skus", rows, lambda skus: apply_updates(skus, rows, "sku", ["non_joliet"], order="row_id"))
+    warehouse.update("purchases", lambda stored: ledger.apply_packing(stored, rows))
+    warehouse.update("skus", lambda skus: apply_updates(skus, rows, "sku", ["non_joliet"], order="row_id"))
 
 
 def apply_flag_edits(warehouse: Warehouse) -> None:
     """Overwrite the SKUs' handling flags from flag sheets."""
     rows = take_uploads(warehouse, sheets.FLAGS)
-    warehouse.update("skus", rows, lambda skus: apply_updates(skus, rows, "sku", sheets.FLAGS.values, order="row_id"))
+    warehouse.update("skus", lambda skus: apply_updates(skus, rows, "sku", sheets.FLAGS.values, order="row_id"))
 
 
 def import_expiry_lots(warehouse: Warehouse) -> None:
     """Replace the purchases' expiry lots with those typed into expiry sheets."""
     rows = take_uploads(warehouse, sheets.EXPIRY, ledger.expiry_lots)
-    warehouse.update("purchases", rows, lambda stored: ledger.edit_purchases(stored, rows, ["expire"]))
+    warehouse.update("purchases", lambda stored: ledger.edit_purchases(stored, rows, ["expire"]))
 
 
 def import_review_notes(warehouse: Warehouse) -> None:
@@ -81,7 +82,7 @@ def import_taxonomy_edits(warehouse: Warehouse) -> None:
 
 
 def import_department_totals(warehouse: Warehouse) -> None:
-    """Upsert department sizes by name, and pass them on to the departments that demand ranks are measured in.
+    """Upsert department sizes by name, and pass them on to the departments and the demand ranks measured in them.
 
     ``department_sizes`` also keeps the names that no sales rank category is mapped to yet.
     """
@@ -91,6 +92,8 @@ def import_department_totals(warehouse: Warehouse) -> None:
     known = upsert(warehouse.read("department_sizes"), mapped, "dept_name", ["num_products"])
     warehouse.replace("department_sizes", upsert(known, rows, "dept_name", ["num_products"], order="row_id"))
     warehouse.replace("departments", apply_updates(departments, rows, "dept_name", ["num_products"], order="row_id"))
+    warehouse.settle()
+    compute_sales_ranks(warehouse)
 
 
 def _stored_or_new(warehouse: Warehouse, sheet: Sheet, table: str) -> DataFrame:

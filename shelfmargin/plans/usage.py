@@ -1,30 +1,25 @@
 """Jobs that add each load of the call log to stored totals."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfmargin.functions.times import moment
 from shelfmargin.operators.usage import MARKETPLACE_CALLS, add_usage, bucket_totals, timed_calls, usage_by_call_type
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def log_search_usage(warehouse: Warehouse, until: datetime | None = None) -> None:
-    """Add new search calls, or those made by ``until``, to the five-minute totals in ``usage``."""
-    calls = timed_calls(warehouse.read("api_calls"), "search")
-    new = _count_once(warehouse, calls if until is None else calls.where(F.col("ts") <= moment(until)))
-    warehouse.replace("usage", add_usage(warehouse.read("usage"), bucket_totals(new)))
+def log_search_usage(warehouse: Warehouse) -> None:
+    """Add new search calls to the five-minute totals in ``usage``."""
+    new = count_once(warehouse, timed_calls(warehouse.read("api_calls"), "search"))
+    warehouse.update("usage", lambda stored: add_usage(stored, bucket_totals(new)))
 
 
 def log_marketplace_usage(warehouse: Warehouse) -> None:
     """Add new marketplace calls to the totals per minute and call type in ``usage_by_type``."""
-    new = _count_once(warehouse, timed_calls(warehouse.read("api_calls"), *MARKETPLACE_CALLS))
-    warehouse.replace("usage_by_type", add_usage(warehouse.read("usage_by_type"), usage_by_call_type(new)))
+    new = count_once(warehouse, timed_calls(warehouse.read("api_calls"), *MARKETPLACE_CALLS))
+    warehouse.update("usage_by_type", lambda stored: add_usage(stored, usage_by_call_type(new)))
 
 
-def _count_once(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
+def count_once(warehouse: Warehouse, calls: DataFrame, log: str = "counted_calls") -> DataFrame:
     """The calls that no earlier load counted. Their ids are committed together with the new totals."""
-    new = warehouse.keep(warehouse.unseen("counted_calls", calls))
-    warehouse.append("counted_calls", new)
+    new = warehouse.keep(warehouse.unseen(log, calls))
+    warehouse.append(log, new)
     return new

@@ -17,12 +17,9 @@ _ITEM_COLUMNS = ("wm_id", "fetched", *retailer.ITEM_ATTRIBUTES, "path", "last_ma
 
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Each retailer response with the code of its failure, if any, and a search's item total.
-
-    A body is judged by what it says, even if it is XML where JSON was asked for.
-    """
+    """Each retailer response with the code of its failure, if any, and a search's item total."""
     landed = read_table(spark, folder, "responses").where(F.col("kind").isin(*RETAILER_KINDS))
-    classified = responses.classify_responses(landed, any_format=True)
+    classified = responses.classify_responses(landed)
     return classified.select("response_id", "kind", "error_code", "total_results").distinct()
 
 

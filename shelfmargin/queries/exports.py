@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfmargin.operators.ledger import expiry_lot_labels
 from shelfmargin.plans import exports as jobs
 from shelfmargin.queries._trial import trial_run, trial_target
+from shelfmargin.sources.scratch import checkpoint
 from shelfmargin.sources.sheets import EXPIRY, read_sheet
 from shelfmargin.sources.warehouse import Warehouse, read_tables
 
@@ -28,27 +29,28 @@ LEDGER_COPY = ("sku", "purchase_id", "carrier", "notes", "bought", "received", "
 
 def export_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the listings worth buying, best profit first."""
-    return _published(spark, folder, jobs.export_shortlist)
+    with Warehouse(spark, folder, trial_target(spark)) as warehouse:
+        return jobs.export_shortlist(warehouse)
 
 
 def export_owned_products(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return every active SKU with its flags, balances, price, profit and demand."""
-    return _published(spark, folder, jobs.export_owned_products)
+    return _published(spark, folder, jobs.export_owned_products, "owned_products")
 
 
 def export_enroute_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the purchases that still have units on their way."""
-    return _published(spark, folder, jobs.export_enroute_purchases)
+    return _published(spark, folder, jobs.export_enroute_purchases, "enroute_purchases")
 
 
 def export_in_stock_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the purchases with units waiting to be packed, with their handling flags."""
-    return _published(spark, folder, jobs.export_in_stock_purchases)
+    return _published(spark, folder, jobs.export_in_stock_purchases, "in_stock_purchases")
 
 
 def export_retired_skus(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the discontinued SKUs of which nothing is left anywhere."""
-    return _published(spark, folder, jobs.export_retired_skus)
+    return _published(spark, folder, jobs.export_retired_skus, "retired_skus")
 
 
 def export_taxonomy_sheet(
@@ -71,6 +73,7 @@ def copy_table(
     return trial_run(spark, folder, jobs.copy_table, table, f"{table}_copy", columns).read(f"{table}_copy")
 
 
-def _published(spark: SparkSession, folder: str, job: Callable[[Warehouse], DataFrame]) -> DataFrame:
+def _published(spark: SparkSession, folder: str, job: Callable[[Warehouse], DataFrame], sheet: str) -> DataFrame:
+    """Compute the rows once, for both the sheet and the caller. Read back from CSV, empty text would be null."""
     with Warehouse(spark, folder, trial_target(spark)) as warehouse:
-        return job(warehouse)
+        return warehouse.export(sheet, checkpoint(job(warehouse)))

@@ -9,9 +9,10 @@ from shelfmargin.operators import crawls, profit, stamps, worklists
 from shelfmargin.operators.inventory import active_skus
 from shelfmargin.operators.usage import calls_used, search_usage
 from shelfmargin.plans import listings as jobs
+from shelfmargin.plans.exports import restricted_brands
 from shelfmargin.queries._trial import AS_OF, SINCE, trial_run
-from shelfmargin.sources.sheets import BRANDS, PICKED_ITEMS, sheet_keys
-from shelfmargin.sources.warehouse import read_table, read_tables
+from shelfmargin.sources.sheets import PICKED_ITEMS, sheet_keys
+from shelfmargin.sources.warehouse import open_folder, read_table, read_tables
 
 
 def record_stamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +58,9 @@ def fees_due(spark: SparkSession, folder: str) -> DataFrame:
 
 def shortlist_recheck_due(spark: SparkSession, folder: str, since: datetime = SINCE) -> DataFrame:
     """What a recheck of the shortlist still has to quote, so that a stopped one can go on."""
-    listings, departments, sheet_rows, stamped = read_tables(
-        spark, folder, "listings", "departments", "sheet_rows", "listing_stamps"
-    )
-    shortlisted = profit.shortlist(profit.appraise(listings, departments), sheet_keys(sheet_rows, BRANDS))
+    tables = open_folder(spark, folder)
+    listings, departments, stamped = map(tables.read, ("listings", "departments", "listing_stamps"))
+    shortlisted = profit.shortlist(profit.appraise(listings, departments), restricted_brands(tables))
     return worklists.shortlist_recheck_due(shortlisted, stamped, since)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import insights, inventory, profit, renames
+from shelfmargin.operators.joins import flag_keys
 from shelfmargin.plans import inventory as jobs
 from shelfmargin.plans.uploads import import_review_notes
 from shelfmargin.queries._trial import trial_run, trial_target
@@ -13,8 +14,9 @@ from shelfmargin.sources.warehouse import Warehouse, read_table, read_tables
 
 def update_skus(spark: SparkSession, folder: str) -> DataFrame:
     """The SKUs after registering new ones from the ledger, with their units en route and in stock."""
-    skus = trial_run(spark, folder, jobs.update_skus).read("skus")
-    is_new = F.col("registered_by_purchase").isNotNull().alias("is_new")
+    updated = trial_run(spark, folder, jobs.update_skus).read("skus")
+    skus = flag_keys(updated, read_table(spark, folder, "skus"), "sku", "known")
+    is_new = (~F.col("known")).alias("is_new")
     return skus.select("sku", "asin", "wm_id", "wm_name", "az_name", is_new, "enroute", "stock")
 
 

@@ -7,10 +7,10 @@ from shelfmargin.operators import insights, profit
 from shelfmargin.operators.quotes import OFFERS, apply_quotes, latest_results
 from shelfmargin.plans import learning
 from shelfmargin.plans import listings as jobs
+from shelfmargin.plans.exports import restricted_brands
 from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources.responses import decode
-from shelfmargin.sources.sheets import BRANDS, sheet_keys
-from shelfmargin.sources.warehouse import read_tables
+from shelfmargin.sources.warehouse import open_folder, read_tables
 
 
 def transfer_source_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,12 +37,11 @@ def sales_rank_fraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_buys_by_department(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The most profitable buys of each department, repriced from the newest offers and source prices."""
-    responses, listings, items, departments, sheet_rows = read_tables(
-        spark, folder, "responses", "listings", "retail_items", "departments", "sheet_rows"
-    )
-    offers = latest_results(decode(responses, OFFERS.kind), [OFFERS])
+    tables = open_folder(spark, folder)
+    listings, items, departments = map(tables.read, ("listings", "retail_items", "departments"))
+    offers = latest_results(decode(tables.read("responses"), OFFERS.kind), [OFFERS])
     repriced = profit.target_price(apply_quotes(profit.transfer_source_fields(listings, items), offers))
-    worthwhile = profit.shortlist(profit.appraise(repriced, departments), sheet_keys(sheet_rows, BRANDS))
+    worthwhile = profit.shortlist(profit.appraise(repriced, departments), restricted_brands(tables))
     best = profit.best_by_department(worthwhile, count)
     return best.select("asin", "dept", "position", "wm_price", "my_price", "net", "salesrank")
 

@@ -18,7 +18,8 @@ WITH answers AS (
         entry ->> 'brandName' AS brand,
         entry ->> 'stock' AS in_stock,
         try_cast(entry ->> 'availableOnline' AS BOOLEAN) AS avail_online,
-        entry ->> 'freeShippingOver35Dollars' AS free_ship,
+        CASE lower(entry ->> 'freeShippingOver35Dollars') WHEN 'true' THEN 'true' WHEN 'false' THEN 'false' END
+            AS free_ship,
         try_cast(entry ->> 'clearance' AS BOOLEAN) AS clearance
     FROM entries
 )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmargin.plans import hourly
 from shelfmargin.queries._trial import trial_target
-from shelfmargin.streaming import aggregates, discovery, merges
+from shelfmargin.streaming import aggregates, merges
 from shelfmargin.streaming.landing import backfill
 
 BATCHES = 3
@@ -34,7 +35,6 @@ def stream_fee_readiness(spark: SparkSession, folder: str, batches: int = BATCHE
     return warehouse.read("fee_readiness")
 
 
-def continuous_discovery(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Per discovery pass and work list, how much was open, was worked off and fell due."""
-    warehouse = backfill(spark, folder, trial_target(spark), "responses", discovery.continuous_discovery, batches)
-    return warehouse.read("discovery_passes")
+def continuous_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour that the responses span and every work list: what was answered, worked off and fell due."""
+    return hourly.replay_discovery(spark, folder, trial_target(spark)).read("discovery_passes")

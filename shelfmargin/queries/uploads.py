@@ -1,8 +1,9 @@
 """Uploaded worksheets: the tables after applying them, and help with filling them in."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import drafts
@@ -13,7 +14,7 @@ from shelfmargin.plans.intake import APPLIED
 from shelfmargin.queries._trial import AS_OF, trial_run
 from shelfmargin.sources import sheets
 from shelfmargin.sources.sheets import read_sheet
-from shelfmargin.sources.warehouse import read_table, read_tables
+from shelfmargin.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def import_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +27,7 @@ def import_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after applying the receiving sheets."""
-    purchases = trial_run(spark, folder, jobs.apply_receipts).read("purchases")
-    return purchases.select(*sheets.RECEIPTS.columns, _edited())
+    return _edited_ledger(spark, folder, jobs.apply_receipts).select(*sheets.RECEIPTS.columns, "edited")
 
 
 def apply_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +44,7 @@ def apply_flag_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_expiry_lots(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase's expiry lots after reading the hand-typed ones."""
-    purchases = trial_run(spark, folder, jobs.import_expiry_lots).read("purchases")
-    return purchases.select("purchase_id", "expire", _edited())
+    return _edited_ledger(spark, folder, jobs.import_expiry_lots).select("purchase_id", "expire", "edited")
 
 
 def import_review_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,5 +90,8 @@ def reuse_shortest_sku(spark: SparkSession, folder: str) -> DataFrame:
     return drafts.reuse_shortest_sku(read_sheet(sheet_rows, sheets.PURCHASED), skus)
 
 
-def _edited() -> Column:
-    return F.col("edited_by_row").isNotNull().alias("edited")
+def _edited_ledger(spark: SparkSession, folder: str, job: Callable[[Warehouse], None]) -> DataFrame:
+    """The purchases after the job, and whether it was this run that ``edited`` each."""
+    before = read_table(spark, folder, "purchases").select("purchase_id", F.col("edited_by_row").alias("earlier_row"))
+    after = trial_run(spark, folder, job).read("purchases").join(before, "purchase_id")
+    return after.withColumn("edited", ~F.col("edited_by_row").eqNullSafe(F.col("earlier_row")))

@@ -12,6 +12,8 @@ RANKS = "array<struct<category_id: string, rank: bigint>>"
 LOTS = "array<struct<date: date, qty: bigint>>"
 # Where in the landed responses a value was found. Of two values, the one with the greater struct is later.
 SEEN = "struct<fetched: timestamp_ntz, response_id: bigint, position: int>"
+# The same for the crawl that a value came from.
+CRAWL = "struct<finished: timestamp_ntz, crawl_id: string>"
 
 STAGES = ("wm_data", "match_to_az", "az_comp_price", "az_lowest_offer", "az_fees")
 HANDLING_FLAGS = ("fragile", "polybag", "expire", "ingredients", "discontinue", "edit", "non_joliet")
@@ -21,6 +23,13 @@ HANDLING_FLAGS = ("fragile", "polybag", "expire", "ingredients", "discontinue",
 class Table:
     key: tuple[str, ...]
     columns: str
+    partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+
+
+def _daily(key: tuple[str, ...], columns: str, time: str) -> Table:
+    """A log in folders by the ``day`` of a time, so that a load has to read only the days that it brings."""
+    return Table(key, f"{columns}, day date", ("day",), time)
 
 
 # Landed by other systems and only ever read. Rows with the same key are identical copies.
@@ -53,13 +62,13 @@ STORED = {
         az_brand string, wm_instock boolean, free_ship boolean, ranks {RANKS}, var_parent string,
         comp_price {MONEY}, trade_in {MONEY}, lowest_fba {MONEY}, lowest_merch {MONEY}, my_price {MONEY},
         fees_est {MONEY}, net {MONEY}, dept string, salesrank double,
-        buy_box_seen {SEEN}, offers_seen {SEEN}, fees_seen {SEEN}""",
+        match_seen {SEEN}, buy_box_seen {SEEN}, offers_seen {SEEN}, fees_seen {SEEN}""",
     ),
     "candidates": Table(
         ("unique_id",),
         f"""unique_id string, upc string, wm_id bigint, wm_name string, wm_price {MONEY}, wm_model string,
         wm_brand string, asin string, item_attribs string, relationships string, sales_ranks string,
-        verdict boolean""",
+        verdict boolean, match_seen {SEEN}""",
     ),
     "listing_stamps": Table(("asin",), "asin string, " + ", ".join(f"{stage} timestamp_ntz" for stage in STAGES)),
     "purchases": Table(
@@ -79,7 +88,8 @@ STORED = {
     "taxonomy": Table(
         ("full_id",),
         f"""{_CATEGORY}, update_uuid string, birthdate date, include int, success string,
-        last_searched timestamp_ntz, num_items bigint""",
+        last_searched timestamp_ntz, num_items bigint,
+        names_seen {SEEN}, active_seen {SEEN}, status_from {CRAWL}, total_from {CRAWL}""",
     ),
     "taxonomy_static": Table(("full_id",), _CATEGORY),
     "departments": Table(("category_id",), "category_id string, dept_name string, num_products bigint"),
@@ -93,7 +103,9 @@ STORED = {
         fees_calls bigint, supply_calls bigint""",
     ),
     "crawl_usage": Table(("bucket",), "bucket timestamp_ntz, num_queries bigint"),
-    "open_work": Table(("work_list", "work_key"), "work_list string, work_key string, due_since timestamp_ntz"),
+    "open_work": Table(
+        ("work_list", "work_key"), "work_list string, work_key string, last_done timestamp_ntz, due_since timestamp_ntz"
+    ),
     "live_usage": Table(("bucket",), "bucket timestamp_ntz, num_queries bigint, entries bigint"),
     "fee_readiness": Table(
         ("asin",), "asin string, " + "".join(f"{stage} timestamp_ntz, " for stage in STAGES) + "ready boolean"
@@ -102,34 +114,41 @@ STORED = {
 
 # Only ever appended to: what has been processed, and what was set aside and why.
 LOGS = {
-    "response_archive": Table(("response_id",), INPUTS["responses"].columns + ", outcome string"),
+    "response_archive": Table(("response_id",), INPUTS["responses"].columns + ", outcome string", ("kind", "outcome")),
+    "archived_ids": _daily(("response_id",), "response_id bigint", "fetched"),
     "crawl_attempts": Table(
         ("response_id",),
         """response_id bigint, fetched timestamp_ntz, crawl_id string, category_id string, query string,
         error_code string, total_results bigint""",
     ),
-    "counted_calls": Table(("call_id",), "call_id bigint"),
+    "counted_calls": _daily(("call_id",), "call_id bigint", "ts"),
+    "streamed_calls": _daily(("call_id",), "call_id bigint", "ts"),
     "sheet_outcomes": Table(("row_id",), "row_id bigint, sheet string, fingerprint bigint, outcome string"),
     "asin_changes": Table(
         ("row_id", "table_name", "row_key"),
         "row_id bigint, table_name string, row_key string, old_asin string, new_asin string, notes string",
     ),
     "discovery_passes": Table(
-        ("run_id", "work_list"),
-        """run_id string, as_of timestamp_ntz, work_list string, open_before bigint, worked_off bigint,
+        ("as_of", "work_list"),
+        """as_of timestamp_ntz, work_list string, answered bigint, open_before bigint, worked_off bigint,
         newly_due bigint, open_after bigint""",
     ),
-    "failed_responses": Table(
-        ("response_id",), "response_id bigint, kind string, fetched timestamp_ntz, error_code string, body string"
+    "failed_responses": _daily(
+        ("response_id",),
+        "response_id bigint, kind string, fetched timestamp_ntz, error_code string, body string",
+        "fetched",
     ),
-    "rejected_items": Table(
-        ("response_id", "position"), "response_id bigint, position int, wm_id bigint, sent_upc string, reason string"
+    "rejected_items": _daily(
+        ("response_id", "position"),
+        "response_id bigint, position int, wm_id bigint, sent_upc string, reason string",
+        "fetched",
     ),
-    "sourceless_matches": Table(
+    "sourceless_matches": _daily(
         ("response_id", "result_pos", "product_pos"),
         "response_id bigint, result_pos int, product_pos int, requested_id string, asin string",
+        "fetched",
     ),
-    "rejected_events": Table(("event_id",), INPUTS["stamp_events"].columns + ", reason string"),
+    "rejected_events": _daily(("event_id",), INPUTS["stamp_events"].columns + ", reason string", "ts"),
     "rejected_sheet_rows": Table(("row_id",), INPUTS["sheet_rows"].columns + ", reason string"),
 }
 

@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The state of a stream lies on disk, so it can grow beyond the executors' heaps.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
+    **STATE_STORE,
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

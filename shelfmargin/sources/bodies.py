@@ -10,11 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.documents import descend, parse_json, parse_xml
-from shelfmargin.functions.products import ATTRIBUTE_FIELDS, IDENTIFIER_FIELDS, RANKING_FIELDS, RELATIONSHIP_FIELDS
+from shelfmargin.functions.documents import EXTENT, Excerpt, descend, parse_json, parse_xml, parse_xml_with_excerpts
+from shelfmargin.functions.products import IDENTIFIER_FIELDS, RANKING_FIELDS, RELATIONSHIP_FIELDS
 from shelfmargin.functions.values import integer, non_empty
 
 RETAILER_KINDS = ("search", "lookup", "taxonomy")
+# The elements of a matched product that are also kept whole, as XML text under these names.
+PRODUCT_DETAILS = {
+    "item_attribs": "AttributeSets/ItemAttributes",
+    "relationships": "Relationships",
+    "sales_ranks": "SalesRankings",
+}
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,7 @@ _ITEM = ", ".join(f"{element} string" for element in _ITEM_ELEMENTS)
 _CATEGORY_TREE = """id string, name string, children struct<category array<struct<
     id string, name string, children struct<category array<struct<id string, name string>>>>>>"""
 _AMOUNT = "struct<Amount string>"
+_MARKETPLACE_ERROR = "Error struct<Code string>"
 
 JSON_ENTRIES = {
     "search": Entries("items", _ITEM),
@@ -65,8 +72,9 @@ XML_ENTRIES = {
     "match": Entries(
         "GetMatchingProductForIdResult",
         f"""_Id string, Products struct<Product array<struct<
-            {IDENTIFIER_FIELDS}, AttributeSets struct<ItemAttributes struct<{ATTRIBUTE_FIELDS}>>,
-            Relationships struct<{RELATIONSHIP_FIELDS}>, SalesRankings struct<{RANKING_FIELDS}>>>>""",
+            {IDENTIFIER_FIELDS}, AttributeSets struct<ItemAttributes struct<{EXTENT}, Title string, Brand string>>,
+            Relationships struct<{EXTENT}, {RELATIONSHIP_FIELDS}>,
+            SalesRankings struct<{EXTENT}, {RANKING_FIELDS}>>>>""",
     ),
     "buy_box": Entries(
         "GetCompetitivePricingForASINResult",
@@ -99,6 +107,8 @@ def read_body(kind: str) -> Column:
     """The header and entries of a response of the given kind."""
     if kind in RETAILER_KINDS:
         return _retailer(JSON_ENTRIES[kind], XML_ENTRIES[kind])
+    if kind == "match":
+        return _matches(XML_ENTRIES[kind])
     return _marketplace_xml(XML_ENTRIES[kind]) if kind in XML_ENTRIES else _json(JSON_ENTRIES[kind])
 
 
@@ -143,11 +153,29 @@ def _retailer_xml(entries: Entries) -> Column:
 
 def _marketplace_xml(entries: Entries) -> Column:
     def read(root: Column) -> Column:
-        error = root["Error"]
-        code = F.when(error.isNotNull(), F.coalesce(non_empty(error["Code"]), F.lit("Error")))
-        return _document(_header(code, F.lit(None)), descend(root, entries.path))
+        return _document(_marketplace_header(root), descend(root, entries.path))
+
+    return parse_xml(F.col("body"), f"{_MARKETPLACE_ERROR}, {entries.declaration}", read)
+
+
+def _matches(entries: Entries) -> Column:
+    def read(root: Column, excerpt: Excerpt) -> Column:
+        def with_details(product: Column) -> Column:
+            details = (excerpt(descend(product, path)).alias(name) for name, path in PRODUCT_DETAILS.items())
+            return product.withField("details", F.struct(*details))
+
+        def with_detailed_products(result: Column) -> Column:
+            return result.withField("Products.Product", F.transform(descend(result, "Products/Product"), with_details))
+
+        return _document(_marketplace_header(root), F.transform(descend(root, entries.path), with_detailed_products))
+
+    tags = [path.rpartition("/")[2] for path in PRODUCT_DETAILS.values()]
+    return parse_xml_with_excerpts(F.col("body"), f"{_MARKETPLACE_ERROR}, {entries.declaration}", tags, read)
+
 
-    return parse_xml(F.col("body"), f"Error struct<Code string>, {entries.declaration}", read)
+def _marketplace_header(root: Column) -> Column:
+    error = root["Error"]
+    return _header(F.when(error.isNotNull(), F.coalesce(non_empty(error["Code"]), F.lit("Error"))), F.lit(None))
 
 
 def _header(code: Column, total: Column, other_format: Column | bool = False) -> Column:

@@ -18,9 +18,6 @@ class Folder:
     def exists(self, name: str | None = None) -> bool:
         return self._system.exists(self._root if name is None else self._child(name))
 
-    def num_bytes(self) -> int:
-        return self._system.getContentSummary(self._root).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

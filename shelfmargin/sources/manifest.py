@@ -16,15 +16,12 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """One version of a table: the rows in ``folders``, overridden by key by those in ``patches``."""
+    """One version of a table: all the rows in ``folders``."""
 
     version: int
     format: str
     columns: str
     folders: list[str]
-    num_bytes: int
-    patches: list[str] = field(default_factory=list)
-    patch_bytes: int = 0
 
 
 @dataclass(frozen=True)

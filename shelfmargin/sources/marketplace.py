@@ -53,7 +53,7 @@ def match_products(decoded: DataFrame) -> DataFrame:
             non_empty(F.col("product.AttributeSets.ItemAttributes.Brand")).alias("brand"),
             variation_parent(F.col("product.Relationships")).alias("var_parent"),
             leading_ranks(F.col("product.SalesRankings")).alias("ranks"),
-            "product",
+            "product.details.*",
         )
         .where(F.col("asin").isNotNull())
     )

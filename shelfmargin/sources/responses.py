@@ -4,9 +4,13 @@
 ``marketplace`` turn its far smaller result into typed rows.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.operators.ordering import with_position
 from shelfmargin.sources.bodies import read_body, read_header
 
 # Failure codes, spelled as the stored crawl statuses spell them. An error document brings its own code.
@@ -16,6 +20,8 @@ NO_TOTAL = "totalResults_tag_not_found"
 ZERO_TOTAL = "totalResults_value_is_0"
 UNKNOWN_CATEGORY = "4003"
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def decode(responses: DataFrame, *kinds: str) -> DataFrame:
     """Parse the responses of the given kinds.
@@ -30,14 +36,13 @@ def decode(responses: DataFrame, *kinds: str) -> DataFrame:
     return judged.withColumns({"body": _body_if_failed(), **{kind: F.col(f"{kind}.entries") for kind in kinds}})
 
 
-def classify_responses(responses: DataFrame, any_format: bool = False) -> DataFrame:
+def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``error_code`` and ``total_results`` to responses of any kind, without reading their entries.
 
-    XML that came in place of JSON and has no other fault, such as a gateway's status page, is malformed
-    unless ``any_format`` is set.
+    XML that came in place of JSON and has no other fault, such as a gateway's status page, is malformed.
     """
     parsed = _parse_once(responses, read_header().alias("header"))
-    return _with_verdict(parsed, F.col("header"), any_format).drop("header")
+    return _with_verdict(parsed, F.col("header")).drop("header")
 
 
 def verdicts(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -50,6 +55,27 @@ def each_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def first_deliveries(
+    landed: DataFrame, known: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> Iterator[DataFrame]:
+    """One copy of each response in the scanned files whose id is not ``known``, without shuffling a body.
+
+    Ids and places in the files decide which rows are surplus, and that list is broadcast. If it is long, the
+    responses come in several parts, each a range of ids with a bounded share of the list.
+    """
+    placed = landed.withColumn("_place", F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
+    holders = placed.select("response_id", "_place").unionByName(known, allowMissingColumns=True)
+    keeper = F.when(F.count("_place") == F.count("*"), F.min("_place")).alias("_keeper")
+    counted = holders.groupBy("response_id").agg(F.count("*").alias("_copies"), keeper)
+    repeated = with_position(counted.where(F.col("_copies") > 1), ["response_id"])
+    ends = sorted(row[0] for row in repeated.where(F.col("position") % max_broadcast_ids == 0).collect())
+    for after, until in pairwise([None, *ends, None]):
+        in_range = F.lit(True) if after is None else F.col("response_id") > after
+        in_range &= F.lit(True) if until is None else F.col("response_id") <= until
+        judged = placed.where(in_range).join(F.broadcast(repeated.where(in_range)), "response_id", "left")
+        yield judged.where(F.isnull("_copies") | (F.col("_place") == F.col("_keeper"))).select(*landed.columns)
+
+
 def succeeded(decoded: DataFrame, *kinds: str) -> DataFrame:
     return decoded.where(F.col("kind").isin(*kinds) & F.isnull("error_code"))
 
@@ -73,7 +99,7 @@ def _parse_once(responses: DataFrame, *documents: Column) -> DataFrame:
     return responses.select("*", F.inline(F.array(F.struct(*documents))))
 
 
-def _with_verdict(parsed: DataFrame, header: Column, any_format: bool = False) -> DataFrame:
+def _with_verdict(parsed: DataFrame, header: Column) -> DataFrame:
     is_search, code, total = F.col("kind") == "search", header["code"], header["total"]
     error_code = (
         F.when(F.isnull("body"), NO_BODY)
@@ -81,10 +107,10 @@ def _with_verdict(parsed: DataFrame, header: Column, any_format: bool = False) -
         .when(code.isNotNull(), code)
         .when(is_search & total.isNull(), NO_TOTAL)
         .when(is_search & (total == 0), ZERO_TOTAL)
+        .when(header["other_format"], MALFORMED)
     )
-    if not any_format:
-        error_code = error_code.when(header["other_format"], MALFORMED)
-    return parsed.withColumns({"error_code": error_code, "total_results": F.when(is_search & code.isNull(), total)})
+    has_total = is_search & (F.isnull("error_code") | (F.col("error_code") == ZERO_TOTAL))
+    return parsed.withColumn("error_code", error_code).withColumn("total_results", F.when(has_total, total))
 
 
 def _body_if_failed() -> Column:

@@ -65,7 +65,7 @@ def _items(decoded: DataFrame, *kinds: str) -> DataFrame:
         F.col("entry.brandName").alias("brand"),
         F.col("entry.stock").alias("in_stock"),
         flag(F.col("entry.availableOnline")).alias("avail_online"),
-        F.col("entry.freeShippingOver35Dollars").alias("free_ship"),
+        flag(F.col("entry.freeShippingOver35Dollars")).cast("string").alias("free_ship"),
         flag(F.col("entry.clearance")).alias("clearance"),
     )
 

@@ -1,7 +1,7 @@
 """The stored tables, changed all together or not at all.
 
-Files are never overwritten or removed. A commit writes each changed table into a new folder
-``<target>/<table>/table_version=<id>`` and then publishes one small manifest, ``<target>/_commits/<number>.json``,
+Files are never overwritten. A commit writes each changed table whole, or the rows added to a log, into a new folder
+``<target>/<table>/table_version=<id>``. It then publishes one small manifest, ``<target>/_commits/<number>.json``,
 that names the current folders of every table. A run that stops before that leaves the tables as they were.
 """
 
@@ -13,10 +13,9 @@ from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmargin.operators.joins import select_by_keys
-from shelfmargin.operators.merge import latest
 from shelfmargin.schemas import INPUTS, TABLES
 from shelfmargin.sources.csv_sheets import read_csv, write_csv
 from shelfmargin.sources.files import Folder
@@ -24,18 +23,12 @@ from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import empty_table, scan_table
 
-# To keep reads cheap, a keyed change rewrites its table whole, and does not patch it, if the table is small,
-# is spread over too many folders, or has patches worth too large a share of it.
-MIN_PATCHED_BYTES = 64 * 2**20
-MAX_FOLDERS = 16
-MAX_PATCH_SHARE = 0.25
-
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class _Change:
-    mode: Literal["replace", "append", "patch", "export"]
+    mode: Literal["replace", "append", "export"]
     rows: DataFrame
     result: DataFrame
     partition_by: Sequence[str] = ()
@@ -62,6 +55,7 @@ class Warehouse:
         self._base = None if origin in (None, self._source.location) else Warehouse(spark, origin, source)
         self._changes: dict[str, _Change] = {}
         self._written: dict[str, TableFiles] = {}
+        self._own_folders: set[tuple[str, str]] = set()
         self._scratch = Scratch(spark)
 
     def __enter__(self) -> Self:
@@ -80,6 +74,12 @@ class Warehouse:
         inherited = self._base is not None and self._base.has(name)
         return inherited or name in TABLES or name in self._changes or self._files(name) is not None
 
+    def is_new(self, name: str) -> bool:
+        """Whether the table has never been written, here or in the source."""
+        if name in self._changes or self._files(name):
+            return False
+        return self._base.is_new(name) if self._base else not self._is_in_source(name)
+
     def read(self, name: str) -> DataFrame:
         """The table's current rows, including changes that are not committed yet."""
         if name in self._changes:
@@ -98,10 +98,8 @@ class Warehouse:
 
     def locations(self) -> dict[str, list[str]]:
         """The folders that make up each committed table. All others under the target are superseded."""
-        return {
-            name: [self._location(name, folder) for folder in (*files.folders, *files.patches)]
-            for name, files in self._manifest.tables.items()
-        }
+        tables = self._manifest.tables
+        return {name: [self._location(name, folder) for folder in files.folders] for name, files in tables.items()}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several changes depend on once. They last until the ``with`` block ends."""
@@ -110,51 +108,50 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._changes[name] = _Change("replace", rows, rows, partition_by)
 
+    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass every row of the table through the change."""
+        self.replace(name, change(self.read(name)))
+
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish the rows as the CSV sheet of that name, in place of the earlier one, and return them."""
         self._changes[name] = _Change("export", rows, rows)
         return rows
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows that the table does not hold yet. A partitioned table is taken to be too large ever to rewrite."""
-        stored, files = self.read(name), self._files(name)
-        added = rows.select(*stored.columns)
+        """Add rows that the table does not hold yet. What the target has already is not written again."""
+        stored = self.read(name) if self.has(name) else rows.limit(0)
+        added = (rows.withColumn("day", _day(name)) if _is_dated(name) else rows).select(*stored.columns)
         result = stored.unionByName(added)
         if earlier := self._changes.get(name):
             self._changes[name] = replace(earlier, rows=earlier.rows.unionByName(added), result=result)
-        elif self._is_in_source(name) or (files and _is_scattered(files) and not partition_by):
+        elif self._is_in_source(name):
             self.replace(name, result, partition_by)
         else:
             self._changes[name] = _Change("append", added, result, partition_by)
 
+    def logged_keys(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's keys that the rows could repeat. Copies bear the same time, so only those days are read."""
+        stored = self.read(name)
+        if _is_dated(name) and not self.is_new(name):
+            days = [day for (day,) in rows.select(F.unix_date(_day(name))).distinct().collect()]
+            stored = stored.where(F.unix_date("day").isin(days) | (F.isnull("day") & F.lit(None in days)))
+        return stored.select(*TABLES[name].key)
+
     def unseen(self, name: str, rows: DataFrame) -> DataFrame:
         """One row for each key among the rows that the table does not hold."""
         key = list(TABLES[name].key)
-        return rows.dropDuplicates(key).join(self.read(name).select(*key), key, "left_anti")
+        return rows.dropDuplicates(key).join(self.logged_keys(name, rows), key, "left_anti")
 
     def log(self, name: str, rows: DataFrame) -> None:
         """Append the ``unseen`` rows, so that neither a repeated delivery nor a rerun adds a second copy."""
         self.append(name, self.unseen(name, rows))
 
-    def patch(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace whole rows by key. For a large table, only those rows are written."""
-        result = _overlay(self.read(name), rows, TABLES[name].key)
-        if self._takes_patch(name):
-            self._changes[name] = _Change("patch", rows, result)
-        else:
-            self.replace(name, result)
-
-    def update(self, name: str, keys: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a ``change`` that inserts or alters only rows with the given keys, or any rows without a key list.
-
-        Of a large table, only the rows with those keys go through the change and are written.
-        """
-        if name in self._changes and self._changes[name].mode in ("append", "patch"):
-            self.settle()
-        if keys is not None and self._takes_patch(name):
-            self.patch(name, change(self.keep(select_by_keys(self.read(name), keys, *TABLES[name].key))))
-        else:
-            self.replace(name, change(self.read(name)))
+    def remove_superseded(self, name: str) -> None:
+        """Delete the folders of a working table that this very run wrote, and has since committed a successor to."""
+        current = self._files(name).folders
+        for table, folder in sorted(self._own_folders):
+            if table == name and folder not in current:
+                Folder(self.spark, f"{self._target}/{name}").remove(folder)
 
     def run_once(self, step: str, run_id: str, job: Callable[[Self], None]) -> None:
         """Run and commit one step of a longer run, unless an earlier attempt at that run already did."""
@@ -185,12 +182,6 @@ class Warehouse:
     def _files(self, name: str) -> TableFiles | None:
         return self._written.get(name) or self._manifest.tables.get(name)
 
-    def _takes_patch(self, name: str) -> bool:
-        files = self._files(name)
-        if files is None or name not in TABLES or name in self._changes or _is_scattered(files):
-            return False
-        return files.num_bytes >= MIN_PATCHED_BYTES and files.patch_bytes <= files.num_bytes * MAX_PATCH_SHARE
-
     def _is_in_source(self, name: str) -> bool:
         return self._files(name) is None and (self._base is not None or self._source.exists(f"{name}.parquet"))
 
@@ -202,48 +193,42 @@ class Warehouse:
         if change.mode == "export":
             write_csv(change.rows, location)
         else:
-            change.rows.write.partitionBy(*change.partition_by).parquet(location)
-        size = Folder(self.spark, location).num_bytes()
+            # Without the rebalancing, every task would leave a small file in the folder of every day.
+            rows = change.rows.hint("rebalance", "day") if _is_dated(name) else change.rows
+            declared = TABLES[name].partition_by if name in TABLES else ()
+            rows.write.partitionBy(*(declared or change.partition_by)).parquet(location)
+        self._own_folders.add((name, folder))
         if files and change.mode == "append":
-            return replace(files, version=version, folders=[*files.folders, folder], num_bytes=files.num_bytes + size)
-        if files and change.mode == "patch":
-            return replace(
-                files, version=version, patches=[*files.patches, folder], patch_bytes=files.patch_bytes + size
-            )
-        return TableFiles(version, "csv" if change.mode == "export" else "parquet", columns, [folder], size)
+            return replace(files, version=version, folders=[*files.folders, folder])
+        return TableFiles(version, "csv" if change.mode == "export" else "parquet", columns, [folder])
 
     def _read_written(self, name: str, files: TableFiles) -> DataFrame:
+        locations = [self._location(name, folder) for folder in files.folders]
         if files.format == "csv":
-            return read_csv(self.spark, self._location(name, files.folders[0]), files.columns)
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{files.columns}, table_version string")
-            locations = (self._location(name, folder) for folder in folders)
-            return reader.option("basePath", f"{self._target}/{name}").parquet(*locations)
-
-        rows = scan(files.folders).drop("table_version")
-        if not files.patches:
-            return rows
-        key = TABLES[name].key
-        return _overlay(rows, latest(scan(files.patches), key, "table_version").drop("table_version"), key)
+            return read_csv(self.spark, locations[0], files.columns)
+        reader = self.spark.read.schema(f"{files.columns}, table_version string")
+        return reader.option("basePath", f"{self._target}/{name}").parquet(*locations).drop("table_version")
 
     def _location(self, name: str, folder: str) -> str:
         return f"{self._target}/{name}/{folder}"
 
 
+def open_folder(spark: SparkSession, folder: str) -> Warehouse:
+    """A source folder or a target folder, for reading its current tables."""
+    return Warehouse(spark, newest_manifest(Folder(spark, f"{folder}/_commits")).source or folder, folder)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The current rows of tables in a source folder or a target folder."""
-    warehouse = Warehouse(spark, newest_manifest(Folder(spark, f"{folder}/_commits")).source or folder, folder)
-    return [warehouse.read(name) for name in names]
+    return list(map(open_folder(spark, folder).read, names))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_tables(spark, folder, name)[0]
+    return open_folder(spark, folder).read(name)
 
 
-def _is_scattered(files: TableFiles) -> bool:
-    return len(files.folders) + len(files.patches) >= MAX_FOLDERS
+def _is_dated(name: str) -> bool:
+    return name in TABLES and TABLES[name].dated_by is not None
 
 
-def _overlay(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return table.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
+def _day(name: str) -> Column:
+    return F.col(TABLES[name].dated_by).cast("date")

@@ -1,38 +1,34 @@
-"""Streams that aggregate logs in Spark's state store."""
+"""Streams that keep totals and latest times of the two logs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.functions.times import epoch_seconds, floor_to_minutes
+from shelfmargin.functions.times import floor_to_minutes
+from shelfmargin.operators.merge import upsert
 from shelfmargin.operators.stamps import valid_events
 from shelfmargin.operators.usage import BUCKET_MINUTES, add_usage, timed_calls
 from shelfmargin.operators.worklists import awaits_fee_quote
+from shelfmargin.plans.usage import count_once
 from shelfmargin.schemas import STAGES
-from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.landing import Feed
 
 
-def stream_usage(feed: Feed, lateness: str | None = None) -> StreamingQuery:
-    """Keep five-minute totals of search calls in ``live_usage``, counting each call once.
+def stream_usage(feed: Feed) -> StreamingQuery:
+    """Keep five-minute totals of search calls in ``live_usage``, counting each call once however late it lands.
 
-    By default every late call counts, at the price of remembering all call ids. With a ``lateness`` such
-    as ``"7 days"``, buckets that ended that long before the newest are closed and forgotten.
+    The counted ids are committed with the totals, in folders by day, so the stream itself keeps no state and a
+    repeated batch adds nothing.
     """
 
-    def apply_batch(new_calls: DataFrame, batch_id: int) -> None:
-        def add_to_totals(warehouse: Warehouse) -> None:
-            warehouse.replace("live_usage", add_usage(warehouse.read("live_usage"), added))
-
+    def apply_batch(calls: DataFrame, batch_id: int) -> None:
         with feed.warehouse() as warehouse:
-            totals = new_calls.groupBy("bucket").agg(
-                F.sum("num_queries").alias("num_queries"), F.count("*").alias("entries")
-            )
-            # A repeated batch is computed too, since that is what advances the state store.
-            added = warehouse.keep(totals)
-            warehouse.run_once("stream_usage", str(batch_id), add_to_totals)
+            bucket = floor_to_minutes(F.col("ts"), BUCKET_MINUTES).alias("bucket")
+            new = count_once(warehouse, calls, "streamed_calls")
+            added = new.select(bucket, "num_queries", F.lit(1).alias("entries"))
+            warehouse.update("live_usage", lambda stored: add_usage(stored, added))
 
-    return feed.start("usage", _first_deliveries(timed_calls(feed.read("api_calls"), "search"), lateness), apply_batch)
+    return feed.start("usage", timed_calls(feed.read("api_calls"), "search"), apply_batch)
 
 
 def stream_fee_readiness(feed: Feed) -> StreamingQuery:
@@ -43,22 +39,8 @@ def stream_fee_readiness(feed: Feed) -> StreamingQuery:
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         with feed.warehouse() as warehouse:
-            warehouse.patch("fee_readiness", warehouse.keep(changed))
+            warehouse.update("fee_readiness", lambda stored: upsert(stored, changed, "asin", [*STAGES, "ready"]))
 
     times = (F.max(F.when(F.col("stage") == stage, F.col("ts"))).alias(stage) for stage in STAGES)
     state = valid_events(feed.read("stamp_events")).groupBy("asin").agg(*times)
     return feed.start("fee_readiness", state.withColumn("ready", awaits_fee_quote()), apply_batch)
-
-
-def _first_deliveries(calls: DataFrame, lateness: str | None) -> DataFrame:
-    """Each call once, in the batch that first brings it.
-
-    A streaming ``dropDuplicates`` would send all copies of a call to one task, whereas an aggregate merges
-    them before the shuffle. The current time is that of the batch, so it tells whether a call is new.
-    """
-    calls = calls.withColumns({"bucket": floor_to_minutes(F.col("ts"), BUCKET_MINUTES), "batch": F.current_timestamp()})
-    calls = calls.withColumn("bucket_end", F.timestamp_seconds(epoch_seconds(F.col("bucket")) + BUCKET_MINUTES * 60))
-    if lateness:
-        calls = calls.withWatermark("bucket_end", lateness)
-    deliveries = calls.groupBy("call_id", "bucket", "bucket_end", "num_queries")
-    return deliveries.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new")

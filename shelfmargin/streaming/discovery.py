@@ -1,46 +1,56 @@
-"""Discovery without end: one pass over whatever has landed since the pass before."""
+"""Discovery without end: a pass at every full hour, whether or not anything has landed."""
 
-from datetime import datetime, timedelta
-from functools import partial
+import time
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.plans.discovery import discover, track_open_work
-from shelfmargin.plans.usage import log_search_usage
+from shelfmargin.operators.progress import HOUR
+from shelfmargin.plans.discovery import KINDS
+from shelfmargin.plans.hourly import full_hour, run_pass, take_in
+from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.landing import Feed
 
-# Spark starts such batches on the full hour.
-HOURLY = "1 hour"
 
+def continuous_discovery(feed: Feed, hours: Iterable[datetime] | None = None) -> None:
+    """Run a discovery pass at every full hour of the clock, or at each of the given ``hours``.
 
-def continuous_discovery(feed: Feed) -> StreamingQuery:
-    """Run a discovery pass for each batch of landed responses, hourly if the feed's ``every`` is ``HOURLY``.
+    The client that calls the services works from the lists that a pass leaves, and its answers land for the next
+    pass. Hours that were missed are caught up in one pass.
+    """
+    for hour in _clock(feed.spark) if hours is None else hours:
+        discovery_pass(feed, hour)
+
+
+def discovery_pass(feed: Feed, as_of: datetime) -> None:
+    """Take in the files that have landed, and run the pass of the last full hour at or before ``as_of``.
 
-    The client that calls the services works from the lists that a pass leaves, and its answers land for
-    the next pass, which logs in ``discovery_passes`` how much of each list they worked off. A pass that is
-    cut short resumes after its last committed step. Every pass but the first is incremental.
+    This is one turn of ``continuous_discovery``, for a scheduler to call. A pass that is cut short resumes after its
+    last committed step, and one that is complete is not run again.
     """
 
-    def run_pass(responses: DataFrame, batch_id: int) -> None:
-        newest = responses.select(F.max("fetched")).first()[0]
-        if newest is None:
-            return
-        with feed.warehouse(responses=responses) as warehouse:
-            last_pass = warehouse.read("discovery_passes").select(F.max("as_of")).first()[0]
-            as_of, run_id = _pass_time(newest, last_pass), f"pass-{batch_id:06d}"
-            warehouse.run_once("discovery/usage", run_id, partial(log_search_usage, until=as_of))
-            discover(warehouse, as_of, run_id, incremental=last_pass is not None)
-            warehouse.run_once("discovery/progress", run_id, partial(track_open_work, as_of=as_of, run_id=run_id))
+    def take_in_landed(warehouse: Warehouse) -> None:
+        def apply_batch(responses: DataFrame, batch_id: int) -> None:
+            warehouse.run_once("hourly/batch", str(batch_id), lambda _: take_in(warehouse, responses))
 
-    return feed.start("discovery", feed.read("responses"), run_pass)
+        replace(feed, every=None).start("discovery", feed.responses(*KINDS), apply_batch).awaitTermination()
 
+    hour = full_hour(as_of)
+    with feed.warehouse() as warehouse:
+        # A resumed pass takes in nothing more, since its committed steps would not see it.
+        warehouse.run_once("hourly/intake", hour.isoformat(), take_in_landed)
+        run_pass(warehouse, hour)
 
-def _pass_time(newest: datetime, last_pass: datetime | None) -> datetime:
-    """The full hour after the newest response, so that a repeated or backfilled pass ages data as a live one did.
 
-    A batch of late responses does not turn the time back.
-    """
-    next_hour = newest.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
-    return max(next_hour, last_pass or next_hour)
+def _clock(spark: SparkSession) -> Iterator[datetime]:
+    """Now, and then every full hour as it comes, in the session's time zone."""
+
+    def now() -> datetime:
+        return spark.range(1).select(F.localtimestamp()).first()[0]
+
+    while True:
+        yield (hour := full_hour(now()))
+        time.sleep(max((hour + HOUR - now()).total_seconds(), 0))

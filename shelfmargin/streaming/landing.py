@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.schemas import INPUTS
+from shelfmargin.session import STATE_STORE
 from shelfmargin.sources.files import Folder
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import table_location
@@ -38,11 +39,18 @@ class Feed:
         reader = self.spark.readStream.schema(INPUTS[name].columns)
         return (reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader).parquet(self.landing)
 
+    def responses(self, *kinds: str) -> DataFrame:
+        """A filter inside ``foreachBatch`` would not reach the scan, so the kinds are chosen here."""
+        return self.read("responses").where(F.col("kind").isin(*kinds))
+
     def start(self, name: str, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start or resume the stream of that name.
+        """Start or resume the stream of that name, with its state in RocksDB unless the session has chosen otherwise.
 
         After a stop Spark hands over the last batch again, so ``apply_batch`` must be safe to repeat.
         """
+        for setting, value in STATE_STORE.items():
+            if self.spark.conf.get(setting, None) is None:
+                self.spark.conf.set(setting, value)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")

@@ -2,14 +2,12 @@
 
 Each stored value remembers the response that it came from, and only a later one replaces it. So arrival
 order, batch limits and repeated batches cannot change the outcome, and the tables are the only state.
-Of a large table, a batch writes just the rows that it touches.
+Every batch derives the flags or profits of all rows anew, whatever other jobs have changed meanwhile.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.operators.joins import all_keys
-from shelfmargin.operators.profit import net_profit
 from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_results
 from shelfmargin.plans import catalog, listings
 from shelfmargin.plans.intake import take_responses
@@ -21,25 +19,22 @@ def stream_catalog(feed: Feed) -> StreamingQuery:
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
-            catalog.load_search_pages(warehouse, incremental=True)
+            catalog.load_search_pages(warehouse, keep_newer=True)
 
     with feed.warehouse() as warehouse:
         warehouse.run_once("stream_catalog", "started", catalog.flag_duplicate_upcs)
-    return feed.start("catalog", feed.read("responses"), apply_batch)
+    return feed.start("catalog", feed.responses("search"), apply_batch)
 
 
 def stream_listing_profit(feed: Feed) -> StreamingQuery:
-    """Keep the competing prices, fee and profit in ``listings`` current as quotes land."""
+    """Keep the competing prices, fee, profit and demand in ``listings`` current as quotes land."""
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
             results = latest_results(take_responses(warehouse, *QUOTE_KINDS))
-            warehouse.update(
-                "listings",
-                all_keys("asin", *results.values()),
-                lambda stored: net_profit(apply_quotes(stored, results, keep_newer=True)),
-            )
+            warehouse.update("listings", lambda stored: apply_quotes(stored, results, keep_newer=True))
+            listings.appraise(warehouse)
 
     with feed.warehouse() as warehouse:
         warehouse.run_once("stream_listing_profit", "started", listings.compute_net_profit)
-    return feed.start("listing_profit", feed.read("responses"), apply_batch)
+    return feed.start("listing_profit", feed.responses(*QUOTE_KINDS), apply_batch)

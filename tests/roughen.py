@@ -95,7 +95,8 @@ def _json(draw: random.Random, value):
     if isinstance(value, dict):
         return {name: _json(draw, field) for name, field in value.items() if draw.random() > 0.02}
     if isinstance(value, list):
-        return [_json(draw, element) for element in value + value[: draw.randrange(2)]]
+        stray = [draw.choice(["x", 7, None, []])] if draw.random() < 0.1 and len(value) > 1 else []
+        return [_json(draw, element) for element in value[:1] + stray + value[1:] + value[: draw.randrange(2)]]
     return draw.choice([None, "", "n/a", f" {value}"]) if draw.random() < 0.04 else value
 
 

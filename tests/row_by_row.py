@@ -12,11 +12,14 @@ from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 
-from shelfmargin.functions.pack_size import QUANTITY_PATTERNS
-
 RETAILER = ("search", "lookup", "taxonomy")
 ASIN = "Identifiers/MarketplaceASIN/ASIN"
 ATTRIBUTES = "Title Model PartNumber ItemPartNumber Brand Manufacturer Label Publisher PackageQuantity NumberOfItems"
+# The ways that a title states a quantity, by priority. N is the number, and L a number with anything around it.
+QUANTITY_PATTERNS = r"""
+    set.of.N Lset pack.of.N box.of.N bag.of.N N.pc N.piece N.drops Lcount Lct Lcnt Lpack Lpk Lpck ,\sN Lbox Lbx
+    N.bag N.ea N.sheet N.pair N.capsule \s\(N\)
+""".split()
 
 
 class Tables(dict):
@@ -50,6 +53,10 @@ def _json_text(value):
     return value if value is None or isinstance(value, str) else str(value).lower()
 
 
+def _objects(document, name):
+    return [entry if isinstance(entry, dict) else {} for entry in document.get(name) or []]
+
+
 def _integer(text):
     return int(text) if text and re.fullmatch(r"\s*-?[0-9]+\s*", text) else None
 
@@ -128,9 +135,9 @@ def _pick(row, names):
     return {name: row.get(name) for name in names.split()}
 
 
-def classify_responses(tables, parse=_parse_any_format):
+def classify_responses(tables):
     return [
-        dict(zip(("error_code", "total_results"), parse(response)[1:]), **response)
+        dict(zip(("error_code", "total_results"), _parse(response)[1:]), **response)
         for response in _in_order(tables, *RETAILER)
     ]
 
@@ -156,7 +163,7 @@ def archive_responses(tables):
 def _items(tables, *kinds):
     for response, document in _good(tables, *kinds):
         if isinstance(document, dict):
-            found = [{name: _json_text(value) for name, value in item.items()} for item in document.get("items") or []]
+            found = [{name: _json_text(value) for name, value in item.items()} for item in _objects(document, "items")]
         else:
             found = [{child.tag: child.text for child in item} for item in document.findall("items/item")]
         for position, item in enumerate(found, 1):
@@ -170,7 +177,7 @@ def _items(tables, *kinds):
                 "brand": item.get("brandName"),
                 "in_stock": item.get("stock"),
                 "avail_online": _flag(item.get("availableOnline")),
-                "free_ship": item.get("freeShippingOver35Dollars"),
+                "free_ship": _json_text(_flag(item.get("freeShippingOver35Dollars"))),
                 "clearance": _flag(item.get("clearance")),
             }
 
@@ -259,7 +266,7 @@ def taxonomy_sync(tables):
 
 def crawl_outcomes(tables):
     crawls = defaultdict(list)
-    for response in classify_responses(tables, _parse):
+    for response in classify_responses(tables):
         if response["kind"] == "search" and response["crawl_id"] is not None:
             crawls[response["crawl_id"]].append(response)
     for attempts in crawls.values():
@@ -366,7 +373,7 @@ def variation_families(tables):
 def stated_quantity(title):
     best = None
     for pattern in QUANTITY_PATTERNS:
-        plain = pattern.format(n="([0-9]+)", lead="(?s:.*?)([0-9]+).*?").replace(r"\s", r"(?a:\s)")
+        plain = pattern.replace("N", "([0-9]+)").replace("L", "(?s:.*?)([0-9]+).*?").replace(r"\s", r"(?a:\s)")
         matches = list(re.finditer(plain, title or "", re.IGNORECASE))
         if matches and (best is None or matches[-1].start() > best.start()):
             best = matches[-1]
@@ -429,7 +436,7 @@ def lowest_offers(tables):
 
 def _fee_quotes(tables):
     for _, document in _good(tables, "fees"):
-        for result in document.get("results") or []:
+        for result in _objects(document, "results"):
             fee = "-1" if (result.get("error") or {}).get("code") else _json_text(result.get("total_fees_estimate"))
             price = _json_text(result.get("listing_price"))
             yield {"asin": result.get("id_value"), "my_price": _money(price), "fees_est": _money(fee)}

@@ -1,5 +1,6 @@
 """Small hand-built tables, and comparison of results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfmargin.schemas import INPUTS, TABLES
 from shelfmargin.sources.warehouse import Warehouse
+from shelfmargin.streaming.landing import Feed
 
 SOURCE_TABLES = (
     *INPUTS,
@@ -30,6 +32,10 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, rows), TABLES[columns].columns if columns in TABLES else columns)
 
 
+def land(feed: Feed, table: str, *rows: dict) -> None:
+    pq.write_table(arrow_table(table, rows), Path(feed.landing, f"{uuid.uuid4()}.parquet"))
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -40,6 +46,13 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows were read from files when this DataFrame was collected, without adaptive execution."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SOURCE_TABLES:

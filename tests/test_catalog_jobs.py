@@ -4,6 +4,7 @@ from pathlib import Path
 from shelfmargin.plans import catalog, intake, usage
 from shelfmargin.sources.responses import MALFORMED, NO_BODY
 from tests.samples import NOW, ago, item, page, response, tree
+from tests.tables import frame, values
 
 
 def test_search_pages_overwrite_the_catalogue_and_rejects_are_quarantined_once(site):
@@ -81,6 +82,18 @@ def test_a_crawl_that_lands_over_two_loads_is_judged_whole(site):
     assert site.read("crawl_usage", "bucket", "num_queries") == [(ago(hours=9), 1), (ago(hours=2), 2)]
 
 
+def test_a_load_regroups_only_its_own_crawls_and_an_old_crawl_undoes_nothing(spark, site):
+    site.put(taxonomy=[dict(full_id="A")])
+    for number, hours_ago in enumerate((1, 9)):
+        found = page(*map(item, range(hours_ago)))
+        site.put(responses=[response(number, "search", found, hours_ago, crawl_id=f"c{number}", category_id="A")])
+        site.run(catalog.record_crawls)
+    assert site.read("taxonomy", "last_searched", "num_items") == [(ago(hours=1), 1)]
+    with site.warehouse() as warehouse:
+        earlier = catalog._logged_attempts(warehouse, frame(spark, "crawl_attempts", [dict(crawl_id="c1")]))
+        assert values(earlier, "crawl_id") == ["c1"]
+
+
 def test_the_archive_has_folders_by_kind_and_outcome_and_no_second_copies(site):
     refused = response(2, "search", '{"errors": [{"code": "04/3"}]}')
     landed = [response(1, "report", "sku"), refused, refused, response(3, "match", None)]

@@ -108,3 +108,17 @@ def test_an_inventory_refresh_leaves_what_no_active_sku_owns(spark, site):
     assert site.read("retail_items", "wm_id", "price") == [(1, 10), (2, 7)]
     assert site.read("listings", "asin", "wm_price", "comp_price", "net") == [("A", 10, 30, 9), ("B", 1, None, None)]
     assert site.read("listing_stamps", "asin", "wm_data") == [("A", ago(hours=1))]
+
+
+def test_decoded_responses_lie_in_folders_by_kind_and_only_until_the_pass_ends(spark, site, monkeypatch):
+    site.put(responses=[MATCH, *QUOTES])
+    stamp, kinds = listings.stamp, []
+
+    def look_and_stamp(*args):
+        kinds.extend(sorted(folder.name for folder in site.root.glob("target/decoded_responses/*/kind=*")))
+        stamp(*args)
+
+    monkeypatch.setattr(listings, "stamp", look_and_stamp)
+    discovery.discovery_cycle(spark, site.source, site.target, NOW)
+    assert kinds == ["kind=buy_box", "kind=fees", "kind=match", "kind=offers"]
+    assert not list(site.root.glob("target/decoded_responses/*/kind=*"))

@@ -6,6 +6,7 @@ import pytest
 
 from shelfmargin.queries import all_queries, sql_definitions
 from tests import row_by_row
+from tests.columns import COLUMNS
 from tests.tables import assert_same_rows, records, run_sql
 
 QUERIES = all_queries()
@@ -41,7 +42,7 @@ def test_query_equals_row_by_row_version(results, folder, name):
     result = results[name].result()
     assert result
     rows = getattr(row_by_row, name)(row_by_row.Tables(folder))
-    assert_same_rows(result, [{column: row.get(column) for column in result[0]} for row in rows])
+    assert_same_rows(result, [{column: row.get(column) for column in COLUMNS[name].split()} for row in rows])
 
 
 @pytest.mark.parametrize("name", SQL)

@@ -20,10 +20,16 @@ FAILURES = [
     ("search", "json", '{"errors": [{"code": 4003}, {"code": 1}], "totalResults": 3}', "4003"),
     ("search", "json", "<errors><error/><error><code>503</code></error><error><code>1</code></error></errors>", "503"),
     ("search", "json", "[]", NO_TOTAL),
+    ("search", "json", "null", NO_TOTAL),
+    ("search", "json", '{"errors": [{"code": 1}, "x"], "items": 5}', "1"),
     ("search", "json", '{"totalResults": "many"}', NO_TOTAL),
     ("search", "json", '{"totalResults": 0}', ZERO_TOTAL),
     ("search", "xml", '<?xml version="1.0"?>\n<!-- <a> --><r><totalResults>3</totalResults></r >\n<!-- end -->', None),
     ("search", "xml", "<r><totalResults>3</totalResults></r>and more", MALFORMED),
+    ("search", "xml", "<r><totalResults>3</totalResults></r><r><totalResults>4</totalResults></r>", MALFORMED),
+    ("search", "xml", "<r/>\n<r><totalResults>3</totalResults></r>", MALFORMED),
+    ("search", "xml", "<r><totalResults>3</totalResults></r></r>", MALFORMED),
+    ("search", "xml", '<r a="/>"><r></r><!-- </r> --><![CDATA[</r>]]><totalResults>3</totalResults></r>', None),
     ("search", "xml", '{"totalResults": 3}', MALFORMED),
     ("search", "xml", "<r/>", NO_TOTAL),
     ("search", "xml", "<r><items><error><code>1</code></error></items><totalResults>0</totalResults></r>", ZERO_TOTAL),
@@ -33,6 +39,8 @@ FAILURES = [
     ("taxonomy", "xml", "<categories><category>", MALFORMED),
     ("match", "xml", '<m:R xmlns:m="urn:x"><m:Error><m:Code>Throttled</m:Code></m:Error></m:R>', "Throttled"),
     ("match", "xml", "<R><Error/></R>", "Error"),
+    ("match", "xml", "<R></R><R></R>", MALFORMED),
+    ("match", "xml", "<R><Relationships a='</R>", MALFORMED),
     ("match", "xml", "<R><GetMatchingProductForIdResult><Error/></GetMatchingProductForIdResult></R>", None),
     ("fees", "json", '{"results": [{"error": {"code": "Refused"}}]}', None),
     ("fees", "json", '{"errors": [{"code": "Throttled"}]}', "Throttled"),
@@ -51,10 +59,33 @@ def test_failures_get_the_same_code_whether_or_not_entries_are_read(spark):
     assert values(classify_responses(frame(spark, "responses", rows)), "response_id", "error_code") == expected
 
 
-def test_xml_in_place_of_json_can_be_judged_by_what_it_says(spark):
+def test_xml_in_place_of_json_fails_and_has_no_total(spark):
     landed = frame(spark, "responses", [response(1, "search", "<r><totalResults>3</totalResults></r>")])
-    assert values(classify_responses(landed), "error_code") == [MALFORMED]
-    assert values(classify_responses(landed, any_format=True), "error_code", "total_results") == [(None, 3)]
+    assert values(classify_responses(landed), "error_code", "total_results") == [(MALFORMED, None)]
+
+
+def test_entries_beside_a_stray_one_survive_in_their_places(spark):
+    first, last = item(1, freeShippingOver35Dollars="TRUE"), item(2, name={"a": 1}, freeShippingOver35Dollars="maybe")
+    quotes = '{"errors": 0, "results": [7, {"id_value": "A", "listing_price": 1.10, "error": "none"}]}'
+    found = decoded(spark, response(1, "search", page(first, "x", None, [], last)), response(2, "fees", quotes))
+    items = values(retailer.search_items(found), "position", "wm_id", "free_ship")
+    assert items == [(1, 1, "true"), (2, None, None), (3, None, None), (4, None, None), (5, 2, None)]
+    quoted = values(marketplace.fee_estimates(found), "seen.position", "asin", "my_price")
+    assert quoted == [(1, None, None), (2, "A", Decimal("1.10"))]
+
+
+def test_the_details_of_a_product_are_kept_whole(spark):
+    inner = '<p:Title>a &lt; b</p:Title><Size unit="in > cm"><Deep><![CDATA[</p:ItemAttributes>]]></Deep></Size>'
+    attributes = f'<p:ItemAttributes xml:lang="en">{inner}<!-- <SalesRankings> --></p:ItemAttributes >'
+    nested = "<Relationships><Other><Relationships>x</Relationships></Other></Relationships>"
+    identity = xml("Identifiers/MarketplaceASIN/ASIN", "A")
+    full = xml("Product", xml("Elsewhere/SalesRankings", 1), identity, xml("AttributeSets", attributes), nested)
+    body = matches({"1": [full, product("B", "Mug", "<SalesRankings/>")]}).replace("<R>", '<R xmlns:p="u" xmlns:q="v">')
+    found = marketplace.match_products(decoded(spark, response(1, "match", body)))
+    assert values(found, "asin", "title", "item_attribs", "relationships", "sales_ranks") == [
+        ("A", "a < b", attributes.replace(" xml:", ' xmlns:p="u" xml:'), nested, None),
+        ("B", "Mug", xml("ItemAttributes/Title", "Mug"), None, "<SalesRankings/>"),
+    ]
 
 
 def test_a_report_fails_only_without_a_body_or_as_an_error_document(spark):

@@ -1,33 +1,21 @@
-import uuid
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmargin.queries import streams
+from shelfmargin.plans.catalog import load_lookups
+from shelfmargin.plans.listings import transfer_source_fields
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.aggregates import stream_fee_readiness, stream_usage
-from shelfmargin.streaming.discovery import continuous_discovery
 from shelfmargin.streaming.landing import Feed, backfill
 from shelfmargin.streaming.merges import stream_catalog, stream_listing_profit
-from tests.samples import NOW, ago, buy_boxes, fees, item, matches, page, product, response
-from tests.tables import arrow_table, records
+from tests.samples import NOW, ago, buy_boxes, fees, item, page, response
+from tests.tables import land
 
 
-@pytest.fixture
-def feed(spark, site) -> Feed:
-    (site.root / "landing").mkdir()
-    return Feed(spark, str(site.root / "landing"), site.source, site.target)
-
-
-def land(feed: Feed, table: str, *rows: dict) -> None:
-    pq.write_table(arrow_table(table, rows), Path(feed.landing, f"{uuid.uuid4()}.parquet"))
-
-
-def catch_up(stream, feed: Feed, **options) -> None:
-    stream(feed, **options).awaitTermination()
+def catch_up(stream, feed: Feed) -> None:
+    stream(feed).awaitTermination()
 
 
 def stop_after_first_commit(stream, feed: Feed, monkeypatch) -> None:
@@ -102,16 +90,6 @@ def test_a_log_of_many_files_is_backfilled_where_it_lies(spark, site):
     assert len(list(Path(site.target, "live_usage").iterdir())) == 2
 
 
-def test_a_lateness_closes_old_buckets(site, feed):
-    for calls in (
-        [search_call(1, minutes=5), search_call(2, days=9)],
-        [search_call(3, days=9), search_call(4, hours=2)],
-    ):
-        land(feed, "api_calls", *calls)
-        catch_up(stream_usage, feed, lateness="1 day")
-    assert site.read("live_usage", "bucket", "entries") == [(ago(days=9), 1), (ago(hours=2), 1), (ago(minutes=5), 1)]
-
-
 def test_a_listing_is_ready_between_its_prices_and_its_fee_quote(site, feed):
     steps = [("az_comp_price", 3, False), ("az_lowest_offer", 2, True), ("az_fees", 3, False), ("az_fees", 9, False)]
     for event_id, (stage, hours, ready) in enumerate(steps):
@@ -120,30 +98,45 @@ def test_a_listing_is_ready_between_its_prices_and_its_fee_quote(site, feed):
         assert site.read("fee_readiness", "ready") == [ready]
 
 
-def test_each_discovery_pass_works_off_what_the_last_one_left(site, feed, monkeypatch):
-    land(feed, "responses", response(1, "search", page(item(1, "1"), item(2, "2")), 1.5))
-    catch_up(continuous_discovery, feed)
-    assert site.read("due_matches", "wm_id") == [1, 2]
-
-    land(feed, "responses", response(2, "match", matches({"1": [product("A")]}), 0.5, requested_keys=["1"], wm_ids=[1]))
-    stop_after_first_commit(continuous_discovery, feed, monkeypatch)
-    catch_up(continuous_discovery, feed)
-    counts = ("open_before", "worked_off", "newly_due", "open_after")
-    assert site.read("discovery_passes", "as_of", "work_list", *counts) == [
-        (ago(hours=1), "match_to_az", 0, 0, 2, 2),
-        (NOW, "az_comp_price", 0, 0, 1, 1),
-        (NOW, "az_lowest_offer", 0, 0, 1, 1),
-        (NOW, "match_to_az", 2, 1, 0, 1),
-    ]
-    assert site.read("open_work", "work_key", "due_since") == [("2", ago(hours=1)), ("A", NOW), ("A", NOW)]
-
-
-def test_backfilled_passes_hand_their_open_work_on(spark, data_root):
-    passes = records(streams.continuous_discovery(spark, str(data_root / "sf0.001")).orderBy("run_id"))
-    left_open = {}
-    for row in passes:
-        assert row["open_before"] == left_open.get(row["work_list"], 0)
-        assert row["open_after"] == row["open_before"] - row["worked_off"] + row["newly_due"]
-        left_open[row["work_list"]] = row["open_after"]
-    assert len({row["run_id"] for row in passes}) == streams.BATCHES
-    assert len({row["work_list"] for row in passes if row["worked_off"]}) == 5
+def test_the_state_lies_in_rocksdb_and_survives_a_stop(site, feed, monkeypatch):
+    land(feed, "stamp_events", dict(event_id=1, asin="A", stage="az_comp_price", ts=NOW))
+    stop_after_first_commit(stream_fee_readiness, feed, monkeypatch)
+    land(feed, "stamp_events", dict(event_id=2, asin="A", stage="az_lowest_offer", ts=ago(days=400)))
+    query = stream_fee_readiness(feed)
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert site.read("fee_readiness", "ready") == [True]
+
+
+@pytest.mark.parametrize(
+    "stream, pushed", [(stream_catalog, "EqualTo(kind,search)"), (stream_listing_profit, "In(kind, [buy_box,")]
+)
+def test_the_kinds_are_chosen_in_the_file_scan(feed, capsys, stream, pushed):
+    land(feed, "responses", response(1, "report", "sku"))
+    query = stream(feed)
+    query.awaitTermination()
+    query.explain()
+    assert pushed in capsys.readouterr().out
+
+
+def test_profit_follows_a_cost_that_another_job_changes_between_batches(site, feed):
+    site.put(
+        listings=[dict(asin=asin, wm_id=n, wm_price=10, my_price=20, fees_est=4) for n, asin in enumerate("AB")],
+        retail_items=[dict(wm_id=1, price=19)],
+    )
+    catch_up(stream_listing_profit, feed)
+    site.run(transfer_source_fields)
+    assert site.read("listings", "asin", "net") == [("A", 6), ("B", -3)]
+    land(feed, "responses", response(1, "fees", fees(A=(30, 6))))
+    catch_up(stream_listing_profit, feed)
+    assert site.read("listings", "asin", "net") == [("A", 14), ("B", -3)]
+
+
+def test_flags_follow_a_barcode_that_a_lookup_brings_between_batches(site, feed):
+    site.put(retail_items=[dict(wm_id=1, upc="7")], responses=[response(1, "lookup", page(item(2, "7")))])
+    catch_up(stream_catalog, feed)
+    site.run(load_lookups)
+    assert site.read("retail_items", "dup") == [True, True]
+    land(feed, "responses", response(2, "search", page(item(3, "3"))))
+    catch_up(stream_catalog, feed)
+    assert site.read("retail_items", "wm_id", "dup") == [(1, True), (2, True), (3, False)]

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfmargin.sources import warehouse as warehouse_module
+from shelfmargin.plans.intake import compact_table
 from shelfmargin.sources.manifest import ConcurrentChangeError
 from shelfmargin.sources.scratch import shared_folder
 from shelfmargin.sources.warehouse import Warehouse
-from tests.tables import assert_same_rows, frame, records, values
+from tests.samples import ago
+from tests.tables import assert_same_rows, frame, records, rows_scanned, values
 
 
 def brands(spark, *names):
@@ -46,37 +48,27 @@ def test_logging_adds_each_key_once(spark, site):
     assert site.read("restricted_brands", "brand") == ["a", "b", "c", "d"]
 
 
-def test_appends_keep_the_rows_started_from_and_many_are_folded_into_one_folder(spark, site, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+def test_appends_keep_the_rows_started_from_and_are_folded_only_on_request(spark, site):
     site.put(restricted_brands=[dict(brand="start")])
-    for name, num_folders in zip("abc", (1, 2, 1)):
+    for num_folders, name in enumerate("abc", 1):
         site.run(Warehouse.append, "restricted_brands", brands(spark, name))
         assert len(site.warehouse().locations()["restricted_brands"]) == num_folders
+    site.run(compact_table, "restricted_brands")
+    assert len(site.warehouse().locations()["restricted_brands"]) == 1
     assert site.read("restricted_brands", "brand") == ["a", "b", "c", "start"]
 
 
-def test_the_latest_patch_wins_and_many_are_folded_into_one_snapshot(spark, site, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
-    num_folders = []
-    for turn in range(5):
-        notes = frame(spark, "review_notes", [dict(asin="all", row_id=turn), dict(asin=f"only {turn}", row_id=turn)])
-        site.run(Warehouse.patch, "review_notes", notes)
-        num_folders.append(len(site.warehouse().locations()["review_notes"]))
-        assert site.read("review_notes", "asin", "row_id") == [
-            ("all", turn), *((f"only {n}", n) for n in range(turn + 1))
-        ]
-    assert num_folders == [1, 2, 3, 1, 2]
-
-
-@pytest.mark.parametrize(
-    "limit, value, expected", [("MIN_PATCHED_BYTES", 10**6, [1, 1, 1]), ("MAX_PATCH_SHARE", 0.25, [1, 2, 1])]
-)
-def test_a_small_or_heavily_patched_table_is_rewritten(spark, site, monkeypatch, limit, value, expected):
-    monkeypatch.setattr(warehouse_module, limit, value)
-    for name, num_folders in zip("abc", expected):
-        site.run(Warehouse.patch, "restricted_brands", brands(spark, name))
-        assert len(site.warehouse().locations()["restricted_brands"]) == num_folders
-    assert site.read("restricted_brands", "brand") == ["a", "b", "c"]
+def test_a_load_reads_as_much_of_a_log_when_the_history_is_ten_times_as_long(spark, site):
+    def calls(days: range):
+        rows = [dict(call_id=9 * day + n, ts=ago(days=day)) for day in days for n in range(5)]
+        return frame(spark, "api_calls", rows)
+
+    for days in (range(1, 3), range(3, 21)):
+        site.run(Warehouse.log, "counted_calls", calls(days))
+        new = site.warehouse().unseen("counted_calls", calls(range(2)))
+        assert sorted(row.call_id for row in new.collect()) == list(range(5))
+        assert rows_scanned(new) == 5
+        assert re.search(r"PartitionFilters: \[[^\]]*day#", new._jdf.queryExecution().executedPlan().toString())
 
 
 def test_two_runs_may_change_different_tables_but_not_the_same(spark, site):
