@@ -50,6 +50,7 @@ JOBS = (
     catalog.flag_duplicate_upcs,
     listings.match_listings,
     listings.hold_ambiguous_matches,
+    listings.promote_confirmed_matches,
     listings.refresh_quotes,
     listings.transfer_source_fields,
     listings.set_target_prices,
@@ -57,6 +58,7 @@ JOBS = (
     listings.compute_sales_ranks,
     listings.record_stamp_events,
     listings.stamp_source_freshness,
+    uploads.ledger_cycle,
     inventory.update_skus,
     inventory.refresh_supply,
     usage.log_search_usage,
@@ -68,6 +70,7 @@ JOBS = (
     exports.export_enroute_purchases,
     exports.export_in_stock_purchases,
     exports.export_retired_skus,
+    exports.audit_stock_reports,
     exports.export_sheet,
     exports.copy_table,
 )
@@ -104,6 +107,7 @@ _OPTIONS = {
     "columns": dict(nargs="+", required=True, help="the columns, in order"),
     "key": dict(help="the key of the new table"),
     "where": dict(help="a SQL condition on the rows"),
+    "report_files": dict(help="a downloaded report, or a folder of them, to read instead of the landed ones"),
     "box_markup": dict(type=Decimal, help="the factor on merchant offers where a listing has a buy box"),
     "no_box_markup": dict(type=Decimal, help="the factor on merchant offers where it has none"),
 }

@@ -31,7 +31,7 @@ def selling_price(box_markup: Decimal = MERCHANT_MARKUP, no_box_markup: Decimal
     return F.bround(price, 2).try_cast(MONEY)
 
 
-def unit_profit() -> Column:
-    """``my_price`` less ``wm_price`` and ``fees_est``; null if one is unknown or the quote was refused."""
-    fee = F.col("fees_est")
-    return F.when(fee != REFUSED_FEE, F.col("my_price") - F.col("wm_price") - fee).try_cast(MONEY)
+def unit_profit(price: Column | None = None) -> Column:
+    """``my_price`` or another price, less ``wm_price`` and ``fees_est``; null if one is unknown or was refused."""
+    price, fee = F.col("my_price") if price is None else price, F.col("fees_est")
+    return F.when(fee != REFUSED_FEE, price - F.col("wm_price") - fee).try_cast(MONEY)

@@ -15,6 +15,10 @@ from shelfmargin.functions.products import (
     variation_parent,
 )
 from shelfmargin.functions.values import non_empty
+from shelfmargin.operators.joins import lookup, select_by_keys
+from shelfmargin.operators.matching import attach_source
+
+INSERTED = "inserted"
 
 
 def candidate_attributes(candidates: DataFrame) -> DataFrame:
@@ -67,3 +71,29 @@ def pack_size_agreement(sized: DataFrame) -> DataFrame:
         )
     )
     return items.withColumn("sole_asin", F.when(F.col("num_agreeing") == 1, F.col("sole_asin")))
+
+
+def confirmed_matches(candidates: DataFrame, items: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each candidate with a true verdict as the listing that it would make, and the ``outcome`` of promoting it.
+
+    That is ``no_item`` if the catalogue lacks its item, ``already_listed`` or ``conflict`` if its ASIN is listed for
+    the same or another item, and otherwise ``inserted``. Of several claims to one ASIN, the lowest item id wins.
+    """
+    confirmed = candidate_attributes(candidates.where("verdict")).select(
+        *("unique_id", "asin", "wm_id", "var_parent", "ranks"),
+        F.col("title").alias("az_name"),
+        F.col("brand").alias("az_brand"),
+    )
+    claims = select_by_keys(candidates.where("verdict"), items, "wm_id")
+    winners = claims.groupBy("asin").agg(F.min(F.struct("wm_id", "unique_id"))["unique_id"].alias("winner"))
+    holders = winners.join(listings.select("asin", F.struct("wm_id").alias("listed")), "asin", "left")
+    outcome = (
+        F.when(F.isnull("wm_id"), "no_item")
+        .when(F.col("listed.wm_id") == F.col("wm_id"), "already_listed")
+        .when(F.isnotnull("listed") | (F.col("winner") != F.col("unique_id")), "conflict")
+        .otherwise(INSERTED)
+    )
+    return lookup(attach_source(confirmed, items), holders, "asin").select(
+        *("unique_id", "asin", F.col("requested_item").alias("wm_id"), outcome.alias("outcome")),
+        *("az_name", "az_brand", "var_parent", "ranks", "wm_name", "upc", "wm_price", "wm_instock", "free_ship"),
+    )

@@ -110,11 +110,15 @@ def key_discrepancies(decoded: DataFrame) -> DataFrame:
     )
 
 
+def price_history(found: DataFrame) -> DataFrame:
+    """The last readable ``price`` of each item at each time that it was ``fetched``."""
+    priced = found.select("wm_id", "fetched", "price", "seen").dropna(subset=["wm_id", "price"])
+    return latest(priced, ["wm_id", "fetched"], "seen").drop("seen")
+
+
 def price_changes(found: DataFrame) -> DataFrame:
     """One row for each sighting of an item at another price than at its previous fetch time."""
-    priced = found.select("wm_id", "fetched", "price", "seen").dropna(subset=["wm_id", "price"])
-    prices = latest(priced, ["wm_id", "fetched"], "seen").drop("seen")
-    paired = with_previous(prices, F.struct("fetched", "price"), ["fetched"], "previous", within=["wm_id"])
+    paired = with_previous(price_history(found), {"previous": F.struct("fetched", "price")}, ["fetched"], ["wm_id"])
     return paired.where(F.col("price") != F.col("previous.price")).select(
         "wm_id",
         "fetched",

@@ -33,7 +33,7 @@ def crawl_outcomes(attempts: DataFrame) -> DataFrame:
     ``status`` is ``success`` or the failure codes in first-seen order. ``total`` is the item count that
     the first page announced; after a failure it is 0 if the last one says so, else ``UNKNOWN_TOTAL``.
     Calls that brought no answer at all are not billable. Attempts are first reduced to one row per code,
-    so a crawl may have any number of them.
+    so a crawl may have any number of them. ``announced`` is the first total that any attempt gave.
     """
     order = F.struct("fetched", "response_id")
     by_code = attempts.groupBy("crawl_id", "error_code").agg(
@@ -41,11 +41,13 @@ def crawl_outcomes(attempts: DataFrame) -> DataFrame:
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         F.min_by(F.struct("category_id", "query", "total_results"), order).alias("opening"),
+        F.min(F.when(F.isnotnull("total_results"), F.struct(order, "total_results"))).alias("announced"),
     )
     code = F.col("error_code")
     is_failure = code.isNotNull()
     crawls = by_code.groupBy("crawl_id").agg(
         F.min_by("opening", "first").alias("opening"),
+        F.min("announced")["total_results"].alias("announced"),
         F.max("last.fetched").alias("finished"),
         _calls_where(~is_failure).alias("successes"),
         _calls_where(is_failure).alias("failures"),
@@ -65,6 +67,7 @@ def crawl_outcomes(attempts: DataFrame) -> DataFrame:
         "billable_calls",
         F.when(clean, "success").otherwise(F.array_join("errors.error_code", ",")).alias("status"),
         total.otherwise(UNKNOWN_TOTAL).alias("total"),
+        "announced",
     )
 
 
@@ -116,17 +119,41 @@ def crawl_page_plan(
 
     A category is crawled whole once begun, so the last one admitted may overshoot the limit.
     """
-    pages = F.least(F.greatest(F.ceil(F.col("num_items") / PAGE_SIZE), F.lit(1)), F.lit(LAST_PAGE))
-    due = _due(taxonomy, as_of, rest).select("full_id", "last_searched", pages.cast("int").alias("pages"))
+    due = _due(taxonomy, as_of, rest).select("full_id", "last_searched", _num_pages("num_items").alias("pages"))
     calls_before = F.col("pages_before") + calls_used
     return with_total_before(due, F.col("pages"), _crawl_order(), "pages_before").select(
         "full_id",
-        F.explode(F.sequence(F.lit(1), F.col("pages") * PAGE_SIZE, F.lit(PAGE_SIZE))).alias("start_index"),
+        F.explode(_start_indexes(F.col("pages"))).alias("start_index"),
         calls_before.alias("calls_before"),
         (calls_before < limit).alias("within_budget"),
     )
 
 
+def keyword_page_plan(crawls: DataFrame) -> DataFrame:
+    """One row per result page of each keyword's last search, marked if it has ``landed``.
+
+    Pages are fetched in order, so a search with n good answers has its first n pages. No budget limits keywords.
+    """
+    searches = crawls.where(F.isnull("category_id") & F.isnotnull("query"))
+    last = F.max(F.struct("finished", "crawl_id", "successes", F.col("announced").alias("total_results")))
+    pages = F.posexplode(_start_indexes(_num_pages("last.total_results"))).alias("page", "start_index")
+    landed = (F.col("page") < F.col("successes")).alias("landed")
+    return (
+        searches.groupBy("query")
+        .agg(last.alias("last"))
+        .select("query", "last.*", pages)
+        .select("query", "start_index", "crawl_id", "total_results", landed)
+    )
+
+
+def _num_pages(num_items: str) -> Column:
+    return F.least(F.greatest(F.ceil(F.col(num_items) / PAGE_SIZE), F.lit(1)), F.lit(LAST_PAGE)).cast("int")
+
+
+def _start_indexes(num_pages: Column) -> Column:
+    return F.sequence(F.lit(1), num_pages * PAGE_SIZE, F.lit(PAGE_SIZE))
+
+
 def _due(taxonomy: DataFrame, as_of: datetime, rest: timedelta) -> DataFrame:
     wanted = F.col("active") & (F.coalesce("include", F.lit(1)) == 1)
     rested = F.col("last_searched").isNull() | (F.col("last_searched") < moment(as_of - rest))

@@ -30,6 +30,15 @@ def register_skus(skus: DataFrame, purchases: DataFrame) -> DataFrame:
     return skus.unionByName(new, allowMissingColumns=True)
 
 
+def register_entered_skus(skus: DataFrame, entered: DataFrame) -> DataFrame:
+    """Add the unknown SKUs of rows on a purchase sheet, each ``created_by`` the first row that names it."""
+    description = F.struct(
+        F.col("row_id").alias("created_by"), F.col("purchase_id").alias("registered_by_purchase"), "asin", "wm_id"
+    )
+    firsts = entered.where(F.isnotnull("sku")).groupBy("sku").agg(F.min(description).alias("first"))
+    return skus.unionByName(firsts.join(skus, "sku", "left_anti").select("sku", "first.*"), allowMissingColumns=True)
+
+
 def inventory_balances(skus: DataFrame, purchases: DataFrame) -> DataFrame:
     """Set the units ``enroute`` and in ``stock`` of each SKU that has purchases.
 

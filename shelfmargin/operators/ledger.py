@@ -1,5 +1,8 @@
 """Changes to the purchase ledger that arrive as uploaded sheets."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +69,31 @@ def expiry_lot_labels(rows: DataFrame, purchases: DataFrame) -> DataFrame:
         F.get(labels, 0).alias("first_lot"),
     )
     return lookup_in_order(texts, rows, "purchase_id", "row_id")
+
+
+def replay_edits(
+    table: DataFrame, key: str, edits: Sequence[DataFrame], summed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Apply the rows of several sheets as if one by one in order of ``row_id``, but in a single pass.
+
+    A sheet overwrites the columns that it has, blanks with null. ``summed`` names the table's columns to which a
+    sheet's column is added instead. A table row that was ``created_by`` a sheet row takes only the edits after that.
+    """
+    summed = summed or {}
+    # Wrapped in a struct, a blank cell differs from a column that the row's sheet does not have.
+    cells = (
+        rows.select(key, "row_id", *(F.struct(name).alias(name) for name in rows.drop(key, "row_id").columns))
+        for rows in edits
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), cells)
+    created = table.where(F.isnotnull("created_by")).select(key, "created_by")
+    timely = lookup(rows, created, key).where(F.isnull("created_by") | (F.col("row_id") > F.col("created_by")))
+
+    overwritten = rows.drop(key, "row_id", *summed.values()).columns
+    changes = timely.groupBy(key).agg(
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col("row_id"))).alias(name) for name in overwritten),
+        *(F.sum(F.when(F.isnotnull(name), total_units(f"{name}.{name}"))).alias(name) for name in summed.values()),
+    )
+    values = {name: F.coalesce(incoming(name), F.struct(name))[name] for name in overwritten}
+    values |= {name: F.coalesce(total_units(name) + incoming(added), name) for name, added in summed.items()}
+    return apply_updates(table.drop("created_by"), changes, key, computed=values)

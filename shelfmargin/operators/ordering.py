@@ -7,7 +7,7 @@ what the slices before it hand on, which is at most one value per slice.
 ``order`` must tell any two rows of a group apart.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,22 +34,23 @@ def with_total_before(
     rows: DataFrame, amount: Column, order: Order, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the group, which is 0 for its first row."""
-    scanned = _scan(rows, amount, order, within, of_slice=F.sum, running=F.sum)
-    total = F.coalesce("_handed_on", F.lit(0)) + F.coalesce("_before", F.lit(0))
+    scanned = _scan(rows, [amount], order, within, of_slice=F.sum, running=F.sum)
+    total = F.coalesce("_handed_on_0", F.lit(0)) + F.coalesce("_before_0", F.lit(0))
     return scanned.select(*rows.columns, total.alias(name))
 
 
-def with_previous(rows: DataFrame, value: Column, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of the group."""
+def with_previous(rows: DataFrame, values: Mapping[str, Column], order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """Add, under each name, the last of those values that is not null among the earlier rows of the group."""
     scanned = _scan(
         rows,
-        value,
+        list(values.values()),
         order,
         within,
-        of_slice=lambda values: F.max_by(values, F.when(values.isNotNull(), F.col("_ordinal"))),
-        running=lambda values: F.last(values, ignorenulls=True),
+        of_slice=lambda value: F.max_by(value, F.when(F.isnotnull(value), F.col("_ordinal"))),
+        running=lambda value: F.last(value, ignorenulls=True),
     )
-    return scanned.select(*rows.columns, F.coalesce("_before", "_handed_on").alias(name))
+    previous = (F.coalesce(f"_before_{n}", f"_handed_on_{n}").alias(name) for n, name in enumerate(values))
+    return scanned.select(*rows.columns, *previous)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -60,23 +61,25 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 
 def _scan(
     rows: DataFrame,
-    value: Column,
+    values: Sequence[Column],
     order: Order,
     within: Sequence[str],
-    of_slice: Callable[[Column], Column],
-    running: Callable[[Column], Column],
+    of_slice: Callable[[str], Column],
+    running: Callable[[str], Column],
 ) -> DataFrame:
-    """Aggregate a group's earlier values in the row's slice (``_before``) and in earlier ones (``_handed_on``)."""
-    group = F.struct(*within) if within else F.lit(0)
-    sliced = _sorted_slices(rows.withColumns({"_group": group, "_value": value}), [*within, *order])
+    """Aggregate a group's earlier n-th values in the row's slice (``_before_n``) and before it (``_handed_on_n``)."""
+    group, named = F.struct(*within) if within else F.lit(0), {f"_value_{n}": value for n, value in enumerate(values)}
+    sliced = _sorted_slices(rows.withColumns({"_group": group, **named}), [*within, *order])
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("_slice", "_group").orderBy("_ordinal").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = {f"_handed_on_{n}": running(name).over(earlier_slices) for n, name in enumerate(named)}
     # Only the first group of a slice can continue an earlier slice, so this has at most one row per slice.
     handed_on = (
         sliced.groupBy("_slice", "_group")
-        .agg(of_slice(F.col("_value")).alias("_value"))
-        .select("_slice", "_group", running(F.col("_value")).over(earlier_slices).alias("_handed_on"))
-        .where(F.col("_handed_on").isNotNull())
+        .agg(*(of_slice(name).alias(name) for name in named))
+        .withColumns(inherited)
+        .drop(*named)
+        .dropna("all", subset=list(inherited))
     )
-    local = sliced.withColumn("_before", running(F.col("_value")).over(earlier_rows))
+    local = sliced.withColumns({f"_before_{n}": running(name).over(earlier_rows) for n, name in enumerate(named)})
     return local.join(F.broadcast(handed_on), ["_slice", "_group"], "left")

@@ -61,7 +61,8 @@ def follow_rename_chains(skus: DataFrame, rows: DataFrame) -> DataFrame:
         F.struct(F.col("new_asin").alias("asin"), F.lit(False).alias("leaves")),
     )
     departure = F.when(F.col("leaves"), F.col("row_id"))
-    timeline = with_previous(renames.select("row_id", F.inline(ends)), departure, [F.desc("row_id")], "next", ["asin"])
+    visits = renames.select("row_id", F.inline(ends))
+    timeline = with_previous(visits, {"next": departure}, [F.desc("row_id")], ["asin"])
     links = timeline.where(~F.col("leaves")).select(
         F.col("row_id").alias("node"), "next", F.struct("row_id", "asin").alias("value")
     )

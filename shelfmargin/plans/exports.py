@@ -6,8 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 
 from shelfmargin.operators import inventory, profit
+from shelfmargin.operators.stock import audit_stock
 from shelfmargin.operators.tables import check_key, sheet_view
 from shelfmargin.schemas import TABLES
+from shelfmargin.sources.reports import read_report_files, report_lines
 from shelfmargin.sources.sheets import BRANDS, sheet_keys
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -48,6 +50,18 @@ def export_retired_skus(warehouse: Warehouse) -> DataFrame:
     return warehouse.export("retired_skus", inventory.retired_skus(_balanced_skus(warehouse)))
 
 
+def audit_stock_reports(warehouse: Warehouse, report_files: str | None = None) -> DataFrame:
+    """Publish how the marketplace's stock reports differ from the SKUs, their units and their target prices.
+
+    The reports are the landed ones, or the tab-separated files at ``report_files``.
+    """
+    if report_files:
+        lines = read_report_files(warehouse.spark, report_files)
+    else:
+        lines = report_lines(warehouse.read("responses"))
+    return warehouse.export("stock_audit", audit_stock(lines, warehouse.read("skus"), warehouse.read("listings")))
+
+
 def export_sheet(
     warehouse: Warehouse, table: str, columns: Sequence[str], where: Column | str | None = None
 ) -> DataFrame:

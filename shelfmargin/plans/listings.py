@@ -4,13 +4,16 @@ A job that changes what ``net``, ``dept`` or ``salesrank`` is derived from bring
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.pricing import MERCHANT_MARKUP
+from shelfmargin.functions.times import moment
 from shelfmargin.operators import matching, profit, stamps
+from shelfmargin.operators.candidates import INSERTED, confirmed_matches
 from shelfmargin.operators.joins import select_by_keys
 from shelfmargin.operators.merge import apply_updates, is_news
 from shelfmargin.operators.quotes import BUY_BOX, QUOTES, Quote, apply_quotes, latest_results, quote_times
@@ -57,6 +60,20 @@ def hold_ambiguous_matches(warehouse: Warehouse, products: DataFrame | None = No
     warehouse.log("sourceless_matches", ambiguous.where(F.col("wm_id").isNull()))
 
 
+def promote_confirmed_matches(warehouse: Warehouse, as_of: datetime) -> None:
+    """Turn the candidates that were confirmed by hand into listings, so that they get priced.
+
+    ``promoted_matches`` tells what became of each. Stored listings never change, so a rerun inserts nothing twice.
+    """
+    tables = map(warehouse.read, ("candidates", "retail_items", "listings"))
+    warehouse.replace("promoted_matches", confirmed_matches(*tables))
+    warehouse.settle()
+    promoted = warehouse.read("promoted_matches").where(F.col("outcome") == INSERTED).drop("unique_id", "outcome")
+    ranked = profit.sales_rank_fraction(promoted, warehouse.read("departments"))
+    warehouse.update("listings", lambda listings: listings.unionByName(ranked, allowMissingColumns=True))
+    stamp(warehouse, promoted.select("asin", moment(as_of).alias("match_to_az")))
+
+
 def refresh_quotes(warehouse: Warehouse, quotes: Sequence[Quote] = QUOTES, asins: DataFrame | None = None) -> None:
     """Apply the latest price and fee quotes to the listings, and stamp every ASIN that was asked about."""
     decoded = take_responses(warehouse, *(quote.kind for quote in quotes))

@@ -1,5 +1,6 @@
 """Jobs that apply uploaded worksheets to the stored tables."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -7,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators import ledger
+from shelfmargin.operators import inventory, ledger
 from shelfmargin.operators.merge import apply_updates, upsert
 from shelfmargin.plans.intake import take_uploads
 from shelfmargin.plans.inventory import update_skus
@@ -64,6 +65,34 @@ def import_expiry_lots(warehouse: Warehouse) -> None:
     warehouse.update("purchases", lambda stored: ledger.edit_purchases(stored, rows, ["expire"]))
 
 
+def ledger_cycle(warehouse: Warehouse) -> None:
+    """Apply all new purchase, receiving, packing, expiry and flag sheets together, in their order of entry.
+
+    Each sheet is screened as its own job does it. A new purchase registers its SKU at once, and an edit reaches only a
+    purchase or SKU that exists by then. The balances are those of the final ledger.
+    """
+    stored = warehouse.read("purchases")
+
+    def take(sheet: Sheet, *columns: str, screen: Callable = sheets.screen_uploads) -> DataFrame:
+        return take_uploads(warehouse, sheet, screen).select("row_id", sheet.key, *(columns or sheet.values))
+
+    bought = take(sheets.PURCHASED, screen=partial(ledger.screen_inserts, stored=stored, key="purchase_id"))
+    receipts, packing, flags = map(take, (sheets.RECEIPTS, sheets.PACKING, sheets.FLAGS))
+    lots = take(sheets.EXPIRY, "expire", screen=ledger.expiry_lots)
+
+    purchases = stored.unionByName(bought.withColumnRenamed("row_id", "created_by"), allowMissingColumns=True)
+    edits = [
+        rows.withColumn("edited_by_row", F.col("row_id"))
+        for rows in (receipts, packing.drop("sku", "non_joliet"), lots)
+    ]
+    warehouse.replace("purchases", ledger.replay_edits(purchases, "purchase_id", edits, summed={"packed": "packing"}))
+    warehouse.settle()
+
+    skus = inventory.register_entered_skus(inventory.register_skus(warehouse.read("skus"), stored), bought)
+    flagged = ledger.replay_edits(skus, "sku", [flags, packing.select("row_id", "sku", "non_joliet")])
+    warehouse.replace("skus", inventory.inventory_balances(flagged, warehouse.read("purchases")))
+
+
 def import_review_notes(warehouse: Warehouse) -> None:
     """Upsert the notes from going through listings by hand."""
     upsert_sheet(warehouse, sheets.REVIEW_NOTES, "review_notes")

@@ -112,11 +112,20 @@ def mirror_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, billable calls, status and item total of each category or keyword crawl."""
-    searches = verdicts(read_table(spark, folder, "responses"), "search")
-    return crawls.crawl_outcomes(crawls.crawl_attempts(searches).distinct())
+    return _landed_crawls(spark, folder).drop("announced")
+
+
+def keyword_page_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The result pages of every keyword search and which have landed, so that a broken-off one can be finished."""
+    return crawls.keyword_page_plan(_landed_crawls(spark, folder))
 
 
 def record_crawl_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's crawl status after recording all landed crawls."""
     taxonomy = trial_run(spark, folder, jobs.record_crawls).read("taxonomy")
     return taxonomy.select("full_id", "success", "last_searched", "num_items")
+
+
+def _landed_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    searches = verdicts(read_table(spark, folder, "responses"), "search")
+    return crawls.crawl_outcomes(crawls.crawl_attempts(searches).distinct())

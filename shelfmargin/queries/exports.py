@@ -1,6 +1,7 @@
 """The published sheets, and table copies."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -53,6 +54,11 @@ def export_retired_skus(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, folder, jobs.export_retired_skus, "retired_skus")
 
 
+def audit_stock_reports(spark: SparkSession, folder: str, report_files: str | None = None) -> DataFrame:
+    """Publish and return, per SKU, what the latest stock report says and how that differs from the own records."""
+    return _published(spark, folder, partial(jobs.audit_stock_reports, report_files=report_files), "stock_audit")
+
+
 def export_taxonomy_sheet(
     spark: SparkSession, folder: str, columns: Sequence[str] = TAXONOMY_SHEET, where: Column | str | None = None
 ) -> DataFrame:

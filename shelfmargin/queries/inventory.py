@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmargin.operators import insights, inventory, profit, renames
+from shelfmargin.operators import insights, inventory, profit, renames, stock
 from shelfmargin.operators.joins import flag_keys
 from shelfmargin.plans import inventory as jobs
 from shelfmargin.plans.uploads import import_review_notes
 from shelfmargin.queries._trial import trial_run, trial_target
+from shelfmargin.sources.marketplace import offer_counts, supply_levels
+from shelfmargin.sources.responses import decode
 from shelfmargin.sources.sheets import RENAMES, read_sheet
 from shelfmargin.sources.warehouse import Warehouse, read_table, read_tables
 
@@ -38,6 +40,13 @@ def stock_value_by_department(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sku_sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every SKU's estimated sales, days of stock left, unit profit and competition: what to buy again."""
+    skus, purchases, listings, responses = read_tables(spark, folder, "skus", "purchases", "listings", "responses")
+    levels, offers = supply_levels(decode(responses, "supply")), offer_counts(decode(responses, "offers"))
+    return stock.sales_metrics(inventory.update_skus(skus, purchases), listings, levels, offers)
+
+
 def stock_expiry_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU, the months in which its unpacked lots expire, so that the oldest are packed first."""
     return inventory.stock_expiry_by_month(read_table(spark, folder, "purchases"))

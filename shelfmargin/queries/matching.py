@@ -1,12 +1,14 @@
 """Matching items to listings, and sorting out the ambiguous matches."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmargin.functions.products import ATTRIBUTES
 from shelfmargin.operators import candidates, families, matching
 from shelfmargin.plans import learning
 from shelfmargin.plans import listings as jobs
-from shelfmargin.queries._trial import trial_run
+from shelfmargin.queries._trial import AS_OF, trial_run
 from shelfmargin.sources.marketplace import match_products
 from shelfmargin.sources.responses import decode, each_once
 from shelfmargin.sources.warehouse import read_table, read_tables
@@ -42,6 +44,11 @@ def hold_ambiguous_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def promote_confirmed_matches(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every confirmed candidate as a listing, and whether it was inserted or why not."""
+    return trial_run(spark, folder, jobs.promote_confirmed_matches, as_of).read("promoted_matches")
+
+
 def candidate_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored XML of every candidate, unpacked into attributes, relatives and ranks."""
     described = candidates.candidate_attributes(read_table(spark, folder, "candidates"))

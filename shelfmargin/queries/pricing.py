@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmargin.functions.pricing import selling_price
-from shelfmargin.operators import insights, profit
-from shelfmargin.operators.quotes import OFFERS, apply_quotes, latest_results
+from shelfmargin.operators import insights, profit, scenarios
+from shelfmargin.operators.catalog import price_history
+from shelfmargin.operators.quotes import OFFERS, QUOTES, apply_quotes, latest_results
 from shelfmargin.plans import learning
 from shelfmargin.plans import listings as jobs
 from shelfmargin.plans.exports import restricted_brands
 from shelfmargin.queries._trial import trial_run
 from shelfmargin.sources.responses import decode
+from shelfmargin.sources.retailer import all_items
 from shelfmargin.sources.warehouse import open_folder, read_tables
 
 
@@ -46,6 +48,20 @@ def best_buys_by_department(spark: SparkSession, folder: str, count: int = 10) -
     return best.select("asin", "dept", "position", "wm_price", "my_price", "net", "salesrank")
 
 
+def markup_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """How each department's shortlist and profit respond to the markups with and without a buy box."""
+    tables = open_folder(spark, folder)
+    return scenarios.markup_scenarios(tables.read("listings"), tables.read("departments"), restricted_brands(tables))
+
+
+def profitable_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each listing was profitable, by all landed costs and quotes: lasting opportunities against price flukes."""
+    responses, listings = read_tables(spark, folder, "responses", "listings")
+    costs = price_history(all_items(decode(responses, "search", "lookup")))
+    quotes = {quote: quote.read(decode(responses, quote.kind)) for quote in QUOTES}
+    return scenarios.profitable_spells(scenarios.profit_history(listings, costs, quotes))
+
+
 def sourcing_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per retailer category, how many items get matched, priced and profitable: where calls are well spent."""
     return insights.sourcing_funnel(*read_tables(spark, folder, "taxonomy", "retail_items", "listings"))

@@ -47,6 +47,18 @@ def import_expiry_lots(spark: SparkSession, folder: str) -> DataFrame:
     return _edited_ledger(spark, folder, jobs.import_expiry_lots).select("purchase_id", "expire", "edited")
 
 
+def ledger_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after all its sheets in their order of entry, with the flags and balances of each purchase's SKU."""
+    warehouse = trial_run(spark, folder, jobs.ledger_cycle)
+    purchases = warehouse.read("purchases").select(
+        *("purchase_id", "sku", "bought", "received", "cancelled", "labeled", "packed", "lost"),
+        *("pack_date", "notes", "expire"),
+    )
+    balances = (F.col(name).alias(f"sku_{name}") for name in ("enroute", "stock"))
+    skus = warehouse.read("skus").select("sku", "discontinue", "non_joliet", *balances)
+    return lookup(purchases, skus, "sku").select(*purchases.columns, *skus.drop("sku").columns)
+
+
 def import_review_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The latest review note of each ASIN, and the sheet row that it came from."""
     return trial_run(spark, folder, jobs.import_review_notes).read("review_notes")

@@ -107,6 +107,12 @@ def lowest_offers(decoded: DataFrame) -> DataFrame:
     )
 
 
+def offer_counts(decoded: DataFrame) -> DataFrame:
+    """Per offers result, the number of offers in any channel and at any price."""
+    count = F.coalesce(F.array_size(_OFFERS), F.lit(0)).cast("bigint").alias("competition")
+    return entries(decoded, "offers").select("seen", non_empty(F.col("entry._ASIN")).alias("asin"), count)
+
+
 def fee_estimates(decoded: DataFrame) -> DataFrame:
     """Per fee quote: the price it was asked for, and the fee or ``REFUSED_FEE``."""
     fee = F.when(F.col("entry.error.code") != "", str(REFUSED_FEE)).otherwise(F.col("entry.total_fees_estimate"))
@@ -131,6 +137,12 @@ def inventory_supply(decoded: DataFrame) -> DataFrame:
     return members.where(F.col("sku").isNotNull())
 
 
+def supply_levels(decoded: DataFrame) -> DataFrame:
+    """Per SKU in a supply answer that states it, the total ``units`` at the marketplace."""
+    sku, units = non_empty(F.col("entry.SellerSKU")), integer(F.col("entry.TotalSupplyQuantity"))
+    return entries(decoded, "supply").select("seen", "fetched", sku.alias("sku"), units.alias("units")).dropna()
+
+
 def report_requests(decoded: DataFrame) -> DataFrame:
     """The entries of the lists of requested reports."""
     return _report_entries(decoded, "report_requests", status="ReportProcessingStatus", report_id="GeneratedReportId")

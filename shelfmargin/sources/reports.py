@@ -2,30 +2,67 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.values import money, non_empty, whole_number
+from shelfmargin.operators.joins import lookup
 from shelfmargin.sources.responses import each_once
 
+Readers = Mapping[str, Callable[[Column], Column]]
+
 LISTING_REPORT = {"sku": non_empty, "asin": non_empty, "price": money, "quantity": whole_number}
 
 
-def report_rows(responses: DataFrame, columns: Mapping[str, Callable[[Column], Column]] = LISTING_REPORT) -> DataFrame:
-    """One row per non-empty line after the header of each landed report.
+def report_rows(responses: DataFrame, columns: Readers = LISTING_REPORT) -> DataFrame:
+    """The ``report_lines`` of each landed report once, however often it was delivered."""
+    reports = each_once(responses.where(F.col("kind") == "report"))
+    return report_lines(reports, columns).select("seen.response_id", "seen.line_no", *columns)
+
+
+def report_lines(responses: DataFrame, columns: Readers = LISTING_REPORT) -> DataFrame:
+    """One row per non-empty line after the header of each landed report. Repeated deliveries stay.
 
     ``columns`` maps header names to readers of their cells. Reports order their columns freely and may
-    lack some, which are then null. ``line_no`` counts all lines of the body, the header being 1.
+    lack some, which are then null. ``seen`` orders the lines by ``fetched``, response and ``line_no``, which
+    counts all lines of the body, the header being 1.
     """
-    reports = each_once(responses.where(F.col("kind") == "report").select("response_id", "body"))
-    header = F.split(F.col("lines")[0], "\t")
-    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in columns))
-    lines = (
-        reports.select("response_id", F.split("body", r"\r?\n").alias("lines"))
-        .withColumn("places", places)
-        .select("response_id", "places", F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("cells", F.split("line", "\t"))
+    return (
+        responses.where(F.col("kind") == "report")
+        .select("fetched", "response_id", F.split("body", r"\r?\n").alias("lines"))
+        .withColumn("places", _places(F.col("lines")[0], columns))
+        .select("fetched", "response_id", "places", F.posexplode("lines").alias("index", "line"))
+        .where(F.col("index") > 0)
+        .withColumn("seen", F.struct("fetched", "response_id", (F.col("index") + 1).alias("line_no")))
+        .transform(_read_cells, columns)
     )
+
+
+def read_report_files(spark: SparkSession, location: str, columns: Readers = LISTING_REPORT) -> DataFrame:
+    """Like ``report_lines``, for a downloaded file or a folder of them. A large file is read by many tasks.
+
+    A file counts as ``fetched`` when it was last modified, in the session's time zone.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched"),
+        F.col("_metadata.file_path").alias("file"),
+        place.alias("place"),
+        F.regexp_replace("value", r"\A\x{FEFF}|\r\z", "").alias("line"),
+    )
+    header = F.min("place").alias("header_place"), _places(F.min_by("line", "place"), columns).alias("places")
+    return (
+        lookup(lines, lines.groupBy("file").agg(*header), "file")
+        .where(F.col("place") != F.col("header_place"))
+        .withColumn("seen", F.struct("fetched", "file", "place"))
+        .transform(_read_cells, columns)
+    )
+
+
+def _places(header: Column, columns: Readers) -> Column:
+    return F.array(*(F.array_position(F.split(header, "\t"), name).cast("int") - 1 for name in columns))
+
+
+def _read_cells(lines: DataFrame, columns: Readers) -> DataFrame:
     values = (read(F.get("cells", F.col("places")[i])).alias(name) for i, (name, read) in enumerate(columns.items()))
-    return lines.select("response_id", (F.col("index") + 1).alias("line_no"), *values)
+    return lines.where(F.col("line") != "").withColumn("cells", F.split("line", "\t")).select("seen", *values)

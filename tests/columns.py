@@ -22,6 +22,11 @@ COLUMNS = {
     ),
     "hold_ambiguous_matches": "unique_id wm_id asin upc wm_name wm_price wm_model wm_brand title verdict",
     "inventory_supply": "response_id position fetched sku fnsku processing available",
+    "keyword_page_plan": "query start_index crawl_id total_results landed",
+    "ledger_cycle": (
+        "purchase_id sku bought received cancelled labeled packed lost pack_date notes expire discontinue non_joliet "
+        "sku_enroute sku_stock"
+    ),
     "lowest_offer_refresh": "asin lowest_fba lowest_merch az_lowest_offer",
     "lowest_offers": "response_id position fetched asin lowest_fba lowest_merch",
     "match_listings": "asin az_name az_brand wm_id wm_name upc wm_price wm_instock free_ship var_parent ranks",
@@ -30,6 +35,10 @@ COLUMNS = {
     "offer_rows": "response_id position fetched offer_pos asin channel landed_price",
     "pack_size_agreement": "wm_id num_candidates num_agreeing sole_asin",
     "pack_sizes": "unique_id wm_pack az_pack wm_missing az_missing",
+    "profitable_spells": "asin started ended moments min_net max_net",
+    "promote_confirmed_matches": (
+        "unique_id asin wm_id outcome az_name az_brand var_parent ranks wm_name upc wm_price wm_instock free_ship"
+    ),
     "reconcile_reports": "request_id report_type status report_id ready",
     "record_crawl_status": "full_id success last_searched num_items",
     "refresh_inventory": (
@@ -40,6 +49,7 @@ COLUMNS = {
         "asin wm_price comp_price lowest_fba lowest_merch my_price fees_est salesrank net_before net kept"
     ),
     "search_item_rows": "response_id position fetched wm_id name price upc reject_reason",
+    "sku_sales_metrics": "sku units_sold monthly_sales days_left unit_profit competition",
     "source_price_changes": "wm_id fetched previous_fetched old_price new_price price_change",
     "stream_catalog": (
         "wm_id fetched name price upc model brand in_stock avail_online free_ship clearance path last_matched dup"

@@ -1,4 +1,4 @@
-"""The jobs that read XML, done the slow and obvious way: one response at a time, against dictionaries.
+"""The jobs that read XML or replay sheets, done the slow and obvious way: one row at a time, against dictionaries.
 
 A function that is named after a query returns rows with at least that query's columns.
 """
@@ -6,6 +6,8 @@ A function that is named after a query returns rows with at least that query's c
 import json
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import datetime
 from decimal import ROUND_HALF_EVEN, Decimal
 from itertools import pairwise
 from xml.etree import ElementTree
@@ -281,9 +283,19 @@ def crawl_outcomes(tables):
             "billable_calls": len(attempts) - codes.count("no_data_returned_from_api"),
             "status": ",".join(dict.fromkeys(codes)) if codes else "success",
             "total": total,
+            "totals": [attempt["total_results"] for attempt in attempts if attempt["total_results"] is not None],
         }
 
 
+def keyword_page_plan(tables):
+    crawls = sorted(crawl_outcomes(tables), key=lambda crawl: (crawl["finished"], crawl["crawl_id"]))
+    last = {crawl["query"]: crawl for crawl in crawls if crawl["category_id"] is None and crawl["query"] is not None}
+    for crawl in last.values():
+        total = next(iter(crawl["totals"]), None)
+        for number, start in enumerate(range(1, min(max(total or 0, 1), 1000) + 1, 25), 1):
+            yield crawl | dict(total_results=total, start_index=start, landed=number <= crawl["successes"])
+
+
 def record_crawl_status(tables):
     for crawl in sorted(crawl_outcomes(tables), key=lambda crawl: (crawl["finished"], crawl["crawl_id"])):
         category = tables["taxonomy"].get(crawl["category_id"], {})
@@ -314,13 +326,17 @@ def attach_source(tables):
     for product in match_product_rows(tables):
         asked = zip(product["requested_keys"] or [], product["wm_ids"] or [])
         wm_id = next((wm_id for key, wm_id in asked if key is not None and key == product["requested_id"]), None)
-        item = tables["retail_items"].get(wm_id, {})
-        yield product | {
-            **_pick(item, "wm_id upc"),
-            **{f"wm_{name}": item.get(name) for name in ("name", "price", "model", "brand")},
-            "wm_instock": (item["in_stock"] or "").lower() == "available" if item else None,
-            "free_ship": _flag(item.get("free_ship")),
-        }
+        yield product | _source(tables, wm_id)
+
+
+def _source(tables, wm_id):
+    item = tables["retail_items"].get(wm_id, {})
+    return {
+        **_pick(item, "wm_id upc"),
+        **{f"wm_{name}": item.get(name) for name in ("name", "price", "model", "brand")},
+        "wm_instock": (item["in_stock"] or "").lower() == "available" if item else None,
+        "free_ship": _flag(item.get("free_ship")),
+    }
 
 
 def _store_match(tables, match):
@@ -357,6 +373,20 @@ def candidate_attributes(tables):
         yield candidate | row | {"ranks": None if ranks is None else _ranks(ranks, "SalesRank")}
 
 
+def promote_confirmed_matches(tables):
+    confirmed, inserted = [row for row in candidate_attributes(tables) if row["verdict"]], set()
+    for row in sorted(confirmed, key=lambda row: (row["wm_id"] or 0, row["unique_id"])):
+        if row["wm_id"] not in tables["retail_items"]:
+            outcome = "no_item"
+        elif listing := tables["listings"].get(row["asin"]):
+            outcome = "already_listed" if listing["wm_id"] == row["wm_id"] else "conflict"
+        else:
+            outcome = "conflict" if row["asin"] in inserted else "inserted"
+            inserted.add(row["asin"])
+        described = dict(wm_id=row["wm_id"], outcome=outcome, az_name=row["title"], az_brand=row["brand"])
+        yield row | _source(tables, row["wm_id"]) | described
+
+
 def variation_families(tables):
     groups = [[asin, *filter(None, [listing["var_parent"]])] for asin, listing in tables["listings"].items()]
     for candidate in tables["candidates"].values():
@@ -435,11 +465,11 @@ def lowest_offers(tables):
 
 
 def _fee_quotes(tables):
-    for _, document in _good(tables, "fees"):
+    for response, document in _good(tables, "fees"):
         for result in _objects(document, "results"):
             fee = "-1" if (result.get("error") or {}).get("code") else _json_text(result.get("total_fees_estimate"))
             price = _json_text(result.get("listing_price"))
-            yield {"asin": result.get("id_value"), "my_price": _money(price), "fees_est": _money(fee)}
+            yield response | {"asin": result.get("id_value"), "my_price": _money(price), "fees_est": _money(fee)}
 
 
 def _requote(tables, kind, asins=None):
@@ -510,6 +540,13 @@ def _net(listing):
     return None if None in (price, cost, fee) or fee == -1 else price - cost - fee
 
 
+def _target_price(listing):
+    buy_box, shipped, merchant = _pick(listing, "comp_price lowest_fba lowest_merch").values()
+    prices = [price for price in (buy_box, shipped, (merchant or 0) * Decimal("1.15")) if price]
+    price = shipped if buy_box and shipped and not merchant else min(prices, default=None)
+    return price and price.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+
+
 def _appraise(tables):
     for listing in tables["listings"].values():
         listing.update(net=_net(listing), dept=None, salesrank=None)
@@ -550,11 +587,8 @@ def best_buys_by_department(tables):
     _requote(tables, "offers")
     _transfer(tables)
     for listing in tables["listings"].values():
-        buy_box, shipped, merchant = _pick(listing, "comp_price lowest_fba lowest_merch").values()
-        prices = [price for price in (buy_box, shipped, (merchant or 0) * Decimal("1.15")) if price]
-        if prices:
-            price = shipped if buy_box and shipped and not merchant else min(prices)
-            listing["my_price"] = price.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+        if (price := _target_price(listing)) is not None:
+            listing["my_price"] = price
     places = Counter()
     for listing in sorted(_shortlist(tables, _appraise(tables)).values(), key=lambda row: (-row["net"], row["asin"])):
         places[listing["dept"]] += 1
@@ -594,17 +628,25 @@ def add_items(tables):
     return [listing for listing in _appraise(tables) if listing["asin"] in asins]
 
 
-def refresh_inventory(tables):
+def _register(tables, purchase):
+    if purchase["sku"] is not None and not purchase.get("omit_from_skus"):
+        tables["skus"].setdefault(purchase["sku"], _pick(purchase, "sku asin wm_id"))
+
+
+def _update_skus(tables):
     skus, units = tables["skus"], defaultdict(Counter)
     for _, purchase in sorted(tables["purchases"].items()):
-        if purchase["sku"] is not None and not purchase["omit_from_skus"]:
-            skus.setdefault(purchase["sku"], _pick(purchase, "sku asin wm_id"))
+        _register(tables, purchase)
         counts = _pick(purchase, "bought received cancelled packed returned lost diff_channel")
         units[purchase["sku"]].update({name: count or 0 for name, count in counts.items()})
     for sku in skus.keys() & units.keys():
         n = units[sku]
         skus[sku]["enroute"] = max(n["bought"] - n["received"] - n["cancelled"], 0)
         skus[sku]["stock"] = max(n["received"] - n["packed"] - n["returned"] - n["lost"] - n["diff_channel"], 0)
+
+
+def refresh_inventory(tables):
+    _update_skus(tables)
     active = [sku for sku in supply_refresh(tables) if not sku.get("discontinue")]
     item_ids = {sku["wm_id"] for sku in active}
     _look_up(tables, item_ids)
@@ -612,3 +654,122 @@ def refresh_inventory(tables):
     _requote_all(tables, {sku["asin"] for sku in active})
     _appraise(tables)
     return [tables["listings"].get(sku["asin"], {}) | sku for sku in active]
+
+
+def sku_sales_metrics(tables):
+    _update_skus(tables)
+    levels = defaultdict(dict)
+    for response, member in _entries(tables, "supply", "ListInventorySupplyResult/InventorySupplyList/member"):
+        if (units := _integer(_text(member, "TotalSupplyQuantity"))) is not None:
+            levels[_text(member, "SellerSKU")][response["fetched"]] = units
+    results = (result for _, result in _entries(tables, "offers", "GetLowestOfferListingsForASINResult"))
+    competition = {result.get("ASIN"): len(_offers(result)) for result in results if result.get("ASIN")}
+    for name, sku in tables["skus"].items():
+        if len(seen := levels[name]) > 1:
+            sku["units_sold"] = sum(max(before - after, 0) for before, after in pairwise(seen.values()))
+            sku["monthly_sales"] = 30 * sku["units_sold"] / ((max(seen) - min(seen)).total_seconds() / 86400)
+            held = seen[max(seen)] + sku.get("enroute", 0) + sku.get("stock", 0)
+            sku["days_left"] = 30 * held / sku["monthly_sales"] if sku["monthly_sales"] else None
+        listing = tables["listings"].get(sku["asin"], {})
+        yield sku | dict(unit_profit=_net(listing), competition=competition.get(sku["asin"]))
+
+
+def profitable_spells(tables):
+    changes = defaultdict(lambda: defaultdict(dict))
+    for item in _items(tables, "search", "lookup"):
+        if item["wm_id"] is not None and item["price"] is not None:
+            changes["item", item["wm_id"]][item["fetched"]]["wm_price"] = item["price"]
+    readers = {competitive_prices: "comp_price", lowest_offers: "lowest_fba lowest_merch", _fee_quotes: "fees_est"}
+    for results, columns in readers.items():
+        for result in results(tables):
+            changes["listing", result["asin"]][result["fetched"]] |= _pick(result, columns)
+    spells = []
+    for asin, listing in tables["listings"].items():
+        costs, quotes, spell = changes["item", listing["wm_id"]], changes["listing", asin], None
+        for time in sorted({*costs, *quotes}):
+            listing |= costs.get(time, {}) | quotes.get(time, {})
+            if (net := _net(listing | {"my_price": _target_price(listing)}) or 0) > 0:
+                if spell is None:
+                    spells.append(spell := dict(asin=asin, started=time, nets=[]))
+                spell["nets"].append(net)
+            elif spell:
+                spell["ended"], spell = time, None
+    return [row | dict(moments=len(row["nets"]), min_net=min(row["nets"]), max_net=max(row["nets"])) for row in spells]
+
+
+def _day(text):
+    """Raises ``ValueError`` unless the text is a real day."""
+    if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        raise ValueError(text)
+    return datetime.strptime(text, "%m/%d/%Y" if "/" in text else "%Y-%m-%d").date()
+
+
+def _lot(piece):
+    if not (found := re.fullmatch(" *([^ :]+) *(?:: *([0-9]+) *)?", piece)):
+        raise ValueError(piece)
+    return dict(date=_day(re.sub(r"/([0-9]{2})\Z", r"/20\1", found[1])), qty=found[2] and int(found[2]))
+
+
+def _typed(cells, layout):
+    """The cells by name, or None if one is bad. A name ends in # for a number, ? for a flag or @ for a date."""
+    readers = {
+        "#": lambda cell: int(re.fullmatch(r"(-?[0-9]+)(\.0)?", cell)[1]),
+        "?": lambda cell: {"true": True, "false": False}[cell.lower()],
+        "@": _day,
+    }
+    names = layout.split()
+    try:
+        return {
+            name.rstrip("#?@"): readers.get(name[-1], str)(cell) if cell else None
+            for name, cell in zip(names, cells + [None] * len(names))
+        }
+    except (KeyError, TypeError, ValueError):
+        return None
+
+
+def _accepted_ledger_rows(tables):
+    layouts = {
+        "purchased": "purchase_id sku asin wm_id# bought# notes",
+        "receipts": "purchase_id received# cancelled# lost# notes",
+        "packing": "purchase_id labeled# packing# lost# pack_date@ notes sku non_joliet?",
+        "expiry": "purchase_id lots",
+        "flags": "sku fragile? polybag? expire? ingredients? discontinue? edit? non_joliet?",
+    }
+    uploads, claimed, accepted = defaultdict(dict), set(), {}
+    for row_id, row in tables["sheet_rows"].items():
+        if row["sheet"] in layouts:
+            uploads[row["upload_id"], row["sheet"]][row_id] = _typed(row["cells"], layouts[row["sheet"]])
+    for (_, sheet), rows in sorted(uploads.items()):
+        passes = None not in rows.values()
+        if passes and sheet == "purchased":
+            keys = {row["purchase_id"] for row in rows.values()} - {None} - tables["purchases"].keys()
+            passes = len(keys) == len(rows) and claimed.isdisjoint(keys)
+            claimed |= keys if len(keys) == len(rows) else set()
+        accepted |= {row_id: (sheet, row) for row_id, row in rows.items() if passes}
+    return [accepted[row_id] for row_id in sorted(accepted)]
+
+
+def ledger_cycle(tables):
+    _update_skus(tables)
+    for sheet, row in _accepted_ledger_rows(tables):
+        purchase, sku = tables["purchases"].get(row.get("purchase_id"), {}), tables["skus"].get(row.get("sku"), {})
+        match sheet:
+            case "purchased":
+                _register(tables, tables["purchases"].setdefault(row["purchase_id"], row))
+            case "receipts":
+                purchase |= row
+            case "packing":
+                purchase |= _pick(row, "labeled lost pack_date notes")
+                purchase["packed"] = (purchase.get("packed") or 0) + (row["packing"] or 0)
+                sku["non_joliet"] = row["non_joliet"]
+            case "expiry":
+                with suppress(ValueError):
+                    text = (row["lots"] or "").strip(" ")
+                    purchase["expire"] = [_lot(piece) for piece in re.split("[,;]", text) if text]
+            case "flags":
+                sku |= row
+    _update_skus(tables)
+    for purchase in tables["purchases"].values():
+        sku = tables["skus"].get(purchase["sku"], {})
+        balances = {f"sku_{name}": sku.get(name) for name in ("enroute", "stock")}
+        yield purchase | _pick(sku, "discontinue non_joliet") | balances

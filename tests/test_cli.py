@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from shelfmargin.cli import main
@@ -69,3 +71,43 @@ def test_a_stream_can_catch_up_and_stop(spark, site):
 def test_a_job_that_needs_the_time_is_not_run_without_it(site):
     with pytest.raises(SystemExit):
         run(site, "discovery_cycle")
+
+
+def test_the_two_markups_are_set_separately(site):
+    site.put(listings=[dict(asin="boxed", comp_price=99, lowest_merch=10), dict(asin="unboxed", lowest_merch=10)])
+    run(site, "set_target_prices", "--box-markup", "1.05", "--no-box-markup", "1.3")
+    assert site.read("listings", "asin", "my_price") == [("boxed", 10.5), ("unboxed", 13)]
+
+
+def test_downloaded_reports_are_read_in_splits_by_their_own_headers_and_the_latest_line_counts(site, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
+    site.put(skus=[dict(sku=sku, available=99) for sku in "ABC"])
+    reports = {
+        "newer.tsv": "quantity\tsku\r\n" + "".join(f"{units}\tA\r\n\r\n" for units in range(100)),
+        "older.tsv": "sku\tnote\tquantity\nA\t\t1\nB\t\"\t2\nX",
+    }
+    (site.root / "reports").mkdir()
+    for age, (name, text) in enumerate(reports.items()):
+        (site.root / "reports" / name).write_bytes(text.encode("utf-8-sig"))
+        os.utime(site.root / "reports" / name, (0, 10**9 - age))
+    run(site, "audit_stock_reports", "--report-files", str(site.root / "reports"))
+    assert site.read("stock_audit", "sku", "quantity_gap", "finding") == [
+        ("A", 0, None),
+        ("B", -97, "quantity_differs"),
+        ("C", None, "not_reported"),
+        ("X", None, "unknown_sku"),
+    ]
+
+
+def test_the_ledger_follows_the_order_of_entry_and_a_retry_adds_nothing(site):
+    entered = [
+        ("packing", ["P", None, "9", None, None, None, "S", "true"]),
+        ("purchased", ["P", "S", None, None, "5"]),
+        ("packing", ["P", None, "1", "1"]),
+        ("receipts", ["P", "4", None, None, "last"]),
+    ]
+    site.put(sheet_rows=[dict(row_id=n, upload_id=n, sheet=sheet, cells=row) for n, (sheet, row) in enumerate(entered)])
+    for _ in range(2):
+        run(site, "ledger_cycle")
+        assert site.read("purchases", "packed", "lost", "notes") == [(1, None, "last")]
+        assert site.read("skus", "sku", "non_joliet", "enroute", "stock") == [("S", None, 1, 3)]

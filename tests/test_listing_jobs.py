@@ -94,3 +94,17 @@ def test_the_last_valid_event_sets_the_stamp_and_invalid_ones_are_quarantined(si
     assert site.read("listing_stamps", "asin", "az_fees") == [("A", ago(seconds=2))]
     reasons = site.read("rejected_events", "event_id", "reason")
     assert reasons == [(2, "no_time"), (3, "no_asin"), (4, "unknown_stage"), (5, "unknown_stage")]
+
+
+def test_a_confirmed_match_is_listed_and_stamped_once(site):
+    claims = [("1A", 1, "A", True), ("2A", 2, "A", True), ("2B", 2, "B", None), ("9C", 9, "C", True)]
+    site.put(
+        retail_items=[dict(wm_id=wm_id, price=wm_id) for wm_id in (1, 2)],
+        candidates=[dict(zip(("unique_id", "wm_id", "asin", "verdict"), claim)) for claim in claims],
+    )
+    for time, outcome in ((ago(hours=1), "inserted"), (NOW, "already_listed")):
+        site.run(listings.promote_confirmed_matches, time)
+        outcomes = dict(site.read("promoted_matches", "unique_id", "outcome"))
+        assert outcomes == {"1A": outcome, "2A": "conflict", "9C": "no_item"}
+        assert site.read("listings", "asin", "wm_price") == [("A", 1)]
+        assert site.read("listing_stamps", "asin", "match_to_az") == [("A", ago(hours=1))]

@@ -39,11 +39,11 @@ def test_totals_before(rows, within):
 @pytest.mark.parametrize("within", [(), ("team",)])
 def test_previous_values_cross_slices_that_have_none(rows, within):
     expected = rows.withColumn("previous", F.last("amount", ignorenulls=True).over(earlier(*within)))
-    actual = with_previous(rows, F.col("amount"), [F.desc("id")], "previous", within)
+    actual = with_previous(rows, {"previous": F.col("amount")}, [F.desc("id")], within)
     assert_same_rows(records(actual), records(expected))
 
 
 def test_no_rows(rows):
     nothing = rows.where("id < 0")
     assert with_position(nothing, ["id"]).isEmpty()
-    assert with_previous(nothing, F.col("amount"), ["id"], "previous", ["team"]).isEmpty()
+    assert with_previous(nothing, {"previous": F.col("amount")}, ["id"], ["team"]).isEmpty()
