@@ -58,7 +58,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
 
 def _parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``host``, ``layout`` and its ``tree``, the ``blocks``, and a hash of the longest as the ``article``."""
+    """Add ``host``, ``layout`` and its ``tree``, the ``blocks``, and an ``article`` hash that copies share."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -160,8 +160,7 @@ def _furniture(nodes: list[Node]) -> list[bool]:
 
 def _article_hash(page: Page) -> int:
     furniture = _furniture(page.nodes)
-    longest = max((text for node, text, _ in page.blocks if not furniture[node]), key=len, default="")
-    return xxhash.xxh32_intdigest(longest.encode())
+    return xxhash.xxh32_intdigest("".join(text for node, text, _ in page.blocks if not furniture[node]).encode())
 
 
 def _flag_new(page: Page) -> list[tuple[int, str, int, bool]]:
