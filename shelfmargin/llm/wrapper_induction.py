@@ -27,8 +27,8 @@ MAX_RECURRING_SHARE = 0.8
 MAX_LINKED_SHARE = 0.6
 # A text inside a content slot is template if so many of the host's pages have it there.
 CONSTANT_SHARE, MIN_CONSTANT_PAGES = 0.9, 5
-# The search for the article goes down into a child that holds more than this share of the varying text.
-DOMINANT_SHARE = 0.6
+# The search for the article goes down into a child with these shares of the varying text, with or without a headline.
+HEADED_SHARE, DOMINANT_SHARE = 0.1, 0.6
 
 _BLOCK = pa.struct([("node", pa.int32()), ("text", pa.string()), ("linked", pa.int32()), ("is_new", pa.bool_())])
 _PARSED = "tree string, article long, blocks array<struct<node: int, text: string, linked: int, is_new: boolean>>"
@@ -47,7 +47,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     folder = new_folder(pages.sparkSession, "wrappers")
     parsed = store(_parse_pages(pages), f"{folder}/pages")
     layouts = store(_align_layouts(parsed), f"{folder}/layouts")
-    wrappers = store(_induce(layouts, _slot_statistics(parsed, layouts)), f"{folder}/wrappers")
+    wrappers = store(_induce(layouts, _filled_slots(parsed, layouts)), f"{folder}/wrappers")
 
     def is_content(block: Column) -> Column:
         constant = F.array_contains(F.col("constants")[block["node"]], F.xxhash64(block["text"]))
@@ -94,8 +94,8 @@ def _align_layouts(parsed: DataFrame) -> DataFrame:
     return aligned.select("layout", "tree", "host_pages", slots("host", "tree", "template").alias("slots"))
 
 
-def _slot_statistics(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per slot, over all pages: characters in all, in links and in recurring texts, and the constant texts."""
+def _filled_slots(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One narrow row for each distinct text that a page has in a ``slot``."""
     digests = F.transform(
         F.filter("blocks", lambda block: block["is_new"]),
         lambda block: F.struct(
@@ -105,41 +105,40 @@ def _slot_statistics(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
             block["linked"].alias("linked"),
         ),
     )
-    outlines = parsed.select("layout", "article", digests.alias("blocks"))
-    texts = (
-        lookup(outlines, layouts.drop("tree"), "layout")
-        .select("article", "host_pages", "slots", F.inline("blocks"))
-        .groupBy(F.col("slots")[F.col("node")].alias("slot"), "digest", "host_pages")
-        .agg(
-            F.count("*").alias("pages"),
-            F.sum("chars").alias("chars"),
-            F.sum("linked").alias("linked"),
-            (F.min("article") != F.max("article")).alias("recurs"),
-        )
+    outlines = lookup(parsed.select("layout", "article", digests.alias("blocks")), layouts.drop("tree"), "layout")
+    return outlines.select("*", F.inline("blocks")).withColumn("slot", F.col("slots")[F.col("node")])
+
+
+def _slot_statistics(filled: DataFrame) -> DataFrame:
+    """Per slot, over all pages of the host: the ``recurring`` share of its text, and its ``constants``."""
+    texts = filled.groupBy("slot", "digest", "host_pages").agg(
+        F.count("*").alias("pages"),
+        F.sum("chars").alias("chars"),
+        (F.min("article") != F.max("article")).alias("recurs"),
     )
+
+    def share(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("chars")).otherwise(0)) / F.sum("chars")
+
     everywhere = F.col("pages") >= F.greatest(CONSTANT_SHARE * F.col("host_pages"), F.lit(MIN_CONSTANT_PAGES))
     constant = F.col("recurs") & everywhere
-    return texts.groupBy("slot").agg(
-        F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked"),
-        F.sum(F.when(F.col("recurs"), F.col("chars")).otherwise(0)).alias("recurring"),
-        F.sum(F.when(constant, F.col("chars")).otherwise(0)).alias("constant_chars"),
-        F.collect_list(F.when(constant, F.col("digest"))).alias("constants"),
-    )
+    # Where most of a slot is constant and it is content all the same, the host's pages are near copies.
+    constants = F.when(share(constant) < 0.5, F.collect_list(F.when(constant, F.col("digest"))))
+    return texts.groupBy("slot").agg(share(F.col("recurs")).alias("recurring"), constants.alias("constants"))
 
 
-def _induce(layouts: DataFrame, statistics: DataFrame) -> DataFrame:
+def _induce(layouts: DataFrame, filled: DataFrame) -> DataFrame:
     """The wrapper of each layout: for every node, whether it ``is_content`` and the ``constants`` to leave out."""
 
     @F.arrow_udf("array<boolean>")
     def content(trees: pa.Array, slots: pa.Array) -> pa.Array:
         return pa.array(map(_content_nodes, trees.to_pylist(), slots.to_pylist()), pa.list_(pa.bool_()))
 
-    # Where most of a slot is constant and it is content all the same, the host's pages are near copies.
-    constants = F.when(2 * F.col("constant_chars") < F.col("chars"), F.col("constants")).otherwise(F.array())
-    slot = F.struct("node", "chars", "linked", "recurring", constants.alias("constants"))
-    nodes = lookup(layouts.select("layout", F.posexplode("slots").alias("node", "slot")), statistics, "slot").fillna(0)
-    described = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(slot)).alias("nodes"))
+    amounts = filled.groupBy("layout", "node").agg(F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+    nodes = layouts.select("layout", F.posexplode("slots").alias("node", "slot"))
+    measured = lookup(nodes.join(amounts, ["layout", "node"], "left"), _slot_statistics(filled), "slot").fillna(0)
+    slot = F.struct("node", "chars", "linked", "recurring", F.coalesce("constants", F.array()).alias("constants"))
+    described = measured.groupBy("layout").agg(F.sort_array(F.collect_list(slot)).alias("nodes"))
     return described.join(layouts, "layout").select(
         "layout", content("tree", "nodes").alias("is_content"), F.col("nodes.constants").alias("constants")
     )
@@ -189,30 +188,48 @@ def _hash(*parts: object) -> int:
 def _content_nodes(tree: str, slots: list[dict]) -> list[bool]:
     nodes = _nodes(tree)
     furniture, chains = _furniture(nodes), [ancestors(nodes, number) for number in range(len(nodes))]
-    varying, mass = [], [0] * len(nodes)
-    for node, slot, chain, in_furniture in zip(nodes, slots, chains, furniture):
+    free, template = set(), set()
+    for number, (node, slot, chain) in enumerate(zip(nodes, slots, chains)):
         # Plain prose in an article element is content even where it recurs, as on a host full of near copies.
         declared = node.tag in PROSE_TAGS and not node.name and any(nodes[above].tag == "article" for above in chain)
-        is_template = slot["recurring"] > MAX_RECURRING_SHARE * slot["chars"] and not declared
         is_navigation = slot["linked"] > MAX_LINKED_SHARE * slot["chars"] and not (declared and node.tag != "li")
-        varying.append(not (in_furniture or is_template or is_navigation))
-        for above in chain:
-            mass[above] += slot["chars"] * varying[-1]
-    root = _article_root(nodes, chains, mass)
-    headline = "h1" if nodes[root].tag != "article" else None
-    return [varies and (root in chain or node.tag == headline) for node, chain, varies in zip(nodes, chains, varying)]
+        if slot["chars"] and not (furniture[number] or is_navigation):
+            (template if slot["recurring"] > MAX_RECURRING_SHARE and not declared else free).add(number)
+    varying, mass = free or template, [0] * len(nodes)
+    for number in varying:
+        for above in chains[number]:
+            mass[above] += slots[number]["chars"]
 
+    headlines = [number for number in sorted(varying) if nodes[number].tag == "h1"]
+    root = _article_root(nodes, chains, mass, headlines)
+    content = {number for number in varying if root in chains[number]}
+    if nodes[root].tag != "article":
+        content.update(headlines[:1])
+    return [number in content for number in range(len(nodes))]
 
-def _article_root(nodes: list[Node], chains: list[list[int]], mass: list[int]) -> int:
-    """The heaviest article element or, failing that, the container in which the varying text gathers."""
+
+def _article_root(nodes: list[Node], chains: list[list[int]], mass: list[int], headlines: list[int]) -> int:
+    """The heaviest article element or, failing that, the container in which the varying text gathers.
+
+    Comments can outweigh the article, so a container with the headline and text of its own goes before a heavier one.
+    """
     root, children = 0, children_of(nodes)
     for tag in ("main", "article"):
         marked = (number for number, node in enumerate(nodes) if node.tag == tag and root in chains[number])
         root = max((number for number in marked if mass[number]), key=mass.__getitem__, default=root)
-    while nodes[root].tag != "article" and children[root]:
-        heaviest = max(children[root], key=mass.__getitem__)
-        has_paragraphs = any(nodes[child].tag == "p" and 10 * mass[child] > mass[root] for child in children[root])
-        if has_paragraphs or nodes[heaviest].tag in PROSE_TAGS or mass[heaviest] <= DOMINANT_SHARE * mass[root]:
+    headed = {above: mass[above] - mass[number] for number in headlines[:1] for above in chains[number]}
+
+    def has_paragraphs(number: int, share: float) -> bool:
+        return any(nodes[child].tag == "p" and mass[child] > share * mass[number] for child in children[number])
+
+    while nodes[root].tag != "article" and not has_paragraphs(root, HEADED_SHARE):
+        containers = [child for child in children[root] if nodes[child].tag not in PROSE_TAGS]
+        leading = [child for child in containers if headed.get(child, 0) > HEADED_SHARE * mass[root]]
+        dominant = [child for child in containers if mass[child] > DOMINANT_SHARE * mass[root]]
+        # A headline with a byline or a summary, beside a container of plain paragraphs, is no article yet.
+        if any(has_paragraphs(child, DOMINANT_SHARE) for child in dominant):
+            leading = [child for child in leading if headed[child] > 2 * HEADED_SHARE * mass[root]]
+        if not (leading or dominant):
             break
-        root = heaviest
+        root = (leading or dominant)[0]
     return root

@@ -79,6 +79,21 @@ def test_furniture_that_varies_is_left_out_even_on_a_host_with_one_page(spark, c
     assert extracted(spark, pages) == [f"Title {page}\n{sentence(page)}\nPoint {page}\nSee this." for page in range(4)]
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<div><h1>{}</h1><p>{}<p>{}</div>",
+        "<div><div><h1>{}</h1></div><div><p>{}<p>{}</div></div>",
+        "<table><tr><td><a href=/>Home</a><td><h1>{}</h1>{}<br><br>{}</table>",
+    ],
+)
+def test_unmarked_comments_are_left_out_even_if_they_outweigh_the_article(spark, article):
+    texts = [[sentence((page, block)) for block in range(3)] for page in range(3)]
+    comments = ("".join(f"<div><p>{sentence((page, -n), 40)}</div>" for n in range(1, 4 + page)) for page in range(3))
+    pages = [("talk.example", f"{article.format(*text)}<div>{said}</div>") for text, said in zip(texts, comments)]
+    assert extracted(spark, pages) == list(map("\n".join, texts))
+
+
 def test_odd_rows_and_hosts_full_of_copies_keep_their_text(spark):
     long_text = [sentence(number) for number in range(5000)]
     rows = [(None, None, None), (1, "", ""), (1, "no host", "bare text"), (2, "http://a/", "<p>".join(long_text))]
