@@ -11,7 +11,7 @@ from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_resul
 from shelfmargin.operators.stamps import combined_times, source_times
 from shelfmargin.operators.usage import calls_used
 from shelfmargin.plans import catalog, listings
-from shelfmargin.sources.responses import decode, failed
+from shelfmargin.sources.responses import decode, failed, on_all_cores
 from shelfmargin.sources.warehouse import Warehouse
 
 KINDS = ("taxonomy", "search", "match", *QUOTE_KINDS)
@@ -31,7 +31,7 @@ def discovery_cycle(spark: SparkSession, source: str, target: str, as_of: dateti
         warehouse.update(_DECODED, lambda decoded: decoded.limit(0))
 
     steps = {
-        "decode": lambda tables: tables.replace(_DECODED, decode(tables.read("responses"), *KINDS), ["kind"]),
+        "decode": lambda tables: tables.replace(_DECODED, decode_for_discovery(tables.read("responses")), ["kind"]),
         "catalog": lambda tables: load_retailer_data(tables, tables.read(_DECODED)),
         "listings": lambda tables: load_marketplace_data(tables, tables.read(_DECODED)),
         "work_lists": finish,
@@ -43,6 +43,10 @@ def discovery_cycle(spark: SparkSession, source: str, target: str, as_of: dateti
     return warehouse
 
 
+def decode_for_discovery(responses: DataFrame) -> DataFrame:
+    return decode(on_all_cores(responses, *KINDS), *KINDS)
+
+
 def load_retailer_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
     """Bring the taxonomy and the catalogue up to date. With ``keep_newer``, late responses undo nothing."""
     warehouse.log("failed_responses", failed(decoded))

@@ -13,9 +13,7 @@ from shelfmargin.functions.times import moment
 from shelfmargin.operators import progress
 from shelfmargin.operators.progress import HOUR
 from shelfmargin.operators.usage import BUDGET_WINDOW, search_usage
-from shelfmargin.plans import listings
-from shelfmargin.plans.discovery import KINDS, load_marketplace_data, load_retailer_data, write_work_lists
-from shelfmargin.sources.responses import decode
+from shelfmargin.plans import discovery, listings
 from shelfmargin.sources.tables import empty_table
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -28,7 +26,7 @@ def replay_discovery(spark: SparkSession, source: str, target: str) -> Warehouse
     One pass publishes the work that was open at the start, and a second catches up with all later hours at once.
     """
     with Warehouse(spark, source, target) as warehouse:
-        responses = warehouse.read("responses").where(F.col("kind").isin(*KINDS))
+        responses = warehouse.read("responses").where(F.col("kind").isin(*discovery.KINDS))
         oldest, newest = responses.agg(F.min("fetched"), F.max("fetched")).first()
         if oldest is not None:
             last_hour = full_hour(newest) + HOUR
@@ -44,7 +42,7 @@ def full_hour(time: datetime) -> datetime:
 
 def take_in(warehouse: Warehouse, responses: DataFrame) -> None:
     """Decode landed responses, and let them wait for the pass of their hour."""
-    warehouse.append(_WAITING, decode(responses, *KINDS), ["kind"])
+    warehouse.append(_WAITING, discovery.decode_for_discovery(responses), ["kind"])
 
 
 def run_pass(warehouse: Warehouse, hour: datetime) -> None:
@@ -69,12 +67,12 @@ def run_pass(warehouse: Warehouse, hour: datetime) -> None:
             warehouse.replace(_WAITING, waiting.where(~is_due), ["kind"])
 
     loads = {
-        "catalog": lambda tables: load_retailer_data(tables, due, keep_newer=True),
-        "listings": lambda tables: load_marketplace_data(tables, due, keep_newer=True),
+        "catalog": lambda tables: discovery.load_retailer_data(tables, due, keep_newer=True),
+        "listings": lambda tables: discovery.load_marketplace_data(tables, due, keep_newer=True),
     }
     steps = {
         **({"appraisal": listings.appraise} if is_idle else loads),
-        "work_lists": lambda tables: write_work_lists(tables, hour, _recent_usage(tables, hour)),
+        "work_lists": lambda tables: discovery.write_work_lists(tables, hour, _recent_usage(tables, hour)),
         "progress": close,
     }
     for name, step in steps.items():

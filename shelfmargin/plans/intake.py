@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.sources.bodies import RETAILER_KINDS
-from shelfmargin.sources.responses import classify_responses, decode, failed, first_deliveries, verdicts
+from shelfmargin.sources.responses import classify_responses, decode, failed, first_deliveries, on_all_cores, verdicts
 from shelfmargin.sources.sheets import Sheet, read_sheet, screen_uploads
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ APPLIED = "applied"
 
 def take_responses(warehouse: Warehouse, *kinds: str) -> DataFrame:
     """Decode the landed responses of the given kinds, and quarantine the failed ones with their code."""
-    return _keep_and_quarantine(warehouse, decode(warehouse.read("responses"), *kinds))
+    return _keep_and_quarantine(warehouse, decode(on_all_cores(warehouse.read("responses"), *kinds), *kinds))
 
 
 def take_verdicts(warehouse: Warehouse, *kinds: str) -> DataFrame:

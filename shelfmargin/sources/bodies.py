@@ -2,10 +2,11 @@
 
 Each expression gives null for a body that is not well-formed. Otherwise it gives a struct of the body's
 repeated ``entries`` and a ``header``: the ``code`` of an error document, the ``total`` of a search, and whether
-the body came in an ``other_format`` than was asked for.
+the body came in an ``other_format`` than was asked for. The expressions are large, so each is built only once.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,6 +104,7 @@ XML_ENTRIES = {
 _NO_ENTRIES = Entries("no_entries", "no_fields string")
 
 
+@cache
 def read_body(kind: str) -> Column:
     """The header and entries of a response of the given kind."""
     if kind in RETAILER_KINDS:
@@ -112,6 +114,7 @@ def read_body(kind: str) -> Column:
     return _marketplace_xml(XML_ENTRIES[kind]) if kind in XML_ENTRIES else _json(JSON_ENTRIES[kind])
 
 
+@cache
 def read_header() -> Column:
     """The header alone, of a response of any kind."""
     as_xml = _marketplace_xml(_NO_ENTRIES)["header"]

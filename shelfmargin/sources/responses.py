@@ -50,6 +50,19 @@ def verdicts(responses: DataFrame, *kinds: str) -> DataFrame:
     return classify_responses(responses.where(F.col("kind").isin(*kinds))).withColumn("body", _body_if_failed())
 
 
+def on_all_cores(responses: DataFrame, *kinds: str) -> DataFrame:
+    """The responses of the given kinds, dealt out if they lie in too few splits to keep half of the cores parsing.
+
+    Parsing costs far more than shuffling such a small load. Any larger one stays where it is.
+    """
+    chosen, cores = responses.where(F.col("kind").isin(*kinds)), responses.sparkSession.sparkContext.defaultParallelism
+    if 2 * chosen.rdd.getNumPartitions() >= cores:
+        return chosen
+    # A task gets one kind if the cores allow it, and so writes to one folder of a table that is partitioned by kind.
+    kind = F.array_position(F.lit(list(kinds)), F.col("kind")).cast("int")
+    return chosen.repartitionById(cores, kind + len(kinds) * F.pmod(F.hash("response_id"), max(cores // len(kinds), 1)))
+
+
 def each_once(responses: DataFrame) -> DataFrame:
     """Landed or decoded responses without repeated deliveries."""
     return responses.dropDuplicates(["response_id"])
