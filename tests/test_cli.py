@@ -21,9 +21,10 @@ def test_a_job_takes_a_key_list_and_prints_where_its_table_lies(site, capsys):
 def test_a_query_on_a_target_sees_its_current_tables_and_changes_none(spark, site, capsys):
     site.put(listings=[dict(asin="A", comp_price=9, wm_price=2, fees_est=3)], skus=[dict(sku="from the source")])
     run(site, "set_target_prices")
+    before = site.warehouse().locations()
     main(["query", "net_profit", site.target, "--output", str(site.root / "result")])
     assert values(spark.read.parquet(str(site.root / "result")), "net") == [4]
-    assert site.read("listings", "my_price", "net") == [(9, None)]
+    assert site.warehouse().locations() == before
     main(["query", "active_skus", site.target])
     assert "from the source" in capsys.readouterr().out
 
