@@ -25,7 +25,8 @@ NUM_FEATURES = len(WORD_FEATURES) + len(CLASS_FEATURES)
 BATCH_TOKENS = 2048
 # A row's step is GAIN / (INERTIA + the squared gradients that it has seen).
 GAIN, INERTIA = 1.5, 40.0
-_MAX_LOGIT = 30
+_MAX_WEIGHT = 10
+_ONES = np.ones(FANOUT, np.float32)
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,17 @@ class WordClasses:
         return cls(ways[ways >= 0], ragged.offsets_of((ways >= 0).sum(axis=1)), shares.astype(np.float32), tops)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """The choices on the way to some words: the class of each, the index of its branch, and each feature's row."""
+
+    words: slice
+    depths: np.ndarray
+    parents: np.ndarray
+    taken: np.ndarray
+    rows: np.ndarray
+
+
 @dataclass(frozen=True)
 class Softmax:
     """The ``weights`` have one table of rows for each feature. While they are 0, words are as likely as frequent."""
@@ -77,47 +89,50 @@ class Softmax:
 
     def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of every word, given those before it in its text."""
+        factors = np.exp(self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)).reshape(NUM_FEATURES, -1, FANOUT)
         scores = np.zeros(len(words))
-        for part, owner, _, chosen, probabilities in self._predictions(words, offsets):
-            scores[part] = np.bincount(owner, np.log10(probabilities.ravel()[chosen]), len(scores[part]))
+        for batch in self._batches(words, offsets):
+            odds = self.classes.shares.take(batch.parents, axis=0)
+            for table, rows in zip(factors, batch.rows):
+                odds *= table.take(rows, axis=0)
+            chances = odds.take(batch.taken) / (odds @ _ONES)
+            scores[batch.words] = np.add.reduceat(np.log10(chances), ragged.offsets_of(batch.depths)[:-1])
         return scores
 
     def learn(self, words: np.ndarray, offsets: np.ndarray, evidence: np.ndarray) -> None:
         """One pass of minibatch gradient descent, which changes the weights and each row's ``evidence`` in place."""
-        # Adding pairs of weights as complex numbers halves the cost of the scattered update.
-        columns = self.weights.view(np.complex64).T
-        for _, _, features, chosen, gradient in self._predictions(words, offsets):
-            gradient.ravel()[chosen] -= 1
+        weights, evidence = self.weights.reshape(NUM_FEATURES, -1, FANOUT), evidence.reshape(NUM_FEATURES, -1)
+        for batch in self._batches(words, offsets):
+            gradient = weights[0].take(batch.rows[0], axis=0)
+            for table, rows in zip(weights[1:], batch.rows[1:]):
+                gradient += table.take(rows, axis=0)
+            np.exp(gradient.clip(-2 * _MAX_WEIGHT, 2 * _MAX_WEIGHT, out=gradient), out=gradient)
+            gradient *= self.classes.shares.take(batch.parents, axis=0)
+            gradient /= (gradient @ _ONES)[:, None]
+            gradient.ravel()[batch.taken] -= 1
+
             squares = np.einsum("ij,ij->i", gradient, gradient)
-            for rows in features:
-                np.add.at(evidence, rows, squares)
-                steps = gradient * (-GAIN / (INERTIA + evidence[rows]))[:, None]
-                for column, step in zip(columns, steps.view(np.complex64).T):
+            for table, seen, rows in zip(weights, evidence, batch.rows):
+                np.add.at(seen, rows, squares)
+                steps = gradient * (-GAIN / (INERTIA + seen.take(rows)))[:, None]
+                # Adding pairs of weights as complex numbers halves the cost of the scattered update.
+                for column, step in zip(table.view(np.complex64).T, steps.view(np.complex64).T):
                     np.add.at(column, rows, step)
 
-    def _predictions(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per minibatch: its slice of the words and, for each choice, the word, weight rows, branch and softmax."""
-        classes, table_rows = self.classes, len(self.weights) // NUM_FEATURES
-        contexts = [*_contexts(words, offsets, WORD_FEATURES), *_contexts(classes.tops[words], offsets, CLASS_FEATURES)]
-        shift, ones = np.uint32(33 - table_rows.bit_length()), np.ones(FANOUT, np.float32)
-        for first in range(0, len(words), BATCH_TOKENS):
+    def _batches(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[_Batch]:
+        classes, shift = self.classes, np.uint32(33 - (len(self.weights) // NUM_FEATURES).bit_length())
+        of_classes = _contexts(classes.tops[words], offsets, CLASS_FEATURES)
+        contexts = np.stack([*_contexts(words, offsets, WORD_FEATURES), *of_classes])
+        # A vocabulary of one word leaves nothing to choose.
+        for first in range(0, len(words) if len(classes.choices) else 0, BATCH_TOKENS):
             part = slice(first, first + BATCH_TOKENS)
             starts = classes.offsets[words[part]]
             depths = classes.offsets[words[part] + 1] - starts
-            owner = np.repeat(np.arange(len(depths)), depths)
-            parent, branch = np.divmod(classes.choices[ragged.ranges(starts, depths)], FANOUT)
-            salt = parent.astype(np.uint32) * np.uint32(0x9E3779B1)
-            features = [
-                ((context[part][owner] + salt) >> shift).astype(np.intp) + table * table_rows
-                for table, context in enumerate(contexts)
-            ]
-            odds = self.weights.take(features[0], axis=0)
-            for rows in features[1:]:
-                odds += self.weights.take(rows, axis=0)
-            np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-            odds *= classes.shares.take(parent, axis=0)
-            odds /= (odds @ ones)[:, None]
-            yield part, owner, features, np.arange(len(branch)) * FANOUT + branch, odds
+            made = classes.choices.take(ragged.ranges(starts, depths))
+            parents = made // FANOUT
+            rows = contexts[:, part].repeat(depths, axis=1) + parents.view(np.uint32) * np.uint32(0x9E3779B1)
+            taken = np.arange(0, FANOUT * len(made), FANOUT) + (made - FANOUT * parents)
+            yield _Batch(part, depths, parents, taken, (rows >> shift).astype(np.intp))
 
 
 def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:

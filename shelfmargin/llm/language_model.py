@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
 from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses
-from shelfmargin.llm.corpus import BLOCK_BYTES, Blocks, Workspace, documents
-from shelfmargin.llm.parcels import Parcels, bucket_of
+from shelfmargin.llm.corpus import BLOCK_BYTES, Blocks, Workspace, documents, store
+from shelfmargin.llm.parcels import Parcels, bucket_of, deliver
 from shelfmargin.llm.texts import Texts, bounded_batches
-from shelfmargin.sources.scratch import checkpoint
+from shelfmargin.sources.scratch import new_folder
 
 MAX_WORDS = 1 << 18
 MIN_COUNT = 3
@@ -33,13 +33,14 @@ _END = np.uint64(0)
 _SHARD_ROWS = 1 << 15
 _MERGED_AT_ONCE = 64
 _UPDATES = "shard long, learner long, change binary, evidence binary"
+_COUNTS = Parcels(token=np.uint64, hint=np.int32, count=np.uint32)
 _QUESTIONS = Parcels(token=np.uint64)
 _ANSWERS = Parcels(count=np.int64)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every ``token``. The arrays are bounded by the arguments of ``train``."""
+    """``vocabulary`` lies in the shared folder, with the ``count`` of every ``token``. ``train`` bounds the arrays."""
 
     vocabulary: DataFrame
     num_tokens: int
@@ -71,7 +72,8 @@ def train(
     rows = documents(docs, hint=class_hint) if class_hint else documents(docs).withColumn("hint", F.lit(None))
     context = docs.sparkSession.sparkContext
     with Workspace(docs.sparkSession):
-        vocabulary = checkpoint(_count_tokens(rows))
+        blocks = Blocks.of(rows.drop("hint"), learner_bytes)
+        vocabulary = store(_count_tokens(rows, blocks.count), new_folder(docs.sparkSession, "vocabulary"))
         num_tokens, num_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         head = _most_frequent(vocabulary, max_words)
         frequent, counts = head["token"].to_numpy().view(np.uint64), head["count"].to_numpy()
@@ -82,7 +84,6 @@ def train(
         fixed = context.broadcast((frequent, vars(classes)))
         weights = np.zeros((NUM_FEATURES << table_bits, FANOUT), np.float32)
         evidence = np.zeros(len(weights), np.float32)
-        blocks = Blocks.of(rows.drop("hint"), learner_bytes)
         for first, stop in itertools.pairwise(sorted({blocks.count * done // rounds for done in range(rounds + 1)})):
             current = context.broadcast((weights, evidence))
             updates = blocks.map(
@@ -154,11 +155,11 @@ class _Tokens:
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Self:
         words = Texts.of(rows["text"]).lowered().split()
-        ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-        return cls(ids, np.append(words.vocabulary_hashes(), _END), ragged.offsets_of(words.counts + 1))
+        encoded = pa.array(np.insert(words.hashes(), words.offsets[1:], _END)).dictionary_encode()
+        return cls(encoded.indices.to_numpy(), encoded.dictionary.to_numpy(), ragged.offsets_of(words.counts + 1))
 
 
-def _count_tokens(rows: DataFrame) -> DataFrame:
+def _count_tokens(rows: DataFrame, num_buckets: int) -> DataFrame:
     """Each ``token`` with its ``count`` and the hash of the ``hint`` under which it is commonest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,18 +168,21 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
             hints, hint_ids = np.unique(batch["hint"].to_numpy(), return_inverse=True)
             pairs = np.repeat(hint_ids * len(tokens.hashes), np.diff(tokens.offsets)) + tokens.ids
             pairs, counts = np.unique(pairs, return_counts=True)
-            hint, token = np.divmod(pairs, len(tokens.hashes))
-            yield pa.record_batch({"token": tokens.hashes[token].view(np.int64), "hint": hints[hint], "count": counts})
-
-    return (
-        rows.select("text", F.xxhash64(F.col("hint").cast("string")).alias("hint"))
-        .mapInArrow(count, "token long, hint long, count long")
-        .groupBy("token", "hint")
-        .agg(F.sum("count").alias("times"))
-        .groupBy("token")
-        # The low bits of the hint break ties, in a number that a hash aggregate can hold.
-        .agg(F.sum("times").alias("count"), F.expr("max_by(hint, times * 65536 + (hint & 65535))").alias("hint"))
-    )
+            hint, token = hints[pairs // len(tokens.hashes)], tokens.hashes[pairs % len(tokens.hashes)]
+            yield from _COUNTS.pack(0, bucket_of(token, num_buckets), token=token, hint=hint, count=counts).to_batches()
+
+    def add_up(bucket: int, parcels: pa.Table) -> pa.Table:
+        sent = _COUNTS.unpack(parcels)
+        tokens, (hints, hint_ids) = ragged.dense_ids(sent.token), np.unique(sent.hint, return_inverse=True)
+        pairs = ragged.dense_ids(tokens * len(hints) + hint_ids)
+        counts = np.bincount(tokens, sent.count).astype(np.int64)
+        commonest = np.zeros(len(counts), np.int64)
+        np.maximum.at(commonest, tokens, np.bincount(pairs, sent.count).astype(np.int64)[pairs] * len(hints) + hint_ids)
+        distinct = sent.token[ragged.first_appearances(tokens)].view(np.int64)
+        return pa.table({"token": distinct, "count": counts, "hint": hints[commonest % len(hints)]})
+
+    hinted = rows.select("text", F.hash(F.col("hint").cast("string")).alias("hint"))
+    return deliver(hinted.mapInArrow(count, _COUNTS.schema), add_up, "token long, count long, hint int")
 
 
 def _most_frequent(vocabulary: DataFrame, max_words: int) -> pa.Table:

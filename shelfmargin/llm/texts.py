@@ -2,41 +2,63 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from shelfmargin.llm.ragged import portions
+from shelfmargin.llm.ragged import ODD, portions, ranges, scramble
 
 BATCH_BYTES = 2 << 20
 # Arrow keeps the bytes of a binary view inside the view itself up to this length.
 _INLINE_BYTES = 12
+_HASHED_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch. ``ids`` index the ``vocabulary``, and ``offsets`` tell which words each text has."""
+    """Where the words of a batch start and end in its bytes. ``offsets`` tell which words each text has."""
 
-    ids: np.ndarray
-    vocabulary: pa.BinaryArray
-    offsets: np.ndarray
+    data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """64-bit hashes, which unlike the ids are the same in every batch."""
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    @property
+    def vocabulary(self) -> pa.BinaryArray:
+        return self._encoded.dictionary
+
+    @property
+    def ids(self) -> np.ndarray:
+        """Each word's place in the batch's ``vocabulary``."""
+        return self._encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        return self.vocabulary_hashes()[self.ids]
+        """A 64-bit hash of each word, read eight bytes at a time. Unlike its id, it is the same in every batch."""
+        loads = unaligned(np.append(self.data, np.zeros(8, np.uint8)), np.uint64)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _HASHED_AT_ONCE):
+            part = slice(first, first + _HASHED_AT_ONCE)
+            starts, lengths = self.starts[part], self.ends[part] - self.starts[part]
+            long = np.flatnonzero(lengths > 8)
+            further = (lengths[long] - 1) >> 3
+            owner, shifts = long.repeat(further), ranges(np.ones_like(further), further) << 3
+            hashes[part] = _piece_hashes(loads[starts], lengths)
+            np.add.at(hashes[part], owner, _piece_hashes(loads[starts[owner] + shifts], lengths[owner] - shifts))
+        return hashes
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        bounds = np.zeros(2 * len(self.starts) + 1, np.int32)
+        bounds[1::2], bounds[2::2] = self.starts, self.ends
+        gaps_and_words = Texts(self.data, bounds).to_arrow()
+        return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).dictionary_encode()
 
 
 @dataclass(frozen=True)
@@ -93,11 +115,7 @@ class Texts:
         continued[1:-1] = in_word[1:] & in_word[:-1]
         continued[self.offsets] = False
         starts, ends = np.flatnonzero(in_word & ~continued[:-1]), np.flatnonzero(in_word & ~continued[1:]) + 1
-        bounds = np.zeros(2 * len(starts) + 1, np.int32)
-        bounds[1::2], bounds[2::2] = starts, ends
-        gaps_and_words = Texts(self.data, bounds).to_arrow()
-        words = gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).dictionary_encode()
-        return Words(words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, self.offsets), starts, ends)
+        return Words(self.data, starts, ends, np.searchsorted(starts, self.offsets))
 
 
 def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
@@ -122,3 +140,9 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], num_bytes: int = BATCH_BY
     for batch in batches:
         for part in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), num_bytes):
             yield batch[part]
+
+
+def _piece_hashes(loads: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """Hash up to eight bytes of a word together with how many it has from there on. Bytes past its end drop out."""
+    surplus_bits = (np.maximum(8 - remaining, 0) << 3).view(np.uint64)
+    return scramble((loads << surplus_bits) + remaining.view(np.uint64) * ODD)
