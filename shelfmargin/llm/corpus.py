@@ -14,6 +14,7 @@ from shelfmargin.operators.joins import without_keys
 from shelfmargin.sources.scratch import Scratch
 
 BLOCK_BYTES = 4 << 20
+GROUPS_PER_TASK = 64
 MAX_BROADCAST_KEYS = 500_000
 SPANS = "array<struct<start: long, end: long>>"
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
@@ -97,14 +98,22 @@ class Blocks:
 
     def map_with(self, mail: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, block, rows)`` with the rows of ``mail`` whose column ``to`` is the block's number."""
-        together = self._grouped().cogroup(mail.groupBy("to"))
+        together = self._grouped().cogroup(numbered_groups(mail, "to", self.count))
         return together.applyInArrow(lambda key, block, rows: work(key[0].as_py(), _in_order(block), rows), schema)
 
     def _grouped(self, only: range | None = None) -> GroupedData:
         rows = self.rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
         if only is not None:
             rows = rows.where(F.col("block").between(only.start, only.stop - 1))
-        return rows.groupBy("block")
+        return numbered_groups(rows, "block", self.count)
+
+
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``, in more tasks than the session's default if each would get too many groups."""
+    num_tasks = math.ceil(count / GROUPS_PER_TASK)
+    if num_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(num_tasks, number)
+    return rows.groupBy(number)
 
 
 def _in_order(block: pa.Table) -> pa.Table:

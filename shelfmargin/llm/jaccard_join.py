@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfmargin.llm import ragged
 from shelfmargin.llm.corpus import BLOCK_BYTES, Blocks, Workspace, documents, restore
 from shelfmargin.llm.metric_join import LEAF_PAIRS, REGION_ITEMS, Sets, join_regions
-from shelfmargin.llm.parcels import COUNTS, Tally, add_up
+from shelfmargin.llm.parcels import Tally, count_keys
 from shelfmargin.llm.texts import Texts
 from shelfmargin.operators.graph import connected_components
 from shelfmargin.operators.joins import lookup
@@ -80,7 +80,7 @@ def _group(blocks: Blocks, threshold: float, shingle_words: int, region_items: i
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     shingling = _Shingling(shingle_words, similarity, Tally.sized(blocks.count, blocks.num_bytes / _BYTES_PER_WORD, 8))
     with Workspace(blocks.rows.sparkSession) as workspace:
-        totals = add_up(blocks.map(shingling.report, COUNTS.schema))
+        totals = count_keys(blocks, lambda block: shingling.sets(block).items, shingling.tally)
         signatures = workspace.keep(blocks.map_with(totals, shingling.sign, _SIGNATURES))
         suspects = signatures.where(F.isnotnull("fingerprint"))
 
@@ -140,12 +140,9 @@ class _Shingling:
     threshold: Fraction
     tally: Tally
 
-    def report(self, number: int, block: pa.Table) -> pa.Table:
-        return self.tally.report(number, self._sets(block).items)
-
     def sign(self, number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
         """Describe each document. One whose rarest shingles occur nowhere else has no partner, and no fingerprint."""
-        sets = self._sets(block)
+        sets = self.sets(block)
         totals = self.tally.totals(sets.items, mail)
         needed = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
         unique = ragged.count_true(totals == 1, sets.offsets)
@@ -170,7 +167,7 @@ class _Shingling:
             }
         )
 
-    def _sets(self, block: pa.Table) -> Sets:
+    def sets(self, block: pa.Table) -> Sets:
         words = Texts.of(block["text"]).lowered().split()
         # Zeros after each text fill up the one shingle of a short text.
         bounds = ragged.offsets_of(words.counts + self.width)

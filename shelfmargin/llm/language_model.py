@@ -13,13 +13,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
 from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses
 from shelfmargin.llm.corpus import BLOCK_BYTES, Blocks, Workspace, documents, store
-from shelfmargin.llm.parcels import Parcels, bucket_of, deliver
+from shelfmargin.llm.parcels import Parcels, Post, Records, bucket_of
 from shelfmargin.llm.texts import Texts, bounded_batches
 from shelfmargin.sources.scratch import new_folder
 
@@ -117,10 +118,10 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     frequent = context.broadcast(model.frequent)
     shared = context.broadcast((model.frequent_counts, vars(model.classes), model.weights))
 
-    def ask(number: int, block: pa.Table) -> pa.Table:
+    def ask(block: pa.Table) -> Records:
         hashes = _Tokens.of(block).hashes
         rare = hashes[_word_numbers(hashes, frequent.value) == len(frequent.value)]
-        return _QUESTIONS.pack(number, bucket_of(rare, num_buckets), token=rare)
+        return Records(to=bucket_of(rare, num_buckets), token=rare)
 
     def judge(number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
         tokens, (frequent_counts, classes, weights) = _Tokens.of(block), shared.value
@@ -139,8 +140,9 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
             }
         )
 
-    known = model.vocabulary.select(F.pmod("token", F.lit(num_buckets)).alias("to"), "token", "count").groupBy("to")
-    answers = blocks.map(ask, _QUESTIONS.schema).groupBy("to").cogroup(known).applyInArrow(_look_up, _ANSWERS.schema)
+    known = model.vocabulary.select(F.pmod("token", F.lit(num_buckets)).alias("to"), "token", "count")
+    post = Post.among(num_buckets)
+    answers = post.from_buckets(post.from_blocks(blocks, ask, _QUESTIONS), _look_up, _ANSWERS, known)
     return blocks.map_with(answers, judge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -162,14 +164,22 @@ class _Tokens:
 def _count_tokens(rows: DataFrame, num_buckets: int) -> DataFrame:
     """Each ``token`` with its ``count`` and the hash of the ``hint`` under which it is commonest."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batch: pa.RecordBatch) -> Records:
+        tokens = _Tokens.of(batch)
+        hints, hint_ids = np.unique(batch["hint"].to_numpy(), return_inverse=True)
+        pairs = np.repeat(hint_ids * len(tokens.hashes), np.diff(tokens.offsets)) + tokens.ids
+        pairs, counts = np.unique(pairs, return_counts=True)
+        hint, token = hints[pairs // len(tokens.hashes)], tokens.hashes[pairs % len(tokens.hashes)]
+        return Records(to=bucket_of(token, num_buckets), token=token, hint=hint, count=counts)
+
+    post = Post.among(num_buckets)
+    send = post.sending(count, _COUNTS)
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # No answer comes back, so the sender's number only has to spread the partitions over the relays.
+        (sender,) = bucket_of(ragged.scramble(np.array([TaskContext.get().partitionId()])), num_buckets)
         for batch in bounded_batches(batches, LEARNER_BYTES):
-            tokens = _Tokens.of(batch)
-            hints, hint_ids = np.unique(batch["hint"].to_numpy(), return_inverse=True)
-            pairs = np.repeat(hint_ids * len(tokens.hashes), np.diff(tokens.offsets)) + tokens.ids
-            pairs, counts = np.unique(pairs, return_counts=True)
-            hint, token = hints[pairs // len(tokens.hashes)], tokens.hashes[pairs % len(tokens.hashes)]
-            yield from _COUNTS.pack(0, bucket_of(token, num_buckets), token=token, hint=hint, count=counts).to_batches()
+            yield from send(sender, batch).to_batches()
 
     def add_up(bucket: int, parcels: pa.Table) -> pa.Table:
         sent = _COUNTS.unpack(parcels)
@@ -182,7 +192,8 @@ def _count_tokens(rows: DataFrame, num_buckets: int) -> DataFrame:
         return pa.table({"token": distinct, "count": counts, "hint": hints[commonest % len(hints)]})
 
     hinted = rows.select("text", F.hash(F.col("hint").cast("string")).alias("hint"))
-    return deliver(hinted.mapInArrow(count, _COUNTS.schema), add_up, "token long, count long, hint int")
+    sent = post.relayed(hinted.mapInArrow(count_all, _COUNTS.schema), _COUNTS)
+    return post.deliver(sent, add_up, "token long, count long, hint int")
 
 
 def _most_frequent(vocabulary: DataFrame, max_words: int) -> pa.Table:
@@ -237,7 +248,7 @@ def _update(shard: int, learner: int, change: np.ndarray, gained: np.ndarray) ->
     return pa.table({"shard": [shard], "learner": [learner], "change": [change], "evidence": [gained]})
 
 
-def _look_up(key: tuple[pa.Scalar, ...], parcels: pa.Table, known: pa.Table) -> pa.Table:
+def _look_up(parcels: pa.Table, known: pa.Table) -> Records:
     asked = _QUESTIONS.unpack(parcels)
     places = pc.index_in(asked.token.view(np.int64), value_set=known["token"].combine_chunks())
-    return _ANSWERS.pack(key[0].as_py(), asked.sender, count=known["count"].take(places).fill_null(0).to_numpy())
+    return Records(to=asked.sender, count=known["count"].take(places).fill_null(0).to_numpy())

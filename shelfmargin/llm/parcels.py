@@ -1,8 +1,11 @@
-"""Shuffle many small records as few rows: one *parcel* for each sender and recipient.
+"""Shuffle many small records as few rows, called *parcels*.
 
 A Spark row per n-gram would weigh several times as much as the text. Here a block of documents reduces its own
-records first and sends them in columns to *buckets*, which are chosen by key. A bucket thus gets a key at most once
-from each block, however frequent it is, and its answers travel back the same way.
+records first and sends them in compressed columns to *buckets*, which are chosen by key. A bucket thus gets a key at
+most once from each block, however frequent it is, and its answers travel back the same way.
+
+With very many blocks, each would have only a record or two for each bucket. Parcels then go through one more shuffle,
+in which a *relay* serves a group of senders and a group of recipients, so that they stay large at any size of corpus.
 """
 
 import math
@@ -13,15 +16,19 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfmargin.llm.corpus import Blocks, numbered_groups
 from shelfmargin.llm.ragged import dense_ids, offsets_of, run_offsets
 from shelfmargin.llm.texts import Texts
 
-# Compressing a parcel of fewer records would cost more than it saves.
-_MIN_COMPRESSED = 32
+# The most buckets that a block sends to directly.
+MAX_DIRECT = 512
+
+# Columns of equal length. On sending, one of them is ``to``; on arrival, one is ``sender``.
+Records = SimpleNamespace
 
 
 class Parcels:
@@ -29,53 +36,105 @@ class Parcels:
 
     def __init__(self, **fields: type):
         self._fields = fields
-        cells = [*fields, *(f"{name}_lengths" for name, kind in fields.items() if kind is Texts)]
+        cells = [*fields, *(f"{name}_lengths" for name, kind in fields.items() if kind is Texts), "peer"]
         self.schema = "to long, sender long, size long, " + ", ".join(f"{name} binary" for name in cells)
 
-    def pack(self, sender: int, to: np.ndarray, **columns: np.ndarray | Texts) -> pa.Table:
+    def pack(self, sender: int, to: np.ndarray, records: Records, peer: np.ndarray | None = None) -> pa.Table:
+        """One parcel for each value of ``to``. To or from a relay, ``peer`` has each record's recipient or sender."""
         order = np.argsort(to, kind="stable")
         recipients = to[order].astype(np.int64)
         bounds = run_offsets(recipients)
-        sizes = np.diff(bounds)
-        cells = {}
+        parcels = {"to": recipients[bounds[:-1]], "sender": np.full(len(bounds) - 1, sender), "size": np.diff(bounds)}
         for name, kind in self._fields.items():
+            column = getattr(records, name).take(order)
             if kind is Texts:
-                texts = columns[name].take(order)
-                cells[name] = Texts(texts.data, texts.offsets[bounds])
-                cells[f"{name}_lengths"] = _as_bytes(texts.lengths.astype(np.int32), bounds)
+                parcels[name] = _compress(column.data, column.offsets[bounds])
+                parcels[f"{name}_lengths"] = _compress(column.lengths.astype(np.int32), bounds)
             else:
-                cells[name] = _as_bytes(columns[name][order].astype(kind), bounds)
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed = {name: _recode(cell.to_arrow(), sizes, compress) for name, cell in cells.items()}
-        return pa.table({"to": recipients[bounds[:-1]], "sender": np.full(len(sizes), sender), "size": sizes, **packed})
+                parcels[name] = _compress(column.astype(kind), bounds)
+        if peer is None:
+            return pa.table(parcels | {"peer": pa.nulls(len(bounds) - 1, pa.binary())})
+        return pa.table(parcels | {"peer": _compress(peer[order].astype(np.int32), bounds)})
 
-    def unpack(self, parcels: pa.Table) -> SimpleNamespace:
+    def unpack(self, parcels: pa.Table) -> Records:
         """The records in the parcels of this kind, in order of their ``sender`` and then as they were sent."""
-        parcels = parcels.filter(parcels[next(iter(self._fields))].is_valid()).sort_by("sender")
-        sizes = parcels["size"].to_numpy()
-        decompress = zstandard.ZstdDecompressor().decompress
+        records, peer = self._open(parcels)
+        return Records(**vars(records) | {"sender": peer}) if len(peer) else records
+
+    def answers(self, parcels: pa.Table, asked: np.ndarray) -> Records:
+        """One answer for each record that went to the buckets ``asked``, in the order of those records."""
+        places = np.empty(len(asked), np.int64)
+        places[np.argsort(asked, kind="stable")] = np.arange(len(asked))
+        return Records(**{name: column.take(places) for name, column in vars(self.unpack(parcels)).items()})
 
-        def read(name: str, kind: type) -> np.ndarray:
-            return Texts.of(_recode(parcels[name].combine_chunks(), sizes, decompress)).data.view(kind)
+    def forward(self, sender_group: int, parcels: pa.Table) -> pa.Table:
+        """What a relay sends on: the same records, in one parcel for each recipient."""
+        records, recipients = self._open(parcels)
+        return self.pack(sender_group, recipients, records, peer=records.sender)
 
-        columns = {"sender": np.repeat(parcels["sender"].to_numpy(), sizes)}
+    def _open(self, parcels: pa.Table) -> tuple[Records, np.ndarray]:
+        parcels = parcels.filter(parcels[next(iter(self._fields))].is_valid()).sort_by("sender")
+        columns = {"sender": np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())}
         for name, kind in self._fields.items():
             if kind is Texts:
-                columns[name] = Texts(read(name, np.uint8), offsets_of(read(f"{name}_lengths", np.int32)))
+                offsets = offsets_of(_decompress(parcels[f"{name}_lengths"], np.int32))
+                columns[name] = Texts(_decompress(parcels[name], np.uint8), offsets)
             else:
-                columns[name] = read(name, kind)
-        return SimpleNamespace(**columns)
+                columns[name] = _decompress(parcels[name], kind)
+        return Records(**columns), _decompress(parcels["peer"], np.int32)
 
-    def answers(self, parcels: pa.Table, asked: np.ndarray) -> SimpleNamespace:
-        """One answer for each record that went to the buckets ``asked``, in the order of those records."""
-        places = np.empty(len(asked), np.int64)
-        places[np.argsort(asked, kind="stable")] = np.arange(len(asked))
-        return SimpleNamespace(**{name: column.take(places) for name, column in vars(self.unpack(parcels)).items()})
 
+@dataclass(frozen=True)
+class Post:
+    """Carries records between blocks and buckets, both numbered from 0 to below ``size``."""
+
+    size: int
+    # How many senders and how many recipients share a relay. At 1 there are no relays.
+    group: int
 
-def deliver(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call ``work(bucket, parcels)`` for every bucket that has parcels."""
-    return parcels.groupBy("to").applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
+    @classmethod
+    def among(cls, size: int) -> Self:
+        return cls(size, 1 if size <= MAX_DIRECT else math.isqrt(size - 1) + 1)
+
+    def from_blocks(
+        self, blocks: Blocks, work: Callable[..., Records], kind: Parcels, mail: DataFrame | None = None
+    ) -> DataFrame:
+        """Send what ``work(block)`` gives for each block, or ``work(block, parcels)`` with its share of ``mail``."""
+        send = self.sending(work, kind)
+        sent = blocks.map(send, kind.schema) if mail is None else blocks.map_with(mail, send, kind.schema)
+        return self.relayed(sent, kind)
+
+    def from_buckets(
+        self, mail: DataFrame, work: Callable[..., Records], kind: Parcels, table: DataFrame | None = None
+    ) -> DataFrame:
+        """Send what ``work(parcels)`` gives for each bucket, or ``work(parcels, rows)`` with its share of ``table``."""
+        return self.relayed(self.deliver(mail, self.sending(work, kind), kind.schema, table), kind)
+
+    def deliver(
+        self, mail: DataFrame, work: Callable[..., pa.Table], schema: str, table: DataFrame | None = None
+    ) -> DataFrame:
+        """Call ``work(number, parcels)`` for each bucket, and also pass the rows of ``table`` that go ``to`` it."""
+        buckets = numbered_groups(mail, "to", self.size)
+        if table is None:
+            return buckets.applyInArrow(lambda key, parcels: work(key[0].as_py(), parcels), schema)
+        together = buckets.cogroup(numbered_groups(table, "to", self.size))
+        return together.applyInArrow(lambda key, parcels, rows: work(key[0].as_py(), parcels, rows), schema)
+
+    def sending(self, work: Callable[..., Records], kind: Parcels) -> Callable[..., pa.Table]:
+        """A function of a sender's number and the arguments of ``work``. Its parcels have yet to be ``relayed``."""
+        group = self.group
+
+        def send(number: int, *tables: pa.Table) -> pa.Table:
+            records = work(*tables)
+            return kind.pack(number, records.to // group, records, peer=records.to if group > 1 else None)
+
+        return send
+
+    def relayed(self, sent: DataFrame, kind: Parcels) -> DataFrame:
+        if (group := self.group) == 1:
+            return sent
+        at_relays = sent.withColumn("to", F.expr(f"sender div {group} * {group} + to"))
+        return self.deliver(at_relays, lambda relay, parcels: kind.forward(relay // group, parcels), kind.schema)
 
 
 def bucket_of(hashes: np.ndarray, num_buckets: int) -> np.ndarray:
@@ -83,17 +142,16 @@ def bucket_of(hashes: np.ndarray, num_buckets: int) -> np.ndarray:
     return hashes.view(np.int64) % num_buckets
 
 
-def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> Texts:
-    return Texts(values.view(np.uint8), offsets * values.itemsize)
+def _compress(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, np.split(values, offsets)[1:-1]), pa.binary())
 
 
-def _recode(cells: pa.BinaryArray, sizes: np.ndarray, convert: Callable[[bytes], bytes]) -> pa.BinaryArray:
-    large = pa.array(sizes >= _MIN_COMPRESSED)
-    return pc.replace_with_mask(cells, large, pa.array(map(convert, cells.filter(large).to_pylist()), pa.binary()))
+def _decompress(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, cells.drop_null().to_pylist())), kind)
 
 
-COUNTS = Parcels(gap=np.uint32, count=np.uint32)
-TOTALS = Parcels(total=np.uint32)
+_COUNTS = Parcels(gap=np.uint32, count=np.uint32)
+_TOTALS = Parcels(total=np.uint32)
 
 
 @dataclass(frozen=True)
@@ -111,31 +169,33 @@ class Tally:
     def sized(cls, num_buckets: int, num_keys: float, counters_per_key: int) -> Self:
         return cls(num_buckets, min(math.ceil((num_keys + 1) * counters_per_key / num_buckets), 1 << 32))
 
-    def report(self, block: int, hashes: np.ndarray) -> pa.Table:
-        """The block's ``COUNTS``. Each counter goes by its gap to the one before, which compresses well."""
+    def report(self, hashes: np.ndarray) -> Records:
+        """A block's counts. Each counter goes by its gap to the one before, which compresses well."""
         counters, counts = np.unique(self._counters(hashes), return_counts=True)
         buckets, places = np.divmod(counters, self.counters_per_bucket)
         gaps, firsts = np.diff(places, prepend=0), run_offsets(buckets)[:-1]
         gaps[firsts] = places[firsts]
-        return COUNTS.pack(block, buckets, gap=gaps, count=counts)
+        return Records(to=buckets, gap=gaps, count=counts)
 
     def totals(self, hashes: np.ndarray, parcels: pa.Table) -> np.ndarray:
-        """The total of each reported hash, from what ``add_up`` sent to the block."""
+        """The total of each of a block's keys, from what ``count_keys`` sent to it."""
         _, counter = np.unique(self._counters(hashes), return_inverse=True)
-        return TOTALS.unpack(parcels).total[counter]
+        return _TOTALS.unpack(parcels).total[counter]
 
     def _counters(self, hashes: np.ndarray) -> np.ndarray:
         return bucket_of(hashes, self.num_buckets * self.counters_per_bucket)
 
 
-def add_up(reports: DataFrame) -> DataFrame:
-    """Answer the ``COUNTS`` of all blocks with ``TOTALS``."""
-    return deliver(reports, _add_up_bucket, TOTALS.schema)
+def count_keys(blocks: Blocks, keys: Callable[[pa.Table], np.ndarray], tally: Tally) -> DataFrame:
+    """Add up the hashed ``keys`` of all blocks, and return the mail from which each can read its ``Tally.totals``."""
+    post = Post.among(tally.num_buckets)
+    reports = post.from_blocks(blocks, lambda block: tally.report(keys(block)), _COUNTS)
+    return post.from_buckets(reports, _add_up, _TOTALS)
 
 
-def _add_up_bucket(bucket: int, parcels: pa.Table) -> pa.Table:
-    reports = COUNTS.unpack(parcels)
+def _add_up(parcels: pa.Table) -> Records:
+    reports = _COUNTS.unpack(parcels)
     running, bounds = offsets_of(reports.gap.astype(np.int64)), run_offsets(reports.sender)
     counter = dense_ids(running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)))
     totals = np.minimum(np.bincount(counter, reports.count), np.iinfo(np.uint32).max)
-    return TOTALS.pack(bucket, reports.sender, total=totals[counter])
+    return Records(to=reports.sender, total=totals[counter])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from shelfmargin.llm import ragged
 from shelfmargin.llm.anchors import HOT_ANCHOR, Anchors
 from shelfmargin.llm.corpus import BLOCK_BYTES, SPANS, Blocks, documents
-from shelfmargin.llm.parcels import COUNTS, Parcels, Tally, add_up, bucket_of, deliver
+from shelfmargin.llm.parcels import Parcels, Post, Records, Tally, bucket_of, count_keys
 from shelfmargin.llm.texts import Texts, Words
 
 MIN_WORDS = 35
@@ -48,9 +48,9 @@ def remove_repeated_phrases(
     blocks = Blocks.of(documents(docs), block_bytes)
     tally = Tally.sized(blocks.count, blocks.num_bytes / _BYTES_PER_WORD * anchors.density, 256)
     search = _Search(anchors, tally, automaton_bytes)
-    totals = add_up(blocks.map(search.report_anchors, COUNTS.schema))
-    segments = blocks.map_with(totals, search.send_segments, _SEGMENTS.schema)
-    passages = deliver(segments, search.confirm, _PASSAGES.schema)
+    post, totals = Post.among(blocks.count), count_keys(blocks, search.anchor_keys, tally)
+    segments = post.from_blocks(blocks, search.send_segments, _SEGMENTS, totals)
+    passages = post.from_buckets(segments, search.confirm, _PASSAGES)
     return blocks.map_with(passages, search.stream, f"doc_id long, n_words long, spans {SPANS}, text string")
 
 
@@ -60,12 +60,12 @@ class _Search:
     tally: Tally
     automaton_bytes: int
 
-    def report_anchors(self, number: int, block: pa.Table) -> pa.Table:
+    def anchor_keys(self, block: pa.Table) -> np.ndarray:
         words = Texts.of(block["text"]).split()
         grams = ragged.gram_hashes(words.hashes(), self.anchors.gram)
-        return self.tally.report(number, self.anchors.segments(grams, words.offsets).keys)
+        return self.anchors.segments(grams, words.offsets).keys
 
-    def send_segments(self, number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
+    def send_segments(self, block: pa.Table, mail: pa.Table) -> Records:
         words = Texts.of(block["text"]).split()
         grams = ragged.gram_hashes(words.hashes(), self.anchors.gram)
         segments = self.anchors.segments(grams, words.offsets)
@@ -77,15 +77,14 @@ class _Search:
         lengths = stops - starts - 1
         kinds = ragged.dense_ids(spaced.views(starts, lengths))
         sent = ragged.first_appearances(kinds)
-        return _SEGMENTS.pack(
-            number,
-            bucket_of(segments.keys[sent], self.tally.num_buckets),
+        return Records(
+            to=bucket_of(segments.keys[sent], self.tally.num_buckets),
             segment=Texts.of(spaced.views(starts[sent], lengths[sent])),
             count=np.minimum(np.bincount(kinds), 2),
             anchor=segments.keys[sent] >> np.uint64(32),
         )
 
-    def confirm(self, bucket: int, parcels: pa.Table) -> pa.Table:
+    def confirm(self, parcels: pa.Table) -> Records:
         """Answer each segment with its words from the first to the last window that recurs, if one does."""
         sent, window = _SEGMENTS.unpack(parcels), self.anchors.window
         kinds = ragged.dense_ids(sent.segment.to_arrow())
@@ -106,7 +105,7 @@ class _Search:
 
         found = np.flatnonzero(ends[kinds] > 0)
         passages = sent.segment.views(sent.segment.offsets[found] + starts[kinds[found]], (ends - starts)[kinds[found]])
-        return _PASSAGES.pack(bucket, sent.sender[found], passage=Texts.of(passages))
+        return Records(to=sent.sender[found], passage=Texts.of(passages))
 
     def stream(self, number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
         words, passages = Texts.of(block["text"]).split(), _PASSAGES.unpack(mail).passage

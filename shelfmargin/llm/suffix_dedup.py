@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmargin.llm import ragged
 from shelfmargin.llm.anchors import HOT_ANCHOR, Anchors, Segments
 from shelfmargin.llm.corpus import BLOCK_BYTES, SPANS, Blocks, documents, restore
-from shelfmargin.llm.parcels import COUNTS, Parcels, Tally, add_up, bucket_of, deliver
+from shelfmargin.llm.parcels import Parcels, Post, Records, Tally, bucket_of, count_keys
 from shelfmargin.llm.suffix_sort import SuffixSorter
 from shelfmargin.llm.texts import Texts, unaligned
 
@@ -55,9 +55,9 @@ def _mark(rows: DataFrame, min_bytes: int, block_bytes: int, hot_anchor: int, wh
     anchors = Anchors(min_bytes, (min_bytes + 1) // 2, hot_anchor)
     blocks = Blocks.of(rows, block_bytes)
     search = _Search(anchors, Tally.sized(blocks.count, blocks.num_bytes * anchors.density, 256), whole_characters)
-    totals = add_up(blocks.map(search.report_anchors, COUNTS.schema))
-    segments = blocks.map_with(totals, search.send_segments, _SEGMENTS.schema)
-    repeats = deliver(segments, search.sort_bucket, _REPEATS.schema)
+    post, totals = Post.among(blocks.count), count_keys(blocks, search.anchor_keys, search.tally)
+    segments = post.from_blocks(blocks, search.send_segments, _SEGMENTS, totals)
+    repeats = post.from_buckets(segments, search.sort_bucket, _REPEATS)
     schema = f"{rows.drop('text').schema.toDDL()}, n_bytes long, spans {SPANS}, kept binary"
     return blocks.map_with(totals.unionByName(repeats, allowMissingColumns=True), search.cut, schema)
 
@@ -79,24 +79,23 @@ class _Search:
     tally: Tally
     whole_characters: bool
 
-    def report_anchors(self, number: int, block: pa.Table) -> pa.Table:
+    def anchor_keys(self, block: pa.Table) -> np.ndarray:
         texts = Texts.of(block["text"])
-        return self.tally.report(number, self.anchors.segments(self._grams(texts), texts.offsets).keys)
+        return self.anchors.segments(self._grams(texts), texts.offsets).keys
 
-    def send_segments(self, number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
+    def send_segments(self, block: pa.Table, mail: pa.Table) -> Records:
         texts = Texts.of(block["text"])
         suspects = self._suspects(block, texts, mail)
         segments, sent = suspects.segments, suspects.samples
-        return _SEGMENTS.pack(
-            number,
-            bucket_of(segments.keys[sent], self.tally.num_buckets),
+        return Records(
+            to=bucket_of(segments.keys[sent], self.tally.num_buckets),
             segment=Texts.of(texts.views(segments.starts[sent], suspects.lengths[sent])),
             doc_id=suspects.doc_ids[sent],
             anchor=segments.keys[sent] >> np.uint64(40),
             lead=segments.leads[sent],
         )
 
-    def sort_bucket(self, bucket: int, parcels: pa.Table) -> pa.Table:
+    def sort_bucket(self, parcels: pa.Table) -> Records:
         """Answer each segment with the span from its first to its last window that an earlier document has."""
         sent, window = _SEGMENTS.unpack(parcels), self.anchors.window
         heads, lengths = sent.segment.offsets[:-1], sent.segment.lengths
@@ -122,7 +121,7 @@ class _Search:
         np.maximum.at(ends, kind[repeated], shift[repeated] + window)
         later = sent.doc_id > earliest[kinds]
         starts, ends = np.where(later, 0, starts[kinds]), np.where(later, lengths, ends[kinds])
-        return _REPEATS.pack(bucket, sent.sender, start=starts, end=ends)
+        return Records(to=sent.sender, start=starts, end=ends)
 
     def cut(self, number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
         texts = Texts.of(block["text"])

@@ -2,6 +2,8 @@ import pytest
 
 
 @pytest.fixture(autouse=True)
-def few_partitions(settings):
-    """The test corpora are tiny, but every shuffle still has more than one task."""
+def scaled_down(settings, monkeypatch):
+    """The corpora are tiny, yet every shuffle has several tasks, and tests with many blocks take the large plans."""
+    monkeypatch.setattr("shelfmargin.llm.parcels.MAX_DIRECT", 20)
+    monkeypatch.setattr("shelfmargin.llm.corpus.GROUPS_PER_TASK", 10)
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
