@@ -52,16 +52,23 @@ def similar_documents(
     ids are. Other columns are ignored, and an empty table gives an empty result.
     """
     blocks = Blocks.of(documents(docs), block_bytes)
-    groups = _group(blocks, threshold, shingle_words, region_items, leaf_pairs)
+    groups = _group(blocks, threshold, shingle_words, region_items=region_items, leaf_pairs=leaf_pairs)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+    region_items: int = REGION_ITEMS,
 ) -> DataFrame:
-    """One row of each component of ``similar_documents``, with all its columns: one that has the smallest id."""
+    """One row of each component of ``similar_documents``, with all its columns: one that has the smallest id.
+
+    Links are not counted, so near copies that are known to be connected are not compared.
+    """
     blocks = Blocks.of(documents(docs), block_bytes)
-    groups = _group(blocks, threshold, shingle_words, REGION_ITEMS, LEAF_PAIRS)
+    groups = _group(blocks, threshold, shingle_words, count_links=False, region_items=region_items)
     surplus = groups.where(F.col("row") != F.col("first_row")).select(
         F.shiftright("row", _PLACE_BITS).alias("to"), (F.col("row") % (1 << _PLACE_BITS)).alias("place")
     )
@@ -73,7 +80,7 @@ def drop_near_duplicates(
     return restore(whole.map_with(surplus, thin, whole.rows.schema.toDDL()), docs)
 
 
-def _group(blocks: Blocks, threshold: float, shingle_words: int, region_items: int, leaf_pairs: int) -> DataFrame:
+def _group(blocks: Blocks, threshold: float, shingle_words: int, **join_options: int) -> DataFrame:
     """The result for each ``row``, which is a block and a place in it, with the ``first_row`` of its component."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -94,7 +101,7 @@ def _group(blocks: Blocks, threshold: float, shingle_words: int, region_items: i
         sets = suspects.select(F.col("row").alias("node"), "rarest", "items")
         islands = _islands(sets.join(nodes, "node", "left_semi"), workspace).withColumnRenamed("group", "region")
         members = sets.join(workspace.keep(islands.join(nodes.select("node", "weight"), "node")), "node").drop("rarest")
-        links = workspace.keep(join_regions(members, similarity, workspace, region_items, leaf_pairs))
+        links = workspace.keep(join_regions(members, similarity, workspace, **join_options))
 
         grouped = workspace.keep(
             nodes.join(_connect(links.select("node", "label"), workspace), "node", "left")

@@ -7,7 +7,8 @@ Spark and then within a task, and every pair meets in one place at most. See Jac
 joins", 2008, and Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012.
 
 Pivots cannot part a crowd of near copies. Those within half the radius of the pivots' consensus are all linked, again
-by the triangle inequality, and are never compared. Any other region that fails to shrink is dealt out at random.
+by the triangle inequality, and are never compared. Where links need not be counted, the same goes for all that are
+linked with one pivot. Any other region that fails to shrink is dealt out at random.
 """
 
 import itertools
@@ -92,6 +93,7 @@ def join_regions(
     members: DataFrame,
     threshold: Fraction,
     workspace: Workspace,
+    count_links: bool = True,
     region_items: int = REGION_ITEMS,
     leaf_pairs: int = LEAF_PAIRS,
 ) -> DataFrame:
@@ -99,11 +101,12 @@ def join_regions(
 
     A member has a unique ``node`` and the ``weight`` that it counts for as a partner. Pairs are not returned, as they
     can be quadratic. A linked node gets one or more rows: their ``links`` add up to the weight of all its partners,
-    and nodes are connected by links exactly if they are connected through shared values of ``label``.
+    and nodes are connected by links exactly if they are connected through shared values of ``label``. Without
+    ``count_links``, only the labels hold.
 
     A task joins about ``region_items`` items at most, and compares at most ``leaf_pairs`` pairs at once.
     """
-    join, found = _Join(threshold, leaf_pairs), []
+    join, found = _Join(threshold, count_links, leaf_pairs), []
     start = {"side": F.lit(_ANY).cast("byte"), "parent_size": F.lit(_NO_PARENT)}
     regions = workspace.keep(members.withColumns({"region": F.col("region").cast("string"), **start}))
     for depth in itertools.count():
@@ -149,6 +152,7 @@ def _link_all(members: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class _Join:
     threshold: Fraction
+    count_links: bool
     leaf_pairs: int
 
     def within_task(self, region: pa.Table) -> pa.Table:
@@ -171,9 +175,10 @@ class _Join:
                     pending.append((members[index], new_sides, len(members), seed - 1))
             elif len(left) and len(right):
                 similar = _at_least(self.threshold, *sets.take(left).overlap(sets.take(right)))
-                rows, columns = np.nonzero(np.triu(similar, 1) if sides[0] == _ANY else similar)
-                np.add.at(links, left[rows], weights[right[columns]])
-                np.add.at(links, right[columns], weights[left[rows]])
+                similar = np.triu(similar, 1) if sides[0] == _ANY else similar
+                links[left] += similar @ weights[right]
+                links[right] += weights[left] @ similar
+                rows, columns = np.nonzero(similar & (labels[left, None] != labels[right]))
                 _unite(labels, left[rows], right[columns])
         return pa.table({"node": nodes[links > 0], "label": nodes[labels[links > 0]], "links": links[links > 0]})
 
@@ -220,7 +225,11 @@ class _Join:
         return np.argmin(distances + 1e-10 * draws[:, : len(pivots)], axis=1), distances <= reach
 
     def _crowd(self, sets: Sets, pivots: Sets) -> np.ndarray | None:
-        """Which sets are within half the radius of the items that most pivots have, if most pivots are."""
+        """Which sets need no comparing with each other, if that holds for most of the pivots."""
+        if not self.count_links:
+            partners = _at_least(self.threshold, *pivots.overlap(pivots)).sum(axis=1)
+            if 2 * partners.max() > len(pivots):
+                return _at_least(self.threshold, *sets.overlap(pivots.take(partners.argmax(keepdims=True))))[:, 0]
         items, holders = np.unique(pivots.items, return_counts=True)
         common = items[2 * holders > len(pivots)]
         centre, close = Sets(common, np.array([0, len(common)])), (1 + self.threshold) / 2

@@ -32,6 +32,12 @@ def test_no_link_is_lost_or_counted_twice_when_regions_are_split(spark, options)
     assert bag(similar_documents(table(spark, rows), **options)) == bag(brute_force.similar_documents(rows))
 
 
+def test_the_same_components_are_found_without_counting_links(spark):
+    rows = list(enumerate([*drifting(60), *crowd(150, 3), *crowd(140, 5)]))
+    kept = drop_near_duplicates(table(spark, rows), region_items=30_000).select("doc_id")
+    assert bag(kept) == bag(list({row[2:3] for row in brute_force.similar_documents(rows)}))
+
+
 def test_random_sets_at_another_threshold(spark):
     draw = random.Random(1)
     rows = [(number, " ".join(draw.sample("abcdefghijklmnop", draw.randint(1, 9)))) for number in range(200)]
