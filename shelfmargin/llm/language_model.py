@@ -5,16 +5,17 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and the
 own, and all others, unseen ones included, share one class in proportion to their counts plus one.
 """
 
+import io
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
@@ -146,6 +147,21 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     return blocks.map_with(answers, judge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
+def save(model: LanguageModel, location: str) -> None:
+    """Write the model to a new folder, so that later jobs can score other corpora with it."""
+    arrays = {name: value for name, value in vars(model).items() if name not in ("vocabulary", "classes")}
+    np.savez(archive := io.BytesIO(), **arrays, **vars(model.classes))
+    store(model.vocabulary, f"{location}/vocabulary")
+    store(model.vocabulary.sparkSession.createDataFrame(pa.table({"npz": [archive.getvalue()]})), f"{location}/arrays")
+
+
+def load(spark: SparkSession, location: str) -> LanguageModel:
+    arrays = dict(np.load(io.BytesIO(spark.read.parquet(f"{location}/arrays").first()["npz"])))
+    classes = WordClasses(*(arrays.pop(field.name) for field in fields(WordClasses)))
+    sizes = {name: int(arrays.pop(name)) for name in ("num_tokens", "num_distinct")}
+    return LanguageModel(spark.read.parquet(f"{location}/vocabulary"), classes=classes, **sizes, **arrays)
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """The tokens of a batch, as ``ids`` into their distinct ``hashes``."""

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations
 
 Rows = list[tuple[int | None, str | None]]
 
@@ -27,8 +27,8 @@ def cover(starts: list[int], width: int) -> set[int]:
 
 
 def spans_of(places: set[int]) -> list[tuple[int, int]]:
-    runs = ([place for _, place in run] for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]))
-    return [(run[0], run[-1] + 1) for run in runs]
+    following = {place + 1 for place in places}
+    return list(zip(sorted(places - following), sorted(following - places)))
 
 
 def unigram_scores(training: Rows, rows: Rows) -> list[tuple]:

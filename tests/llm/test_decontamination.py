@@ -11,7 +11,8 @@ ITEMS = "item_id long, text string"
 def test_hits_agree_with_brute_force(spark):
     passage, rows = prose("passage", 70), odd_corpus()
     items = [(10, passage), (9, passage.upper().replace(" ", ", ")[100:]), (9, "One!"), (None, prose("original", 12))]
-    items += [(1, None), (2, "?!"), (3, "ha " * 300), (3, "ha " * 300), (4, prose("unseen", 40)), (5, prose("long", 9000))]
+    items += [(1, None), (2, "?!"), (3, "ha " * 300), (3, "ha " * 300)]
+    items += [(4, prose("unseen", 40)), (5, prose("long", 9000))]
     found = contamination(table(spark, rows), table(spark, items, ITEMS))
     assert bag(found) == bag(brute_force.contamination(rows, items))
 
@@ -37,7 +38,8 @@ def test_the_stored_index_has_every_position_and_a_search_returns_spans(spark, t
 def test_the_filter_drops_only_the_rows_that_are_hit(spark):
     clean = [(1, "a leak? no"), (None, None), (2, "fine"), (2, "fine")]
     docs = table(spark, [*clean, (1, "this is the leak"), (None, "The leak.")])
-    assert bag(drop_contaminated(docs, table(spark, [(1, "the leak")], ITEMS))) == bag([(*row, *CLASHING) for row in clean])
+    kept = drop_contaminated(docs, table(spark, [(1, "the leak")], ITEMS))
+    assert bag(kept) == bag([(*row, *CLASHING) for row in clean])
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a b")], []), ([(1, None)], [(1, "a")])])

@@ -22,7 +22,8 @@ def test_measures_agree_with_brute_force(spark):
     rows = odd_corpus()
     judged = judge_documents(table(spark, [(*row, None) for row in rows], SCHEMA))
     expected = [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in rows]
-    assert bag(judged.select("doc_id", *MEASURES, "base_failed", "kept")) == bag([(*row, not row[-1]) for row in expected])
+    assert bag(judged.select("doc_id", *MEASURES, "base_failed")) == bag(expected)
+    assert judged.where("kept = base_failed").isEmpty()
 
 
 def test_a_failing_host_is_rejected_only_on_enough_evidence(spark):

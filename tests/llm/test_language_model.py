@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses
-from shelfmargin.llm.language_model import score, train
+from shelfmargin.llm.language_model import load, save, score, train
 from tests.llm import brute_force
 from tests.llm.corpora import bag, odd_corpus, table
 
@@ -42,11 +42,12 @@ def test_counts_agree_with_brute_force_and_an_untrained_model_is_the_base(spark)
     assert [row.score for row in scored] == pytest.approx([row.base_score for row in scored], 1e-5)
 
 
-def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spark, monkeypatch):
+def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("shelfmargin.llm.language_model._MERGED_AT_ONCE", 2)
     rows = [(number, patterned(number), number % 2 or None) for number in range(2500)]
     docs = table(spark, rows, "doc_id long, text string, lang int")
-    model = train(docs, class_hint="lang", table_bits=12, learner_bytes=300_000)
+    save(train(docs, class_hint="lang", table_bits=12, learner_bytes=300_000), str(tmp_path))
+    model = load(spark, str(tmp_path))
     shuffled = " ".join(random.Random(0).sample(patterned(-1).split(), 240))
     held_out, scrambled = score(table(spark, [(1, patterned(9999)), (2, shuffled)]), model).sort("doc_id").collect()
     # Of every four words, only a number and the noise are free.

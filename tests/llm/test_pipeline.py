@@ -12,7 +12,7 @@ QUESTION = prose("question", 14)
 @pytest.fixture
 def folder_of(spark, tmp_path):
     def write(rows: list[tuple]) -> str:
-        described = [(doc_id, text, None, "web" if doc_id else None, text and len(text) or None) for doc_id, text in rows]
+        described = [(key, text, None, "web" if key else None, len(text) if text else None) for key, text in rows]
         table(spark, described, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
         table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
         return str(tmp_path)
@@ -36,7 +36,12 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, f
 
 @pytest.mark.parametrize(
     ("name", "num_without_text", "num_repeated"),
-    [("quality_rules", 0, 2), ("ngram_jaccard_join", 2, 1), ("suffix_array_dedup", 2, 2), ("benchmark_decontamination", 2, 2)],
+    [
+        ("quality_rules", 0, 2),
+        ("ngram_jaccard_join", 2, 1),
+        ("suffix_array_dedup", 2, 2),
+        ("benchmark_decontamination", 2, 2),
+    ],
 )
 def test_a_filter_takes_odd_rows_and_returns_the_columns_it_got(spark, folder_of, name, num_without_text, num_repeated):
     folder = folder_of(odd_corpus())

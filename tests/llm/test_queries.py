@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmargin.llm import queries
+from shelfmargin.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 from tests.llm.test_packing import assert_gapless, plain_tokenizer
@@ -61,7 +62,8 @@ def test_language_model_scores(run, docs):
     )
     training = [row for row in docs if crc32(str(row[0]).encode()) % 7 != 2]
     expected = sorted(brute_force.unigram_scores(training, docs))
-    assert np.allclose([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in sorted(found)], expected, 1e-9)
+    counted = sorted((row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found)
+    assert np.allclose(counted, expected, rtol=1e-9)
     assert {row.doc_id for row in found if not row.held_out} == {doc_id for doc_id, _ in training}
     assert {row.train_tokens for row in found} == {sum(row.n_tokens for row in found if not row.held_out)}
     held_out = [row for row in found if row.held_out]
@@ -122,7 +124,7 @@ def test_repeated_bytes(run, docs):
         queries.repeated_bytes, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )
     expected = brute_force.repeated_bytes(docs)
-    assert bag(found) == bag([(key, size, total(spans), len(spans), digest(kept)) for key, size, spans, kept in expected])
+    assert bag(found) == bag([(*row, total(spans), len(spans), digest(kept)) for *row, spans, kept in expected])
 
 
 def test_repeated_phrases(run, docs):
@@ -150,3 +152,8 @@ def test_benchmark_overlap(run, read, docs):
     expected = brute_force.contamination(docs, read("benchmark", "item_id", "text"))
     assert bag(found) == bag([(*row[:3], len(row[3]), digest(",".join(row[3])), row[2] > 0) for row in expected])
     assert any(row.contaminated for row in found)
+
+
+def test_the_command_line_saves_a_query(spark, tables, tmp_path, docs):
+    main(["quality_verdicts", str(tables), str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(docs)

@@ -38,7 +38,8 @@ def test_marks_agree_with_brute_force(spark, width, options):
 def test_a_match_neither_crosses_documents_nor_is_a_byte_too_short(spark):
     text = "".join(map(str, range(100, 140)))
     rows = [(1, text[:40]), (2, text[40:89]), (3, text), (4, "!" + text[10:60] + "?")]
-    assert bag(find_repeats(table(spark, rows)).select("doc_id", "spans")) == bag([(1, []), (2, []), (3, []), (4, [(1, 51)])])
+    found = find_repeats(table(spark, rows)).select("doc_id", "spans")
+    assert bag(found) == bag([(1, []), (2, []), (3, []), (4, [(1, 51)])])
 
 
 def test_removal_keeps_whole_characters_other_columns_and_untouched_rows(spark):

@@ -1,5 +1,3 @@
-import itertools
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ RULES = [
     ("allow", "test", "/fr/x"),
 ]
 HOSTS = ("example.org", "A.Example.ORG", "badexample.org", "org", "example.org:80", "x.com", "m.spam.test", "É.org", "")
-PATHS = ("", "/", "/es", "/es/é1", "/ES/", "/en/1", "/en/21", "/fr/x?q=/es/", "?/es/", "#/", "/\n/es/", "/x://x.com/fr/")
-URLS = [None, "", "example.org/es/", "://", *(f"https://{host}{path}" for host, path in itertools.product(HOSTS, PATHS))]
+PATHS = ("", "/", "/es", "/es/é1", "/ES/", "/en/1", "/en/21", "/fr/x?q=/es/", "?/es/", "#/", "/\n/es/", "/://com/fr/")
+URLS = [None, "", "example.org/es/", "://", *(f"https://{host}{path}" for host in HOSTS for path in PATHS)]
 
 
 def test_a_cascade_is_exact_over_its_universe_and_far_smaller_than_its_keys(spark):

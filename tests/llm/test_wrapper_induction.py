@@ -98,10 +98,11 @@ def test_odd_rows_and_hosts_full_of_copies_keep_their_text(spark):
     long_text = [sentence(number) for number in range(5000)]
     rows = [(None, None, None), (1, "", ""), (1, "no host", "bare text"), (2, "http://a/", "<p>".join(long_text))]
     rows += [(3, "http://copies/", "<div>same</div>")] * 8
-    rows += [(4, "http://near/", f"<article><h1>same</h1><p>{'long ' * 9}{n}<p>{sentence(0, 4)}<p>{sentence(1, 4)}") for n in range(8)]
-    texts = ["", "", "bare text", "\n".join(long_text), *["same"] * 8]
-    texts += [f"same\n{'long ' * 9}{n}\n{sentence(0, 4)}\n{sentence(1, 4)}" for n in range(8)]
-    assert bag(extract_articles(table(spark, rows, SCHEMA))) == bag([(*row[:2], text) for row, text in zip(rows, texts)])
+    near_copies = [("same", f"copy {number}", sentence(0), sentence(1)) for number in range(8)]
+    rows += [(4, "http://near/", "<article><h1>{}</h1><p>{}<p>{}<p>{}".format(*blocks)) for blocks in near_copies]
+    texts = ["", "", "bare text", "\n".join(long_text), *["same"] * 8, *map("\n".join, near_copies)]
+    found = extract_articles(table(spark, rows, SCHEMA))
+    assert bag(found) == bag([(*row[:2], text) for row, text in zip(rows, texts)])
 
 
 def test_an_empty_table_gives_no_rows(spark):
