@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``: the session, what the stage before i
 All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import decontamination, host_quality, jaccard_join, packing, suffix_dedup
 from shelfmargin.llm.corpus import Workspace
 from shelfmargin.llm.queries import read_table
+from shelfmargin.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = workspace.keep(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.folder)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
