@@ -117,7 +117,7 @@ def _is_sound(root: Column, text: Column) -> Column:
     """Spark stops reading at the end of the root element, so anything after it has to be ruled out separately."""
 
     def descend_by(depth: Column, tag: Column) -> Column:
-        """The depth starts at 1, outside the root. It drops to 0 as the root ends, and to null at any tag after that."""
+        """The depth is 1 before the root. It drops to 0 as the root ends, and to null at any tag after that."""
         after = depth + F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
         return F.when(depth > 0, F.when(after == 1, 0).otherwise(after))
 

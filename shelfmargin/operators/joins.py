@@ -1,7 +1,6 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,6 @@ def small_table_lookup(
     return lambda rows: lookup(rows, table, on)
 
 
-def all_keys(on: str, *tables: DataFrame) -> DataFrame:
-    """The column ``on`` of all the tables as one key list, with repeats."""
-    return reduce(DataFrame.union, (table.select(on) for table in tables))
-
-
 def select_by_keys(rows: DataFrame, keys: DataFrame | None, on: str) -> DataFrame:
     """The rows whose column ``on`` is among the keys, or all rows without a key list."""
     return rows if keys is None else lookup(rows, keys.select(on).distinct(), on, "left_semi")

@@ -9,7 +9,6 @@ from shelfmargin.operators.joins import lookup
 from shelfmargin.operators.merge import incoming, upsert
 from shelfmargin.operators.quotes import later_ranks
 from shelfmargin.sources.bodies import PRODUCT_DETAILS
-from shelfmargin.sources.marketplace import match_products
 
 ACCEPTED = "accepted"
 AMBIGUOUS = "ambiguous"

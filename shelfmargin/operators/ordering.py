@@ -30,6 +30,16 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     return sliced.select(*rows.columns, position.alias(name))
 
 
+def with_any_numbering(rows: DataFrame, within: str, name: str) -> DataFrame:
+    """Number the rows of each of a few groups from 0 without gaps, in no particular order and without a shuffle."""
+    sliced = _as_slices(rows.sortWithinPartitions(within))
+    extents = sliced.groupBy("_slice", within).agg(F.count("*").alias("size"), F.max("_ordinal").alias("last"))
+    last_number = F.sum("size").over(Window.partitionBy(within).orderBy("_slice")) - 1
+    shifts = extents.select("_slice", within, (last_number - F.col("last")).alias("_shift"))
+    numbered = sliced.join(F.broadcast(shifts), ["_slice", within])
+    return numbered.select(*rows.columns, (F.col("_ordinal") + F.col("_shift")).alias(name))
+
+
 def with_total_before(
     rows: DataFrame, amount: Column, order: Order, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -55,8 +65,11 @@ def with_previous(rows: DataFrame, values: Mapping[str, Column], order: Order, w
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Slice bounds come from a sample, so the checkpoint is what makes every later read agree on them."""
-    tags = {"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()}
-    return checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(tags))
+    return _as_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _as_slices(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()}))
 
 
 def _scan(

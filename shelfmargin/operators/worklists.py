@@ -13,7 +13,7 @@ from shelfmargin.functions.times import moment
 from shelfmargin.operators.catalog import sole_upc_holders
 from shelfmargin.operators.inventory import active_skus
 from shelfmargin.operators.joins import lookup, select_by_keys, without_keys
-from shelfmargin.operators.ordering import with_total_before
+from shelfmargin.operators.ordering import with_any_numbering
 
 MATCH_MAX_AGE = timedelta(days=30)
 PRICE_MAX_AGE = timedelta(hours=42)
@@ -110,7 +110,7 @@ def request_batches(work: Mapping[str, DataFrame], sizes: Mapping[str, int] = BA
         )
         for operation, keys in work.items()
     )
-    counted = with_total_before(reduce(DataFrame.unionByName, lists), F.lit(1), ["work_key"], "earlier", ["operation"])
+    counted = with_any_numbering(reduce(DataFrame.unionByName, lists), "operation", "earlier")
     return counted.select("operation", "work_key", F.expr("earlier div size").alias("batch_id"))
 
 
