@@ -8,12 +8,13 @@ joins", 2008, and Silva and Reed, "Exploiting MapReduce-based similarity joins",
 
 Pivots cannot part a crowd of near copies. Those within half the radius of the pivots' consensus are all linked, again
 by the triangle inequality, and are never compared. Where links need not be counted, the same goes for all that are
-linked with one pivot. Any other region that fails to shrink is dealt out at random.
+linked with one pivot. Any other region that pivots fail to shrink is dealt by lot into cells that are small enough.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from fractions import Fraction
 from functools import reduce
 from typing import Self
@@ -29,8 +30,9 @@ from shelfmargin.llm.texts import Texts
 from shelfmargin.operators.joins import lookup
 
 REGION_ITEMS = 1 << 20
-LEAF_PAIRS = 128 * 128
+LEAF_PAIRS = 256 * 256
 NUM_PIVOTS = 8
+MAX_CELLS = 64
 
 # The side of a member: it pairs with any other, with those of the other side, or is known to be linked with all.
 _ANY, _LEFT, _RIGHT, _LINKED = range(4)
@@ -89,6 +91,30 @@ class Sets:
         return matrix
 
 
+@dataclass(frozen=True)
+class _Shape:
+    """How many members a region has in all and on either side, and how many on a side would be ``few_enough``."""
+
+    size: int
+    lefts: int
+    rights: int
+    parent_size: int
+    few_enough: float
+
+    @property
+    def resists_pivots(self) -> bool:
+        """Whether they did not help last time, or one side dwarfs the other."""
+        smaller, larger = sorted((self.lefts, self.rights))
+        return 4 * self.size > 3 * self.parent_size or larger > NUM_PIVOTS * smaller
+
+    def deal(self, sides: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each member's cell, drawn by lot with some room for chance, and the cells of its partners: all of them."""
+        needed = (math.ceil(1.15 * count / self.few_enough) for count in (self.lefts, self.rights))
+        left, right = (min(count, MAX_CELLS) for count in needed)
+        own, opposite = np.where(sides == _RIGHT, right, left), np.where(sides == _RIGHT, left, right)
+        return (draws[:, 0] * own).astype(np.int64), np.arange(MAX_CELLS) < opposite[:, None]
+
+
 def join_regions(
     members: DataFrame,
     threshold: Fraction,
@@ -133,7 +159,10 @@ def _measure(regions: DataFrame) -> DataFrame:
 def _split_regions(regions: DataFrame, large: DataFrame, join: "_Join", region_items: int, seed: int) -> DataFrame:
     """Spread each large region over tasks that all get the same pivots. A window with an empty side has no pairs."""
     paired = large.where((F.col("lefts") > 0) & (F.col("rights") > 0))
-    members = lookup(regions, paired.withColumn("parts", F.ceil(F.col("load") / region_items)), "region", "inner")
+    excess = F.col("load") / region_items
+    # Parts are smaller than a task could take, because each member is written once for every window that it lies in.
+    plans = paired.withColumns({"parts": F.ceil(excess * NUM_PIVOTS), "few_enough": F.col("size") / excess / 2})
+    members = lookup(regions, plans, "region", "inner")
     draw = F.xxhash64("region", "node")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(draw, "node"))
     pivots = members.withColumn("rank", rank).where(F.col("rank") <= NUM_PIVOTS).drop("rank")
@@ -169,9 +198,9 @@ class _Join:
                 _unite(labels, members, np.full(len(members), members[0]))
             elif len(left) * len(right) > self.leaf_pairs:
                 draws, part = _draws(nodes[members], seed), sets.take(members)
-                pivots = part.take(np.argsort(draws[:, 0])[:NUM_PIVOTS])
-                dealt = _side_to_deal(len(members), len(left), len(right), parent_size)
-                for _, index, new_sides in self._split(part, sides, pivots, dealt, draws):
+                pivots = part.take(np.argsort(draws[:, 1])[:NUM_PIVOTS])
+                shape = _Shape(len(members), len(left), len(right), parent_size, math.sqrt(self.leaf_pairs))
+                for _, index, new_sides in self._split(part, sides, pivots, shape, draws):
                     pending.append((members[index], new_sides, len(members), seed - 1))
             elif len(left) and len(right):
                 similar = _at_least(self.threshold, *sets.take(left).overlap(sets.take(right)))
@@ -185,11 +214,10 @@ class _Join:
     def split_part(self, part: pa.Table, seed: int) -> pa.Table:
         is_pivot = part["is_pivot"].to_numpy()
         members, pivots = part.filter(~is_pivot), Sets.of(part.filter(is_pivot).sort_by("node")["items"])
-        (shape,) = part.select(["region", "size", "lefts", "rights", "parent_size"]).slice(0, 1).to_pylist()
-        region, dealt = shape.pop("region"), _side_to_deal(**shape)
+        region, shape = part["region"][0].as_py(), _Shape(*(part[field.name][0].as_py() for field in fields(_Shape)))
         sides, draws = members["side"].to_numpy(), _draws(members["node"].to_numpy(), seed)
         names, places, new_sides = [], [], []
-        for child, index, placed in self._split(Sets.of(members["items"]), sides, pivots, dealt, draws):
+        for child, index, placed in self._split(Sets.of(members["items"]), sides, pivots, shape, draws):
             names += [f"{region}/{child}"] * len(index)
             places += index.tolist()
             new_sides += placed.tolist()
@@ -198,11 +226,11 @@ class _Join:
             .take(pa.array(places, pa.int64()))
             .append_column("region", pa.array(names, pa.string()))
             .append_column("side", pa.array(new_sides, pa.int8()))
-            .append_column("parent_size", pa.array(np.full(len(places), shape["size"])))
+            .append_column("parent_size", pa.array(np.full(len(places), shape.size)))
         )
 
     def _split(
-        self, sets: Sets, sides: np.ndarray, pivots: Sets, dealt: int | None, draws: np.ndarray
+        self, sets: Sets, sides: np.ndarray, pivots: Sets, shape: _Shape, draws: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The number, members and sides of each smaller region. Where a member goes depends on no other member."""
         if (sides == _ANY).all() and (crowd := self._crowd(sets, pivots)) is not None:
@@ -210,13 +238,16 @@ class _Join:
             child = np.concatenate((crowd, np.full(len(sets), 2)))
             side = np.concatenate((np.where(crowd, _LINKED, _ANY), np.where(crowd, _LEFT, _RIGHT)))
         else:
-            homes, near = self._cells(sets, pivots, draws) if dealt is None else _dealt_cells(sides, dealt, draws)
+            # Pivots that lie in each other's windows would put nearly every member in all of them.
+            futile = shape.resists_pivots or _at_least(2 * self.threshold - 1, *pivots.overlap(pivots)).mean() > 0.75
+            homes, near = shape.deal(sides, draws) if futile else self._cells(sets, pivots, draws)
             member, other = np.nonzero(near)
             home, side = homes[member], sides[member]
             side = np.where(side == _ANY, np.select([home < other, home > other], [_LEFT, _RIGHT], _ANY), side)
-            child = np.where(side == _RIGHT, other * NUM_PIVOTS + home, home * NUM_PIVOTS + other)
-        for number in np.unique(child).tolist():
-            yield number, member[child == number], side[child == number]
+            child = np.where(side == _RIGHT, other * MAX_CELLS + home, home * MAX_CELLS + other)
+        order = np.argsort(child, kind="stable")
+        for places in np.split(order, ragged.run_offsets(child[order]))[1:-1]:
+            yield child[places[0]], member[places], side[places]
 
     def _cells(self, sets: Sets, pivots: Sets, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's nearest pivot, with ties drawn by lot, and the cells in which it may have partners."""
@@ -238,24 +269,10 @@ class _Join:
         return _at_least(close, *sets.overlap(centre))[:, 0]
 
 
-def _side_to_deal(size: int, lefts: int, rights: int, parent_size: int) -> int | None:
-    """The side to cut by lot instead of by pivots: when they did not help last time, or one side dwarfs the other."""
-    if 4 * size <= 3 * parent_size and max(lefts, rights) <= NUM_PIVOTS * min(lefts, rights):
-        return None
-    return _ANY if lefts == rights == size else _LEFT if lefts > rights else _RIGHT
-
-
-def _dealt_cells(sides: np.ndarray, dealt: int, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cells drawn by lot, all of which border on each other. The undealt side of a window is all in cell 0."""
-    near = np.ones(draws.shape, bool)
-    near[sides == dealt, 1:] = dealt == _ANY
-    return np.where(sides == dealt, draws.argmin(axis=1), 0), near
-
-
 def _draws(nodes: np.ndarray, seed: int) -> np.ndarray:
     """A number between 0 and 1 for each node and pivot, the same whenever a task is run again."""
     lots = ragged.scramble(np.arange(NUM_PIVOTS) + seed * NUM_PIVOTS)
-    return ragged.scramble(ragged.scramble(nodes)[:, None] + lots) / 2.0**64
+    return (ragged.scramble(ragged.scramble(nodes)[:, None] + lots) >> np.uint64(32)) / 2**32
 
 
 def _at_least(similarity: Fraction, common: np.ndarray, union: np.ndarray) -> np.ndarray:
