@@ -9,6 +9,8 @@ from typing import Self
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmargin.operators.joins import without_keys
 from shelfmargin.sources.scratch import Scratch
@@ -98,8 +100,13 @@ class Blocks:
 
     def map_with(self, mail: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, block, rows)`` with the rows of ``mail`` whose column ``to`` is the block's number."""
-        together = self._grouped().cogroup(numbered_groups(mail, "to", self.count))
-        return together.applyInArrow(lambda key, block, rows: work(key[0].as_py(), _in_order(block), rows), schema)
+        # Carried timestamps arrive in the session's time zone, but Spark takes them back only in UTC.
+        expected = to_arrow_schema(StructType.fromDDL(schema))
+
+        def apply(key: tuple[pa.Scalar], block: pa.Table, rows: pa.Table) -> pa.Table:
+            return work(key[0].as_py(), _in_order(block), rows).select(expected.names).cast(expected)
+
+        return self._grouped().cogroup(numbered_groups(mail, "to", self.count)).applyInArrow(apply, schema)
 
     def _grouped(self, only: range | None = None) -> GroupedData:
         rows = self.rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))

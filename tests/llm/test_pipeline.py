@@ -43,9 +43,11 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, f
         ("benchmark_decontamination", 2, 2),
     ],
 )
-def test_a_filter_takes_odd_rows_and_returns_the_columns_it_got(spark, folder_of, name, num_without_text, num_repeated):
+def test_a_filter_takes_odd_rows_and_keeps_any_column(spark, settings, folder_of, name, num_without_text, num_repeated):
     folder = folder_of(odd_corpus())
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    awkward = "map('at', array(timestamp_seconds(n_chars))) AS times", "decimal(n_chars) AS amount", "null AS nothing"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *awkward)
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     assert kept.dtypes == docs.dtypes
     rows = kept.collect()
