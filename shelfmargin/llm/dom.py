@@ -44,7 +44,6 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?<!\S)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)-\S+|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
-_SPACES = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 # Python refuses to read a number of thousands of digits, which is no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
@@ -136,10 +135,7 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces:
-            text = "".join(self._pieces)
-            if "  " in text or not text.isprintable():
-                text = _SPACES.sub(" ", text)
-            if text := text.strip():
+            if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append((self._open[-1][1], text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 

@@ -21,7 +21,7 @@ def extracted(spark, pages: list[tuple[str, str]]) -> list[str]:
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p> a \n\t b&amp;&#233;&lt;p&gt; </p><P>c<b>d</b> e", ["a b&é<p>", "cd e"]),
+        ("<p> a \n&nbsp;\t b&amp;&#233;&lt;p&gt; </p><P>c<b>d</b> e", ["a b&é<p>", "cd e"]),
         ("<p><b>a<br><p>b</p>c", ["a", "b", "c"]),
         ('<script>x="</p>"</SCRIPT><style>p{}</style><!-- <p>no --><title>t</title>a', ["a"]),
         ('<a title="1 > 0" href=x>a</a> 1 < 2 <span class="ad">b</span><i hidden>c</i>d', ["a 1 < 2 d"]),
