@@ -98,15 +98,18 @@ def best_by_department(shortlisted: DataFrame, count: int) -> DataFrame:
 
 def _with_demand(listings: DataFrame, departments: DataFrame) -> DataFrame:
     """Each rank is looked up in place, so the listings are neither exploded nor regrouped."""
-    sizes = departments.select("category_id", "dept_name", "num_products")
-    with_department = small_table_lookup(sizes, "category_id")
-    demand = F.struct(F.col("dept_name").alias("dept"), F.try_divide("rank", "num_products").alias("salesrank"))
-    first_found = F.coalesce("_demand", F.when(F.isnotnull("dept_name"), demand))
-    ranked = listings.withColumn("_demand", F.lit(None))
+    sizes = departments.selectExpr("category_id AS _category", "struct(dept_name, num_products) AS _department")
+    with_department = small_table_lookup(sizes, "_category")
+    ranked = listings.selectExpr("*", "null AS _demand", "get(ranks, 0).category_id AS _category")
     for slot in range(MAX_RANKS):
-        entry = ranked.selectExpr("*", *(f"get(ranks, {slot}).{name} AS {name}" for name in ("category_id", "rank")))
-        ranked = with_department(entry).withColumn("_demand", first_found).drop("rank", *sizes.columns)
-    return ranked
+        share = f"try_divide(get(ranks, {slot}).rank, _department.num_products)"
+        demand = f"if(isnull(_department.dept_name), null, struct(_department.dept_name AS dept, {share} AS salesrank))"
+        ranked = with_department(ranked).selectExpr(
+            "* EXCEPT (_demand, _category, _department)",
+            f"coalesce(_demand, {demand}) AS _demand",
+            f"get(ranks, {slot + 1}).category_id AS _category",
+        )
+    return ranked.drop("_category")
 
 
 def _demand_columns() -> dict[str, Column]:

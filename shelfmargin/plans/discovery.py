@@ -49,24 +49,36 @@ def decode_for_discovery(responses: DataFrame) -> DataFrame:
 
 def load_retailer_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
     """Bring the taxonomy and the catalogue up to date. With ``keep_newer``, late responses undo nothing."""
-    warehouse.log("failed_responses", failed(decoded))
-    catalog.sync_taxonomy(warehouse, decoded, keep_newer)
-    catalog.record_crawls(warehouse, decoded)
-    catalog.load_search_pages(warehouse, decoded, keep_newer)
-    listings.mark_matched(warehouse, decoded, keep_newer=keep_newer)
+
+    def load_taxonomy() -> None:
+        catalog.sync_taxonomy(warehouse, decoded, keep_newer)
+        catalog.record_crawls(warehouse, decoded)
+
+    def load_catalogue() -> None:
+        catalog.load_search_pages(warehouse, decoded, keep_newer)
+        listings.mark_matched(warehouse, decoded, keep_newer=keep_newer)
+
+    warehouse.side_by_side(load_catalogue, load_taxonomy, lambda: warehouse.log("failed_responses", failed(decoded)))
 
 
 def load_marketplace_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
     """Match, price, appraise and stamp the listings. With ``keep_newer``, late responses undo nothing."""
-    products = listings.matched_products(warehouse, decoded)
+    products, results = warehouse.side_by_side(
+        lambda: listings.matched_products(warehouse, decoded), lambda: latest_results(decoded)
+    )
     accepted = matching.on_route(products, matching.ACCEPTED)
     matched = matching.upsert_listings(warehouse.read("listings"), accepted, keep_newer)
-    warehouse.replace("listings", apply_quotes(matched, latest_results(decoded), keep_newer=keep_newer))
-    listings.appraise(warehouse)
-    listings.hold_ambiguous_matches(warehouse, products, keep_newer)
 
-    fetched = source_times(matched, warehouse.read("retail_items"))
-    listings.stamp(warehouse, combined_times(fetched, matching.match_times(accepted), quote_times(decoded)), keep_newer)
+    def price() -> None:
+        warehouse.replace("listings", apply_quotes(matched, results, keep_newer=keep_newer))
+        listings.appraise(warehouse)
+
+    def stamp() -> None:
+        fetched = source_times(matched, warehouse.read("retail_items"))
+        times = combined_times(fetched, matching.match_times(accepted), quote_times(decoded))
+        listings.stamp(warehouse, times, keep_newer)
+
+    warehouse.side_by_side(price, stamp, lambda: listings.hold_ambiguous_matches(warehouse, products, keep_newer))
 
 
 def write_work_lists(warehouse: Warehouse, as_of: datetime, other_usage: Sequence[DataFrame] = ()) -> None:

@@ -26,6 +26,8 @@ SETTINGS = {
     # A stream runs the same stages in every batch, and far more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

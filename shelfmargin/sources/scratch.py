@@ -44,8 +44,8 @@ class Scratch:
         self._written: list[str] = []
 
     def new_folder(self) -> str:
-        self._written.append(new_folder(self._spark, "scratch"))
-        return self._written[-1]
+        self._written.append(location := new_folder(self._spark, "scratch"))
+        return location
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, for any number of later reads."""

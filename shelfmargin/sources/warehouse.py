@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal, Self
 
 from pyspark import inheritable_thread_target
@@ -159,17 +160,19 @@ class Warehouse:
             job(self)
             self.commit({step: run_id})
 
+    def side_by_side(self, *steps: Callable[[], object]) -> list:
+        """Run steps that share no table that they change at the same time, and return their results."""
+        with ThreadPoolExecutor() as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
     def settle(self) -> None:
         """Write the changed tables now, side by side, so that later changes read files and not plans.
 
         They still become current only at the commit.
         """
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, change)
-                for name, change in self._changes.items()
-            }
-        self._written |= {name: write.result() for name, write in writes.items()}
+        written = self.side_by_side(*(partial(self._write, name, change) for name, change in self._changes.items()))
+        self._written |= zip(self._changes, written)
         self._changes.clear()
 
     def commit(self, finished: Mapping[str, str] | None = None) -> None:
