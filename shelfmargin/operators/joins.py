@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 10_000
+MAX_SOUGHT_KEYS = 5000
 # The most keys that are salted, and the most tasks that each is spread over.
 MAX_SALTS = 1000
 
@@ -35,6 +36,12 @@ def select_by_keys(rows: DataFrame, keys: DataFrame | None, on: str) -> DataFram
     return rows if keys is None else lookup(rows, keys.select(on).distinct(), on, "left_semi")
 
 
+def seek_keys(stored: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """``select_by_keys`` for rows in files. A few keys go into the scan as a filter, by which it can skip files."""
+    few = [key for (key,) in keys.select(on).dropna().distinct().take(MAX_SOUGHT_KEYS + 1)]
+    return stored.where(F.col(on).isin(few)) if len(few) <= MAX_SOUGHT_KEYS else select_by_keys(stored, keys, on)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows whose column ``on`` is null or not among the keys."""
     return lookup(rows, keys.select(on).distinct(), on, "left_anti")

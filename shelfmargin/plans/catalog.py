@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import catalog, crawls, taxonomy
-from shelfmargin.operators.joins import select_by_keys
+from shelfmargin.operators.joins import seek_keys, select_by_keys
 from shelfmargin.operators.usage import add_usage
 from shelfmargin.plans.intake import take_responses, take_verdicts
 from shelfmargin.sources.retailer import lookup_items, search_items
@@ -57,9 +57,11 @@ def record_crawls(warehouse: Warehouse, decoded: DataFrame | None = None) -> Non
     with its earlier attempts.
     """
     attempts = crawls.crawl_attempts(decoded or take_verdicts(warehouse, "search")).distinct()
-    earlier = _logged_attempts(warehouse, attempts)
+    earlier = warehouse.read("crawl_attempts")
+    if not warehouse.is_new("crawl_attempts"):
+        earlier = warehouse.keep(seek_keys(earlier, attempts, "crawl_id"))
     new = attempts.join(earlier, "response_id", "left_anti")
-    warehouse.append("crawl_attempts", new.sortWithinPartitions("crawl_id"))
+    warehouse.append("crawl_attempts", new)
 
     outcomes = crawls.crawl_outcomes(earlier.unionByName(new))
     warehouse.update("taxonomy", lambda stored: crawls.record_crawl_status(stored, outcomes))
@@ -71,12 +73,3 @@ def record_crawls(warehouse: Warehouse, decoded: DataFrame | None = None) -> Non
 def _merge_sightings(warehouse: Warehouse, sightings: DataFrame, keep_newer: bool = False) -> None:
     merged = catalog.upsert_items(warehouse.read("retail_items"), warehouse.keep(sightings), keep_newer)
     warehouse.replace("retail_items", catalog.flag_duplicate_upcs(merged))
-
-
-def _logged_attempts(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
-    """What the log has of the same crawls. Where crawl ids rise with time, their range skips all older files."""
-    log = warehouse.read("crawl_attempts")
-    if warehouse.is_new("crawl_attempts"):
-        return log
-    lowest, highest = attempts.agg(F.min("crawl_id"), F.max("crawl_id")).first()
-    return warehouse.keep(select_by_keys(log.where(F.col("crawl_id").between(lowest, highest)), attempts, "crawl_id"))

@@ -25,6 +25,8 @@ class Table:
     columns: str
     partition_by: tuple[str, ...] = ()
     dated_by: str | None = None
+    # A column that loads look a few values up in, for which the files get Parquet's Bloom filters.
+    searched_by: str | None = None
 
 
 def _daily(key: tuple[str, ...], columns: str, time: str) -> Table:
@@ -120,6 +122,7 @@ LOGS = {
         ("response_id",),
         """response_id bigint, fetched timestamp_ntz, crawl_id string, category_id string, query string,
         error_code string, total_results bigint""",
+        searched_by="crawl_id",
     ),
     "counted_calls": _daily(("call_id",), "call_id bigint", "ts"),
     "streamed_calls": _daily(("call_id",), "call_id bigint", "ts"),

@@ -14,7 +14,7 @@ from functools import partial
 from typing import Literal, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.schemas import INPUTS, TABLES
@@ -24,6 +24,14 @@ from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import empty_table, scan_table
 
+# Sized to each file's values, and sharp enough to rule out thousands of sought values at once.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.fpp#{}": "1e-7",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{}": "12",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -196,10 +204,7 @@ class Warehouse:
         if change.mode == "export":
             write_csv(change.rows, location)
         else:
-            # Without the rebalancing, every task would leave a small file in the folder of every day.
-            rows = change.rows.hint("rebalance", "day") if _is_dated(name) else change.rows
-            declared = TABLES[name].partition_by if name in TABLES else ()
-            rows.write.partitionBy(*(declared or change.partition_by)).parquet(location)
+            _parquet_writer(name, change).parquet(location)
         self._own_folders.add((name, folder))
         if files and change.mode == "append":
             return replace(files, version=version, folders=[*files.folders, folder])
@@ -229,6 +234,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return open_folder(spark, folder).read(name)
 
 
+def _parquet_writer(name: str, change: _Change) -> DataFrameWriter:
+    # Without the rebalancing, every task would leave a small file in the folder of every day.
+    writer = (change.rows.hint("rebalance", "day") if _is_dated(name) else change.rows).write
+    table = TABLES.get(name)
+    if table and table.searched_by:
+        writer = writer.options(**{option.format(table.searched_by): value for option, value in _BLOOM_FILTER.items()})
+    return writer.partitionBy(*(table and table.partition_by or change.partition_by))
+
+
 def _is_dated(name: str) -> bool:
     return name in TABLES and TABLES[name].dated_by is not None
 

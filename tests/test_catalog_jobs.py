@@ -1,10 +1,14 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
+from shelfmargin.operators.joins import seek_keys
 from shelfmargin.plans import catalog, intake, usage
 from shelfmargin.sources.responses import MALFORMED, NO_BODY
+from shelfmargin.sources.warehouse import Warehouse
 from tests.samples import NOW, ago, item, page, response, tree
-from tests.tables import frame, values
+from tests.tables import frame, rows_scanned
 
 
 def test_search_pages_overwrite_the_catalogue_and_rejects_are_quarantined_once(site):
@@ -82,16 +86,29 @@ def test_a_crawl_that_lands_over_two_loads_is_judged_whole(site):
     assert site.read("crawl_usage", "bucket", "num_queries") == [(ago(hours=9), 1), (ago(hours=2), 2)]
 
 
-def test_a_load_regroups_only_its_own_crawls_and_an_old_crawl_undoes_nothing(spark, site):
+def test_an_old_crawl_that_lands_late_undoes_nothing(site):
     site.put(taxonomy=[dict(full_id="A")])
     for number, hours_ago in enumerate((1, 9)):
         found = page(*map(item, range(hours_ago)))
         site.put(responses=[response(number, "search", found, hours_ago, crawl_id=f"c{number}", category_id="A")])
         site.run(catalog.record_crawls)
     assert site.read("taxonomy", "last_searched", "num_items") == [(ago(hours=1), 1)]
-    with site.warehouse() as warehouse:
-        earlier = catalog._logged_attempts(warehouse, frame(spark, "crawl_attempts", [dict(crawl_id="c1")]))
-        assert values(earlier, "crawl_id") == ["c1"]
+
+
+@pytest.mark.parametrize("max_sought_keys, expected_rows", [(5000, [100, 100]), (5, [100, 1000])])
+def test_the_attempts_of_a_few_crawls_are_found_without_reading_other_loads(
+    spark, site, monkeypatch, max_sought_keys, expected_rows
+):
+    monkeypatch.setattr("shelfmargin.operators.joins.MAX_SOUGHT_KEYS", max_sought_keys)
+
+    def attempts(numbers: range):
+        return frame(spark, "crawl_attempts", [dict(response_id=n, crawl_id=f"c{n * 7919 % 1009}") for n in numbers])
+
+    for load, num_rows in zip((range(100), range(100, 1000)), expected_rows):
+        site.run(Warehouse.append, "crawl_attempts", attempts(load).coalesce(1))
+        found = seek_keys(site.warehouse().read("crawl_attempts"), attempts(range(50)), "crawl_id")
+        assert sorted(row.response_id for row in found.collect()) == list(range(50))
+        assert rows_scanned(found) == num_rows
 
 
 def test_the_archive_has_folders_by_kind_and_outcome_and_no_second_copies(site):
