@@ -1,12 +1,13 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmargin.functions import values as readers
-from shelfmargin.functions.documents import parse_xml, render_xml
+from shelfmargin.functions.documents import EXTENT, parse_xml, parse_xml_with_excerpts
 from shelfmargin.functions.expiry import lot_labels, parse_lots
 from shelfmargin.functions.items import upc_defect
 from shelfmargin.functions.pack_size import pack_size
@@ -130,13 +131,15 @@ def test_labels_of_lots_read_back_as_the_same_lots(spark):
     assert labelled == {text: text for text in texts}
 
 
-def test_rendered_xml_reads_back_unchanged(spark):
-    texts = [" padded ", "a & <b> \"c\" 'd' ]]>", "two\r\nlines", "é😀", None]
+def test_an_excerpt_of_xml_reads_back_unchanged(spark):
+    texts = [" padded ", "a & <b> \"c\" 'd' ]]> $0", "two\r\nlines", "é😀"]
+    documents = {f"<R><Item><Title>{escape(text, {'\r': '&#13;'})}</Title></Item></R>": text for text in texts}
 
     def there_and_back(text):
-        return parse_xml(render_xml(F.struct(text.alias("Title")), "Item"), "Title string")["Title"]
+        item = parse_xml_with_excerpts(text, f"Item struct<{EXTENT}>", ["Item"], lambda root, cut: cut(root["Item"]))
+        return parse_xml(item, "Title string")["Title"]
 
-    assert evaluate(spark, there_and_back, texts) == {text: text for text in texts}
+    assert evaluate(spark, there_and_back, [*documents, "<R/>", None]) == documents | {"<R/>": None, None: None}
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Chicago", "Asia/Kathmandu"])
