@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.schemas import TABLES
 from shelfmargin.sources.bodies import RETAILER_KINDS
 from shelfmargin.sources.responses import classify_responses, decode, failed, first_deliveries, on_all_cores, verdicts
 from shelfmargin.sources.sheets import Sheet, read_sheet, screen_uploads
@@ -53,6 +54,8 @@ def archive_responses(warehouse: Warehouse) -> None:
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
     """Rewrite a log that many loads have added to as one folder, which is quicker to list and to read."""
+    if table not in TABLES:
+        raise ValueError(f"{table!r} is not one of the declared tables")
     warehouse.update(table, lambda rows: rows)
 
 

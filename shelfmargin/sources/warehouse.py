@@ -157,9 +157,8 @@ class Warehouse:
 
     def remove_superseded(self, name: str) -> None:
         """Delete the folders of a working table that this very run wrote, and has since committed a successor to."""
-        current = self._files(name).folders
         for table, folder in sorted(self._own_folders):
-            if table == name and folder not in current:
+            if table == name and folder not in self._files(name).folders:
                 Folder(self.spark, f"{self._target}/{name}").remove(folder)
 
     def run_once(self, step: str, run_id: str, job: Callable[[Self], None]) -> None:
