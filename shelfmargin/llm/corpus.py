@@ -116,11 +116,13 @@ class Blocks:
 
 
 def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number below ``count``, in more tasks than the session's default if each would get too many groups."""
-    num_tasks = math.ceil(count / GROUPS_PER_TASK)
-    if num_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        rows = rows.repartition(num_tasks, number)
-    return rows.groupBy(number)
+    """Group by a number below ``count``, dealing the groups to the tasks in turn.
+
+    Hashing them would give some tasks several times the share of others. There are at least as many tasks as the
+    session has shuffle partitions, and more if each would get too many groups.
+    """
+    num_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / GROUPS_PER_TASK))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(num_tasks, number).groupBy(number)
 
 
 def _in_order(block: pa.Table) -> pa.Table:

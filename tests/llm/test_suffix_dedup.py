@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -35,6 +37,13 @@ def test_marks_agree_with_brute_force(spark, width, options):
     assert bag(find_repeats(table(spark, rows), width, **options)) == bag(brute_force.repeated_bytes(rows, width))
 
 
+def test_the_three_passes_share_one_shuffle_of_the_text(spark):
+    marked = find_repeats(table(spark, [(1, prose(1, 30))]))
+    marked.collect()
+    plan = marked._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange .*\(block#", plan)) == 1
+
+
 def test_a_match_neither_crosses_documents_nor_is_a_byte_too_short(spark):
     text = "".join(map(str, range(100, 140)))
     rows = [(1, text[:40]), (2, text[40:89]), (3, text), (4, "!" + text[10:60] + "?")]
