@@ -51,8 +51,9 @@ def run_pass(warehouse: Warehouse, hour: datetime) -> None:
     However many hours that is, the responses are applied together. Without any, the listings are still appraised and
     the work lists still age. An hour that a pass has already reached is left alone.
     """
-    (last_pass,) = warehouse.read("discovery_passes").agg(F.max("as_of")).first()
-    if last_pass is not None and hour <= last_pass:
+    last_pass = warehouse.last_run("hourly/progress")
+    first_hour = datetime.fromisoformat(last_pass) + HOUR if last_pass else hour
+    if hour < first_hour:
         return
     if warehouse.is_new(_WAITING):
         take_in(warehouse, empty_table(warehouse.spark, "responses"))
@@ -62,7 +63,7 @@ def run_pass(warehouse: Warehouse, hour: datetime) -> None:
     is_idle = due.isEmpty()
 
     def close(warehouse: Warehouse) -> None:
-        _log_progress(warehouse, due, hour if last_pass is None else last_pass + HOUR, hour)
+        _log_progress(warehouse, due, first_hour, hour)
         if not is_idle:
             warehouse.replace(_WAITING, waiting.where(~is_due), ["kind"])
 

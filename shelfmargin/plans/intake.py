@@ -14,9 +14,10 @@ from shelfmargin.sources.warehouse import Warehouse
 APPLIED = "applied"
 
 
-def take_responses(warehouse: Warehouse, *kinds: str) -> DataFrame:
+def take_responses(warehouse: Warehouse, *kinds: str, details: bool = True) -> DataFrame:
     """Decode the landed responses of the given kinds, and quarantine the failed ones with their code."""
-    return _keep_and_quarantine(warehouse, decode(on_all_cores(warehouse.read("responses"), *kinds), *kinds))
+    landed = on_all_cores(warehouse.read("responses"), *kinds)
+    return _keep_and_quarantine(warehouse, decode(landed, *kinds, details=details))
 
 
 def take_verdicts(warehouse: Warehouse, *kinds: str) -> DataFrame:

@@ -44,7 +44,7 @@ def matched_products(warehouse: Warehouse, decoded: DataFrame, item_ids: DataFra
 
 def match_listings(warehouse: Warehouse) -> None:
     """Upsert and stamp the unambiguous matches, and note when each item was sent for matching."""
-    decoded = take_responses(warehouse, "match")
+    decoded = take_responses(warehouse, "match", details=False)
     accepted = matching.on_route(matching.route_matches(match_products(decoded)), matching.ACCEPTED)
     sourced = matching.attach_source(accepted, warehouse.read("retail_items"))
     warehouse.update("listings", lambda listings: matching.upsert_listings(listings, sourced))

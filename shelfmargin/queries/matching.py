@@ -77,7 +77,8 @@ def variation_families(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _routed_products(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.route_matches(match_products(each_once(decode(read_table(spark, folder, "responses"), "match"))))
+    decoded = decode(read_table(spark, folder, "responses"), "match", details=False)
+    return matching.route_matches(match_products(each_once(decoded)))
 
 
 def _sized_candidates(spark: SparkSession, folder: str) -> DataFrame:

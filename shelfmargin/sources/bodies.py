@@ -105,11 +105,11 @@ _NO_ENTRIES = Entries("no_entries", "no_fields string")
 
 
 @cache
-def read_body(kind: str) -> Column:
-    """The header and entries of a response of the given kind."""
+def read_body(kind: str, details: bool = True) -> Column:
+    """The header and entries of a response of the given kind. Matched products get ``PRODUCT_DETAILS`` if asked."""
     if kind in RETAILER_KINDS:
         return _retailer(JSON_ENTRIES[kind], XML_ENTRIES[kind])
-    if kind == "match":
+    if kind == "match" and details:
         return _matches(XML_ENTRIES[kind])
     return _marketplace_xml(XML_ENTRIES[kind]) if kind in XML_ENTRIES else _json(JSON_ENTRIES[kind])
 

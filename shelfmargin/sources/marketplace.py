@@ -36,6 +36,7 @@ def match_products(decoded: DataFrame) -> DataFrame:
         products.alias("products"),
     )
     product_pos = (F.col("index") + 1).alias("product_pos")
+    has_details = "details" in results.schema["products"].dataType.elementType.names
     return (
         results.select("*", F.posexplode("products").alias("index", "product"))
         .select(
@@ -53,7 +54,7 @@ def match_products(decoded: DataFrame) -> DataFrame:
             non_empty(F.col("product.AttributeSets.ItemAttributes.Brand")).alias("brand"),
             variation_parent(F.col("product.Relationships")).alias("var_parent"),
             leading_ranks(F.col("product.SalesRankings")).alias("ranks"),
-            "product.details.*",
+            *(["product.details.*"] if has_details else []),
         )
         .where(F.col("asin").isNotNull())
     )

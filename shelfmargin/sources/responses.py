@@ -23,14 +23,15 @@ UNKNOWN_CATEGORY = "4003"
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def decode(responses: DataFrame, *kinds: str) -> DataFrame:
+def decode(responses: DataFrame, *kinds: str, details: bool = True) -> DataFrame:
     """Parse the responses of the given kinds.
 
     Each row gains ``error_code``, ``total_results`` and one column per kind with the body's entries as
     text. Only failed responses keep their ``body``. Repeated deliveries stay, because most consumers keep
-    the latest value per key and need no shuffle to remove them.
+    the latest value per key and need no shuffle to remove them. Only ambiguous matches that are to be stored need
+    the ``details`` of their products.
     """
-    documents = (F.when(F.col("kind") == kind, read_body(kind)).alias(kind) for kind in kinds)
+    documents = (F.when(F.col("kind") == kind, read_body(kind, details)).alias(kind) for kind in kinds)
     parsed = _parse_once(responses.where(F.col("kind").isin(*kinds)), *documents)
     judged = _with_verdict(parsed, F.coalesce(*(f"{kind}.header" for kind in kinds)))
     return judged.withColumns({"body": _body_if_failed(), **{kind: F.col(f"{kind}.entries") for kind in kinds}})

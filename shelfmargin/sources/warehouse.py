@@ -167,8 +167,12 @@ class Warehouse:
             job(self)
             self.commit({step: run_id})
 
+    def last_run(self, step: str) -> str | None:
+        """The id of the run that committed this step last, here or in the source."""
+        return self._manifest.finished.get(step) or (self._base.last_run(step) if self._base else None)
+
     def side_by_side(self, *steps: Callable[[], object]) -> list:
-        """Run steps that share no table that they change at the same time, and return their results."""
+        """Run steps at the same time and return their results. None may use a table that another changes."""
         with ThreadPoolExecutor() as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
         return [step.result() for step in running]

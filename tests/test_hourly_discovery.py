@@ -1,6 +1,8 @@
 """Discovery by the hour: idle hours, backlogs, late responses and restarts."""
 
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -114,6 +116,16 @@ def test_late_snapshots_matches_and_quotes_undo_nothing(site, feed):
     assert site.read("retail_items", "last_matched") == site.read("listing_stamps", "match_to_az") == [ago(hours=2)]
 
 
+def test_the_clock_starts_with_the_current_hour_and_sleeps_until_the_next(feed, monkeypatch):
+    hours, sleep = [], Mock(side_effect=InterruptedError)
+    monkeypatch.setattr("shelfmargin.streaming.discovery.discovery_pass", lambda _, hour: hours.append(hour))
+    monkeypatch.setattr("shelfmargin.streaming.discovery.time", Mock(sleep=sleep))
+    with pytest.raises(InterruptedError):
+        continuous_discovery(feed)
+    wakes = datetime.now(UTC).replace(tzinfo=None) + timedelta(seconds=sleep.call_args.args[0])
+    assert hours[0].minute == 0 and abs(wakes - hours[0] - timedelta(hours=1)) < timedelta(seconds=30)
+
+
 def test_a_replay_covers_every_hour_and_hands_the_open_work_on(spark, data_root):
     passes = records(streams.continuous_discovery(spark, str(data_root / "sf0.001")).orderBy("as_of"))
     left_open = {}
