@@ -9,6 +9,7 @@ Mikolov and others, "Strategies for training large scale neural network language
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -25,7 +26,9 @@ NUM_FEATURES = len(WORD_FEATURES) + len(CLASS_FEATURES)
 BATCH_TOKENS = 2048
 # A row's step is GAIN / (INERTIA + the squared gradients that it has seen).
 GAIN, INERTIA = 1.5, 40.0
+_SCORED_AT_ONCE = 4096
 _MAX_WEIGHT = 10
+_ROW = np.dtype((np.void, 4 * FANOUT))
 _ONES = np.ones(FANOUT, np.float32)
 
 
@@ -58,13 +61,16 @@ class WordClasses:
         order = np.argsort(tops, kind="stable")
         gather([gather(words.tolist()) for words in np.split(order, ragged.run_offsets(tops[order])[1:-1])])
 
+        # Classes are numbered from the heaviest down, which keeps the rows that most words need close together.
+        ranked = len(counts) + np.argsort(-np.array(masses[len(counts) :]), kind="stable")
         shares, choice_of = np.zeros((len(members), FANOUT)), np.full(len(masses), -1)
-        for number, entries in enumerate(members):
-            shares[number, : len(entries)] = [masses[entry] / masses[len(counts) + number] for entry in entries]
-            choice_of[entries] = range(number * FANOUT, number * FANOUT + len(entries))
+        for number, entry in enumerate(ranked.tolist()):
+            branches = members[entry - len(counts)]
+            shares[number, : len(branches)] = [masses[branch] / masses[entry] for branch in branches]
+            choice_of[branches] = range(number * FANOUT, number * FANOUT + len(branches))
         levels = [choice_of[: len(counts)]]
         while (levels[-1] >= 0).any():
-            levels.append(np.where(levels[-1] >= 0, choice_of[len(counts) + levels[-1] // FANOUT], -1))
+            levels.append(np.where(levels[-1] >= 0, choice_of[ranked[levels[-1] // FANOUT]], -1))
         ways = np.column_stack(levels[::-1]).astype(np.int32)
         return cls(ways[ways >= 0], ragged.offsets_of((ways >= 0).sum(axis=1)), shares.astype(np.float32), tops)
 
@@ -91,7 +97,7 @@ class Softmax:
         """The log10 probability of every word, given those before it in its text."""
         factors = np.exp(self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)).reshape(NUM_FEATURES, -1, FANOUT)
         scores = np.zeros(len(words))
-        for batch in self._batches(words, offsets):
+        for batch in self._batches(words, offsets, _SCORED_AT_ONCE):
             odds = self.classes.shares.take(batch.parents, axis=0)
             for table, rows in zip(factors, batch.rows):
                 odds *= table.take(rows, axis=0)
@@ -102,37 +108,48 @@ class Softmax:
     def learn(self, words: np.ndarray, offsets: np.ndarray, evidence: np.ndarray) -> None:
         """One pass of minibatch gradient descent, which changes the weights and each row's ``evidence`` in place."""
         weights, evidence = self.weights.reshape(NUM_FEATURES, -1, FANOUT), evidence.reshape(NUM_FEATURES, -1)
-        for batch in self._batches(words, offsets):
-            gradient = weights[0].take(batch.rows[0], axis=0)
-            for table, rows in zip(weights[1:], batch.rows[1:]):
-                gradient += table.take(rows, axis=0)
+        last_use = np.zeros(weights.shape[1], np.int32)
+        for batch in self._batches(words, offsets, BATCH_TOKENS):
+            current = [table.take(rows, axis=0) for table, rows in zip(weights, batch.rows)]
+            gradient = reduce(np.add, current)
             np.exp(gradient.clip(-2 * _MAX_WEIGHT, 2 * _MAX_WEIGHT, out=gradient), out=gradient)
             gradient *= self.classes.shares.take(batch.parents, axis=0)
             gradient /= (gradient @ _ONES)[:, None]
             gradient.ravel()[batch.taken] -= 1
 
-            squares = np.einsum("ij,ij->i", gradient, gradient)
-            for table, seen, rows in zip(weights, evidence, batch.rows):
+            squares, places = np.einsum("ij,ij->i", gradient, gradient), np.arange(len(gradient), dtype=np.int32)
+            for table, seen, rows, updated in zip(weights, evidence, batch.rows, current):
                 np.add.at(seen, rows, squares)
                 steps = gradient * (-GAIN / (INERTIA + seen.take(rows)))[:, None]
-                # Adding pairs of weights as complex numbers halves the cost of the scattered update.
-                for column, step in zip(table.view(np.complex64).T, steps.view(np.complex64).T):
-                    np.add.at(column, rows, step)
-
-    def _batches(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[_Batch]:
-        classes, shift = self.classes, np.uint32(33 - (len(self.weights) // NUM_FEATURES).bit_length())
+                updated += steps
+                # Whole rows are written back, and of a repeated one the last stays. So it takes the others' steps too.
+                last_use.put(rows, places)
+                last = last_use.take(rows)
+                earlier = np.flatnonzero(last != places)
+                _add_rows(updated, last[earlier].astype(np.intp), steps.take(earlier, axis=0))
+                table.view(_ROW).ravel().put(rows, updated.view(_ROW))
+
+    def _batches(self, words: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[_Batch]:
+        """A row is the hash of the context plus the number of the class, so one context's rows lie close together."""
+        classes, last_row = self.classes, np.uint32(len(self.weights) // NUM_FEATURES - 1)
         of_classes = _contexts(classes.tops[words], offsets, CLASS_FEATURES)
         contexts = np.stack([*_contexts(words, offsets, WORD_FEATURES), *of_classes])
         # A vocabulary of one word leaves nothing to choose.
-        for first in range(0, len(words) if len(classes.choices) else 0, BATCH_TOKENS):
-            part = slice(first, first + BATCH_TOKENS)
+        for first in range(0, len(words) if len(classes.choices) else 0, size):
+            part = slice(first, first + size)
             starts = classes.offsets[words[part]]
             depths = classes.offsets[words[part] + 1] - starts
             made = classes.choices.take(ragged.ranges(starts, depths))
             parents = made // FANOUT
-            rows = contexts[:, part].repeat(depths, axis=1) + parents.view(np.uint32) * np.uint32(0x9E3779B1)
+            rows = contexts[:, part].repeat(depths, axis=1) + parents.view(np.uint32)
             taken = np.arange(0, FANOUT * len(made), FANOUT) + (made - FANOUT * parents)
-            yield _Batch(part, depths, parents, taken, (rows >> shift).astype(np.intp))
+            yield _Batch(part, depths, parents, taken, (rows & last_row).astype(np.intp))
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Adding pairs of weights as complex numbers halves the cost of a scattered update."""
+    for column, pairs in zip(matrix.view(np.complex64).T, amounts.view(np.complex64).T):
+        np.add.at(column, rows, pairs)
 
 
 def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:

@@ -213,13 +213,14 @@ def _count_tokens(rows: DataFrame, num_buckets: int) -> DataFrame:
 
 
 def _most_frequent(vocabulary: DataFrame, max_words: int) -> pa.Table:
-    """The tokens from the lowest count that admits no more than ``max_words``, in order of their hash."""
+    """The tokens from the lowest count that admits no more than ``max_words``, commonest first."""
     spectrum = vocabulary.groupBy(F.col("count").alias("times")).count().orderBy(F.desc("times")).limit(max_words + 1)
     least, admitted = MIN_COUNT, 0
     for times, num_tokens in spectrum.collect():
         if (admitted := admitted + num_tokens) > max_words:
             least = max(least, times + 1)
-    return vocabulary.where(F.col("count") >= least).toArrow().sort_by("token")
+    head = vocabulary.where(F.col("count") >= least).toArrow()
+    return head.sort_by([("count", "descending"), ("token", "ascending")])
 
 
 def _rare_mass(num_tokens: int, num_distinct: int, frequent_counts: np.ndarray) -> int:
