@@ -10,11 +10,13 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 
 from shelfmargin.llm import ragged
+from shelfmargin.llm.texts import Texts
 
 FANOUT = 8
 # Each feature names how far back its words stand: a bigram, a trigram and a skip bigram.
@@ -29,6 +31,8 @@ GAIN, INERTIA = 1.5, 40.0
 _SCORED_AT_ONCE = 4096
 _MAX_WEIGHT = 10
 _ROW = np.dtype((np.void, 4 * FANOUT))
+# One step of a path: ``class * FANOUT + branch``, and the shares of all branches of that class.
+_STEP = np.dtype([("choice", np.int64), ("shares", np.float32, FANOUT)])
 _ONES = np.ones(FANOUT, np.float32)
 
 
@@ -37,13 +41,16 @@ class WordClasses:
     """Nested classes of the words 0, 1, 2...
 
     ``choices`` lists, word after word, the way down as ``class * FANOUT + branch``. ``shares`` holds the relative
-    frequency of each class's branches, and ``tops`` each word's top class.
+    frequency of each class's branches, and ``tops`` each word's top class. These may be a part of a larger
+    vocabulary, in which the words are known by their ``hashes`` and the classes by their ``numbers``.
     """
 
     choices: np.ndarray
     offsets: np.ndarray
     shares: np.ndarray
     tops: np.ndarray
+    hashes: np.ndarray
+    numbers: np.ndarray
 
     @classmethod
     def build(cls, counts: np.ndarray, tops: np.ndarray) -> Self:
@@ -72,7 +79,25 @@ class WordClasses:
         while (levels[-1] >= 0).any():
             levels.append(np.where(levels[-1] >= 0, choice_of[ranked[levels[-1] // FANOUT]], -1))
         ways = np.column_stack(levels[::-1]).astype(np.int32)
-        return cls(ways[ways >= 0], ragged.offsets_of((ways >= 0).sum(axis=1)), shares.astype(np.float32), tops)
+        offsets, hashes = ragged.offsets_of((ways >= 0).sum(axis=1)), ragged.scramble(np.arange(len(counts)))
+        return cls(ways[ways >= 0], offsets, shares.astype(np.float32), tops, hashes, np.arange(len(members)))
+
+    @classmethod
+    def of_paths(cls, paths: Texts, tops: np.ndarray, hashes: np.ndarray) -> Self:
+        """The classes that lie on the ``paths`` of some words."""
+        steps = paths.data.view(_STEP)
+        numbers, branches = np.divmod(steps["choice"], FANOUT)
+        parents = ragged.dense_ids(numbers)
+        firsts, offsets = ragged.first_appearances(parents), paths.offsets // _STEP.itemsize
+        return cls(parents * FANOUT + branches, offsets, steps["shares"][firsts], tops, hashes, numbers[firsts])
+
+    def paths(self, first_class: int = 0, above: bytes = b"") -> list[bytes]:
+        """Each word's way down as bytes that need no other word's, continuing the path ``above`` these classes."""
+        steps = np.empty(len(self.choices), _STEP)
+        steps["choice"] = self.choices.astype(np.int64) + first_class * FANOUT
+        steps["shares"] = self.shares[self.choices // FANOUT]
+        data = steps.tobytes()
+        return [above + data[start:end] for start, end in pairwise((self.offsets * _STEP.itemsize).tolist())]
 
 
 @dataclass(frozen=True)
@@ -133,7 +158,7 @@ class Softmax:
         """A row is the hash of the context plus the number of the class, so one context's rows lie close together."""
         classes, last_row = self.classes, np.uint32(len(self.weights) // NUM_FEATURES - 1)
         of_classes = _contexts(classes.tops[words], offsets, CLASS_FEATURES)
-        contexts = np.stack([*_contexts(words, offsets, WORD_FEATURES), *of_classes])
+        contexts = np.stack([*_contexts(classes.hashes[words], offsets, WORD_FEATURES), *of_classes])
         # A vocabulary of one word leaves nothing to choose.
         for first in range(0, len(words) if len(classes.choices) else 0, size):
             part = slice(first, first + size)
@@ -141,7 +166,7 @@ class Softmax:
             depths = classes.offsets[words[part] + 1] - starts
             made = classes.choices.take(ragged.ranges(starts, depths))
             parents = made // FANOUT
-            rows = contexts[:, part].repeat(depths, axis=1) + parents.view(np.uint32)
+            rows = contexts[:, part].repeat(depths, axis=1) + classes.numbers.take(parents).astype(np.uint32)
             taken = np.arange(0, FANOUT * len(made), FANOUT) + (made - FANOUT * parents)
             yield _Batch(part, depths, parents, taken, (rows & last_row).astype(np.intp))
 
@@ -157,7 +182,7 @@ def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple[tuple[in
     for distances in features:
         hashes = np.zeros(len(symbols), np.uint64)
         for distance in distances:
-            seen = np.zeros(len(symbols), np.uint32)
+            seen = np.zeros(len(symbols), np.uint64)
             seen[distance:] = symbols[:-distance] + 1
             seen[ragged.ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))] = 0
             hashes += seen

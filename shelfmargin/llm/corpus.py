@@ -3,7 +3,7 @@
 import math
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
@@ -94,9 +94,13 @@ class Blocks:
         (num_bytes,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()
         return cls(rows, math.ceil((num_bytes or 1) / block_bytes), num_bytes or 0)
 
-    def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str, only: range | None = None) -> DataFrame:
-        """Call ``work(number, block)`` for every block that has rows, or for those among ``only``."""
-        return self._grouped(only).applyInArrow(lambda key, block: work(key[0].as_py(), _in_order(block)), schema)
+    def only(self, numbers: range) -> Self:
+        """The same blocks, of which all but those with these numbers are empty."""
+        return replace(self, rows=self.rows.where(self._number().between(numbers.start, numbers.stop - 1)))
+
+    def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``work(number, block)`` for every block that has rows."""
+        return self._grouped().applyInArrow(lambda key, block: work(key[0].as_py(), _in_order(block)), schema)
 
     def map_with(self, mail: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, block, rows)`` with the rows of ``mail`` whose column ``to`` is the block's number."""
@@ -108,11 +112,11 @@ class Blocks:
 
         return self._grouped().cogroup(numbered_groups(mail, "to", self.count)).applyInArrow(apply, schema)
 
-    def _grouped(self, only: range | None = None) -> GroupedData:
-        rows = self.rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
-        if only is not None:
-            rows = rows.where(F.col("block").between(only.start, only.stop - 1))
-        return numbered_groups(rows, "block", self.count)
+    def _number(self) -> Column:
+        return F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+
+    def _grouped(self) -> GroupedData:
+        return numbered_groups(self.rows.withColumn("block", self._number()), "block", self.count)
 
 
 def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:

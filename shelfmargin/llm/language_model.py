@@ -1,14 +1,15 @@
 """Train the model of ``class_softmax`` on a corpus, and score documents with it.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. They are told apart by
-64-bit hashes. Every token is counted, in a table that stays on the cluster. The most frequent have classes of their
-own, and all others, unseen ones included, share one class in proportion to their counts plus one.
+64-bit hashes. Every token is counted, in a table that stays on the cluster. Each that occurs ``MIN_COUNT`` times has a
+path of classes there. The others, unseen ones included, are predicted as one class, which they share in proportion to
+their counts plus one. As context, every token stands for itself.
 """
 
 import io
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -25,38 +26,39 @@ from shelfmargin.llm.parcels import Parcels, Post, Records, bucket_of
 from shelfmargin.llm.texts import Texts, bounded_batches
 from shelfmargin.sources.scratch import new_folder
 
-MAX_WORDS = 1 << 18
 MIN_COUNT = 3
 TABLE_BITS = 16
 ROUNDS = 3
 LEARNER_BYTES = 8 << 20
 
 _END = np.uint64(0)
+# The top class of rare words, beyond the 32-bit hashes of hints.
+_RARE = 1 << 32
+# About so many words are arranged in classes, or looked up, at a time.
+_GROUP_WORDS = 1 << 17
 _SHARD_ROWS = 1 << 15
 _MERGED_AT_ONCE = 64
 _UPDATES = "shard long, learner long, change binary, evidence binary"
 _COUNTS = Parcels(token=np.uint64, hint=np.int32, count=np.uint32)
-_QUESTIONS = Parcels(token=np.uint64)
-_ANSWERS = Parcels(count=np.int64)
+_QUESTIONS = Parcels(token=np.uint64, place=np.uint32)
+_ANSWERS = Parcels(place=np.uint32, count=np.int64, top=np.int64, path=Texts)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` lies in the shared folder, with the ``count`` of every ``token``. ``train`` bounds the arrays."""
+    """``vocabulary`` lies in the shared folder: every ``token``, its ``count``, ``top`` class and ``path``, if any."""
 
     vocabulary: DataFrame
     num_tokens: int
     num_distinct: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    classes: WordClasses
+    rare_mass: int
+    rare_path: bytes
     weights: np.ndarray
 
 
 def train(
     docs: DataFrame,
     class_hint: str | None = None,
-    max_words: int = MAX_WORDS,
     table_bits: int = TABLE_BITS,
     rounds: int = ROUNDS,
     learner_bytes: int = LEARNER_BYTES,
@@ -66,40 +68,37 @@ def train(
     In each of the ``rounds``, a share of the corpus is cut into blocks of ``learner_bytes``. Each block improves its
     own copy of the weights, and the changes of a row are averaged by the evidence behind them. See McDonald, Hall and
     Mann, "Distributed training strategies for the structured perceptron", 2010. Each feature has ``2**table_bits``
-    rows, and at most ``max_words`` words get classes of their own.
+    rows.
 
     ``class_hint`` may name a column such as the language. Words that are commonest under the same value, null being
     one, form a top class. Null and odd rows are treated as in ``score``. Without rows, every text has probability 1.
     """
     rows = documents(docs, hint=class_hint) if class_hint else documents(docs).withColumn("hint", F.lit(None))
     context = docs.sparkSession.sparkContext
-    with Workspace(docs.sparkSession):
+    with Workspace(docs.sparkSession) as workspace:
         blocks = Blocks.of(rows.drop("hint"), learner_bytes)
-        vocabulary = store(_count_tokens(rows, blocks.count), new_folder(docs.sparkSession, "vocabulary"))
-        num_tokens, num_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        head = _most_frequent(vocabulary, max_words)
-        frequent, counts = head["token"].to_numpy().view(np.uint64), head["count"].to_numpy()
-        tops = ragged.dense_ids(head["hint"].to_numpy())
-        rare_mass = _rare_mass(num_tokens, num_distinct, counts)
-        classes = WordClasses.build(np.append(counts + 1, rare_mass), np.append(tops, tops.max(initial=-1) + 1))
-
-        fixed = context.broadcast((frequent, vars(classes)))
+        counted = workspace.keep(_count_tokens(rows, blocks.count))
+        rare = F.when(F.col("count") < MIN_COUNT, F.col("count") + 1)
+        num_tokens, num_distinct, rare_seen = counted.agg(F.sum("count"), F.count("*"), F.sum(rare)).first()
+        num_tokens, rare_mass = num_tokens or 0, (rare_seen or 0) + 1
+        vocabulary, rare_path = _arrange_classes(counted, rare_mass)
+
         weights = np.zeros((NUM_FEATURES << table_bits, FANOUT), np.float32)
         evidence = np.zeros(len(weights), np.float32)
+        model = LanguageModel(vocabulary, num_tokens, num_distinct, rare_mass, rare_path, weights)
         for first, stop in itertools.pairwise(sorted({blocks.count * done // rounds for done in range(rounds + 1)})):
-            current = context.broadcast((weights, evidence))
-            updates = blocks.map(
-                lambda number, block: _learn(number - first, block, *fixed.value, *current.value),
+            current, learners = context.broadcast((weights, evidence)), blocks.only(range(first, stop))
+            updates = learners.map_with(
+                _fetch_words(learners, model),
+                lambda number, block, mail: _learn(number - first, block, mail, *current.value),
                 _UPDATES,
-                only=range(first, stop),
             )
             for shard, _, change, gained in _average(updates, stop - first).collect():
                 part = slice(shard * _SHARD_ROWS, (shard + 1) * _SHARD_ROWS)
                 weights[part] += np.frombuffer(change, np.float16).reshape(-1, FANOUT)
                 evidence[part] += np.frombuffer(gained, np.float32) / (stop - first)
             current.destroy()
-        fixed.destroy()
-    return LanguageModel(vocabulary, num_tokens, num_distinct, frequent, counts, classes, weights)
+    return model
 
 
 def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -112,25 +111,13 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     repeat, and repeated rows each count. Other columns are ignored, and an empty table gives an empty result.
     """
     blocks = Blocks.of(documents(docs), block_bytes)
-    num_buckets = max(blocks.count, model.num_distinct >> 20)
-    total_mass = model.num_tokens + model.num_distinct + 1
-    rare_mass = _rare_mass(model.num_tokens, model.num_distinct, model.frequent_counts)
-    context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(model.frequent)
-    shared = context.broadcast((model.frequent_counts, vars(model.classes), model.weights))
-
-    def ask(block: pa.Table) -> Records:
-        hashes = _Tokens.of(block).hashes
-        rare = hashes[_word_numbers(hashes, frequent.value) == len(frequent.value)]
-        return Records(to=bucket_of(rare, num_buckets), token=rare)
+    total_mass, rare_mass = model.num_tokens + model.num_distinct + 1, model.rare_mass
+    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def judge(number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
-        tokens, (frequent_counts, classes, weights) = _Tokens.of(block), shared.value
-        words = _word_numbers(tokens.hashes, frequent.value)
-        rare, counts = words == len(frequent_counts), np.append(frequent_counts, 0)[words]
-        counts[rare] = _ANSWERS.answers(mail, bucket_of(tokens.hashes[rare], num_buckets)).count
-        within_class = np.where(rare, np.log10((counts + 1) / rare_mass), 0)
-        scores = Softmax(WordClasses(**classes), weights).log_probabilities(words[tokens.ids], tokens.offsets)
+        tokens, counts, classes = _read_words(block, mail)
+        within_class = np.where(counts < MIN_COUNT, np.log10((counts + 1) / rare_mass), 0)
+        scores = Softmax(classes, weights.value).log_probabilities(tokens.ids, tokens.offsets)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -141,25 +128,23 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
             }
         )
 
-    known = model.vocabulary.select(F.pmod("token", F.lit(num_buckets)).alias("to"), "token", "count")
-    post = Post.among(num_buckets)
-    answers = post.from_buckets(post.from_blocks(blocks, ask, _QUESTIONS), _look_up, _ANSWERS, known)
-    return blocks.map_with(answers, judge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    mail = _fetch_words(blocks, model)
+    return blocks.map_with(mail, judge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def save(model: LanguageModel, location: str) -> None:
     """Write the model to a new folder, so that later jobs can score other corpora with it."""
-    arrays = {name: value for name, value in vars(model).items() if name not in ("vocabulary", "classes")}
-    np.savez(archive := io.BytesIO(), **arrays, **vars(model.classes))
+    arrays = {name: value for name, value in vars(model).items() if name != "vocabulary"}
+    np.savez(archive := io.BytesIO(), **arrays | {"rare_path": np.frombuffer(model.rare_path, np.uint8)})
     store(model.vocabulary, f"{location}/vocabulary")
     store(model.vocabulary.sparkSession.createDataFrame(pa.table({"npz": [archive.getvalue()]})), f"{location}/arrays")
 
 
 def load(spark: SparkSession, location: str) -> LanguageModel:
     arrays = dict(np.load(io.BytesIO(spark.read.parquet(f"{location}/arrays").first()["npz"])))
-    classes = WordClasses(*(arrays.pop(field.name) for field in fields(WordClasses)))
-    sizes = {name: int(arrays.pop(name)) for name in ("num_tokens", "num_distinct")}
-    return LanguageModel(spark.read.parquet(f"{location}/vocabulary"), classes=classes, **sizes, **arrays)
+    sizes = (int(arrays[name]) for name in ("num_tokens", "num_distinct", "rare_mass"))
+    vocabulary = spark.read.parquet(f"{location}/vocabulary")
+    return LanguageModel(vocabulary, *sizes, arrays["rare_path"].tobytes(), arrays["weights"])
 
 
 @dataclass(frozen=True)
@@ -212,31 +197,69 @@ def _count_tokens(rows: DataFrame, num_buckets: int) -> DataFrame:
     return post.deliver(sent, add_up, "token long, count long, hint int")
 
 
-def _most_frequent(vocabulary: DataFrame, max_words: int) -> pa.Table:
-    """The tokens from the lowest count that admits no more than ``max_words``, commonest first."""
-    spectrum = vocabulary.groupBy(F.col("count").alias("times")).count().orderBy(F.desc("times")).limit(max_words + 1)
-    least, admitted = MIN_COUNT, 0
-    for times, num_tokens in spectrum.collect():
-        if (admitted := admitted + num_tokens) > max_words:
-            least = max(least, times + 1)
-    head = vocabulary.where(F.col("count") >= least).toArrow()
-    return head.sort_by([("count", "descending"), ("token", "ascending")])
+def _arrange_classes(counted: DataFrame, rare_mass: int) -> tuple[DataFrame, bytes]:
+    """Store the vocabulary with a path for each word of ``MIN_COUNT`` occurrences, and give that of all others.
 
+    The words of a top class are dealt into groups, each of which a task arranges. The driver arranges only the groups.
+    """
+    spark, is_frequent = counted.sparkSession, F.col("count") >= MIN_COUNT
+    frequent = counted.where(is_frequent).select("token", "count", F.pmod("hint", F.lit(_RARE)).alias("top"))
+    sizes = frequent.groupBy("top").agg(F.ceil(F.count("*") / _GROUP_WORDS).alias("num_groups"))
+    dealt = frequent.join(F.broadcast(sizes), "top").withColumn("group", F.pmod("token", "num_groups"))
+    grouped = dealt.groupBy("top", "group")
+    groups = sorted(grouped.agg(F.sum(F.col("count") + 1).alias("mass"), F.count("*").alias("size")).collect())
+    tops = ragged.dense_ids(np.array([*(group.top for group in groups), _RARE]))
+    upper = WordClasses.build(np.array([*(group.mass for group in groups), rare_mass]), tops)
+    *paths, rare_path = upper.paths()
+    # A group has fewer classes than words, so these numbers never meet.
+    first_classes = itertools.accumulate((group.size for group in groups), initial=len(upper.numbers))
+    starts = {group[:2]: start for group, start in zip(groups, zip(first_classes, paths))}
+
+    def arrange(key: tuple[pa.Scalar, ...], words: pa.Table) -> pa.Table:
+        words = words.select(["token", "count", "top"]).sort_by([("count", "descending"), ("token", "ascending")])
+        classes = WordClasses.build(words["count"].to_numpy() + 1, np.zeros(len(words), np.int64))
+        return words.append_column("path", pa.array(classes.paths(*starts[key[0].as_py(), key[1].as_py()])))
+
+    arranged = grouped.applyInArrow(arrange, "token long, count long, top long, path binary")
+    rare = counted.where(~is_frequent).select("token", "count")
+    return store(arranged.unionByName(rare, allowMissingColumns=True), new_folder(spark, "vocabulary")), rare_path
+
+
+def _fetch_words(blocks: Blocks, model: LanguageModel) -> DataFrame:
+    """The mail that tells each block what the vocabulary says of its tokens, for ``_read_words``."""
+    num_buckets, rare_path = max(blocks.count, model.num_distinct // _GROUP_WORDS), model.rare_path
 
-def _rare_mass(num_tokens: int, num_distinct: int, frequent_counts: np.ndarray) -> int:
-    return num_tokens + num_distinct + 1 - int(frequent_counts.sum()) - len(frequent_counts)
+    def ask(block: pa.Table) -> Records:
+        hashes = _Tokens.of(block).hashes
+        return Records(to=bucket_of(hashes, num_buckets), token=hashes, place=np.arange(len(hashes)))
+
+    def look_up(parcels: pa.Table, known: pa.Table) -> Records:
+        asked = _QUESTIONS.unpack(parcels)
+        found = known.take(pc.index_in(asked.token.view(np.int64), value_set=known["token"].combine_chunks()))
+        return Records(
+            to=asked.sender,
+            place=asked.place,
+            count=found["count"].fill_null(0).to_numpy(),
+            top=found["top"].fill_null(_RARE).to_numpy(),
+            path=Texts.of(found["path"].fill_null(rare_path)),
+        )
 
+    known, post = model.vocabulary.withColumn("to", F.pmod("token", F.lit(num_buckets))), Post.among(num_buckets)
+    return post.from_buckets(post.from_blocks(blocks, ask, _QUESTIONS), look_up, _ANSWERS, known)
 
-def _word_numbers(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each token's place among the frequent ones. The number after the last stands for all others."""
-    return pc.index_in(hashes, value_set=pa.array(frequent)).fill_null(len(frequent)).to_numpy()
 
+def _read_words(block: pa.Table, mail: pa.Table) -> tuple[_Tokens, np.ndarray, WordClasses]:
+    """A block's tokens, and the counts and classes of the distinct ones."""
+    tokens, answers = _Tokens.of(block), _ANSWERS.unpack(mail)
+    order = np.argsort(answers.place)
+    classes = WordClasses.of_paths(answers.path.take(order), answers.top[order], tokens.hashes)
+    return tokens, answers.count[order], classes
 
-def _learn(
-    learner: int, block: pa.Table, frequent: np.ndarray, classes: dict, weights: np.ndarray, evidence: np.ndarray
-) -> pa.Table:
-    tokens, softmax, gained = _Tokens.of(block), Softmax(WordClasses(**classes), weights.copy()), evidence.copy()
-    softmax.learn(_word_numbers(tokens.hashes, frequent)[tokens.ids], tokens.offsets, gained)
+
+def _learn(learner: int, block: pa.Table, mail: pa.Table, weights: np.ndarray, evidence: np.ndarray) -> pa.Table:
+    tokens, _, classes = _read_words(block, mail)
+    softmax, gained = Softmax(classes, weights.copy()), evidence.copy()
+    softmax.learn(tokens.ids, tokens.offsets, gained)
     cuts = range(_SHARD_ROWS, len(weights), _SHARD_ROWS)
     shards = zip(np.split(softmax.weights - weights, cuts), np.split(gained - evidence, cuts))
     return pa.concat_tables(_update(shard, learner, *parts) for shard, parts in enumerate(shards))
@@ -263,9 +286,3 @@ def _average(updates: DataFrame, num_learners: int) -> DataFrame:
 def _update(shard: int, learner: int, change: np.ndarray, gained: np.ndarray) -> pa.Table:
     change, gained = change.astype(np.float16).tobytes(), gained.astype(np.float32).tobytes()
     return pa.table({"shard": [shard], "learner": [learner], "change": [change], "evidence": [gained]})
-
-
-def _look_up(parcels: pa.Table, known: pa.Table) -> Records:
-    asked = _QUESTIONS.unpack(parcels)
-    places = pc.index_in(asked.token.view(np.int64), value_set=known["token"].combine_chunks())
-    return Records(to=asked.sender, count=known["count"].take(places).fill_null(0).to_numpy())

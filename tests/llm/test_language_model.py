@@ -32,12 +32,13 @@ def test_the_next_word_has_a_distribution_whatever_the_weights(num_words):
     assert 10**untrained == pytest.approx(counts / counts.sum(), 1e-5)
 
 
-def test_counts_agree_with_brute_force_and_an_untrained_model_is_the_base(spark):
+def test_counts_agree_with_brute_force_and_an_untrained_model_is_the_base(spark, monkeypatch):
+    monkeypatch.setattr("shelfmargin.llm.language_model._GROUP_WORDS", 50)
     rows = odd_corpus()
-    model = train(table(spark, rows[::2]), max_words=50, table_bits=8, learner_bytes=5000)
+    model = train(table(spark, rows[::2]), table_bits=8, learner_bytes=5000)
     model.weights[:] = 0
     scored = score(table(spark, rows), model, block_bytes=20_000).collect()
-    assert len(model.frequent) <= 50
+    assert model.vocabulary.where("(count >= 3) != (path is not null)").isEmpty()
     assert bag(rounded(scored)) == bag(rounded(brute_force.unigram_scores(rows[::2], rows)))
     assert [row.score for row in scored] == pytest.approx([row.base_score for row in scored], 1e-5)
 
@@ -59,6 +60,19 @@ def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spar
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_every_word_seen_three_times_has_a_path_of_its_own_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{number}" for number in range(first, 270_000, 90)) for first in range(90)]
+    model = train(table(spark, list(enumerate(texts * 3))))
+    assert model.vocabulary.select("path").dropna().distinct().count() == 270_000 + 1
+
+
+def test_rare_words_are_told_apart_as_context(spark):
+    rows = [(number, f"rare{number // 2} {'left' if number % 4 < 2 else 'right'}") for number in range(200)]
+    asked = table(spark, list(enumerate(["rare0 left", "rare1 left", "rare1 right", "rare0 right"])))
+    scores = [row.score for row in score(asked, train(table(spark, rows))).sort("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.01 and scores[2] > scores[3] + 0.01
+
+
 def test_empty_tables(spark):
     model = train(table(spark, []), table_bits=4)
     assert score(table(spark, []), model).isEmpty()
