@@ -10,7 +10,7 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -91,6 +91,12 @@ class WordClasses:
         firsts, offsets = ragged.first_appearances(parents), paths.offsets // _STEP.itemsize
         return cls(parents * FANOUT + branches, offsets, steps["shares"][firsts], tops, hashes, numbers[firsts])
 
+    def choices_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The choices that lead to these words, one word after another, and how many each has."""
+        starts = self.offsets[words]
+        depths = self.offsets[words + 1] - starts
+        return self.choices.take(ragged.ranges(starts, depths)), depths
+
     def paths(self, first_class: int = 0, above: bytes = b"") -> list[bytes]:
         """Each word's way down as bytes that need no other word's, continuing the path ``above`` these classes."""
         steps = np.empty(len(self.choices), _STEP)
@@ -113,29 +119,30 @@ class _Batch:
 
 @dataclass(frozen=True)
 class Softmax:
-    """The ``weights`` have one table of rows for each feature. While they are 0, words are as likely as frequent."""
+    """The ``weights`` that some texts touch. While they are 0, words are as likely as frequent.
+
+    ``rows`` tells, in the order of ``feature_rows``, which of them each feature has for each choice in the texts.
+    """
 
     classes: WordClasses
     weights: np.ndarray
+    rows: np.ndarray
 
-    def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, words: np.ndarray) -> np.ndarray:
         """The log10 probability of every word, given those before it in its text."""
-        factors = np.exp(self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)).reshape(NUM_FEATURES, -1, FANOUT)
         scores = np.zeros(len(words))
-        for batch in self._batches(words, offsets, _SCORED_AT_ONCE):
-            odds = self.classes.shares.take(batch.parents, axis=0)
-            for table, rows in zip(factors, batch.rows):
-                odds *= table.take(rows, axis=0)
+        for batch in self._batches(words, _SCORED_AT_ONCE):
+            weights = self.weights.take(batch.rows, axis=0).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+            odds = self.classes.shares.take(batch.parents, axis=0) * np.exp(weights.sum(axis=0))
             chances = odds.take(batch.taken) / (odds @ _ONES)
             scores[batch.words] = np.add.reduceat(np.log10(chances), ragged.offsets_of(batch.depths)[:-1])
         return scores
 
-    def learn(self, words: np.ndarray, offsets: np.ndarray, evidence: np.ndarray) -> None:
+    def learn(self, words: np.ndarray, evidence: np.ndarray) -> None:
         """One pass of minibatch gradient descent, which changes the weights and each row's ``evidence`` in place."""
-        weights, evidence = self.weights.reshape(NUM_FEATURES, -1, FANOUT), evidence.reshape(NUM_FEATURES, -1)
-        last_use = np.zeros(weights.shape[1], np.int32)
-        for batch in self._batches(words, offsets, BATCH_TOKENS):
-            current = [table.take(rows, axis=0) for table, rows in zip(weights, batch.rows)]
+        last_use = np.zeros(len(self.weights), np.int32)
+        for batch in self._batches(words, BATCH_TOKENS):
+            current = self.weights.take(batch.rows, axis=0)
             gradient = reduce(np.add, current)
             np.exp(gradient.clip(-2 * _MAX_WEIGHT, 2 * _MAX_WEIGHT, out=gradient), out=gradient)
             gradient *= self.classes.shares.take(batch.parents, axis=0)
@@ -143,32 +150,39 @@ class Softmax:
             gradient.ravel()[batch.taken] -= 1
 
             squares, places = np.einsum("ij,ij->i", gradient, gradient), np.arange(len(gradient), dtype=np.int32)
-            for table, seen, rows, updated in zip(weights, evidence, batch.rows, current):
-                np.add.at(seen, rows, squares)
-                steps = gradient * (-GAIN / (INERTIA + seen.take(rows)))[:, None]
+            for rows, updated in zip(batch.rows, current):
+                np.add.at(evidence, rows, squares)
+                steps = gradient * (-GAIN / (INERTIA + evidence.take(rows)))[:, None]
                 updated += steps
                 # Whole rows are written back, and of a repeated one the last stays. So it takes the others' steps too.
                 last_use.put(rows, places)
                 last = last_use.take(rows)
                 earlier = np.flatnonzero(last != places)
                 _add_rows(updated, last[earlier].astype(np.intp), steps.take(earlier, axis=0))
-                table.view(_ROW).ravel().put(rows, updated.view(_ROW))
+                self.weights.view(_ROW).ravel().put(rows, updated.view(_ROW))
 
-    def _batches(self, words: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[_Batch]:
-        """A row is the hash of the context plus the number of the class, so one context's rows lie close together."""
-        classes, last_row = self.classes, np.uint32(len(self.weights) // NUM_FEATURES - 1)
-        of_classes = _contexts(classes.tops[words], offsets, CLASS_FEATURES)
-        contexts = np.stack([*_contexts(classes.hashes[words], offsets, WORD_FEATURES), *of_classes])
+    def _batches(self, words: np.ndarray, size: int) -> Iterator[_Batch]:
+        done = 0
         # A vocabulary of one word leaves nothing to choose.
-        for first in range(0, len(words) if len(classes.choices) else 0, size):
+        for first in range(0, len(words) if len(self.classes.choices) else 0, size):
             part = slice(first, first + size)
-            starts = classes.offsets[words[part]]
-            depths = classes.offsets[words[part] + 1] - starts
-            made = classes.choices.take(ragged.ranges(starts, depths))
+            made, depths = self.classes.choices_of(words[part])
             parents = made // FANOUT
-            rows = contexts[:, part].repeat(depths, axis=1) + classes.numbers.take(parents).astype(np.uint32)
             taken = np.arange(0, FANOUT * len(made), FANOUT) + (made - FANOUT * parents)
-            yield _Batch(part, depths, parents, taken, (rows & last_row).astype(np.intp))
+            yield _Batch(part, depths, parents, taken, self.rows[:, done : done + len(made)].astype(np.intp))
+            done += len(made)
+
+
+def feature_rows(classes: WordClasses, words: np.ndarray, offsets: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
+    """For each feature, which of its ``2**table_bits`` rows each choice has. The features' rows are numbered in turn.
+
+    A row is the hash of the context plus the number of the class, so one context's rows lie close together.
+    """
+    made, depths = classes.choices_of(words)
+    numbers = classes.numbers.take(made // FANOUT)
+    of_words = _contexts(classes.hashes[words], offsets, WORD_FEATURES)
+    for feature, contexts in enumerate(chain(of_words, _contexts(classes.tops[words], offsets, CLASS_FEATURES))):
+        yield ((contexts.repeat(depths) + numbers) & ((1 << table_bits) - 1)) * NUM_FEATURES + feature
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
@@ -178,7 +192,7 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None
 
 
 def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
-    """For each feature, a 32-bit hash of what it sees at every position. Nothing is seen before the start of a text."""
+    """For each feature, a 64-bit hash of what it sees at every position. Nothing is seen before the start of a text."""
     for distances in features:
         hashes = np.zeros(len(symbols), np.uint64)
         for distance in distances:
@@ -187,4 +201,4 @@ def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple[tuple[in
             seen[ragged.ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))] = 0
             hashes += seen
             hashes *= ragged.ODD
-        yield ragged.scramble(hashes).astype(np.uint32)
+        yield ragged.scramble(hashes).view(np.int64)

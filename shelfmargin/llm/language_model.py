@@ -6,10 +6,10 @@ path of classes there. The others, unseen ones included, are predicted as one cl
 their counts plus one. As context, every token stands for itself.
 """
 
-import io
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses
+from shelfmargin.llm.class_softmax import Softmax, WordClasses, feature_rows
 from shelfmargin.llm.corpus import BLOCK_BYTES, Blocks, Workspace, documents, store
 from shelfmargin.llm.parcels import Parcels, Post, Records, bucket_of
 from shelfmargin.llm.texts import Texts, bounded_batches
+from shelfmargin.llm.weight_table import Excerpt, WeightTable
 from shelfmargin.sources.scratch import new_folder
 
 MIN_COUNT = 3
-TABLE_BITS = 16
+MIN_TABLE_BITS = 16
 ROUNDS = 3
 LEARNER_BYTES = 8 << 20
 
@@ -36,9 +37,6 @@ _END = np.uint64(0)
 _RARE = 1 << 32
 # About so many words are arranged in classes, or looked up, at a time.
 _GROUP_WORDS = 1 << 17
-_SHARD_ROWS = 1 << 15
-_MERGED_AT_ONCE = 64
-_UPDATES = "shard long, learner long, change binary, evidence binary"
 _COUNTS = Parcels(token=np.uint64, hint=np.int32, count=np.uint32)
 _QUESTIONS = Parcels(token=np.uint64, place=np.uint32)
 _ANSWERS = Parcels(place=np.uint32, count=np.int64, top=np.int64, path=Texts)
@@ -46,20 +44,20 @@ _ANSWERS = Parcels(place=np.uint32, count=np.int64, top=np.int64, path=Texts)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` lies in the shared folder: every ``token``, its ``count``, ``top`` class and ``path``, if any."""
+    """Both tables lie in the shared folder. ``vocabulary`` has each ``token``, its ``count``, ``top`` and ``path``."""
 
     vocabulary: DataFrame
     num_tokens: int
     num_distinct: int
     rare_mass: int
     rare_path: bytes
-    weights: np.ndarray
+    weights: WeightTable
 
 
 def train(
     docs: DataFrame,
     class_hint: str | None = None,
-    table_bits: int = TABLE_BITS,
+    table_bits: int | None = None,
     rounds: int = ROUNDS,
     learner_bytes: int = LEARNER_BYTES,
 ) -> LanguageModel:
@@ -68,13 +66,12 @@ def train(
     In each of the ``rounds``, a share of the corpus is cut into blocks of ``learner_bytes``. Each block improves its
     own copy of the weights, and the changes of a row are averaged by the evidence behind them. See McDonald, Hall and
     Mann, "Distributed training strategies for the structured perceptron", 2010. Each feature has ``2**table_bits``
-    rows.
+    rows, by default at least one for every token of the documents.
 
     ``class_hint`` may name a column such as the language. Words that are commonest under the same value, null being
     one, form a top class. Null and odd rows are treated as in ``score``. Without rows, every text has probability 1.
     """
     rows = documents(docs, hint=class_hint) if class_hint else documents(docs).withColumn("hint", F.lit(None))
-    context = docs.sparkSession.sparkContext
     with Workspace(docs.sparkSession) as workspace:
         blocks = Blocks.of(rows.drop("hint"), learner_bytes)
         counted = workspace.keep(_count_tokens(rows, blocks.count))
@@ -83,21 +80,15 @@ def train(
         num_tokens, rare_mass = num_tokens or 0, (rare_seen or 0) + 1
         vocabulary, rare_path = _arrange_classes(counted, rare_mass)
 
-        weights = np.zeros((NUM_FEATURES << table_bits, FANOUT), np.float32)
-        evidence = np.zeros(len(weights), np.float32)
+        if table_bits is None:
+            table_bits = max(MIN_TABLE_BITS, (num_tokens - 1).bit_length())
+        weights = WeightTable.zeros(docs.sparkSession, table_bits)
         model = LanguageModel(vocabulary, num_tokens, num_distinct, rare_mass, rare_path, weights)
         for first, stop in itertools.pairwise(sorted({blocks.count * done // rounds for done in range(rounds + 1)})):
-            current, learners = context.broadcast((weights, evidence)), blocks.only(range(first, stop))
-            updates = learners.map_with(
-                _fetch_words(learners, model),
-                lambda number, block, mail: _learn(number - first, block, mail, *current.value),
-                _UPDATES,
-            )
-            for shard, _, change, gained in _average(updates, stop - first).collect():
-                part = slice(shard * _SHARD_ROWS, (shard + 1) * _SHARD_ROWS)
-                weights[part] += np.frombuffer(change, np.float16).reshape(-1, FANOUT)
-                evidence[part] += np.frombuffer(gained, np.float32) / (stop - first)
-            current.destroy()
+            learners, learn = blocks.only(range(first, stop)), partial(_learn, table_bits)
+            folder = workspace.new_folder() if stop < blocks.count else new_folder(docs.sparkSession, "weights")
+            weights = weights.mix(learners, learn, _fetch(learners, model), stop - first, folder)
+            model = replace(model, weights=weights)
     return model
 
 
@@ -112,12 +103,13 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     """
     blocks = Blocks.of(documents(docs), block_bytes)
     total_mass, rare_mass = model.num_tokens + model.num_distinct + 1, model.rare_mass
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    table_bits = model.weights.bits
 
     def judge(number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
         tokens, counts, classes = _read_words(block, mail)
         within_class = np.where(counts < MIN_COUNT, np.log10((counts + 1) / rare_mass), 0)
-        scores = Softmax(classes, weights.value).log_probabilities(tokens.ids, tokens.offsets)
+        excerpt = Excerpt.of(feature_rows(classes, tokens.ids, tokens.offsets, table_bits), mail)
+        scores = Softmax(classes, excerpt.weights(), excerpt.places).log_probabilities(tokens.ids)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -128,23 +120,23 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
             }
         )
 
-    mail = _fetch_words(blocks, model)
+    mail = _fetch(blocks, model)
     return blocks.map_with(mail, judge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def save(model: LanguageModel, location: str) -> None:
     """Write the model to a new folder, so that later jobs can score other corpora with it."""
-    arrays = {name: value for name, value in vars(model).items() if name != "vocabulary"}
-    np.savez(archive := io.BytesIO(), **arrays | {"rare_path": np.frombuffer(model.rare_path, np.uint8)})
+    facts = {name: [value] for name, value in vars(model).items() if name not in ("vocabulary", "weights")}
+    spark = model.vocabulary.sparkSession
     store(model.vocabulary, f"{location}/vocabulary")
-    store(model.vocabulary.sparkSession.createDataFrame(pa.table({"npz": [archive.getvalue()]})), f"{location}/arrays")
+    store(model.weights.shards, f"{location}/weights")
+    store(spark.createDataFrame(pa.table(facts | {"table_bits": [model.weights.bits]})), f"{location}/facts")
 
 
 def load(spark: SparkSession, location: str) -> LanguageModel:
-    arrays = dict(np.load(io.BytesIO(spark.read.parquet(f"{location}/arrays").first()["npz"])))
-    sizes = (int(arrays[name]) for name in ("num_tokens", "num_distinct", "rare_mass"))
-    vocabulary = spark.read.parquet(f"{location}/vocabulary")
-    return LanguageModel(vocabulary, *sizes, arrays["rare_path"].tobytes(), arrays["weights"])
+    facts = spark.read.parquet(f"{location}/facts").first().asDict()
+    weights = WeightTable(spark.read.parquet(f"{location}/weights"), facts.pop("table_bits"))
+    return LanguageModel(spark.read.parquet(f"{location}/vocabulary"), weights=weights, **facts)
 
 
 @dataclass(frozen=True)
@@ -256,33 +248,20 @@ def _read_words(block: pa.Table, mail: pa.Table) -> tuple[_Tokens, np.ndarray, W
     return tokens, answers.count[order], classes
 
 
-def _learn(learner: int, block: pa.Table, mail: pa.Table, weights: np.ndarray, evidence: np.ndarray) -> pa.Table:
+def _fetch(blocks: Blocks, model: LanguageModel) -> DataFrame:
+    """The mail with all that each block needs of the model: its words, and then the weights on their paths."""
+    table_bits = model.weights.bits
+
+    def touched(block: pa.Table, mail: pa.Table) -> Iterator[np.ndarray]:
+        tokens, _, classes = _read_words(block, mail)
+        return feature_rows(classes, tokens.ids, tokens.offsets, table_bits)
+
+    return model.weights.fetch(blocks, touched, _fetch_words(blocks, model))
+
+
+def _learn(table_bits: int, block: pa.Table, mail: pa.Table) -> Records:
     tokens, _, classes = _read_words(block, mail)
-    softmax, gained = Softmax(classes, weights.copy()), evidence.copy()
-    softmax.learn(tokens.ids, tokens.offsets, gained)
-    cuts = range(_SHARD_ROWS, len(weights), _SHARD_ROWS)
-    shards = zip(np.split(softmax.weights - weights, cuts), np.split(gained - evidence, cuts))
-    return pa.concat_tables(_update(shard, learner, *parts) for shard, parts in enumerate(shards))
-
-
-def _average(updates: DataFrame, num_learners: int) -> DataFrame:
-    """Merge the learners' updates of each shard of rows in a tree, so that no task takes more than a few of them."""
-
-    def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        total, weighted = 0, 0
-        for update in group.sort_by("evidence").to_pylist():
-            gained = np.frombuffer(update["evidence"], np.float32)[:, None]
-            weighted += gained * np.frombuffer(update["change"], np.float16).reshape(-1, FANOUT)
-            total = total + gained
-        return _update(key[0].as_py(), key[1].as_py(), weighted / np.maximum(total, 1e-12), total)
-
-    while num_learners > 1:
-        regrouped = updates.withColumn("learner", F.expr(f"learner div {_MERGED_AT_ONCE}"))
-        updates = regrouped.groupBy("shard", "learner").applyInArrow(merge, _UPDATES)
-        num_learners = -(-num_learners // _MERGED_AT_ONCE)
-    return updates
-
-
-def _update(shard: int, learner: int, change: np.ndarray, gained: np.ndarray) -> pa.Table:
-    change, gained = change.astype(np.float16).tobytes(), gained.astype(np.float32).tobytes()
-    return pa.table({"shard": [shard], "learner": [learner], "change": [change], "evidence": [gained]})
+    excerpt = Excerpt.of(feature_rows(classes, tokens.ids, tokens.offsets, table_bits), mail)
+    weights, evidence = excerpt.weights(), excerpt.values.evidence.copy()
+    Softmax(classes, weights, excerpt.places).learn(tokens.ids, evidence)
+    return excerpt.changes(weights, evidence)

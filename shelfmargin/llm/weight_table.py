@@ -1,0 +1,130 @@
+"""A model's weights as a sharded table on the cluster, of which each block of text gets just the rows it touches.
+
+Only rows that training has touched are stored. All others are 0.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfmargin.llm import ragged
+from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES
+from shelfmargin.llm.corpus import Blocks, store
+from shelfmargin.llm.parcels import Parcels, Post, Records
+from shelfmargin.llm.texts import Texts
+
+SHARD_ROWS = 1 << 20
+
+# So many rows of weights share a record of the table, which keeps Spark's batches of records small.
+_RECORD_ROWS = 256
+_HALF_ROW = np.dtype((np.void, 2 * FANOUT))
+_SCHEMA = "to long, slot binary, weights binary, evidence binary"
+_WANTED = Parcels(slot=np.uint32)
+_VALUES = Parcels(weights=_HALF_ROW, evidence=np.float32)
+_CHANGES = Parcels(slot=np.uint32, change=_HALF_ROW, gained=np.float32)
+
+
+@dataclass(frozen=True)
+class WeightTable:
+    """Each feature has ``2**bits`` rows. A stored row belongs ``to`` a shard, and has a ``slot`` in it."""
+
+    shards: DataFrame
+    bits: int
+
+    @classmethod
+    def zeros(cls, spark: SparkSession, bits: int) -> Self:
+        return cls(spark.createDataFrame([], _SCHEMA).limit(0), bits)
+
+    def fetch(self, blocks: Blocks, touched: Callable[..., Iterator[np.ndarray]], mail: DataFrame) -> DataFrame:
+        """Add to each block's mail the rows that ``touched(block, parcels)`` names, for ``Excerpt.of``."""
+
+        def ask(block: pa.Table, parcels: pa.Table) -> Records:
+            distinct = (rows[ragged.run_offsets(rows)[:-1]] for rows in map(np.sort, touched(block, parcels)))
+            return Records(**_addresses(distinct))
+
+        post = self._post(blocks)
+        values = post.from_buckets(post.from_blocks(blocks, ask, _WANTED, mail), _look_up, _VALUES, self.shards)
+        return mail.unionByName(values, allowMissingColumns=True)
+
+    def mix(
+        self, blocks: Blocks, learn: Callable[..., Records], mail: DataFrame, num_learners: int, location: str
+    ) -> Self:
+        """Store the table after the ``Excerpt.changes`` that each block learns, averaged by their evidence."""
+
+        def merge(shard: int, parcels: pa.Table, stored: pa.Table) -> pa.Table:
+            sent, (weights, evidence) = _CHANGES.unpack(parcels), _read_shard(stored)
+            total = np.bincount(sent.slot, sent.gained, SHARD_ROWS)
+            shares = (sent.gained / np.maximum(total[sent.slot], 1e-12)).astype(np.float32)
+            for column, change in zip(_matrix(weights).T, _matrix(sent.change).T):
+                column += np.bincount(sent.slot, shares * change, SHARD_ROWS)
+            evidence += total / num_learners
+            return _shard_records(shard, weights, evidence)
+
+        post = self._post(blocks)
+        merged = post.deliver(post.from_blocks(blocks, learn, _CHANGES, mail), merge, _SCHEMA, self.shards)
+        return WeightTable(store(merged, location), self.bits)
+
+    def _post(self, blocks: Blocks) -> Post:
+        return Post.among(max(blocks.count, (NUM_FEATURES << self.bits) // SHARD_ROWS))
+
+
+@dataclass(frozen=True)
+class Excerpt:
+    """The distinct rows that a block touches, and the ``places`` among them of each feature's touches."""
+
+    addresses: dict[str, np.ndarray]
+    values: Records
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, touched: Iterable[np.ndarray], mail: pa.Table) -> Self:
+        distinct, places = [], []
+        for rows in touched:
+            rows, inverse = np.unique(rows, return_inverse=True)
+            places.append(inverse.astype(np.int32) + sum(map(len, distinct)))
+            distinct.append(rows)
+        addresses = _addresses(distinct)
+        return cls(addresses, _VALUES.answers(mail, addresses["to"]), np.stack(places))
+
+    def weights(self) -> np.ndarray:
+        """A copy to work with."""
+        return _matrix(self.values.weights).astype(np.float32)
+
+    def changes(self, weights: np.ndarray, evidence: np.ndarray) -> Records:
+        change = np.empty_like(self.values.weights)
+        np.subtract(weights, _matrix(self.values.weights), out=_matrix(change))
+        return Records(**self.addresses, change=change, gained=evidence - self.values.evidence)
+
+
+def _addresses(rows: Iterable[np.ndarray]) -> dict[str, np.ndarray]:
+    shards, slots = np.hstack([np.array(np.divmod(part, SHARD_ROWS), np.uint32) for part in rows])
+    return {"to": shards, "slot": slots}
+
+
+def _matrix(rows: np.ndarray) -> np.ndarray:
+    return rows.view(np.float16).reshape(-1, FANOUT)
+
+
+def _read_shard(stored: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    weights, evidence = np.zeros(SHARD_ROWS, _HALF_ROW), np.zeros(SHARD_ROWS, np.float32)
+    slots = Texts.of(stored["slot"]).data.view(np.uint32)
+    weights[slots] = Texts.of(stored["weights"]).data.view(_HALF_ROW)
+    evidence[slots] = Texts.of(stored["evidence"]).data.view(np.float32)
+    return weights, evidence
+
+
+def _shard_records(shard: int, weights: np.ndarray, evidence: np.ndarray) -> pa.Table:
+    slots = np.flatnonzero(evidence).astype(np.uint32)
+    bounds = np.append(np.arange(0, len(slots), _RECORD_ROWS), len(slots))
+    columns = {"slot": slots, "weights": weights[slots], "evidence": evidence[slots]}
+    cells = {name: Texts(array.view(np.uint8), bounds * array.itemsize).to_arrow() for name, array in columns.items()}
+    return pa.table({"to": np.full(len(bounds) - 1, shard)} | cells)
+
+
+def _look_up(parcels: pa.Table, stored: pa.Table) -> Records:
+    asked, (weights, evidence) = _WANTED.unpack(parcels), _read_shard(stored)
+    return Records(to=asked.sender, weights=weights[asked.slot], evidence=evidence[asked.slot])

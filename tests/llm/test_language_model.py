@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses
+from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses, feature_rows
 from shelfmargin.llm.language_model import load, save, score, train
+from shelfmargin.llm.weight_table import WeightTable
 from tests.llm import brute_force
 from tests.llm.corpora import bag, odd_corpus, table
 
@@ -27,8 +29,9 @@ def test_the_next_word_has_a_distribution_whatever_the_weights(num_words):
     classes = WordClasses.build(counts, words % 11)
     texts, offsets = np.column_stack((0 * words, 0 * words, words)).ravel(), 3 * np.arange(num_words + 1)
     weights = draw.normal(size=(NUM_FEATURES << 6, FANOUT)).astype(np.float32)
-    assert (10 ** Softmax(classes, weights).log_probabilities(texts, offsets)[2::3]).sum() == pytest.approx(1, 1e-5)
-    untrained = Softmax(classes, 0 * weights).log_probabilities(texts, offsets)[2::3]
+    rows = np.stack(list(feature_rows(classes, texts, offsets, 6)))
+    assert (10 ** Softmax(classes, weights, rows).log_probabilities(texts)[2::3]).sum() == pytest.approx(1, 1e-5)
+    untrained = Softmax(classes, 0 * weights, rows).log_probabilities(texts)[2::3]
     assert 10**untrained == pytest.approx(counts / counts.sum(), 1e-5)
 
 
@@ -36,7 +39,7 @@ def test_counts_agree_with_brute_force_and_an_untrained_model_is_the_base(spark,
     monkeypatch.setattr("shelfmargin.llm.language_model._GROUP_WORDS", 50)
     rows = odd_corpus()
     model = train(table(spark, rows[::2]), table_bits=8, learner_bytes=5000)
-    model.weights[:] = 0
+    model = replace(model, weights=WeightTable.zeros(spark, 8))
     scored = score(table(spark, rows), model, block_bytes=20_000).collect()
     assert model.vocabulary.where("(count >= 3) != (path is not null)").isEmpty()
     assert bag(rounded(scored)) == bag(rounded(brute_force.unigram_scores(rows[::2], rows)))
@@ -44,7 +47,7 @@ def test_counts_agree_with_brute_force_and_an_untrained_model_is_the_base(spark,
 
 
 def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr("shelfmargin.llm.language_model._MERGED_AT_ONCE", 2)
+    monkeypatch.setattr("shelfmargin.llm.weight_table.SHARD_ROWS", 512)
     rows = [(number, patterned(number), number % 2 or None) for number in range(2500)]
     docs = table(spark, rows, "doc_id long, text string, lang int")
     save(train(docs, class_hint="lang", table_bits=12, learner_bytes=300_000), str(tmp_path))
@@ -57,7 +60,7 @@ def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spar
     assert scrambled.score < scrambled.base_score and held_out.base_score < 2 * best_possible
 
     again = train(docs.repartition(5), class_hint="lang", table_bits=12, learner_bytes=300_000)
-    assert np.array_equal(again.weights, model.weights)
+    assert sorted(again.weights.shards.collect()) == sorted(model.weights.shards.collect())
 
 
 def test_every_word_seen_three_times_has_a_path_of_its_own_in_a_large_vocabulary(spark):
@@ -66,6 +69,14 @@ def test_every_word_seen_three_times_has_a_path_of_its_own_in_a_large_vocabulary
     assert model.vocabulary.select("path").dropna().distinct().count() == 270_000 + 1
 
 
+def test_the_weights_grow_with_the_corpus(spark):
+    words = np.random.default_rng(0).integers(3000, size=(150, 1000))
+    model = train(table(spark, [(number, " ".join(map(str, text))) for number, text in enumerate(words)]))
+    assert model.num_tokens <= 1 << model.weights.bits < 2 * model.num_tokens
+    (num_rows,) = model.weights.shards.selectExpr("sum(length(slot)) / 4").first()
+    assert num_rows > NUM_FEATURES << 17
+
+
 def test_rare_words_are_told_apart_as_context(spark):
     rows = [(number, f"rare{number // 2} {'left' if number % 4 < 2 else 'right'}") for number in range(200)]
     asked = table(spark, list(enumerate(["rare0 left", "rare1 left", "rare1 right", "rare0 right"])))
