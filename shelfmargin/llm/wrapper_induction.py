@@ -5,7 +5,7 @@ is its template, and every other is aligned with it, so that corresponding nodes
 put in a slot then decides: text that stands beside different articles is template, and varying text is content.
 
 Adverts and comments vary too, and a host may have a single page. So what the markup itself declares to be furniture,
-and slots full of links, are left out as well, and of the rest only the part of the tree where the text gathers is kept.
+and slots full of links, are left out as well, and so is what has the shape of comments or notices beside the article.
 """
 
 import json
@@ -30,6 +30,7 @@ CONSTANT_SHARE, MIN_CONSTANT_PAGES = 0.9, 5
 # The search for the article goes down into a child with these shares of the varying text, with or without a headline.
 HEADED_SHARE, DOMINANT_SHARE = 0.1, 0.6
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK = pa.struct([("node", pa.int32()), ("text", pa.string()), ("linked", pa.int32()), ("is_new", pa.bool_())])
 _PARSED = "tree string, article long, blocks array<struct<node: int, text: string, linked: int, is_new: boolean>>"
 
@@ -201,17 +202,18 @@ def _content_nodes(tree: str, slots: list[dict]) -> list[bool]:
             mass[above] += slots[number]["chars"]
 
     headlines = [number for number in sorted(varying) if nodes[number].tag == "h1"]
-    root = _article_root(nodes, chains, mass, headlines)
-    content = {number for number in varying if root in chains[number]}
-    if nodes[root].tag != "article":
+    roots = _article_roots(nodes, chains, mass, headlines)
+    content = {number for number in varying if not roots.isdisjoint(chains[number])}
+    if all(nodes[root].tag != "article" for root in roots):
         content.update(headlines[:1])
     return [number in content for number in range(len(nodes))]
 
 
-def _article_root(nodes: list[Node], chains: list[list[int]], mass: list[int], headlines: list[int]) -> int:
-    """The heaviest article element or, failing that, the container in which the varying text gathers.
+def _article_roots(nodes: list[Node], chains: list[list[int]], mass: list[int], headlines: list[int]) -> set[int]:
+    """The heaviest article element or, failing that, the container where varying text gathers and what continues it.
 
     Comments can outweigh the article, so a container with the headline and text of its own goes before a heavier one.
+    What stands beside it stays, unless it is a thread of comments after it, or text without prose before the headline.
     """
     root, children = 0, children_of(nodes)
     for tag in ("main", "article"):
@@ -222,6 +224,24 @@ def _article_root(nodes: list[Node], chains: list[list[int]], mass: list[int], h
     def has_paragraphs(number: int, share: float) -> bool:
         return any(nodes[child].tag == "p" and mass[child] > share * mass[number] for child in children[number])
 
+    def is_thread(number: int) -> bool:
+        """Two or more like boxes without headings, with no text around them."""
+        entries = [child for child in children[number] if mass[child]]
+        if sum(mass[entry] for entry in entries) < mass[number] or number in titled:
+            return False
+        if len(entries) == 1:
+            return is_thread(entries[0])
+        return len({nodes[entry] for entry in entries}) == 1 and nodes[entries[0]].tag == "div"
+
+    def continues(sibling: int, chosen: int) -> bool:
+        if nodes[sibling].tag == nodes[chosen].tag == "section":
+            return True
+        return not is_thread(sibling) if sibling > chosen else sibling in with_prose or chosen not in headed
+
+    prose = [number for number, node in enumerate(nodes) if mass[number] and node.tag in PROSE_TAGS]
+    with_prose = {above for number in prose for above in chains[number]}
+    titled = {above for number in prose if nodes[number].tag in _HEADINGS for above in chains[number]}
+    beside = set()
     while nodes[root].tag != "article" and not has_paragraphs(root, HEADED_SHARE):
         containers = [child for child in children[root] if nodes[child].tag not in PROSE_TAGS]
         leading = [child for child in containers if headed.get(child, 0) > HEADED_SHARE * mass[root]]
@@ -231,5 +251,6 @@ def _article_root(nodes: list[Node], chains: list[list[int]], mass: list[int], h
             leading = [child for child in leading if headed[child] > 2 * HEADED_SHARE * mass[root]]
         if not (leading or dominant):
             break
-        root = (leading or dominant)[0]
-    return root
+        siblings, root = children[root], (leading or dominant)[0]
+        beside.update(sibling for sibling in siblings if sibling != root and mass[sibling] and continues(sibling, root))
+    return {root, *beside}

@@ -94,6 +94,19 @@ def test_unmarked_comments_are_left_out_even_if_they_outweigh_the_article(spark,
     assert extracted(spark, pages) == list(map("\n".join, texts))
 
 
+def test_an_article_that_goes_on_in_sibling_containers_is_kept_whole(spark):
+    layouts = [
+        "<main><section><h1>{}</h1><p>{}</section><section><p>{}</section><section><p>{}</section>",
+        "<div class=lead><h1>{}</h1><p>{}</div><div class=body><p>{}</div><table><tr><td>{}</table>",
+        "<div><h1>{}</h1><p>{}</div><div><div><h2>{}</h2></div><div><p>{}</div></div>",
+        "<div><p>{}<p>{}</div><div><p>{}<p>{}</div>",
+    ]
+    blocks = [sentence(number, num_words) for number, num_words in enumerate((3, 30, 80, 90))]
+    thread = f"<div><div><p>{sentence('one', 10)}</div><div><p>{sentence('other', 10)}</div></div>"
+    pages = [(f"host{number}.example", layout.format(*blocks) + thread) for number, layout in enumerate(layouts)]
+    assert extracted(spark, pages) == ["\n".join(blocks)] * len(layouts)
+
+
 def test_odd_rows_and_hosts_full_of_copies_keep_their_text(spark):
     long_text = [sentence(number) for number in range(5000)]
     rows = [(None, None, None), (1, "", ""), (1, "no host", "bare text"), (2, "http://a/", "<p>".join(long_text))]
