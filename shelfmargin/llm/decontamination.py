@@ -20,14 +20,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     """
     with Workspace(docs.sparkSession) as workspace:
         index = build_index(docs, workspace.new_folder())
-        return checkpoint(overlap(index, search(index, benchmark, window, slop)))
+        return checkpoint(overlap(index, search(index, benchmark, window, slop, location=workspace.new_folder())))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """The rows in which ``contamination`` finds no hit, with all their columns."""
     with Workspace(docs.sparkSession) as workspace:
         index = build_index(docs, workspace.new_folder())
-        hit = indexed_documents(index).join(search(index, benchmark, window, slop), ["segment", "place"], "left_semi")
+        matches = search(index, benchmark, window, slop, location=workspace.new_folder())
+        hit = indexed_documents(index).join(matches, ["segment", "place"], "left_semi")
         dropped = checkpoint(hit.select(F.struct("doc_id", "digest").alias("key")))
     return restore(without_rows(documents(docs, carry=True), row_key("text"), dropped), docs)
 

@@ -8,7 +8,6 @@ short list in each segment, and segments are searched independently.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -19,14 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.corpus import documents, pick, row_key, store
+from shelfmargin.llm.corpus import documents, numbered_groups, pick, row_key, store
 from shelfmargin.llm.texts import Texts, Words, bounded_batches, is_alphanumeric
+from shelfmargin.sources.scratch import Scratch, new_folder
 
 WINDOW = 10
 SEGMENT_BYTES = 8 << 20
 QUERY_BLOCK_BYTES = 2 << 20
 _DOCS = "array<struct<doc_id: long, digest: long, n_words: long>>"
 _MATCHES = "segment long, place int, doc_id long, item_id string, start long, end long"
+_PHRASES = (
+    "block int, terms array<string>, windows array<int>, holders array<long>, holder_offsets array<long>, "
+    "item_ids array<string>"
+)
 _FAR = 1 << 30
 
 
@@ -66,7 +70,12 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def search(
-    index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES
+    index: DataFrame,
+    items: DataFrame,
+    window: int = WINDOW,
+    slop: int = 0,
+    block_bytes: int = QUERY_BLOCK_BYTES,
+    location: str | None = None,
 ) -> DataFrame:
     """Find every occurrence of any ``window`` consecutive words of the items' ``text``. A shorter item is one window.
 
@@ -74,7 +83,8 @@ def search(
     such a stretch that holds no shorter one. Returns the maximal spans of words (``start``, ``end``) that an item's
     occurrences cover in a document, with ``item_id`` as text, ``doc_id``, ``segment`` and ``place``.
 
-    The items are broadcast in blocks of about ``block_bytes``, each of which reads the postings of its own terms.
+    The executors cut the items into windows, in blocks of about ``block_bytes``. One block at a time is broadcast,
+    reads the postings of its own terms, and writes its matches below ``location``, by default a new shared folder.
     """
     if window < 1 or slop < 0:
         raise ValueError("A window needs a word, and the slop cannot be negative")
@@ -83,16 +93,30 @@ def search(
     (num_bytes,) = queries.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     num_blocks = math.ceil((num_bytes or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), num_blocks)
-    blocks = (queries.where(block == number).toArrow() for number in range(num_blocks))
-    return reduce(DataFrame.union, (_search_block(index, _Phrases.of(rows, window), slop) for rows in blocks))
-
-
-def _search_block(index: DataFrame, phrases: "_Phrases", slop: int) -> DataFrame:
+    dealt = numbered_groups(queries.withColumn("block", block), "block", num_blocks)
+    cut = dealt.applyInArrow(lambda key, rows: _Phrases.of(rows, window).to_row(key[0]), _PHRASES)
+    spark = index.sparkSession
+    location = location or new_folder(spark, "matches")
+    with Scratch(spark) as scratch:
+        cut.write.partitionBy("block").parquet(folder := scratch.new_folder())
+        stored = spark.read.schema(_PHRASES).parquet(folder)
+        numbers = sorted(number for (number,) in stored.select("block").collect())
+        for number in numbers:
+            phrases = _Phrases.from_row(stored.where(F.col("block") == number).drop("block").toArrow(), window)
+            _search_block(index, phrases, slop, f"{location}/{number}")
+    return spark.read.schema(_MATCHES).parquet(*(f"{location}/{number}" for number in numbers))
+
+
+def _search_block(index: DataFrame, phrases: "_Phrases", slop: int, location: str) -> None:
     spark = index.sparkSession
     terms = spark.createDataFrame(pa.table({"wanted": pa.concat_arrays([phrases.terms, pa.nulls(1, pa.string())])}))
     segments = index.join(F.broadcast(terms), F.col("term").eqNullSafe(F.col("wanted")), "left_semi").groupBy("segment")
     shared = spark.sparkContext.broadcast(vars(phrases))
-    return segments.applyInArrow(lambda rows: _search_segment(rows, _Phrases(**shared.value), slop), _MATCHES)
+    try:
+        matches = segments.applyInArrow(lambda rows: _search_segment(rows, _Phrases(**shared.value), slop), _MATCHES)
+        store(matches, location)
+    finally:
+        shared.destroy()
 
 
 def _terms(column: pa.Array | pa.ChunkedArray) -> Words:
@@ -122,6 +146,16 @@ class _Phrases:
         windows, terms = pairs[offsets[:-1], :-1].astype(np.int32), words.vocabulary.view(pa.string())
         return cls(terms, windows, pairs[:, -1], offsets, items["item_id"].combine_chunks())
 
+    @classmethod
+    def from_row(cls, row: pa.Table, width: int) -> Self:
+        terms, windows, holders, offsets, item_ids = (column[0].values for column in row.columns)
+        return cls(terms, windows.to_numpy().reshape(-1, width), holders.to_numpy(), offsets.to_numpy(), item_ids)
+
+    def to_row(self, block: pa.Scalar) -> pa.Table:
+        flat = vars(self) | {"windows": self.windows.ravel()}
+        cells = {name: ragged.list_array(np.array([0, len(values)]), values) for name, values in flat.items()}
+        return pa.table({"block": pa.repeat(block, 1)} | cells)
+
 
 class _Postings:
     """A segment's lists for the terms of some phrases, as one sorted array of term and position."""

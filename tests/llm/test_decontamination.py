@@ -1,4 +1,5 @@
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from shelfmargin.llm.decontamination import contamination, drop_contaminated, overlap
 from shelfmargin.llm.positional_index import build_index, search
@@ -35,6 +36,17 @@ def test_the_stored_index_has_every_position_and_a_search_returns_spans(spark, t
     assert bag(matches.select("doc_id", "item_id", "start", "end")) == bag([(1, "7", 0, 2), (1, "7", 4, 6)])
 
 
+def test_each_block_of_items_is_released_before_the_next_is_broadcast(spark, tmp_path, monkeypatch):
+    rows, events = [(number, f"item number {number}") for number in range(8)], []
+    index = build_index(table(spark, rows), str(tmp_path / "index"))
+    broadcast, destroy = SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *args: events.append("sent") or broadcast(*args))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *args: events.append("released") or destroy(*args))
+    matches = search(index, table(spark, rows, ITEMS), block_bytes=60)
+    assert events == ["sent", "released"] * 2
+    assert bag(matches.select("doc_id", "item_id")) == bag([(number, str(number)) for number in range(8)])
+
+
 def test_the_filter_drops_only_the_rows_that_are_hit(spark):
     clean = [(1, "a leak? no"), (None, None), (2, "fine"), (2, "fine")]
     docs = table(spark, [*clean, (1, "this is the leak"), (None, "The leak.")])
