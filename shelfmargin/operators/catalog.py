@@ -42,15 +42,15 @@ def upsert_items(items: DataFrame, sightings: DataFrame, keep_newer: bool = Fals
     That makes the result independent of how the responses are split into loads.
     """
     attributes = ["item_seen", "fetched", *ITEM_ATTRIBUTES]
-    moved = incoming("path_seen") >= _stored_since("path_seen") if keep_newer else incoming("path").isNotNull()
+    moved = incoming("path_seen") >= stored_since("path_seen") if keep_newer else incoming("path").isNotNull()
     category = {
         "path": F.when(moved, incoming("path")).otherwise(F.col("path")),
-        "path_seen": F.when(moved, incoming("path_seen")).otherwise(_stored_since("path_seen")),
+        "path_seen": F.when(moved, incoming("path_seen")).otherwise(stored_since("path_seen")),
     }
     if not keep_newer:
         return upsert(items, sightings, "wm_id", attributes, computed=category)
     # A sighting may be too late for the attributes and still be the latest in a category.
-    is_newer = incoming("item_seen") >= _stored_since("item_seen")
+    is_newer = incoming("item_seen") >= stored_since("item_seen")
     newest = {name: F.when(is_newer, incoming(name)).otherwise(F.col(name)) for name in attributes}
     return upsert(items, sightings, "wm_id", computed=newest | category)
 
@@ -129,7 +129,7 @@ def price_changes(found: DataFrame) -> DataFrame:
     )
 
 
-def _stored_since(seen: str) -> Column:
+def stored_since(seen: str) -> Column:
     """When a stored value was seen. A row of unknown origin counts as the first sighting of its fetch time."""
     return F.coalesce(seen, F.struct("fetched", F.lit(None), F.lit(None)).cast(SEEN))
 

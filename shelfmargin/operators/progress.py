@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import floor_to_minutes, moment
-from shelfmargin.operators.crawls import EMPTY_CATEGORY_REST, EMPTY_CODES
 from shelfmargin.operators.quotes import QUOTES
-from shelfmargin.operators.worklists import MATCH_MAX_AGE, PRICE_MAX_AGE
 
 HOUR = timedelta(hours=1)
 # The work list that each kind of response answers.
@@ -19,56 +17,56 @@ _ENTRY = ("work_list", "work_key", "last_done")
 
 
 def open_entries(
-    taxonomy: DataFrame,
-    pages: DataFrame,
-    matches: DataFrame,
-    prices: DataFrame,
-    fees: DataFrame,
-    first_hour: datetime,
-    last_hour: datetime,
+    taxonomy: DataFrame, pages: DataFrame, matches: DataFrame, prices: DataFrame, fees: DataFrame, hour: datetime
 ) -> DataFrame:
-    """The four published lists as one, with when each key was ``last_done`` and the hour it is ``due_since``.
-
-    That is the hour in which its age limit ran out, if that lies between the two given ones, and else the last.
-    """
-    rest = F.when(F.col("success").isin(*EMPTY_CODES), EMPTY_CATEGORY_REST).otherwise(timedelta(0))
+    """The four published lists as one, with when each key was ``last_done``. They hold ``until`` the next hour."""
     lists = [
-        taxonomy.join(pages, "full_id", "left_semi").select(F.lit("categories"), "full_id", "last_searched", rest),
-        matches.select(F.lit("match_to_az"), F.col("wm_id").cast("string"), "last_matched", F.lit(MATCH_MAX_AGE)),
-        prices.select("stage", "asin", "last_done", F.lit(PRICE_MAX_AGE)),
-        fees.select(F.lit("az_fees"), "asin", "az_fees", F.lit(None)),
+        taxonomy.join(pages, "full_id", "left_semi").select(F.lit("categories"), "full_id", "last_searched"),
+        matches.select(F.lit("match_to_az"), F.col("wm_id").cast("string"), "last_matched"),
+        prices.select("stage", "asin", "last_done"),
+        fees.select(F.lit("az_fees"), "asin", "az_fees"),
     ]
-    aged_out = _hour_after(F.try_add("last_done", "max_age"))
-    due_since = F.when(aged_out.between(moment(first_hour), moment(last_hour)), aged_out).otherwise(moment(last_hour))
-    return reduce(DataFrame.union, lists).toDF(*_ENTRY, "max_age").select(*_ENTRY, due_since.alias("due_since"))
+    span = {"since": moment(hour), "until": moment(hour + HOUR)}
+    return reduce(DataFrame.union, lists).toDF(*_ENTRY).withColumns(span)
 
 
-def compare_entries(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Whether each entry ``was_open`` and ``is_open``. A key that was done and is due again makes a new entry."""
-    both = before.withColumn("is_open", F.lit(False)).unionByName(after.withColumn("is_open", F.lit(True)))
-    return both.groupBy(*_ENTRY).agg(
-        F.min("due_since").alias("due_since"), (~F.min("is_open")).alias("was_open"), F.max("is_open").alias("is_open")
-    )
+def entry_changes(before: DataFrame, entries: DataFrame, first_hour: datetime) -> DataFrame:
+    """Each hour ``as_of`` which an entry ``opens`` or closes. Those open ``before`` open an hour before the first.
+
+    A key that was done and is due again makes a new entry.
+    """
+    inherited = before.withColumns({"since": moment(first_hour - HOUR), "until": moment(first_hour)})
+    spans = inherited.unionByName(entries.withColumn("due_since", F.col("since")))
+    ends = F.explode(F.create_map(F.lit(True), "since", F.lit(False), "until")).alias("opens", "as_of")
+    hours = spans.select(*_ENTRY, "due_since", ends).groupBy(*_ENTRY, "as_of")
+    stays = (F.min("opens") != F.max("opens")).alias("stays")
+    changes = hours.agg(F.max("opens").alias("opens"), F.min("due_since").alias("due_since"), stays)
+    return changes.where(~F.col("stays")).drop("stays")
+
+
+def still_open(changes: DataFrame, hour: datetime) -> DataFrame:
+    """The entries that are open at this hour, each with the hour it has been ``due_since``."""
+    last = F.max_by(F.struct("opens", "due_since"), "as_of").alias("last")
+    entries = changes.where(F.col("as_of") <= moment(hour)).groupBy(*_ENTRY).agg(last)
+    return entries.where(F.col("last.opens")).select(*_ENTRY, "last.due_since")
 
 
-def hourly_progress(entries: DataFrame, decoded: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
-    """One row for every full hour ``as_of`` and work list, from ``compare_entries`` and the responses of those hours.
+def hourly_progress(changes: DataFrame, decoded: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
+    """One row for every full hour ``as_of`` and work list, from ``entry_changes`` and the responses of those hours.
 
     ``answered`` counts the keys that the hour's responses were about, and late responses count in the first hour. An
-    entry is ``worked_off`` in the hour of its first answer, or in the last if it left its list without one. What fell
-    due and was done again between two passes was never published, and shows only in ``answered``.
+    entry is ``newly_due`` in the hour in which it enters its list, and ``worked_off`` in that in which it leaves.
     """
     answers = _answers(decoded, first_hour)
-    first_answers = answers.groupBy("work_list", "work_key").agg(F.min("as_of").alias("answered_at"))
-    closed = entries.where(~F.col("is_open")).join(first_answers, ["work_list", "work_key"], "left")
+    logged = changes.where(F.col("as_of").between(moment(first_hour), moment(last_hour)))
     hours = F.explode(F.sequence(moment(first_hour), moment(last_hour), F.lit(HOUR))).alias("as_of")
-    grid = entries.sparkSession.range(1).select(hours).select("as_of", F.explode(F.lit(list(WORK_LISTS.values()))))
+    grid = changes.sparkSession.range(1).select(hours).select("as_of", F.explode(F.lit(list(WORK_LISTS.values()))))
     events = {
         "hour": grid,
         "answered": answers.select("as_of", "work_list"),
-        "inherited": entries.where("was_open").select(moment(first_hour), "work_list"),
-        "worked_off": closed.select(F.coalesce("answered_at", moment(last_hour)), "work_list"),
-        "newly_due": entries.where(~F.col("was_open")).select("due_since", "work_list"),
+        "inherited": changes.where(F.col("as_of") < moment(first_hour)).select(moment(first_hour), "work_list"),
+        "worked_off": logged.where(~F.col("opens")).select("as_of", "work_list"),
+        "newly_due": logged.where("opens").select("as_of", "work_list"),
     }
     named = (rows.toDF("as_of", "work_list").withColumn("event", F.lit(event)) for event, rows in events.items())
     counts = (F.count_if(F.col("event") == event).alias(event) for event in events)
@@ -92,12 +90,12 @@ def _answers(decoded: DataFrame, first_hour: datetime) -> DataFrame:
         .when(F.isnull("error_code"), F.col("requested_keys"))
     )
     answers = decoded.where(F.col("kind").isin(*WORK_LISTS)).select(
-        F.greatest(_hour_after(F.col("fetched")), moment(first_hour)).alias("as_of"),
+        F.greatest(hour_after(F.col("fetched")), moment(first_hour)).alias("as_of"),
         F.col("kind").alias("work_list"),
         F.explode(keys).alias("work_key"),
     )
     return answers.replace(WORK_LISTS, subset="work_list").where(F.isnotnull("work_key")).distinct()
 
 
-def _hour_after(time: Column) -> Column:
+def hour_after(time: Column) -> Column:
     return floor_to_minutes(time, 60) + F.lit(HOUR)

@@ -20,7 +20,7 @@ def sync_taxonomy(taxonomy: DataFrame, decoded: DataFrame, keep_newer: bool = Fa
     """
     place = F.col("seen").dropFields("cat_pos", "subcat_pos")
     sightings = taxonomy_leaves(decoded).withColumns(
-        {"update_uuid": _snapshot_id("seen"), "birthdate": F.col("fetched").cast("date"), "names_seen": place}
+        {"update_uuid": snapshot_id("seen"), "birthdate": F.col("fetched").cast("date"), "names_seen": place}
     )
     only_if = is_news("names_seen") if keep_newer else None
     marks = [*NAMES, "update_uuid", "names_seen"]
@@ -31,7 +31,7 @@ def sync_taxonomy(taxonomy: DataFrame, decoded: DataFrame, keep_newer: bool = Fa
         snapshots = snapshots.union(taxonomy.select("active_seen"))
     newest = snapshots.toDF("seen").select(F.max("seen")).scalar()
     judged = merged.withColumn("active_seen", F.coalesce(newest, "active_seen"))
-    return judged.withColumn("active", F.coalesce(F.col("update_uuid") == _snapshot_id("active_seen"), "active"))
+    return judged.withColumn("active", F.coalesce(F.col("update_uuid") == snapshot_id("active_seen"), "active"))
 
 
 def mirror_taxonomy(mirror: DataFrame, before: DataFrame, after: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -53,5 +53,5 @@ def mirror_taxonomy(mirror: DataFrame, before: DataFrame, after: DataFrame, deco
     return upsert(mirror, first_known, "full_id", ["active"])
 
 
-def _snapshot_id(seen: str) -> Column:
+def snapshot_id(seen: str) -> Column:
     return F.concat(F.lit("snapshot-"), F.col(seen)["response_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
 from shelfmargin.operators import progress
+from shelfmargin.operators.backlog import Backlog
 from shelfmargin.operators.progress import HOUR
 from shelfmargin.operators.usage import BUDGET_WINDOW, search_usage
 from shelfmargin.plans import discovery, listings
@@ -18,6 +19,7 @@ from shelfmargin.sources.tables import empty_table
 from shelfmargin.sources.warehouse import Warehouse
 
 _WAITING = "waiting_responses"
+_MISSED = "missed_entries"
 
 
 def replay_discovery(spark: SparkSession, source: str, target: str) -> Warehouse:
@@ -62,6 +64,10 @@ def run_pass(warehouse: Warehouse, hour: datetime) -> None:
     due = waiting.where(is_due)
     is_idle = due.isEmpty()
 
+    def trace(warehouse: Warehouse) -> None:
+        tables = map(warehouse.read, ("taxonomy", "crawl_attempts", "retail_items", "listings", "listing_stamps"))
+        warehouse.replace(_MISSED, Backlog(due, first_hour, hour, warehouse.keep).open_entries(*tables))
+
     def close(warehouse: Warehouse) -> None:
         _log_progress(warehouse, due, first_hour, hour)
         if not is_idle:
@@ -72,6 +78,8 @@ def run_pass(warehouse: Warehouse, hour: datetime) -> None:
         "listings": lambda tables: discovery.load_marketplace_data(tables, due, keep_newer=True),
     }
     steps = {
+        # Missed hours are traced first, while the tables are still as the last pass left them.
+        **({"backlog": trace} if first_hour < hour else {}),
         **({"appraisal": listings.appraise} if is_idle else loads),
         "work_lists": lambda tables: discovery.write_work_lists(tables, hour, _recent_usage(tables, hour)),
         "progress": close,
@@ -79,6 +87,7 @@ def run_pass(warehouse: Warehouse, hour: datetime) -> None:
     for name, step in steps.items():
         warehouse.run_once(f"hourly/{name}", hour.isoformat(), step)
     warehouse.remove_superseded(_WAITING)
+    warehouse.remove_superseded(_MISSED)
 
 
 def _recent_usage(warehouse: Warehouse, hour: datetime) -> list[DataFrame]:
@@ -91,7 +100,10 @@ def _recent_usage(warehouse: Warehouse, hour: datetime) -> list[DataFrame]:
 
 def _log_progress(warehouse: Warehouse, decoded: DataFrame, first_hour: datetime, last_hour: datetime) -> None:
     lists = map(warehouse.read, ("taxonomy", "due_pages", "due_matches", "due_prices", "due_fees"))
-    now_open = progress.open_entries(*lists, first_hour, last_hour)
-    entries = warehouse.keep(progress.compare_entries(warehouse.read("open_work"), now_open))
-    warehouse.append("discovery_passes", progress.hourly_progress(entries, decoded, first_hour, last_hour))
-    warehouse.replace("open_work", entries.where("is_open").drop("was_open", "is_open"))
+    entries = progress.open_entries(*lists, last_hour)
+    if first_hour < last_hour:
+        entries = entries.unionByName(warehouse.read(_MISSED))
+        warehouse.update(_MISSED, lambda missed: missed.limit(0))
+    changes = warehouse.keep(progress.entry_changes(warehouse.read("open_work"), entries, first_hour))
+    warehouse.append("discovery_passes", progress.hourly_progress(changes, decoded, first_hour, last_hour))
+    warehouse.replace("open_work", progress.still_open(changes, last_hour))

@@ -92,6 +92,25 @@ def test_a_backlog_in_many_files_is_logged_as_hourly_passes_over_one_file_are(si
         assert_same_rows(records(late.warehouse().read(name)), records(feed.warehouse().read(name)))
 
 
+def test_a_backlog_of_searches_matches_and_quotes_is_dated_as_hourly_passes_date_it(site, feed):
+    land(
+        feed,
+        "responses",
+        response(1, "taxonomy", tree(("1_2_3", "Mugs")), 3.6),
+        response(2, "search", page(item(1, "1"), item(2, "2")), 3.5, crawl_id="c", category_id="1_2_3"),
+        match(3, 2.5, product("A")),
+        response(4, "search", page(item(3, "2"), item(4, "4")), 2.5, crawl_id="c", category_id="1_2_3"),
+        response(5, "buy_box", buy_boxes(A=7), 1.5, requested_keys=["A"]),
+        response(6, "offers", samples.offers("A"), 1.5, requested_keys=["A"]),
+    )
+    late = replace(feed, target=f"{site.target}-backlog")
+    continuous_discovery(late, [ago(hours=4), NOW])
+    continuous_discovery(feed, [ago(hours=hours) for hours in (4, 3, 2, 1, 0)])
+    assert (ago(hours=1), "az_fees", 0, 0, 0, 1, 1) in changes(site)
+    for name in ("discovery_passes", "open_work"):
+        assert_same_rows(records(late.warehouse().read(name)), records(feed.warehouse().read(name)))
+
+
 def test_late_snapshots_matches_and_quotes_undo_nothing(site, feed):
     def landed(first_id: int, hours_ago: int, leaf: str, name: str, rank: int) -> list[dict]:
         return [
