@@ -10,195 +10,194 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.texts import Texts
 
 FANOUT = 8
-# Each feature names how far back its words stand: a bigram, a trigram and a skip bigram.
-WORD_FEATURES = ((1,), (1, 2), (2,))
-# The same for top classes, which are few enough to look further.
-CLASS_FEATURES = ((1, 2, 3, 4),)
-NUM_FEATURES = len(WORD_FEATURES) + len(CLASS_FEATURES)
+# A word's class is its group, such as a language, and its band of frequency.
+NUM_GROUPS, NUM_BANDS = 8, 64
+NUM_CLASSES = NUM_GROUPS * NUM_BANDS
 
-BATCH_TOKENS = 2048
+BATCH_CHOICES = 2048
 # A row's step is GAIN / (INERTIA + the squared gradients that it has seen).
 GAIN, INERTIA = 1.5, 40.0
-_SCORED_AT_ONCE = 4096
-_MAX_WEIGHT = 10
-_ROW = np.dtype((np.void, 4 * FANOUT))
-# One step of a path: ``class * FANOUT + branch``, and the shares of all branches of that class.
-_STEP = np.dtype([("choice", np.int64), ("shares", np.float32, FANOUT)])
+MAX_LOG_ODDS = 20
+# The branches of a class of at least so many words count as equally large.
+EVEN_SIZE = 64
+
+_FANOUT_BITS = FANOUT.bit_length() - 1
+_WORD_FEATURES = 3
 _ONES = np.ones(FANOUT, np.float32)
+_ROW = np.dtype((np.void, 4 * FANOUT))
 
 
 @dataclass(frozen=True)
 class WordClasses:
-    """Nested classes of the words 0, 1, 2...
+    """The way to every word, in a few kilobytes however many words there are.
 
-    ``choices`` lists, word after word, the way down as ``class * FANOUT + branch``. ``shares`` holds the relative
-    frequency of each class's branches, and ``tops`` each word's top class. These may be a part of a larger
-    vocabulary, in which the words are known by their ``hashes`` and the classes by their ``numbers``.
+    A word's number is ``member * NUM_CLASSES + class``. Level by level, ``choices`` has each class's way down as
+    ``node * FANOUT + branch``, and -1 below its end. From there the way follows the digits of ``member``, which is
+    below the class's entry in ``sizes``. ``shares`` has the relative frequency of each node's branches, and ends with
+    those of classes of 1 to ``EVEN_SIZE`` members.
     """
 
+    sizes: np.ndarray
     choices: np.ndarray
-    offsets: np.ndarray
     shares: np.ndarray
-    tops: np.ndarray
-    hashes: np.ndarray
-    numbers: np.ndarray
 
     @classmethod
-    def build(cls, counts: np.ndarray, tops: np.ndarray) -> Self:
-        """Within and above the given top classes, Huffman's rule gives frequent words few choices."""
-        masses, members = counts.tolist(), []
+    def build(cls, sizes: np.ndarray, masses: np.ndarray) -> Self:
+        """Within and above the groups, Huffman's rule gives heavy classes few choices."""
+        shares, ways = [], [[] for _ in sizes]
 
-        def gather(entries: list[int]) -> int:
-            heap = sorted((masses[entry], entry) for entry in entries)
+        def gather(subtrees: list[tuple[int, list[int]]]) -> list[tuple[int, list[int]]]:
+            heap = sorted(subtrees)
             while len(heap) > 1:
-                members.append([heapq.heappop(heap)[1] for _ in range((len(heap) - 2) % (FANOUT - 1) + 2)])
-                masses.append(sum(masses[entry] for entry in members[-1]))
-                heapq.heappush(heap, (masses[-1], len(masses) - 1))
-            return heap[0][1]
-
-        order = np.argsort(tops, kind="stable")
-        gather([gather(words.tolist()) for words in np.split(order, ragged.run_offsets(tops[order])[1:-1])])
-
-        # Classes are numbered from the heaviest down, which keeps the rows that most words need close together.
-        ranked = len(counts) + np.argsort(-np.array(masses[len(counts) :]), kind="stable")
-        shares, choice_of = np.zeros((len(members), FANOUT)), np.full(len(masses), -1)
-        for number, entry in enumerate(ranked.tolist()):
-            branches = members[entry - len(counts)]
-            shares[number, : len(branches)] = [masses[branch] / masses[entry] for branch in branches]
-            choice_of[branches] = range(number * FANOUT, number * FANOUT + len(branches))
-        levels = [choice_of[: len(counts)]]
-        while (levels[-1] >= 0).any():
-            levels.append(np.where(levels[-1] >= 0, choice_of[ranked[levels[-1] // FANOUT]], -1))
-        ways = np.column_stack(levels[::-1]).astype(np.int32)
-        offsets, hashes = ragged.offsets_of((ways >= 0).sum(axis=1)), ragged.scramble(np.arange(len(counts)))
-        return cls(ways[ways >= 0], offsets, shares.astype(np.float32), tops, hashes, np.arange(len(members)))
+                branches = [heapq.heappop(heap) for _ in range((len(heap) - 2) % (FANOUT - 1) + 2)]
+                for branch, (_, classes) in enumerate(branches):
+                    for number in classes:
+                        ways[number].insert(0, len(shares) * FANOUT + branch)
+                total = sum(mass for mass, _ in branches)
+                shares.append([mass / total for mass, _ in branches] + [0] * (FANOUT - len(branches)))
+                heapq.heappush(heap, (total, [number for _, classes in branches for number in classes]))
+            return heap
+
+        leaves = [(int(masses[number]), [number]) for number in np.flatnonzero(sizes).tolist()]
+        groups = (gather([leaf for leaf in leaves if leaf[1][0] // NUM_BANDS == group]) for group in range(NUM_GROUPS))
+        gather([top for group in groups for top in group])
+        depth = max(map(len, ways))
+        choices = np.array([way + [-1] * (depth - len(way)) for way in ways], np.intp).T.copy()
+        even = [_branch_sizes(size, np.arange(FANOUT)) / size for size in range(1, EVEN_SIZE + 1)]
+        return cls(sizes, choices, np.array(shares + even, np.float32))
+
+    def levels(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """From the top down: which of the words have a choice there, at which node, with which shares, and its branch."""
+        members, classes = np.divmod(words, NUM_CLASSES)
+        for choices in self.choices:
+            made = choices.take(classes)
+            places = np.flatnonzero(made >= 0)
+            made = made.take(places)
+            yield places, made >> _FANOUT_BITS, made >> _FANOUT_BITS, made & FANOUT - 1
+        places, nodes, sizes = np.arange(len(words)), classes + NUM_CLASSES, self.sizes.take(classes)
+        while len(going_on := np.flatnonzero(sizes > 1)):
+            places, nodes, sizes, members = (column.take(going_on) for column in (places, nodes, sizes, members))
+            branches = members & FANOUT - 1
+            yield places, nodes, np.minimum(sizes, EVEN_SIZE) + (len(self.shares) - EVEN_SIZE - 1), branches
+            nodes, sizes, members = nodes * FANOUT + branches, _branch_sizes(sizes, branches), members >> _FANOUT_BITS
 
-    @classmethod
-    def of_paths(cls, paths: Texts, tops: np.ndarray, hashes: np.ndarray) -> Self:
-        """The classes that lie on the ``paths`` of some words."""
-        steps = paths.data.view(_STEP)
-        numbers, branches = np.divmod(steps["choice"], FANOUT)
-        parents = ragged.dense_ids(numbers)
-        firsts, offsets = ragged.first_appearances(parents), paths.offsets // _STEP.itemsize
-        return cls(parents * FANOUT + branches, offsets, steps["shares"][firsts], tops, hashes, numbers[firsts])
-
-    def choices_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The choices that lead to these words, one word after another, and how many each has."""
-        starts = self.offsets[words]
-        depths = self.offsets[words + 1] - starts
-        return self.choices.take(ragged.ranges(starts, depths)), depths
-
-    def paths(self, first_class: int = 0, above: bytes = b"") -> list[bytes]:
-        """Each word's way down as bytes that need no other word's, continuing the path ``above`` these classes."""
-        steps = np.empty(len(self.choices), _STEP)
-        steps["choice"] = self.choices.astype(np.int64) + first_class * FANOUT
-        steps["shares"] = self.shares[self.choices // FANOUT]
-        data = steps.tobytes()
-        return [above + data[start:end] for start, end in pairwise((self.offsets * _STEP.itemsize).tolist())]
+
+@dataclass(frozen=True)
+class Events:
+    """Each ``word`` to predict, with short hashes of the ``last`` two words and the ``groups`` of the last four."""
+
+    word: np.ndarray
+    last: np.ndarray
+    second_last: np.ndarray
+    groups: np.ndarray
+
+    def take(self, index: np.ndarray) -> Self:
+        return Events(*(column.take(index) for column in vars(self).values()))
+
+    def keys(self) -> np.ndarray:
+        context = self.groups.astype(np.uint64) << 32 | self.second_last.astype(np.uint32) << 16 | self.last
+        return ragged.scramble(self.word) + context
+
+    def features(self) -> np.ndarray:
+        """The hashes of a bigram, a trigram, a skip bigram and, used for the top class only, a 5-gram of groups."""
+        seen = self.last, self.second_last.astype(np.uint32) << 16 | self.last, self.second_last, self.groups
+        return np.stack([_hash(own.astype(np.int64) + (feature << 32)) for feature, own in enumerate(seen, 1)])
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """The choices on the way to some words: the class of each, the index of its branch, and each feature's row."""
+    """Choices of one level: their events, each feature's row, their node's shares and the flat index of the branch."""
 
-    words: slice
-    depths: np.ndarray
-    parents: np.ndarray
-    taken: np.ndarray
+    events: np.ndarray
     rows: np.ndarray
+    shares: np.ndarray
+    taken: np.ndarray
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        odds = reduce(np.add, weights)
+        np.exp(odds.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=odds), out=odds)
+        return np.multiply(odds, self.shares, out=odds)
 
 
 @dataclass(frozen=True)
 class Softmax:
-    """The ``weights`` that some texts touch. While they are 0, words are as likely as frequent.
-
-    ``rows`` tells, in the order of ``feature_rows``, which of them each feature has for each choice in the texts.
-    """
+    """A table of ``weights`` whose rows number a power of two. While they are 0, classes are as likely as frequent."""
 
     classes: WordClasses
     weights: np.ndarray
-    rows: np.ndarray
 
-    def log_probabilities(self, words: np.ndarray) -> np.ndarray:
-        """The log10 probability of every word, given those before it in its text."""
-        scores = np.zeros(len(words))
-        for batch in self._batches(words, _SCORED_AT_ONCE):
-            weights = self.weights.take(batch.rows, axis=0).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
-            odds = self.classes.shares.take(batch.parents, axis=0) * np.exp(weights.sum(axis=0))
-            chances = odds.take(batch.taken) / (odds @ _ONES)
-            scores[batch.words] = np.add.reduceat(np.log10(chances), ragged.offsets_of(batch.depths)[:-1])
-        return scores
-
-    def learn(self, words: np.ndarray, evidence: np.ndarray) -> None:
-        """One pass of minibatch gradient descent, which changes the weights and each row's ``evidence`` in place."""
-        last_use = np.zeros(len(self.weights), np.int32)
-        for batch in self._batches(words, BATCH_TOKENS):
+    def log_probabilities(self, events: Events) -> np.ndarray:
+        """The log10 probability of every word in its context."""
+        kinds = ragged.dense_ids(events.keys())
+        distinct = events.take(ragged.first_appearances(kinds))
+        chances = np.ones(len(distinct.word))
+        for batch in self._batches(distinct):
+            odds = batch.odds(self.weights.take(batch.rows, axis=0))
+            chances[batch.events] *= odds.take(batch.taken) / (odds @ _ONES)
+        return np.log10(chances).take(kinds)
+
+    def learn(self, events: Events) -> np.ndarray:
+        """One pass of minibatch gradient descent, in place. Returns the squared gradients that each row has seen."""
+        shuffled, counts = _shuffled(events)
+        evidence, last_use = np.zeros(len(self.weights), np.float32), np.zeros(len(self.weights), np.int32)
+        for batch in self._batches(shuffled):
             current = self.weights.take(batch.rows, axis=0)
-            gradient = reduce(np.add, current)
-            np.exp(gradient.clip(-2 * _MAX_WEIGHT, 2 * _MAX_WEIGHT, out=gradient), out=gradient)
-            gradient *= self.classes.shares.take(batch.parents, axis=0)
+            gradient, weight = batch.odds(current), counts.take(batch.events)
             gradient /= (gradient @ _ONES)[:, None]
             gradient.ravel()[batch.taken] -= 1
 
-            squares, places = np.einsum("ij,ij->i", gradient, gradient), np.arange(len(gradient), dtype=np.int32)
-            for rows, updated in zip(batch.rows, current):
-                np.add.at(evidence, rows, squares)
-                steps = gradient * (-GAIN / (INERTIA + evidence.take(rows)))[:, None]
-                updated += steps
-                # Whole rows are written back, and of a repeated one the last stays. So it takes the others' steps too.
-                last_use.put(rows, places)
-                last = last_use.take(rows)
-                earlier = np.flatnonzero(last != places)
-                _add_rows(updated, last[earlier].astype(np.intp), steps.take(earlier, axis=0))
-                self.weights.view(_ROW).ravel().put(rows, updated.view(_ROW))
-
-    def _batches(self, words: np.ndarray, size: int) -> Iterator[_Batch]:
-        done = 0
-        # A vocabulary of one word leaves nothing to choose.
-        for first in range(0, len(words) if len(self.classes.choices) else 0, size):
-            part = slice(first, first + size)
-            made, depths = self.classes.choices_of(words[part])
-            parents = made // FANOUT
-            taken = np.arange(0, FANOUT * len(made), FANOUT) + (made - FANOUT * parents)
-            yield _Batch(part, depths, parents, taken, self.rows[:, done : done + len(made)].astype(np.intp))
-            done += len(made)
-
-
-def feature_rows(classes: WordClasses, words: np.ndarray, offsets: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
-    """For each feature, which of its ``2**table_bits`` rows each choice has. The features' rows are numbered in turn.
-
-    A row is the hash of the context plus the number of the class, so one context's rows lie close together.
-    """
-    made, depths = classes.choices_of(words)
-    numbers = classes.numbers.take(made // FANOUT)
-    of_words = _contexts(classes.hashes[words], offsets, WORD_FEATURES)
-    for feature, contexts in enumerate(chain(of_words, _contexts(classes.tops[words], offsets, CLASS_FEATURES))):
-        yield ((contexts.repeat(depths) + numbers) & ((1 << table_bits) - 1)) * NUM_FEATURES + feature
+            rows = batch.rows.ravel()
+            np.add.at(evidence, rows, np.tile(weight * (gradient * gradient @ _ONES), len(batch.rows)))
+            rates = -GAIN * weight / (INERTIA + evidence.take(batch.rows))
+            steps = (rates.repeat(FANOUT, axis=1) * gradient.ravel()).reshape(-1, FANOUT)
+            updated, places = current.reshape(-1, FANOUT) + steps, np.arange(len(rows), dtype=np.int32)
+            # Whole rows are written back, and of a repeated one the last stays. So it takes the others' steps too.
+            last_use.put(rows, places)
+            last = last_use.take(rows)
+            earlier = np.flatnonzero(last != places)
+            _add_rows(updated, last.take(earlier).astype(np.intp), steps.take(earlier, axis=0))
+            self.weights.view(_ROW).ravel().put(rows, updated.view(_ROW))
+        return evidence
+
+    def _batches(self, events: Events) -> Iterator[_Batch]:
+        features, row_starts = events.features(), np.arange(0, FANOUT * BATCH_CHOICES, FANOUT)
+        for places, nodes, shares, branches in self.classes.levels(events.word):
+            for first in range(0, len(places), BATCH_CHOICES):
+                part = slice(first, first + BATCH_CHOICES)
+                rows = (features.take(places[part], axis=1) + _hash(nodes[part])).astype(np.intp) & len(self.weights) - 1
+                taken = row_starts[: rows.shape[1]] + branches[part]
+                yield _Batch(places[part], rows, self.classes.shares.take(shares[part], axis=0), taken)
+            features = features[:_WORD_FEATURES]
+
+
+def _shuffled(events: Events) -> tuple[Events, np.ndarray]:
+    """The events in an order of their own hashes. One that occurs n times becomes the root of n, with weights."""
+    keys = events.keys()
+    kinds = ragged.dense_ids(keys)
+    counts = np.bincount(kinds)
+    copies = np.sqrt(counts).astype(np.int64)
+    sources = ragged.first_appearances(kinds).repeat(copies)
+    turns = ragged.ranges(np.zeros_like(copies), copies).view(np.uint64)
+    order = np.argsort(ragged.scramble(keys.take(sources) + turns * ragged.ODD))
+    return events.take(sources.take(order)), (counts / copies).astype(np.float32).repeat(copies).take(order)
+
+
+def _branch_sizes(sizes: np.ndarray | int, branches: np.ndarray) -> np.ndarray:
+    return (sizes - branches + FANOUT - 1) >> _FANOUT_BITS
+
+
+def _hash(values: np.ndarray) -> np.ndarray:
+    return ragged.scramble(values).astype(np.uint32)
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     """Adding pairs of weights as complex numbers halves the cost of a scattered update."""
     for column, pairs in zip(matrix.view(np.complex64).T, amounts.view(np.complex64).T):
         np.add.at(column, rows, pairs)
-
-
-def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
-    """For each feature, a 64-bit hash of what it sees at every position. Nothing is seen before the start of a text."""
-    for distances in features:
-        hashes = np.zeros(len(symbols), np.uint64)
-        for distance in distances:
-            seen = np.zeros(len(symbols), np.uint64)
-            seen[distance:] = symbols[:-distance] + 1
-            seen[ragged.ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))] = 0
-            hashes += seen
-            hashes *= ragged.ODD
-        yield ragged.scramble(hashes).view(np.int64)

@@ -1,95 +1,88 @@
 """Train the model of ``class_softmax`` on a corpus, and score documents with it.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. They are told apart by
-64-bit hashes. Every token is counted, in a table that stays on the cluster. Each that occurs ``MIN_COUNT`` times has a
-path of classes there. The others, unseen ones included, are predicted as one class, which they share in proportion to
-their counts plus one. As context, every token stands for itself.
+A token touches hundreds of bytes of weights but takes only a few bytes to describe. So the weights stay where they are,
+and the tokens travel to them. The model lies in *shards*, one for every so many training tokens, and the words before a
+token choose its shard. All occurrences of a trigram thus meet in one place. Features that see less than that choice
+does, such as the skip bigram, have weights in every shard that meets them.
 """
 
-import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import Self
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.class_softmax import Softmax, WordClasses, feature_rows
-from shelfmargin.llm.corpus import BLOCK_BYTES, Blocks, Workspace, documents, store
-from shelfmargin.llm.parcels import Parcels, Post, Records, bucket_of
-from shelfmargin.llm.texts import Texts, bounded_batches
-from shelfmargin.llm.weight_table import Excerpt, WeightTable
-from shelfmargin.sources.scratch import new_folder
-
-MIN_COUNT = 3
-MIN_TABLE_BITS = 16
-ROUNDS = 3
-LEARNER_BYTES = 8 << 20
-
-_END = np.uint64(0)
-# The top class of rare words, beyond the 32-bit hashes of hints.
-_RARE = 1 << 32
-# About so many words are arranged in classes, or looked up, at a time.
-_GROUP_WORDS = 1 << 17
-_COUNTS = Parcels(token=np.uint64, hint=np.int32, count=np.uint32)
-_QUESTIONS = Parcels(token=np.uint64, place=np.uint32)
-_ANSWERS = Parcels(place=np.uint32, count=np.int64, top=np.int64, path=Texts)
+from shelfmargin.llm.class_softmax import FANOUT, NUM_BANDS, NUM_CLASSES, NUM_GROUPS, Events, Softmax, WordClasses
+from shelfmargin.llm.corpus import Workspace, documents, store
+from shelfmargin.llm.parcels import Parcels, Post, Records, single_rows
+from shelfmargin.llm.vocabulary import CODED, TokenBlocks, Vocabulary
+from shelfmargin.operators.joins import lookup
+from shelfmargin.sources.scratch import checkpoint, new_folder
+
+BLOCK_BYTES = 6 << 20
+SHARD_TOKENS = 1 << 19
+# A shard has a row of ``FANOUT`` weights for every so many of its tokens.
+TOKENS_PER_ROW = 4
+# Weights are stored as bytes, in steps of this size.
+WEIGHT_STEP = 1 / 16
+# Documents are scored in so many parts, one after the other, which divides the shuffle files that exist at once.
+WAVES = 2
+
+_EVENT = {"word": np.int64, "last": np.uint16, "second_last": np.uint16, "groups": np.uint16}
+_EXAMPLES, _QUESTIONS = Parcels(**_EVENT), Parcels(**_EVENT, doc=np.uint32)
+_SCORES = Parcels(doc=np.uint32, score=np.float32)
+_LEARNED = "shard long, replica long, weights binary, evidence binary"
+_SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_GROUPS_SEEN = 4
+_MIXED_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Both tables lie in the shared folder. ``vocabulary`` has each ``token``, its ``count``, ``top`` and ``path``."""
+    """The vocabulary's table and the ``weights`` of each ``shard`` lie in the shared folder."""
 
-    vocabulary: DataFrame
-    num_tokens: int
-    num_distinct: int
-    rare_mass: int
-    rare_path: bytes
-    weights: WeightTable
+    vocabulary: Vocabulary
+    weights: DataFrame
+    shard_tokens: int
+
+    @property
+    def num_tokens(self) -> int:
+        return self.vocabulary.num_tokens
 
 
 def train(
-    docs: DataFrame,
-    class_hint: str | None = None,
-    table_bits: int | None = None,
-    rounds: int = ROUNDS,
-    learner_bytes: int = LEARNER_BYTES,
+    docs: DataFrame, class_hint: str | None = None, shard_tokens: int = SHARD_TOKENS, block_bytes: int = BLOCK_BYTES
 ) -> LanguageModel:
-    """Learn from every token of the documents, in one pass of gradient descent with iterative parameter mixing.
+    """Learn from every token of the documents, in one pass of gradient descent on all shards side by side.
 
-    In each of the ``rounds``, a share of the corpus is cut into blocks of ``learner_bytes``. Each block improves its
-    own copy of the weights, and the changes of a row are averaged by the evidence behind them. See McDonald, Hall and
-    Mann, "Distributed training strategies for the structured perceptron", 2010. Each feature has ``2**table_bits``
-    rows, by default at least one for every token of the documents.
+    A shard that a very frequent phrase overloads is trained as several replicas, whose rows are then averaged by the
+    evidence behind them. See Mann and others, "Efficient large-scale distributed training of conditional maximum
+    entropy models", 2009.
 
-    ``class_hint`` may name a column such as the language. Words that are commonest under the same value, null being
-    one, form a top class. Null and odd rows are treated as in ``score``. Without rows, every text has probability 1.
+    ``class_hint`` may name a column such as the language. Each of its seven commonest values, null being one, gives a
+    top class of words, and all others share the eighth. Null and odd rows are treated as in ``score``. Without rows,
+    every text has probability 1.
     """
-    rows = documents(docs, hint=class_hint) if class_hint else documents(docs).withColumn("hint", F.lit(None))
-    with Workspace(docs.sparkSession) as workspace:
-        blocks = Blocks.of(rows.drop("hint"), learner_bytes)
-        counted = workspace.keep(_count_tokens(rows, blocks.count))
-        rare = F.when(F.col("count") < MIN_COUNT, F.col("count") + 1)
-        num_tokens, num_distinct, rare_seen = counted.agg(F.sum("count"), F.count("*"), F.sum(rare)).first()
-        num_tokens, rare_mass = num_tokens or 0, (rare_seen or 0) + 1
-        vocabulary, rare_path = _arrange_classes(counted, rare_mass)
-
-        if table_bits is None:
-            table_bits = max(MIN_TABLE_BITS, (num_tokens - 1).bit_length())
-        weights = WeightTable.zeros(docs.sparkSession, table_bits)
-        model = LanguageModel(vocabulary, num_tokens, num_distinct, rare_mass, rare_path, weights)
-        for first, stop in itertools.pairwise(sorted({blocks.count * done // rounds for done in range(rounds + 1)})):
-            learners, learn = blocks.only(range(first, stop)), partial(_learn, table_bits)
-            folder = workspace.new_folder() if stop < blocks.count else new_folder(docs.sparkSession, "weights")
-            weights = weights.mix(learners, learn, _fetch(learners, model), stop - first, folder)
-            model = replace(model, weights=weights)
-    return model
+    spark = docs.sparkSession
+    with Workspace(spark) as workspace:
+        with Workspace(spark) as briefly:
+            blocks = TokenBlocks.of(_in_groups(docs, class_hint), block_bytes, briefly)
+            vocabulary = Vocabulary.count(blocks, new_folder(spark, "vocabulary"))
+            coded = workspace.keep(vocabulary.encode(blocks))
+        routes = _Routes.over(coded, vocabulary.num_tokens, shard_tokens)
+        post = Post.among(max(blocks.count, routes.num_replicas))
+        examples = post.from_rows(coded, routes.events, _EXAMPLES)
+        learned = post.deliver(examples, partial(_learn, vocabulary.classes(), routes), _LEARNED)
+        if len(routes.heavy):
+            learned = _mix_replicas(workspace.keep(learned), int(routes.spares.max()) + 1)
+        weights = store(learned.select("shard", "weights"), new_folder(spark, "weights"))
+    return LanguageModel(vocabulary, weights, shard_tokens)
 
 
 def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -101,167 +94,182 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     A null text is empty and has the end token alone, and a text of any length is scored whole. Ids may be null or
     repeat, and repeated rows each count. Other columns are ignored, and an empty table gives an empty result.
     """
-    blocks = Blocks.of(documents(docs), block_bytes)
-    total_mass, rare_mass = model.num_tokens + model.num_distinct + 1, model.rare_mass
-    table_bits = model.weights.bits
-
-    def judge(number: int, block: pa.Table, mail: pa.Table) -> pa.Table:
-        tokens, counts, classes = _read_words(block, mail)
-        within_class = np.where(counts < MIN_COUNT, np.log10((counts + 1) / rare_mass), 0)
-        excerpt = Excerpt.of(feature_rows(classes, tokens.ids, tokens.offsets, table_bits), mail)
-        scores = Softmax(classes, excerpt.weights(), excerpt.places).log_probabilities(tokens.ids)
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": np.diff(tokens.offsets),
-                "n_known": ragged.count_true((counts > 0)[tokens.ids], tokens.offsets),
-                "base_score": np.add.reduceat(np.log10((counts + 1) / total_mass)[tokens.ids], tokens.offsets[:-1]),
-                "score": np.add.reduceat(scores + within_class[tokens.ids], tokens.offsets[:-1]),
-            }
-        )
+    spark = docs.sparkSession
+    with Workspace(spark) as workspace:
+        with Workspace(spark) as briefly:
+            blocks = TokenBlocks.of(_in_groups(docs, None), block_bytes, briefly)
+            coded = workspace.keep(model.vocabulary.encode(blocks))
+        routes = _Routes.over(coded, model.num_tokens, model.shard_tokens)
+        post, weights = Post.among(max(blocks.count, routes.num_replicas)), routes.to_replicas(model.weights)
+        answer = partial(_answer, model.vocabulary.classes(), routes)
+
+        def scored(wave: int) -> DataFrame:
+            own = coded.where(F.col("to") % WAVES == wave)
+            answers = post.from_buckets(post.from_rows(own, routes.events, _QUESTIONS), answer, _SCORES, weights)
+            sums = own.select("to", "doc_ids", "lengths", "n_known", "base_score", "rare_score")
+            return workspace.keep(post.deliver(answers, _sum_up, _SCORED, sums))
 
-    mail = _fetch(blocks, model)
-    return blocks.map_with(mail, judge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        return checkpoint(reduce(DataFrame.union, map(scored, range(min(WAVES, blocks.count)))))
 
 
 def save(model: LanguageModel, location: str) -> None:
     """Write the model to a new folder, so that later jobs can score other corpora with it."""
-    facts = {name: [value] for name, value in vars(model).items() if name not in ("vocabulary", "weights")}
-    spark = model.vocabulary.sparkSession
-    store(model.vocabulary, f"{location}/vocabulary")
-    store(model.weights.shards, f"{location}/weights")
-    store(spark.createDataFrame(pa.table(facts | {"table_bits": [model.weights.bits]})), f"{location}/facts")
+    store(model.vocabulary.table, f"{location}/vocabulary")
+    store(model.weights, f"{location}/weights")
+    store(model.weights.sparkSession.range(1).select(F.lit(model.shard_tokens).alias("tokens")), f"{location}/shards")
 
 
 def load(spark: SparkSession, location: str) -> LanguageModel:
-    facts = spark.read.parquet(f"{location}/facts").first().asDict()
-    weights = WeightTable(spark.read.parquet(f"{location}/weights"), facts.pop("table_bits"))
-    return LanguageModel(spark.read.parquet(f"{location}/vocabulary"), weights=weights, **facts)
+    table, weights, shards = (spark.read.parquet(f"{location}/{name}") for name in ("vocabulary", "weights", "shards"))
+    return LanguageModel(Vocabulary.of(table), weights, shards.first().tokens)
+
+
+def _in_groups(docs: DataFrame, class_hint: str | None) -> DataFrame:
+    if class_hint is None:
+        return documents(docs).withColumn("group", F.lit(0))
+    rows = documents(docs, hint=class_hint).withColumn("hint", F.xxhash64(F.col("hint").cast("string")))
+    commonest = [hint for hint, _ in rows.groupBy("hint").count().sort(F.desc("count"), "hint").take(NUM_GROUPS - 1)]
+    rank = F.array_position(F.lit(commonest).cast("array<long>"), F.col("hint"))
+    return rows.select("doc_id", "text", F.pmod(rank - 1, F.lit(NUM_GROUPS)).alias("group"))
 
 
 @dataclass(frozen=True)
-class _Tokens:
-    """The tokens of a batch, as ``ids`` into their distinct ``hashes``."""
+class _Routes:
+    """Which replica of which shard each token goes to. The ``heavy`` shards have so many ``spares`` each.
 
-    ids: np.ndarray
-    hashes: np.ndarray
-    offsets: np.ndarray
+    The first replica bears the number of its shard, and the spare ones are numbered after all shards.
+    """
+
+    num_shards: int
+    shard_tokens: int
+    heavy: np.ndarray
+    spares: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch) -> Self:
-        words = Texts.of(rows["text"]).lowered().split()
-        encoded = pa.array(np.insert(words.hashes(), words.offsets[1:], _END)).dictionary_encode()
-        return cls(encoded.indices.to_numpy(), encoded.dictionary.to_numpy(), ragged.offsets_of(words.counts + 1))
-
-
-def _count_tokens(rows: DataFrame, num_buckets: int) -> DataFrame:
-    """Each ``token`` with its ``count`` and the hash of the ``hint`` under which it is commonest."""
-
-    def count(batch: pa.RecordBatch) -> Records:
-        tokens = _Tokens.of(batch)
-        hints, hint_ids = np.unique(batch["hint"].to_numpy(), return_inverse=True)
-        pairs = np.repeat(hint_ids * len(tokens.hashes), np.diff(tokens.offsets)) + tokens.ids
-        pairs, counts = np.unique(pairs, return_counts=True)
-        hint, token = hints[pairs // len(tokens.hashes)], tokens.hashes[pairs % len(tokens.hashes)]
-        return Records(to=bucket_of(token, num_buckets), token=token, hint=hint, count=counts)
-
-    post = Post.among(num_buckets)
-    send = post.sending(count, _COUNTS)
-
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # No answer comes back, so the sender's number only has to spread the partitions over the relays.
-        (sender,) = bucket_of(ragged.scramble(np.array([TaskContext.get().partitionId()])), num_buckets)
-        for batch in bounded_batches(batches, LEARNER_BYTES):
-            yield from send(sender, batch).to_batches()
-
-    def add_up(bucket: int, parcels: pa.Table) -> pa.Table:
-        sent = _COUNTS.unpack(parcels)
-        tokens, (hints, hint_ids) = ragged.dense_ids(sent.token), np.unique(sent.hint, return_inverse=True)
-        pairs = ragged.dense_ids(tokens * len(hints) + hint_ids)
-        counts = np.bincount(tokens, sent.count).astype(np.int64)
-        commonest = np.zeros(len(counts), np.int64)
-        np.maximum.at(commonest, tokens, np.bincount(pairs, sent.count).astype(np.int64)[pairs] * len(hints) + hint_ids)
-        distinct = sent.token[ragged.first_appearances(tokens)].view(np.int64)
-        return pa.table({"token": distinct, "count": counts, "hint": hints[commonest % len(hints)]})
-
-    hinted = rows.select("text", F.hash(F.col("hint").cast("string")).alias("hint"))
-    sent = post.relayed(hinted.mapInArrow(count_all, _COUNTS.schema), _COUNTS)
-    return post.deliver(sent, add_up, "token long, count long, hint int")
-
-
-def _arrange_classes(counted: DataFrame, rare_mass: int) -> tuple[DataFrame, bytes]:
-    """Store the vocabulary with a path for each word of ``MIN_COUNT`` occurrences, and give that of all others.
-
-    The words of a top class are dealt into groups, each of which a task arranges. The driver arranges only the groups.
-    """
-    spark, is_frequent = counted.sparkSession, F.col("count") >= MIN_COUNT
-    frequent = counted.where(is_frequent).select("token", "count", F.pmod("hint", F.lit(_RARE)).alias("top"))
-    sizes = frequent.groupBy("top").agg(F.ceil(F.count("*") / _GROUP_WORDS).alias("num_groups"))
-    dealt = frequent.join(F.broadcast(sizes), "top").withColumn("group", F.pmod("token", "num_groups"))
-    grouped = dealt.groupBy("top", "group")
-    groups = sorted(grouped.agg(F.sum(F.col("count") + 1).alias("mass"), F.count("*").alias("size")).collect())
-    tops = ragged.dense_ids(np.array([*(group.top for group in groups), _RARE]))
-    upper = WordClasses.build(np.array([*(group.mass for group in groups), rare_mass]), tops)
-    *paths, rare_path = upper.paths()
-    # A group has fewer classes than words, so these numbers never meet.
-    first_classes = itertools.accumulate((group.size for group in groups), initial=len(upper.numbers))
-    starts = {group[:2]: start for group, start in zip(groups, zip(first_classes, paths))}
-
-    def arrange(key: tuple[pa.Scalar, ...], words: pa.Table) -> pa.Table:
-        words = words.select(["token", "count", "top"]).sort_by([("count", "descending"), ("token", "ascending")])
-        classes = WordClasses.build(words["count"].to_numpy() + 1, np.zeros(len(words), np.int64))
-        return words.append_column("path", pa.array(classes.paths(*starts[key[0].as_py(), key[1].as_py()])))
-
-    arranged = grouped.applyInArrow(arrange, "token long, count long, top long, path binary")
-    rare = counted.where(~is_frequent).select("token", "count")
-    return store(arranged.unionByName(rare, allowMissingColumns=True), new_folder(spark, "vocabulary")), rare_path
-
-
-def _fetch_words(blocks: Blocks, model: LanguageModel) -> DataFrame:
-    """The mail that tells each block what the vocabulary says of its tokens, for ``_read_words``."""
-    num_buckets, rare_path = max(blocks.count, model.num_distinct // _GROUP_WORDS), model.rare_path
-
-    def ask(block: pa.Table) -> Records:
-        hashes = _Tokens.of(block).hashes
-        return Records(to=bucket_of(hashes, num_buckets), token=hashes, place=np.arange(len(hashes)))
-
-    def look_up(parcels: pa.Table, known: pa.Table) -> Records:
-        asked = _QUESTIONS.unpack(parcels)
-        found = known.take(pc.index_in(asked.token.view(np.int64), value_set=known["token"].combine_chunks()))
+    def over(cls, coded: DataFrame, train_tokens: int, shard_tokens: int) -> "_Routes":
+        """Count each shard's tokens. Only shards with more than twice their due come to the driver."""
+        routes = cls(max(math.ceil(train_tokens / shard_tokens), 1), shard_tokens, *np.zeros((2, 0), np.int64))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in single_rows(batches):
+                shards, tokens = np.unique(routes.shards(CODED.read(row)), return_counts=True)
+                yield pa.record_batch({"shard": shards.astype(np.int64), "tokens": tokens})
+
+        loads = coded.select("lengths", "ids", "symbols", "counts").mapInArrow(count, "shard long, tokens long")
+        spares = loads.groupBy("shard").agg(F.expr(f"sum(tokens) div {2 * shard_tokens} AS spares"))
+        heavy = spares.where(F.col("spares") > 0).toArrow().sort_by("shard")
+        return replace(routes, heavy=heavy["shard"].to_numpy(), spares=heavy["spares"].to_numpy())
+
+    @property
+    def num_replicas(self) -> int:
+        return self.num_shards + int(self.spares.sum())
+
+    def zeros(self) -> np.ndarray:
+        """The weights of a shard that has learned nothing."""
+        return np.zeros((1 << (self.shard_tokens // TOKENS_PER_ROW - 1).bit_length(), FANOUT), np.float32)
+
+    def shards(self, block: Records) -> np.ndarray:
+        """The last word chooses the shard. A frequent one has a run of them, of which the word before it chooses."""
+        runs = (8 * block.counts // self.shard_tokens + 1).astype(np.uint32)
+        symbols = block.symbols.take(block.ids)
+        turns = _before(symbols, block.lengths, 2) % _before(runs.take(block.ids), block.lengths, 1, at_start=1)
+        return (_before(symbols, block.lengths, 1) + turns) % np.uint32(self.num_shards)
+
+    def events(self, row: pa.RecordBatch) -> Records:
+        block = CODED.read(row)
+        to = self.shards(block)
+        shared = np.flatnonzero(np.isin(to, self.heavy))
+        which = np.searchsorted(self.heavy, to[shared])
+        turns = (ragged.scramble(shared + (row["to"][0].as_py() << 32)) >> 1).view(np.int64) % (self.spares[which] + 1)
+        to[shared] = np.where(turns, self.num_shards + ragged.offsets_of(self.spares)[which] + turns - 1, to[shared])
+
+        short = (block.symbols >> 16).astype(np.uint16).take(block.ids)
+        groups = (block.words % NUM_CLASSES // NUM_BANDS + 1).astype(np.uint16).take(block.ids)
         return Records(
-            to=asked.sender,
-            place=asked.place,
-            count=found["count"].fill_null(0).to_numpy(),
-            top=found["top"].fill_null(_RARE).to_numpy(),
-            path=Texts.of(found["path"].fill_null(rare_path)),
+            to=to,
+            word=block.words.take(block.ids),
+            last=_before(short, block.lengths, 1),
+            second_last=_before(short, block.lengths, 2),
+            groups=sum(_before(groups, block.lengths, back + 1) << 4 * back for back in range(_GROUPS_SEEN)),
+            doc=np.arange(len(block.lengths), dtype=np.uint32).repeat(block.lengths),
         )
 
-    known, post = model.vocabulary.withColumn("to", F.pmod("token", F.lit(num_buckets))), Post.among(num_buckets)
-    return post.from_buckets(post.from_blocks(blocks, ask, _QUESTIONS), look_up, _ANSWERS, known)
+    def locate(self, number: int) -> tuple[int, int]:
+        """The shard of the replica with this number, and which of its replicas it is."""
+        if (spare := number - self.num_shards) < 0:
+            return number, 0
+        which = ragged.locate(offsets := ragged.offsets_of(self.spares), spare)
+        return int(self.heavy[which]), int(spare - offsets[which]) + 1
+
+    def to_replicas(self, weights: DataFrame) -> DataFrame:
+        """Address the weights of each shard ``to`` all its replicas."""
+        firsts = weights.withColumn("to", F.col("shard"))
+        if not len(self.heavy):
+            return firsts
+        spares = {"shard": self.heavy.repeat(self.spares), "to": np.arange(self.num_shards, self.num_replicas)}
+        return firsts.unionByName(lookup(weights.sparkSession.createDataFrame(pa.table(spares)), weights, "shard", "inner"))
+
+
+def _before(values: np.ndarray, lengths: np.ndarray, distance: int, at_start: int = 0) -> np.ndarray:
+    """For each token, the value of the one so far before it in the same text."""
+    shifted = np.roll(values, distance)
+    shifted[ragged.ranges(ragged.offsets_of(lengths)[:-1], np.minimum(lengths, distance))] = at_start
+    return shifted
+
+
+def _events(records: Records) -> Events:
+    return Events(**{name: getattr(records, name) for name in _EVENT})
+
+
+def _learn(classes: WordClasses, routes: _Routes, number: int, parcels: pa.Table) -> pa.Table:
+    weights, (shard, replica) = routes.zeros(), routes.locate(number)
+    evidence = Softmax(classes, weights).learn(_events(_EXAMPLES.unpack(parcels)))
+    return _learned_row(shard, replica, weights, evidence if shard in routes.heavy else None)
+
+
+def _mix_replicas(learned: DataFrame, most_replicas: int) -> DataFrame:
+    """Average the replicas of each shard, a bounded number at a time."""
+
+    def mix(key: tuple[pa.Scalar, ...], replicas: pa.Table) -> pa.Table:
+        weights, evidence = 0, 0
+        for replica in replicas.sort_by("replica").to_pylist():
+            own = np.frombuffer(replica["evidence"], np.float32)
+            weights, evidence = weights + own[:, None] * _unpack(replica["weights"]), evidence + own
+        return _learned_row(key[0].as_py(), key[1].as_py(), weights / np.maximum(evidence, 1e-30)[:, None], evidence)
+
+    mixed = learned.where(F.isnotnull("evidence"))
+    while most_replicas > 1:
+        teams = mixed.withColumn("team", F.expr(f"replica div {_MIXED_AT_ONCE}")).groupBy("shard", "team")
+        mixed, most_replicas = teams.applyInArrow(mix, _LEARNED), math.ceil(most_replicas / _MIXED_AT_ONCE)
+    return learned.where(F.isnull("evidence")).union(mixed)
 
 
-def _read_words(block: pa.Table, mail: pa.Table) -> tuple[_Tokens, np.ndarray, WordClasses]:
-    """A block's tokens, and the counts and classes of the distinct ones."""
-    tokens, answers = _Tokens.of(block), _ANSWERS.unpack(mail)
-    order = np.argsort(answers.place)
-    classes = WordClasses.of_paths(answers.path.take(order), answers.top[order], tokens.hashes)
-    return tokens, answers.count[order], classes
+def _learned_row(shard: int, replica: int, weights: np.ndarray, evidence: np.ndarray | None) -> pa.Table:
+    steps = zstandard.compress(np.rint(weights / WEIGHT_STEP).clip(-127, 127).astype(np.int8).tobytes(), 1)
+    seen = pa.array([None if evidence is None else evidence.tobytes()], pa.binary())
+    return pa.table({"shard": [shard], "replica": [replica], "weights": [steps], "evidence": seen})
 
 
-def _fetch(blocks: Blocks, model: LanguageModel) -> DataFrame:
-    """The mail with all that each block needs of the model: its words, and then the weights on their paths."""
-    table_bits = model.weights.bits
+def _unpack(weights: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(weights), np.int8).reshape(-1, FANOUT) * np.float32(WEIGHT_STEP)
 
-    def touched(block: pa.Table, mail: pa.Table) -> Iterator[np.ndarray]:
-        tokens, _, classes = _read_words(block, mail)
-        return feature_rows(classes, tokens.ids, tokens.offsets, table_bits)
 
-    return model.weights.fetch(blocks, touched, _fetch_words(blocks, model))
+def _answer(classes: WordClasses, routes: _Routes, parcels: pa.Table, stored: pa.Table) -> Records:
+    """What the tokens that a replica was asked about add to each of their documents."""
+    asked, weights = _QUESTIONS.unpack(parcels), _unpack(stored["weights"][0].as_py()) if len(stored) else routes.zeros()
+    firsts = ragged.run_offsets(asked.sender, asked.doc)[:-1]
+    scores = np.add.reduceat(Softmax(classes, weights).log_probabilities(_events(asked)), firsts)
+    return Records(to=asked.sender[firsts], doc=asked.doc[firsts], score=scores)
 
 
-def _learn(table_bits: int, block: pa.Table, mail: pa.Table) -> Records:
-    tokens, _, classes = _read_words(block, mail)
-    excerpt = Excerpt.of(feature_rows(classes, tokens.ids, tokens.offsets, table_bits), mail)
-    weights, evidence = excerpt.weights(), excerpt.values.evidence.copy()
-    Softmax(classes, weights, excerpt.places).learn(tokens.ids, evidence)
-    return excerpt.changes(weights, evidence)
+def _sum_up(number: int, parcels: pa.Table, row: pa.Table) -> pa.Table:
+    block, answers = CODED.read(row), _SCORES.unpack(parcels)
+    return pa.table(
+        {
+            "doc_id": row["doc_ids"][0].values,
+            "n_tokens": block.lengths,
+            "n_known": block.n_known,
+            "base_score": block.base_score,
+            "score": block.rare_score + np.bincount(answers.doc, answers.score),
+        }
+    )

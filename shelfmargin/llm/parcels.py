@@ -9,7 +9,7 @@ in which a *relay* serves a group of senders and a group of recipients, so that
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import Self
@@ -41,7 +41,8 @@ class Parcels:
 
     def pack(self, sender: int, to: np.ndarray, records: Records, peer: np.ndarray | None = None) -> pa.Table:
         """One parcel for each value of ``to``. To or from a relay, ``peer`` has each record's recipient or sender."""
-        order = np.argsort(to, kind="stable")
+        # NumPy sorts short integers by radix.
+        order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
         recipients = to[order].astype(np.int64)
         bounds = run_offsets(recipients)
         parcels = {"to": recipients[bounds[:-1]], "sender": np.full(len(bounds) - 1, sender), "size": np.diff(bounds)}
@@ -104,6 +105,16 @@ class Post:
         sent = blocks.map(send, kind.schema) if mail is None else blocks.map_with(mail, send, kind.schema)
         return self.relayed(sent, kind)
 
+    def from_rows(self, rows: DataFrame, work: Callable[[pa.RecordBatch], Records], kind: Parcels) -> DataFrame:
+        """Send what ``work(row)`` gives for each row of a table of blocks, whose column ``to`` is their number."""
+        send = self.sending(work, kind)
+
+        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in single_rows(batches):
+                yield from send(row["to"][0].as_py(), row).to_batches()
+
+        return self.relayed(rows.mapInArrow(send_all, kind.schema), kind)
+
     def from_buckets(
         self, mail: DataFrame, work: Callable[..., Records], kind: Parcels, table: DataFrame | None = None
     ) -> DataFrame:
@@ -137,6 +148,10 @@ class Post:
         return self.deliver(at_relays, lambda relay, parcels: kind.forward(relay // group, parcels), kind.schema)
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+
+
 def bucket_of(hashes: np.ndarray, num_buckets: int) -> np.ndarray:
     """The same as Spark's ``pmod`` of the hash as a signed number."""
     return hashes.view(np.int64) % num_buckets

@@ -1,14 +1,21 @@
+import math
 import random
+from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import cache
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfmargin.llm.class_softmax import FANOUT, NUM_FEATURES, Softmax, WordClasses, feature_rows
-from shelfmargin.llm.language_model import load, save, score, train
-from shelfmargin.llm.weight_table import WeightTable
+from shelfmargin.llm.class_softmax import BATCH_CHOICES, FANOUT, GAIN, INERTIA, NUM_CLASSES, Events, Softmax, WordClasses
+from shelfmargin.llm.language_model import TOKENS_PER_ROW, WEIGHT_STEP, load, save, score, train
+from shelfmargin.llm.ragged import ODD, scramble
+from shelfmargin.llm.texts import Texts
+from shelfmargin.llm.vocabulary import END, MIN_COUNT
 from tests.llm import brute_force
-from tests.llm.corpora import bag, odd_corpus, table
+from tests.llm.corpora import bag, odd_corpus, prose, table
 
 
 def patterned(seed: int) -> str:
@@ -22,35 +29,123 @@ def rounded(rows: list) -> list[tuple]:
     return [(*row[:3], round(row[3], 4)) for row in rows]
 
 
-@pytest.mark.parametrize("num_words", [1, 2, 9, 500])
-def test_the_next_word_has_a_distribution_whatever_the_weights(num_words):
-    draw = np.random.default_rng(0)
-    counts, words = draw.integers(1, 1000, num_words), np.arange(num_words)
-    classes = WordClasses.build(counts, words % 11)
-    texts, offsets = np.column_stack((0 * words, 0 * words, words)).ravel(), 3 * np.arange(num_words + 1)
-    weights = draw.normal(size=(NUM_FEATURES << 6, FANOUT)).astype(np.float32)
-    rows = np.stack(list(feature_rows(classes, texts, offsets, 6)))
-    assert (10 ** Softmax(classes, weights, rows).log_probabilities(texts)[2::3]).sum() == pytest.approx(1, 1e-5)
-    untrained = Softmax(classes, 0 * weights, rows).log_probabilities(texts)[2::3]
-    assert 10**untrained == pytest.approx(counts / counts.sum(), 1e-5)
-
-
-def test_counts_agree_with_brute_force_and_an_untrained_model_is_the_base(spark, monkeypatch):
-    monkeypatch.setattr("shelfmargin.llm.language_model._GROUP_WORDS", 50)
+@cache
+def hashed(value: int) -> int:
+    return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+
+class PlainModel:
+    """The same model in dictionaries and loops, without a class hint."""
+
+    def __init__(self, texts: list[str | None], shard_tokens: int):
+        self.counts = Counter(token for text in texts for token in self.tokens(text))
+        self.shard_tokens, self.num_shards = shard_tokens, math.ceil(self.counts.total() / shard_tokens)
+        sizes, self.masses, self.words = [1] + [0] * 63, [1] + [0] * 63, {}
+        for token, count in sorted(self.counts.items()):
+            band = (count + 1).bit_length() if count >= MIN_COUNT else 0
+            self.masses[band] += count + 1
+            if band:
+                self.words[token] = sizes[band] * NUM_CLASSES + band
+                sizes[band] += 1
+        self.classes = WordClasses.build(np.array(sizes), np.array(self.masses))
+        self.weights, self.evidence = defaultdict(lambda: np.zeros(FANOUT)), Counter()
+        events = Counter(event for text in texts for event in self.events(text))
+        for shard in range(self.num_shards):
+            self.learn({event: count for event, count in events.items() if event[0] == shard})
+        self.weights.update({row: np.rint(own / WEIGHT_STEP) * WEIGHT_STEP for row, own in self.weights.items()})
+
+    @staticmethod
+    def tokens(text: str | None) -> list[int]:
+        return [*Texts.of(pa.array([brute_force.lowered(text)])).split().hashes().tolist(), int(END)]
+
+    def events(self, text: str | None):
+        tokens = [0, 0, *self.tokens(text)]
+        for place, (second, last, token) in enumerate(zip(tokens, tokens[1:], tokens[2:])):
+            turn = second % 2**32 % (8 * self.counts[last] // self.shard_tokens + 1)
+            context = last % 2**32 >> 16, second % 2**32 >> 16, int("0" + "1" * min(place, 4), 16)
+            yield (last + turn) % 2**32 % self.num_shards, self.words.get(token, 0), *context
+
+    def choices(self, event: tuple) -> dict[int, tuple]:
+        """By level: the rows of weights, the shares of the branches, and the branch taken."""
+        shard, word, last, second, groups = event
+        member, band = divmod(word, NUM_CLASSES)
+        way = [divmod(choice, FANOUT) for choice in self.classes.choices[:, band].tolist() if choice >= 0]
+        steps = {level: (node, self.classes.shares[node], branch) for level, (node, branch) in enumerate(way)}
+        level, node, members = len(self.classes.choices), NUM_CLASSES + band, range(self.classes.sizes[band])
+        while len(members) > 1:
+            parts = [members[branch::FANOUT] for branch in range(FANOUT)]
+            (branch,) = (branch for branch, part in enumerate(parts) if member in part)
+            steps[level] = node, np.array([len(part) if len(members) < 64 else 1 for part in parts]), branch
+            level, node, members = level + 1, node * FANOUT + branch, parts[branch]
+        features = [hashed(seen + (kind << 32)) for kind, seen in enumerate((last, second << 16 | last, second, groups), 1)]
+        size = self.shard_tokens // TOKENS_PER_ROW
+        return {
+            level: ([(shard, (feature + hashed(node)) % size) for feature in features[: 3 if level else 4]], *rest)
+            for level, (node, *rest) in steps.items()
+        }
+
+    def chances(self, rows: list[tuple], shares: np.ndarray) -> np.ndarray:
+        odds = shares * np.exp(sum(self.weights[row] for row in rows))
+        return odds / odds.sum()
+
+    def learn(self, counts: dict[tuple, int]) -> None:
+        def order(event: tuple, turn: int) -> int:
+            _, word, last, second, groups = event
+            return hashed(hashed(word) + (groups << 32 | second << 16 | last) + turn * int(ODD))
+
+        turns = sorted((order(event, turn), event) for event in counts for turn in range(math.isqrt(counts[event])))
+        weighted = [(self.choices(event), counts[event] / math.isqrt(counts[event])) for _, event in turns]
+        for level in sorted({level for choices, _ in weighted for level in choices}):
+            for batch in batched(((*own[level], weight) for own, weight in weighted if level in own), BATCH_CHOICES):
+                gradients = [self.chances(rows, shares) - np.eye(FANOUT)[branch] for rows, shares, branch, _ in batch]
+                touches = [(row, weight, own) for (rows, *_, weight), own in zip(batch, gradients) for row in rows]
+                for row, weight, gradient in touches:
+                    self.evidence[row] += weight * gradient @ gradient
+                for row, weight, gradient in touches:
+                    self.weights[row] -= GAIN * weight * gradient / (INERTIA + self.evidence[row])
+
+    def score(self, text: str | None) -> float:
+        made = [choice for event in self.events(text) for choice in self.choices(event).values()]
+        rare = [(self.counts[token] + 1) / self.masses[0] for token in self.tokens(text) if token not in self.words]
+        return sum(map(math.log10, [*(self.chances(rows, shares)[branch] for rows, shares, branch in made), *rare]))
+
+
+@pytest.mark.parametrize("num_classes", [1, 2, 9, 200])
+def test_the_next_word_has_a_distribution_whatever_the_weights(num_classes):
+    draw, sizes = np.random.default_rng(0), np.zeros(NUM_CLASSES, np.int64)
+    sizes[draw.choice(NUM_CLASSES, num_classes, replace=False)] = draw.choice([1, 2, 9, 63, 700], num_classes)
+    masses = sizes * draw.integers(1, 1000, NUM_CLASSES)
+    words = np.array([member * NUM_CLASSES + own for own, size in enumerate(sizes) for member in range(size)])
+    classes, events = WordClasses.build(sizes, masses), Events(words, *np.full((3, len(words)), 7, np.uint16))
+    weights = draw.normal(size=(64, FANOUT)).astype(np.float32)
+    assert (10 ** Softmax(classes, weights).log_probabilities(events)).sum() == pytest.approx(1, 1e-5)
+    untrained = 10 ** Softmax(classes, 0 * weights).log_probabilities(events)
+    assert np.bincount(words % NUM_CLASSES, untrained, NUM_CLASSES) == pytest.approx(masses / masses.sum(), 1e-5)
+
+
+def test_counts_agree_with_brute_force_and_an_untrained_model_is_near_the_base(spark):
     rows = odd_corpus()
-    model = train(table(spark, rows[::2]), table_bits=8, learner_bytes=5000)
-    model = replace(model, weights=WeightTable.zeros(spark, 8))
-    scored = score(table(spark, rows), model, block_bytes=20_000).collect()
-    assert model.vocabulary.where("(count >= 3) != (path is not null)").isEmpty()
+    model = train(table(spark, rows[::2]), block_bytes=5000)
+    scored = score(table(spark, rows), replace(model, weights=model.weights.limit(0)), block_bytes=20_000).collect()
     assert bag(rounded(scored)) == bag(rounded(brute_force.unigram_scores(rows[::2], rows)))
-    assert [row.score for row in scored] == pytest.approx([row.base_score for row in scored], 1e-5)
+    # The counts within a class differ by less than a factor of two.
+    assert all(abs(row.score - row.base_score) <= math.log10(2) * row.n_tokens for row in scored)
+
 
+def test_trained_scores_equal_those_of_a_plain_model(spark):
+    texts = [prose(number, 5 * number, vocabulary=50 + 30 * number) for number in range(30)]
+    texts += [None, "", "ha ho " * 30, *map(patterned, [1, 1, 2, 3])]
+    rows, plain = list(enumerate(texts)), PlainModel(texts[5:], shard_tokens=1024)
+    model = train(table(spark, rows[5:]), shard_tokens=1024, block_bytes=4000)
+    scored = score(table(spark, rows), model, block_bytes=700).sort("doc_id").collect()
+    assert model.weights.count() == plain.num_shards > 2
+    assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)), 1e-5)
 
-def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr("shelfmargin.llm.weight_table.SHARD_ROWS", 512)
+
+def test_many_shards_pick_up_adjacent_and_skipped_words_for_held_out_text(spark, tmp_path):
     rows = [(number, patterned(number), number % 2 or None) for number in range(2500)]
     docs = table(spark, rows, "doc_id long, text string, lang int")
-    save(train(docs, class_hint="lang", table_bits=12, learner_bytes=300_000), str(tmp_path))
+    save(train(docs, class_hint="lang", shard_tokens=1 << 17, block_bytes=300_000), str(tmp_path))
     model = load(spark, str(tmp_path))
     shuffled = " ".join(random.Random(0).sample(patterned(-1).split(), 240))
     held_out, scrambled = score(table(spark, [(1, patterned(9999)), (2, shuffled)]), model).sort("doc_id").collect()
@@ -59,22 +154,15 @@ def test_many_learners_pick_up_adjacent_and_skipped_words_for_held_out_text(spar
     assert 1.1 * best_possible < held_out.score < 0.99 * best_possible
     assert scrambled.score < scrambled.base_score and held_out.base_score < 2 * best_possible
 
-    again = train(docs.repartition(5), class_hint="lang", table_bits=12, learner_bytes=300_000)
-    assert sorted(again.weights.shards.collect()) == sorted(model.weights.shards.collect())
+    again = train(docs.repartition(5), class_hint="lang", shard_tokens=1 << 17, block_bytes=500_000)
+    assert sorted(again.weights.collect()) == sorted(model.weights.collect())
 
 
-def test_every_word_seen_three_times_has_a_path_of_its_own_in_a_large_vocabulary(spark):
+def test_every_word_seen_three_times_is_one_of_the_model_and_the_weights_grow_with_the_corpus(spark):
     texts = [" ".join(f"w{number}" for number in range(first, 270_000, 90)) for first in range(90)]
-    model = train(table(spark, list(enumerate(texts * 3))))
-    assert model.vocabulary.select("path").dropna().distinct().count() == 270_000 + 1
-
-
-def test_the_weights_grow_with_the_corpus(spark):
-    words = np.random.default_rng(0).integers(3000, size=(150, 1000))
-    model = train(table(spark, [(number, " ".join(map(str, text))) for number, text in enumerate(words)]))
-    assert model.num_tokens <= 1 << model.weights.bits < 2 * model.num_tokens
-    (num_rows,) = model.weights.shards.selectExpr("sum(length(slot)) / 4").first()
-    assert num_rows > NUM_FEATURES << 17
+    model = train(table(spark, list(enumerate(texts * 3))), shard_tokens=1 << 16, block_bytes=1 << 20)
+    assert model.vocabulary.table.select("word").distinct().count() == 270_000 + 1
+    assert model.weights.count() == math.ceil(model.num_tokens / 2**16)
 
 
 def test_rare_words_are_told_apart_as_context(spark):
@@ -84,7 +172,29 @@ def test_rare_words_are_told_apart_as_context(spark):
     assert scores[0] > scores[1] + 0.01 and scores[2] > scores[3] + 0.01
 
 
+def test_a_phrase_in_most_rows_is_spread_over_replicas(spark, monkeypatch):
+    learn = Softmax.learn
+
+    def learn_a_bounded_share(self, events):
+        if len(events.word) > 3 * 128:
+            raise MemoryError
+        return learn(self, events)
+
+    monkeypatch.setattr(Softmax, "learn", learn_a_bounded_share)
+    rows = [(None, "ha " * 100)] * 100 + [(number, prose(number, 50)) for number in range(5)]
+    scored = score(table(spark, rows), train(table(spark, rows), shard_tokens=128, block_bytes=5000)).collect()
+    assert bag(rounded(scored)) == bag(rounded(brute_force.unigram_scores(rows, rows)))
+    hot = [row.score for row in scored if row.doc_id is None]
+    assert max(hot) - min(hot) < 1e-4 and min(hot) > -10
+
+
+def test_a_text_of_thirty_megabytes_is_learned_and_scored_whole(spark):
+    docs = spark.range(1).selectExpr("id doc_id", f"repeat('{patterned(0)} ', 30000) text")
+    (row,) = score(docs, train(docs)).collect()
+    assert row.n_tokens == row.n_known == 240 * 30_000 + 1 and row.base_score / 3 < row.score < 0
+
+
 def test_empty_tables(spark):
-    model = train(table(spark, []), table_bits=4)
+    model = train(table(spark, []), class_hint="hint")
     assert score(table(spark, []), model).isEmpty()
     assert bag(score(table(spark, [(1, "never seen"), (2, None)]), model)) == bag([(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)])
