@@ -1,6 +1,7 @@
 """Token ids of whole batches of text, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,17 @@ from shelfmargin.llm.texts import Texts, is_alphanumeric
 
 MAX_REMEMBERED = 1 << 20
 _CHUNKS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.uint32())
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 
 class BatchEncoder:
-    """Gives the tokenizer's own ids, without special tokens. The name of one in a text is ordinary text.
+    """Gives the tokenizer's own ids. No special tokens are added, but the name of one in a text gives its id.
 
     A byte-level BPE never merges across words, and most words recur. So for such a tokenizer the text is cut where its
-    own split is certain to cut, and only chunks that this encoder has not met lately are handed to it.
+    own split is certain to cut, and only chunks that this encoder has not met lately are handed to it. A text that
+    names an added token is handed over whole.
     """
 
     def __init__(self, definition: str):
@@ -31,21 +34,32 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._token_bytes = _token_lengths(self._tokenizer)
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and their offsets. A null text has none."""
-        if self._token_bytes is None:
-            found = self._tokenizer.encode_batch_fast(column.fill_null("").to_pylist(), add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
-            return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        column = column.fill_null("")
+        whole = np.full(len(column), self._token_bytes is None)
+        for name in [] if whole.all() else self._added:
+            whole |= pc.match_substring_regex(column, re.escape(name)).to_numpy(zero_copy_only=False)
+        lists = pa.concat_arrays([self._in_chunks(column.filter(~whole)), self._whole(column.filter(whole))])
+        lists = lists.take(np.argsort(np.argsort(whole, kind="stable")))
+        return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+
+    def _whole(self, column: pa.Array) -> pa.ListArray:
+        found = self._tokenizer.encode_batch_fast(column.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], _ID_LISTS)
+
+    def _in_chunks(self, column: pa.Array) -> pa.ListArray:
+        if not len(column):
+            return pa.array([], _ID_LISTS)
         texts = Texts.of(column)
         cuts = _certain_cuts(texts)
         chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         lists = self._ids_of(chunks.dictionary).take(chunks.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
+        return ragged.list_array(lists.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)], lists.values)
 
     def _ids_of(self, chunks: pa.BinaryArray) -> pa.ListArray:
         if len(self._known) > MAX_REMEMBERED:
@@ -68,7 +82,7 @@ class BatchEncoder:
         return ragged.list_array(np.searchsorted(bytes_before, Texts.of(chunks).offsets), ids)
 
     def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
 
 def _token_lengths(tokenizer: Tokenizer) -> np.ndarray | None:

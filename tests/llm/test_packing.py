@@ -24,9 +24,7 @@ def tokenizer_file(name: str = TOKENIZER) -> Path:
 
 
 def plain_tokenizer(name: str = TOKENIZER) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(str(tokenizer_file(name)))
 
 
 def assert_gapless(placed: list, capacity: int) -> None:
@@ -51,6 +49,11 @@ def test_batches_get_the_ids_that_the_tokenizer_gives_each_text(name):
     check()
 
 
+def test_the_name_of_a_special_token_gives_its_id(spark):
+    (piece,) = cut_pieces(table(spark, [(1, "a <|endoftext|> b")])).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [64, 220, 50256, 275, 0]
+
+
 def test_patterns_are_all_the_ways_to_fill_a_sequence_with_three_lengths():
     histogram = np.array([0] + [length != 5 for length in range(1, 18)], int)
     choices = itertools.combinations_with_replacement([*range(17, 5, -1), *range(4, -1, -1)], 3)
