@@ -2,11 +2,13 @@
 
 import math
 import string
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,7 @@ from shelfmargin.sources.scratch import Scratch
 BLOCK_BYTES = 4 << 20
 GROUPS_PER_TASK = 64
 MAX_BROADCAST_KEYS = 500_000
+ARRAYS = "values binary"
 SPANS = "array<struct<start: long, end: long>>"
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -76,27 +79,37 @@ def without_rows(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     return without_keys(keyed, dropped, "key")
 
 
+def row_bytes() -> Column:
+    """What a row weighs in a task."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt by hash into numbered blocks that fit in a task's memory.
 
-    The hash covers the id, so a hot source or a large group of copies spreads over all blocks. A block has the same
-    rows in the same order whenever it is read, so a later pass, or a task that is run again, can repeat what an
-    earlier one computed. The passes of one plan share one shuffle of the text.
+    The hash covers the whole row, so a hot source or a large group of copies spreads over all blocks. Rows that are
+    equal in everything travel as one with a count, of which each block gets a share. A block has the same rows in the
+    same order whenever it is read, so a later pass, or a task that is run again, can repeat what an earlier one
+    computed. The passes of one plan share one shuffle of the text.
     """
 
-    rows: DataFrame
+    dealt: DataFrame
     count: int
     num_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Self:
-        (num_bytes,) = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()
-        return cls(rows, math.ceil((num_bytes or 1) / block_bytes), num_bytes or 0)
-
-    def only(self, numbers: range) -> Self:
-        """The same blocks, of which all but those with these numbers are empty."""
-        return replace(self, rows=self.rows.where(self._number().between(numbers.start, numbers.stop - 1)))
+        hashed = rows.withColumn("digest", F.xxhash64(*(F.col(name).cast("string") for name in rows.columns)))
+        kinds = hashed.groupBy("digest").agg(F.sum(row_bytes()).alias("bytes"), F.count("*").alias("copies"))
+        num_bytes, heaviest = kinds.selectExpr("sum(bytes)", "max(if(copies > 1, bytes, 0))").fillna(0).first()
+        count = math.ceil((num_bytes or 1) / block_bytes)
+        if heaviest > block_bytes:
+            shares = _in_shares(hashed, count)
+        else:
+            shares = hashed.withColumns({"share": F.lit(0), "copies": F.lit(1)})
+        block = (F.pmod("digest", F.lit(count)) + F.col("share")) % count
+        return cls(shares.withColumn("block", block).drop("share"), count, num_bytes)
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(number, block)`` for every block that has rows."""
@@ -112,11 +125,15 @@ class Blocks:
 
         return self._grouped().cogroup(numbered_groups(mail, "to", self.count)).applyInArrow(apply, schema)
 
-    def _number(self) -> Column:
-        return F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-
     def _grouped(self) -> GroupedData:
-        return numbered_groups(self.rows.withColumn("block", self._number()), "block", self.count)
+        return numbered_groups(self.dealt, "block", self.count)
+
+
+def _in_shares(rows: DataFrame, most_shares: int) -> DataFrame:
+    """Each distinct row once for every numbered ``share`` of its ``copies``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("total"))
+    shares = counted.selectExpr("*", f"explode(sequence(0, least(total, {most_shares}) - 1)) AS share")
+    return shares.selectExpr("* EXCEPT (total)", f"(total - share - 1) div {most_shares} + 1 AS copies")
 
 
 def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
@@ -130,7 +147,28 @@ def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
 
 
 def _in_order(block: pa.Table) -> pa.Table:
-    return block.drop_columns("block").sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    order = pc.sort_indices(block, [(name, "ascending") for name in ("doc_id", "text", "digest")]).to_numpy()
+    return block.drop_columns(["block", "digest", "copies"]).take(order.repeat(block["copies"].to_numpy()[order]))
+
+
+def array_row(values: np.ndarray) -> pa.RecordBatch:
+    """An array of doubles as one row of the schema ``ARRAYS``."""
+    return pa.record_batch({"values": [values.astype(np.float64).tobytes()]})
+
+
+def sum_arrays(rows: DataFrame) -> np.ndarray:
+    """Add up at least one ``array_row``, in a tree so that no machine receives those of all tasks."""
+    return rows.rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(np.add, depth=3)
+
+
+def sum_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Add up what ``work`` gives for every batch of at least one row, as a flat array."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            yield array_row(sum(map(work, batches), work(first)))
+
+    return sum_arrays(rows.mapInArrow(add_up, ARRAYS))
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:

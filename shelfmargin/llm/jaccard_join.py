@@ -67,7 +67,8 @@ def drop_near_duplicates(
 
     Links are not counted, so near copies that are known to be connected are not compared.
     """
-    blocks = Blocks.of(documents(docs), block_bytes)
+    rows = documents(docs, carry=True)
+    blocks = Blocks.of(rows, block_bytes)
     groups = _group(blocks, threshold, shingle_words, count_links=False, region_items=region_items)
     surplus = groups.where(F.col("row") != F.col("first_row")).select(
         F.shiftright("row", _PLACE_BITS).alias("to"), (F.col("row") % (1 << _PLACE_BITS)).alias("place")
@@ -76,8 +77,7 @@ def drop_near_duplicates(
     def thin(number: int, block: pa.Table, dropped: pa.Table) -> pa.Table:
         return block.filter(~np.isin(np.arange(len(block)), dropped["place"].to_numpy()))
 
-    whole = dataclasses.replace(blocks, rows=documents(docs, carry=True))
-    return restore(whole.map_with(surplus, thin, whole.rows.schema.toDDL()), docs)
+    return restore(blocks.map_with(surplus, thin, rows.schema.toDDL()), docs)
 
 
 def _group(blocks: Blocks, threshold: float, shingle_words: int, **join_options: int) -> DataFrame:
@@ -86,7 +86,7 @@ def _group(blocks: Blocks, threshold: float, shingle_words: int, **join_options:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     shingling = _Shingling(shingle_words, similarity, Tally.sized(blocks.count, blocks.num_bytes / _BYTES_PER_WORD, 8))
-    with Workspace(blocks.rows.sparkSession) as workspace:
+    with Workspace(blocks.dealt.sparkSession) as workspace:
         totals = count_keys(blocks, lambda block: shingling.sets(block).items, shingling.tally)
         signatures = workspace.keep(blocks.map_with(totals, shingling.sign, _SIGNATURES))
         suspects = signatures.where(F.isnotnull("fingerprint"))
