@@ -12,13 +12,16 @@ QUERIES = (
     queries.main_texts,
     queries.url_verdicts,
     queries.quality_verdicts,
+    queries.quality_scores,
     queries.language_model_scores,
     queries.similarity_components,
     queries.repeated_bytes,
     queries.repeated_phrases,
     queries.benchmark_overlap,
     queries.shard_assignment,
+    queries.infilling_examples,
     queries.packed_pieces,
+    queries.whitened_embeddings,
 )
 
 
@@ -26,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfmargin.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="query")
     for query in QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__.replace("``", ""))
+        command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0].replace("``", ""))
         command.set_defaults(query=query)
         command.add_argument("folder", help="holds the tables as <name>.parquet")
         command.add_argument("output", help="a new folder for the result, as Parquet")

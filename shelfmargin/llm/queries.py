@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from shelfmargin.llm import (
     decontamination,
+    fill_in_middle,
     hilbert_shards,
     host_quality,
     jaccard_join,
     language_model,
     packing,
     phrase_dedup,
+    quality_classifier,
     suffix_dedup,
     url_filter,
+    whitening,
     wrapper_induction,
 )
 from shelfmargin.sources.tables import table_location
 
+MIN_QUALITY = 0.3
+NUM_COMPONENTS = 8
+# Embeddings are put on a grid of whole numbers, so that their sums are exact: so many steps to 1, from this origin.
+GRID_STEPS, GRID_ORIGIN = 1024, 100_000
 NUM_SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 # The crawl policy: a verdict, a host and the start of a path.
@@ -39,7 +46,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of six sevenths of them. The rest are ``held_out``; a null id is not."""
     docs = read_table(spark, folder, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    held_out = _in_fold(2, of=7)
     model = language_model.train(docs.where(~held_out), class_hint="lang")
     return language_model.score(docs, model).select(
         "doc_id",
@@ -133,5 +140,55 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a classifier of four fifths of the labels. The rest are ``held_out``."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    model = quality_classifier.train(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    scored = quality_classifier.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "weakest")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened coordinates of every usable embedding, and its exact ``deviation`` from the mean.
+
+    A vector with an entry beyond the grid's 64 bits is unusable, and a deviation beyond 64 bits is null.
+    """
+    on_grid = f"x -> if(abs(double(x)) < 1e15, floor({GRID_STEPS} * double(x)) + {GRID_ORIGIN}, null)"
+    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", f"transform(embedding, {on_grid}) AS x")
+    model = whitening.fit(vectors, NUM_COMPONENTS, "x")
+    whitened = whitening.whiten(vectors, model, "x")
+    entries = whitened.select(F.posexplode("x").alias("dimension", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("dimension").agg(F.try_sum("entry")).collect())]
+    count = F.lit(model.count).cast("long")
+    offsets = F.zip_with(
+        "x", F.lit(sums).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(count, x), total)
+    )
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            count.alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(whitening.identity_error(whitened, model)).alias("identity_error"),
+        )
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, and the proof that it can be restored."""
+    return fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"), keep_text=False)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 Rows = list[tuple[int | None, str | None]]
@@ -138,3 +139,18 @@ def contamination(rows: Rows, items: Rows, width: int = 10, slop: int = 0) -> li
                         found.add(item_id)
         result.append((doc_id, len(words), len(hit), sorted(map(str, found - {None}))))
     return result
+
+
+def fill_in_middle(doc_id: int | None, text: str | None) -> tuple:
+    """Units, form, characters of the prefix and of the middle, and the output."""
+    text = text or ""
+    units = re.findall("[A-Za-z]+|[^A-Za-z]", text)
+    digits = sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(digits[start : start + 8], 16) for start in (0, 8, 16, 24)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    first, second = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = ("".join(part) for part in (units[:first], units[first:second], units[second:]))
+    if draws[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"

@@ -154,6 +154,53 @@ def test_benchmark_overlap(run, read, docs):
     assert any(row.contaminated for row in found)
 
 
+def test_quality_scores(run, read, docs):
+    found = run(queries.quality_scores, "doc_id bigint, held_out boolean, score double, predicted int")
+    assert bag([row[:2] for row in found]) == bag([(key, crc32(str(key).encode()) % 5 == 0) for key, _ in docs])
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
+    labels = dict(read("labels", "doc_id", "quality"))
+    bad, good = ([row.score for row in found if labels.get(row.doc_id) == label] for label in (0, 1))
+    assert np.mean(np.subtract.outer(good, bad) > 0) > 0.8
+
+
+def test_held_out_labels_do_not_reach_the_classifier(spark, tables, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(tables / "documents.parquet")
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
+    labels = queries.read_table(spark, str(tables), "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(queries.quality_scores(spark, str(tables)))
+
+
+def test_whitened_embeddings(run, read):
+    found = run(
+        queries.whitened_embeddings,
+        "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, "
+        "identity_error double",
+    )
+    rows = read("embeddings", "vec_id", "embedding")
+    ids, vectors = zip(*sorted(row for row in rows if row[1] and np.isfinite(np.array(row[1], float)).all()))
+    grid = np.floor(1024 * np.array(vectors)).astype(np.int64) + 100_000
+    deviations = ((len(grid) * grid - grid.sum(axis=0)) ** 2).sum(axis=1)
+    expected = [(key, part, len(grid), own) for key, own in zip(ids, deviations) for part in range(1, 9)]
+    assert sorted(row[:4] for row in found) == expected
+
+    values, components = np.linalg.eigh(np.cov(grid.T, bias=True))
+    plain = ((grid - grid.mean(axis=0)) @ components / np.sqrt(values))[:, :-9:-1]
+    whitened, explained, errors = np.array([row[4:] for row in sorted(found)]).T.reshape(3, -1, 8)
+    assert np.allclose(whitened * np.sign(whitened[0] * plain[0]), plain, rtol=0, atol=1e-9)
+    assert np.allclose(explained, values[:-9:-1] / values.sum(), rtol=1e-12) and errors.max() < 1e-12
+
+
+def test_infilling_examples(run, docs):
+    found = run(
+        queries.infilling_examples,
+        "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint, output_sha256 string, "
+        "restored_sha256 string",
+    )
+    expected = [(key, *brute_force.fill_in_middle(key, text), text or "") for key, text in docs]
+    assert bag(found) == bag([(*row, digest(output), digest(text)) for *row, output, text in expected])
+
+
 def test_the_command_line_saves_a_query(spark, tables, tmp_path, docs):
     main(["quality_verdicts", str(tables), str(tmp_path / "verdicts")])
     assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(docs)
