@@ -1,7 +1,9 @@
-"""Read HTML, however broken, as a tree of block elements with their text, and align two such trees."""
+"""Read HTML, however broken, as a tree of block elements with their text."""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -25,14 +27,19 @@ CLOSES = {
 FURNITURE_TAGS = frozenset(
     "aside audio button dialog footer form header label menu nav object select svg video".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies copyright disclaimer footer masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related search share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar widget".split()
+)
+# Words that only say where a part of a page is, whose it is or what shape it has.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry form global inline inner item "
+    "items left link links list main page panel post posts primary reader right secondary section site slot stories "
+    "text thread top unit user wrap wrapper".split()
 )
-# Wider and deeper parts of a page share nodes, which bounds the cost of an alignment. No text is lost by that.
-MAX_CHILDREN = MAX_DEPTH = 64
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -41,32 +48,44 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<!\S)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<!\S)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)-\S+|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
 # Python refuses to read a number of thousands of digits, which is no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 
+class Mark(IntEnum):
+    """How strongly the markup says that an element is furniture."""
+
+    NONE = 0
+    # A name has a furniture word beside others, as in ``binary-search``.
+    FAINT = 1
+    # A name says nothing else, as in ``ad-slot``.
+    NAMED = 2
+    # The element itself is furniture, or hidden.
+    DECLARED = 3
+
+
 class Node(NamedTuple):
     """A block element, or all like it that follow each other, such as the paragraphs of one container."""
 
     parent: int
     tag: str
     name: str
-    is_furniture: bool
+    mark: int
 
 
 class Page:
     """The ``nodes`` of a page, parents first, and its ``blocks``: a node, a text and how much of that is in links."""
 
     def __init__(self, html: str):
-        self.nodes = [Node(-1, "", "", False)]
+        self.nodes = [Node(-1, "", "", Mark.NONE)]
         self.blocks: list[tuple[int, str, int]] = []
-        self._children: list[list[int]] = [[]]
+        self._last_child: dict[int, int] = {}
         self._latest: dict[Node, int] = {}
-        # Each open element, with the node that holds its text and whether that text is left out.
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Each open element, with the node that holds its text and the mark of the inline elements around that text.
+        self._open: list[tuple[str, int, Mark]] = [("", 0, Mark.NONE)]
         self._num_open: Counter = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -86,22 +105,20 @@ class Page:
             self._end_block()
         if tag in VOID_TAGS or tag in ("html", "head", "body") or tag == "svg" and attributes.endswith("/"):
             return
-        words, is_furniture = [], tag in FURNITURE_TAGS and not (tag == "header" and self._num_open["article"])
-        if attributes:
-            found = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
-            words = sorted({word.lower() for word in found if word})
-            is_furniture = is_furniture or not FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+        name, mark = _read_attributes(tag, attributes) if attributes else ("", Mark.NONE)
+        if tag in FURNITURE_TAGS and not (tag == "header" and (self._num_open["article"] or self._num_open["main"])):
+            mark = Mark.DECLARED
         if tag in BLOCK_TAGS:
             self._end_block()
             closed = ("p", *CLOSES.get(tag, ()))
             while (innermost := self.nodes[self._open[-1][1]].tag) in closed:
                 self._end(innermost)
-            _, parent, muted = self._open[-1]
-            self._open.append((tag, self._number(Node(parent, tag, " ".join(words), is_furniture)), muted))
+            _, parent, around = self._open[-1]
+            self._open.append((tag, self._number(Node(parent, tag, name, max(mark, around))), Mark.NONE))
         else:
-            _, parent, muted = self._open[-1]
-            muted = muted or is_furniture and not (self._num_open["pre"] or self._num_open["code"])
-            self._open.append((tag, parent, muted))
+            _, parent, around = self._open[-1]
+            is_code = self._num_open["pre"] or self._num_open["code"]
+            self._open.append((tag, parent, around if is_code else max(mark, around)))
         self._num_open[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -113,22 +130,15 @@ class Page:
             self._num_open[self._open.pop()[0]] -= 1
 
     def _number(self, node: Node) -> int:
-        siblings = self._children[node.parent]
-        if len(siblings) >= MAX_CHILDREN:
-            node = node._replace(name="")
-        if (twin := self._latest.get(node)) is not None:
-            if node.tag in PROSE_TAGS or len(siblings) >= MAX_CHILDREN or node.name and twin == siblings[-1]:
-                return twin
-        if len(self._open) > MAX_DEPTH and len(ancestors(self.nodes, node.parent)) > MAX_DEPTH:
-            return node.parent
-        self._latest[node] = len(self.nodes)
-        siblings.append(len(self.nodes))
-        self._children.append([])
+        twin = self._latest.get(node)
+        if twin is not None and (node.tag in PROSE_TAGS or node.name and twin == self._last_child[node.parent]):
+            return twin
+        self._latest[node] = self._last_child[node.parent] = len(self.nodes)
         self.nodes.append(node)
-        return siblings[-1]
+        return len(self.nodes) - 1
 
     def _add_text(self, text: str) -> None:
-        if not self._open[-1][2]:
+        if self._open[-1][2] < Mark.NAMED:
             self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("&#0;", text)) if "&" in text else text)
             if self._num_open["a"]:
                 self._linked += len(self._pieces[-1])
@@ -140,12 +150,20 @@ class Page:
             self._pieces, self._linked = [], 0
 
 
-def ancestors(nodes: list[Node], number: int) -> list[int]:
-    """The node and those above it, up to the root."""
-    chain = [number]
-    while chain[-1] > 0:
-        chain.append(nodes[chain[-1]].parent)
-    return chain
+def _read_attributes(tag: str, attributes: str) -> tuple[str, Mark]:
+    """The words of an element's classes, id and role, and the mark that they and its visibility give it."""
+    all_words, mark = set(), Mark.DECLARED if _HIDDEN.search(attributes) else Mark.NONE
+    for attribute, value in _NAMING.findall(attributes):
+        # Headings and sections are named after their subject, for links to point at.
+        is_anchor = attribute.lower() == "id" and (tag in PROSE_TAGS or tag == "section")
+        for name in value.split():
+            words = {word.lower() for word in _NAME_WORD.findall(name) if word}
+            all_words |= words
+            if words & FURNITURE_WORDS:
+                is_plain, is_talk = words - LAYOUT_WORDS <= FURNITURE_WORDS, bool(words & COMMENT_WORDS)
+                is_named = is_plain and is_talk if is_anchor else is_plain or is_talk
+                mark = max(mark, Mark.NAMED if is_named else Mark.FAINT)
+    return " ".join(sorted(all_words)), mark
 
 
 def children_of(nodes: list[Node]) -> list[list[int]]:
@@ -155,26 +173,17 @@ def children_of(nodes: list[Node]) -> list[list[int]]:
     return children
 
 
-def align(nodes: list[Node], template: list[Node]) -> dict[int, int]:
-    """The heaviest mapping of nodes onto the template's that keeps parents and order: simple tree matching.
-
-    Only like elements match, and they weigh more if they have the same name. See Yang, "Identifying syntactic
-    differences between two programs", 1991.
-    """
-    children, model_children = children_of(nodes), children_of(template)
-
-    def match(own: int, model: int) -> tuple[int, tuple]:
-        if (nodes[own].tag, nodes[own].is_furniture) != (template[model].tag, template[model].is_furniture):
-            return 0, ()
-        previous = [(0, ())] * (len(model_children[model]) + 1)
-        for child in children[own]:
-            current = [(0, ())]
-            for place, model_child in enumerate(model_children[model]):
-                weight, pairs = match(child, model_child)
-                paired = previous[place][0] + weight, previous[place][1] + pairs
-                current.append(max(current[-1], previous[place + 1], paired, key=lambda option: option[0]))
-            previous = current
-        weight, pairs = previous[-1]
-        return weight + (4 if nodes[own].name == template[model].name else 1), ((own, model), *pairs)
-
-    return dict(match(0, 0)[1])
+def inherited(nodes: list[Node], flags: Iterable[bool]) -> list[bool]:
+    """Whether each node, or one above it, is flagged."""
+    inside = list(flags)
+    for number, node in enumerate(nodes[1:], 1):
+        inside[number] = inside[number] or inside[node.parent]
+    return inside
+
+
+def subtree_sums(nodes: list[Node], amounts: Iterable[float]) -> list[float]:
+    """Each node's amount together with those of all below it."""
+    sums = list(amounts)
+    for number in range(len(nodes) - 1, 0, -1):
+        sums[nodes[number].parent] += sums[number]
+    return sums

@@ -4,11 +4,12 @@ A page is parsed once, into its *layout* (the tree without the text) and its blo
 is its template, and every other is aligned with it, so that corresponding nodes share a *slot*. What the host's pages
 put in a slot then decides: text that stands beside different articles is template, and varying text is content.
 
-Adverts and comments vary too, and a host may have a single page. So what the markup itself declares to be furniture,
-and slots full of links, are left out as well, and so is what has the shape of comments or notices beside the article.
+Adverts and comments vary too, and a host may have a single page. So ``article_nodes`` then picks the article from the
+varying slots, with the markup as evidence.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,21 +17,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.llm.article_nodes import Slot, article_nodes
 from shelfmargin.llm.corpus import pick, store, url_part
-from shelfmargin.llm.dom import PROSE_TAGS, Node, Page, align, ancestors, children_of
+from shelfmargin.llm.dom import Mark, Node, Page, inherited, subtree_sums
 from shelfmargin.llm.texts import bounded_batches
+from shelfmargin.llm.tree_matching import align
 from shelfmargin.operators.joins import lookup
 from shelfmargin.sources.scratch import new_folder
 
-# A slot is template, or navigation, above these shares of its text.
-MAX_RECURRING_SHARE = 0.8
-MAX_LINKED_SHARE = 0.6
-# A text inside a content slot is template if so many of the host's pages have it there.
-CONSTANT_SHARE, MIN_CONSTANT_PAGES = 0.9, 5
-# The search for the article goes down into a child with these shares of the varying text, with or without a headline.
-HEADED_SHARE, DOMINANT_SHARE = 0.1, 0.6
+# A text inside a content slot is template if this share of the host's pages have it there, beside different articles.
+CONSTANT_SHARE = 0.9
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK = pa.struct([("node", pa.int32()), ("text", pa.string()), ("linked", pa.int32()), ("is_new", pa.bool_())])
 _PARSED = "tree string, article long, blocks array<struct<node: int, text: string, linked: int, is_new: boolean>>"
 
@@ -41,9 +38,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and the trimmed blocks are joined by
     line breaks in page order. The result reads the parsed pages and the wrappers from the shared folder.
 
-    Null or empty HTML gives an empty text, and cut-off or ill-nested HTML is read as far as it goes. Pages whose URL
-    has no host count as one host. Ids may be null or repeat. Repeated rows each get their text: copies of one article
-    do not make it template. Other columns are ignored, and an empty table gives an empty result.
+    Null or empty HTML gives an empty text, and cut-off or ill-nested HTML is read as far as it goes. A page of any
+    length, width and depth is read and aligned whole. Pages whose URL has no host count as one host. Ids may be null or
+    repeat. Repeated rows each get their text: copies of one article do not make it template. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     folder = new_folder(pages.sparkSession, "wrappers")
     parsed = store(_parse_pages(pages), f"{folder}/pages")
@@ -80,7 +78,7 @@ def _parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def _align_layouts(parsed: DataFrame) -> DataFrame:
-    """Each distinct layout of a host, with the ``slots`` of its nodes and the number of ``host_pages``."""
+    """Each distinct layout of a host, with the ``slots`` of its nodes, its ``count`` and that of all ``host_pages``."""
 
     @F.arrow_udf("array<long>")
     def slots(hosts: pa.Array, trees: pa.Array, templates: pa.Array) -> pa.Array:
@@ -92,7 +90,7 @@ def _align_layouts(parsed: DataFrame) -> DataFrame:
         F.max(F.struct("count", "tree"))["tree"].alias("template"), F.sum("count").alias("host_pages")
     )
     aligned = lookup(layouts, templates, "host")
-    return aligned.select("layout", "tree", "host_pages", slots("host", "tree", "template").alias("slots"))
+    return aligned.select("layout", "tree", "count", "host_pages", slots("host", "tree", "template").alias("slots"))
 
 
 def _filled_slots(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -121,8 +119,7 @@ def _slot_statistics(filled: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("chars")).otherwise(0)) / F.sum("chars")
 
-    everywhere = F.col("pages") >= F.greatest(CONSTANT_SHARE * F.col("host_pages"), F.lit(MIN_CONSTANT_PAGES))
-    constant = F.col("recurs") & everywhere
+    constant = F.col("recurs") & (F.col("pages") >= CONSTANT_SHARE * F.col("host_pages"))
     # Where most of a slot is constant and it is content all the same, the host's pages are near copies.
     constants = F.when(share(constant) < 0.5, F.collect_list(F.when(constant, F.col("digest"))))
     return texts.groupBy("slot").agg(share(F.col("recurs")).alias("recurring"), constants.alias("constants"))
@@ -133,12 +130,15 @@ def _induce(layouts: DataFrame, filled: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<boolean>")
     def content(trees: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array(map(_content_nodes, trees.to_pylist(), slots.to_pylist()), pa.list_(pa.bool_()))
+        filled = ([Slot(*(slot[name] for name in Slot._fields)) for slot in own] for own in slots.to_pylist())
+        return pa.array(map(article_nodes, map(_nodes, trees.to_pylist()), filled), pa.list_(pa.bool_()))
 
-    amounts = filled.groupBy("layout", "node").agg(F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+    amounts = filled.groupBy("layout", "node").agg(
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), (F.count("*") / F.max("count")).alias("blocks")
+    )
     nodes = layouts.select("layout", F.posexplode("slots").alias("node", "slot"))
     measured = lookup(nodes.join(amounts, ["layout", "node"], "left"), _slot_statistics(filled), "slot").fillna(0)
-    slot = F.struct("node", "chars", "linked", "recurring", F.coalesce("constants", F.array()).alias("constants"))
+    slot = F.struct("node", *Slot._fields, F.coalesce("constants", F.array()).alias("constants"))
     described = measured.groupBy("layout").agg(F.sort_array(F.collect_list(slot)).alias("nodes"))
     return described.join(layouts, "layout").select(
         "layout", content("tree", "nodes").alias("is_content"), F.col("nodes.constants").alias("constants")
@@ -149,17 +149,9 @@ def _nodes(tree: str) -> list[Node]:
     return [Node(*node) for node in json.loads(tree)]
 
 
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes lie in furniture. Some sites wrap each page in a form, so a form around a headline is none."""
-    headed = {above for number, node in enumerate(nodes) if node.tag == "h1" for above in ancestors(nodes, number)}
-    inside = [False]
-    for number, node in enumerate(nodes[1:], 1):
-        inside.append(inside[node.parent] or node.is_furniture and not (node.tag == "form" and number in headed))
-    return inside
-
-
 def _article_hash(page: Page) -> int:
-    furniture = _furniture(page.nodes)
+    headed = subtree_sums(page.nodes, (node.tag == "h1" for node in page.nodes))
+    furniture = inherited(page.nodes, (node.mark >= Mark.NAMED and not held for node, held in zip(page.nodes, headed)))
     return xxhash.xxh32_intdigest("".join(text for node, text, _ in page.blocks if not furniture[node]).encode())
 
 
@@ -171,86 +163,16 @@ def _flag_new(page: Page) -> list[tuple[int, str, int, bool]]:
 
 def _slots(host: str, tree: str, template: str) -> list[int]:
     """A node that the template lacks is known by its parent's slot, its label and how many such came before it."""
-    nodes, slots, taken = _nodes(tree), [], set()
+    nodes, slots, earlier = _nodes(tree), [], Counter()
     matched = align(nodes, _nodes(template))
     for number, node in enumerate(nodes):
-        slot = _hash(host, matched[number]) if number in matched else _hash(slots[node.parent], *node[1:])
-        while slot in taken:
-            slot = _hash(slot)
-        taken.add(slot)
-        slots.append(slot)
+        if number in matched:
+            slots.append(_hash(host, matched[number]))
+        else:
+            slots.append(_hash(slots[node.parent], *node[1:], earlier[node]))
+            earlier[node] += 1
     return slots
 
 
 def _hash(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest(json.dumps(parts).encode()) >> 1
-
-
-def _content_nodes(tree: str, slots: list[dict]) -> list[bool]:
-    nodes = _nodes(tree)
-    furniture, chains = _furniture(nodes), [ancestors(nodes, number) for number in range(len(nodes))]
-    free, template = set(), set()
-    for number, (node, slot, chain) in enumerate(zip(nodes, slots, chains)):
-        # Plain prose in an article element is content even where it recurs, as on a host full of near copies.
-        declared = node.tag in PROSE_TAGS and not node.name and any(nodes[above].tag == "article" for above in chain)
-        is_navigation = slot["linked"] > MAX_LINKED_SHARE * slot["chars"] and not (declared and node.tag != "li")
-        if slot["chars"] and not (furniture[number] or is_navigation):
-            (template if slot["recurring"] > MAX_RECURRING_SHARE and not declared else free).add(number)
-    varying, mass = free or template, [0] * len(nodes)
-    for number in varying:
-        for above in chains[number]:
-            mass[above] += slots[number]["chars"]
-
-    headlines = [number for number in sorted(varying) if nodes[number].tag == "h1"]
-    roots = _article_roots(nodes, chains, mass, headlines)
-    content = {number for number in varying if not roots.isdisjoint(chains[number])}
-    if all(nodes[root].tag != "article" for root in roots):
-        content.update(headlines[:1])
-    return [number in content for number in range(len(nodes))]
-
-
-def _article_roots(nodes: list[Node], chains: list[list[int]], mass: list[int], headlines: list[int]) -> set[int]:
-    """The heaviest article element or, failing that, the container where varying text gathers and what continues it.
-
-    Comments can outweigh the article, so a container with the headline and text of its own goes before a heavier one.
-    What stands beside it stays, unless it is a thread of comments after it, or text without prose before the headline.
-    """
-    root, children = 0, children_of(nodes)
-    for tag in ("main", "article"):
-        marked = (number for number, node in enumerate(nodes) if node.tag == tag and root in chains[number])
-        root = max((number for number in marked if mass[number]), key=mass.__getitem__, default=root)
-    headed = {above: mass[above] - mass[number] for number in headlines[:1] for above in chains[number]}
-
-    def has_paragraphs(number: int, share: float) -> bool:
-        return any(nodes[child].tag == "p" and mass[child] > share * mass[number] for child in children[number])
-
-    def is_thread(number: int) -> bool:
-        """Two or more like boxes without headings, with no text around them."""
-        entries = [child for child in children[number] if mass[child]]
-        if sum(mass[entry] for entry in entries) < mass[number] or number in titled:
-            return False
-        if len(entries) == 1:
-            return is_thread(entries[0])
-        return len({nodes[entry] for entry in entries}) == 1 and nodes[entries[0]].tag == "div"
-
-    def continues(sibling: int, chosen: int) -> bool:
-        if nodes[sibling].tag == nodes[chosen].tag == "section":
-            return True
-        return not is_thread(sibling) if sibling > chosen else sibling in with_prose or chosen not in headed
-
-    prose = [number for number, node in enumerate(nodes) if mass[number] and node.tag in PROSE_TAGS]
-    with_prose = {above for number in prose for above in chains[number]}
-    titled = {above for number in prose if nodes[number].tag in _HEADINGS for above in chains[number]}
-    beside = set()
-    while nodes[root].tag != "article" and not has_paragraphs(root, HEADED_SHARE):
-        containers = [child for child in children[root] if nodes[child].tag not in PROSE_TAGS]
-        leading = [child for child in containers if headed.get(child, 0) > HEADED_SHARE * mass[root]]
-        dominant = [child for child in containers if mass[child] > DOMINANT_SHARE * mass[root]]
-        # A headline with a byline or a summary, beside a container of plain paragraphs, is no article yet.
-        if any(has_paragraphs(child, DOMINANT_SHARE) for child in dominant):
-            leading = [child for child in leading if headed[child] > 2 * HEADED_SHARE * mass[root]]
-        if not (leading or dominant):
-            break
-        siblings, root = children[root], (leading or dominant)[0]
-        beside.update(sibling for sibling in siblings if sibling != root and mass[sibling] and continues(sibling, root))
-    return {root, *beside}

@@ -1,8 +1,13 @@
 """The pages here, the broken ones too, are made up for the tests."""
 
+import random
+from itertools import combinations, product
+
 import pytest
 
-from shelfmargin.llm.dom import Page, align
+from shelfmargin.llm import queries
+from shelfmargin.llm.dom import Node, Page, children_of
+from shelfmargin.llm.tree_matching import SAME_NAME_WEIGHT, align
 from shelfmargin.llm.wrapper_induction import extract_articles
 from tests.llm.corpora import bag, prose, table
 
@@ -35,8 +40,7 @@ def extracted(spark, pages: list[tuple[str, str]]) -> list[str]:
     ids=lambda value: str(value)[:24],
 )
 def test_blocks_of_broken_html(html, blocks):
-    page = Page(html)
-    assert [text for _, text, _ in page.blocks] == blocks and len(page.nodes) < 100
+    assert [text for _, text, _ in Page(html).blocks] == blocks
 
 
 def test_tree_matching_steps_over_an_inserted_node():
@@ -45,6 +49,77 @@ def test_tree_matching_steps_over_an_inserted_node():
     assert align(shifted, template) == {0: 0, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 8: 6}
 
 
+def test_tree_matching_is_as_heavy_as_the_best_of_all_mappings():
+    draw = random.Random(0)
+
+    def random_tree() -> list[Node]:
+        below = range(1, draw.randint(2, 10))
+        return [Node(-1, "", "", 0), *(Node(draw.randrange(n), draw.choice("aab"), draw.choice("xy"), 0) for n in below)]
+
+    for left, right in ((random_tree(), random_tree()) for _ in range(300)):
+
+        def weight(own: int, model: int) -> int:
+            return (left[own].tag == right[model].tag) * (SAME_NAME_WEIGHT if left[own].name == right[model].name else 1)
+
+        def best(own: int, model: int) -> int:
+            some, others = children_of(left)[own], children_of(right)[model]
+            ways = (way for k in range(len(some) + 1) for way in product(combinations(some, k), combinations(others, k)))
+            return weight(own, model) and weight(own, model) + max(sum(map(best, *way)) for way in ways)
+
+        found = align(left, right)
+        assert sum(weight(*pair) for pair in found.items()) == best(0, 0)
+        assert all(found[left[own].parent] == right[model].parent for own, model in found.items() if own)
+        assert all(found[a] < found[b] for a, b in combinations(sorted(found), 2) if left[a].parent == left[b].parent)
+
+
+def test_the_query_needs_the_alignment_to_find_a_template_that_shifts(spark, tmp_path, monkeypatch):
+    def html(page: int) -> str:
+        box = f"<div class=skin-{'abc'[page]}><p>{sentence('terms', 60)}</div>"
+        return f"<main>{'<div></div>' * page}<h1>Title {page}</h1><p>{sentence(page)}{box}</main>"
+
+    rows = [(page, "https://shifting.example/", html(page)) for page in range(3)]
+    table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+    articles = bag([(f"Title {page}\n{sentence(page)}",) for page in range(3)])
+    assert bag(queries.main_texts(spark, str(tmp_path)).select("text")) == articles
+    monkeypatch.setattr("shelfmargin.llm.wrapper_induction.align", lambda nodes, template: {0: 0})
+    assert all(sentence("terms", 60) in row.text for row in queries.main_texts(spark, str(tmp_path)).collect())
+
+
+@pytest.mark.parametrize("num_pages", [1, 30])
+def test_no_name_or_shape_costs_a_part_of_the_article(spark, num_pages):
+    layouts = [
+        "<div class=content-sidebar-wrap><main><article><h1>{}</h1><p>{}<p>{}<p>{}</article></main></div>",
+        "<div class='content sidebar'><h1>{}</h1><p>{}<p>{}<p>{}</div>",
+        "<div class=widget><h2>{}</h2><p>{}<p>{}<p>{}</div>",
+        "<article class='post topic-social-media'><h1>{}</h1><p>{}<p>{}<p>{}</article>",
+        "<article><h1>{}</h1><section id=binary-search><p>{}</section><h2 id=related-work>{}</h2><p>{}</article>",
+        "<article><h1>{}</h1><p>{}<ul><li><a href=/a>{}</a><li><a href=/b>{}</a></ul></article>",
+        "<div><h1>{}</h1><p>{}<ol><li><a href=/a>{}</a><li><a href=/b>{}</a></ol></div>",
+        "<main><article><h1>{}</h1><p>{}</article><article><h2>{}</h2><p>{}</article></main>",
+        "<div><h1>{}</h1><p>{}</div><div><div><p>{}</div><div><p>{}</div></div>",
+        "<page-frame class=modal><h1>{}</h1><p>{}<p>{}<p>{}</p></page-frame>",
+    ]
+    cases = list(product(enumerate(layouts), range(num_pages)))
+    texts = [[sentence((page, block)) for block in range(4)] for _, page in cases]
+    pages = [
+        (f"host{number}.example", f"{layout.format(*text)}<div class=sidebar><p>{sentence((page, 'side'))}</div>")
+        for ((number, layout), page), text in zip(cases, texts)
+    ]
+    assert extracted(spark, pages) == list(map("\n".join, texts))
+
+
+def test_depth_width_and_the_number_of_pages_change_nothing(spark):
+    def html(page: int, depth: int, width: int) -> str:
+        article = f"<article><h1>Title {page}</h1><p>{sentence(page)}<p>Thank you for reading"
+        boxes = f"{'<div></div>' * width}<div>Printed on recycled pixels</div><div>Note {page}</div>"
+        return f"{'<div>' * depth}<nav>{sentence(-page)}</nav>{article}{boxes}{'<h2></h2>' * page}</article><footer>{page}"
+
+    hosts = [(5, 10, 1), (4, 10, 1), (2, 10, 1), (2, 70, 1), (2, 3000, 1), (2, 10, 3000)]
+    pages = [(f"{count}-{depth}-{width}", page, depth, width) for count, depth, width in hosts for page in range(count)]
+    found = extracted(spark, [(host, html(*shape)) for host, *shape in pages])
+    assert found == [f"Title {page}\n{sentence(page)}\nNote {page}" for _, page, _, _ in pages]
+
+
 def test_a_template_is_induced_where_the_markup_gives_no_hint(spark):
     articles = [[sentence((page, block)) for block in range(2 + page % 3)] for page in range(12)]
     pages = [
@@ -70,13 +145,13 @@ def test_furniture_that_varies_is_left_out_even_on_a_host_with_one_page(spark, c
         return (
             f"<form><header><h2>{noise('header')}</h2></header><div><a href=/>{noise('links')}</a></div>"
             f"<div id=cookieNotice>{noise('notice')}</div><{container}><h1>Title {page}</h1><p>{sentence(page)}"
-            f"<div class='ad-slot'>{noise('advert')}</div><ul><li>Point {page}</ul><p>See <a href=/>this</a>."
+            f"<div class='ad-slot'>{noise('advert')}</div><ul><li>Point {page}</ul><p>See <a href=/>{page}</a>."
             f"<section class=comments><article><p>{noise('comment')}</article></section></{container.split()[0]}>"
             f"<aside>{noise('aside')}</aside></form><form><p>{noise('form')}</form><footer>{noise('footer')}"
         )
 
     pages = [("lone.example" if page else "busy.example", html(page)) for page in range(4)]
-    assert extracted(spark, pages) == [f"Title {page}\n{sentence(page)}\nPoint {page}\nSee this." for page in range(4)]
+    assert extracted(spark, pages) == [f"Title {page}\n{sentence(page)}\nPoint {page}\nSee {page}." for page in range(4)]
 
 
 @pytest.mark.parametrize(
