@@ -79,6 +79,11 @@ def without_rows(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     return without_keys(keyed, dropped, "key")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers to a row for broadcast, if a count shows that it is short."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def row_bytes() -> Column:
     """What a row weighs in a task."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES

@@ -5,7 +5,6 @@ The index is a Parquet table, partitioned by documents. A *segment* is a few meg
 short list in each segment, and segments are searched independently.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -18,19 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.corpus import documents, numbered_groups, pick, row_key, store
+from shelfmargin.llm.corpus import Workspace, broadcast_if_few, documents, pick, row_key, store
 from shelfmargin.llm.texts import Texts, Words, bounded_batches, is_alphanumeric
-from shelfmargin.sources.scratch import Scratch, new_folder
+from shelfmargin.operators.joins import lookup
+from shelfmargin.sources.scratch import new_folder
 
 WINDOW = 10
 SEGMENT_BYTES = 8 << 20
-QUERY_BLOCK_BYTES = 2 << 20
-_DOCS = "array<struct<doc_id: long, digest: long, n_words: long>>"
-_MATCHES = "segment long, place int, doc_id long, item_id string, start long, end long"
-_PHRASES = (
-    "block int, terms array<string>, windows array<int>, holders array<long>, holder_offsets array<long>, "
-    "item_ids array<string>"
+WINDOWS_PER_TASK = 200_000
+_INDEX = (
+    "segment long, term string, frequency long, positions array<int>, "
+    "docs array<struct<doc_id: long, digest: long, n_words: long>>"
 )
+_MATCHES = "segment long, place int, doc_id long, item_id string, start long, end long"
 _FAR = 1 << 30
 
 
@@ -54,13 +53,14 @@ def build_index(docs: DataFrame, location: str, segment_bytes: int = SEGMENT_BYT
                 {
                     "segment": np.full(num_terms + 1, segment),
                     "term": pa.concat_arrays([words.vocabulary, pa.nulls(1, pa.binary())]).view(pa.string()),
+                    "frequency": np.diff(offsets),
                     "positions": ragged.list_array(offsets, postings.astype(np.int32)),
                     "docs": ragged.list_array(np.append(np.zeros(num_terms + 1), len(batch)), listed),
                 }
             )
 
     rows = documents(docs).select("text", row_key("text").alias("key")).select("text", "key.*")
-    return store(rows.mapInArrow(invert, f"segment long, term string, positions array<int>, docs {_DOCS}"), location)
+    return store(rows.mapInArrow(invert, _INDEX), location)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def search(
     items: DataFrame,
     window: int = WINDOW,
     slop: int = 0,
-    block_bytes: int = QUERY_BLOCK_BYTES,
+    windows_per_task: int = WINDOWS_PER_TASK,
     location: str | None = None,
 ) -> DataFrame:
     """Find every occurrence of any ``window`` consecutive words of the items' ``text``. A shorter item is one window.
@@ -83,40 +83,67 @@ def search(
     such a stretch that holds no shorter one. Returns the maximal spans of words (``start``, ``end``) that an item's
     occurrences cover in a document, with ``item_id`` as text, ``doc_id``, ``segment`` and ``place``.
 
-    The executors cut the items into windows, in blocks of about ``block_bytes``. One block at a time is broadcast,
-    reads the postings of its own terms, and writes its matches below ``location``, by default a new shared folder.
+    The index is read three times, however many items there are: for the frequencies of their terms, for the lists of
+    each window's two rarest terms, and for its other lists in just the segments where those two meet. The matches are
+    written to ``location``, by default a new shared folder.
     """
     if window < 1 or slop < 0:
         raise ValueError("A window needs a word, and the slop cannot be negative")
-    queries = pick(items, item_id="item_id", text="text").selectExpr("string(item_id) item_id", "string(text) text")
-    queries = queries.where(F.isnotnull("text")).distinct()
-    (num_bytes,) = queries.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
-    num_blocks = math.ceil((num_bytes or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), num_blocks)
-    dealt = numbered_groups(queries.withColumn("block", block), "block", num_blocks)
-    cut = dealt.applyInArrow(lambda key, rows: _Phrases.of(rows, window).to_row(key[0]), _PHRASES)
-    spark = index.sparkSession
-    location = location or new_folder(spark, "matches")
-    with Scratch(spark) as scratch:
-        cut.write.partitionBy("block").parquet(folder := scratch.new_folder())
-        stored = spark.read.schema(_PHRASES).parquet(folder)
-        numbers = sorted(number for (number,) in stored.select("block").collect())
-        for number in numbers:
-            phrases = _Phrases.from_row(stored.where(F.col("block") == number).drop("block").toArrow(), window)
-            _search_block(index, phrases, slop, f"{location}/{number}")
-    return spark.read.schema(_MATCHES).parquet(*(f"{location}/{number}" for number in numbers))
-
-
-def _search_block(index: DataFrame, phrases: "_Phrases", slop: int, location: str) -> None:
-    spark = index.sparkSession
-    terms = spark.createDataFrame(pa.table({"wanted": pa.concat_arrays([phrases.terms, pa.nulls(1, pa.string())])}))
-    segments = index.join(F.broadcast(terms), F.col("term").eqNullSafe(F.col("wanted")), "left_semi").groupBy("segment")
-    shared = spark.sparkContext.broadcast(vars(phrases))
-    try:
-        matches = segments.applyInArrow(lambda rows: _search_segment(rows, _Phrases(**shared.value), slop), _MATCHES)
-        store(matches, location)
-    finally:
-        shared.destroy()
+    lists = index.withColumn("key", F.xxhash64("term"))
+    with Workspace(index.sparkSession) as workspace:
+        windows = workspace.keep(_cut_windows(items, window))
+        probes = workspace.keep(_rarest_terms(lists, windows, workspace))
+        survivors = workspace.keep(_meeting_places(lists, probes, slop, workspace).join(windows, "phrase"))
+
+        # An item's windows stay together, so that a task can merge their spans.
+        parts = survivors.groupBy("segment").agg(F.ceil(F.count("*") / windows_per_task).alias("parts"))
+        tasks = lookup(survivors, parts, "segment").withColumn("part", F.pmod(F.xxhash64("item_id"), "parts"))
+        terms = tasks.select("segment", "part", F.explode(F.array_append("terms", None)).alias("term"))
+        needed = workspace.keep(terms.select("segment", "part", F.xxhash64("term").alias("key")).distinct())
+        fetched = lists.join(broadcast_if_few(needed), ["segment", "key"])
+        together = fetched.groupBy("segment", "part").cogroup(tasks.groupBy("segment", "part"))
+        matches = together.applyInArrow(lambda rows, own: _search_segment(rows, _Phrases.of(own, window), slop), _MATCHES)
+        return store(matches, location or new_folder(index.sparkSession, "matches"))
+
+
+def _cut_windows(items: DataFrame, width: int) -> DataFrame:
+    """The ``terms`` of each distinct window of each ``item_id``, and their hash ``phrase``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            words = _terms(batch["text"])
+            counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
+            item, starts = np.repeat(np.arange(len(batch)), counts), ragged.ranges(words.offsets[:-1], counts)
+            lengths = np.minimum(words.counts, width)[item]
+            for part in ragged.portions(lengths, 1 << 20):
+                terms = words.vocabulary.take(words.ids[ragged.ranges(starts[part], lengths[part])]).view(pa.string())
+                listed = ragged.list_array(ragged.offsets_of(lengths[part]), terms)
+                yield pa.record_batch({"item_id": batch["item_id"].take(item[part]), "terms": listed})
+
+    rows = pick(items, item_id="item_id", text="text").selectExpr("string(item_id) item_id", "string(text) text")
+    return rows.mapInArrow(cut, "item_id string, terms array<string>").distinct().withColumn("phrase", F.xxhash64("terms"))
+
+
+def _rarest_terms(lists: DataFrame, windows: DataFrame, workspace: Workspace) -> DataFrame:
+    """For each ``phrase`` whose terms all occur: the keys of the ``first`` and ``second`` rarest, and their ``gap``."""
+    slots = windows.select("terms", "phrase").distinct().select("*", F.posexplode("terms").alias("slot", "term"))
+    slots = slots.withColumn("key", F.xxhash64("term"))
+    wanted = lists.join(broadcast_if_few(workspace.keep(slots.select("key").distinct())), "key", "left_semi")
+    counted = lookup(slots, wanted.groupBy("key").agg(F.sum("frequency").alias("frequency")), "key", "inner")
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "slot", "key"))).alias("slots")
+    complete = counted.groupBy("terms", "phrase").agg(by_rarity).where(F.size("slots") == F.size("terms"))
+    pairs = complete.selectExpr("phrase", "slots[0] AS first", "coalesce(get(slots, 1), slots[0]) AS second")
+    return pairs.selectExpr("phrase", "first.key AS first", "second.key AS second", "second.slot - first.slot AS gap")
+
+
+def _meeting_places(lists: DataFrame, probes: DataFrame, slop: int, workspace: Workspace) -> DataFrame:
+    """Each ``segment`` and ``phrase`` in which the shifted list of the rarest term intersects that of the second."""
+    keys = workspace.keep(probes.select(F.explode(F.array("first", "second")).alias("key")).distinct())
+    rare = workspace.keep(lists.join(broadcast_if_few(keys), "key", "left_semi").select("segment", "key", "positions"))
+    anchored = probes.join(rare.toDF("segment", "first", "anchors"), "first")
+    paired = anchored.join(rare.toDF("segment", "second", "positions"), ["segment", "second"])
+    expected = F.expr(f"flatten(transform(anchors, anchor -> sequence(anchor + gap - {slop}, anchor + gap + {slop})))")
+    return paired.where(F.arrays_overlap(expected, "positions")).select("segment", "phrase")
 
 
 def _terms(column: pa.Array | pa.ChunkedArray) -> Words:
@@ -135,26 +162,13 @@ class _Phrases:
     item_ids: pa.StringArray
 
     @classmethod
-    def of(cls, items: pa.Table, width: int) -> Self:
-        words = _terms(items["text"])
-        counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-        item = np.repeat(np.arange(len(items)), counts)
-        places = ragged.ranges(words.offsets[:-1], counts)[:, None] + np.arange(width)
-        rows = np.where(places < words.offsets[item + 1, None], words.ids.take(places, mode="clip"), -1)
-        pairs = np.unique(np.column_stack((rows, item)), axis=0)
+    def of(cls, windows: pa.Table, width: int) -> Self:
+        listed, items = windows["terms"].combine_chunks(), windows["item_id"].combine_chunks().dictionary_encode("encode")
+        terms, rows = listed.flatten().dictionary_encode(), np.full((len(windows), width), -1)
+        rows[np.arange(width) < listed.value_lengths().to_numpy()[:, None]] = terms.indices.to_numpy()
+        pairs = np.unique(np.column_stack((rows, items.indices.to_numpy())), axis=0)
         offsets = ragged.run_offsets(*pairs.T[:-1])
-        windows, terms = pairs[offsets[:-1], :-1].astype(np.int32), words.vocabulary.view(pa.string())
-        return cls(terms, windows, pairs[:, -1], offsets, items["item_id"].combine_chunks())
-
-    @classmethod
-    def from_row(cls, row: pa.Table, width: int) -> Self:
-        terms, windows, holders, offsets, item_ids = (column[0].values for column in row.columns)
-        return cls(terms, windows.to_numpy().reshape(-1, width), holders.to_numpy(), offsets.to_numpy(), item_ids)
-
-    def to_row(self, block: pa.Scalar) -> pa.Table:
-        flat = vars(self) | {"windows": self.windows.ravel()}
-        cells = {name: ragged.list_array(np.array([0, len(values)]), values) for name, values in flat.items()}
-        return pa.table({"block": pa.repeat(block, 1)} | cells)
+        return cls(terms.dictionary, pairs[offsets[:-1], :-1], pairs[:, -1], offsets, items.dictionary)
 
 
 class _Postings:

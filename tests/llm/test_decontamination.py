@@ -1,5 +1,4 @@
 import pytest
-from pyspark import Broadcast, SparkContext
 
 from shelfmargin.llm.decontamination import contamination, drop_contaminated, overlap
 from shelfmargin.llm.positional_index import build_index, search
@@ -19,11 +18,11 @@ def test_hits_agree_with_brute_force(spark):
 
 
 @pytest.mark.parametrize("slop", [0, 1, 4])
-def test_phrase_and_proximity_search_over_many_segments_and_blocks_of_items(spark, tmp_path, slop):
+def test_phrase_and_proximity_search_over_many_segments_and_tasks(spark, tmp_path, slop):
     rows = [(number, prose(number, number, vocabulary=7)) for number in range(70)]
     items = [(number, prose(-number, 2 + number, vocabulary=7)) for number in range(1, 7)]
     index = build_index(table(spark, rows), str(tmp_path / "index"), segment_bytes=900)
-    matches = search(index, table(spark, items, ITEMS), window=5, slop=slop, block_bytes=60)
+    matches = search(index, table(spark, items, ITEMS), window=5, slop=slop, windows_per_task=3)
     assert bag(overlap(index, matches)) == bag(brute_force.contamination(rows, items, 5, slop))
 
 
@@ -36,15 +35,26 @@ def test_the_stored_index_has_every_position_and_a_search_returns_spans(spark, t
     assert bag(matches.select("doc_id", "item_id", "start", "end")) == bag([(1, "7", 0, 2), (1, "7", 4, 6)])
 
 
-def test_each_block_of_items_is_released_before_the_next_is_broadcast(spark, tmp_path, monkeypatch):
-    rows, events = [(number, f"item number {number}") for number in range(8)], []
-    index = build_index(table(spark, rows), str(tmp_path / "index"))
-    broadcast, destroy = SparkContext.broadcast, Broadcast.destroy
-    monkeypatch.setattr(SparkContext, "broadcast", lambda *args: events.append("sent") or broadcast(*args))
-    monkeypatch.setattr(Broadcast, "destroy", lambda *args: events.append("released") or destroy(*args))
-    matches = search(index, table(spark, rows, ITEMS), block_bytes=60)
-    assert events == ["sent", "released"] * 2
-    assert bag(matches.select("doc_id", "item_id")) == bag([(number, str(number)) for number in range(8)])
+@pytest.mark.parametrize(("num_items", "max_broadcast_keys"), [(2, 1000), (3000, 0)])
+def test_the_index_is_read_three_times_however_many_items_there_are(
+    spark, tmp_path, monkeypatch, num_items, max_broadcast_keys
+):
+    rows = [(number, f"item number {number}") for number in range(3000)]
+    index, rows_read = build_index(table(spark, rows), str(tmp_path / "index")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with monkeypatch.context() as patched:
+        patched.setattr("shelfmargin.llm.corpus.MAX_BROADCAST_KEYS", max_broadcast_keys)
+        for way_to_the_driver in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patched.setattr(type(index), way_to_the_driver, None)
+        items = table(spark, rows[:num_items], ITEMS)
+        matches = search(index.mapInArrow(counted, index.schema), items, windows_per_task=100)
+    assert rows_read.value == 3 * index.count()
+    assert bag(matches.select("doc_id", "item_id")) == bag([(number, str(number)) for number in range(num_items)])
 
 
 def test_the_filter_drops_only_the_rows_that_are_hit(spark):
