@@ -4,6 +4,7 @@ A host's failure rate says little while it has few documents. So the rates of al
 beta distribution, which is fitted to them, and each host is judged by its posterior mean.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,6 @@ from shelfmargin.sources.scratch import checkpoint
 # Characters that are rare in prose and common in markup and spam.
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# How many documents the prior weighs, at least and at most.
-MIN_STRENGTH, MAX_STRENGTH = 2.0, 1000.0
 
 
 @dataclass(frozen=True)
@@ -30,6 +29,7 @@ class Rules:
     """The two base rules reject a document. All four count against its host.
 
     A host is rejected if its documents pass less than ``min_relative_pass_rate`` times as often as the corpus's do.
+    The prior weighs at least ``min_prior_documents``, so that no host is ever judged by a single document.
     """
 
     min_words: int = 50
@@ -37,6 +37,7 @@ class Rules:
     max_symbol_percent: int = 10
     max_dup_lines_per_1000_words: int = 20
     min_relative_pass_rate: float = 0.5
+    min_prior_documents: float = 2.0
 
     def base_failed(self) -> Column:
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
@@ -76,8 +77,9 @@ def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .groupBy("host")
         .agg(F.count("*").alias("documents"), F.count_if(rules.any_failed()).alias("failures"))
     )
-    mean, strength = beta_prior(hosts)
-    rate = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
+    mean, fitted = beta_prior(hosts)
+    strength = max(fitted, rules.min_prior_documents)
+    rate = mean + (F.col("failures") - mean * F.col("documents")) / (F.col("documents") + strength)
     rejected = 1 - rate < rules.min_relative_pass_rate * (1 - mean)
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rejected})
 
@@ -85,22 +87,22 @@ def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean and the strength (alpha plus beta) of the hosts' failure rates, by the method of moments.
 
-    What sampling alone would make the rates scatter is taken out. See Kleinman, "Proportions with extraneous
-    variance: single and independent samples", 1973.
+    What sampling alone would make the rates scatter is taken out. If that is all of it, the strength is infinite and
+    every host gets the mean. See Kleinman, "Proportions with extraneous variance: single and independent samples", 1973.
     """
     size, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
     count, total, failed, squares, weighted = hosts.agg(
         F.count("*"), F.sum(size), F.sum(failures), F.sum(size * size), F.sum(failures * failures / size)
     ).first()
     if not count:
-        return 0.0, MAX_STRENGTH
+        return 0.0, math.inf
     mean = failed / total
     variance = mean * (1 - mean)
     excess = weighted - failed * mean - (count - 1) * variance
     room = variance * (total - squares / total - (count - 1))
     if excess <= 0 or room <= 0:
-        return mean, MAX_STRENGTH
-    return mean, min(max(room / excess - 1, MIN_STRENGTH), MAX_STRENGTH)
+        return mean, math.inf
+    return mean, max(room / excess - 1, 0.0)
 
 
 def _judge(rows: DataFrame, rules: Rules) -> DataFrame:

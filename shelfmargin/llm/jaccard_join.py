@@ -36,6 +36,7 @@ def similar_documents(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     region_items: int = REGION_ITEMS,
     leaf_pairs: int = LEAF_PAIRS,
@@ -44,16 +45,18 @@ def similar_documents(
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer than ``shingle_words`` is one
     shingle. Shingles are compared by 64-bit hashes. Returns one row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id that links lead to, its own included) and ``n_links`` (how many other rows it is
-    linked with directly). The last three arguments bound a task's memory and do not change the result.
+    ``component_id`` (the smallest id that links lead to, its own included) and, with ``count_links``, ``n_links`` (how
+    many other rows it is linked with directly). Counting has to compare all pairs in a crowd of heavily edited copies.
+    The last three arguments bound a task's memory and do not change the result.
 
     A null or blank text has no shingles and no links, and a text of any length counts whole. Rows with a null or
     repeated id are documents like any other, so repeated rows are linked. A component's id is null only if all its
     ids are. Other columns are ignored, and an empty table gives an empty result.
     """
     blocks = Blocks.of(documents(docs), block_bytes)
-    groups = _group(blocks, threshold, shingle_words, region_items=region_items, leaf_pairs=leaf_pairs)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    options = {"count_links": count_links, "region_items": region_items, "leaf_pairs": leaf_pairs}
+    groups = _group(blocks, threshold, shingle_words, **options)
+    return groups.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(

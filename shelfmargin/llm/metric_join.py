@@ -7,8 +7,9 @@ Spark and then within a task, and every pair meets in one place at most. See Jac
 joins", 2008, and Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012.
 
 Pivots cannot part a crowd of near copies. Those within half the radius of the pivots' consensus are all linked, again
-by the triangle inequality, and are never compared. Where links need not be counted, the same goes for all that are
-linked with one pivot. Any other region that pivots fail to shrink is dealt by lot into cells that are small enough.
+by the triangle inequality, and are never compared. Where links need not be counted, a dense region is instead swept
+from its centre outwards, and sets that are already connected are not compared. Any other region that pivots fail to
+shrink is dealt by lot into cells that are small enough.
 """
 
 import itertools
@@ -34,8 +35,11 @@ LEAF_PAIRS = 256 * 256
 NUM_PIVOTS = 8
 MAX_CELLS = 64
 
-# The side of a member: it pairs with any other, with those of the other side, or is known to be linked with all.
-_ANY, _LEFT, _RIGHT, _LINKED = range(4)
+# The side of a member: it pairs with any other, with those of the other side, or with none as it is known to be
+# connected with all. A crowd is a left side that is known to be connected.
+_ANY, _LEFT, _RIGHT, _LINKED, _CROWD = range(5)
+# So many sets of a dense region are compared with the others at a time.
+_STRIP = 32
 # What a member counts for besides its items, so that a region of tiny sets is bounded too.
 _MEMBER_ITEMS = 64
 _MEMBERS = "region string, side byte, parent_size long, node long, weight long, items binary"
@@ -151,7 +155,7 @@ def _measure(regions: DataFrame) -> DataFrame:
     return regions.groupBy("region").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("side") != _RIGHT).alias("lefts"),
-        F.count_if(F.col("side") != _LEFT).alias("rights"),
+        F.count_if(F.col("side").isin(_ANY, _RIGHT)).alias("rights"),
         F.sum(F.length("items") / 8 + _MEMBER_ITEMS).alias("load"),
     )
 
@@ -161,8 +165,11 @@ def _split_regions(regions: DataFrame, large: DataFrame, join: "_Join", region_i
     paired = large.where((F.col("lefts") > 0) & (F.col("rights") > 0))
     excess = F.col("load") / region_items
     # Parts are smaller than a task could take, because each member is written once for every window that it lies in.
-    plans = paired.withColumns({"parts": F.ceil(excess * NUM_PIVOTS), "few_enough": F.col("size") / excess / 2})
-    members = lookup(regions, plans, "region", "inner")
+    # Those in which a crowd may grow are larger, since each member then has more chances to join it.
+    may_grow = F.expr(f"{not join.count_links} AND lefts + rights = 2 * size AND 4 * size <= 3 * parent_size")
+    parts = F.ceil(excess * F.when(may_grow, 1).otherwise(NUM_PIVOTS))
+    plan = {"parts": parts, "few_enough": F.col("size") / excess / 2}
+    members = lookup(regions, paired, "region", "inner").withColumns(plan)
     draw = F.xxhash64("region", "node")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(draw, "node"))
     pivots = members.withColumn("rank", rank).where(F.col("rank") <= NUM_PIVOTS).drop("rank")
@@ -189,27 +196,31 @@ class _Join:
         region = region.sort_by("node")
         sets, nodes, weights = Sets.of(region["items"]), region["node"].to_numpy(), region["weight"].to_numpy()
         labels, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+        crowd = np.flatnonzero(region["side"].to_numpy() == _CROWD)
+        _unite(labels, crowd, crowd[:1].repeat(len(crowd)))
         pending = [(np.arange(len(sets)), region["side"].to_numpy(), _NO_PARENT, -1)]
         while pending:
             members, sides, parent_size, seed = pending.pop()
-            left, right = members[sides != _RIGHT], members[sides != _LEFT]
+            left, right = members[sides != _RIGHT], members[(sides == _ANY) | (sides == _RIGHT)]
             if sides[0] == _LINKED:
                 links[members] += weights[members].sum() - weights[members]
                 _unite(labels, members, np.full(len(members), members[0]))
-            elif len(left) * len(right) > self.leaf_pairs:
+            elif len(left) * len(right) <= self.leaf_pairs:
+                similar = self._compare(sets, left, right, labels)
+                similar = np.triu(similar, 1) if sides[0] == _ANY else similar
+                links[left] += similar @ weights[right]
+                links[right] += weights[left] @ similar
+            else:
                 draws, part = _draws(nodes[members], seed), sets.take(members)
                 pivots = part.take(np.argsort(draws[:, 1])[:NUM_PIVOTS])
                 shape = _Shape(len(members), len(left), len(right), parent_size, math.sqrt(self.leaf_pairs))
+                if not self.count_links and (shape.resists_pivots or self._is_dense(pivots)):
+                    self._sweep(sets, left, right, pivots, labels)
+                    continue
                 for _, index, new_sides in self._split(part, sides, pivots, shape, draws):
                     pending.append((members[index], new_sides, len(members), seed - 1))
-            elif len(left) and len(right):
-                similar = _at_least(self.threshold, *sets.take(left).overlap(sets.take(right)))
-                similar = np.triu(similar, 1) if sides[0] == _ANY else similar
-                links[left] += similar @ weights[right]
-                links[right] += weights[left] @ similar
-                rows, columns = np.nonzero(similar & (labels[left, None] != labels[right]))
-                _unite(labels, left[rows], right[columns])
-        return pa.table({"node": nodes[links > 0], "label": nodes[labels[links > 0]], "links": links[links > 0]})
+        linked = np.bincount(labels)[labels] > 1
+        return pa.table({"node": nodes[linked], "label": nodes[labels[linked]], "links": links[linked]})
 
     def split_part(self, part: pa.Table, seed: int) -> pa.Table:
         is_pivot = part["is_pivot"].to_numpy()
@@ -232,14 +243,13 @@ class _Join:
     def _split(
         self, sets: Sets, sides: np.ndarray, pivots: Sets, shape: _Shape, draws: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The number, members and sides of each smaller region. Where a member goes depends on no other member."""
-        if (sides == _ANY).all() and (crowd := self._crowd(sets, pivots)) is not None:
+        """The number, members and sides of each smaller region. The sets may be any part of the region."""
+        if (sides == _ANY).all() and (crowd := self._crowd(sets, pivots, shape)) is not None:
             member = np.tile(np.arange(len(sets)), 2)
             child = np.concatenate((crowd, np.full(len(sets), 2)))
-            side = np.concatenate((np.where(crowd, _LINKED, _ANY), np.where(crowd, _LEFT, _RIGHT)))
+            side = np.concatenate((np.where(crowd, _LINKED, _ANY), np.where(crowd, _CROWD, _RIGHT)))
         else:
-            # Pivots that lie in each other's windows would put nearly every member in all of them.
-            futile = shape.resists_pivots or _at_least(2 * self.threshold - 1, *pivots.overlap(pivots)).mean() > 0.75
+            futile = shape.resists_pivots or self._is_dense(pivots)
             homes, near = shape.deal(sides, draws) if futile else self._cells(sets, pivots, draws)
             member, other = np.nonzero(near)
             home, side = homes[member], sides[member]
@@ -255,19 +265,55 @@ class _Join:
         reach = distances.min(axis=1, keepdims=True) + 2 * float(1 - self.threshold) + 1e-9
         return np.argmin(distances + 1e-10 * draws[:, : len(pivots)], axis=1), distances <= reach
 
-    def _crowd(self, sets: Sets, pivots: Sets) -> np.ndarray | None:
-        """Which sets need no comparing with each other, if that holds for most of the pivots."""
-        if not self.count_links:
-            partners = _at_least(self.threshold, *pivots.overlap(pivots)).sum(axis=1)
-            if 2 * partners.max() > len(pivots):
-                return _at_least(self.threshold, *sets.overlap(pivots.take(partners.argmax(keepdims=True))))[:, 0]
-        items, holders = np.unique(pivots.items, return_counts=True)
-        common = items[2 * holders > len(pivots)]
-        centre, close = Sets(common, np.array([0, len(common)])), (1 + self.threshold) / 2
+    def _is_dense(self, pivots: Sets) -> bool:
+        """Whether the pivots lie in each other's windows, which would put nearly every member in all of them."""
+        return _at_least(2 * self.threshold - 1, *pivots.overlap(pivots)).mean() > 0.75
+
+    def _crowd(self, sets: Sets, pivots: Sets, shape: _Shape) -> np.ndarray | None:
+        """Which sets need no comparing with each other, if the pivots promise that many are such."""
+        centre, close = _consensus(pivots), (1 + self.threshold) / 2
+        if not self.count_links and self._is_dense(pivots) and not shape.resists_pivots:
+            founder = pivots.take(np.divide(*pivots.overlap(centre)).argmax(axis=0))
+            together = Sets.of(pa.concat_arrays([founder.to_arrow(), sets.to_arrow()]))
+            everyone, labels = np.arange(len(together)), np.arange(len(together))
+            self._sweep(together, everyone, everyone, pivots, labels)
+            return labels[1:] == 0
         if 2 * _at_least(close, *pivots.overlap(centre)).sum() <= len(pivots):
             return None
         return _at_least(close, *sets.overlap(centre))[:, 0]
 
+    def _sweep(self, sets: Sets, left: np.ndarray, right: np.ndarray, pivots: Sets, labels: np.ndarray) -> None:
+        """Unite what links between the two sides connect, leaving out the pairs within the largest component.
+
+        Central sets have the most links, so they go first, and that component soon holds nearly all.
+        """
+        is_one_sided = np.array_equal(left, right)
+        left = left[np.argsort(-np.divide(*sets.take(left).overlap(_consensus(pivots)))[:, 0], kind="stable")]
+        width = max(self.leaf_pairs // _STRIP, 1)
+        for first in range(0, len(left), _STRIP):
+            strip, others = left[first : first + _STRIP], left[first:] if is_one_sided else right
+            largest = np.bincount(labels[np.concatenate((left, right))]).argmax()
+            inside, outside = others[labels[others] == largest], others[labels[others] != largest]
+            for start in range(0, len(outside), width):
+                self._compare(sets, strip, outside[start : start + width], labels)
+            for start in range(0, len(inside), width):
+                self._compare(sets, strip[labels[strip] != labels[largest]], inside[start : start + width], labels)
+
+    def _compare(self, sets: Sets, left: np.ndarray, right: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Which pairs are linked. Their labels are united."""
+        if not (len(left) and len(right)):
+            return np.zeros((len(left), len(right)), bool)
+        similar = _at_least(self.threshold, *sets.take(left).overlap(sets.take(right)))
+        rows, columns = np.nonzero(similar & (labels[left, None] != labels[right]))
+        _unite(labels, left[rows], right[columns])
+        return similar
+
+
+def _consensus(pivots: Sets) -> Sets:
+    items, holders = np.unique(pivots.items, return_counts=True)
+    common = items[2 * holders > len(pivots)]
+    return Sets(common, np.array([0, len(common)]))
+
 
 def _draws(nodes: np.ndarray, seed: int) -> np.ndarray:
     """A number between 0 and 1 for each node and pivot, the same whenever a task is run again."""

@@ -100,7 +100,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def similarity_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of exact and near copies that each document belongs to."""
-    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"), count_links=False)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def judge_urls(
     The host follows the first ``://``, with A to Z lower-cased. A null URL, or one without ``://``, has an empty host
     and path and fits no rule. Rules may repeat; one without a host, with another verdict or with a path that does not
     start with a slash is ignored. Every row is kept, repeated or not, with its other columns unless they bear one of
-    the four new names. Empty tables are fine.
+    the four new names. A URL of any length is judged whole, and empty tables are fine.
     """
     no_rule = F.lit(None).cast("struct<length: int, host_length: int, key: string, blocks: boolean>")
     parts = {part: url_part(F.col("url"), part) for part in ("host", "path")}

@@ -66,6 +66,24 @@ def quality_measures(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def quality_verdicts(rows: list[tuple[str | None, str | None]]) -> list[tuple]:
+    """Per text and host: whether it is kept, and the host's failure rate under the fitted prior."""
+    measured, outcomes = [(quality_measures(text), host) for text, host in rows], defaultdict(list)
+    for (words, chars, symbols, lines, _, failed), host in measured:
+        if host is not None:
+            outcomes[host].append(failed or 10 * symbols > chars or 50 * lines > words)
+    sizes = [len(own) for own in outcomes.values()]
+    mean = Fraction(sum(map(sum, outcomes.values())), sum(sizes))
+    scatter = sum(len(own) * (Fraction(sum(own), len(own)) - mean) ** 2 for own in outcomes.values())
+    room = sum(size * (1 - Fraction(size, sum(sizes))) for size in sizes) - (len(sizes) - 1)
+    correlation = min(max(scatter / (mean * (1 - mean)) - (len(sizes) - 1), 0) / room, Fraction(1, 3))
+    rates = {None: mean}
+    for host, own in outcomes.items():
+        trust = len(own) * correlation / (1 + (len(own) - 1) * correlation)
+        rates[host] = trust * Fraction(sum(own), len(own)) + (1 - trust) * mean
+    return [(not own[-1] and 2 * (1 - rates[host]) >= 1 - mean, float(rates[host])) for own, host in measured]
+
+
 def similar_documents(rows: Rows, threshold: Fraction = Fraction(4, 5), width: int = 5) -> list[tuple]:
     """Per row: id, shingles, the smallest id of its component, and links."""
     words = [words_of(lowered(text)) for _, text in rows]

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfmargin.llm.host_quality import MAX_STRENGTH, MEASURES, beta_prior, judge_documents, keep_good_documents
+from shelfmargin.llm.host_quality import MEASURES, beta_prior, judge_documents, keep_good_documents
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, odd_corpus, prose, table
 
@@ -34,12 +34,25 @@ def test_a_failing_host_is_rejected_only_on_enough_evidence(spark):
     assert 1 / 20 < verdicts["good0"].host_failure_rate < verdicts["small"].host_failure_rate < 2 / 3
 
 
+@pytest.mark.parametrize(
+    "counts",
+    [[(9, 1), (18, 2), (27, 3)], [(9, 0), (0, 9), (0, 1)], [(9 - n % 9, n % 3 + 9 * (n % 7 == 0)) for n in range(40)]],
+    ids=["alike", "opposite", "mixed"],
+)
+def test_verdicts_and_rates_agree_with_brute_force(spark, counts):
+    rows = hosted(**{f"host{number}": own for number, own in enumerate(counts)})
+    judged = judge_documents(table(spark, rows, SCHEMA)).sort("doc_id").collect()
+    kept, rates = zip(*brute_force.quality_verdicts([row[1:] for row in rows]))
+    assert tuple(row.kept for row in judged) == kept
+    assert [row.host_failure_rate for row in judged] == pytest.approx(rates)
+
+
 def test_the_prior_recovers_the_distribution_that_the_rates_were_drawn_from(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 4000)
     counts = list(zip(sizes.tolist(), draw.binomial(sizes, draw.beta(2, 8, len(sizes))).tolist()))
     assert beta_prior(spark.createDataFrame(counts, "documents long, failures long")) == pytest.approx((0.2, 10), 0.1)
-    assert beta_prior(spark.createDataFrame([(8, 2)], "documents long, failures long")) == (0.25, MAX_STRENGTH)
+    assert beta_prior(spark.createDataFrame([(8, 2)], "documents long, failures long")) == (0.25, np.inf)
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 1000])

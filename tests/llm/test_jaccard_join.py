@@ -3,15 +3,16 @@ from fractions import Fraction
 
 import pytest
 
+from shelfmargin.llm import metric_join, queries
 from shelfmargin.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, edited, odd_corpus, prose, table
 
 
-def drifting(count: int) -> list[str]:
+def drifting(count: int, length: int = 60) -> list[str]:
     """Each text is like its neighbours and unlike those far off, so one component spans many Voronoi cells."""
-    words = prose("drift", 60 + 4 * count).split()
-    return [" ".join(words[4 * number : 4 * number + 60]) for number in range(count) if number % 50]
+    words = prose("drift", length + 4 * count).split()
+    return [" ".join(words[4 * number : 4 * number + length]) for number in range(count) if number % 50]
 
 
 def crowd(count: int, most_edits: int) -> list[str]:
@@ -38,6 +39,28 @@ def test_the_same_components_are_found_without_counting_links(spark):
     assert bag(kept) == bag(list({row[2:3] for row in brute_force.similar_documents(rows)}))
 
 
+def test_a_crowd_of_heavily_edited_copies_takes_few_comparisons_and_loses_no_link(spark, monkeypatch):
+    original, comparisons = prose("crowd", 300).replace("\n", " ").replace("\t", " "), []
+    rows = [(number, edited(original, number, 3 + number % 3)) for number in range(4000)]
+    counted = bag(similar_documents(table(spark, rows)).drop("n_links"))
+    pairs, overlap = spark.sparkContext.accumulator(0), metric_join.Sets.overlap
+    monkeypatch.setattr(metric_join.Sets, "overlap", lambda a, b: pairs.add(len(a) * len(b)) or overlap(a, b))
+    for count in (2000, 4000):
+        found = bag(similar_documents(table(spark, rows[:count]), count_links=False))
+        comparisons.append(pairs.value - sum(comparisons))
+    assert found == counted
+    assert comparisons[1] < min(2.5 * comparisons[0], 4000 * 3999 / 2 / 10)
+
+
+def test_the_query_parts_a_long_chain_of_near_copies_into_voronoi_cells(spark, tmp_path, monkeypatch):
+    rows = list(enumerate(drifting(400, length=90)))
+    splits, cells = spark.sparkContext.accumulator(0), metric_join._Join._cells
+    monkeypatch.setattr(metric_join._Join, "_cells", lambda *arguments: splits.add(1) or cells(*arguments))
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.similarity_components(spark, str(tmp_path))
+    assert bag(found) == bag([row[:3] for row in brute_force.similar_documents(rows)]) and splits.value
+
+
 def test_random_sets_at_another_threshold(spark):
     draw = random.Random(1)
     rows = [(number, " ".join(draw.sample("abcdefghijklmnop", draw.randint(1, 9)))) for number in range(200)]

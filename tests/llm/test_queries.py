@@ -78,14 +78,15 @@ def test_url_verdicts(run, read):
     assert bag(found) == bag([(page_id, *brute_force.url_verdict(url, rules)) for page_id, url in pages])
 
 
-def test_quality_verdicts(run, docs):
+def test_quality_verdicts(run, read, docs):
     found = run(
         queries.quality_verdicts,
         "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean, kept boolean",
     )
     expected = [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in docs]
-    assert bag(found) == bag([(*row, not row[-1]) for row in expected])
+    verdicts = brute_force.quality_verdicts(read("documents", "text", "source"))
+    assert bag(found) == bag([(*row, kept) for row, (kept, _) in zip(expected, verdicts)])
 
 
 def test_shard_assignment(run, docs):
@@ -115,8 +116,8 @@ def test_packed_pieces(run, docs):
 
 
 def test_similarity_components(run, docs):
-    found = run(queries.similarity_components, "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint")
-    assert bag(found) == bag(brute_force.similar_documents(docs))
+    found = run(queries.similarity_components, "doc_id bigint, n_shingles bigint, component_id bigint")
+    assert bag(found) == bag([row[:3] for row in brute_force.similar_documents(docs)])
 
 
 def test_repeated_bytes(run, docs):
