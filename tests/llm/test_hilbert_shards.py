@@ -40,6 +40,21 @@ def test_shards_are_balanced_gapless_runs_of_the_curve(spark, weight, tolerance)
     assert len(shards) == 7 and np.abs(totals - totals.mean()).max() < tolerance
 
 
+def test_shards_and_slots_agree_with_brute_force(spark):
+    def cells(values: list) -> list[int]:
+        ranked = sorted(values, key=lambda value: (value is not None, value))
+        middles = {value: ranked.index(value) + ranked.count(value) / 2 for value in set(values) - {None}}
+        return [int(middles.get(value, 0) * 256 / len(values)) for value in values]
+
+    ids, langs, sizes, _ = zip(*(rows := skewed_rows()))
+    curve = hilbert_index(np.array([cells(langs), cells(sizes)]), 8).tolist()
+    in_order = sorted(zip(curve, ids), key=lambda row: (row[0], row[1] is not None, row[1]))
+    shards = [place * 7 // len(rows) for place in range(len(rows))]
+    expected = [(*row, shard, place - shards.index(shard)) for place, (row, shard) in enumerate(zip(in_order, shards))]
+    placed = assign_shards(table(spark, rows, SCHEMA), ["lang", "n_chars"], 7)
+    assert bag(placed.select("curve", "doc_id", "shard", "slot")) == bag(expected)
+
+
 def test_a_filter_on_either_dimension_can_skip_most_written_shards(spark, tmp_path):
     grid = spark.range(4096).selectExpr("id AS doc_id", "pow(1.3, id % 64) AS x", "lpad(id div 64, 2, '0') AS y")
     boxes = write_shards(assign_shards(grid, ["x", "y"], 16), ["x", "y"], str(tmp_path / "shards")).collect()

@@ -57,5 +57,14 @@ def test_a_filter_takes_odd_rows_and_keeps_any_column(spark, settings, folder_of
     assert all(row.n_chars == len(row.text) for row in rows if row.text)
 
 
+def test_the_last_stage_packs_every_token_of_odd_rows(spark, folder_of):
+    folder, tokenizer = folder_of(rows := odd_corpus()), plain_tokenizer()
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    assert_gapless(pieces, 2048)
+    packed = [(piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist()]
+    encoded = ((key, tokenizer.encode(text or "", add_special_tokens=False).ids) for key, text in rows)
+    assert bag(packed) == bag([(key, token) for key, ids in encoded for token in (*ids, 0)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([])).isEmpty()
