@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the session, what the stage before it kept, and the folder of the tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, whatever other columns those have. Every stage takes texts of any
+length whole, and gives an empty table for an empty one.
 """
 
 import argparse
@@ -16,17 +17,26 @@ from shelfmargin.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, those without text among them, and all of a source that mostly fails."""
+    """Drop short and repetitive documents, and all of a source that mostly fails.
+
+    A null or empty text is short. A null source rejects nothing, and repeated rows are judged alike.
+    """
     return host_quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows, copies and near copies. Blank texts stay."""
+    """Keep one row, with the smallest id, of each group of repeated rows, copies and near copies.
+
+    A null id counts as the largest. Null and blank texts are like no other, so all of them stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what a document with a smaller id already says, and count ``n_chars`` anew. An emptied document goes."""
+    """Cut out what a document with a smaller id already says, and count ``n_chars`` anew. An emptied document goes.
+
+    A null id counts as the largest, rows with equal ids take nothing from each other, and a null text stays null.
+    """
     cut = suffix_dedup.remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -34,12 +44,18 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that shares ten words in a row with a benchmark item, or holds the whole of a shorter one."""
+    """Drop every document that shares ten words in a row with a benchmark item, or holds the whole of a shorter one.
+
+    Null and empty texts hit nothing and stay. Each row is judged by its own text, whatever its id.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document: its token ids, their checksum, and its place in a training sequence."""
+    """One row for each piece of a document: its token ids, their checksum, and its place in a training sequence.
+
+    A null or empty text is its end token alone. Rows with null or repeated ids are each packed.
+    """
     return packing.place_pieces(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -53,10 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. What one keeps is written to the shared folder and read by the next.
-
-    Null ids and texts, repeated rows, other columns and empty tables are treated as each stage's operator describes.
-    """
+    """Apply the stages to ``documents``. What one keeps is written to the shared folder and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with Workspace(spark) as workspace:
