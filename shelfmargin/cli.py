@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from shelfmargin.plans import (
     catalog,
+    changes,
     discovery,
     exports,
     hourly,
@@ -52,6 +53,7 @@ JOBS = (
     listings.hold_ambiguous_matches,
     listings.promote_confirmed_matches,
     listings.refresh_quotes,
+    changes.keyed_change_feed,
     listings.transfer_source_fields,
     listings.set_target_prices,
     listings.compute_net_profit,
@@ -71,6 +73,7 @@ JOBS = (
     exports.export_in_stock_purchases,
     exports.export_retired_skus,
     exports.audit_stock_reports,
+    exports.audit_stored_tables,
     exports.export_sheet,
     exports.copy_table,
 )
@@ -91,6 +94,7 @@ PASSES = (continuous_discovery, discovery_pass)
 STREAMS = (
     merges.stream_catalog,
     merges.stream_listing_profit,
+    merges.stream_change_feed,
     aggregates.stream_usage,
     aggregates.stream_fee_readiness,
 )

@@ -1,191 +1,52 @@
-"""The work lists that hourly passes would have published during a backlog, computed for all its hours at once.
+"""When each entry of the work lists was open, read off the histories of the tables for all their hours at once.
 
-The stored rows and the responses give each key a timeline: one row for each state that it was in, ``since`` the pass
-that brought it about ``until`` the next such pass. The rules of the work lists then turn states into open entries.
+An *entry* has a ``work_list``, a ``work_key`` and its ``last_done``, and is open ``since`` one pass ``until`` another.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import partial, reduce
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.items import is_available
-from shelfmargin.functions.times import moment
-from shelfmargin.functions.values import flag
-from shelfmargin.operators import catalog, crawls, matching, worklists
-from shelfmargin.operators.progress import hour_after
-from shelfmargin.operators.quotes import BUY_BOX, OFFERS, QUOTE_KINDS, QUOTES
+from shelfmargin.operators import barcodes, crawls, worklists
 from shelfmargin.operators.taxonomy import snapshot_id
-from shelfmargin.schemas import SEEN
-from shelfmargin.sources.marketplace import match_products
-from shelfmargin.sources.responses import succeeded
-from shelfmargin.sources.retailer import search_items, taxonomy_leaves
-
-
-@dataclass(frozen=True)
-class Backlog:
-    """The ``decoded`` responses of the passes from ``first_hour`` to ``last_hour``. ``keep`` stores what is reused."""
-
-    decoded: DataFrame
-    first_hour: datetime
-    last_hour: datetime
-    keep: Callable[[DataFrame], DataFrame]
-
-    def open_entries(
-        self, taxonomy: DataFrame, attempts: DataFrame, items: DataFrame, listings: DataFrame, stamps: DataFrame
-    ) -> DataFrame:
-        """When each entry was open before the last hour, given the tables as they were before the first."""
-        (oldest,) = self.decoded.agg(F.min("fetched")).first()
-        first_load = self._pass_of(moment(oldest or self.last_hour))
-        items = self.keep(self._items(items))
-        listings = self.keep(self._listings(listings, stamps, items))
-        fees = listings.where(worklists.awaits_fee_quote() & (F.col("buy_box.priced") | F.col("offers.priced")))
-        lists = [
-            self._categories(taxonomy, attempts, first_load),
-            _matches(items),
-            *_prices(listings, items, first_load),
-            _entries(fees, "az_fees", "asin", "az_fees"),
-        ]
-        return reduce(DataFrame.union, lists)
-
-    def _items(self, stored: DataFrame) -> DataFrame:
-        def item(seen: Column) -> Column:
-            sellable = is_available(F.col("in_stock")) & flag(F.col("free_ship"))
-            return F.struct(seen.alias("seen"), "fetched", "upc", sellable.alias("sellable")).alias("item")
-
-        found = catalog.clean_upcs(search_items(self.decoded)).where(F.isnull("reject_reason"))
-        calls = self.decoded.where(F.col("kind") == "match")
-        states = self._timeline(
-            "wm_id",
-            stored.select("wm_id", self._start(), item(catalog.stored_since("item_seen")), "last_matched"),
-            found.select("wm_id", self._pass_of(F.col("fetched")), item(F.col("seen"))),
-            calls.select(F.explode("wm_ids").alias("wm_id"), self._pass_of(F.col("fetched")), "fetched"),
-        ).where(F.isnotnull("item"))
-        # A match call leaves no mark on an item that the catalogue does not have yet.
-        marked = self._pass_of(F.col("fetched")) >= F.min("since").over(Window.partitionBy("wm_id"))
-        last_matched = F.greatest("last_matched", F.when(marked, F.col("fetched"))).alias("last_matched")
-        return states.select("wm_id", "since", "until", "item.fetched", "item.upc", "item.sellable", last_matched)
-
-    def _listings(self, stored: DataFrame, stamps: DataFrame, items: DataFrame) -> DataFrame:
-        def match(seen: Column, is_stored: bool, place: Column, sellable: Column) -> Column:
-            order = seen.alias("seen"), F.lit(is_stored).alias("is_stored"), place.alias("place")
-            return F.struct(*order, sellable.alias("sellable")).alias("match")
-
-        products = matching.on_route(matching.route_matches(match_products(self.decoded)), matching.ACCEPTED)
-        products = products.select("asin", "seen", F.col("wm_id").alias("asked"), self._pass_of(F.col("fetched")))
-        sources = items.withColumnRenamed("since", "known")
-        in_time = (F.col("known") <= F.col("since")) & (F.col("since") < F.col("until"))
-        sourced = products.join(sources, (F.col("asked") == F.col("wm_id")) & in_time, "left")
-        new = match(F.col("seen").dropFields("product_pos"), False, F.col("seen.product_pos"), F.col("sellable"))
-        old = match(F.col("match_seen"), True, F.lit(0), F.col("wm_instock") & F.col("free_ship"))
-        matches = self.keep(
-            stored.select("asin", self._start(), "wm_id", old).union(sourced.select("asin", "since", "wm_id", new))
-        )
-        # A listing stays with its first item, and takes no price from before it was listed.
-        first_item = F.min_by("wm_id", F.struct(~F.col("match.is_stored"), "match")).alias("wm_id")
-        listed = matches.groupBy("asin").agg(first_item, F.min("since").alias("listed"))
-
-        events = [matches.drop("wm_id")]
-        for quote, columns in ((BUY_BOX, ["comp_price"]), (OFFERS, OFFERS.columns)):
-            price = F.struct("seen", F.isnotnull(F.coalesce(*columns)).alias("priced")).alias(quote.kind)
-            results = quote.read(self.decoded).select("asin", self._pass_of(F.col("seen.fetched")), price)
-            events += [
-                stored.withColumn("seen", F.col(f"{quote.kind}_seen")).select("asin", self._start(), price),
-                results.join(listed, "asin").where(F.col("since") >= F.col("listed")).select(results.columns),
-            ]
-        times = (F.when(F.col("kind") == quote.kind, F.col("fetched")).alias(quote.stage) for quote in QUOTES)
-        calls = succeeded(self.decoded, *QUOTE_KINDS)
-        events += [
-            stamps.select("asin", self._start(), F.lit(True).alias("stamped"), *(quote.stage for quote in QUOTES)),
-            calls.select(F.explode("requested_keys").alias("asin"), self._pass_of(F.col("fetched")), *times),
-        ]
-        return self._timeline("asin", *events).where(F.isnotnull("match")).join(listed, "asin")
-
-    def _categories(self, stored: DataFrame, earlier: DataFrame, first_load: Column) -> DataFrame:
-        def state(name: str, order: Column, value: Column) -> Column:
-            return F.struct(order.alias("order"), "since", value.alias("value")).alias(name)
-
-        before = stored.select("*", self._start()).select(
-            *("full_id", "since", "active", "include"),
-            state("mark", F.col("names_seen"), F.col("update_uuid")),
-            state("status", F.col("status_from"), F.col("success")),
-            state("searched", F.col("total_from"), F.col("last_searched")),
-        )
-        leaves = taxonomy_leaves(self.decoded).select("full_id", "seen", self._pass_of(F.col("fetched")))
-        mark = state("mark", F.col("seen").dropFields("cat_pos", "subcat_pos"), snapshot_id("seen"))
-        marks = before.unionByName(leaves.select("full_id", "since", mark), allowMissingColumns=True)
-        known = marks.groupBy("full_id").agg(F.min("since").alias("known"))
-        crawled = self._crawls(earlier).join(known, "full_id").where(F.col("since") >= F.col("known"))
-        order = F.struct("finished", "crawl_id").cast(stored.schema["status_from"].dataType)
-        searched = F.when(F.col("total") != crawls.UNKNOWN_TOTAL, state("searched", order, F.col("finished")))
-        status = state("status", order, F.col("status"))
-        crawled = crawled.select("full_id", "since", status, searched.alias("searched"))
-
-        snapshot = F.struct("fetched", "response_id", F.lit(0)).cast(SEEN).alias("active_seen")
-        snapshots = (
-            stored.sparkSession.range(1).select(self._start()),
-            stored.select(first_load, "active_seen"),
-            succeeded(self.decoded, "taxonomy").select(self._pass_of(F.col("fetched")), snapshot),
-        )
-        newest = self._timeline("tree", *(rows.withColumn("tree", F.lit(0)) for rows in snapshots))
-        states = self._timeline("full_id", marks, crawled).withColumn("tree", F.lit(0))
-        active = F.coalesce(F.col("mark.value") == snapshot_id("active_seen"), "active")
-        wanted = _overlaps(states, F.broadcast(newest), "tree").where(active & (F.coalesce("include", F.lit(1)) == 1))
-        rest = F.when(~F.col("status.value").isin(*crawls.EMPTY_CODES), None).otherwise(crawls.EMPTY_CATEGORY_REST)
-        return _entries(wanted, "categories", "full_id", "searched.value", rest)
-
-    def _crawls(self, earlier: DataFrame) -> DataFrame:
-        """The outcome of each crawl as of every pass that brought an attempt of it."""
-        landed = crawls.crawl_attempts(self.decoded).distinct()
-        new = landed.join(earlier, "response_id", "left_anti").withColumn("known", self._pass_of(F.col("fetched")))
-        attempts = earlier.select(landed.columns).withColumn("known", self._start()).unionByName(new)
-        passes = landed.select("crawl_id", self._pass_of(F.col("fetched"))).distinct()
-        so_far = attempts.join(passes, "crawl_id").where(F.col("known") <= F.col("since"))
-        outcomes = crawls.crawl_outcomes(so_far.withColumn("crawl_id", F.struct("crawl_id", "since")))
-        return outcomes.select(F.col("category_id").alias("full_id"), "crawl_id.*", "finished", "status", "total")
-
-    def _timeline(self, key: str, *events: DataFrame) -> DataFrame:
-        """Each column takes the greatest value that the key's events have had so far."""
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
-        names, in_order = rows.drop(key, "since").columns, Window.partitionBy(key).orderBy("since")
-        hours = rows.where(F.col("since") < moment(self.last_hour)).groupBy(key, "since")
-        until = F.coalesce(F.lead("since").over(in_order), moment(self.last_hour)).alias("until")
-        so_far = (F.max(name).over(in_order).alias(name) for name in names)
-        return hours.agg(*(F.max(name).alias(name) for name in names)).select(key, "since", until, *so_far)
-
-    def _start(self) -> Column:
-        return moment(self.first_hour).alias("since")
-
-    def _pass_of(self, fetched: Column) -> Column:
-        return F.greatest(hour_after(fetched), moment(self.first_hour)).alias("since")
-
-
-def _matches(items: DataFrame) -> DataFrame:
-    """An item can be matched while no other has its barcode."""
-    coded, in_order = items.where(F.isnotnull("upc")), Window.partitionBy("upc").orderBy("since")
-    moves = coded.select("upc", "since", F.lit(1).alias("move")).union(coded.select("upc", "until", F.lit(-1)))
-    changes = moves.groupBy("upc", "since").agg(F.sum("move").alias("move")).where(F.col("move") != 0)
-    held = changes.withColumns({"until": F.lead("since").over(in_order), "holders": F.sum("move").over(in_order)})
-    sole = _overlaps(coded, held.where(F.col("holders") == 1), "upc")
-    return _entries(sole, "match_to_az", "wm_id", "last_matched", F.lit(worklists.MATCH_MAX_AGE))
-
-
-def _prices(listings: DataFrame, items: DataFrame, first_load: Column) -> list[DataFrame]:
-    """A listing is priced while its item is recent. One without stamps gets them from the first pass that loads."""
+from shelfmargin.operators.timelines import hour_after, joined_up, overlaps
+
+
+def category_entries(categories: DataFrame, reigns: DataFrame) -> DataFrame:
+    """A marked leaf is active while its snapshot is the newest. Before any snapshot, or unmarked, it has its flag."""
+    included, no_snapshot = categories.where(crawls.is_included()), F.lit("")
+    claims = F.array_compact(F.array(F.nullif("update_uuid", no_snapshot), F.when(F.col("active"), no_snapshot)))
+    marked = included.where(F.isnotnull("update_uuid")).withColumn("reign", F.explode(claims))
+    named = reigns.select(F.coalesce(snapshot_id("active_seen"), no_snapshot).alias("reign"), "since", "until")
+    active = overlaps(marked, F.broadcast(named), "reign").drop("reign")
+    active = active.unionByName(included.where(F.isnull("update_uuid") & F.col("active")))
+    rest = F.when(crawls.may_be_empty(), F.lit(crawls.EMPTY_CATEGORY_REST))
+    return _entries(active, "categories", "full_id", "last_searched", rest)
+
+
+def match_entries(items: DataFrame) -> DataFrame:
+    """An item can be matched while no other has its barcode, which the running totals of the barcode tell."""
+    moves = barcodes.holdings(items, 1, "since").union(barcodes.holdings(items, -1, "until"))
+    changes = barcodes.add_up(moves, "since").where((F.col("holders") != 0) | (F.col("holder_ids") != 0))
+    so_far = Window.partitionBy("upc").orderBy("since")
+    totals = {name: total.over(so_far) for name, total in barcodes.holder_totals().items()}
+    held = changes.withColumns({**totals, "until": F.lead("since").over(so_far)})
+    alone = held.where(F.col("holders") == 1).select(F.col("holder_ids").alias("wm_id"), "since", "until")
+    matchable = overlaps(items.select("wm_id", "last_matched", "since", "until"), alone, "wm_id")
+    return _entries(matchable, "match_to_az", "wm_id", "last_matched", F.lit(worklists.MATCH_MAX_AGE))
+
+
+def quote_entries(listings: DataFrame, items: DataFrame) -> DataFrame:
+    """Of the states of listings with their stamps. Prices are asked for only while the item is recent."""
     outdated = hour_after(F.try_add("fetched", F.lit(worklists.ITEM_MAX_AGE - timedelta.resolution)))
     recent = items.where(F.isnotnull("fetched")).select("wm_id", "since", F.least("until", outdated).alias("until"))
-    stamped = listings.withColumn("since", F.greatest("since", F.when(F.isnull("stamped"), first_load)))
-    scope = _overlaps(stamped.where("match.sellable"), recent, "wm_id")
-    return [_entries(scope, stage, "asin", stage, F.lit(worklists.PRICE_MAX_AGE)) for stage in worklists.PRICE_STAGES]
-
-
-def _overlaps(states: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    paired = states.join(others.withColumnsRenamed({"since": "other_since", "until": "other_until"}), key)
-    shared = paired.withColumns({"since": F.greatest("since", "other_since"), "until": F.least("until", "other_until")})
-    return shared.where(F.col("since") < F.col("until"))
+    sellable = overlaps(listings.where(worklists.is_sellable()), joined_up(recent, "wm_id"), "wm_id")
+    max_age = F.lit(worklists.PRICE_MAX_AGE)
+    prices = (_entries(sellable, stage, "asin", stage, max_age) for stage in worklists.PRICE_STAGES)
+    repriced = listings.where(worklists.has_competition() & worklists.awaits_fee_quote())
+    return reduce(DataFrame.union, prices, _entries(repriced, "az_fees", "asin", "az_fees"))
 
 
 def _entries(states: DataFrame, work_list: str, key: str, last_done: str, max_age: Column | None = None) -> DataFrame:

@@ -35,24 +35,14 @@ def latest_sightings(found: DataFrame) -> DataFrame:
     )
 
 
-def upsert_items(items: DataFrame, sightings: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """Merge ``latest_sightings`` into the catalogue. An item seen in no category keeps its ``path``.
-
-    Sightings overwrite what is stored, unless ``keep_newer`` is set and the stored value was seen later.
-    That makes the result independent of how the responses are split into loads.
-    """
-    attributes = ["item_seen", "fetched", *ITEM_ATTRIBUTES]
-    moved = incoming("path_seen") >= stored_since("path_seen") if keep_newer else incoming("path").isNotNull()
+def upsert_items(items: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Overwrite the catalogue with ``latest_sightings``. An item seen in no category keeps its ``path``."""
+    moved = incoming("path").isNotNull()
     category = {
         "path": F.when(moved, incoming("path")).otherwise(F.col("path")),
-        "path_seen": F.when(moved, incoming("path_seen")).otherwise(stored_since("path_seen")),
+        "path_seen": F.when(moved, incoming("path_seen")).otherwise(F.expr(stored_since("path_seen"))),
     }
-    if not keep_newer:
-        return upsert(items, sightings, "wm_id", attributes, computed=category)
-    # A sighting may be too late for the attributes and still be the latest in a category.
-    is_newer = incoming("item_seen") >= stored_since("item_seen")
-    newest = {name: F.when(is_newer, incoming(name)).otherwise(F.col(name)) for name in attributes}
-    return upsert(items, sightings, "wm_id", computed=newest | category)
+    return upsert(items, sightings, "wm_id", ["item_seen", "fetched", *ITEM_ATTRIBUTES], computed=category)
 
 
 def purge_bad_upcs(items: DataFrame) -> DataFrame:
@@ -129,9 +119,9 @@ def price_changes(found: DataFrame) -> DataFrame:
     )
 
 
-def stored_since(seen: str) -> Column:
-    """When a stored value was seen. A row of unknown origin counts as the first sighting of its fetch time."""
-    return F.coalesce(seen, F.struct("fetched", F.lit(None), F.lit(None)).cast(SEEN))
+def stored_since(seen: str) -> str:
+    """SQL for when a stored value was seen. A row of unknown origin counts as the first sighting of its fetch time."""
+    return f"coalesce({seen}, cast(struct(fetched, null, null) AS {SEEN}))"
 
 
 def _summary(found: Column) -> list[Column | str]:

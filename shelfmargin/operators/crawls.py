@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
@@ -35,39 +35,29 @@ def crawl_outcomes(attempts: DataFrame) -> DataFrame:
     Calls that brought no answer at all are not billable. Attempts are first reduced to one row per code,
     so a crawl may have any number of them. ``announced`` is the first total that any attempt gave.
     """
-    order = F.struct("fetched", "response_id")
-    by_code = attempts.groupBy("crawl_id", "error_code").agg(
-        F.count("*").alias("calls"),
-        F.min(order).alias("first"),
-        F.max(order).alias("last"),
-        F.min_by(F.struct("category_id", "query", "total_results"), order).alias("opening"),
-        F.min(F.when(F.isnotnull("total_results"), F.struct(order, "total_results"))).alias("announced"),
-    )
-    code = F.col("error_code")
-    is_failure = code.isNotNull()
-    crawls = by_code.groupBy("crawl_id").agg(
-        F.min_by("opening", "first").alias("opening"),
-        F.min("announced")["total_results"].alias("announced"),
-        F.max("last.fetched").alias("finished"),
-        _calls_where(~is_failure).alias("successes"),
-        _calls_where(is_failure).alias("failures"),
-        _calls_where(~code.eqNullSafe(NO_BODY)).alias("billable_calls"),
-        F.sort_array(F.collect_list(F.when(is_failure, F.struct("first", "error_code")))).alias("errors"),
-        F.max_by(code, F.when(is_failure, F.col("last"))).alias("last_error"),
-    )
-    clean = F.col("failures") == 0
-    total = F.when(clean, F.col("opening.total_results")).when(F.col("last_error").isin(*EMPTY_CODES), 0)
+    totals = (total.alias(name) for name, total in _crawl_totals().items())
+    return _judge(_by_code(attempts).groupBy("crawl_id").agg(*totals))
+
+
+def running_crawl_outcomes(attempts: DataFrame, step: str) -> DataFrame:
+    """The ``crawl_outcomes`` of the attempts up to each value of ``step`` at which a crawl has one."""
+    so_far = Window.partitionBy("crawl_id").orderBy(step)
+    totals = (total.over(so_far).alias(name) for name, total in _crawl_totals().items())
+    goes_on = F.col(step).eqNullSafe(F.lead(step).over(so_far)).alias("goes_on")
+    return _judge(_by_code(attempts, step).select("crawl_id", step, goes_on, *totals).where("NOT goes_on"), step)
+
+
+def category_verdicts(crawls: DataFrame) -> DataFrame:
+    """Add what each crawl says of its category, in the taxonomy's columns. Only a conclusive one dates a total."""
+    order = F.struct("finished", "crawl_id")
     return crawls.select(
-        "crawl_id",
-        "opening.category_id",
-        "opening.query",
-        "finished",
-        "successes",
-        "failures",
-        "billable_calls",
-        F.when(clean, "success").otherwise(F.array_join("errors.error_code", ",")).alias("status"),
-        total.otherwise(UNKNOWN_TOTAL).alias("total"),
-        "announced",
+        "*",
+        F.col("category_id").alias("full_id"),
+        order.alias("status_from"),
+        F.col("status").alias("success"),
+        F.when(F.col("total") != UNKNOWN_TOTAL, order).alias("total_from"),
+        F.col("finished").alias("last_searched"),
+        F.col("total").alias("num_items"),
     )
 
 
@@ -76,16 +66,9 @@ def record_crawl_status(taxonomy: DataFrame, crawls: DataFrame) -> DataFrame:
 
     The taxonomy remembers which crawls those were, so only new or changed crawls need to be given.
     """
-    order = F.struct("finished", "crawl_id")
-    conclusive = F.when(F.col("total") != UNKNOWN_TOTAL, order)
-    outcomes = crawls.groupBy(F.col("category_id").alias("full_id")).agg(
-        F.max(order).alias("status_from"),
-        F.max_by("status", order).alias("success"),
-        F.max(conclusive).alias("total_from"),
-        F.max_by("finished", conclusive).alias("last_searched"),
-        F.max_by("total", conclusive).alias("num_items"),
-    )
     groups = {"status_from": ["success"], "total_from": ["last_searched", "num_items"]}
+    last = (F.max_by(name, origin).alias(name) for origin, names in groups.items() for name in (origin, *names))
+    outcomes = category_verdicts(crawls).groupBy("full_id").agg(*last)
     newest = {
         name: F.when(incoming(origin).isNotNull() & is_news(origin), incoming(name)).otherwise(F.col(name))
         for origin, names in groups.items()
@@ -146,6 +129,53 @@ def keyword_page_plan(crawls: DataFrame) -> DataFrame:
     )
 
 
+def is_included() -> Column:
+    return F.coalesce("include", F.lit(1)) == 1
+
+
+def may_be_empty() -> Column:
+    """Whether no crawl is known to have found something in the category, so that it rests between searches."""
+    return F.coalesce(F.col("success").isin(*EMPTY_CODES), F.lit(True))
+
+
+def _by_code(attempts: DataFrame, *step: str) -> DataFrame:
+    order = F.struct("fetched", "response_id")
+    return attempts.groupBy("crawl_id", *step, "error_code").agg(
+        F.count("*").alias("calls"),
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
+        F.min_by(F.struct("category_id", "query", "total_results"), order).alias("opening"),
+        F.min(F.when(F.isnotnull("total_results"), F.struct(order, "total_results"))).alias("announced"),
+    )
+
+
+def _crawl_totals() -> dict[str, Column]:
+    code = F.col("error_code")
+    is_failure = code.isNotNull()
+    return {
+        "opening": F.min_by("opening", "first"),
+        "announced": F.min("announced"),
+        "finished": F.max("last.fetched"),
+        "successes": _calls_where(~is_failure),
+        "failures": _calls_where(is_failure),
+        "billable_calls": _calls_where(~code.eqNullSafe(NO_BODY)),
+        "errors": F.collect_list(F.when(is_failure, F.struct("first", "error_code"))),
+        "last_error": F.max_by(code, F.when(is_failure, F.col("last"))),
+    }
+
+
+def _judge(crawls: DataFrame, *step: str) -> DataFrame:
+    clean, codes = F.col("failures") == 0, F.array_distinct(F.sort_array("errors")["error_code"])
+    total = F.when(clean, F.col("opening.total_results")).when(F.col("last_error").isin(*EMPTY_CODES), 0)
+    return crawls.select(
+        *("crawl_id", *step, "opening.category_id", "opening.query"),
+        *("finished", "successes", "failures", "billable_calls"),
+        F.when(clean, "success").otherwise(F.array_join(codes, ",")).alias("status"),
+        total.otherwise(UNKNOWN_TOTAL).alias("total"),
+        F.col("announced.total_results").alias("announced"),
+    )
+
+
 def _num_pages(num_items: str) -> Column:
     return F.least(F.greatest(F.ceil(F.col(num_items) / PAGE_SIZE), F.lit(1)), F.lit(LAST_PAGE)).cast("int")
 
@@ -155,9 +185,8 @@ def _start_indexes(num_pages: Column) -> Column:
 
 
 def _due(taxonomy: DataFrame, as_of: datetime, rest: timedelta) -> DataFrame:
-    wanted = F.col("active") & (F.coalesce("include", F.lit(1)) == 1)
     rested = F.col("last_searched").isNull() | (F.col("last_searched") < moment(as_of - rest))
-    return taxonomy.where(wanted & (~F.col("success").isin(*EMPTY_CODES) | rested))
+    return taxonomy.where(F.col("active") & is_included() & (~may_be_empty() | rested))
 
 
 def _crawl_order() -> list[Column]:

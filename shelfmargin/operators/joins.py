@@ -12,7 +12,7 @@ MAX_SALTS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join rows, among which a key or null may be very frequent, to a table that is unique by that key.
+    """Join rows, among which a key or null may be very frequent, to a table that has one row, or few, for a key.
 
     Hot keys are split by adaptive execution where the session can do that, which costs nothing extra.
     Otherwise they are found by one more pass over the rows, and salted.
@@ -37,9 +37,21 @@ def select_by_keys(rows: DataFrame, keys: DataFrame | None, on: str) -> DataFram
 
 
 def seek_keys(stored: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """``select_by_keys`` for rows in files. A few keys go into the scan as a filter, by which it can skip files."""
-    few = [key for (key,) in keys.select(on).dropna().distinct().take(MAX_SOUGHT_KEYS + 1)]
-    return stored.where(F.col(on).isin(few)) if len(few) <= MAX_SOUGHT_KEYS else select_by_keys(stored, keys, on)
+    """``select_by_keys`` for rows in files, with a filter in the scan by which it can skip files.
+
+    The least keys go into the filter one by one, and any others as a range. So where keys rise with time, a load of new
+    ones and a few stragglers reads no more however long the history is.
+    """
+    least = [key for (key,) in keys.select(on).dropna().distinct().sort(on).take(MAX_SOUGHT_KEYS + 1)]
+    if len(least) <= MAX_SOUGHT_KEYS:
+        return stored.where(F.col(on).isin(least))
+    others = key_range(keys.where(F.col(on) >= least[-1]), on)
+    return select_by_keys(stored.where(F.col(on).isin(least) | others), keys, on)
+
+
+def key_range(keys: DataFrame, on: str) -> Column:
+    """Whether ``on`` lies between the least and the greatest of the keys, as a filter that reaches a scan."""
+    return F.col(on).between(*map(F.lit, keys.agg(F.min(on), F.max(on)).first()))
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:

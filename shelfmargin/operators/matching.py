@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.items import is_available
 from shelfmargin.functions.values import flag
 from shelfmargin.operators.joins import lookup
-from shelfmargin.operators.merge import incoming, upsert
-from shelfmargin.operators.quotes import later_ranks
+from shelfmargin.operators.merge import first_and_last, incoming, upsert
 from shelfmargin.sources.bodies import PRODUCT_DETAILS
 
 ACCEPTED = "accepted"
 AMBIGUOUS = "ambiguous"
 
+SET_BY_FIRST_MATCH = ("az_name", "az_brand", "wm_id", "wm_name", "upc")
 REFRESHED_BY_MATCH = ("wm_price", "wm_instock", "free_ship", "var_parent", "ranks")
 
 
@@ -26,32 +26,42 @@ def on_route(products: DataFrame, route: str) -> DataFrame:
     return products.where(F.col("route") == route)
 
 
-def attach_source(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the retailer item that each product was matched for. If the catalogue lacks it, ``wm_id`` is null too."""
+def attach_source(products: DataFrame, items: DataFrame, at: str | None = None) -> DataFrame:
+    """Add the retailer item that each product was matched for. If the catalogue lacks it, ``wm_id`` is null too.
+
+    With ``at``, an item may have many rows, and a product takes the one that agrees with it in that column.
+    """
+    wanted = F.concat(F.col("wm_id").cast("string"), F.lit(" "), F.col(at).cast("string")) if at else F.col("wm_id")
     sources = items.select(
-        F.col("wm_id").alias("requested_item"),
+        wanted.alias("source_key"),
         "wm_id",
         "upc",
         *(F.col(name).alias(f"wm_{name}") for name in ("name", "price", "model", "brand")),
         is_available(F.col("in_stock")).alias("wm_instock"),
         flag(F.col("free_ship")).alias("free_ship"),
     )
-    return lookup(products.withColumnRenamed("wm_id", "requested_item"), sources, "requested_item")
+    requests = products.withColumn("source_key", wanted).withColumnRenamed("wm_id", "requested_item")
+    return lookup(requests, sources, "source_key").drop("source_key")
 
 
-def upsert_listings(listings: DataFrame, accepted: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """Insert accepted matches. A known listing takes the new cost, flags and ranks, but stays with its item.
+def as_listings(accepted: DataFrame) -> DataFrame:
+    """Accepted matches in the columns of the listings, and when each was ``seen``."""
+    named = accepted.withColumnsRenamed({"title": "az_name", "brand": "az_brand"})
+    return named.select("asin", "seen", *SET_BY_FIRST_MATCH, *REFRESHED_BY_MATCH, _match_seen())
+
+
+def upsert_listings(listings: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Insert accepted matches. A known listing takes the new cost, flags and ranks, but stays with its item."""
+    return apply_matches(listings, match_per_listing(accepted))
 
-    With ``keep_newer``, a match undoes nothing that a later response has set.
-    """
-    matches = accepted.select(
-        *("asin", "seen", "wm_id", "wm_name", "upc", *REFRESHED_BY_MATCH),
-        F.col("title").alias("az_name"),
-        F.col("brand").alias("az_brand"),
-        _match_seen(),
-    )
-    rules = {"computed": later_ranks("match_seen", "buy_box_seen"), "only_if": _is_unapplied()} if keep_newer else {}
-    return upsert(listings, matches, "asin", [*REFRESHED_BY_MATCH, "match_seen"], order="seen", **rules)
+
+def match_per_listing(accepted: DataFrame) -> DataFrame:
+    """One row per ASIN, with what its first match sets and what its last one refreshes."""
+    return first_and_last(as_listings(accepted), "asin", "seen", SET_BY_FIRST_MATCH)
+
+
+def apply_matches(listings: DataFrame, matches: DataFrame) -> DataFrame:
+    return upsert(listings, matches, "asin", [*REFRESHED_BY_MATCH, "match_seen"])
 
 
 def upsert_candidates(candidates: DataFrame, ambiguous: DataFrame, keep_newer: bool = False) -> DataFrame:
@@ -63,10 +73,14 @@ def upsert_candidates(candidates: DataFrame, ambiguous: DataFrame, keep_newer: b
     return upsert(candidates, found, "unique_id", [*refreshed, "match_seen"], order="seen", only_if=only_if)
 
 
+def match_calls(decoded: DataFrame) -> DataFrame:
+    """Each ``wm_id`` that was sent for matching, and when. Failed calls count, so that no item is retried at once."""
+    return decoded.where(F.col("kind") == "match").select(F.explode("wm_ids").alias("wm_id"), "fetched")
+
+
 def match_attempts(decoded: DataFrame) -> DataFrame:
-    """When each item was ``last_matched``. Failed calls count, so that no item is retried at once."""
-    requested = decoded.where(F.col("kind") == "match").select(F.explode("wm_ids").alias("wm_id"), "fetched")
-    return requested.groupBy("wm_id").agg(F.max("fetched").alias("last_matched"))
+    """When each item was ``last_matched``."""
+    return match_calls(decoded).groupBy("wm_id").agg(F.max("fetched").alias("last_matched"))
 
 
 def match_times(accepted: DataFrame) -> DataFrame:

@@ -29,6 +29,15 @@ def latest(rows: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max_by(values, order).alias("_last")).select(*keys, "_last.*")
 
 
+def first_and_last(changes: DataFrame, key: str, order: str, from_first: Sequence[str]) -> DataFrame:
+    """Like ``latest``, but some columns come from the row with the least ``order``."""
+    if not from_first:
+        return latest(changes, key, order)
+    from_last = [name for name in changes.columns if name not in (key, *from_first)]
+    first, last = F.min_by(F.struct(*from_first), order), F.max_by(F.struct(*from_last), order)
+    return changes.groupBy(key).agg(first.alias("_first"), last.alias("_last")).select(key, "_first.*", "_last.*")
+
+
 def apply_updates(
     target: DataFrame,
     changes: DataFrame,
@@ -71,7 +80,7 @@ def upsert(
     updated = {key, *columns, *(computed or {})}
     insert_only = [name for name in changes.columns if name in target.columns and name not in updated]
     if order:
-        changes = _first_and_last(changes, key, order, insert_only)
+        changes = first_and_last(changes, key, order, insert_only)
     joined = target.withColumn("_stored", F.lit(True)).join(_mark_incoming(changes, key), key, "full")
     if only_if is not None:
         joined = joined.withColumn("_changed", F.col("_changed") & (F.isnull("_stored") | only_if))
@@ -115,11 +124,3 @@ def _merged(
     values = {name: f"if(_changed, `_incoming_{name}`, `{name}`) AS `{name}`" for name in updated}
     values |= {name: f"if(_stored, `{name}`, `_incoming_{name}`) AS `{name}`" for name in insert_only}
     return joined.selectExpr(*(values.get(name, f"`{name}`") for name in output))
-
-
-def _first_and_last(changes: DataFrame, key: str, order: str, from_first: Sequence[str]) -> DataFrame:
-    if not from_first:
-        return latest(changes, key, order)
-    from_last = [name for name in changes.columns if name not in (key, *from_first)]
-    first, last = F.min_by(F.struct(*from_first), order), F.max_by(F.struct(*from_last), order)
-    return changes.groupBy(key).agg(first.alias("_first"), last.alias("_last")).select(key, "_first.*", "_last.*")

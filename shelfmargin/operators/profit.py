@@ -19,16 +19,21 @@ MAX_SALESRANK = 0.1
 _SHORTLIST_COLUMNS = ("az_name", "az_brand", "wm_id", "wm_price", "my_price", "fees_est", "net", "dept", "salesrank")
 
 
+def source_fields() -> dict[str, Column]:
+    """What a listing copies from its item, by the listing's column."""
+    return {
+        "wm_price": F.col("price"),
+        "free_ship": flag(F.col("free_ship")),
+        "wm_instock": flag(F.col("in_stock"), "available", "not available"),
+    }
+
+
 def transfer_source_fields(listings: DataFrame, items: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
     """Copy the price, stock and shipping state of each item, or only those in ``item_ids``, to its listings.
 
     Their ``net`` follows the new cost.
     """
-    copied = {
-        "wm_price": F.col("price"),
-        "free_ship": flag(F.col("free_ship")),
-        "wm_instock": flag(F.col("in_stock"), "available", "not available"),
-    }
+    copied = source_fields()
     source = F.struct(*(value.alias(name) for name, value in copied.items())).alias("source")
     joined = lookup(listings, select_by_keys(items.select("wm_id", source), item_ids, "wm_id"), "wm_id")
     unknown = F.col("source").isNull()

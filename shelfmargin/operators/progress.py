@@ -1,46 +1,32 @@
 """How the work lists change from hour to hour, computed for any number of hours at once."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.times import floor_to_minutes, moment
+from shelfmargin.functions.times import moment
 from shelfmargin.operators.quotes import QUOTES
+from shelfmargin.operators.timelines import HOUR, Hours
 
-HOUR = timedelta(hours=1)
 # The work list that each kind of response answers.
 WORK_LISTS = {"search": "categories", "match": "match_to_az", **{quote.kind: quote.stage for quote in QUOTES}}
 
 _ENTRY = ("work_list", "work_key", "last_done")
 
 
-def open_entries(
-    taxonomy: DataFrame, pages: DataFrame, matches: DataFrame, prices: DataFrame, fees: DataFrame, hour: datetime
-) -> DataFrame:
-    """The four published lists as one, with when each key was ``last_done``. They hold ``until`` the next hour."""
-    lists = [
-        taxonomy.join(pages, "full_id", "left_semi").select(F.lit("categories"), "full_id", "last_searched"),
-        matches.select(F.lit("match_to_az"), F.col("wm_id").cast("string"), "last_matched"),
-        prices.select("stage", "asin", "last_done"),
-        fees.select(F.lit("az_fees"), "asin", "az_fees"),
-    ]
-    span = {"since": moment(hour), "until": moment(hour + HOUR)}
-    return reduce(DataFrame.union, lists).toDF(*_ENTRY).withColumns(span)
-
-
-def entry_changes(before: DataFrame, entries: DataFrame, first_hour: datetime) -> DataFrame:
+def entry_changes(before: DataFrame, entries: DataFrame, hours: Hours) -> DataFrame:
     """Each hour ``as_of`` which an entry ``opens`` or closes. Those open ``before`` open an hour before the first.
 
     A key that was done and is due again makes a new entry.
     """
-    inherited = before.withColumns({"since": moment(first_hour - HOUR), "until": moment(first_hour)})
+    inherited = before.withColumns({"since": moment(hours.first - HOUR), "until": hours.start})
     spans = inherited.unionByName(entries.withColumn("due_since", F.col("since")))
     ends = F.explode(F.create_map(F.lit(True), "since", F.lit(False), "until")).alias("opens", "as_of")
-    hours = spans.select(*_ENTRY, "due_since", ends).groupBy(*_ENTRY, "as_of")
+    passes = spans.select(*_ENTRY, "due_since", ends).groupBy(*_ENTRY, "as_of")
     stays = (F.min("opens") != F.max("opens")).alias("stays")
-    changes = hours.agg(F.max("opens").alias("opens"), F.min("due_since").alias("due_since"), stays)
+    changes = passes.agg(F.max("opens").alias("opens"), F.min("due_since").alias("due_since"), stays)
     return changes.where(~F.col("stays")).drop("stays")
 
 
@@ -51,20 +37,20 @@ def still_open(changes: DataFrame, hour: datetime) -> DataFrame:
     return entries.where(F.col("last.opens")).select(*_ENTRY, "last.due_since")
 
 
-def hourly_progress(changes: DataFrame, decoded: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
+def hourly_progress(changes: DataFrame, decoded: DataFrame, hours: Hours) -> DataFrame:
     """One row for every full hour ``as_of`` and work list, from ``entry_changes`` and the responses of those hours.
 
     ``answered`` counts the keys that the hour's responses were about, and late responses count in the first hour. An
     entry is ``newly_due`` in the hour in which it enters its list, and ``worked_off`` in that in which it leaves.
     """
-    answers = _answers(decoded, first_hour)
-    logged = changes.where(F.col("as_of").between(moment(first_hour), moment(last_hour)))
-    hours = F.explode(F.sequence(moment(first_hour), moment(last_hour), F.lit(HOUR))).alias("as_of")
-    grid = changes.sparkSession.range(1).select(hours).select("as_of", F.explode(F.lit(list(WORK_LISTS.values()))))
+    answers = _answers(decoded, hours)
+    logged = changes.where(F.col("as_of").between(hours.start, moment(hours.last)))
+    passes = F.explode(F.sequence(hours.start, moment(hours.last), F.lit(HOUR))).alias("as_of")
+    grid = changes.sparkSession.range(1).select(passes).select("as_of", F.explode(F.lit(list(WORK_LISTS.values()))))
     events = {
         "hour": grid,
         "answered": answers.select("as_of", "work_list"),
-        "inherited": changes.where(F.col("as_of") < moment(first_hour)).select(moment(first_hour), "work_list"),
+        "inherited": changes.where(F.col("as_of") < hours.start).select(hours.start, "work_list"),
         "worked_off": logged.where(~F.col("opens")).select("as_of", "work_list"),
         "newly_due": logged.where("opens").select("as_of", "work_list"),
     }
@@ -82,7 +68,7 @@ def hourly_progress(changes: DataFrame, decoded: DataFrame, first_hour: datetime
     )
 
 
-def _answers(decoded: DataFrame, first_hour: datetime) -> DataFrame:
+def _answers(decoded: DataFrame, hours: Hours) -> DataFrame:
     """A search or a match counts even if it failed, as it does for the stored times. A quote does not."""
     keys = (
         F.when(F.col("kind") == "search", F.array("category_id"))
@@ -90,12 +76,8 @@ def _answers(decoded: DataFrame, first_hour: datetime) -> DataFrame:
         .when(F.isnull("error_code"), F.col("requested_keys"))
     )
     answers = decoded.where(F.col("kind").isin(*WORK_LISTS)).select(
-        F.greatest(hour_after(F.col("fetched")), moment(first_hour)).alias("as_of"),
+        hours.pass_of("fetched").alias("as_of"),
         F.col("kind").alias("work_list"),
         F.explode(keys).alias("work_key"),
     )
     return answers.replace(WORK_LISTS, subset="work_list").where(F.isnotnull("work_key")).distinct()
-
-
-def hour_after(time: Column) -> Column:
-    return floor_to_minutes(time, 60) + F.lit(HOUR)

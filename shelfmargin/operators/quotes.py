@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.merge import apply_updates, incoming, is_news, latest, mark_chosen
+from shelfmargin.operators.merge import apply_updates, latest, mark_chosen
 from shelfmargin.sources import marketplace
 from shelfmargin.sources.responses import succeeded
 
@@ -35,36 +35,27 @@ def latest_results(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> dict
     return {quote: latest(quote.read(decoded), "asin", "seen") for quote in quotes}
 
 
-def apply_quotes(
-    listings: DataFrame, results: Mapping[Quote, DataFrame], asins: DataFrame | None = None, keep_newer: bool = False
-) -> DataFrame:
-    """Overwrite each listing, or only those in ``asins``, with its ``latest_results``.
-
-    With ``keep_newer`` a result that is older than the one already applied is ignored, and so are ranks that are
-    older than those of a match. That makes the outcome independent of how the responses are split into loads.
-    """
+def apply_quotes(listings: DataFrame, results: Mapping[Quote, DataFrame], asins: DataFrame | None = None) -> DataFrame:
+    """Overwrite each listing, or only those in ``asins``, with its ``latest_results``."""
     rows = mark_chosen(listings, asins, "asin")
     for quote, found in results.items():
-        seen, applies, computed = f"{quote.kind}_seen", F.col("_chosen"), {}
-        if keep_newer:
-            applies &= is_news(seen)
-            computed = later_ranks(seen, "match_seen") if "ranks" in quote.columns else {}
+        seen = f"{quote.kind}_seen"
         changes = found.withColumnRenamed("seen", seen)
-        rows = apply_updates(rows, changes, "asin", [*quote.columns, seen], computed=computed, only_if=applies)
+        rows = apply_updates(rows, changes, "asin", [*quote.columns, seen], only_if=F.col("_chosen"))
     return rows.drop("_chosen")
 
 
-def later_ranks(incoming_seen: str, stored_seen: str) -> dict[str, Column]:
-    """Matches and buy-box quotes both bring ranks. This keeps the stored ones if the other kind brought them later."""
-    return {"ranks": F.when(F.col(stored_seen) > incoming(incoming_seen), F.col("ranks")).otherwise(incoming("ranks"))}
+def requested_times(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFrame:
+    """Each ASIN that a good call asked about, with the call's time under its stage. No result is an answer too."""
+    calls = succeeded(decoded, *(quote.kind for quote in quotes))
+    times = (F.when(F.col("kind") == quote.kind, F.col("fetched")).alias(quote.stage) for quote in quotes)
+    return calls.select(F.explode("requested_keys").alias("asin"), "fetched", *times).dropna(subset="asin")
 
 
 def quote_times(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFrame:
-    """Per ASIN and stage, the last good call that asked about it. Getting no result is an answer too."""
-    calls = succeeded(decoded, *(quote.kind for quote in quotes))
-    requests = calls.select(F.explode("requested_keys").alias("asin"), "kind", "fetched").dropna(subset="asin")
-    times = (F.max(F.when(F.col("kind") == quote.kind, F.col("fetched"))).alias(quote.stage) for quote in quotes)
-    return requests.groupBy("asin").agg(*times)
+    """Per ASIN and stage, the last of its ``requested_times``."""
+    times = (F.max(quote.stage).alias(quote.stage) for quote in quotes)
+    return requested_times(decoded, quotes).groupBy("asin").agg(*times)
 
 
 def apply_supply(skus: DataFrame, decoded: DataFrame, only_if: Column | None = None) -> DataFrame:

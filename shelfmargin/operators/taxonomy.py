@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.merge import is_news, upsert
+from shelfmargin.operators.merge import upsert
 from shelfmargin.schemas import SEEN
 from shelfmargin.sources.responses import succeeded
 from shelfmargin.sources.retailer import taxonomy_leaves
@@ -11,26 +11,31 @@ from shelfmargin.sources.retailer import taxonomy_leaves
 NAMES = ("dept_name", "cat_name", "subcat_name")
 
 
-def sync_taxonomy(taxonomy: DataFrame, decoded: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """Apply the good snapshots in order: add new leaves, rename known ones and deactivate vanished ones.
+def sync_taxonomy(taxonomy: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Apply the good snapshots in order: add new leaves, rename known ones and deactivate vanished ones."""
+    marks = [*NAMES, "update_uuid", "names_seen"]
+    return mark_active(upsert(taxonomy, leaf_sightings(decoded), "full_id", marks, order="seen"), snapshots(decoded))
 
-    Each leaf is marked with the id of the last snapshot that held it, and is ``active`` if that is the
-    newest snapshot. Rows that no snapshot ever marked were entered by hand and keep their flag. With
-    ``keep_newer`` the snapshots of earlier loads count too, so that one which lands late undoes nothing.
-    """
+
+def leaf_sightings(decoded: DataFrame) -> DataFrame:
+    """The leaves of the good snapshots in the taxonomy's columns, each marked with the id of its snapshot."""
     place = F.col("seen").dropFields("cat_pos", "subcat_pos")
-    sightings = taxonomy_leaves(decoded).withColumns(
+    return taxonomy_leaves(decoded).withColumns(
         {"update_uuid": snapshot_id("seen"), "birthdate": F.col("fetched").cast("date"), "names_seen": place}
     )
-    only_if = is_news("names_seen") if keep_newer else None
-    marks = [*NAMES, "update_uuid", "names_seen"]
-    merged = upsert(taxonomy, sightings, "full_id", marks, order="seen", only_if=only_if)
 
-    snapshots = succeeded(decoded, "taxonomy").select(F.struct("fetched", "response_id", F.lit(0)).cast(SEEN))
-    if keep_newer:
-        snapshots = snapshots.union(taxonomy.select("active_seen"))
-    newest = snapshots.toDF("seen").select(F.max("seen")).scalar()
-    judged = merged.withColumn("active_seen", F.coalesce(newest, "active_seen"))
+
+def snapshots(decoded: DataFrame) -> DataFrame:
+    seen = F.struct("fetched", "response_id", F.lit(0)).cast(SEEN)
+    return succeeded(decoded, "taxonomy").select(seen.alias("active_seen"))
+
+
+def mark_active(taxonomy: DataFrame, known: DataFrame) -> DataFrame:
+    """A leaf is ``active`` if it bears the mark of the newest of the known ``snapshots``.
+
+    Rows that no snapshot ever marked were entered by hand and keep their flag.
+    """
+    judged = taxonomy.withColumn("active_seen", F.coalesce(known.select(F.max("active_seen")).scalar(), "active_seen"))
     return judged.withColumn("active", F.coalesce(F.col("update_uuid") == snapshot_id("active_seen"), "active"))
 
 

@@ -40,12 +40,20 @@ def pricing_due(
     item_max_age: timedelta = ITEM_MAX_AGE,
 ) -> DataFrame:
     """The stale price stages of listings whose item is in stock, ships free and was fetched recently."""
-    sellable = listings.where(F.col("wm_instock") & F.col("free_ship")).select("asin", "wm_id")
+    sellable = listings.where(is_sellable()).select("asin", "wm_id")
     recent = items.where(F.col("fetched") > moment(as_of - item_max_age)).select("wm_id")
     stale = {stage: _not_since(stage, as_of - price_max_age) for stage in PRICE_STAGES}
     return _open_stages(stamps, lookup(sellable, recent, "wm_id", "left_semi").select("asin"), stale)
 
 
+def is_sellable() -> Column:
+    return F.col("wm_instock") & F.col("free_ship")
+
+
+def has_competition() -> Column:
+    return F.coalesce("comp_price", "lowest_fba", "lowest_merch").isNotNull()
+
+
 def awaits_fee_quote() -> Column:
     """Whether both price stamps are set and later than the fee stamp. Never null."""
     priced = F.col("az_comp_price").isNotNull() & F.col("az_lowest_offer").isNotNull()
@@ -54,7 +62,7 @@ def awaits_fee_quote() -> Column:
 
 def fees_due(listings: DataFrame, stamps: DataFrame) -> DataFrame:
     """Listings with competition whose prices are newer than their fee quote, and the price to ask fees for."""
-    contested = listings.where(F.coalesce("comp_price", "lowest_fba", "lowest_merch").isNotNull())
+    contested = listings.where(has_competition())
     waiting = stamps.where(awaits_fee_quote()).select("asin", "az_fees")
     return waiting.join(contested.select("asin", selling_price().alias("ask_price")), "asin")
 

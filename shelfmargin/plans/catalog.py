@@ -1,32 +1,69 @@
 """Jobs that maintain the retailer's catalogue and its taxonomy."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators import catalog, crawls, taxonomy
+from shelfmargin.operators import barcodes, catalog, crawls, taxonomy
 from shelfmargin.operators.joins import seek_keys, select_by_keys
+from shelfmargin.operators.merge import apply_updates
 from shelfmargin.operators.usage import add_usage
 from shelfmargin.plans.intake import take_responses, take_verdicts
 from shelfmargin.sources.retailer import lookup_items, search_items
 from shelfmargin.sources.warehouse import Warehouse
 
 
-def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None, keep_newer: bool = False) -> None:
-    """Merge category and keyword search pages into the catalogue, and flag shared barcodes.
-
-    Items without an id or a usable barcode are quarantined. With ``keep_newer``, sightings that are older than
-    what is stored are ignored.
-    """
-    found = catalog.clean_upcs(search_items(decoded or take_responses(warehouse, "search")))
-    is_rejected = F.col("reject_reason").isNotNull()
-    warehouse.log("rejected_items", found.where(is_rejected).withColumnRenamed("reject_reason", "reason"))
-    _merge_sightings(warehouse, catalog.latest_sightings(found.where(~is_rejected)), keep_newer)
+def load_search_pages(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
+    """Merge category and keyword search pages into the catalogue, and flag shared barcodes."""
+    load_items(warehouse, searched_items(warehouse, decoded or take_responses(warehouse, "search")))
 
 
 def load_lookups(warehouse: Warehouse, decoded: DataFrame | None = None, item_ids: DataFrame | None = None) -> None:
     """Merge items fetched by id, or only those in ``item_ids``, into the catalogue with their barcodes as sent."""
-    sightings = catalog.latest_sightings(lookup_items(decoded or take_responses(warehouse, "lookup")))
-    _merge_sightings(warehouse, select_by_keys(sightings, item_ids, "wm_id"))
+    load_items(warehouse, lookup_items(decoded or take_responses(warehouse, "lookup")), item_ids)
+
+
+def searched_items(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
+    """The items of the search pages with padded barcodes. Those without an id or a usable barcode are quarantined."""
+    found, is_rejected = catalog.clean_upcs(search_items(decoded)), F.col("reject_reason").isNotNull()
+    warehouse.log("rejected_items", found.where(is_rejected).withColumnRenamed("reject_reason", "reason"))
+    return found.where(~is_rejected)
+
+
+def load_items(warehouse: Warehouse, found: DataFrame, item_ids: DataFrame | None = None) -> None:
+    merge_items(warehouse, catalog.upsert_items, select_by_keys(catalog.latest_sightings(found), item_ids, "wm_id"))
+
+
+def merge_items(warehouse: Warehouse, apply: Callable[[DataFrame, DataFrame], DataFrame], changes: DataFrame) -> None:
+    """``Warehouse.merge`` for the catalogue, which also keeps ``dup`` and ``barcode_holders`` right.
+
+    Only the barcodes that items come to or leave are counted again, and of their other holders only one that was or
+    becomes the sole one is touched.
+    """
+    changes = warehouse.keep(changes)
+    if not warehouse.is_bucketed("barcode_holders"):
+        store_catalogue(warehouse, apply(warehouse.read("retail_items"), changes))
+        return
+    before = warehouse.holding("retail_items", changes).rows
+    moves = warehouse.keep(barcodes.barcode_moves(before, lambda items: apply(items, changes)))
+    differences = barcodes.holder_changes(moves)
+    holders = warehouse.holding("barcode_holders", differences)
+    recounted = warehouse.keep(barcodes.recount(holders.rows, holders.arrange(differences)))
+    warehouse.rewrite(holders, barcodes.store_counts, recounted)
+
+    def flag_and_apply(items: DataFrame, flags: DataFrame, flagged: DataFrame) -> DataFrame:
+        return apply(apply_updates(items, flags, "wm_id", ["dup"]), flagged)
+
+    # New items are added by a full join, after which Spark would shuffle again. So their flags come with them.
+    new_flags = barcodes.changed_flags(moves, recounted)
+    warehouse.merge("retail_items", flag_and_apply, new_flags, changes.join(new_flags, "wm_id", "left"))
+
+
+def store_catalogue(warehouse: Warehouse, items: DataFrame) -> None:
+    """Replace the whole catalogue, and count and flag all its barcodes."""
+    warehouse.replace("retail_items", catalog.flag_duplicate_upcs(items))
+    warehouse.replace("barcode_holders", barcodes.count_holders(items))
 
 
 def purge_bad_upcs(warehouse: Warehouse) -> None:
@@ -36,40 +73,54 @@ def purge_bad_upcs(warehouse: Warehouse) -> None:
 
 def flag_duplicate_upcs(warehouse: Warehouse) -> None:
     """Flag every item of the catalogue that shares its barcode."""
-    warehouse.update("retail_items", catalog.flag_duplicate_upcs)
+    store_catalogue(warehouse, warehouse.read("retail_items"))
 
 
-def sync_taxonomy(warehouse: Warehouse, decoded: DataFrame | None = None, keep_newer: bool = False) -> None:
+def sync_taxonomy(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
     """Merge snapshots of the category tree into ``taxonomy`` and its mirror of first-seen names."""
     decoded = decoded or take_responses(warehouse, "taxonomy")
+    store_taxonomy(warehouse, taxonomy.sync_taxonomy(warehouse.read("taxonomy"), decoded), decoded)
+
+
+def store_taxonomy(warehouse: Warehouse, synced: DataFrame, decoded: DataFrame) -> None:
     before = warehouse.read("taxonomy")
-    after = taxonomy.sync_taxonomy(before, decoded, keep_newer)
-    warehouse.replace("taxonomy", after)
-    warehouse.replace(
-        "taxonomy_static", taxonomy.mirror_taxonomy(warehouse.read("taxonomy_static"), before, after, decoded)
-    )
+    warehouse.replace("taxonomy", synced)
+    warehouse.update("taxonomy_static", lambda mirror: taxonomy.mirror_taxonomy(mirror, before, synced, decoded))
 
 
 def record_crawls(warehouse: Warehouse, decoded: DataFrame | None = None) -> None:
-    """Write each category's latest crawl outcome to the taxonomy, and all crawls' billable calls to ``crawl_usage``.
+    """Write each category's latest crawl outcome to the taxonomy, and all crawls' billable calls to ``crawl_usage``."""
+    _, outcomes = log_crawl_attempts(warehouse, decoded or take_verdicts(warehouse, "search"))
+    warehouse.update("taxonomy", lambda stored: crawls.record_crawl_status(stored, outcomes))
+
+
+def log_crawl_attempts(warehouse: Warehouse, decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log new attempts and bill them. Returns the earlier attempts of their crawls, and those crawls' outcomes.
 
-    A crawl may land over several loads. So attempts are logged, and each crawl of this load is judged anew together
-    with its earlier attempts.
+    A crawl may land over several loads, so each is judged anew together with its earlier attempts.
     """
-    attempts = crawls.crawl_attempts(decoded or take_verdicts(warehouse, "search")).distinct()
-    earlier = warehouse.read("crawl_attempts")
+    attempts = crawls.crawl_attempts(decoded).distinct()
+    earlier = earlier_attempts(warehouse, attempts).drop("day")
     if not warehouse.is_new("crawl_attempts"):
-        earlier = warehouse.keep(seek_keys(earlier, attempts, "crawl_id"))
+        earlier = warehouse.keep(earlier)
     new = attempts.join(earlier, "response_id", "left_anti")
     warehouse.append("crawl_attempts", new)
+    warehouse.append("crawl_days", _crawl_days(new).subtract(_crawl_days(earlier)))
 
     outcomes = crawls.crawl_outcomes(earlier.unionByName(new))
-    warehouse.update("taxonomy", lambda stored: crawls.record_crawl_status(stored, outcomes))
     withdrawn = crawls.billed_calls(crawls.crawl_outcomes(earlier)).withColumn("num_queries", -F.col("num_queries"))
     usage = add_usage(warehouse.read("crawl_usage"), crawls.billed_calls(outcomes).unionByName(withdrawn))
     warehouse.replace("crawl_usage", usage.where(F.col("num_queries") != 0))
+    return earlier, outcomes
+
+
+def earlier_attempts(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
+    """The logged attempts of the same crawls. ``crawl_days`` tells which days of the log have to be read for them."""
+    if warehouse.is_new("crawl_attempts"):
+        return warehouse.read("crawl_attempts")
+    begun = warehouse.keep(seek_keys(warehouse.read("crawl_days"), attempts, "crawl_id"))
+    return seek_keys(warehouse.read_days("crawl_attempts", begun.select("day")), begun, "crawl_id")
 
 
-def _merge_sightings(warehouse: Warehouse, sightings: DataFrame, keep_newer: bool = False) -> None:
-    merged = catalog.upsert_items(warehouse.read("retail_items"), warehouse.keep(sightings), keep_newer)
-    warehouse.replace("retail_items", catalog.flag_duplicate_upcs(merged))
+def _crawl_days(attempts: DataFrame) -> DataFrame:
+    return attempts.select("crawl_id", F.col("fetched").cast("date").alias("day"))

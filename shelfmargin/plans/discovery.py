@@ -47,38 +47,38 @@ def decode_for_discovery(responses: DataFrame) -> DataFrame:
     return decode(on_all_cores(responses, *KINDS), *KINDS)
 
 
-def load_retailer_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
-    """Bring the taxonomy and the catalogue up to date. With ``keep_newer``, late responses undo nothing."""
+def load_retailer_data(warehouse: Warehouse, decoded: DataFrame) -> None:
+    """Bring the taxonomy and the catalogue up to date."""
 
     def load_taxonomy() -> None:
-        catalog.sync_taxonomy(warehouse, decoded, keep_newer)
+        catalog.sync_taxonomy(warehouse, decoded)
         catalog.record_crawls(warehouse, decoded)
 
     def load_catalogue() -> None:
-        catalog.load_search_pages(warehouse, decoded, keep_newer)
-        listings.mark_matched(warehouse, decoded, keep_newer=keep_newer)
+        catalog.load_search_pages(warehouse, decoded)
+        listings.mark_matched(warehouse, decoded)
 
     warehouse.side_by_side(load_catalogue, load_taxonomy, lambda: warehouse.log("failed_responses", failed(decoded)))
 
 
-def load_marketplace_data(warehouse: Warehouse, decoded: DataFrame, keep_newer: bool = False) -> None:
-    """Match, price, appraise and stamp the listings. With ``keep_newer``, late responses undo nothing."""
+def load_marketplace_data(warehouse: Warehouse, decoded: DataFrame) -> None:
+    """Match, price, appraise and stamp the listings."""
     products, results = warehouse.side_by_side(
         lambda: listings.matched_products(warehouse, decoded), lambda: latest_results(decoded)
     )
     accepted = matching.on_route(products, matching.ACCEPTED)
-    matched = matching.upsert_listings(warehouse.read("listings"), accepted, keep_newer)
+    matched = matching.upsert_listings(warehouse.read("listings"), accepted)
 
     def price() -> None:
-        warehouse.replace("listings", apply_quotes(matched, results, keep_newer=keep_newer))
+        warehouse.replace("listings", apply_quotes(matched, results))
         listings.appraise(warehouse)
 
     def stamp() -> None:
         fetched = source_times(matched, warehouse.read("retail_items"))
         times = combined_times(fetched, matching.match_times(accepted), quote_times(decoded))
-        listings.stamp(warehouse, times, keep_newer)
+        listings.stamp(warehouse, times)
 
-    warehouse.side_by_side(price, stamp, lambda: listings.hold_ambiguous_matches(warehouse, products, keep_newer))
+    warehouse.side_by_side(price, stamp, lambda: listings.hold_ambiguous_matches(warehouse, products))
 
 
 def write_work_lists(warehouse: Warehouse, as_of: datetime, other_usage: Sequence[DataFrame] = ()) -> None:

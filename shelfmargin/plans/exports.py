@@ -1,11 +1,11 @@
-"""Jobs that publish CSV sheets, or a copy of a table. Each export returns the rows that it published."""
+"""Jobs that publish CSV sheets, audits or a copy of a table. Each export returns the rows that it published."""
 
 from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 
-from shelfmargin.operators import inventory, profit
+from shelfmargin.operators import audit, inventory, profit
 from shelfmargin.operators.stock import audit_stock
 from shelfmargin.operators.tables import check_key, sheet_view
 from shelfmargin.schemas import TABLES
@@ -62,6 +62,11 @@ def audit_stock_reports(warehouse: Warehouse, report_files: str | None = None) -
     return warehouse.export("stock_audit", audit_stock(lines, warehouse.read("skus"), warehouse.read("listings")))
 
 
+def audit_stored_tables(warehouse: Warehouse) -> None:
+    """Check the stored tables against each other, and put what is wrong in place of the earlier ``audit_findings``."""
+    warehouse.replace("audit_findings", audit.findings({name: warehouse.read(name) for name in audit.AUDITED}))
+
+
 def export_sheet(
     warehouse: Warehouse, table: str, columns: Sequence[str], where: Column | str | None = None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Discovery by the hour. The pass of an hour applies all waiting responses that were fetched before it.
 
-What a pass does depends on the hour and on the responses, never on the files that brought them. Every stored value
-remembers when it was seen, so a response that lands late undoes nothing.
+What a pass does depends on the hour and on the responses, never on the files that brought them. Any run of hours is
+worked out at once, as ``histories`` of the tables. Their last states are stored, and all their states give the log of
+the work lists, so catching up leaves the same tables and logs as a pass in every hour would have.
 """
 
 from datetime import datetime
@@ -10,31 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
-from shelfmargin.operators import progress
-from shelfmargin.operators.backlog import Backlog
-from shelfmargin.operators.progress import HOUR
+from shelfmargin.operators import backlog, histories, matching, progress, taxonomy
+from shelfmargin.operators.histories import LISTINGS, STAMPS
+from shelfmargin.operators.stamps import source_times
+from shelfmargin.operators.timelines import HOUR, Hours
 from shelfmargin.operators.usage import BUDGET_WINDOW, search_usage
-from shelfmargin.plans import discovery, listings
+from shelfmargin.plans import catalog, discovery, listings
+from shelfmargin.schemas import STAGES
+from shelfmargin.sources.marketplace import match_products
+from shelfmargin.sources.responses import failed
 from shelfmargin.sources.tables import empty_table
 from shelfmargin.sources.warehouse import Warehouse
 
 _WAITING = "waiting_responses"
-_MISSED = "missed_entries"
+_PASS = "hourly/pass"
 
 
 def replay_discovery(spark: SparkSession, source: str, target: str) -> Warehouse:
-    """Run hourly discovery over the responses stored in ``source``, from their first hour to their last.
-
-    One pass publishes the work that was open at the start, and a second catches up with all later hours at once.
-    """
+    """Run hourly discovery over the responses stored in ``source``, from their first hour to their last."""
     with Warehouse(spark, source, target) as warehouse:
         responses = warehouse.read("responses").where(F.col("kind").isin(*discovery.KINDS))
         oldest, newest = responses.agg(F.min("fetched"), F.max("fetched")).first()
         if oldest is not None:
             last_hour = full_hour(newest) + HOUR
             warehouse.run_once("hourly/replay", last_hour.isoformat(), lambda _: take_in(warehouse, responses))
-            run_pass(warehouse, full_hour(oldest))
-            run_pass(warehouse, last_hour)
+            run_pass(warehouse, last_hour, begin_at=full_hour(oldest))
     return warehouse
 
 
@@ -47,47 +48,64 @@ def take_in(warehouse: Warehouse, responses: DataFrame) -> None:
     warehouse.append(_WAITING, discovery.decode_for_discovery(responses), ["kind"])
 
 
-def run_pass(warehouse: Warehouse, hour: datetime) -> None:
+def run_pass(warehouse: Warehouse, hour: datetime, begin_at: datetime | None = None) -> None:
     """Bring the tables and work lists up to this hour, and log every hour since the last pass in ``discovery_passes``.
 
-    However many hours that is, the responses are applied together. Without any, the listings are still appraised and
-    the work lists still age. An hour that a pass has already reached is left alone.
+    The very first pass may ``begin_at`` an earlier hour. Without responses, the listings are still appraised and the
+    work lists still age. All is committed at once, and an hour that a pass has already reached is left alone.
     """
-    last_pass = warehouse.last_run("hourly/progress")
-    first_hour = datetime.fromisoformat(last_pass) + HOUR if last_pass else hour
-    if hour < first_hour:
+    last_pass = warehouse.last_run(_PASS)
+    hours = Hours(datetime.fromisoformat(last_pass) + HOUR if last_pass else begin_at or hour, hour)
+    if hours.last < hours.first:
         return
     if warehouse.is_new(_WAITING):
         take_in(warehouse, empty_table(warehouse.spark, "responses"))
-    is_due = F.col("fetched") < moment(hour)
-    waiting = warehouse.read(_WAITING)
+    waiting, is_due = warehouse.read(_WAITING), F.col("fetched") < moment(hour)
     due = waiting.where(is_due)
-    is_idle = due.isEmpty()
-
-    def trace(warehouse: Warehouse) -> None:
-        tables = map(warehouse.read, ("taxonomy", "crawl_attempts", "retail_items", "listings", "listing_stamps"))
-        warehouse.replace(_MISSED, Backlog(due, first_hour, hour, warehouse.keep).open_entries(*tables))
-
-    def close(warehouse: Warehouse) -> None:
-        _log_progress(warehouse, due, first_hour, hour)
-        if not is_idle:
-            warehouse.replace(_WAITING, waiting.where(~is_due), ["kind"])
-
-    loads = {
-        "catalog": lambda tables: discovery.load_retailer_data(tables, due, keep_newer=True),
-        "listings": lambda tables: discovery.load_marketplace_data(tables, due, keep_newer=True),
-    }
-    steps = {
-        # Missed hours are traced first, while the tables are still as the last pass left them.
-        **({"backlog": trace} if first_hour < hour else {}),
-        **({"appraisal": listings.appraise} if is_idle else loads),
-        "work_lists": lambda tables: discovery.write_work_lists(tables, hour, _recent_usage(tables, hour)),
-        "progress": close,
-    }
-    for name, step in steps.items():
-        warehouse.run_once(f"hourly/{name}", hour.isoformat(), step)
+    *entries, _ = warehouse.side_by_side(
+        lambda: _trace_products(warehouse, hours, due),
+        lambda: _trace_categories(warehouse, hours, due),
+        lambda: warehouse.log("failed_responses", failed(due)),
+    )
+    warehouse.replace(_WAITING, waiting.where(~is_due), ["kind"])
+    changes = progress.entry_changes(warehouse.read("open_work"), DataFrame.union(*entries), hours)
+    changes, _ = warehouse.side_by_side(lambda: warehouse.keep(changes), warehouse.settle)
+
+    discovery.write_work_lists(warehouse, hour, _recent_usage(warehouse, hour))
+    warehouse.append("discovery_passes", progress.hourly_progress(changes, due, hours))
+    warehouse.replace("open_work", progress.still_open(changes, hour))
+    warehouse.commit({_PASS: hour.isoformat()})
     warehouse.remove_superseded(_WAITING)
-    warehouse.remove_superseded(_MISSED)
+
+
+def _trace_categories(warehouse: Warehouse, hours: Hours, due: DataFrame) -> DataFrame:
+    """Change the taxonomy to its last state, and return the entries of its work list."""
+    stored, (earlier, _) = warehouse.read("taxonomy"), catalog.log_crawl_attempts(warehouse, due)
+    states = warehouse.keep(histories.category_history(hours, stored, due, earlier))
+    reigns = warehouse.keep(histories.snapshot_reigns(hours, stored, due))
+    catalog.store_taxonomy(warehouse, taxonomy.mark_active(hours.at_last(states).select(stored.columns), reigns), due)
+    return backlog.category_entries(states, reigns)
+
+
+def _trace_products(warehouse: Warehouse, hours: Hours, due: DataFrame) -> DataFrame:
+    """Change catalogue, candidates, listings and stamps to their last states, and return their work lists' entries."""
+    catalogue, listed, stamps = map(warehouse.read, ("retail_items", "listings", "listing_stamps"))
+    items = warehouse.keep(histories.item_history(hours, catalogue, catalog.searched_items(warehouse, due), due))
+    products = warehouse.keep(histories.as_matched(hours, matching.route_matches(match_products(due)), items))
+    accepted = matching.on_route(products, matching.ACCEPTED)
+    states = warehouse.keep(histories.listing_history(hours, listed, stamps, accepted, due))
+
+    last_items = hours.at_last(items).select(catalogue.columns)
+    last_listings = LISTINGS.rows(hours.at_last(states), listed.columns)
+    catalog.store_catalogue(warehouse, last_items)
+    listings.hold_ambiguous_matches(warehouse, products, keep_newer=True)
+    warehouse.replace("listings", last_listings)
+    listings.appraise(warehouse)
+    warehouse.replace("listing_stamps", STAMPS.rows(hours.at_last(states), stamps.columns))
+    listings.stamp(warehouse, source_times(last_listings, last_items), keep_newer=True)
+
+    stamped = LISTINGS.rows(states, [*listed.columns, *STAGES, "since", "until"])
+    return backlog.match_entries(items).union(backlog.quote_entries(stamped, items))
 
 
 def _recent_usage(warehouse: Warehouse, hour: datetime) -> list[DataFrame]:
@@ -96,14 +114,3 @@ def _recent_usage(warehouse: Warehouse, hour: datetime) -> list[DataFrame]:
         return []
     recent = F.col("ts").between(moment(hour - BUDGET_WINDOW), moment(hour))
     return [search_usage(warehouse.read("api_calls").where(recent))]
-
-
-def _log_progress(warehouse: Warehouse, decoded: DataFrame, first_hour: datetime, last_hour: datetime) -> None:
-    lists = map(warehouse.read, ("taxonomy", "due_pages", "due_matches", "due_prices", "due_fees"))
-    entries = progress.open_entries(*lists, last_hour)
-    if first_hour < last_hour:
-        entries = entries.unionByName(warehouse.read(_MISSED))
-        warehouse.update(_MISSED, lambda missed: missed.limit(0))
-    changes = warehouse.keep(progress.entry_changes(warehouse.read("open_work"), entries, first_hour))
-    warehouse.append("discovery_passes", progress.hourly_progress(changes, decoded, first_hour, last_hour))
-    warehouse.replace("open_work", progress.still_open(changes, last_hour))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.operators.joins import key_range, without_keys
 from shelfmargin.schemas import TABLES
 from shelfmargin.sources.bodies import RETAILER_KINDS
 from shelfmargin.sources.responses import classify_responses, decode, failed, first_deliveries, on_all_cores, verdicts
@@ -20,6 +21,15 @@ def take_responses(warehouse: Warehouse, *kinds: str, details: bool = True) -> D
     return _keep_and_quarantine(warehouse, decode(landed, *kinds, details=details))
 
 
+def take_new_responses(warehouse: Warehouse, log: str, *kinds: str) -> DataFrame:
+    """Like ``take_responses``, for those whose id that log does not hold yet. They are added to it."""
+    landed = warehouse.read("responses").where(F.col("kind").isin(*kinds))
+    decoded = decode(on_all_cores(landed, *kinds), *kinds)
+    new = _keep_and_quarantine(warehouse, without_keys(decoded, warehouse.logged_keys(log, landed), "response_id"))
+    warehouse.append(log, new.select("response_id", "fetched").distinct())
+    return new
+
+
 def take_verdicts(warehouse: Warehouse, *kinds: str) -> DataFrame:
     """Like ``take_responses``, for a job that needs only to know how each call went."""
     return _keep_and_quarantine(warehouse, verdicts(warehouse.read("responses"), *kinds))
@@ -32,13 +42,27 @@ def take_uploads(
 
     Every row's outcome is committed together with its effect, so a retry never applies a row twice.
     """
-    waiting = _not_handled(read_sheet(warehouse.read("sheet_rows"), sheet), warehouse.read("sheet_outcomes"))
-    rows = warehouse.keep(screen(waiting))
+    rows = warehouse.keep(screen(unhandled_rows(warehouse, read_sheet(warehouse.read("sheet_rows"), sheet))))
     warehouse.append("sheet_outcomes", rows.withColumn("outcome", F.coalesce("reason", F.lit(APPLIED))))
     warehouse.append("rejected_sheet_rows", rows.where(F.col("reason").isNotNull()))
     return rows.where(F.col("reason").isNull())
 
 
+def unhandled_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows without an outcome. Other content under a handled id fails the job, since skipping it would lose it."""
+    outcomes = warehouse.read("sheet_outcomes")
+    if not warehouse.is_new("sheet_outcomes"):
+        outcomes = outcomes.where(key_range(rows, "row_id"))
+    handled = outcomes.select("row_id", F.col("fingerprint").alias("handled_as"))
+    is_new = (
+        F.when(F.isnull("handled_as"), True)
+        .when(F.col("handled_as") == F.col("fingerprint"), False)
+        .otherwise(F.raise_error(F.format_string("Row id %d was already used for another sheet row", "row_id")))
+    )
+    marked = rows.withColumn("fingerprint", F.xxhash64("sheet", F.to_json("cells")))
+    return marked.join(handled, "row_id", "left").where(is_new).drop("handled_as")
+
+
 def archive_responses(warehouse: Warehouse) -> None:
     """Add each response not archived yet to ``response_archive``, in folders by kind and outcome.
 
@@ -47,14 +71,13 @@ def archive_responses(warehouse: Warehouse) -> None:
     """
     landed, code = warehouse.read("responses"), F.col("error_code")
     outcome = F.when(code.isNull(), "ok").when(F.col("kind").isin(*RETAILER_KINDS), code).otherwise("failed")
-    for new in first_deliveries(landed, known=warehouse.logged_keys("archived_ids", landed)):
-        warehouse.append("archived_ids", new)
-        warehouse.append("response_archive", classify_responses(new).withColumn("outcome", outcome))
-        warehouse.settle()
+    new = first_deliveries(landed, known=warehouse.logged_keys("archived_ids", landed))
+    warehouse.append("archived_ids", new)
+    warehouse.append("response_archive", classify_responses(new).withColumn("outcome", outcome))
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a log that many loads have added to as one folder, which is quicker to list and to read."""
+    """Rewrite a log that many loads have added to as one folder, or a keyed table in the buckets now configured."""
     if table not in TABLES:
         raise ValueError(f"{table!r} is not one of the declared tables")
     warehouse.update(table, lambda rows: rows)
@@ -64,15 +87,3 @@ def _keep_and_quarantine(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
     kept = warehouse.keep(decoded)
     warehouse.log("failed_responses", failed(kept))
     return kept
-
-
-def _not_handled(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rows without an outcome. Other content under a handled id fails the job, since skipping it would lose it."""
-    handled = outcomes.select("row_id", F.col("fingerprint").alias("handled_as"))
-    is_new = (
-        F.when(F.isnull("handled_as"), True)
-        .when(F.col("handled_as") == F.col("fingerprint"), False)
-        .otherwise(F.raise_error(F.format_string("Row id %d was already used for another sheet row", "row_id")))
-    )
-    marked = rows.withColumn("fingerprint", F.xxhash64("sheet", F.to_json("cells")))
-    return marked.join(handled, "row_id", "left").where(is_new).drop("handled_as")

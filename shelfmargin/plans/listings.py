@@ -3,9 +3,10 @@
 A job that changes what ``net``, ``dept`` or ``salesrank`` is derived from brings that column up to date as well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +16,48 @@ from shelfmargin.functions.times import moment
 from shelfmargin.operators import matching, profit, stamps
 from shelfmargin.operators.candidates import INSERTED, confirmed_matches
 from shelfmargin.operators.joins import select_by_keys
-from shelfmargin.operators.merge import apply_updates, is_news
+from shelfmargin.operators.merge import apply_updates
 from shelfmargin.operators.quotes import BUY_BOX, QUOTES, Quote, apply_quotes, latest_results, quote_times
 from shelfmargin.plans.intake import take_responses
 from shelfmargin.sources.marketplace import match_products
 from shelfmargin.sources.warehouse import Warehouse
 
+_DERIVED = ("net", "dept", "salesrank")
+
 
 def stamp(warehouse: Warehouse, times: DataFrame, keep_newer: bool = False) -> None:
-    warehouse.update("listing_stamps", lambda stored: stamps.record_stamps(stored, times, keep_newer))
+    warehouse.merge("listing_stamps", partial(stamps.record_stamps, keep_newer=keep_newer), times)
 
 
-def mark_matched(
-    warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None, keep_newer: bool = False
+def merge_listings(
+    warehouse: Warehouse,
+    apply: Callable[..., DataFrame],
+    *changes: DataFrame,
+    asins: DataFrame | None = None,
+    ranks: bool = True,
 ) -> None:
+    """``Warehouse.merge`` for the listings, which also derives their profit and, if ``ranks`` can change, their demand.
+
+    The first write does that for all listings or those in ``asins``, and a later one for those that it changes.
+    """
+    is_first = not warehouse.is_bucketed("listings")
+    derive = partial(profit.appraise, departments=warehouse.read("departments")) if ranks else profit.net_profit
+
+    def apply_and_derive(stored: DataFrame, *own: DataFrame) -> DataFrame:
+        if is_first:
+            return derive(apply(stored, *own), asins=asins)
+        given = F.struct(*stored.drop(*_DERIVED).columns)
+        derived = derive(apply(stored.withColumns({"_given": given, "_derived": F.struct(*_DERIVED)}), *own))
+        stays = given == F.col("_given")
+        values = {name: F.when(stays, F.col("_derived")[name]).otherwise(F.col(name)) for name in _DERIVED}
+        return derived.withColumns(values).select(stored.columns)
+
+    warehouse.merge("listings", apply_and_derive, *changes)
+
+
+def mark_matched(warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None) -> None:
     attempts = select_by_keys(matching.match_attempts(decoded), item_ids, "wm_id")
-    only_if = is_news("last_matched") if keep_newer else None
-    warehouse.update(
-        "retail_items", lambda items: apply_updates(items, attempts, "wm_id", ["last_matched"], only_if=only_if)
-    )
+    warehouse.merge("retail_items", partial(apply_updates, key="wm_id", columns=["last_matched"]), attempts)
 
 
 def matched_products(warehouse: Warehouse, decoded: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
@@ -47,8 +71,7 @@ def match_listings(warehouse: Warehouse) -> None:
     decoded = take_responses(warehouse, "match", details=False)
     accepted = matching.on_route(matching.route_matches(match_products(decoded)), matching.ACCEPTED)
     sourced = matching.attach_source(accepted, warehouse.read("retail_items"))
-    warehouse.update("listings", lambda listings: matching.upsert_listings(listings, sourced))
-    appraise(warehouse)
+    merge_listings(warehouse, matching.apply_matches, matching.match_per_listing(sourced))
     stamp(warehouse, matching.match_times(accepted))
     mark_matched(warehouse, decoded)
 
@@ -75,13 +98,20 @@ def promote_confirmed_matches(warehouse: Warehouse, as_of: datetime) -> None:
     stamp(warehouse, promoted.select("asin", moment(as_of).alias("match_to_az")))
 
 
-def refresh_quotes(warehouse: Warehouse, quotes: Sequence[Quote] = QUOTES, asins: DataFrame | None = None) -> None:
+def refresh_quotes(
+    warehouse: Warehouse,
+    quotes: Sequence[Quote] = QUOTES,
+    asins: DataFrame | None = None,
+    decoded: DataFrame | None = None,
+) -> None:
     """Apply the latest price and fee quotes to the listings, and stamp every ASIN that was asked about."""
-    decoded = take_responses(warehouse, *(quote.kind for quote in quotes))
-    warehouse.update("listings", lambda listings: apply_quotes(listings, latest_results(decoded, quotes), asins))
-    if BUY_BOX in quotes:
-        compute_sales_ranks(warehouse, asins)
-    compute_net_profit(warehouse, asins)
+
+    def requote(listings: DataFrame, *results: DataFrame) -> DataFrame:
+        return apply_quotes(listings, dict(zip(quotes, results)))
+
+    decoded = decoded or take_responses(warehouse, *(quote.kind for quote in quotes))
+    chosen = (select_by_keys(results, asins, "asin") for results in latest_results(decoded, quotes).values())
+    merge_listings(warehouse, requote, *chosen, asins=asins, ranks=BUY_BOX in quotes)
     stamp(warehouse, select_by_keys(quote_times(decoded, quotes), asins, "asin"))
 
 

@@ -27,11 +27,15 @@ class Table:
     dated_by: str | None = None
     # A column that loads look a few values up in, for which the files get Parquet's Bloom filters.
     searched_by: str | None = None
+    # Whether the table lies in buckets of its key, of which a change rewrites only those that it touches.
+    bucketed: bool = False
+    # The table that this one sums up. Replacing that one voids this one.
+    summary_of: str | None = None
 
 
-def _daily(key: tuple[str, ...], columns: str, time: str) -> Table:
+def _daily(key: tuple[str, ...], columns: str, time: str, searched_by: str | None = None) -> Table:
     """A log in folders by the ``day`` of a time, so that a load has to read only the days that it brings."""
-    return Table(key, f"{columns}, day date", ("day",), time)
+    return Table(key, f"{columns}, day date", ("day",), time, searched_by)
 
 
 # Landed by other systems and only ever read. Rows with the same key are identical copies.
@@ -49,6 +53,7 @@ INPUTS = {
 
 _CATEGORY = """full_id string, dept_id bigint, dept_name string, cat_id bigint, cat_name string,
     subcat_id bigint, subcat_name string, active boolean"""
+_STAMPS = "asin string, " + ", ".join(f"{stage} timestamp_ntz" for stage in STAGES)
 
 # Maintained by the jobs, unique by their key, and empty until first written.
 STORED = {
@@ -57,6 +62,10 @@ STORED = {
         f"""wm_id bigint, fetched timestamp_ntz, name string, price {MONEY}, upc string, model string,
         brand string, in_stock string, avail_online boolean, free_ship string, clearance boolean,
         path string, last_matched timestamp_ntz, dup boolean, item_seen {SEEN}, path_seen {SEEN}""",
+        bucketed=True,
+    ),
+    "barcode_holders": Table(
+        ("upc",), "upc string, holders bigint, holder_ids bigint", bucketed=True, summary_of="retail_items"
     ),
     "listings": Table(
         ("asin",),
@@ -65,6 +74,7 @@ STORED = {
         comp_price {MONEY}, trade_in {MONEY}, lowest_fba {MONEY}, lowest_merch {MONEY}, my_price {MONEY},
         fees_est {MONEY}, net {MONEY}, dept string, salesrank double,
         match_seen {SEEN}, buy_box_seen {SEEN}, offers_seen {SEEN}, fees_seen {SEEN}""",
+        bucketed=True,
     ),
     "candidates": Table(
         ("unique_id",),
@@ -72,7 +82,7 @@ STORED = {
         wm_brand string, asin string, item_attribs string, relationships string, sales_ranks string,
         verdict boolean, match_seen {SEEN}""",
     ),
-    "listing_stamps": Table(("asin",), "asin string, " + ", ".join(f"{stage} timestamp_ntz" for stage in STAGES)),
+    "listing_stamps": Table(("asin",), _STAMPS, bucketed=True),
     "purchases": Table(
         ("purchase_id",),
         f"""purchase_id string, sku string, asin string, wm_id bigint, wm_name string, az_name string,
@@ -109,21 +119,29 @@ STORED = {
         ("work_list", "work_key"), "work_list string, work_key string, last_done timestamp_ntz, due_since timestamp_ntz"
     ),
     "live_usage": Table(("bucket",), "bucket timestamp_ntz, num_queries bigint, entries bigint"),
-    "fee_readiness": Table(
-        ("asin",), "asin string, " + "".join(f"{stage} timestamp_ntz, " for stage in STAGES) + "ready boolean"
-    ),
+    "fee_readiness": Table(("asin",), f"{_STAMPS}, ready boolean", bucketed=True),
+    "row_versions": Table(("row_name",), "row_name string, version bigint", bucketed=True),
 }
 
 # Only ever appended to: what has been processed, and what was set aside and why.
 LOGS = {
     "response_archive": Table(("response_id",), INPUTS["responses"].columns + ", outcome string", ("kind", "outcome")),
     "archived_ids": _daily(("response_id",), "response_id bigint", "fetched"),
-    "crawl_attempts": Table(
+    "crawl_attempts": _daily(
         ("response_id",),
         """response_id bigint, fetched timestamp_ntz, crawl_id string, category_id string, query string,
         error_code string, total_results bigint""",
+        "fetched",
         searched_by="crawl_id",
     ),
+    "crawl_days": Table(("crawl_id", "day"), "crawl_id string, day date", searched_by="crawl_id"),
+    "fed_responses": _daily(("response_id",), "response_id bigint", "fetched"),
+    "change_feed": _daily(
+        ("table_name", "row_key", "response_id"),
+        """table_name string, row_key string, response_id bigint, fetched timestamp_ntz, version bigint,
+        action string, columns array<struct<name: string, old_value: string, new_value: string>>""",
+        "fetched",
+    ),
     "counted_calls": _daily(("call_id",), "call_id bigint", "ts"),
     "streamed_calls": _daily(("call_id",), "call_id bigint", "ts"),
     "sheet_outcomes": Table(("row_id",), "row_id bigint, sheet string, fingerprint bigint, outcome string"),

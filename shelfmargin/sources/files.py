@@ -18,6 +18,9 @@ class Folder:
     def exists(self, name: str | None = None) -> bool:
         return self._system.exists(self._root if name is None else self._child(name))
 
+    def subfolders(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root) if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

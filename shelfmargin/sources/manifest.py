@@ -16,12 +16,18 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """One version of a table: all the rows in ``folders``."""
+    """One version of a table: all the rows in ``folders``.
+
+    A table in so many ``buckets`` has a folder for each that is not empty. For a dated log, ``days`` names the folders
+    that hold each day.
+    """
 
     version: int
     format: str
     columns: str
     folders: list[str]
+    buckets: int
+    days: dict[str, list[str]]
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.values import money, non_empty, whole_number
 from shelfmargin.operators.joins import lookup
-from shelfmargin.sources.responses import each_once
+from shelfmargin.sources.responses import first_deliveries
 
 Readers = Mapping[str, Callable[[Column], Column]]
 
@@ -16,7 +16,7 @@ LISTING_REPORT = {"sku": non_empty, "asin": non_empty, "price": money, "quantity
 
 def report_rows(responses: DataFrame, columns: Readers = LISTING_REPORT) -> DataFrame:
     """The ``report_lines`` of each landed report once, however often it was delivered."""
-    reports = each_once(responses.where(F.col("kind") == "report"))
+    reports = first_deliveries(responses.where(F.col("kind") == "report"))
     return report_lines(reports, columns).select("seen.response_id", "seen.line_no", *columns)
 
 

@@ -4,14 +4,14 @@
 ``marketplace`` turn its far smaller result into typed rows.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.ordering import with_position
+from shelfmargin.operators.bloom import BloomFilter
+from shelfmargin.operators.joins import lookup, small_table_lookup
 from shelfmargin.sources.bodies import read_body, read_header
+from shelfmargin.sources.scratch import checkpoint
 
 # Failure codes, spelled as the stored crawl statuses spell them. An error document brings its own code.
 NO_BODY = "no_data_returned_from_api"
@@ -70,24 +70,33 @@ def each_once(responses: DataFrame) -> DataFrame:
 
 
 def first_deliveries(
-    landed: DataFrame, known: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
-) -> Iterator[DataFrame]:
-    """One copy of each response in the scanned files whose id is not ``known``, without shuffling a body.
+    landed: DataFrame, known: DataFrame | None = None, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """One copy of each response whose id is not ``known``, taken from the scanned files without shuffling its body.
 
-    Ids and places in the files decide which rows are surplus, and that list is broadcast. If it is long, the
-    responses come in several parts, each a range of ids with a bounded share of the list.
+    Ids and places in the files decide which rows are surplus, and that list is broadcast. Of a long one only a Bloom
+    filter is, and an exact join clears the rows that it suspects wrongly. Only rows from outside Parquet are shuffled.
     """
-    placed = landed.withColumn("_place", F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
-    holders = placed.select("response_id", "_place").unionByName(known, allowMissingColumns=True)
+    known = landed.select("response_id").limit(0) if known is None else known
+    try:
+        place = F.concat_ws(":", F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+        placed = landed.withColumn("_place", place)
+    except AnalysisException:
+        return each_once(landed).join(known, "response_id", "left_anti").select(landed.columns)
+    places = placed.select("response_id", "_place")
     keeper = F.when(F.count("_place") == F.count("*"), F.min("_place")).alias("_keeper")
-    counted = holders.groupBy("response_id").agg(F.count("*").alias("_copies"), keeper)
-    repeated = with_position(counted.where(F.col("_copies") > 1), ["response_id"])
-    ends = sorted(row[0] for row in repeated.where(F.col("position") % max_broadcast_ids == 0).collect())
-    for after, until in pairwise([None, *ends, None]):
-        in_range = F.lit(True) if after is None else F.col("response_id") > after
-        in_range &= F.lit(True) if until is None else F.col("response_id") <= until
-        judged = placed.where(in_range).join(F.broadcast(repeated.where(in_range)), "response_id", "left")
-        yield judged.where(F.isnull("_copies") | (F.col("_place") == F.col("_keeper"))).select(*landed.columns)
+    holders = places.unionByName(known, allowMissingColumns=True).groupBy("response_id")
+    repeated = checkpoint(holders.agg(F.count("*").alias("_copies"), keeper).where(F.col("_copies") > 1))
+    is_surplus = F.isnotnull("_copies") & ~F.col("_place").eqNullSafe(F.col("_keeper"))
+    if repeated.count() <= max_broadcast_ids:
+        return placed.join(F.broadcast(repeated), "response_id", "left").where(~is_surplus).select(landed.columns)
+
+    judged = lookup(places, repeated, "response_id")
+    surplus = BloomFilter(judged.where(is_surplus), "_place", num_words=max_broadcast_ids)
+    wronged = surplus.flag(judged.where(~is_surplus), "_suspect").where("_suspect").selectExpr("_place", "true _clear")
+    tested = surplus.flag(placed, "_suspect")
+    cleared = small_table_lookup(checkpoint(wronged), "_place", max_broadcast_ids)(tested.where("_suspect"))
+    return tested.where("NOT _suspect").select(landed.columns).union(cleared.where("_clear").select(landed.columns))
 
 
 def succeeded(decoded: DataFrame, *kinds: str) -> DataFrame:

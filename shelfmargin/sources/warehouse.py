@@ -1,14 +1,16 @@
 """The stored tables, changed all together or not at all.
 
-Files are never overwritten. A commit writes each changed table whole, or the rows added to a log, into a new folder
-``<target>/<table>/table_version=<id>``. It then publishes one small manifest, ``<target>/_commits/<number>.json``,
-that names the current folders of every table. A run that stops before that leaves the tables as they were.
+Files are never overwritten. A commit writes each replaced table, the changed buckets of a keyed one, or the rows added
+to a log, into a new folder ``<target>/<table>/table_version=<id>``. It then publishes one small manifest,
+``<target>/_commits/<number>.json``, that names the current folders of every table. A run that stops before that leaves
+the tables as they were.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal, Self
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.schemas import INPUTS, TABLES
+from shelfmargin.sources.buckets import BUCKET, Buckets, bucket_count, bucket_of, catalog_entry
 from shelfmargin.sources.csv_sheets import read_csv, write_csv
 from shelfmargin.sources.files import Folder
 from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
@@ -31,16 +34,38 @@ _BLOOM_FILTER = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.candidates.number#{}": "12",
 }
+# How Spark spells a null in the name of a partition's folder.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """The ``rows`` in the buckets with these ``numbers``, or all rows of a table that has no ``buckets`` yet."""
+
+    name: str
+    rows: DataFrame
+    buckets: Buckets | None = None
+    numbers: frozenset[int] = frozenset()
+
+    def arrange(self, changes: DataFrame) -> DataFrame:
+        """Rows that are unique by key, partitioned so that Spark joins them without moving these."""
+        return self.buckets.arrange(changes) if self.buckets else changes
+
+
 @dataclass(frozen=True)
 class _Change:
-    mode: Literal["replace", "append", "export"]
+    mode: Literal["replace", "rewrite", "append", "export"]
     rows: DataFrame
-    result: DataFrame
     partition_by: Sequence[str] = ()
+    buckets: frozenset[int] = frozenset()
+
+    def spares(self, files: TableFiles | None) -> list[str]:
+        """The table's folders that stay current."""
+        if files is None or self.mode in ("replace", "export"):
+            return []
+        return [folder for folder in files.folders if self.mode == "append" or bucket_of(folder) not in self.buckets]
 
 
 class Warehouse:
@@ -65,6 +90,7 @@ class Warehouse:
         self._changes: dict[str, _Change] = {}
         self._written: dict[str, TableFiles] = {}
         self._own_folders: set[tuple[str, str]] = set()
+        self._temporary = ExitStack()
         self._scratch = Scratch(spark)
 
     def __enter__(self) -> Self:
@@ -77,6 +103,7 @@ class Warehouse:
         finally:
             self._changes.clear()
             self._written.clear()
+            self._temporary.close()
             self._scratch.clear()
 
     def has(self, name: str) -> bool:
@@ -91,19 +118,37 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, including changes that are not committed yet."""
+        if change := self._changes.get(name):
+            spared = change.spares(self._files(name))
+            return self._read_folders(name, spared).unionByName(change.rows) if spared else change.rows
+        return self._stored(name)
+
+    def read_days(self, name: str, days: DataFrame) -> DataFrame:
+        """The rows of a dated log on the days in that table of one column. No other day's folder is even listed."""
+        if self.is_new(name):
+            return self.read(name)
+        spelled = F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY))
+        wanted, files = [day for (day,) in days.toDF("day").select(spelled).distinct().collect()], self._files(name)
+        if files is None or name in self._changes:
+            return self.read(name).where(spelled.isin(wanted))
+        return self._read_folders(name, [f"{folder}/day={day}" for day in wanted for folder in files.days.get(day, ())])
+
+    def is_bucketed(self, name: str) -> bool:
+        """Whether the table lies in buckets in the target, so that a ``merge`` can leave some of them alone."""
+        files, change = self._files(name), self._changes.get(name)
+        return bool(files and files.buckets) and (change is None or change.mode == "rewrite")
+
+    def holding(self, name: str, *keys: DataFrame) -> Excerpt:
+        """The buckets of a keyed table in which the keys belong. A join on the key does not shuffle their rows."""
+        if not self.is_bucketed(name):
+            return Excerpt(name, self.read(name))
         if name in self._changes:
-            return self._changes[name].result
-        if name in self._inputs:
-            return self._inputs[name]
-        if files := self._files(name):
-            return self._read_written(name, files)
-        if self._base:
-            return self._base.read(name)
-        if name not in TABLES:
-            raise LookupError(f"There is no table {name!r} in {self._target}")
-        if name in INPUTS or self._is_in_source(name):
-            return scan_table(self.spark, self._source.location, name)
-        return empty_table(self.spark, name)
+            self._written[name] = self._write(name, self._changes.pop(name))
+        files, buckets = self._files(name), self._buckets(name)
+        numbers, entry = buckets.holding(*keys), self._temporary.enter_context(catalog_entry(self.spark))
+        folders = {bucket_of(folder): folder for folder in files.folders if bucket_of(folder) in numbers}
+        rows = buckets.scan(self.spark, entry, files.columns, f"{self._target}/{name}", folders)
+        return Excerpt(name, rows, buckets, numbers)
 
     def locations(self) -> dict[str, list[str]]:
         """The folders that make up each committed table. All others under the target are superseded."""
@@ -115,7 +160,27 @@ class Warehouse:
         return self._scratch.keep(rows)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._changes[name] = _Change("replace", rows, rows, partition_by)
+        self._changes[name] = _Change("replace", rows, partition_by)
+        for summary in (other for other, table in TABLES.items() if table.summary_of == name):
+            self._changes.pop(summary, None)
+            if files := self._files(summary):
+                self._written[summary] = replace(files, folders=[], buckets=0)
+
+    def merge(self, name: str, apply: Callable[..., DataFrame], *changes: DataFrame) -> None:
+        """Change a keyed table by ``apply(rows, *changes)``. The changes have one row for each key that it may touch.
+
+        Only the buckets of those keys are read and written, and only the changes are shuffled. A table that has no
+        buckets yet gets them.
+        """
+        self.rewrite(self.holding(name, *changes), apply, *changes)
+
+    def rewrite(self, excerpt: Excerpt, apply: Callable[..., DataFrame], *changes: DataFrame) -> None:
+        """The second half of a ``merge``, for a job that first has to look at the rows that it will change."""
+        rows = apply(excerpt.rows, *map(excerpt.arrange, changes))
+        if excerpt.buckets is None:
+            self._changes[excerpt.name] = _Change("replace", rows)
+        elif excerpt.numbers:
+            self._changes[excerpt.name] = _Change("rewrite", rows, buckets=excerpt.numbers)
 
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass every row of the table through the change."""
@@ -123,27 +188,24 @@ class Warehouse:
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish the rows as the CSV sheet of that name, in place of the earlier one, and return them."""
-        self._changes[name] = _Change("export", rows, rows)
+        self._changes[name] = _Change("export", rows)
         return rows
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows that the table does not hold yet. What the target has already is not written again."""
-        stored = self.read(name) if self.has(name) else rows.limit(0)
-        added = (rows.withColumn("day", _day(name)) if _is_dated(name) else rows).select(*stored.columns)
-        result = stored.unionByName(added)
-        if earlier := self._changes.get(name):
-            self._changes[name] = replace(earlier, rows=earlier.rows.unionByName(added), result=result)
-        elif self._is_in_source(name):
-            self.replace(name, result, partition_by)
+        dated = rows.withColumn("day", _day(name)) if _is_dated(name) else rows
+        like = empty_table(self.spark, name) if name in TABLES else self.read(name) if self.has(name) else rows
+        added = dated.select(like.columns)
+        if self._is_in_source(name) and self.has(name) or _is_keyed(name):
+            self.replace(name, self.read(name).unionByName(added), partition_by)
+        elif earlier := self._changes.get(name):
+            self._changes[name] = replace(earlier, rows=earlier.rows.unionByName(added))
         else:
-            self._changes[name] = _Change("append", added, result, partition_by)
+            self._changes[name] = _Change("append", added, partition_by)
 
     def logged_keys(self, name: str, rows: DataFrame) -> DataFrame:
         """The table's keys that the rows could repeat. Copies bear the same time, so only those days are read."""
-        stored = self.read(name)
-        if _is_dated(name) and not self.is_new(name):
-            days = [day for (day,) in rows.select(F.unix_date(_day(name))).distinct().collect()]
-            stored = stored.where(F.unix_date("day").isin(days) | (F.isnull("day") & F.lit(None in days)))
+        stored = self.read_days(name, rows.select(_day(name))) if _is_dated(name) else self.read(name)
         return stored.select(*TABLES[name].key)
 
     def unseen(self, name: str, rows: DataFrame) -> DataFrame:
@@ -193,32 +255,55 @@ class Warehouse:
         logger.info("Commit %d to %s: %s", self._manifest.number, self._target, ", ".join(self._written))
         self._written.clear()
 
+    def _stored(self, name: str) -> DataFrame:
+        if name in self._inputs:
+            return self._inputs[name]
+        if files := self._files(name):
+            return self._read_folders(name, files.folders)
+        if self._base:
+            return self._base.read(name)
+        if name not in TABLES:
+            raise LookupError(f"There is no table {name!r} in {self._target}")
+        if name in INPUTS or self._is_in_source(name):
+            return scan_table(self.spark, self._source.location, name)
+        return empty_table(self.spark, name)
+
     def _files(self, name: str) -> TableFiles | None:
         return self._written.get(name) or self._manifest.tables.get(name)
 
     def _is_in_source(self, name: str) -> bool:
         return self._files(name) is None and (self._base is not None or self._source.exists(f"{name}.parquet"))
 
+    def _buckets(self, name: str) -> Buckets:
+        return Buckets(*TABLES[name].key, self._files(name).buckets)
+
     def _write(self, name: str, change: _Change) -> TableFiles:
         files = self._files(name)
         version = files.version + 1 if files else 1
         folder = f"table_version={version:010d}-{uuid.uuid4().hex[:12]}"
         location, columns = self._location(name, folder), change.rows.schema.toNullable().toDDL()
+        self._own_folders.add((name, folder))
         if change.mode == "export":
             write_csv(change.rows, location)
-        else:
-            _parquet_writer(name, change).parquet(location)
-        self._own_folders.add((name, folder))
-        if files and change.mode == "append":
-            return replace(files, version=version, folders=[*files.folders, folder])
-        return TableFiles(version, "csv" if change.mode == "export" else "parquet", columns, [folder])
-
-    def _read_written(self, name: str, files: TableFiles) -> DataFrame:
-        locations = [self._location(name, folder) for folder in files.folders]
+            return TableFiles(version, "csv", columns, [folder], 0, {})
+        if _is_keyed(name):
+            whole = change.mode == "replace"
+            buckets = Buckets(*TABLES[name].key, bucket_count(self._stored(name))) if whole else self._buckets(name)
+            buckets.write(buckets.arrange(change.rows) if whole else change.rows, location)
+            added = [f"{folder}/{bucket}" for bucket in Folder(self.spark, location).subfolders()]
+            return TableFiles(version, "parquet", columns, [*change.spares(files), *added], buckets.count, {})
+        _parquet_writer(name, change).parquet(location)
+        earlier = files if change.spares(files) else TableFiles(0, "parquet", columns, [], 0, {})
+        new_days = [day.removeprefix("day=") for day in Folder(self.spark, location).subfolders() if _is_dated(name)]
+        days = earlier.days | {day: [*earlier.days.get(day, ()), folder] for day in new_days}
+        return replace(earlier, version=version, folders=[*earlier.folders, folder], days=days)
+
+    def _read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        files, locations = self._files(name), [self._location(name, folder) for folder in folders]
         if files.format == "csv":
             return read_csv(self.spark, locations[0], files.columns)
         reader = self.spark.read.schema(f"{files.columns}, table_version string")
-        return reader.option("basePath", f"{self._target}/{name}").parquet(*locations).drop("table_version")
+        return reader.option("basePath", f"{self._target}/{name}").parquet(*locations).drop("table_version", BUCKET)
 
     def _location(self, name: str, folder: str) -> str:
         return f"{self._target}/{name}/{folder}"
@@ -239,13 +324,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _parquet_writer(name: str, change: _Change) -> DataFrameWriter:
     # Without the rebalancing, every task would leave a small file in the folder of every day.
-    writer = (change.rows.hint("rebalance", "day") if _is_dated(name) else change.rows).write
-    table = TABLES.get(name)
+    rows = change.rows.hint("rebalance", "day") if _is_dated(name) else change.rows
+    writer, table = rows.write, TABLES.get(name)
     if table and table.searched_by:
-        writer = writer.options(**{option.format(table.searched_by): value for option, value in _BLOOM_FILTER.items()})
+        options = {option.format(table.searched_by): value for option, value in _BLOOM_FILTER.items()}
+        writer = rows.sortWithinPartitions(*table.partition_by, table.searched_by).write.options(**options)
     return writer.partitionBy(*(table and table.partition_by or change.partition_by))
 
 
+def _is_keyed(name: str) -> bool:
+    return name in TABLES and TABLES[name].bucketed
+
+
 def _is_dated(name: str) -> bool:
     return name in TABLES and TABLES[name].dated_by is not None
 

@@ -1,5 +1,7 @@
 """Streams that keep totals and latest times of the two logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +36,13 @@ def stream_usage(feed: Feed) -> StreamingQuery:
 def stream_fee_readiness(feed: Feed) -> StreamingQuery:
     """Keep each listing's latest time per stage in ``fee_readiness``, and whether it is ``ready`` for a fee quote.
 
-    A batch writes the whole new state of the listings that it touches, so repeating it changes nothing.
+    A batch writes the whole new state of the listings that it touches to their buckets, so it can be repeated.
     """
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         with feed.warehouse() as warehouse:
-            warehouse.update("fee_readiness", lambda stored: upsert(stored, changed, "asin", [*STAGES, "ready"]))
+            store = partial(upsert, key="asin", columns=[*STAGES, "ready"])
+            warehouse.merge("fee_readiness", store, warehouse.keep(changed))
 
     times = (F.max(F.when(F.col("stage") == stage, F.col("ts"))).alias(stage) for stage in STAGES)
     state = valid_events(feed.read("stamp_events")).groupBy("asin").agg(*times)

@@ -2,14 +2,16 @@
 
 Each stored value remembers the response that it came from, and only a later one replaces it. So arrival
 order, batch limits and repeated batches cannot change the outcome, and the tables are the only state.
-Every batch derives the flags or profits of all rows anew, whatever other jobs have changed meanwhile.
+A batch reads and writes only the buckets of the keys that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.operators.quotes import QUOTE_KINDS, apply_quotes, latest_results
-from shelfmargin.plans import catalog, listings
+from shelfmargin.operators.histories import ITEMS, LISTINGS, item_facts, quote_facts
+from shelfmargin.operators.quotes import QUOTE_KINDS
+from shelfmargin.operators.timelines import prevailing
+from shelfmargin.plans import catalog, changes, listings
 from shelfmargin.plans.intake import take_responses
 from shelfmargin.streaming.landing import Feed
 
@@ -19,7 +21,8 @@ def stream_catalog(feed: Feed) -> StreamingQuery:
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
-            catalog.load_search_pages(warehouse, keep_newer=True)
+            found = catalog.searched_items(warehouse, take_responses(warehouse, "search"))
+            catalog.merge_items(warehouse, ITEMS.merge, prevailing([item_facts(found)], "wm_id"))
 
     with feed.warehouse() as warehouse:
         warehouse.run_once("stream_catalog", "started", catalog.flag_duplicate_upcs)
@@ -31,10 +34,19 @@ def stream_listing_profit(feed: Feed) -> StreamingQuery:
 
     def apply_batch(responses: DataFrame, batch_id: int) -> None:
         with feed.warehouse(responses=responses) as warehouse:
-            results = latest_results(take_responses(warehouse, *QUOTE_KINDS))
-            warehouse.update("listings", lambda stored: apply_quotes(stored, results, keep_newer=True))
-            listings.appraise(warehouse)
+            quoted = quote_facts(take_responses(warehouse, *QUOTE_KINDS))
+            listings.merge_listings(warehouse, LISTINGS.merge, prevailing(quoted, "asin"))
 
     with feed.warehouse() as warehouse:
-        warehouse.run_once("stream_listing_profit", "started", listings.compute_net_profit)
+        warehouse.run_once("stream_listing_profit", "started", listings.appraise)
     return feed.start("listing_profit", feed.responses(*QUOTE_KINDS), apply_batch)
+
+
+def stream_change_feed(feed: Feed) -> StreamingQuery:
+    """Run ``keyed_change_feed`` on the responses as they land. Unlike in the other streams, the last to land wins."""
+
+    def apply_batch(responses: DataFrame, batch_id: int) -> None:
+        with feed.warehouse(responses=responses) as warehouse:
+            changes.keyed_change_feed(warehouse)
+
+    return feed.start("change_feed", feed.responses(*changes.KINDS), apply_batch)

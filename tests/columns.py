@@ -22,6 +22,7 @@ COLUMNS = {
     ),
     "hold_ambiguous_matches": "unique_id wm_id asin upc wm_name wm_price wm_model wm_brand title verdict",
     "inventory_supply": "response_id position fetched sku fnsku processing available",
+    "keyed_change_feed": "table_name row_key response_id version action changed",
     "keyword_page_plan": "query start_index crawl_id total_results landed",
     "ledger_cycle": (
         "purchase_id sku bought received cancelled labeled packed lost pack_date notes expire discontinue non_joliet "

@@ -52,6 +52,7 @@ def site(spark, settings, tmp_path) -> Site:
     """Empty tables for a test to fill with a few rows, which are not worth generating code or replanning for."""
     settings(
         {
+            "spark.shelfmargin.buckets": "2",
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",
@@ -75,9 +76,12 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -596,6 +596,54 @@ def best_buys_by_department(tables):
             yield listing | {"position": places[listing["dept"]]}
 
 
+def keyed_change_feed(tables):
+    attributes, writes = "name price upc model brand in_stock avail_online free_ship clearance", defaultdict(list)
+    for item in search_item_rows(tables):
+        if item["reject_reason"] is None:
+            path = {} if item["category_id"] is None else {"path": item["category_id"]}
+            writes[item["response_id"]].append(("retail_items", item["wm_id"], _pick(item, attributes) | path))
+    for item in _items(tables, "lookup"):
+        writes[item["response_id"]].append(("retail_items", item["wm_id"], _pick(item, attributes)))
+    quotes = {
+        competitive_prices: "comp_price trade_in ranks",
+        lowest_offers: "lowest_fba lowest_merch",
+        _fee_quotes: "my_price fees_est",
+    }
+    for results, columns in quotes.items():
+        for result in results(tables):
+            if result["asin"] in tables["listings"]:
+                writes[result["response_id"]].append(("listings", result["asin"], _pick(result, columns)))
+
+    versions = Counter()
+    for response in _in_order(tables, "search", "lookup", "buy_box", "offers", "fees"):
+        last = {(table, key): values for table, key, values in writes[response["response_id"]] if key is not None}
+        for (table, key), values in last.items():
+            action, row = "update" if key in tables[table] else "insert", tables[table].setdefault(key, {})
+            changed = sorted(name for name, value in values.items() if row.get(name) != value)
+            row |= values
+            if changed or action == "insert":
+                versions[table, key] += 1
+                described = dict(table_name=table, row_key=str(key), action=action, changed=changed)
+                yield response | described | {"version": versions[table, key]}
+
+
+def hourly_discovery(tables):
+    """Load the responses hour by hour. Each hour sees only the tables that the hours before it left."""
+    by_hour, not_before = defaultdict(dict), {wm_id: item["fetched"] for wm_id, item in tables["retail_items"].items()}
+    for response_id, response in tables["responses"].items():
+        by_hour[response["fetched"].replace(minute=0, second=0, microsecond=0)][response_id] = response
+    for _, tables["responses"] in sorted(by_hour.items()):
+        items = catalog_crawl_load(tables, not_before)
+        match_listings(tables)
+        _requote_all(tables)
+        # Matches and buy-box quotes both bring ranks, and the later of the two holds.
+        ranked = [row for row in match_product_rows(tables) if row["route"] == "accepted"]
+        ranked += competitive_prices(tables)
+        for row in sorted(ranked, key=lambda row: (row["fetched"], row["response_id"])):
+            tables["listings"].get(row["asin"], {})["ranks"] = row["ranks"]
+    return items, _appraise(tables)
+
+
 def stream_listing_profit(tables):
     _requote_all(tables)
     return _appraise(tables)

@@ -111,6 +111,30 @@ def test_the_attempts_of_a_few_crawls_are_found_without_reading_other_loads(
         assert rows_scanned(found) == num_rows
 
 
+@pytest.mark.parametrize("max_sought_keys", [5000, 5])
+def test_a_load_of_many_crawls_reads_as_much_when_the_history_is_ten_times_as_long(
+    spark, site, monkeypatch, max_sought_keys
+):
+    monkeypatch.setattr("shelfmargin.operators.joins.MAX_SOUGHT_KEYS", max_sought_keys)
+
+    def searches(days: range) -> list[dict]:
+        numbers = [(day, 40 * day + n) for day in days for n in range(40)]
+        return [response(n, "search", None, 24 * (30 - day), crawl_id=f"c{n // 2:04}") for day, n in numbers]
+
+    # Twenty new crawls, and one that goes on from the first day.
+    load = frame(spark, "responses", [*searches(range(25, 26)), response(-1, "search", None, crawl_id="c0003")])
+    costs = []
+    for days in (range(1), range(1, 10)):
+        site.put(responses=searches(days))
+        site.run(catalog.record_crawls)
+        with site.warehouse() as warehouse:
+            begun = seek_keys(warehouse.read("crawl_days"), load, "crawl_id")
+            earlier = catalog.earlier_attempts(warehouse, load)
+            assert len(begun.collect()) == 1 and sorted(row.response_id for row in earlier.collect()) == [6, 7]
+            costs.append((rows_scanned(begun), rows_scanned(earlier)))
+    assert costs[0] == costs[1]
+
+
 def test_the_archive_has_folders_by_kind_and_outcome_and_no_second_copies(site):
     refused = response(2, "search", '{"errors": [{"code": "04/3"}]}')
     landed = [response(1, "report", "sku"), refused, refused, response(3, "match", None)]

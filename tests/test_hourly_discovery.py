@@ -7,10 +7,12 @@ from unittest.mock import Mock
 import pytest
 
 from shelfmargin.plans import listings, uploads
+from shelfmargin.plans.hourly import replay_discovery
 from shelfmargin.queries import streams
+from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.discovery import continuous_discovery, discovery_pass
-from tests import samples
-from tests.samples import NOW, ago, buy_boxes, item, matches, page, product, ranks, response, tree
+from tests import row_by_row, samples
+from tests.samples import NOW, ago, buy_boxes, fees, item, matches, page, product, ranks, response, tree
 from tests.tables import assert_same_rows, land, records, values
 
 COUNTS = ("answered", "open_before", "worked_off", "newly_due", "open_after")
@@ -30,6 +32,18 @@ def changes(site) -> list[tuple]:
     return values(passes.where("answered + worked_off + newly_due > 0"), "as_of", "work_list", *COUNTS)
 
 
+def published_work(warehouse: Warehouse) -> list[tuple]:
+    """The entries of the four work lists as the client sees them."""
+    categories = warehouse.read("taxonomy").join(warehouse.read("due_pages"), "full_id", "left_semi")
+    lists = [
+        categories.selectExpr("'categories'", "full_id", "last_searched"),
+        warehouse.read("due_matches").selectExpr("'match_to_az'", "string(wm_id)", "last_matched"),
+        warehouse.read("due_prices").select("stage", "asin", "last_done"),
+        warehouse.read("due_fees").selectExpr("'az_fees'", "asin", "az_fees"),
+    ]
+    return [tuple(row) for entries in lists for row in entries.collect()]
+
+
 def test_each_pass_works_off_what_the_last_one_left_even_across_a_stop(site, feed, monkeypatch):
     # The match lands early, and waits for the pass of its own hour.
     land(feed, "responses", response(1, "search", page(item(1, "1"), item(2, "2")), 1.5), match(2, 0.5, product("A")))
@@ -92,23 +106,65 @@ def test_a_backlog_in_many_files_is_logged_as_hourly_passes_over_one_file_are(si
         assert_same_rows(records(late.warehouse().read(name)), records(feed.warehouse().read(name)))
 
 
-def test_a_backlog_of_searches_matches_and_quotes_is_dated_as_hourly_passes_date_it(site, feed):
-    land(
-        feed,
-        "responses",
-        response(1, "taxonomy", tree(("1_2_3", "Mugs")), 3.6),
-        response(2, "search", page(item(1, "1"), item(2, "2")), 3.5, crawl_id="c", category_id="1_2_3"),
-        match(3, 2.5, product("A")),
-        response(4, "search", page(item(3, "2"), item(4, "4")), 2.5, crawl_id="c", category_id="1_2_3"),
-        response(5, "buy_box", buy_boxes(A=7), 1.5, requested_keys=["A"]),
-        response(6, "offers", samples.offers("A"), 1.5, requested_keys=["A"]),
-    )
-    late = replace(feed, target=f"{site.target}-backlog")
-    continuous_discovery(late, [ago(hours=4), NOW])
-    continuous_discovery(feed, [ago(hours=hours) for hours in (4, 3, 2, 1, 0)])
+def test_a_replay_leaves_the_same_tables_and_logs_as_hourly_passes(spark, site, feed):
+    def search(response_id: int, hours_ago: float, body: str | None, category: str = "1_2_3") -> dict:
+        return response(response_id, "search", body, hours_ago, crawl_id=f"crawl {category}", category_id=category)
+
+    def match_of(wm_id: int, *arguments) -> dict:
+        return match(*arguments) | {"wm_ids": [wm_id]}
+
+    responses = [
+        response(1, "taxonomy", tree(("1_2_3", "Mugs"), ("1_2_4", "Cups")), 3.6),
+        search(2, 3.5, page(item(1, "1", 10), item(2, "2"), item(9, "no barcode"))),
+        match(3, 3.4, product("A")),
+        response(4, "fees", fees(A=(20, 4)), 3.3, requested_keys=["A"]),
+        # A quote before its listing, a match before its item, and a crawl before its category.
+        response(5, "buy_box", buy_boxes(B=7), 3.2, requested_keys=["B"]),
+        match_of(4, 6, 3.2, product("C")),
+        search(7, 3.1, page(), "1_2_5"),
+        # The matched item gets dearer and sells out, another takes a barcode, and a good crawl goes on to fail.
+        search(8, 2.5, page(item(1, "1", 19, stock="Not available"), item(3, "2"), item(4, "4", 3))),
+        search(9, 2.4, None),
+        match_of(3, 10, 2.3, product("D"), product("E")),
+        match_of(8, 11, 2.3, product("D"), product("E")),
+        response(12, "taxonomy", tree(("1_2_3", "Beakers"), ("1_2_5", "Jugs")), 1.9),
+        match_of(4, 13, 1.5, product("B", "Jug", ranks(("toys", 2)))),
+        response(14, "buy_box", buy_boxes(A=7), 1.5, requested_keys=["A"]),
+        response(15, "offers", samples.offers("A"), 1.5, requested_keys=["A"]),
+        search(16, 0.5, page(item(2, "2", 8), item(3, "3"), item(4, "4", 5)), "1_2_5"),
+    ]
+    site.put(responses=[*responses, responses[2]])
+    land(feed, "responses", *responses)
+    for hours in (4, 3, 2, 1, 0):
+        discovery_pass(feed, ago(hours=hours))
+        assert_same_rows(site.read("open_work", "work_list", "work_key", "last_done"), published_work(feed.warehouse()))
+
+    replayed = replay_discovery(spark, site.source, f"{site.target}-replay")
+    assert replayed.locations().keys() == feed.warehouse().locations().keys()
+    for name in replayed.locations():
+        assert_same_rows(records(replayed.read(name)), records(feed.warehouse().read(name)))
+    assert site.read("listings", "asin", "wm_price", "wm_instock", "comp_price", "net") == [
+        ("A", 10, True, 7, 6),
+        ("B", 3, True, None, None),
+        ("C", None, None, None, None),
+    ]
+    assert (site.read("due_matches", "wm_id"), site.read("candidates", "wm_price")) == ([2], [1, 1])
+    assert site.read("taxonomy", "full_id", "active", "success", "last_searched") == [
+        ("1_2_3", True, "no_data_returned_from_api", ago(hours=3.5)),
+        ("1_2_4", False, None, None),
+        ("1_2_5", True, "totalResults_value_is_0", ago(hours=0.5)),
+    ]
     assert (ago(hours=1), "az_fees", 0, 0, 0, 1, 1) in changes(site)
-    for name in ("discovery_passes", "open_work"):
-        assert_same_rows(records(late.warehouse().read(name)), records(feed.warehouse().read(name)))
+
+
+def test_a_replay_of_many_hours_equals_a_plain_loop_over_them(spark, folder, tmp_path):
+    replayed = replay_discovery(spark, folder, str(tmp_path))
+    items, listed = row_by_row.hourly_discovery(row_by_row.Tables(folder))
+    for name, expected in (("retail_items", items), ("listings", listed)):
+        columns = [column for column in replayed.read(name).columns if not column.endswith(("_seen", "last_matched"))]
+        plain = [{column: row.get(column) for column in columns} for row in expected]
+        assert_same_rows(records(replayed.read(name).select(columns)), plain)
+    assert_same_rows(values(replayed.read("open_work"), "work_list", "work_key", "last_done"), published_work(replayed))
 
 
 def test_late_snapshots_matches_and_quotes_undo_nothing(site, feed):

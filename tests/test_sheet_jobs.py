@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfmargin.plans import exports, inventory, uploads
+from shelfmargin.plans.intake import unhandled_rows
 from shelfmargin.sources.sheets import Sheet
 from tests import samples
 from tests.samples import NOW
+from tests.tables import frame, rows_scanned
 
 
 def test_purchase_uploads_are_all_or_nothing_and_inserted_once(site):
@@ -154,3 +156,12 @@ def test_a_refused_copy_writes_nothing(site, copy, key, complaint):
     with pytest.raises(ValueError, match=complaint):
         site.run(exports.copy_table, "purchases", copy, key=key)
     assert not Path(site.target).exists()
+
+
+def test_an_upload_is_compared_only_with_the_outcomes_in_its_range_of_row_ids(spark, site):
+    rows = samples.uploads("receipts", *([[f"p{n}", "1"] for n in range(20)] for _ in range(3)))
+    for start in (0, 20, 40):
+        site.put(sheet_rows=rows[start : start + 20])
+        site.run(uploads.apply_receipts)
+    again = unhandled_rows(site.warehouse(), frame(spark, "sheet_rows", [*rows[40:], rows[-1] | {"row_id": 999}]))
+    assert [row.row_id for row in again.collect()] == [999] and rows_scanned(again) == 20

@@ -1,4 +1,3 @@
-import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -68,7 +67,18 @@ def test_a_load_reads_as_much_of_a_log_when_the_history_is_ten_times_as_long(spa
         new = site.warehouse().unseen("counted_calls", calls(range(2)))
         assert sorted(row.call_id for row in new.collect()) == list(range(5))
         assert rows_scanned(new) == 5
-        assert re.search(r"PartitionFilters: \[[^\]]*day#", new._jdf.queryExecution().executedPlan().toString())
+        assert {Path(file).parent.name for file in new.inputFiles()} == {f"day={ago(days=1).date()}"}
+
+
+def test_a_load_does_not_even_list_the_folders_of_other_days(spark, site):
+    for call_id, time in enumerate((ago(days=1), None, ago(days=2))):
+        site.run(Warehouse.log, "counted_calls", frame(spark, "api_calls", [dict(call_id=call_id, ts=time)]))
+    other_day = Path(urlparse(site.warehouse().locations()["counted_calls"][0]).path)
+    hidden = other_day.rename(site.root / "hidden")
+    again = [dict(call_id=1), dict(call_id=2, ts=ago(days=2)), dict(call_id=3, ts=ago(days=2))]
+    site.run(Warehouse.log, "counted_calls", frame(spark, "api_calls", again))
+    hidden.rename(other_day)
+    assert site.read("counted_calls", "call_id") == [0, 1, 2, 3]
 
 
 def test_two_runs_may_change_different_tables_but_not_the_same(spark, site):
@@ -98,8 +108,9 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_the_run_ends(spark,
     assert not kept.parent.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
