@@ -1,8 +1,8 @@
 """A generalised additive model with pairwise interactions, trained by cyclic boosting on all examples.
 
-The log-odds are a sum of lookup tables: one for each feature, and one for each of the pairs that interact most. Boosting
-visits the tables in turn, and adds to each a shallow tree over its own bins. See Lou, Caruana, Gehrke and Hooker,
-"Accurate intelligible models with pairwise interactions", 2013.
+The log-odds are a sum of lookup tables: one for each feature, and one for each of the pairs that interact most.
+Boosting visits the tables in turn, and adds to each a shallow tree over its own bins. See Lou, Caruana, Gehrke and
+Hooker, "Accurate intelligible models with pairwise interactions", 2013.
 
 The examples are dealt into *bags* that each fit a task. All bags use the same bins, so the mean of their tables is
 exactly the mean of their models.
@@ -87,8 +87,8 @@ def fit(examples: DataFrame, num_features: int, boosting: Boosting = Boosting())
         model = AdditiveModel(edges, pair_edges, math.log((positive + 0.5) / (total - positive + 0.5)))
         bags = _Bags(weighted, math.ceil(count / boosting.bag_rows), total)
 
-        model = _with_tables(model, [(number,) for number in range(num_features)], bags, boosting, boosting.cycles)
-        return _with_tables(model, _strongest_pairs(model, bags, boosting), bags, boosting, boosting.pair_cycles)
+        model = _extended(model, [(number,) for number in range(num_features)], bags, boosting, boosting.cycles)
+        return _extended(model, _strongest_pairs(model, bags, boosting), bags, boosting, boosting.pair_cycles)
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,7 @@ def _quantile_edges(examples: DataFrame, num_features: int, bin_counts: Sequence
     return [[edges(number, num_bins) for number in range(num_features)] for num_bins in bin_counts]
 
 
-def _with_tables(model: AdditiveModel, terms: list[Term], bags: _Bags, boosting: Boosting, cycles: int) -> AdditiveModel:
+def _extended(model: AdditiveModel, terms: list[Term], bags: _Bags, boosting: Boosting, cycles: int) -> AdditiveModel:
     """Add tables for the terms, boosted on what the model leaves unexplained."""
 
     def boost(bag: _Bag) -> np.ndarray:

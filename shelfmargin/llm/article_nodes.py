@@ -22,7 +22,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Slot(NamedTuple):
-    """A node's characters and linked ones over the layout's pages, its blocks a page, and its slot's recurring share."""
+    """A node's characters and linked ones on all its pages, its blocks on one, and its slot's recurring share."""
 
     chars: int
     linked: int
@@ -61,7 +61,8 @@ class _Layout:
         """Plain prose in an article element counts even where it recurs, as on a host full of near copies."""
         framed = subtree_sums(self.nodes, (node.tag in ("h1", "main") for node in self.nodes))
         # Some sites wrap each whole page in a form.
-        declared = (node.mark == Mark.DECLARED and not (node.tag == "form" and held) for node, held in zip(self.nodes, framed))
+        frames = (node.tag == "form" and held for node, held in zip(self.nodes, framed))
+        declared = (node.mark == Mark.DECLARED and not is_frame for node, is_frame in zip(self.nodes, frames))
         shown = [bool(slot.chars) and not hidden for slot, hidden in zip(self.slots, inherited(self.nodes, declared))]
         varying = [
             is_shown and (not slot.recurs or in_article and node.tag in PROSE_TAGS and not (node.name or slot.is_links))
@@ -119,11 +120,11 @@ class _Layout:
 
     @cached_property
     def titled(self) -> list[float]:
-        return subtree_sums(self.nodes, (own * (node.tag in _HEADINGS) for own, node in zip(self.own_mass, self.nodes)))
+        return self._mass_in(_HEADINGS)
 
     @cached_property
     def with_prose(self) -> list[float]:
-        return subtree_sums(self.nodes, (own * (node.tag in PROSE_TAGS) for own, node in zip(self.own_mass, self.nodes)))
+        return self._mass_in(PROSE_TAGS)
 
     @cached_property
     def before(self) -> list[tuple[float, float]]:
@@ -143,6 +144,9 @@ class _Layout:
                 found[number] = found[node.parent]
         return found
 
+    def _mass_in(self, tags: frozenset[str]) -> list[float]:
+        return subtree_sums(self.nodes, (own * (node.tag in tags) for own, node in zip(self.own_mass, self.nodes)))
+
     def _belongs(self, number: int) -> bool:
         """Links that vary belong to the article in its element, or where they follow its paragraphs."""
         if not self.slots[number].is_links or self.in_article[number] or number == self.headline:
@@ -152,7 +156,7 @@ class _Layout:
     def _roots(self) -> set[int | None]:
         """The article elements or, failing those, the container where varying text gathers and what continues it.
 
-        Comments can outweigh the article, so a container with the headline and text of its own goes before a heavier one.
+        Comments can outweigh the article, so a container with the headline and own text goes before a heavier one.
         """
         nodes, mass = self.nodes, self.mass
         root = max((n for n in self.numbers if nodes[n].tag == "main" and mass[n]), key=mass.__getitem__, default=0)
@@ -196,7 +200,8 @@ class _Layout:
             return self.with_prose[sibling] > 0 or not self.headed[chosen]
         # Like boxes are the body if only a lead came before, and comments if they follow a whole article.
         blocks, mass = self.before[sibling]
-        return blocks < BODY_BLOCKS or self.in_main[sibling] and self.mass[sibling] > mass or not self._is_boxes(sibling)
+        follows_lead = blocks < BODY_BLOCKS or self.in_main[sibling] and self.mass[sibling] > mass
+        return follows_lead or not self._is_boxes(sibling)
 
     def _is_boxes(self, number: int) -> bool:
         """Whether it is two or more like boxes without headings, with no text around them."""

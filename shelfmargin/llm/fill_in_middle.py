@@ -123,7 +123,8 @@ def _numbered(partition: int, rows: Iterator[tuple]) -> Iterator[tuple[int, tupl
     for doc_id, text, *rest in rows:
         content = f"{doc_id} {rest} {xxhash.xxh3_128_hexdigest(text)}"
         copies[content] += 1
-        yield xxhash.xxh3_128_intdigest(f"{partition} {copies[content]} {content}".encode()), (doc_id, bytes(text), *rest)
+        document = xxhash.xxh3_128_intdigest(f"{partition} {copies[content]} {content}".encode())
+        yield document, (doc_id, bytes(text), *rest)
 
 
 def _cut_documents(cuts: Cuts, partition: int, rows: Iterator[tuple]) -> Iterator[Record]:

@@ -88,7 +88,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean and the strength (alpha plus beta) of the hosts' failure rates, by the method of moments.
 
     What sampling alone would make the rates scatter is taken out. If that is all of it, the strength is infinite and
-    every host gets the mean. See Kleinman, "Proportions with extraneous variance: single and independent samples", 1973.
+    every host gets the mean. See Kleinman, "Proportions with extraneous variance: single and independent
+    samples", 1973.
     """
     size, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
     count, total, failed, squares, weighted = hosts.agg(

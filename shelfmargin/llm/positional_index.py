@@ -102,8 +102,8 @@ def search(
         needed = workspace.keep(terms.select("segment", "part", F.xxhash64("term").alias("key")).distinct())
         fetched = lists.join(broadcast_if_few(needed), ["segment", "key"])
         together = fetched.groupBy("segment", "part").cogroup(tasks.groupBy("segment", "part"))
-        matches = together.applyInArrow(lambda rows, own: _search_segment(rows, _Phrases.of(own, window), slop), _MATCHES)
-        return store(matches, location or new_folder(index.sparkSession, "matches"))
+        found = together.applyInArrow(lambda rows, own: _search_segment(rows, _Phrases.of(own, window), slop), _MATCHES)
+        return store(found, location or new_folder(index.sparkSession, "matches"))
 
 
 def _cut_windows(items: DataFrame, width: int) -> DataFrame:
@@ -121,7 +121,8 @@ def _cut_windows(items: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch({"item_id": batch["item_id"].take(item[part]), "terms": listed})
 
     rows = pick(items, item_id="item_id", text="text").selectExpr("string(item_id) item_id", "string(text) text")
-    return rows.mapInArrow(cut, "item_id string, terms array<string>").distinct().withColumn("phrase", F.xxhash64("terms"))
+    windows = rows.mapInArrow(cut, "item_id string, terms array<string>").distinct()
+    return windows.withColumn("phrase", F.xxhash64("terms"))
 
 
 def _rarest_terms(lists: DataFrame, windows: DataFrame, workspace: Workspace) -> DataFrame:
@@ -163,7 +164,8 @@ class _Phrases:
 
     @classmethod
     def of(cls, windows: pa.Table, width: int) -> Self:
-        listed, items = windows["terms"].combine_chunks(), windows["item_id"].combine_chunks().dictionary_encode("encode")
+        listed = windows["terms"].combine_chunks()
+        items = windows["item_id"].combine_chunks().dictionary_encode("encode")
         terms, rows = listed.flatten().dictionary_encode(), np.full((len(windows), width), -1)
         rows[np.arange(width) < listed.value_lengths().to_numpy()[:, None]] = terms.indices.to_numpy()
         pairs = np.unique(np.column_stack((rows, items.indices.to_numpy())), axis=0)

@@ -32,7 +32,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", boosting:
             offsets, values = np.arange(len(batch) + 1) * len(FEATURES), measure(batch["text"]).astype(np.float32)
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": ragged.list_array(offsets, values.ravel())})
 
-    marks = pick(labels, doc_id="doc_id", mark=label).selectExpr("bigint(doc_id) doc_id", "try_cast(mark AS double) mark")
+    typed = F.col("doc_id").cast("long"), F.col("mark").try_cast("double")
+    marks = pick(labels, doc_id="doc_id", mark=label).select(*typed)
     targets = marks.where(F.col("mark").isin(0, 1)).groupBy("doc_id").agg(F.avg("mark").alias("target"))
     described = documents(docs).mapInArrow(describe, "doc_id long, features array<float>")
     return additive_model.fit(lookup(described, targets, "doc_id", "inner"), len(FEATURES), boosting)
@@ -53,7 +54,8 @@ def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
             features = measure(batch["text"])
             weakest = np.vstack((np.zeros(len(batch)), model.contributions(features))).argmin(axis=0)
             traits = pa.array(names, pa.string()).take(weakest)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.probabilities(features), "weakest": traits})
+            columns = {"doc_id": batch["doc_id"], "score": model.probabilities(features), "weakest": traits}
+            yield pa.record_batch(columns)
 
     return documents(docs).mapInArrow(judge, "doc_id long, score double, weakest string")
 

@@ -53,17 +53,18 @@ def test_tree_matching_is_as_heavy_as_the_best_of_all_mappings():
     draw = random.Random(0)
 
     def random_tree() -> list[Node]:
-        below = range(1, draw.randint(2, 10))
-        return [Node(-1, "", "", 0), *(Node(draw.randrange(n), draw.choice("aab"), draw.choice("xy"), 0) for n in below)]
+        below = [Node(draw.randrange(n), draw.choice("aab"), draw.choice("xy"), 0) for n in range(1, 10)]
+        return [Node(-1, "", "", 0), *below[: draw.randint(1, 9)]]
 
     for left, right in ((random_tree(), random_tree()) for _ in range(300)):
 
         def weight(own: int, model: int) -> int:
-            return (left[own].tag == right[model].tag) * (SAME_NAME_WEIGHT if left[own].name == right[model].name else 1)
+            node, other = left[own], right[model]
+            return (node.tag == other.tag) * (SAME_NAME_WEIGHT if node.name == other.name else 1)
 
         def best(own: int, model: int) -> int:
             some, others = children_of(left)[own], children_of(right)[model]
-            ways = (way for k in range(len(some) + 1) for way in product(combinations(some, k), combinations(others, k)))
+            ways = (way for k in range(10) for way in product(combinations(some, k), combinations(others, k)))
             return weight(own, model) and weight(own, model) + max(sum(map(best, *way)) for way in ways)
 
         found = align(left, right)
@@ -112,7 +113,8 @@ def test_depth_width_and_the_number_of_pages_change_nothing(spark):
     def html(page: int, depth: int, width: int) -> str:
         article = f"<article><h1>Title {page}</h1><p>{sentence(page)}<p>Thank you for reading"
         boxes = f"{'<div></div>' * width}<div>Printed on recycled pixels</div><div>Note {page}</div>"
-        return f"{'<div>' * depth}<nav>{sentence(-page)}</nav>{article}{boxes}{'<h2></h2>' * page}</article><footer>{page}"
+        ending = f"{'<h2></h2>' * page}</article><footer>{page}"
+        return f"{'<div>' * depth}<nav>{sentence(-page)}</nav>{article}{boxes}{ending}"
 
     hosts = [(5, 10, 1), (4, 10, 1), (2, 10, 1), (2, 70, 1), (2, 3000, 1), (2, 10, 3000)]
     pages = [(f"{count}-{depth}-{width}", page, depth, width) for count, depth, width in hosts for page in range(count)]
@@ -151,7 +153,7 @@ def test_furniture_that_varies_is_left_out_even_on_a_host_with_one_page(spark, c
         )
 
     pages = [("lone.example" if page else "busy.example", html(page)) for page in range(4)]
-    assert extracted(spark, pages) == [f"Title {page}\n{sentence(page)}\nPoint {page}\nSee {page}." for page in range(4)]
+    assert extracted(spark, pages) == [f"Title {n}\n{sentence(n)}\nPoint {n}\nSee {n}." for n in range(4)]
 
 
 @pytest.mark.parametrize(
