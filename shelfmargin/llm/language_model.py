@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -94,22 +95,11 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     A null text is empty and has the end token alone, and a text of any length is scored whole. Ids may be null or
     repeat, and repeated rows each count. Other columns are ignored, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    with Workspace(spark) as workspace:
-        with Workspace(spark) as briefly:
-            blocks = TokenBlocks.of(_in_groups(docs, None), block_bytes, briefly)
-            coded = workspace.keep(model.vocabulary.encode(blocks))
-        routes = _Routes.over(coded, model.num_tokens, model.shard_tokens)
-        post, weights = Post.among(max(blocks.count, routes.num_replicas)), routes.to_replicas(model.weights)
-        answer = partial(_answer, model.vocabulary.classes(), routes)
-
-        def scored(wave: int) -> DataFrame:
-            own = coded.where(F.col("to") % WAVES == wave)
-            answers = post.from_buckets(post.from_rows(own, routes.events, _QUESTIONS), answer, _SCORES, weights)
-            sums = own.select("to", "doc_ids", "lengths", "n_known", "base_score", "rare_score")
-            return workspace.keep(post.deliver(answers, _sum_up, _SCORED, sums))
-
-        return checkpoint(reduce(DataFrame.union, map(scored, range(min(WAVES, blocks.count)))))
+    with Workspace(docs.sparkSession) as workspace:
+        blocks = TokenBlocks.of(_in_groups(docs, None), block_bytes, workspace)
+        waves = (blocks.rows.where(F.col("to") % WAVES == wave) for wave in range(min(WAVES, blocks.count)))
+        scored = [_score_blocks(replace(blocks, rows=rows), model, workspace.new_folder()) for rows in waves]
+        return checkpoint(reduce(DataFrame.union, scored))
 
 
 def save(model: LanguageModel, location: str) -> None:
@@ -133,6 +123,18 @@ def _in_groups(docs: DataFrame, class_hint: str | None) -> DataFrame:
     return rows.select("doc_id", "text", F.pmod(rank - 1, F.lit(NUM_GROUPS)).alias("group"))
 
 
+def _score_blocks(blocks: TokenBlocks, model: LanguageModel, location: str) -> DataFrame:
+    with Workspace(blocks.rows.sparkSession) as workspace:
+        coded = workspace.keep(model.vocabulary.encode(blocks))
+        routes = _Routes.over(coded, model.num_tokens, model.shard_tokens)
+        post = Post.among(max(blocks.count, routes.num_replicas))
+        questions = post.from_rows(coded, routes.events, _QUESTIONS)
+        answer = partial(_answer, model.vocabulary.classes(), routes)
+        answers = post.from_buckets(questions, answer, _SCORES, routes.to_replicas(model.weights))
+        sums = coded.select("to", "doc_ids", "lengths", "n_known", "base_score", "rare_score")
+        return store(post.deliver(answers, _sum_up, _SCORED, sums), location)
+
+
 @dataclass(frozen=True)
 class _Routes:
     """Which replica of which shard each token goes to. The ``heavy`` shards have so many ``spares`` each.
@@ -146,7 +148,7 @@ class _Routes:
     spares: np.ndarray
 
     @classmethod
-    def over(cls, coded: DataFrame, train_tokens: int, shard_tokens: int) -> "_Routes":
+    def over(cls, coded: DataFrame, train_tokens: int, shard_tokens: int) -> Self:
         """Count each shard's tokens. Only shards with more than twice their due come to the driver."""
         routes = cls(max(math.ceil(train_tokens / shard_tokens), 1), shard_tokens, *np.zeros((2, 0), np.int64))
 
