@@ -25,13 +25,14 @@ BATCH_CHOICES = 2048
 # A row's step is GAIN / (INERTIA + the squared gradients that it has seen).
 GAIN, INERTIA = 1.5, 40.0
 MAX_LOG_ODDS = 20
+# The levels take turns at so many sections of a table, so that the rows in use fit the processor's cache.
+SECTIONS = 4
 # The branches of a class of at least so many words count as equally large.
 EVEN_SIZE = 64
 
 _FANOUT_BITS = FANOUT.bit_length() - 1
 _WORD_FEATURES = 3
 _ONES = np.ones(FANOUT, np.float32)
-_ROW = np.dtype((np.void, 4 * FANOUT))
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class _Batch:
     taken: np.ndarray
 
     def odds(self, weights: np.ndarray) -> np.ndarray:
-        odds = reduce(np.add, weights)
+        odds = reduce(np.add, weights.take(self.rows, axis=0))
         np.exp(odds.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=odds), out=odds)
         return np.multiply(odds, self.shares, out=odds)
 
@@ -135,43 +136,39 @@ class Softmax:
 
     def log_probabilities(self, events: Events) -> np.ndarray:
         """The log10 probability of every word in its context."""
-        kinds = ragged.dense_ids(events.keys())
-        distinct = events.take(ragged.first_appearances(kinds))
+        order, runs = _sort(events.keys())
+        distinct = events.take(order.take(runs[:-1]))
         chances = np.ones(len(distinct.word))
         for batch in self._batches(distinct):
-            odds = batch.odds(self.weights.take(batch.rows, axis=0))
+            odds = batch.odds(self.weights)
             chances[batch.events] *= odds.take(batch.taken) / (odds @ _ONES)
-        return np.log10(chances).take(kinds)
+        scores = np.empty(len(order))
+        scores[order] = np.log10(chances).repeat(np.diff(runs))
+        return scores
 
     def learn(self, events: Events) -> np.ndarray:
         """One pass of minibatch gradient descent, in place. Returns the squared gradients that each row has seen."""
         shuffled, counts = _shuffled(events)
-        evidence, last_use = np.zeros(len(self.weights), np.float32), np.zeros(len(self.weights), np.int32)
+        evidence = np.zeros(len(self.weights), np.float32)
         for batch in self._batches(shuffled):
-            current = self.weights.take(batch.rows, axis=0)
-            gradient, weight = batch.odds(current), counts.take(batch.events)
+            gradient, weight = batch.odds(self.weights), counts.take(batch.events)
             gradient /= (gradient @ _ONES)[:, None]
             gradient.ravel()[batch.taken] -= 1
 
             rows = batch.rows.ravel()
             np.add.at(evidence, rows, np.tile(weight * (gradient * gradient @ _ONES), len(batch.rows)))
             rates = -GAIN * weight / (INERTIA + evidence.take(batch.rows))
-            steps = (rates.repeat(FANOUT, axis=1) * gradient.ravel()).reshape(-1, FANOUT)
-            updated, places = current.reshape(-1, FANOUT) + steps, np.arange(len(rows), dtype=np.int32)
-            # Whole rows are written back, and of a repeated one the last stays. So it takes the others' steps too.
-            last_use.put(rows, places)
-            last = last_use.take(rows)
-            earlier = np.flatnonzero(last != places)
-            _add_rows(updated, last.take(earlier).astype(np.intp), steps.take(earlier, axis=0))
-            self.weights.view(_ROW).ravel().put(rows, updated.view(_ROW))
+            _add_rows(self.weights, rows, (rates.repeat(FANOUT, axis=1) * gradient.ravel()).reshape(-1, FANOUT))
         return evidence
 
     def _batches(self, events: Events) -> Iterator[_Batch]:
         features, row_starts = events.features(), np.arange(0, FANOUT * BATCH_CHOICES, FANOUT)
-        for places, nodes, shares, branches in self.classes.levels(events.word):
+        size = len(self.weights) // SECTIONS
+        for level, (places, nodes, shares, branches) in enumerate(self.classes.levels(events.word)):
             for first in range(0, len(places), BATCH_CHOICES):
                 part = slice(first, first + BATCH_CHOICES)
-                rows = (features.take(places[part], axis=1) + _hash(nodes[part])).astype(np.intp) & len(self.weights) - 1
+                hashes = features.take(places[part], axis=1) + _hash(nodes[part])
+                rows = ((hashes & size - 1) + level % SECTIONS * size).astype(np.intp)
                 taken = row_starts[: rows.shape[1]] + branches[part]
                 yield _Batch(places[part], rows, self.classes.shares.take(shares[part], axis=0), taken)
             features = features[:_WORD_FEATURES]
@@ -180,21 +177,28 @@ class Softmax:
 def _shuffled(events: Events) -> tuple[Events, np.ndarray]:
     """The events in an order of their own hashes. One that occurs n times becomes the root of n, with weights."""
     keys = events.keys()
-    kinds = ragged.dense_ids(keys)
-    counts = np.bincount(kinds)
+    order, runs = _sort(keys)
+    counts = np.diff(runs)
     copies = np.sqrt(counts).astype(np.int64)
-    sources = ragged.first_appearances(kinds).repeat(copies)
+    sources = order.take(runs[:-1]).repeat(copies)
     turns = ragged.ranges(np.zeros_like(copies), copies).view(np.uint64)
     order = np.argsort(ragged.scramble(keys.take(sources) + turns * ragged.ODD))
     return events.take(sources.take(order)), (counts / copies).astype(np.float32).repeat(copies).take(order)
 
 
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and the offsets of the runs of equal ones in it."""
+    order = np.argsort(keys)
+    return order, ragged.run_offsets(keys.take(order))
+
+
 def _branch_sizes(sizes: np.ndarray | int, branches: np.ndarray) -> np.ndarray:
     return (sizes - branches + FANOUT - 1) >> _FANOUT_BITS
 
 
 def _hash(values: np.ndarray) -> np.ndarray:
-    return ragged.scramble(values).astype(np.uint32)
+    """Fibonacci hashing of 64-bit integers down to 24 bits."""
+    return (values.view(np.uint64) * ragged.ODD >> 40).astype(np.int32)
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:

@@ -9,14 +9,27 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmargin.llm.class_softmax import BATCH_CHOICES, FANOUT, GAIN, INERTIA, NUM_CLASSES, Events, Softmax, WordClasses
-from shelfmargin.llm.language_model import TOKENS_PER_ROW, WEIGHT_STEP, load, save, score, train
+from shelfmargin.llm.class_softmax import (
+    BATCH_CHOICES,
+    FANOUT,
+    GAIN,
+    INERTIA,
+    NUM_CLASSES,
+    SECTIONS,
+    Events,
+    Softmax,
+    WordClasses,
+)
+from shelfmargin.llm.language_model import TOKENS_PER_ROW, load, save, score, train
 from shelfmargin.llm.ragged import ODD, scramble
 from shelfmargin.llm.texts import Texts
 from shelfmargin.llm.vocabulary import END, MIN_COUNT
 from tests.llm import brute_force
 from tests.llm.corpora import bag, odd_corpus, prose, table
 
+# No weight lies exactly between two multiples of this, where single and double precision might round it apart.
+WEIGHT_STEP = math.pi / 50
+
 
 def patterned(seed: int) -> str:
     """Made-up text in which each ``b`` follows from the word before it, and each ``c`` from the one two back."""
@@ -77,13 +90,16 @@ class PlainModel:
             (branch,) = (branch for branch, part in enumerate(parts) if member in part)
             steps[level] = node, np.array([len(part) if len(members) < 64 else 1 for part in parts]), branch
             level, node, members = level + 1, node * FANOUT + branch, parts[branch]
-        features = [hashed(seen + (kind << 32)) for kind, seen in enumerate((last, second << 16 | last, second, groups), 1)]
-        size = self.shard_tokens // TOKENS_PER_ROW
+        features = [seen + (kind << 32) for kind, seen in enumerate((last, second << 16 | last, second, groups), 1)]
         return {
-            level: ([(shard, (feature + hashed(node)) % size) for feature in features[: 3 if level else 4]], *rest)
+            level: ([(shard, self.row(level, feature, node)) for feature in features[: 3 if level else 4]], *rest)
             for level, (node, *rest) in steps.items()
         }
 
+    def row(self, level: int, *keys: int) -> tuple[int, int]:
+        size = self.shard_tokens // TOKENS_PER_ROW // SECTIONS
+        return level % SECTIONS, sum(key * int(ODD) % 2**64 >> 40 for key in keys) % size
+
     def chances(self, rows: list[tuple], shares: np.ndarray) -> np.ndarray:
         odds = shares * np.exp(sum(self.weights[row] for row in rows))
         return odds / odds.sum()
@@ -132,11 +148,12 @@ def test_counts_agree_with_brute_force_and_an_untrained_model_is_near_the_base(s
     assert all(abs(row.score - row.base_score) <= math.log10(2) * row.n_tokens for row in scored)
 
 
-def test_trained_scores_equal_those_of_a_plain_model(spark):
+def test_trained_scores_equal_those_of_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr("shelfmargin.llm.language_model.WEIGHT_STEP", WEIGHT_STEP)
     texts = [prose(number, 5 * number, vocabulary=50 + 30 * number) for number in range(30)]
     texts += [None, "", "ha ho " * 30, *map(patterned, [1, 1, 2, 3])]
-    rows, plain = list(enumerate(texts)), PlainModel(texts[5:], shard_tokens=1024)
-    model = train(table(spark, rows[5:]), shard_tokens=1024, block_bytes=4000)
+    rows, plain = list(enumerate(texts)), PlainModel(texts[7:], shard_tokens=1024)
+    model = train(table(spark, rows[7:]), shard_tokens=1024, block_bytes=4000)
     scored = score(table(spark, rows), model, block_bytes=700).sort("doc_id").collect()
     assert model.weights.count() == plain.num_shards > 2
     assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)), 1e-5)
