@@ -108,7 +108,8 @@ def category_history(hours: Hours, stored: DataFrame, decoded: DataFrame, earlie
     landed = crawls.crawl_attempts(decoded).distinct().withColumn("since", hours.pass_of("fetched"))
     attempts = landed.join(earlier_attempts, "response_id", "left_anti")
     attempts = attempts.unionByName(earlier_attempts.withColumn("since", hours.start))
-    outcomes = crawls.running_crawl_outcomes(attempts, "since").join(landed, ["crawl_id", "since"], "left_semi")
+    passes = landed.select("crawl_id", "since").distinct()
+    outcomes = crawls.running_crawl_outcomes(attempts, "since").join(passes, passes.columns, "left_semi")
     verdicts = crawls.category_verdicts(outcomes).withColumns(
         {"fetched": F.expr("since - INTERVAL 1 SECOND"), "tie": (F.col("since") - hours.start).cast("bigint")}
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.joins import key_range, without_keys
+from shelfmargin.operators.joins import key_range
 from shelfmargin.schemas import TABLES
 from shelfmargin.sources.bodies import RETAILER_KINDS
 from shelfmargin.sources.responses import classify_responses, decode, failed, first_deliveries, on_all_cores, verdicts
@@ -22,11 +22,11 @@ def take_responses(warehouse: Warehouse, *kinds: str, details: bool = True) -> D
 
 
 def take_new_responses(warehouse: Warehouse, log: str, *kinds: str) -> DataFrame:
-    """Like ``take_responses``, for those whose id that log does not hold yet. They are added to it."""
+    """Like ``take_responses``, but parsing only one copy of those that the log of ids lacks. They are added to it."""
     landed = warehouse.read("responses").where(F.col("kind").isin(*kinds))
-    decoded = decode(on_all_cores(landed, *kinds), *kinds)
-    new = _keep_and_quarantine(warehouse, without_keys(decoded, warehouse.logged_keys(log, landed), "response_id"))
-    warehouse.append(log, new.select("response_id", "fetched").distinct())
+    unlogged = first_deliveries(landed, known=warehouse.logged_keys(log, landed))
+    new = _keep_and_quarantine(warehouse, decode(on_all_cores(unlogged, *kinds), *kinds))
+    warehouse.append(log, new)
     return new
 
 

@@ -128,24 +128,33 @@ def set_target_prices(
     no_box_markup: Decimal = MERCHANT_MARKUP,
 ) -> None:
     """Derive the listings' selling prices from their competition, and update their profit."""
-    warehouse.update("listings", lambda listings: profit.target_price(listings, asins, box_markup, no_box_markup))
-    compute_net_profit(warehouse, asins)
+
+    def reprice(listings: DataFrame, asins: DataFrame | None) -> DataFrame:
+        return profit.net_profit(profit.target_price(listings, asins, box_markup, no_box_markup), asins)
+
+    change_chosen(warehouse, reprice, asins)
 
 
 def compute_net_profit(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Store the listings' profit per unit."""
-    warehouse.update("listings", lambda listings: profit.net_profit(listings, asins))
+    change_chosen(warehouse, profit.net_profit, asins)
 
 
 def compute_sales_ranks(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
     """Store the listings' departments and demand ranks."""
-    departments = warehouse.read("departments")
-    warehouse.update("listings", lambda listings: profit.sales_rank_fraction(listings, departments, asins))
+    change_chosen(warehouse, partial(profit.sales_rank_fraction, departments=warehouse.read("departments")), asins)
 
 
 def appraise(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
-    departments = warehouse.read("departments")
-    warehouse.update("listings", lambda listings: profit.appraise(listings, departments, asins))
+    change_chosen(warehouse, partial(profit.appraise, departments=warehouse.read("departments")), asins)
+
+
+def change_chosen(warehouse: Warehouse, change: Callable[..., DataFrame], asins: DataFrame | None) -> None:
+    """Apply ``change(listings, asins=asins)`` to the buckets of the chosen listings, or without a choice to all."""
+    if asins is None:
+        warehouse.update("listings", partial(change, asins=None))
+    else:
+        warehouse.merge("listings", lambda rows, chosen: change(rows, asins=chosen), asins.select("asin").distinct())
 
 
 def record_stamp_events(warehouse: Warehouse) -> None:

@@ -72,7 +72,7 @@ def add_items(
         products = listings.matched_products(warehouse, decoded, item_ids)
         listings.hold_ambiguous_matches(warehouse, products)
         accepted = matching.on_route(products, matching.ACCEPTED).where(F.col("wm_id").isNotNull())
-        warehouse.update("listings", lambda stored: matching.upsert_listings(stored, accepted))
+        warehouse.merge("listings", matching.apply_matches, matching.match_per_listing(accepted))
         warehouse.replace("added_listings", accepted.select("asin").distinct())
         _reprice(warehouse, decoded, accepted, matching.match_times(accepted))
     return warehouse
@@ -100,8 +100,13 @@ def refresh_inventory(spark: SparkSession, source: str, target: str) -> Warehous
 
 def _reprice(warehouse: Warehouse, decoded: DataFrame, asins: DataFrame, *times: DataFrame) -> None:
     """Give the listings in ``asins`` their latest quotes, demand and profit, and stamp them and ``times``."""
-    warehouse.update("listings", lambda stored: apply_quotes(stored, latest_results(decoded), asins))
-    listings.appraise(warehouse, asins)
+    departments, results = warehouse.read("departments"), latest_results(decoded)
+
+    def requote(stored: DataFrame, chosen: DataFrame, *found: DataFrame) -> DataFrame:
+        return profit.appraise(apply_quotes(stored, dict(zip(results, found)), chosen), departments, chosen)
+
+    excerpt = warehouse.holding("listings", asins)
+    warehouse.rewrite(excerpt, requote, asins.select("asin").distinct(), *results.values())
     warehouse.settle()
     fetched = source_times(warehouse.read("listings"), warehouse.read("retail_items"))
     listings.stamp(warehouse, select_by_keys(combined_times(fetched, quote_times(decoded), *times), asins, "asin"))

@@ -29,9 +29,9 @@ class Buckets:
         return rows.repartition(self.count, self.key)
 
     def holding(self, *keys: DataFrame) -> frozenset[int]:
-        """The buckets in which any of the keys belongs."""
-        numbers = reduce(DataFrame.union, (rows.dropna(subset=self.key).select(self._number()) for rows in keys))
-        return frozenset(number for (number,) in numbers.distinct().collect())
+        """The buckets in which any of the keys belongs, taken as the widest of their types."""
+        together = reduce(DataFrame.union, (rows.select(self.key) for rows in keys)).dropna()
+        return frozenset(number for (number,) in together.select(self._number()).distinct().collect())
 
     def write(self, rows: DataFrame, location: str) -> None:
         """Write rows that are arranged by bucket already, sorted by key, to a new folder."""

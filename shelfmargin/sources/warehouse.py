@@ -145,7 +145,8 @@ class Warehouse:
         if name in self._changes:
             self._written[name] = self._write(name, self._changes.pop(name))
         files, buckets = self._files(name), self._buckets(name)
-        numbers, entry = buckets.holding(*keys), self._temporary.enter_context(catalog_entry(self.spark))
+        numbers = buckets.holding(empty_table(self.spark, name), *keys)
+        entry = self._temporary.enter_context(catalog_entry(self.spark))
         folders = {bucket_of(folder): folder for folder in files.folders if bucket_of(folder) in numbers}
         rows = buckets.scan(self.spark, entry, files.columns, f"{self._target}/{name}", folders)
         return Excerpt(name, rows, buckets, numbers)
@@ -219,8 +220,9 @@ class Warehouse:
 
     def remove_superseded(self, name: str) -> None:
         """Delete the folders of a working table that this very run wrote, and has since committed a successor to."""
+        current = {folder.partition("/")[0] for folder in self._files(name).folders}
         for table, folder in sorted(self._own_folders):
-            if table == name and folder not in self._files(name).folders:
+            if table == name and folder not in current:
                 Folder(self.spark, f"{self._target}/{name}").remove(folder)
 
     def run_once(self, step: str, run_id: str, job: Callable[[Self], None]) -> None:
@@ -286,17 +288,27 @@ class Warehouse:
         if change.mode == "export":
             write_csv(change.rows, location)
             return TableFiles(version, "csv", columns, [folder], 0, {})
-        if _is_keyed(name):
-            whole = change.mode == "replace"
-            buckets = Buckets(*TABLES[name].key, bucket_count(self._stored(name))) if whole else self._buckets(name)
-            buckets.write(buckets.arrange(change.rows) if whole else change.rows, location)
-            added = [f"{folder}/{bucket}" for bucket in Folder(self.spark, location).subfolders()]
-            return TableFiles(version, "parquet", columns, [*change.spares(files), *added], buckets.count, {})
+        write = self._write_buckets if _is_keyed(name) else self._write_parquet
+        return write(name, change, folder, TableFiles(version, "parquet", columns, change.spares(files), 0, {}))
+
+    def _write_buckets(self, name: str, change: _Change, folder: str, spared: TableFiles) -> TableFiles:
+        location, whole = self._location(name, folder), change.mode == "replace"
+        buckets = Buckets(*TABLES[name].key, bucket_count(self._stored(name))) if whole else self._buckets(name)
+        buckets.write(buckets.arrange(change.rows) if whole else change.rows, location)
+        added = [f"{folder}/{bucket}" for bucket in Folder(self.spark, location).subfolders()]
+        if not (whole or change.buckets.issuperset(map(bucket_of, added))):
+            raise ValueError(f"A merge into {name!r} made keys that its changes do not have")
+        return replace(spared, folders=[*spared.folders, *added], buckets=buckets.count)
+
+    def _write_parquet(self, name: str, change: _Change, folder: str, spared: TableFiles) -> TableFiles:
+        location = self._location(name, folder)
         _parquet_writer(name, change).parquet(location)
-        earlier = files if change.spares(files) else TableFiles(0, "parquet", columns, [], 0, {})
-        new_days = [day.removeprefix("day=") for day in Folder(self.spark, location).subfolders() if _is_dated(name)]
+        earlier = replace(self._files(name), version=spared.version) if spared.folders else spared
+        if not _is_dated(name):
+            return replace(earlier, folders=[*earlier.folders, folder])
+        new_days = [day.removeprefix("day=") for day in Folder(self.spark, location).subfolders()]
         days = earlier.days | {day: [*earlier.days.get(day, ()), folder] for day in new_days}
-        return replace(earlier, version=version, folders=[*earlier.folders, folder], days=days)
+        return replace(earlier, folders=[*earlier.folders, folder], days=days) if new_days else earlier
 
     def _read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
         files, locations = self._files(name), [self._location(name, folder) for folder in folders]
