@@ -6,6 +6,7 @@ headline and the prose gather. Names such as ``sidebar`` are only evidence again
 
 from functools import cached_property
 from itertools import accumulate
+from operator import sub
 from typing import NamedTuple
 
 from shelfmargin.llm.dom import COMMENT_WORDS, PROSE_TAGS, Mark, Node, children_of, inherited, subtree_sums
@@ -51,11 +52,21 @@ class _Layout:
 
     def content(self) -> list[bool]:
         roots = self._roots()
-        if all(self.nodes[root].tag != "article" for root in roots):
-            roots.add(self.headline)
+        articles = [root for root in roots if self.nodes[root].tag == "article"]
+        if self.headline and not any(self.titled[article] for article in articles):
+            lead = range(self.headline + 1, min(articles, default=0))
+            roots.update([self.headline], (number for number in lead if self.own_mass[number]))
         within = inherited(self.nodes, (number in roots for number in self.numbers))
+        # Article elements that are not the article are comments or teasers.
+        if self.mass[0] and not articles:
+            within = [is_within and not inside for is_within, inside in zip(within, self.in_article)]
         return [within[number] and self.candidates[number] and self._belongs(number) for number in self.numbers]
 
+    @cached_property
+    def named(self) -> list[bool]:
+        """Whether the node, or one above it, has the plain name of furniture."""
+        return inherited(self.nodes, (node.mark == Mark.NAMED for node in self.nodes))
+
     @cached_property
     def varying(self) -> list[bool]:
         """Plain prose in an article element counts even where it recurs, as on a host full of near copies."""
@@ -73,9 +84,10 @@ class _Layout:
 
     @cached_property
     def headline(self) -> int | None:
-        named = inherited(self.nodes, (node.mark == Mark.NAMED for node in self.nodes))
-        headlines = (number for number in self.numbers if self.varying[number] and self.nodes[number].tag == "h1")
-        return min(headlines, key=lambda n: (named[n], not self.in_main[n], not self.in_article[n]), default=None)
+        """The likeliest ``h1``. One that is a link inside furniture is the name of the site."""
+        varying = (number for number in self.numbers if self.varying[number] and self.nodes[number].tag == "h1")
+        headlines = (number for number in varying if not (self.named[number] and self.slots[number].is_links))
+        return min(headlines, key=lambda n: (self.named[n], not self.in_main[n], not self.in_article[n]), default=None)
 
     @cached_property
     def headed(self) -> list[float]:
@@ -87,7 +99,7 @@ class _Layout:
         """The varying nodes that no name rules out."""
         chars = [slot.chars * varies for slot, varies in zip(self.slots, self.varying)]
         unlinked = [own and own - slot.linked for own, slot in zip(chars, self.slots)]
-        all_prose = sum(own for own, node in zip(chars, self.nodes) if node.tag in PROSE_TAGS)
+        all_prose = sum(chars[n] for n in self.numbers if self.nodes[n].tag in PROSE_TAGS or not self.named[n])
         body = subtree_sums(self.nodes, (own * _is_body(node) for own, node in zip(unlinked, self.nodes)))
         text = subtree_sums(self.nodes, unlinked)
         holds_main = subtree_sums(self.nodes, (node.tag == "main" for node in self.nodes))
@@ -153,7 +165,7 @@ class _Layout:
             return True
         return self.nodes[number].tag in PROSE_TAGS and self.among_paragraphs[number] and self.before[number][1] > 0
 
-    def _roots(self) -> set[int | None]:
+    def _roots(self) -> set[int]:
         """The article elements or, failing those, the container where varying text gathers and what continues it.
 
         Comments can outweigh the article, so a container with the headline and own text goes before a heavier one.
@@ -175,18 +187,20 @@ class _Layout:
             beside.update(other for other in siblings if other != root and mass[other] and self._continues(other, root))
         return {root, *beside}
 
-    def _articles(self, root: int) -> set[int | None]:
+    def _articles(self, root: int) -> set[int]:
         """The chief article element, those beside it and those with headings in the same ``main``.
 
-        There are none if the headline has a body outside them, since they are then comments or teasers.
+        Several without headings that follow a headline and its body are comments or teasers, and do not count.
         """
         inside = inherited(self.nodes, (number == root for number in self.numbers))
-        articles = [n for n in self.numbers if self.nodes[n].tag == "article" and inside[n] and self.mass[n]]
-        if not articles:
+        articles = [number for number in self.numbers if self.nodes[number].tag == "article" and self.mass[number]]
+        if not (articles := [number for number in articles if inside[number] or self.in_article[root]]):
             return set()
         chief = max(articles, key=lambda number: (self.headed[number], self.mass[number]))
-        if self.headline and self.headline < chief and self.before[articles[0]][0] >= BODY_BLOCKS:
-            return set()
+        if self.headline and len(articles) > 1 and not self.titled[chief]:
+            blocks, mass = map(sub, self.before[articles[0]], self.before[self.headline])
+            if blocks >= BODY_BLOCKS and 2 * mass > self.mass[chief]:
+                return set()
         return {n for n in articles if self.nodes[n].parent == self.nodes[chief].parent or root and self.titled[n]}
 
     def _has_paragraphs(self, number: int, share: float) -> bool:

@@ -98,6 +98,11 @@ def test_no_name_or_shape_costs_a_part_of_the_article(spark, num_pages):
         "<div><h1>{}</h1><p>{}<ol><li><a href=/a>{}</a><li><a href=/b>{}</a></ol></div>",
         "<main><article><h1>{}</h1><p>{}</article><article><h2>{}</h2><p>{}</article></main>",
         "<div><h1>{}</h1><p>{}</div><div><div><p>{}</div><div><p>{}</div></div>",
+        "<h1>{}</h1><div>{}</div><p>{}<article><p>{}</article>",
+        "<article><h1>{}</h1><main><p>{}<p>{}<p>{}</main></article>",
+        "<div><h1>{}</h1><div>{}<br>{}<br>{}</div></div>",
+        "<div id=masthead><h1><a href=/>Our site</a></h1></div><div><h2>{}</h2><p>{}<p>{}<p>{}</div>",
+        "<main><h1>{0}</h1><p>{1}<p>{2}<p>{3}<article><p>Re: {1}</article><article><p>Re: {2}</article></main>",
         "<page-frame class=modal><h1>{}</h1><p>{}<p>{}<p>{}</p></page-frame>",
     ]
     cases = list(product(enumerate(layouts), range(num_pages)))
