@@ -58,9 +58,13 @@ def store_counts(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     return upsert(stored, recounted, "upc", ["holders", "holder_ids"]).where(F.col("holders") > 0)
 
 
+def bystanders(recounted: DataFrame) -> DataFrame:
+    """The items that had a changed barcode to themselves (``dup``), and those that have it to themselves now."""
+    sole_holders = "explode(map(true, former_holder, false, if(holders = 1, holder_ids, null))) AS (dup, wm_id)"
+    return recounted.selectExpr(sole_holders).dropna()
+
+
 def changed_flags(moves: DataFrame, recounted: DataFrame) -> DataFrame:
-    """``dup`` for every item whose flag can have changed: one that moved, was alone with its barcode, or now is."""
+    """``dup`` for every item whose flag can have changed: one that moved, or one of the ``bystanders``."""
     moved = moves.select("wm_id", F.isnotnull("upc").alias("dup"))
-    joined_by_others = recounted.select("former_holder", F.lit(True))
-    alone = recounted.where(F.col("holders") == 1).select("holder_ids", F.lit(False))
-    return moved.union(joined_by_others).union(alone).dropna().groupBy("wm_id").agg(F.bool_and("dup").alias("dup"))
+    return moved.unionByName(bystanders(recounted)).groupBy("wm_id").agg(F.bool_and("dup").alias("dup"))

@@ -45,19 +45,19 @@ def merge_items(warehouse: Warehouse, apply: Callable[[DataFrame, DataFrame], Da
     if not warehouse.is_bucketed("barcode_holders"):
         store_catalogue(warehouse, apply(warehouse.read("retail_items"), changes))
         return
-    before = warehouse.holding("retail_items", changes).rows
-    moves = warehouse.keep(barcodes.barcode_moves(before, lambda items: apply(items, changes)))
-    differences = barcodes.holder_changes(moves)
-    holders = warehouse.holding("barcode_holders", differences)
-    recounted = warehouse.keep(barcodes.recount(holders.rows, holders.arrange(differences)))
+    named = warehouse.holding("retail_items", changes)
+    moves = warehouse.keep(barcodes.barcode_moves(named.rows, lambda items: apply(items, changes)))
+    holders = warehouse.holding("barcode_holders", moves.selectExpr("explode(array(old_upc, upc)) AS upc"))
+    recounted = warehouse.keep(barcodes.recount(holders.rows, holders.arrange(barcodes.holder_changes(moves))))
     warehouse.rewrite(holders, barcodes.store_counts, recounted)
 
     def flag_and_apply(items: DataFrame, flags: DataFrame, flagged: DataFrame) -> DataFrame:
         return apply(apply_updates(items, flags, "wm_id", ["dup"]), flagged)
 
-    # New items are added by a full join, after which Spark would shuffle again. So their flags come with them.
+    touched = warehouse.holding("retail_items", changes, barcodes.bystanders(recounted)) if holders.numbers else named
     new_flags = barcodes.changed_flags(moves, recounted)
-    warehouse.merge("retail_items", flag_and_apply, new_flags, changes.join(new_flags, "wm_id", "left"))
+    # New items are added by a full join, after which Spark would shuffle again. So their flags come with them.
+    warehouse.rewrite(touched, flag_and_apply, new_flags, changes.join(new_flags, "wm_id", "left"))
 
 
 def store_catalogue(warehouse: Warehouse, items: DataFrame) -> None:

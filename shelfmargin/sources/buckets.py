@@ -60,8 +60,10 @@ def bucket_count(before: DataFrame) -> int:
     Unless the session says otherwise, that is one for each core, or for each split of that scan if those are more.
     """
     spark = before.sparkSession
-    chosen = spark.conf.get(BUCKETS_SETTING, None)
-    return int(chosen or max(spark.sparkContext.defaultParallelism, before.rdd.getNumPartitions()))
+    if chosen := spark.conf.get(BUCKETS_SETTING, None):
+        return int(chosen)
+    wanted = max(spark.sparkContext.defaultParallelism, before.rdd.getNumPartitions())
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def bucket_of(folder: str) -> int:

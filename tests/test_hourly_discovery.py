@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from shelfmargin.plans import listings, uploads
-from shelfmargin.plans.hourly import replay_discovery
+from shelfmargin.plans.hourly import replay_discovery, run_pass, take_in
 from shelfmargin.queries import streams
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.discovery import continuous_discovery, discovery_pass
@@ -157,14 +157,29 @@ def test_a_replay_leaves_the_same_tables_and_logs_as_hourly_passes(spark, site,
     assert (ago(hours=1), "az_fees", 0, 0, 0, 1, 1) in changes(site)
 
 
-def test_a_replay_of_many_hours_equals_a_plain_loop_over_them(spark, folder, tmp_path):
-    replayed = replay_discovery(spark, folder, str(tmp_path))
+@pytest.fixture(scope="module")
+def replayed(spark, folder, tmp_path_factory) -> Warehouse:
+    return replay_discovery(spark, folder, str(tmp_path_factory.mktemp("replayed")))
+
+
+def test_it_makes_no_difference_where_a_long_backlog_is_cut(spark, folder, replayed, tmp_path):
+    hours = values(replayed.read("discovery_passes").select("as_of").distinct(), "as_of")
+    with Warehouse(spark, folder, str(tmp_path)) as warehouse:
+        take_in(warehouse, warehouse.read("responses"))
+        for hour in (hours[-60], hours[-23], hours[-1]):
+            run_pass(warehouse, hour, begin_at=hours[0])
+            open_work = values(warehouse.read("open_work"), "work_list", "work_key", "last_done")
+            assert_same_rows(open_work, published_work(warehouse))
+    for name in replayed.locations():
+        assert_same_rows(records(warehouse.read(name)), records(replayed.read(name)))
+
+
+def test_a_replay_of_many_hours_equals_a_plain_loop_over_them(folder, replayed):
     items, listed = row_by_row.hourly_discovery(row_by_row.Tables(folder))
     for name, expected in (("retail_items", items), ("listings", listed)):
         columns = [column for column in replayed.read(name).columns if not column.endswith(("_seen", "last_matched"))]
         plain = [{column: row.get(column) for column in columns} for row in expected]
         assert_same_rows(records(replayed.read(name).select(columns)), plain)
-    assert_same_rows(values(replayed.read("open_work"), "work_list", "work_key", "last_done"), published_work(replayed))
 
 
 def test_late_snapshots_matches_and_quotes_undo_nothing(site, feed):
