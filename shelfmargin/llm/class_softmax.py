@@ -75,7 +75,7 @@ class WordClasses:
         return cls(sizes, choices, np.array(shares + even, np.float32))
 
     def levels(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """From the top down: which of the words have a choice there, at which node, with which shares, and its branch."""
+        """From the top down: the words that have a choice at a level, its node, its shares and its branch."""
         members, classes = np.divmod(words, NUM_CLASSES)
         for choices in self.choices:
             made = choices.take(classes)

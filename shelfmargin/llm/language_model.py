@@ -7,7 +7,7 @@ does, such as the skip bigram, have weights in every shard that meets them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Self
@@ -32,8 +32,6 @@ SHARD_TOKENS = 1 << 19
 TOKENS_PER_ROW = 4
 # Weights are stored as bytes, in steps of this size.
 WEIGHT_STEP = 1 / 16
-# Documents are scored in so many parts, one after the other, which divides the shuffle files that exist at once.
-WAVES = 2
 
 _EVENT = {"word": np.int64, "last": np.uint16, "second_last": np.uint16, "groups": np.uint16}
 _EXAMPLES, _QUESTIONS = Parcels(**_EVENT), Parcels(**_EVENT, doc=np.uint32)
@@ -46,11 +44,12 @@ _MIXED_AT_ONCE = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vocabulary's table and the ``weights`` of each ``shard`` lie in the shared folder."""
+    """The vocabulary's table, the ``weights`` of each ``shard`` and any ``own_scores`` lie in the shared folder."""
 
     vocabulary: Vocabulary
     weights: DataFrame
     shard_tokens: int
+    own_scores: DataFrame | None = None
 
     @property
     def num_tokens(self) -> int:
@@ -58,7 +57,11 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, class_hint: str | None = None, shard_tokens: int = SHARD_TOKENS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    class_hint: str | None = None,
+    score_too: bool = False,
+    shard_tokens: int = SHARD_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> LanguageModel:
     """Learn from every token of the documents, in one pass of gradient descent on all shards side by side.
 
@@ -69,6 +72,9 @@ def train(
     ``class_hint`` may name a column such as the language. Each of its seven commonest values, null being one, gives a
     top class of words, and all others share the eighth. Null and odd rows are treated as in ``score``. Without rows,
     every text has probability 1.
+
+    With ``score_too``, the model's ``own_scores`` are what ``score`` would give for these documents. Each shard
+    computes them while it still has the tokens, which spares those a second reading and a second journey.
     """
     spark = docs.sparkSession
     with Workspace(spark) as workspace:
@@ -78,27 +84,34 @@ def train(
             coded = workspace.keep(vocabulary.encode(blocks))
         routes = _Routes.over(coded, vocabulary.num_tokens, shard_tokens)
         post = Post.among(max(blocks.count, routes.num_replicas))
-        examples = post.from_rows(coded, routes.events, _EXAMPLES)
-        learned = post.deliver(examples, partial(_learn, vocabulary.classes(), routes), _LEARNED)
+        kind, classes = _QUESTIONS if score_too else _EXAMPLES, vocabulary.classes()
+        learn = partial(_learn, classes, routes, kind, post.sending(partial(_answer, classes, routes), _SCORES))
+        examples = post.from_rows(coded, routes.events, kind)
+        learned = workspace.keep(post.deliver(examples, learn, f"{_LEARNED}, {_SCORES.schema}"))
+        weights = learned.where(F.isnotnull("weights") & F.isnull("evidence")).select("shard", "weights")
+        answers = post.relayed(learned.where(F.isnull("weights")), _SCORES)
         if len(routes.heavy):
-            learned = _mix_replicas(workspace.keep(learned), int(routes.spares.max()) + 1)
-        weights = store(learned.select("shard", "weights"), new_folder(spark, "weights"))
-    return LanguageModel(vocabulary, weights, shard_tokens)
+            mixed = workspace.keep(_mix(learned.where(F.isnotnull("evidence")), int(routes.spares.max()) + 1))
+            late_answers = _ask(post.from_rows(coded, routes.heavy_events, _QUESTIONS), mixed, classes, routes, post)
+            weights, answers = weights.union(mixed), answers.unionByName(late_answers, allowMissingColumns=True)
+        own_scores = checkpoint(_sum_up(answers, coded, post)) if score_too else None
+        return LanguageModel(vocabulary, store(weights, new_folder(spark, "weights")), shard_tokens, own_scores)
 
 
-def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, waves: int = 1, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of unigram counts with one added,
-    over the same outcomes: each seen token, and one for all others.
+    over the same outcomes: each seen token, and one for all others. Working in several ``waves``, one after the other,
+    divides the shuffle files that exist at once and does not change the result.
 
     A null text is empty and has the end token alone, and a text of any length is scored whole. Ids may be null or
     repeat, and repeated rows each count. Other columns are ignored, and an empty table gives an empty result.
     """
     with Workspace(docs.sparkSession) as workspace:
         blocks = TokenBlocks.of(_in_groups(docs, None), block_bytes, workspace)
-        waves = (blocks.rows.where(F.col("to") % WAVES == wave) for wave in range(min(WAVES, blocks.count)))
-        scored = [_score_blocks(replace(blocks, rows=rows), model, workspace.new_folder()) for rows in waves]
+        parts = (blocks.rows.where(F.col("to") % waves == wave) for wave in range(waves))
+        scored = [_score_blocks(replace(blocks, rows=rows), model, workspace.new_folder()) for rows in parts]
         return checkpoint(reduce(DataFrame.union, scored))
 
 
@@ -129,10 +142,8 @@ def _score_blocks(blocks: TokenBlocks, model: LanguageModel, location: str) -> D
         routes = _Routes.over(coded, model.num_tokens, model.shard_tokens)
         post = Post.among(max(blocks.count, routes.num_replicas))
         questions = post.from_rows(coded, routes.events, _QUESTIONS)
-        answer = partial(_answer, model.vocabulary.classes(), routes)
-        answers = post.from_buckets(questions, answer, _SCORES, routes.to_replicas(model.weights))
-        sums = coded.select("to", "doc_ids", "lengths", "n_known", "base_score", "rare_score")
-        return store(post.deliver(answers, _sum_up, _SCORED, sums), location)
+        answers = _ask(questions, model.weights, model.vocabulary.classes(), routes, post)
+        return store(_sum_up(answers, coded, post), location)
 
 
 @dataclass(frozen=True)
@@ -196,6 +207,11 @@ class _Routes:
             doc=np.arange(len(block.lengths), dtype=np.uint32).repeat(block.lengths),
         )
 
+    def heavy_events(self, row: pa.RecordBatch) -> Records:
+        events = self.events(row)
+        is_heavy = np.isin(events.to, self.heavy) | (events.to >= self.num_shards)
+        return Records(**{name: column[is_heavy] for name, column in vars(events).items()})
+
     def locate(self, number: int) -> tuple[int, int]:
         """The shard of the replica with this number, and which of its replicas it is."""
         if (spare := number - self.num_shards) < 0:
@@ -203,14 +219,6 @@ class _Routes:
         which = ragged.locate(offsets := ragged.offsets_of(self.spares), spare)
         return int(self.heavy[which]), int(spare - offsets[which]) + 1
 
-    def to_replicas(self, weights: DataFrame) -> DataFrame:
-        """Address the weights of each shard ``to`` all its replicas."""
-        firsts = weights.withColumn("to", F.col("shard"))
-        if not len(self.heavy):
-            return firsts
-        spares = {"shard": self.heavy.repeat(self.spares), "to": np.arange(self.num_shards, self.num_replicas)}
-        return firsts.unionByName(lookup(weights.sparkSession.createDataFrame(pa.table(spares)), weights, "shard", "inner"))
-
 
 def _before(values: np.ndarray, lengths: np.ndarray, distance: int, at_start: int = 0) -> np.ndarray:
     """For each token, the value of the one so far before it in the same text."""
@@ -223,27 +231,32 @@ def _events(records: Records) -> Events:
     return Events(**{name: getattr(records, name) for name in _EVENT})
 
 
-def _learn(classes: WordClasses, routes: _Routes, number: int, parcels: pa.Table) -> pa.Table:
+def _learn(
+    classes: WordClasses, routes: _Routes, kind: Parcels, answer: Callable, number: int, parcels: pa.Table
+) -> pa.Table:
+    """The replica's weights, and parcels of answers if it was sent questions and has its shard to itself."""
     weights, (shard, replica) = routes.zeros(), routes.locate(number)
-    evidence = Softmax(classes, weights).learn(_events(_EXAMPLES.unpack(parcels)))
-    return _learned_row(shard, replica, weights, evidence if shard in routes.heavy else None)
+    evidence = Softmax(classes, weights).learn(_events(kind.unpack(parcels)))
+    is_shared = shard in routes.heavy
+    learned = _learned_row(shard, replica, weights, evidence if is_shared else None)
+    answers = answer(number, parcels, learned) if "doc" in parcels.column_names and not is_shared else _SCORES.none()
+    return pa.concat_tables([learned, answers], promote_options="default")
 
 
-def _mix_replicas(learned: DataFrame, most_replicas: int) -> DataFrame:
+def _mix(replicas: DataFrame, most_replicas: int) -> DataFrame:
     """Average the replicas of each shard, a bounded number at a time."""
 
-    def mix(key: tuple[pa.Scalar, ...], replicas: pa.Table) -> pa.Table:
+    def mix(key: tuple[pa.Scalar, ...], team: pa.Table) -> pa.Table:
         weights, evidence = 0, 0
-        for replica in replicas.sort_by("replica").to_pylist():
+        for replica in team.sort_by("replica").to_pylist():
             own = np.frombuffer(replica["evidence"], np.float32)
             weights, evidence = weights + own[:, None] * _unpack(replica["weights"]), evidence + own
         return _learned_row(key[0].as_py(), key[1].as_py(), weights / np.maximum(evidence, 1e-30)[:, None], evidence)
 
-    mixed = learned.where(F.isnotnull("evidence"))
     while most_replicas > 1:
-        teams = mixed.withColumn("team", F.expr(f"replica div {_MIXED_AT_ONCE}")).groupBy("shard", "team")
-        mixed, most_replicas = teams.applyInArrow(mix, _LEARNED), math.ceil(most_replicas / _MIXED_AT_ONCE)
-    return learned.where(F.isnull("evidence")).union(mixed)
+        teams = replicas.withColumn("team", F.expr(f"replica div {_MIXED_AT_ONCE}")).groupBy("shard", "team")
+        replicas, most_replicas = teams.applyInArrow(mix, _LEARNED), math.ceil(most_replicas / _MIXED_AT_ONCE)
+    return replicas.select("shard", "weights")
 
 
 def _learned_row(shard: int, replica: int, weights: np.ndarray, evidence: np.ndarray | None) -> pa.Table:
@@ -256,22 +269,36 @@ def _unpack(weights: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(weights), np.int8).reshape(-1, FANOUT) * np.float32(WEIGHT_STEP)
 
 
+def _ask(questions: DataFrame, weights: DataFrame, classes: WordClasses, routes: _Routes, post: Post) -> DataFrame:
+    """Bring each replica its questions and the weights of its shard, and return the answers."""
+    addressed = weights.withColumn("to", F.col("shard"))
+    if len(routes.heavy):
+        spares = {"shard": routes.heavy.repeat(routes.spares), "to": np.arange(routes.num_shards, routes.num_replicas)}
+        copies = lookup(weights.sparkSession.createDataFrame(pa.table(spares)), weights, "shard", "inner")
+        addressed = addressed.unionByName(copies)
+    return post.from_buckets(questions, partial(_answer, classes, routes), _SCORES, addressed)
+
+
 def _answer(classes: WordClasses, routes: _Routes, parcels: pa.Table, stored: pa.Table) -> Records:
     """What the tokens that a replica was asked about add to each of their documents."""
-    asked, weights = _QUESTIONS.unpack(parcels), _unpack(stored["weights"][0].as_py()) if len(stored) else routes.zeros()
+    softmax = Softmax(classes, _unpack(stored["weights"][0].as_py()) if len(stored) else routes.zeros())
+    asked = _QUESTIONS.unpack(parcels)
     firsts = ragged.run_offsets(asked.sender, asked.doc)[:-1]
-    scores = np.add.reduceat(Softmax(classes, weights).log_probabilities(_events(asked)), firsts)
+    scores = np.add.reduceat(softmax.log_probabilities(_events(asked)), firsts)
     return Records(to=asked.sender[firsts], doc=asked.doc[firsts], score=scores)
 
 
-def _sum_up(number: int, parcels: pa.Table, row: pa.Table) -> pa.Table:
-    block, answers = CODED.read(row), _SCORES.unpack(parcels)
-    return pa.table(
-        {
-            "doc_id": row["doc_ids"][0].values,
-            "n_tokens": block.lengths,
-            "n_known": block.n_known,
-            "base_score": block.base_score,
-            "score": block.rare_score + np.bincount(answers.doc, answers.score),
-        }
-    )
+def _sum_up(answers: DataFrame, coded: DataFrame, post: Post) -> DataFrame:
+    def add(number: int, parcels: pa.Table, row: pa.Table) -> pa.Table:
+        block, own = CODED.read(row), _SCORES.unpack(parcels)
+        return pa.table(
+            {
+                "doc_id": row["doc_ids"][0].values,
+                "n_tokens": block.lengths,
+                "n_known": block.n_known,
+                "base_score": block.base_score,
+                "score": block.rare_score + np.bincount(own.doc, own.score),
+            }
+        )
+
+    return post.deliver(answers, add, _SCORED, coded.drop("ids", "words", "symbols", "counts"))

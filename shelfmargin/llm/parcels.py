@@ -57,6 +57,11 @@ class Parcels:
             return pa.table(parcels | {"peer": pa.nulls(len(bounds) - 1, pa.binary())})
         return pa.table(parcels | {"peer": _compress(peer[order].astype(np.int32), bounds)})
 
+    def none(self) -> pa.Table:
+        """A table without parcels, for records of fixed width."""
+        nothing = np.zeros(0, np.int64)
+        return self.pack(0, nothing, Records(**dict.fromkeys(self._fields, nothing)))
+
     def unpack(self, parcels: pa.Table) -> Records:
         """The records in the parcels of this kind, in order of their ``sender`` and then as they were sent."""
         records, peer = self._open(parcels)

@@ -47,8 +47,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of six sevenths of them. The rest are ``held_out``; a null id is not."""
     docs = read_table(spark, folder, "documents")
     held_out = _in_fold(2, of=7)
-    model = language_model.train(docs.where(~held_out), class_hint="lang")
-    return language_model.score(docs, model).select(
+    model = language_model.train(docs.where(~held_out), class_hint="lang", score_too=True)
+    return model.own_scores.union(language_model.score(docs.where(held_out), model)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -81,7 +81,8 @@ class TokenBlocks:
         """``docs`` has ``doc_id``, ``text`` and the ``group`` that the document's words speak for."""
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, batch in enumerate(bounded_batches(batches, block_bytes), TaskContext.get().partitionId() << 32):
+            first = TaskContext.get().partitionId() << 32
+            for number, batch in enumerate(bounded_batches(batches, block_bytes), first):
                 yield _TOKENS.row(number, batch["doc_id"], groups=batch["group"].to_numpy(), **_tokens(batch["text"]))
 
         stored = workspace.keep(docs.mapInArrow(tokenize, _TOKENS.schema)).withColumn("task", F.shiftright("to", 32))
@@ -94,7 +95,7 @@ class TokenBlocks:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``table`` has each ``token``, its ``count`` and its ``word``. Each class has so many ``tokens`` and ``counts``."""
+    """``table`` has each ``token``, its ``count`` and ``word``. Each class has so many ``tokens`` and ``counts``."""
 
     table: DataFrame
     tokens: np.ndarray
@@ -145,14 +146,15 @@ class Vocabulary:
 
         def code(number: int, mail: pa.Table, row: pa.Table) -> pa.Table:
             block = _TOKENS.read(row)
-            known, offsets = _ANSWERS.answers(mail, bucket_of(block.hashes, post.size)), ragged.offsets_of(block.lengths)
+            known = _ANSWERS.answers(mail, bucket_of(block.hashes, post.size))
             share_of_rare = np.where(known.count < MIN_COUNT, (known.count + 1) / masses[known.word % NUM_CLASSES], 1)
             per_token = {
                 "n_known": np.sign(known.count),
                 "base_score": np.log10((known.count + 1) / masses.sum()),
                 "rare_score": np.log10(share_of_rare),
             }
-            sums = {name: np.add.reduceat(values[block.ids], offsets[:-1]) for name, values in per_token.items()}
+            ids, starts = block.ids.astype(np.intp), ragged.offsets_of(block.lengths)[:-1]
+            sums = {name: np.add.reduceat(values.take(ids), starts) for name, values in per_token.items()}
             glossary = {"words": known.word, "symbols": block.hashes, "counts": known.count}
             return pa.table(CODED.row(number, row["doc_ids"][0].values, **vars(block), **glossary, **sums))
 

@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 
 @pytest.fixture(autouse=True)
@@ -7,3 +10,17 @@ def scaled_down(settings, monkeypatch):
     monkeypatch.setattr("shelfmargin.llm.parcels.MAX_DIRECT", 20)
     monkeypatch.setattr("shelfmargin.llm.corpus.GROUPS_PER_TASK", 10)
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    """Executors need not have this library, so no task may refer to a part of it that does not travel along."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked_dumps(serializer, task):
+        pickled = dumps(serializer, task)
+        if found := re.search(rb"shelfmargin\.(operators|sources)\.\w+", pickled):
+            raise ImportError(f"A task needs {found[0].decode()}")
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)

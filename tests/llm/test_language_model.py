@@ -153,10 +153,11 @@ def test_trained_scores_equal_those_of_a_plain_model(spark, monkeypatch):
     texts = [prose(number, 5 * number, vocabulary=50 + 30 * number) for number in range(30)]
     texts += [None, "", "ha ho " * 30, *map(patterned, [1, 1, 2, 3])]
     rows, plain = list(enumerate(texts)), PlainModel(texts[7:], shard_tokens=1024)
-    model = train(table(spark, rows[7:]), shard_tokens=1024, block_bytes=4000)
-    scored = score(table(spark, rows), model, block_bytes=700).sort("doc_id").collect()
+    model = train(table(spark, rows[7:]), score_too=True, shard_tokens=1024, block_bytes=700)
+    scored = score(table(spark, rows), model, waves=2, block_bytes=4000).sort("doc_id").collect()
     assert model.weights.count() == plain.num_shards > 2
     assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)), 1e-5)
+    assert model.own_scores.sort("doc_id").collect() == scored[7:]
 
 
 def test_many_shards_pick_up_adjacent_and_skipped_words_for_held_out_text(spark, tmp_path):
@@ -199,8 +200,9 @@ def test_a_phrase_in_most_rows_is_spread_over_replicas(spark, monkeypatch):
 
     monkeypatch.setattr(Softmax, "learn", learn_a_bounded_share)
     rows = [(None, "ha " * 100)] * 100 + [(number, prose(number, 50)) for number in range(5)]
-    scored = score(table(spark, rows), train(table(spark, rows), shard_tokens=128, block_bytes=5000)).collect()
-    assert bag(rounded(scored)) == bag(rounded(brute_force.unigram_scores(rows, rows)))
+    model = train(table(spark, rows), score_too=True, shard_tokens=128, block_bytes=5000)
+    scored = score(table(spark, rows), model).union(model.own_scores).collect()
+    assert bag(rounded(scored)) == bag(rounded(brute_force.unigram_scores(rows, rows * 2)))
     hot = [row.score for row in scored if row.doc_id is None]
     assert max(hot) - min(hot) < 1e-4 and min(hot) > -10
 
