@@ -153,15 +153,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The leading whitened coordinates of every usable embedding, and its exact ``deviation`` from the mean.
 
-    A vector with an entry beyond the grid's 64 bits is unusable, and a deviation beyond 64 bits is null.
+    A vector with an entry of 1e15 or more is unusable. Deviations are null where they exceed 64 bits, or the sum of a
+    dimension exceeds the 50 that its mean gives back exactly.
     """
     on_grid = f"x -> if(abs(double(x)) < 1e15, floor({GRID_STEPS} * double(x)) + {GRID_ORIGIN}, null)"
     vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", f"transform(embedding, {on_grid}) AS x")
     model = whitening.fit(vectors, NUM_COMPONENTS, "x")
-    whitened = whitening.whiten(vectors, model, "x")
-    entries = whitened.select(F.posexplode("x").alias("dimension", "entry"))
-    sums = [total for _, total in sorted(entries.groupBy("dimension").agg(F.try_sum("entry")).collect())]
-    count = F.lit(model.count).cast("long")
+    whitened, count = whitening.whiten(vectors, model, "x"), F.lit(model.count).cast("long")
+    sums = [round(total) if abs(total) < 2**50 else None for total in (model.mean * model.count).tolist()]
     offsets = F.zip_with(
         "x", F.lit(sums).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(count, x), total)
     )

@@ -4,11 +4,12 @@ The executors sum the vectors and then the products of the centred vectors. Only
 does not depend on the number of rows, is decomposed on the driver, by ``eigen_refinement``.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
@@ -39,10 +40,10 @@ def fit(embeddings: DataFrame, num_components: int | None = None, column: str =
     such vectors do (on a tie, the greater). Repeated rows each count. Equal eigenvalues get any orthonormal basis of
     their space, and a variance within rounding error is 0. Without usable rows there are no components.
     """
-    vectors = pick(embeddings, vector=column).select(_as_doubles("vector").alias("vector")).where(_is_finite())
-    commonest = vectors.groupBy(F.size("vector").alias("width")).count().sort(F.desc("count"), F.desc("width")).first()
-    width, count = commonest or (0, 0)
-    mean, covariance = _moments(vectors.where(F.size("vector") == width), count, width)
+    vectors = pick(embeddings, vector=column).select(F.col("vector").cast("array<double>"))
+    widths = vectors.mapInArrow(_count_widths, "width long, count long").where(F.col("width") > 0)
+    width, count = widths.groupBy("width").sum("count").sort(F.desc("sum(count)"), F.desc("width")).first() or (0, 0)
+    mean, covariance = _moments(vectors, count, width)
     variances, components = eigenpairs(covariance)
     total = float(np.trace(covariance))
     rounding = np.finfo(float).eps * width
@@ -58,14 +59,17 @@ def whiten(embeddings: DataFrame, model: Whitening, column: str = "embedding") -
     scales = np.divide(1, np.sqrt(model.variances), out=np.zeros_like(model.variances), where=model.variances > 0)
     mean, projection = model.mean, model.components * scales
 
-    @F.arrow_udf("array<double>")
-    def project(vectors: pa.Array) -> pa.Array:
-        whitened = (_matrix(vectors, len(mean)) - mean) @ projection
-        return ragged.list_array(np.arange(len(vectors) + 1) * projection.shape[1], whitened.ravel())
+    @F.arrow_udf("array<array<double>>")
+    def projections(vectors: pa.Array) -> pa.Array:
+        """One for a usable vector, and none for any other."""
+        usable, matrix = _usable(vectors, len(mean))
+        offsets = np.arange(len(matrix) + 1) * projection.shape[1]
+        whitened = ragged.list_array(offsets, ((matrix - mean) @ projection).ravel())
+        return ragged.list_array(ragged.offsets_of(usable), whitened)
 
-    rows = pick(embeddings, carry=True, vector=column).withColumn("vector", _as_doubles("vector"))
-    usable = rows.where(_is_finite() & (F.size("vector") == len(mean)))
-    return restore(usable.withColumn("whitened", project("vector")), embeddings, "whitened")
+    rows = pick(embeddings, carry=True, vector=column)
+    whitened = F.explode(projections(F.col("vector").cast("array<double>")))
+    return restore(rows.withColumn("whitened", whitened), embeddings, "whitened")
 
 
 def identity_error(whitened: DataFrame, model: Whitening) -> float:
@@ -81,22 +85,28 @@ def _moments(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np
     """The mean and the covariance. Centring comes first, since a large mean would cancel the digits that matter."""
     if not count:
         return np.zeros(width), np.zeros((width, width))
-    mean = sum_batches(vectors, lambda batch: _matrix(batch["vector"], width).sum(axis=0)) / count
+    mean = sum_batches(vectors, lambda batch: _usable(batch["vector"], width)[1].sum(axis=0)) / count
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        centred = _matrix(batch["vector"], width) - mean
+        centred = _usable(batch["vector"], width)[1] - mean
         return centred.T @ centred
 
     return mean, sum_batches(vectors, products).reshape(width, width) / count
 
 
-def _as_doubles(vector: str) -> Column:
-    return F.col(vector).cast("array<double>")
+def _count_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch(list(np.unique(_widths(batch["vector"]), return_counts=True)), names=["width", "count"])
 
 
-def _is_finite() -> Column:
-    return (F.size("vector") > 0) & F.forall("vector", lambda entry: F.abs(entry) < float("inf"))
+def _widths(vectors: pa.Array) -> np.ndarray:
+    """The length of each vector, or 0 if it is null or has a null or non-finite entry."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    is_broken = ~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False))
+    return np.where(ragged.count_true(is_broken, ragged.offsets_of(lengths)), 0, lengths)
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+def _usable(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are usable, and those as the rows of a matrix."""
+    usable = (_widths(vectors) == width) & (width > 0)
+    return usable, vectors.filter(usable).flatten().to_numpy(zero_copy_only=False).reshape(usable.sum(), width)

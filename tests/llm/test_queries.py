@@ -13,7 +13,7 @@ import pytest
 from shelfmargin.llm import queries
 from shelfmargin.llm.__main__ import main
 from tests.llm import brute_force
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, table
 from tests.llm.test_packing import assert_gapless, plain_tokenizer
 
 
@@ -192,6 +192,21 @@ def test_whitened_embeddings(run, read):
     assert np.allclose(explained, values[:-9:-1] / values.sum(), rtol=1e-12) and errors.max() < 1e-12
 
 
+@pytest.mark.parametrize(
+    ("vectors", "expected"),
+    [
+        ([], []),
+        ([[0.5], None, [float("nan")], [None], [1e30], [1.0, 2.0], [0.5]], [(2, 0, 0.0, 0.0)] * 2),
+        ([[0.0], [2.0**30]], [(2, None, -1.0, 1.0), (2, None, 1.0, 1.0)]),
+    ],
+)
+def test_whitening_odd_embeddings(spark, tmp_path, vectors, expected):
+    embeddings = table(spark, [(None, vector) for vector in vectors], "vec_id long, embedding array<float>")
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.whitened_embeddings(spark, str(tmp_path))
+    assert bag(found) == bag([(None, 1, *row, 0.0) for row in expected])
+
+
 def test_infilling_examples(run, docs):
     found = run(
         queries.infilling_examples,
