@@ -29,7 +29,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 _BYTES_PER_WORD = 5
 _PLACE_BITS = 32
-_SIGNATURES = "row long, doc_id long, n_shingles long, fingerprint binary, rarest array<long>, items binary"
+_SIGNATURES = (
+    "row long, doc_id long, n_shingles long, n_shared long, fingerprint binary, rarest array<long>, items binary"
+)
 
 
 def similar_documents(
@@ -97,13 +99,13 @@ def _group(blocks: Blocks, threshold: float, shingle_words: int, **join_options:
         # Rows with the same set become one node, however many they are.
         rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")
         nodes = workspace.keep(
-            suspects.groupBy("fingerprint").agg(
+            suspects.groupBy("fingerprint", "n_shingles", "n_shared").agg(
                 F.min("row").alias("node"), F.count("*").alias("weight"), F.min(rank).alias("first")
             )
         )
         sets = suspects.select(F.col("row").alias("node"), "rarest", "items")
         islands = _islands(sets.join(nodes, "node", "left_semi"), workspace).withColumnRenamed("group", "region")
-        members = sets.join(workspace.keep(islands.join(nodes.select("node", "weight"), "node")), "node").drop("rarest")
+        members = sets.join(workspace.keep(_may_link(islands.join(nodes, "node"), similarity)), "node").drop("rarest")
         links = workspace.keep(join_regions(members, similarity, workspace, **join_options))
 
         grouped = workspace.keep(
@@ -134,6 +136,15 @@ def _islands(sets: DataFrame, workspace: Workspace) -> DataFrame:
     return _connect(workspace.keep(labels.distinct()), workspace)
 
 
+def _may_link(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Leave out the sets that share too little with the whole corpus to link even with their island's smallest."""
+    smallest = members.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
+    # Two linked sets have at least this share of their added sizes in common.
+    share = similarity / (1 + similarity)
+    enough = F.col("n_shared") * share.denominator >= (F.col("n_shingles") + F.col("smallest")) * share.numerator
+    return lookup(members, smallest, "region").where(enough).select("node", "region", "weight")
+
+
 def _connect(labels: DataFrame, workspace: Workspace) -> DataFrame:
     """One ``group`` for all nodes that shared labels connect. Only nodes with several labels need a graph walk."""
     firsts = workspace.keep(labels.groupBy("node").agg(F.min("label").alias("first"), F.max("label").alias("last")))
@@ -171,6 +182,7 @@ class _Shingling:
                 "row": (number << _PLACE_BITS) + np.arange(len(block)),
                 "doc_id": block["doc_id"],
                 "n_shingles": sets.sizes,
+                "n_shared": sets.sizes - unique,
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "rarest": ragged.list_array(ragged.offsets_of(shared_among_rarest), rarest.view(np.int64)),
                 "items": items,

@@ -52,6 +52,15 @@ def test_a_crowd_of_heavily_edited_copies_takes_few_comparisons_and_loses_no_lin
     assert comparisons[1] < min(2.5 * comparisons[0], 4000 * 3999 / 2 / 10)
 
 
+def test_copies_with_too_much_of_their_own_are_not_compared(spark, monkeypatch):
+    original = " ".join(prose("crowd", 300).split())
+    rows = [(number, edited(original, number, 9)) for number in range(300)]
+    pairs, overlap = spark.sparkContext.accumulator(0), metric_join.Sets.overlap
+    monkeypatch.setattr(metric_join.Sets, "overlap", lambda a, b: pairs.add(len(a) * len(b)) or overlap(a, b))
+    assert bag(similar_documents(table(spark, rows))) == bag(brute_force.similar_documents(rows))
+    assert pairs.value < len(rows)
+
+
 def test_the_query_parts_a_long_chain_of_near_copies_into_voronoi_cells(spark, tmp_path, monkeypatch):
     rows = list(enumerate(drifting(400, length=90)))
     splits, cells = spark.sparkContext.accumulator(0), metric_join._Join._cells
