@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.ledger import units_enroute, units_in_stock
 from shelfmargin.functions.values import is_true
 from shelfmargin.operators.joins import lookup, without_keys
-from shelfmargin.operators.merge import apply_updates
+from shelfmargin.operators.merge import apply_updates, incoming, upsert
 from shelfmargin.schemas import HANDLING_FLAGS
 
 # Words in a purchase's notes that bar its ASIN from being sent to the marketplace's warehouse.
 RESTRICTION_WORDS = ("hazmat", "restricted")
 
-BALANCES = ("enroute", "stock", "processing", "available")
+LEDGER_BALANCES = ("enroute", "stock")
+BALANCES = (*LEDGER_BALANCES, "processing", "available")
 
 
 def register_skus(skus: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -40,15 +41,29 @@ def register_entered_skus(skus: DataFrame, entered: DataFrame) -> DataFrame:
 
 
 def inventory_balances(skus: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Set the units ``enroute`` and in ``stock`` of each SKU that has purchases.
+    """Set the units ``enroute`` and in ``stock`` of each SKU that has purchases."""
+    return apply_totals(skus, unit_totals(purchases))
 
-    One purchase may make up for another's shortfall, so only the sum is kept from going below 0.
-    """
-    balances = purchases.groupBy("sku").agg(
-        F.greatest(F.sum(units_enroute()), F.lit(0)).alias("enroute"),
-        F.greatest(F.sum(units_in_stock()), F.lit(0)).alias("stock"),
-    )
-    return apply_updates(skus, balances, "sku", ["enroute", "stock"])
+
+def unit_totals(purchases: DataFrame) -> DataFrame:
+    """The units ``enroute`` and in ``stock`` of each SKU, summed over its purchases. A sum may be negative."""
+    return _sum_units(_signed_units(purchases, 1))
+
+
+def unit_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """By how much the ``unit_totals`` of their SKUs change when these purchases are edited or inserted."""
+    return _sum_units(_signed_units(before, -1).union(_signed_units(after, 1)))
+
+
+def add_units(totals: DataFrame, differences: DataFrame) -> DataFrame:
+    sums = {name: F.zeroifnull(name) + incoming(name) for name in LEDGER_BALANCES}
+    return upsert(totals, differences, "sku", computed=sums)
+
+
+def apply_totals(skus: DataFrame, totals: DataFrame) -> DataFrame:
+    """One purchase may make up for another's shortfall, so only their sum is kept from going below 0."""
+    balances = {name: F.greatest(incoming(name), F.lit(0)) for name in LEDGER_BALANCES}
+    return apply_updates(skus, totals, "sku", computed=balances)
 
 
 def update_skus(skus: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -120,3 +135,12 @@ def stock_expiry_by_month(purchases: DataFrame) -> DataFrame:
         F.count_distinct("purchase_id").alias("num_purchases"),
         F.min("date").alias("first_expiry"),
     )
+
+
+def _signed_units(purchases: DataFrame, sign: int) -> DataFrame:
+    units = (sign * units_enroute()).alias("enroute"), (sign * units_in_stock()).alias("stock")
+    return purchases.where(F.isnotnull("sku")).select("sku", *units)
+
+
+def _sum_units(units: DataFrame) -> DataFrame:
+    return units.groupBy("sku").agg(*(F.sum(name).alias(name) for name in LEDGER_BALANCES))

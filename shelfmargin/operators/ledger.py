@@ -12,6 +12,8 @@ from shelfmargin.operators.joins import lookup
 from shelfmargin.operators.merge import apply_updates, incoming
 from shelfmargin.operators.tables import lookup_in_order
 
+PACKING_DETAILS = ("labeled", "lost", "pack_date", "notes")
+
 
 def screen_inserts(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add the ``reason`` for rejecting each sheet row of an insert, which is all or nothing per upload.
@@ -33,25 +35,22 @@ def screen_inserts(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return lookup(rows, uploads.select("upload_id", reason.alias("reason")), "upload_id")
 
 
-def edit_purchases(purchases: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+def edit_purchases(purchases: DataFrame, last_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Overwrite columns from each purchase's last sheet row, and note that row in ``edited_by_row``."""
-    lineage = {"edited_by_row": incoming("row_id")}
-    return apply_updates(purchases, rows, "purchase_id", columns, order="row_id", computed=lineage)
+    return apply_updates(purchases, last_rows, "purchase_id", columns, computed={"edited_by_row": incoming("row_id")})
 
 
-def apply_packing(purchases: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the units of all of a purchase's packing rows to ``packed``; its last row gives the details."""
-    details = ["labeled", "lost", "pack_date", "notes"]
-    sessions = rows.groupBy("purchase_id").agg(
-        F.sum(total_units("packing")).alias("packing"), F.max_by(F.struct("row_id", *details), "row_id").alias("last")
-    )
-    return apply_updates(
-        purchases,
-        sessions.select("purchase_id", "packing", "last.*"),
-        "purchase_id",
-        details,
-        computed={"packed": total_units("packed") + incoming("packing"), "edited_by_row": incoming("row_id")},
-    )
+def packing_per_purchase(rows: DataFrame) -> DataFrame:
+    """The units of all of a purchase's packing rows, with the details of its last one."""
+    last = F.max_by(F.struct("row_id", *PACKING_DETAILS), "row_id")
+    sessions = rows.groupBy("purchase_id").agg(F.sum(total_units("packing")).alias("packing"), last.alias("last"))
+    return sessions.select("purchase_id", "packing", "last.*")
+
+
+def apply_packing(purchases: DataFrame, packing: DataFrame) -> DataFrame:
+    """Add the units of ``packing_per_purchase`` to ``packed``, and overwrite the details."""
+    computed = {"packed": total_units("packed") + incoming("packing"), "edited_by_row": incoming("row_id")}
+    return apply_updates(purchases, packing, "purchase_id", PACKING_DETAILS, computed=computed)
 
 
 def expiry_lots(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ AMBIGUOUS = "ambiguous"
 
 SET_BY_FIRST_MATCH = ("az_name", "az_brand", "wm_id", "wm_name", "upc")
 REFRESHED_BY_MATCH = ("wm_price", "wm_instock", "free_ship", "var_parent", "ranks")
+REFRESHED_IN_CANDIDATE = ("upc", "wm_name", "wm_price", "wm_model", "wm_brand", *PRODUCT_DETAILS)
 
 
 def route_matches(products: DataFrame) -> DataFrame:
@@ -64,13 +65,18 @@ def apply_matches(listings: DataFrame, matches: DataFrame) -> DataFrame:
     return upsert(listings, matches, "asin", [*REFRESHED_BY_MATCH, "match_seen"])
 
 
-def upsert_candidates(candidates: DataFrame, ambiguous: DataFrame, keep_newer: bool = False) -> DataFrame:
-    """Hold the ambiguous matches that have a source item for review. A known candidate keeps its verdict."""
-    refreshed = ["upc", "wm_name", "wm_price", "wm_model", "wm_brand", *PRODUCT_DETAILS]
+def match_per_candidate(ambiguous: DataFrame) -> DataFrame:
+    """One row for each pair of a known item and an ASIN, as its last match describes it."""
     unique_id = F.concat(F.col("wm_id").cast("string"), "asin").alias("unique_id")
-    found = ambiguous.where(F.isnotnull("wm_id")).select(unique_id, "wm_id", "asin", "seen", *refreshed, _match_seen())
+    sourced = ambiguous.where(F.isnotnull("wm_id"))
+    found = sourced.select(unique_id, "wm_id", "asin", "seen", *REFRESHED_IN_CANDIDATE, _match_seen())
+    return first_and_last(found, "unique_id", "seen", ["wm_id", "asin"])
+
+
+def upsert_candidates(candidates: DataFrame, matches: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """Hold the rows of ``match_per_candidate`` for review. A known candidate keeps its verdict."""
     only_if = _is_unapplied() if keep_newer else None
-    return upsert(candidates, found, "unique_id", [*refreshed, "match_seen"], order="seen", only_if=only_if)
+    return upsert(candidates, matches, "unique_id", [*REFRESHED_IN_CANDIDATE, "match_seen"], only_if=only_if)
 
 
 def match_calls(decoded: DataFrame) -> DataFrame:

@@ -58,10 +58,13 @@ def quote_times(decoded: DataFrame, quotes: Sequence[Quote] = QUOTES) -> DataFra
     return requested_times(decoded, quotes).groupBy("asin").agg(*times)
 
 
-def apply_supply(skus: DataFrame, decoded: DataFrame, only_if: Column | None = None) -> DataFrame:
+def latest_supply(decoded: DataFrame) -> DataFrame:
+    return latest(marketplace.inventory_supply(decoded), "sku", "seen")
+
+
+def apply_supply(skus: DataFrame, supply: DataFrame, only_if: Column | None = None) -> DataFrame:
     """Overwrite the warehouse label and units of each SKU, or of those meeting a condition, with its latest answer."""
-    supply = marketplace.inventory_supply(decoded)
-    return apply_updates(skus, supply, "sku", ["fnsku", "processing", "available"], order="seen", only_if=only_if)
+    return apply_updates(skus, supply, "sku", ["fnsku", "processing", "available"], only_if=only_if)
 
 
 def reconcile_reports(decoded: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs that maintain the SKUs, and the renaming of ASINs across all tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import inventory, renames
-from shelfmargin.operators.quotes import apply_supply
+from shelfmargin.operators.quotes import apply_supply, latest_supply
 from shelfmargin.plans.intake import take_responses, take_uploads
 from shelfmargin.schemas import TABLES
 from shelfmargin.sources.sheets import RENAMES
@@ -16,25 +19,65 @@ TABLES_WITH_ASINS = ("purchases", "listings", "listing_stamps", "review_notes",
 
 def update_skus(warehouse: Warehouse) -> None:
     """Register newly purchased SKUs and recompute all balances from the ledger."""
-    warehouse.replace("skus", inventory.update_skus(warehouse.read("skus"), warehouse.read("purchases")))
+    store_skus(warehouse, inventory.register_skus(warehouse.read("skus"), warehouse.read("purchases")))
+
+
+def store_skus(warehouse: Warehouse, skus: DataFrame) -> None:
+    """Replace the SKUs, with balances from the whole ledger, and keep the ``sku_totals`` that those come from."""
+    totals = inventory.unit_totals(warehouse.read("purchases"))
+    warehouse.replace("skus", inventory.apply_totals(skus, totals))
+    warehouse.replace("sku_totals", totals)
+
+
+def merge_purchases(
+    warehouse: Warehouse, apply: Callable[[DataFrame, DataFrame], DataFrame], changes: DataFrame, inserts: bool = False
+) -> None:
+    """``Warehouse.merge`` for the ledger, which leaves the SKUs as ``update_skus`` would.
+
+    The totals move by the differences in the changed purchases, so no other purchase of their SKUs is read. Until
+    balances have been stored for the first time, only a change that ``inserts`` purchases derives them.
+    """
+    if not warehouse.is_bucketed("sku_totals"):
+        warehouse.merge("purchases", apply, changes)
+        if inserts or not warehouse.is_new("sku_totals"):
+            update_skus(warehouse)
+        return
+    named = warehouse.holding("purchases", changes)
+    before = named.rows.join(named.arrange(changes), "purchase_id", "left_semi")
+    after = warehouse.keep(apply(before, named.arrange(changes)))
+    warehouse.rewrite(named, apply, changes)
+
+    differences = warehouse.keep(inventory.unit_differences(before, after))
+    totals = warehouse.holding("sku_totals", differences)
+    warehouse.rewrite(totals, inventory.add_units, differences)
+    moved = inventory.add_units(totals.rows, totals.arrange(differences)).join(differences, "sku", "left_semi")
+
+    def balance(skus: DataFrame) -> DataFrame:
+        return inventory.apply_totals(inventory.register_skus(skus, after) if inserts else skus, moved)
+
+    warehouse.revise("skus", balance, differences)
 
 
 def refresh_supply(warehouse: Warehouse, decoded: DataFrame | None = None, active_only: bool = False) -> None:
     """Update the SKUs' labels and units from the marketplace's supply answers."""
     decoded = decoded or take_responses(warehouse, "supply")
     only_if = inventory.is_active() if active_only else None
-    warehouse.replace("skus", apply_supply(warehouse.read("skus"), decoded, only_if))
+    warehouse.merge("skus", partial(apply_supply, only_if=only_if), latest_supply(decoded))
 
 
 def rekey_asins(warehouse: Warehouse) -> None:
     """Apply uploaded ASIN renames to every table that holds ASINs, logging each change in ``asin_changes``.
 
-    A table that already holds the new ASIN keeps the old one too. SKUs always follow, with a note.
+    A table that already holds the new ASIN keeps the old one too. SKUs always follow, with a note. Only the buckets
+    that a renamed row can leave, enter or lie in are rewritten.
     """
     mapping = renames.rename_mapping(take_uploads(warehouse, RENAMES, renames.screen_renames))
+    asins = mapping.selectExpr("explode(array(old_asin, new_asin)) AS asin")
     for name in TABLES_WITH_ASINS:
-        table, is_skus = warehouse.read(name), name == "skus"
+        (key,), is_skus = TABLES[name].key, name == "skus"
+        table = warehouse.holding(name, asins).rows if key == "asin" else warehouse.read(name)
         applicable = mapping if is_skus else renames.without_collisions(mapping, table)
-        changes = renames.renamed_rows(table, TABLES[name].key[0], applicable, annotate=is_skus)
+        changes = renames.renamed_rows(table, key, applicable, annotate=is_skus)
         warehouse.append("asin_changes", changes.withColumn("table_name", F.lit(name)))
-        warehouse.replace(name, renames.rekey_asin(table, applicable, annotate=is_skus))
+        touched = asins if key == "asin" else changes.select(F.col("row_key").alias(key))
+        warehouse.revise(name, partial(renames.rekey_asin, mapping=applicable, annotate=is_skus), touched)

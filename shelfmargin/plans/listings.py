@@ -16,7 +16,7 @@ from shelfmargin.functions.times import moment
 from shelfmargin.operators import matching, profit, stamps
 from shelfmargin.operators.candidates import INSERTED, confirmed_matches
 from shelfmargin.operators.joins import select_by_keys
-from shelfmargin.operators.merge import apply_updates
+from shelfmargin.operators.merge import apply_updates, upsert
 from shelfmargin.operators.quotes import BUY_BOX, QUOTES, Quote, apply_quotes, latest_results, quote_times
 from shelfmargin.plans.intake import take_responses
 from shelfmargin.sources.marketplace import match_products
@@ -80,7 +80,8 @@ def hold_ambiguous_matches(warehouse: Warehouse, products: DataFrame | None = No
     """Upsert ambiguous matches into ``candidates``, and quarantine those whose item is not in the catalogue."""
     products = products or matched_products(warehouse, take_responses(warehouse, "match"))
     ambiguous = matching.on_route(products, matching.AMBIGUOUS)
-    warehouse.update("candidates", lambda candidates: matching.upsert_candidates(candidates, ambiguous, keep_newer))
+    hold = partial(matching.upsert_candidates, keep_newer=keep_newer)
+    warehouse.merge("candidates", hold, matching.match_per_candidate(ambiguous))
     warehouse.log("sourceless_matches", ambiguous.where(F.col("wm_id").isNull()))
 
 
@@ -94,7 +95,7 @@ def promote_confirmed_matches(warehouse: Warehouse, as_of: datetime) -> None:
     warehouse.settle()
     promoted = warehouse.read("promoted_matches").where(F.col("outcome") == INSERTED).drop("unique_id", "outcome")
     ranked = profit.sales_rank_fraction(promoted, warehouse.read("departments"))
-    warehouse.update("listings", lambda listings: listings.unionByName(ranked, allowMissingColumns=True))
+    warehouse.merge("listings", partial(upsert, key="asin"), ranked)
     stamp(warehouse, promoted.select("asin", moment(as_of).alias("match_to_az")))
 
 
@@ -117,8 +118,11 @@ def refresh_quotes(
 
 def transfer_source_fields(warehouse: Warehouse, item_ids: DataFrame | None = None) -> None:
     """Copy the catalogue's current prices, stock and shipping state to the listings, and update their profit."""
-    items = warehouse.read("retail_items")
-    warehouse.update("listings", lambda listings: profit.transfer_source_fields(listings, items, item_ids))
+    transfer = partial(profit.transfer_source_fields, items=warehouse.read("retail_items"), item_ids=item_ids)
+    if item_ids is None:
+        warehouse.update("listings", transfer)
+    else:
+        warehouse.revise("listings", transfer, select_by_keys(warehouse.read("listings"), item_ids, "wm_id"))
 
 
 def set_target_prices(

@@ -1,6 +1,9 @@
-"""Jobs that apply uploaded worksheets to the stored tables."""
+"""Jobs that apply uploaded worksheets to the stored tables.
 
-from collections.abc import Callable
+Except for ``ledger_cycle``, a sheet is reduced to one change per key, and only the buckets of those keys are rewritten.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -9,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import inventory, ledger
-from shelfmargin.operators.merge import apply_updates, upsert
+from shelfmargin.operators.merge import apply_updates, latest, upsert
 from shelfmargin.plans.intake import take_uploads
-from shelfmargin.plans.inventory import update_skus
+from shelfmargin.plans.inventory import merge_purchases, store_skus
 from shelfmargin.plans.listings import compute_sales_ranks
+from shelfmargin.schemas import TABLES
 from shelfmargin.sources import sheets
 from shelfmargin.sources.sheets import Sheet, read_sheet
 from shelfmargin.sources.warehouse import Warehouse
@@ -23,46 +27,48 @@ def upsert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
     known = _stored_or_new(warehouse, sheet, table).columns
     rows = take_uploads(warehouse, replace(sheet, key_required=True)).select("row_id", *sheet.columns)
     columns = [name for name in ("row_id", *sheet.values) if name in known]
-    warehouse.update(table, lambda stored: upsert(stored, rows, sheet.key, columns, order="row_id"))
+    apply, changes = partial(upsert, key=sheet.key, columns=columns), latest(rows, sheet.key, "row_id")
+    if _shares_key(sheet, table):
+        warehouse.merge(table, apply, changes)
+        warehouse.void_summaries(table)
+    else:
+        warehouse.update(table, lambda stored: apply(stored, changes))
 
 
 def insert_sheet(warehouse: Warehouse, sheet: Sheet, table: str) -> None:
     """Insert any sheet into a table, creating it if there is none. A key clash rejects the whole upload."""
-    stored = _stored_or_new(warehouse, sheet, table)
-    screen = partial(ledger.screen_inserts, stored=stored, key=sheet.key)
-    rows = take_uploads(warehouse, replace(sheet, key_required=True), screen)
-    warehouse.append(table, stored.limit(0).unionByName(rows.select(*sheet.columns), allowMissingColumns=True))
+    blank = _stored_or_new(warehouse, sheet, table).limit(0)
+    warehouse.append(table, blank.unionByName(_take_inserts(warehouse, sheet, table), allowMissingColumns=True))
 
 
 def import_purchases(warehouse: Warehouse) -> None:
     """Insert purchase sheets into the ledger, then update the SKUs and their balances."""
-    insert_sheet(warehouse, sheets.PURCHASED, "purchases")
-    update_skus(warehouse)
+    bought = _take_inserts(warehouse, sheets.PURCHASED, "purchases")
+    merge_purchases(warehouse, partial(upsert, key="purchase_id"), bought, inserts=True)
 
 
 def apply_receipts(warehouse: Warehouse) -> None:
     """Overwrite the ledger's received, cancelled and lost units and notes from receiving sheets."""
-    rows = take_uploads(warehouse, sheets.RECEIPTS)
-    warehouse.update("purchases", lambda stored: ledger.edit_purchases(stored, rows, sheets.RECEIPTS.values))
+    rows = latest(take_uploads(warehouse, sheets.RECEIPTS), "purchase_id", "row_id")
+    merge_purchases(warehouse, partial(ledger.edit_purchases, columns=sheets.RECEIPTS.values), rows)
 
 
 def apply_packing(warehouse: Warehouse) -> None:
     """Add packed units to the ledger and set the SKUs' routing flag from packing sheets."""
     rows = take_uploads(warehouse, sheets.PACKING)
-    warehouse.update("purchases", lambda stored: ledger.apply_packing(stored, rows))
-    warehouse.update("skus", lambda skus: apply_updates(skus, rows, "sku", ["non_joliet"], order="row_id"))
+    _edit_skus(warehouse, rows, ["non_joliet"])
+    merge_purchases(warehouse, ledger.apply_packing, ledger.packing_per_purchase(rows))
 
 
 def apply_flag_edits(warehouse: Warehouse) -> None:
     """Overwrite the SKUs' handling flags from flag sheets."""
-    rows = take_uploads(warehouse, sheets.FLAGS)
-    warehouse.update("skus", lambda skus: apply_updates(skus, rows, "sku", sheets.FLAGS.values, order="row_id"))
+    _edit_skus(warehouse, take_uploads(warehouse, sheets.FLAGS), sheets.FLAGS.values)
 
 
 def import_expiry_lots(warehouse: Warehouse) -> None:
     """Replace the purchases' expiry lots with those typed into expiry sheets."""
-    rows = take_uploads(warehouse, sheets.EXPIRY, ledger.expiry_lots)
-    warehouse.update("purchases", lambda stored: ledger.edit_purchases(stored, rows, ["expire"]))
+    rows = latest(take_uploads(warehouse, sheets.EXPIRY, ledger.expiry_lots), "purchase_id", "row_id")
+    warehouse.merge("purchases", partial(ledger.edit_purchases, columns=["expire"]), rows)
 
 
 def ledger_cycle(warehouse: Warehouse) -> None:
@@ -89,8 +95,7 @@ def ledger_cycle(warehouse: Warehouse) -> None:
     warehouse.settle()
 
     skus = inventory.register_entered_skus(inventory.register_skus(warehouse.read("skus"), stored), bought)
-    flagged = ledger.replay_edits(skus, "sku", [flags, packing.select("row_id", "sku", "non_joliet")])
-    warehouse.replace("skus", inventory.inventory_balances(flagged, warehouse.read("purchases")))
+    store_skus(warehouse, ledger.replay_edits(skus, "sku", [flags, packing.select("row_id", "sku", "non_joliet")]))
 
 
 def import_review_notes(warehouse: Warehouse) -> None:
@@ -125,6 +130,23 @@ def import_department_totals(warehouse: Warehouse) -> None:
     compute_sales_ranks(warehouse)
 
 
+def _edit_skus(warehouse: Warehouse, rows: DataFrame, columns: Sequence[str]) -> None:
+    changes = latest(rows.select("sku", "row_id", *columns), "sku", "row_id")
+    warehouse.merge("skus", partial(apply_updates, key="sku", columns=columns), changes)
+
+
+def _take_inserts(warehouse: Warehouse, sheet: Sheet, table: str) -> DataFrame:
+    def screen(rows: DataFrame) -> DataFrame:
+        stored = warehouse.holding(table, rows).rows if _shares_key(sheet, table) else warehouse.read(table)
+        return ledger.screen_inserts(rows, stored, sheet.key)
+
+    return take_uploads(warehouse, replace(sheet, key_required=True), screen).select(*sheet.columns)
+
+
+def _shares_key(sheet: Sheet, table: str) -> bool:
+    return table in TABLES and TABLES[table].key == (sheet.key,)
+
+
 def _stored_or_new(warehouse: Warehouse, sheet: Sheet, table: str) -> DataFrame:
     if not warehouse.has(table):
         warehouse.replace(table, read_sheet(warehouse.read("sheet_rows"), sheet).select(*sheet.columns).limit(0))

@@ -81,6 +81,7 @@ STORED = {
         f"""unique_id string, upc string, wm_id bigint, wm_name string, wm_price {MONEY}, wm_model string,
         wm_brand string, asin string, item_attribs string, relationships string, sales_ranks string,
         verdict boolean, match_seen {SEEN}""",
+        bucketed=True,
     ),
     "listing_stamps": Table(("asin",), _STAMPS, bucketed=True),
     "purchases": Table(
@@ -89,13 +90,16 @@ STORED = {
         omit_from_skus boolean, bought bigint, received bigint, cancelled bigint, packed bigint,
         returned bigint, lost bigint, diff_channel bigint, labeled bigint, pack_date date, notes string,
         expire {LOTS}, edited_by_row bigint""",
+        bucketed=True,
     ),
+    "sku_totals": Table(("sku",), "sku string, enroute bigint, stock bigint", bucketed=True, summary_of="purchases"),
     "skus": Table(
         ("sku",),
         f"""sku string, asin string, wm_id bigint, wm_name string, az_name string, my_name string,
         fnsku string, processing bigint, available bigint,
         {", ".join(f"{flag} boolean" for flag in HANDLING_FLAGS)}, notes string,
         enroute bigint, stock bigint, registered_by_purchase string""",
+        bucketed=True,
     ),
     "taxonomy": Table(
         ("full_id",),
@@ -106,7 +110,7 @@ STORED = {
     "taxonomy_static": Table(("full_id",), _CATEGORY),
     "departments": Table(("category_id",), "category_id string, dept_name string, num_products bigint"),
     "department_sizes": Table(("dept_name",), "dept_name string, num_products bigint"),
-    "review_notes": Table(("asin",), "asin string, notes string, row_id bigint"),
+    "review_notes": Table(("asin",), "asin string, notes string, row_id bigint", bucketed=True),
     "restricted_brands": Table(("brand",), "brand string, checked_date date"),
     "usage": Table(("bucket",), "bucket timestamp_ntz, num_queries bigint"),
     "usage_by_type": Table(

@@ -162,6 +162,10 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._changes[name] = _Change("replace", rows, partition_by)
+        self.void_summaries(name)
+
+    def void_summaries(self, name: str) -> None:
+        """Have the tables that sum up this one made anew, after a change that did not keep them right."""
         for summary in (other for other, table in TABLES.items() if table.summary_of == name):
             self._changes.pop(summary, None)
             if files := self._files(summary):
@@ -183,6 +187,11 @@ class Warehouse:
         elif excerpt.numbers:
             self._changes[excerpt.name] = _Change("rewrite", rows, buckets=excerpt.numbers)
 
+    def revise(self, name: str, change: Callable[[DataFrame], DataFrame], *keys: DataFrame) -> None:
+        """Pass the buckets of these keys through a change that joins on another column, or moves rows among them."""
+        excerpt = self.holding(name, *keys)
+        self.rewrite(excerpt, lambda rows: excerpt.arrange(change(rows)))
+
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass every row of the table through the change."""
         self.replace(name, change(self.read(name)))
@@ -197,7 +206,10 @@ class Warehouse:
         dated = rows.withColumn("day", _day(name)) if _is_dated(name) else rows
         like = empty_table(self.spark, name) if name in TABLES else self.read(name) if self.has(name) else rows
         added = dated.select(like.columns)
-        if self._is_in_source(name) and self.has(name) or _is_keyed(name):
+        if _is_keyed(name):
+            self.merge(name, DataFrame.unionByName, added)
+            self.void_summaries(name)
+        elif self._is_in_source(name) and self.has(name):
             self.replace(name, self.read(name).unionByName(added), partition_by)
         elif earlier := self._changes.get(name):
             self._changes[name] = replace(earlier, rows=earlier.rows.unionByName(added))
