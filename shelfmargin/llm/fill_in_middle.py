@@ -10,14 +10,12 @@ of language models to fill in the middle", 2022.
 import hashlib
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
-import xxhash
 from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +33,8 @@ _SENTINEL = re.compile(b"(%b)" % b"|".join(SENTINELS))
 _BEGUN_SENTINEL = re.compile(rb"<[PMS]?\Z")
 # The position of the record that describes a document, which sorts before its pieces.
 _HEAD = (-1, 0)
+# Between the first document numbers of two partitions. It is prime, so they start dealing at different tasks.
+_PARTITION_STRIDE = 2**61 - 1
 _COLUMNS = (
     "doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string, text string, "
     "restored_sha256 string"
@@ -77,7 +77,7 @@ def fill_in_middle(
     """
     rows = _as_bytes(documents(docs))
     sort = partial(_sort, num_partitions=_num_partitions(rows, partition_bytes))
-    in_output_order = sort(rows.rdd.mapPartitionsWithIndex(partial(_cut_documents, cuts)))
+    in_output_order = sort(_numbered(rows).mapPartitions(partial(_cut_documents, cuts)))
     in_text_order = sort(in_output_order.mapPartitions(partial(_read_outputs, keep_text), preservesPartitioning=True))
     result = docs.sparkSession.createDataFrame(in_text_order.mapPartitions(_digest_texts), _COLUMNS, verifySchema=False)
     return result if keep_text else result.drop("text")
@@ -86,8 +86,8 @@ def fill_in_middle(
 def restore_texts(outputs: DataFrame, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
     """``doc_id`` and the original ``text`` of each row of ``fill_in_middle``, from its ``text`` and ``form`` alone."""
 
-    def cut(partition: int, rows: Iterator[tuple]) -> Iterator[Record]:
-        for document, (doc_id, output, form) in _numbered(partition, rows):
+    def cut(rows: Iterator[tuple]) -> Iterator[Record]:
+        for document, doc_id, output, form in rows:
             yield (document, *_HEAD), (doc_id,)
             yield from _in_original_positions(document, form, [output])
 
@@ -95,7 +95,7 @@ def restore_texts(outputs: DataFrame, partition_bytes: int = PARTITION_BYTES) ->
         return ((*head, b"".join(pieces).decode()) for _, head, pieces in _by_document(records))
 
     rows = _as_bytes(documents(outputs, form="form"))
-    pieces = _sort(rows.rdd.mapPartitionsWithIndex(cut), _num_partitions(rows, partition_bytes))
+    pieces = _sort(_numbered(rows).mapPartitions(cut), _num_partitions(rows, partition_bytes))
     return outputs.sparkSession.createDataFrame(pieces.mapPartitions(join), "doc_id long, text string")
 
 
@@ -117,18 +117,18 @@ def _document_of(key: tuple[int, int, int]) -> int:
     return key[0]
 
 
-def _numbered(partition: int, rows: Iterator[tuple]) -> Iterator[tuple[int, tuple]]:
-    """Name each row by 128 bits. Only equal rows are told apart by order, so a task run again gives the same names."""
-    copies: Counter = Counter()
-    for doc_id, text, *rest in rows:
-        content = f"{doc_id} {rest} {xxhash.xxh3_128_hexdigest(text)}"
-        copies[content] += 1
-        document = xxhash.xxh3_128_intdigest(f"{partition} {copies[content]} {content}".encode())
-        yield document, (doc_id, bytes(text), *rest)
+def _numbered(rows: DataFrame) -> RDD:
+    """Put a number of its own before each row. Rows are sorted first, so a task run again gives the same numbers."""
 
+    def number(partition: int, ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for document, (doc_id, text, *rest) in enumerate(ordered, partition * _PARTITION_STRIDE):
+            yield document, doc_id, bytes(text), *rest
 
-def _cut_documents(cuts: Cuts, partition: int, rows: Iterator[tuple]) -> Iterator[Record]:
-    for document, (doc_id, text) in _numbered(partition, rows):
+    return rows.sortWithinPartitions(*rows.columns).rdd.mapPartitionsWithIndex(number)
+
+
+def _cut_documents(cuts: Cuts, rows: Iterator[tuple]) -> Iterator[Record]:
+    for document, doc_id, text in rows:
         bounds = _unit_bounds(text)
         num_units, (*places, moved, suffix_first) = len(bounds) - 1, cuts.draws(doc_id)
         if not text or _SENTINEL.search(text) or moved % 100 >= cuts.moved_percent:

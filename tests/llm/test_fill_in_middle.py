@@ -45,5 +45,14 @@ def test_identical_rows_spread_over_the_tasks(spark):
     assert sum(sizes) == 3000 and max(sizes) < 1200
 
 
+def test_rows_reach_the_same_tasks_in_whatever_order_a_partition_is_read_again(spark):
+    def placed(rows: list[tuple]) -> list[tuple]:
+        found = fill_in_middle(table(spark, rows).coalesce(1), keep_text=False)
+        return found.select(F.spark_partition_id(), "doc_id", "output_sha256").collect()
+
+    rows = [(number % 7 or None, f"text {number % 11}") for number in range(200)]
+    assert bag(placed(rows)) == bag(placed(rows[::-1]))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert restore_texts(fill_in_middle(table(spark, []))).isEmpty()
