@@ -9,13 +9,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.corpus import pick, restore, sum_batches
+from shelfmargin.llm.corpus import pick, restore, store, sum_batches
 from shelfmargin.llm.eigen_refinement import eigenpairs
 
+_SAVED = "count long, mean array<double>, components array<double>, variances array<double>, total_variance double"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -81,6 +83,18 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     return float(np.abs(covariance - np.diag(model.variances > 0)).max(initial=0))
 
 
+def save(spark: SparkSession, model: Whitening, location: str) -> None:
+    """Write the model to a new folder, so that later jobs can bring other vectors into the same space."""
+    arrays = (array.ravel().tolist() for array in (model.mean, model.components, model.variances))
+    store(spark.createDataFrame([(model.count, *arrays, model.total_variance)], _SAVED), location)
+
+
+def load(spark: SparkSession, location: str) -> Whitening:
+    count, *arrays, total_variance = spark.read.schema(_SAVED).parquet(location).first()
+    mean, components, variances = map(np.array, arrays)
+    return Whitening(count, mean, components.reshape(len(mean), len(variances)), variances, total_variance)
+
+
 def _moments(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the covariance. Centring comes first, since a large mean would cancel the digits that matter."""
     if not count:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from shelfmargin.llm.eigen_refinement import eigenpairs, refine
-from shelfmargin.llm.whitening import fit, identity_error, whiten
+from shelfmargin.llm.whitening import fit, identity_error, load, save, whiten
 from tests.llm.corpora import CLASHING, bag, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -60,6 +60,17 @@ def test_vectors_far_from_the_origin_are_whitened_and_odd_ones_dropped(spark):
     assert identity_error(whitened, model) < 1e-12
 
 
+@pytest.mark.parametrize("count", [0, 20])
+def test_a_saved_model_whitens_other_vectors_as_the_fitted_one_does(spark, tmp_path, count):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(30, 5)).tolist()))
+    model, others = fit(table(spark, rows[:count], SCHEMA), 3), table(spark, rows[20:], SCHEMA)
+    save(spark, model, str(tmp_path / "model"))
+    loaded = load(spark, str(tmp_path / "model"))
+    whitened = whiten(others, loaded).collect()
+    assert bag(whitened) == bag(whiten(others, model).collect()) and len(whitened) == min(count, 10)
+    assert (loaded.count, loaded.explained.tolist()) == (count, model.explained.tolist())
+
+
 @pytest.mark.parametrize(
     ("vectors", "expected"),
     [
