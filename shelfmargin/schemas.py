@@ -31,6 +31,8 @@ class Table:
     bucketed: bool = False
     # The table that this one sums up. Replacing that one voids this one.
     summary_of: str | None = None
+    # Whether the folders that appends leave are folded together. That does not pay for a large log that no load reads.
+    folded: bool = True
 
 
 def _daily(key: tuple[str, ...], columns: str, time: str, searched_by: str | None = None) -> Table:
@@ -129,7 +131,9 @@ STORED = {
 
 # Only ever appended to: what has been processed, and what was set aside and why.
 LOGS = {
-    "response_archive": Table(("response_id",), INPUTS["responses"].columns + ", outcome string", ("kind", "outcome")),
+    "response_archive": Table(
+        ("response_id",), INPUTS["responses"].columns + ", outcome string", ("kind", "outcome"), folded=False
+    ),
     "archived_ids": _daily(("response_id",), "response_id bigint", "fetched"),
     "crawl_attempts": _daily(
         ("response_id",),

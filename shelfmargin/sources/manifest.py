@@ -18,8 +18,7 @@ class ConcurrentChangeError(RuntimeError):
 class TableFiles:
     """One version of a table: all the rows in ``folders``.
 
-    A table in so many ``buckets`` has a folder for each that is not empty. For a dated log, ``days`` names the folders
-    that hold each day.
+    A table in so many ``buckets`` has a folder for each that is not empty. In a dated log, each folder holds one day.
     """
 
     version: int
@@ -27,7 +26,6 @@ class TableFiles:
     columns: str
     folders: list[str]
     buckets: int
-    days: dict[str, list[str]]
 
 
 @dataclass(frozen=True)

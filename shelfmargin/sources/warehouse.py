@@ -23,6 +23,7 @@ from shelfmargin.schemas import INPUTS, TABLES
 from shelfmargin.sources.buckets import BUCKET, Buckets, bucket_count, bucket_of, catalog_entry
 from shelfmargin.sources.csv_sheets import read_csv, write_csv
 from shelfmargin.sources.files import Folder
+from shelfmargin.sources.log_folders import crowded, day_of, fold_mark
 from shelfmargin.sources.manifest import TableFiles, newest_manifest, publish
 from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.tables import empty_table, scan_table
@@ -60,12 +61,15 @@ class _Change:
     rows: DataFrame
     partition_by: Sequence[str] = ()
     buckets: frozenset[int] = frozenset()
+    folded: frozenset[str] = frozenset()
 
     def spares(self, files: TableFiles | None) -> list[str]:
         """The table's folders that stay current."""
         if files is None or self.mode in ("replace", "export"):
             return []
-        return [folder for folder in files.folders if self.mode == "append" or bucket_of(folder) not in self.buckets]
+        if self.mode == "append":
+            return [folder for folder in files.folders if folder not in self.folded]
+        return [folder for folder in files.folders if bucket_of(folder) not in self.buckets]
 
 
 class Warehouse:
@@ -128,10 +132,10 @@ class Warehouse:
         if self.is_new(name):
             return self.read(name)
         spelled = F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY))
-        wanted, files = [day for (day,) in days.toDF("day").select(spelled).distinct().collect()], self._files(name)
+        wanted, files = {day for (day,) in days.toDF("day").select(spelled).distinct().collect()}, self._files(name)
         if files is None or name in self._changes:
             return self.read(name).where(spelled.isin(wanted))
-        return self._read_folders(name, [f"{folder}/day={day}" for day in wanted for folder in files.days.get(day, ())])
+        return self._read_folders(name, [folder for folder in files.folders if day_of(folder) in wanted])
 
     def is_bucketed(self, name: str) -> bool:
         """Whether the table lies in buckets in the target, so that a ``merge`` can leave some of them alone."""
@@ -143,7 +147,7 @@ class Warehouse:
         if not self.is_bucketed(name):
             return Excerpt(name, self.read(name))
         if name in self._changes:
-            self._written[name] = self._write(name, self._changes.pop(name))
+            self._settle(name)
         files, buckets = self._files(name), self._buckets(name)
         numbers = buckets.holding(empty_table(self.spark, name), *keys)
         entry = self._temporary.enter_context(catalog_entry(self.spark))
@@ -258,9 +262,7 @@ class Warehouse:
 
         They still become current only at the commit.
         """
-        written = self.side_by_side(*(partial(self._write, name, change) for name, change in self._changes.items()))
-        self._written |= zip(self._changes, written)
-        self._changes.clear()
+        self.side_by_side(*(partial(self._settle, name) for name in self._changes))
 
     def commit(self, finished: Mapping[str, str] | None = None) -> None:
         """Make all changed tables current in one step."""
@@ -291,36 +293,45 @@ class Warehouse:
     def _buckets(self, name: str) -> Buckets:
         return Buckets(*TABLES[name].key, self._files(name).buckets)
 
+    def _settle(self, name: str) -> None:
+        self._written[name] = self._write(name, self._changes[name])
+        if self._changes.pop(name).mode == "append" and name in TABLES and TABLES[name].folded:
+            self._fold(name)
+
+    def _fold(self, name: str) -> None:
+        while folders := crowded(self._files(name).folders):
+            rows = self._read_folders(name, sorted(folders))
+            self._written[name] = self._write(name, _Change("append", rows, folded=folders))
+
     def _write(self, name: str, change: _Change) -> TableFiles:
         files = self._files(name)
         version = files.version + 1 if files else 1
-        folder = f"table_version={version:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"table_version={version:010d}-{uuid.uuid4().hex[:12]}{fold_mark(change.folded)}"
         location, columns = self._location(name, folder), change.rows.schema.toNullable().toDDL()
         self._own_folders.add((name, folder))
         if change.mode == "export":
             write_csv(change.rows, location)
-            return TableFiles(version, "csv", columns, [folder], 0, {})
+            return TableFiles(version, "csv", columns, [folder], 0)
         write = self._write_buckets if _is_keyed(name) else self._write_parquet
-        return write(name, change, folder, TableFiles(version, "parquet", columns, change.spares(files), 0, {}))
+        return write(name, change, folder, TableFiles(version, "parquet", columns, change.spares(files), 0))
 
     def _write_buckets(self, name: str, change: _Change, folder: str, spared: TableFiles) -> TableFiles:
         location, whole = self._location(name, folder), change.mode == "replace"
         buckets = Buckets(*TABLES[name].key, bucket_count(self._stored(name))) if whole else self._buckets(name)
         buckets.write(buckets.arrange(change.rows) if whole else change.rows, location)
-        added = [f"{folder}/{bucket}" for bucket in Folder(self.spark, location).subfolders()]
+        added = self._subfolders(name, folder)
         if not (whole or change.buckets.issuperset(map(bucket_of, added))):
             raise ValueError(f"A merge into {name!r} made keys that its changes do not have")
         return replace(spared, folders=[*spared.folders, *added], buckets=buckets.count)
 
     def _write_parquet(self, name: str, change: _Change, folder: str, spared: TableFiles) -> TableFiles:
-        location = self._location(name, folder)
-        _parquet_writer(name, change).parquet(location)
-        earlier = replace(self._files(name), version=spared.version) if spared.folders else spared
-        if not _is_dated(name):
-            return replace(earlier, folders=[*earlier.folders, folder])
-        new_days = [day.removeprefix("day=") for day in Folder(self.spark, location).subfolders()]
-        days = earlier.days | {day: [*earlier.days.get(day, ()), folder] for day in new_days}
-        return replace(earlier, folders=[*earlier.folders, folder], days=days) if new_days else earlier
+        _parquet_writer(name, change).parquet(self._location(name, folder))
+        added = self._subfolders(name, folder) if _is_dated(name) else [folder]
+        columns = self._files(name).columns if spared.folders else spared.columns
+        return replace(spared, columns=columns, folders=[*spared.folders, *added])
+
+    def _subfolders(self, name: str, folder: str) -> list[str]:
+        return [f"{folder}/{part}" for part in Folder(self.spark, self._location(name, folder)).subfolders()]
 
     def _read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
         files, locations = self._files(name), [self._location(name, folder) for folder in folders]

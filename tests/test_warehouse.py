@@ -47,7 +47,7 @@ def test_logging_adds_each_key_once(spark, site):
     assert site.read("restricted_brands", "brand") == ["a", "b", "c", "d"]
 
 
-def test_appends_keep_the_rows_started_from_and_are_folded_only_on_request(spark, site):
+def test_appends_keep_the_rows_started_from_and_can_be_compacted_at_any_time(spark, site):
     site.put(restricted_brands=[dict(brand="start")])
     for num_folders, name in enumerate("abc", 1):
         site.run(Warehouse.append, "restricted_brands", brands(spark, name))
