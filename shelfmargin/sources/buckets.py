@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 BUCKET = "key_bucket"
 BUCKETS_SETTING = "spark.shelfmargin.buckets"
+# A bucket begins as one split of a scan, and may grow to so many before its table gets more buckets.
+MAX_SPLITS = 2
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,12 @@ class Buckets:
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
         return spark.table(table).drop(BUCKET)
 
+    def are_outgrown(self, spark: SparkSession, bucket_bytes: int) -> bool:
+        """Whether buckets of this size are too large, and the session allows twice as many."""
+        if spark.conf.get(BUCKETS_SETTING, None) or 2 * self.count > _most_buckets(spark):
+            return False
+        return bucket_bytes > MAX_SPLITS * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
     def _number(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.count))
 
@@ -63,7 +71,7 @@ def bucket_count(before: DataFrame) -> int:
     if chosen := spark.conf.get(BUCKETS_SETTING, None):
         return int(chosen)
     wanted = max(spark.sparkContext.defaultParallelism, before.rdd.getNumPartitions())
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    return min(wanted, _most_buckets(spark))
 
 
 def bucket_of(folder: str) -> int:
@@ -80,5 +88,9 @@ def catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _most_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

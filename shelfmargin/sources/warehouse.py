@@ -297,6 +297,16 @@ class Warehouse:
         self._written[name] = self._write(name, self._changes[name])
         if self._changes.pop(name).mode == "append" and name in TABLES and TABLES[name].folded:
             self._fold(name)
+        elif self._needs_more_buckets(name):
+            self._written[name] = self._write(name, _Change("replace", self._stored(name)))
+
+    def _needs_more_buckets(self, name: str) -> bool:
+        """Keys are unique and hashed, so the bucket written last tells when it is worth measuring all of them."""
+        files = self._files(name)
+        if not (files.buckets and files.folders):
+            return False
+        size = Folder(self.spark, self._location(name, files.folders[-1])).num_bytes()
+        return self._buckets(name).are_outgrown(self.spark, size) and bucket_count(self._stored(name)) > files.buckets
 
     def _fold(self, name: str) -> None:
         while folders := crowded(self._files(name).folders):

@@ -1,13 +1,17 @@
 """What a load costs stays bounded over months of loads, with nobody compacting the tables."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from shelfmargin.plans.catalog import record_crawls
+from shelfmargin.operators.merge import upsert
+from shelfmargin.plans.catalog import merge_items, record_crawls
 from shelfmargin.plans.intake import archive_responses
 from shelfmargin.sources import log_folders
+from shelfmargin.sources.buckets import BUCKETS_SETTING, MAX_SPLITS
+from shelfmargin.sources.files import Folder
 from shelfmargin.sources.log_folders import crowded, day_of, fold_mark
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.aggregates import stream_usage
@@ -15,6 +19,8 @@ from tests.samples import ago, item, page, response
 from tests.tables import frame, land
 from tests.test_streaming import catch_up, search_call, stop_after_first_commit
 
+SPLIT_BYTES = 100_000
+
 
 @pytest.fixture
 def fold_pairs(monkeypatch):
@@ -78,3 +84,34 @@ def test_folded_attempts_still_count_for_their_crawl_and_archived_bodies_are_nev
     folders = site.warehouse().locations()
     assert [len(folders[name]) for name in ("crawl_attempts", "crawl_days", "response_archive")] == [1, 1, 4]
     assert (site.read("crawl_days", "crawl_id"), site.read("crawl_usage", "num_queries")) == (list("abc"), [4])
+
+
+def add_items(site, ids: range) -> list[int]:
+    """Merge items of about 140 bytes that share barcodes in pairs. Returns the size of each bucket written."""
+    before = set(site.warehouse().locations().get("retail_items", ()))
+    columns = "id AS wm_id", "string(id div 2) AS upc", "sha2(string(id), 512) AS name"
+    items = site.spark.range(ids.start, ids.stop).selectExpr(*columns)
+    site.run(merge_items, partial(upsert, key="wm_id", columns=["upc", "name"]), items)
+    return [Folder(site.spark, own).num_bytes() for own in set(site.warehouse().locations()["retail_items"]) - before]
+
+
+def test_a_table_that_grows_by_merges_gets_more_buckets_and_keeps_its_summary(spark, site, settings, monkeypatch):
+    settings({BUCKETS_SETTING: "", "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)})
+    cores = spark.sparkContext.defaultParallelism
+    last = 2000 * cores
+    assert len(add_items(site, range(100 * cores))) == cores
+    monkeypatch.setattr("shelfmargin.plans.catalog.store_catalogue", None)
+    assert len(add_items(site, range(100 * cores, last + 1))) > 2 * cores
+    (rewritten,) = add_items(site, range(7, 8))
+    assert rewritten < MAX_SPLITS * SPLIT_BYTES
+    assert site.read("retail_items", "wm_id", "dup") == [(wm_id, wm_id != last) for wm_id in range(last + 1)]
+    assert len(add_items(site, range(last + 1, last + 2))) <= 2
+    assert site.read("retail_items", "dup") == [True] * (last + 2)
+
+
+@pytest.mark.parametrize("limit", [BUCKETS_SETTING, "spark.sql.sources.bucketing.maxBuckets"])
+def test_buckets_do_not_grow_beyond_what_the_session_says(site, settings, limit):
+    settings({BUCKETS_SETTING: "", "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)} | {limit: "2"})
+    assert len(add_items(site, range(5000))) == 2
+    (rewritten,) = add_items(site, range(7, 8))
+    assert rewritten > MAX_SPLITS * SPLIT_BYTES
