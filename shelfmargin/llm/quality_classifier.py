@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmargin.llm import additive_model, ragged
 from shelfmargin.llm.additive_model import AdditiveModel, Boosting
-from shelfmargin.llm.corpus import documents, pick, store
+from shelfmargin.llm.corpus import MAX_BROADCAST_KEYS, documents, pick, store
 from shelfmargin.llm.text_features import FEATURES, measure
 from shelfmargin.llm.texts import bounded_batches
+from shelfmargin.operators.bloom import BloomFilter
 from shelfmargin.operators.joins import lookup
 
 _SAVED = (
@@ -25,6 +26,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", boosting:
 
     Null ids and other labels are ignored. An id with several labels has their mean, and repeated documents each
     count. Without any labelled document, every text scores one half.
+
+    No text is shuffled. A Bloom filter of the labelled ids, of fixed size, spares the other texts from being measured.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +38,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", boosting:
     typed = F.col("doc_id").cast("long"), F.col("mark").try_cast("double")
     marks = pick(labels, doc_id="doc_id", mark=label).select(*typed)
     targets = marks.where(F.col("mark").isin(0, 1)).groupBy("doc_id").agg(F.avg("mark").alias("target"))
-    described = documents(docs).mapInArrow(describe, "doc_id long, features array<float>")
+    flagged = BloomFilter(targets, "doc_id", MAX_BROADCAST_KEYS).flag(documents(docs), "suspect")
+    described = flagged.where("suspect").mapInArrow(describe, "doc_id long, features array<float>")
     return additive_model.fit(lookup(described, targets, "doc_id", "inner"), len(FEATURES), boosting)
 
 

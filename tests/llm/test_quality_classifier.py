@@ -104,3 +104,24 @@ def test_too_few_labels_give_their_smoothed_rate(spark, labels, low, high):
     model = train(docs, table(spark, labels, LABELS))
     assert all(low <= row.score <= high for row in score(docs, model).collect())
     assert score(table(spark, []), model).isEmpty()
+
+
+def test_only_labelled_texts_are_measured_and_an_overfull_filter_gives_the_same_model(spark, monkeypatch):
+    measured = spark.sparkContext.accumulator(0)
+
+    def count_and_measure(texts: pa.Array) -> np.ndarray:
+        measured.add(len(texts))
+        return measure(texts)
+
+    def trained() -> tuple[int, list]:
+        measured.value = 0
+        model = train(docs, labels, boosting=Boosting(cycles=3, num_pairs=0))
+        return measured.value, [cells.tolist() for cells in model.tables.values()]
+
+    rows = [(number, *labelled_text(number)) for number in range(600)]
+    docs = table(spark, [row[:2] for row in rows])
+    labels = spark.createDataFrame([(number, mark) for number, _, mark in rows[:200]], "doc_id int, quality int")
+    monkeypatch.setattr("shelfmargin.llm.quality_classifier.measure", count_and_measure)
+    count, tables = trained()
+    monkeypatch.setattr("shelfmargin.llm.quality_classifier.MAX_BROADCAST_KEYS", 1)
+    assert count == 200 and trained() == (600, tables)
