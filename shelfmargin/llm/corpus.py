@@ -161,19 +161,9 @@ def array_row(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"values": [values.astype(np.float64).tobytes()]})
 
 
-def sum_arrays(rows: DataFrame) -> np.ndarray:
+def sum_arrays(rows: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add) -> np.ndarray:
     """Add up at least one ``array_row``, in a tree so that no machine receives those of all tasks."""
-    return rows.rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(np.add, depth=3)
-
-
-def sum_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Add up what ``work`` gives for every batch of at least one row, as a flat array."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield array_row(sum(map(work, batches), work(first)))
-
-    return sum_arrays(rows.mapInArrow(add_up, ARRAYS))
+    return rows.rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(add, depth=3)
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:

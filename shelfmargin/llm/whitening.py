@@ -1,7 +1,7 @@
 """Whiten embeddings: centre them, turn them onto their principal components and scale each to unit variance.
 
-The executors sum the vectors and then the products of the centred vectors. Only the covariance matrix, whose size
-does not depend on the number of rows, is decomposed on the driver, by ``eigen_refinement``.
+The executors add up the ``moments`` of the vectors in one pass. Only the covariance matrix, whose size does not depend
+on the number of rows, is decomposed on the driver, by ``eigen_refinement``.
 """
 
 from collections.abc import Iterator
@@ -13,44 +13,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.corpus import pick, restore, store, sum_batches
+from shelfmargin.llm.corpus import ARRAYS, array_row, pick, restore, store, sum_arrays
 from shelfmargin.llm.eigen_refinement import eigenpairs
+from shelfmargin.llm.moments import Moments
 
-_SAVED = "count long, mean array<double>, components array<double>, variances array<double>, total_variance double"
+_SAVED = "width int, moments array<double>, components array<double>, variances array<double>"
 
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``mean`` of ``count`` vectors, their leading ``components`` as columns, and the ``variances`` along those."""
+    """The ``moments`` of some vectors, their leading ``components`` as columns, and the ``variances`` along those."""
 
-    count: int
-    mean: np.ndarray
+    moments: Moments
     components: np.ndarray
     variances: np.ndarray
-    total_variance: float
+
+    @property
+    def count(self) -> int:
+        return self.moments.count
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.moments.mean
 
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
-        return self.variances / (self.total_variance or 1.0)
+        return self.variances / (np.trace(self.moments.covariance) or 1.0)
 
 
-def fit(embeddings: DataFrame, num_components: int | None = None, column: str = "embedding") -> Whitening:
+def fit(
+    embeddings: DataFrame,
+    num_components: int | None = None,
+    column: str = "embedding",
+    earlier: Whitening | None = None,
+) -> Whitening:
     """Find the leading components, by default all, of the covariance of all usable vectors, with divisor n.
 
     A vector is usable unless it is null or empty, has a null or non-finite entry, or has another length than most
     such vectors do (on a tie, the greater). Repeated rows each count. Equal eigenvalues get any orthonormal basis of
     their space, and a variance within rounding error is 0. Without usable rows there are no components.
+
+    The vectors of an ``earlier`` model count too, without being read again, and it is they that decide the length.
     """
     vectors = pick(embeddings, vector=column).select(F.col("vector").cast("array<double>"))
-    widths = vectors.mapInArrow(_count_widths, "width long, count long").where(F.col("width") > 0)
-    width, count = widths.groupBy("width").sum("count").sort(F.desc("sum(count)"), F.desc("width")).first() or (0, 0)
-    mean, covariance = _moments(vectors, count, width)
-    variances, components = eigenpairs(covariance)
-    total = float(np.trace(covariance))
-    rounding = np.finfo(float).eps * width
-    variances[variances <= rounding * total + (rounding * np.linalg.norm(mean)) ** 2] = 0
-    return Whitening(count, mean, components[:, :num_components], variances[:num_components], total)
+    if earlier and earlier.count:
+        moments = earlier.moments if vectors.isEmpty() else earlier.moments + _moments(vectors, len(earlier.mean))
+    else:
+        moments = _moments(vectors, _commonest_width(vectors))
+    variances, components = eigenpairs(moments.covariance)
+    rounding = np.finfo(float).eps * len(variances)
+    variances[variances <= rounding * variances.sum() + (rounding * np.linalg.norm(moments.mean)) ** 2] = 0
+    return Whitening(moments, components[:, :num_components], variances[:num_components])
 
 
 def whiten(embeddings: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
@@ -79,33 +93,42 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
 
     Components without variance are left out.
     """
-    _, covariance = _moments(pick(whitened, vector="whitened"), model.count, len(model.variances))
+    covariance = _moments(pick(whitened, vector="whitened"), len(model.variances)).covariance
     return float(np.abs(covariance - np.diag(model.variances > 0)).max(initial=0))
 
 
 def save(spark: SparkSession, model: Whitening, location: str) -> None:
-    """Write the model to a new folder, so that later jobs can bring other vectors into the same space."""
-    arrays = (array.ravel().tolist() for array in (model.mean, model.components, model.variances))
-    store(spark.createDataFrame([(model.count, *arrays, model.total_variance)], _SAVED), location)
+    """Write the model to a new folder, so that later jobs can bring other vectors into its space, or add them to it."""
+    arrays = (array.ravel().tolist() for array in (model.moments.flat(), model.components, model.variances))
+    store(spark.createDataFrame([(len(model.mean), *arrays)], _SAVED), location)
 
 
 def load(spark: SparkSession, location: str) -> Whitening:
-    count, *arrays, total_variance = spark.read.schema(_SAVED).parquet(location).first()
-    mean, components, variances = map(np.array, arrays)
-    return Whitening(count, mean, components.reshape(len(mean), len(variances)), variances, total_variance)
+    width, *arrays = spark.read.schema(_SAVED).parquet(location).first()
+    moments, components, variances = map(np.array, arrays)
+    return Whitening(Moments.from_flat(moments, width), components.reshape(width, len(variances)), variances)
+
+
+def _moments(vectors: DataFrame, width: int) -> Moments:
+    """Of the usable vectors of this length. Unless that is 0, the table has at least one row."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (Moments.of(_usable(batch["vector"], width)[1]) for batch in batches)
+        if first := next(parts, None):
+            yield array_row(sum(parts, first).flat())
 
-def _moments(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the covariance. Centring comes first, since a large mean would cancel the digits that matter."""
-    if not count:
-        return np.zeros(width), np.zeros((width, width))
-    mean = sum_batches(vectors, lambda batch: _usable(batch["vector"], width)[1].sum(axis=0)) / count
+    def join(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (Moments.from_flat(first, width) + Moments.from_flat(second, width)).flat()
 
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        centred = _usable(batch["vector"], width)[1] - mean
-        return centred.T @ centred
+    if not width:
+        return Moments.of(np.zeros((0, width)))
+    return Moments.from_flat(sum_arrays(vectors.mapInArrow(add_up, ARRAYS), join), width)
 
-    return mean, sum_batches(vectors, products).reshape(width, width) / count
+
+def _commonest_width(vectors: DataFrame) -> int:
+    widths = vectors.mapInArrow(_count_widths, "width long, count long").where(F.col("width") > 0)
+    width, _ = widths.groupBy("width").sum("count").sort(F.desc("sum(count)"), F.desc("width")).first() or (0, 0)
+    return width
 
 
 def _count_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

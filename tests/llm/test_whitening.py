@@ -1,7 +1,12 @@
+from fractions import Fraction
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pytest
 
 from shelfmargin.llm.eigen_refinement import eigenpairs, refine
+from shelfmargin.llm.moments import Moments
 from shelfmargin.llm.whitening import fit, identity_error, load, save, whiten
 from tests.llm.corpora import CLASHING, bag, table
 
@@ -41,6 +46,31 @@ def test_it_is_the_refinement_that_gains_the_digits():
     assert np.abs(matrix @ refined - refined * values).max() < 1e-6 * np.abs(matrix @ rough - rough * values).max()
 
 
+@pytest.mark.parametrize("offset", [0, 1e5, 1e12])
+def test_moments_joined_in_any_order_equal_exact_arithmetic_however_far_the_mean_lies(offset):
+    draw = np.random.default_rng(3)
+    vectors = offset + np.sort(draw.normal(size=(200, 3)), axis=0)
+    exact = np.frompyfunc(Fraction, 1, 1)(vectors)
+    centred = exact - exact.sum(axis=0) / len(exact)
+    parts = [Moments.of(part) for part in np.split(vectors, [0, 0, 1, 2, 50, 50, 199])]
+    for _ in range(10):
+        joined = reduce(add, draw.permutation(parts))
+        assert joined.count == len(vectors)
+        assert np.abs(joined.mean - exact.sum(axis=0) / len(exact)).max() <= 2 * np.spacing(offset + 1)
+        assert np.abs(joined.covariance - centred.T @ centred / len(exact)).max() < 1e-14
+
+
+@pytest.mark.parametrize("count", [0, 25, 30])
+def test_adding_vectors_to_a_saved_model_equals_fitting_all_at_once(spark, tmp_path, count):
+    rows = list(enumerate((1e9 + np.random.default_rng(4).normal(size=(30, 5))).tolist()))
+    save(spark, fit(table(spark, rows[:count], SCHEMA), 1), str(tmp_path / "model"))
+    shorter = [(-1, [1.0, 2.0])] * 9 * (count == 25)
+    grown = fit(table(spark, rows[count:] + shorter, SCHEMA), 3, earlier=load(spark, str(tmp_path / "model")))
+    whole = fit(table(spark, rows, SCHEMA), 3)
+    assert grown.count == 30 and grown.variances == pytest.approx(whole.variances, 1e-13)
+    assert np.abs(grown.components - whole.components).max() < 1e-12
+
+
 def test_vectors_far_from_the_origin_are_whitened_and_odd_ones_dropped(spark):
     draw = np.random.default_rng(1)
     vectors = 1e7 + draw.normal(size=(300, 6)) @ draw.normal(size=(6, 6))
