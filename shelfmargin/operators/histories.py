@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmargin.operators import crawls, matching, taxonomy
 from shelfmargin.operators.catalog import stored_since
 from shelfmargin.operators.quotes import QUOTES, requested_times
-from shelfmargin.operators.timelines import ORIGIN, Facts, Hours, timeline
+from shelfmargin.operators.timelines import ORIGIN, Facts, Hours, by_pass, timeline
 from shelfmargin.schemas import SEEN, STAGES
 from shelfmargin.sources.retailer import ITEM_ATTRIBUTES
 
@@ -72,10 +72,14 @@ def quote_facts(decoded: DataFrame) -> list[DataFrame]:
     return [LISTINGS.of(rows, quote.kind, *["demand"] * ("ranks" in quote.columns)) for quote, rows in dated]
 
 
-def item_history(hours: Hours, items: DataFrame, found: DataFrame, decoded: DataFrame) -> DataFrame:
-    """A state also begins with each pass in which the item is sent for matching, which ``as_matched`` relies on."""
+def landed_item_facts(found: DataFrame, decoded: DataFrame) -> list[DataFrame]:
+    """Being sent for matching is a fact too, so that pass begins a state of the item, as ``as_matched`` needs."""
     calls = matching.match_calls(decoded).withColumn("last_matched", F.col("fetched"))
-    states = timeline(hours, ITEMS, [ITEMS.of_stored(items)], [item_facts(found), ITEMS.of(calls, "matched")])
+    return [item_facts(found), ITEMS.of(calls, "matched")]
+
+
+def item_history(hours: Hours, items: DataFrame, news: DataFrame) -> DataFrame:
+    states = timeline(hours, ITEMS, [ITEMS.of_stored(items)], news)
     return ITEMS.rows(states, [*items.columns, "since", "until"])
 
 
@@ -84,19 +88,21 @@ def as_matched(hours: Hours, products: DataFrame, items: DataFrame) -> DataFrame
     return matching.attach_source(products.withColumn("since", hours.pass_of("fetched")), items, at="since")
 
 
-def listing_history(
-    hours: Hours, listings: DataFrame, stamps: DataFrame, accepted: DataFrame, decoded: DataFrame
-) -> DataFrame:
-    """The states of listings and of their stamps together, still as facts, since either can exist without the other."""
+def landed_listing_facts(accepted: DataFrame, decoded: DataFrame) -> list[DataFrame]:
+    """What matches and quotes state about listings and their stamps."""
     dates = "match_seen AS first_seen", "match_seen AS ranks_seen", "seen.fetched AS match_to_az"
     matches = matching.as_listings(accepted).selectExpr("*", "seen.fetched", "seen.product_pos AS tie", *dates)
-    landed = [
+    return [
         LISTINGS.of(matches, ORIGIN, "match", "demand"),
         *quote_facts(decoded),
         STAMPS.of(matches, "match_to_az_stamp"),
         STAMPS.of(requested_times(decoded), *(f"{quote.stage}_stamp" for quote in QUOTES)),
     ]
-    states = timeline(hours, LISTINGS, [LISTINGS.of_stored(listings), STAMPS.of_stored(stamps)], landed)
+
+
+def listing_history(hours: Hours, listings: DataFrame, stamps: DataFrame, news: DataFrame) -> DataFrame:
+    """The states of listings and of their stamps together, still as facts, since either can exist without the other."""
+    states = timeline(hours, LISTINGS, [LISTINGS.of_stored(listings), STAMPS.of_stored(stamps)], news)
     return states.selectExpr("*", *(f"{stage}_stamp.{stage}" for stage in STAGES))
 
 
@@ -114,7 +120,7 @@ def category_history(hours: Hours, stored: DataFrame, decoded: DataFrame, earlie
         {"fetched": F.expr("since - INTERVAL 1 SECOND"), "tie": (F.col("since") - hours.start).cast("bigint")}
     )
     landed_facts = [CATEGORIES.of(leaves, ORIGIN, "names"), CATEGORIES.of(verdicts, "status", "total")]
-    states = timeline(hours, CATEGORIES, [CATEGORIES.of_stored(stored)], landed_facts)
+    states = timeline(hours, CATEGORIES, [CATEGORIES.of_stored(stored)], by_pass(hours, CATEGORIES, landed_facts))
     return CATEGORIES.rows(states, [*stored.columns, "since", "until"])
 
 

@@ -73,6 +73,13 @@ def appraise(listings: DataFrame, departments: DataFrame, asins: DataFrame | Non
     return recompute(_with_demand(listings, departments), values, asins, "asin").drop("_demand")
 
 
+def misappraised(listings: DataFrame, departments: DataFrame) -> DataFrame:
+    """The ``asin`` of each listing that ``appraise`` would change, as after a department has got a new size."""
+    derived = F.struct("net", *_demand_columns())
+    fresh = appraise(listings.withColumn("_stored", derived), departments)
+    return fresh.where(derived != F.col("_stored")).select("asin")
+
+
 def shortlist(
     appraised: DataFrame, restricted: DataFrame, min_net: Decimal = MIN_NET, max_salesrank: float = MAX_SALESRANK
 ) -> DataFrame:

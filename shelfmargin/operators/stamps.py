@@ -60,6 +60,12 @@ def source_times(listings: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(listings.select("asin", "wm_id"), fetched, "wm_id", "inner").drop("wm_id")
 
 
+def unstamped(times: DataFrame, stamps: DataFrame, stage: str) -> DataFrame:
+    """The times of one stage that are later than the listing's stamp, or for which it has none."""
+    joined = times.join(stamps.select("asin", F.col(stage).alias("_stamp")), "asin", "left")
+    return joined.where(~is_true(F.col("_stamp") >= F.col(stage))).drop("_stamp")
+
+
 def refresh_coverage(events: DataFrame) -> DataFrame:
     """Per day and stage, the exact number of events and an estimate of the different listings they reached."""
     day, listing = F.col("ts").cast("date").alias("day"), F.xxhash64("asin").alias("listing")

@@ -43,6 +43,10 @@ class Hours:
         """The pass that applies what was fetched at this time. The first also takes all that has landed late."""
         return F.greatest(hour_after(F.col(fetched)), self.start)
 
+    def throughout(self, rows: DataFrame) -> DataFrame:
+        """The one state of rows that none of these passes changes."""
+        return rows.withColumns({"since": self.start, "until": self.end})
+
     def at_last(self, states: DataFrame) -> DataFrame:
         return states.where(F.col("until") == self.end)
 
@@ -107,13 +111,17 @@ def prevailing(facts: Sequence[DataFrame], *by: str | Column) -> DataFrame:
     return rows.groupBy(*by).agg(*(_pick(name)(name).alias(name) for name in names))
 
 
-def timeline(hours: Hours, table: Facts, stored: Sequence[DataFrame], landed: Sequence[DataFrame]) -> DataFrame:
+def by_pass(hours: Hours, table: Facts, landed: Sequence[DataFrame]) -> DataFrame:
+    """The *news*: the facts that prevail for each key in each pass, which is named by ``since``."""
+    return prevailing(landed, table.key, hours.pass_of("fetched").alias("since"))
+
+
+def timeline(hours: Hours, table: Facts, stored: Sequence[DataFrame], news: DataFrame) -> DataFrame:
     """One row for each state of a key's facts, ``since`` the pass that brought it about ``until`` the next such pass.
 
     Facts of another table with the same key may ride along. A key has at most one row for each hour.
     """
-    by_pass = prevailing(landed, table.key, hours.pass_of("fetched").alias("since"))
-    rows = _union([*(facts.withColumn("since", hours.start) for facts in stored), by_pass])
+    rows = _union([*(facts.withColumn("since", hours.start) for facts in stored), news])
     so_far = Window.partitionBy(table.key).orderBy("since")
     once_founded = {name: F.when(F.col("_exists"), F.col(name)) for name in table.columns}
     founded = rows.withColumn("_exists", F.count(table.founding).over(so_far) > 0).withColumns(once_founded)

@@ -3,18 +3,23 @@
 What a pass does depends on the hour and on the responses, never on the files that brought them. Any run of hours is
 worked out at once, as ``histories`` of the tables. Their last states are stored, and all their states give the log of
 the work lists, so catching up leaves the same tables and logs as a pass in every hour would have.
+
+Only the items and listings that the responses name get a history and are merged back. Of all others a pass reads the
+few columns that tell when they fall due.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
-from shelfmargin.operators import backlog, histories, matching, progress, taxonomy
-from shelfmargin.operators.histories import LISTINGS, STAMPS
-from shelfmargin.operators.stamps import source_times
-from shelfmargin.operators.timelines import HOUR, Hours
+from shelfmargin.operators import backlog, histories, matching, profit, progress, taxonomy
+from shelfmargin.operators.histories import ITEMS, LISTINGS, STAMPS
+from shelfmargin.operators.merge import upsert
+from shelfmargin.operators.stamps import combined_times, source_times, unstamped
+from shelfmargin.operators.timelines import HOUR, Hours, by_pass
 from shelfmargin.operators.usage import BUDGET_WINDOW, search_usage
 from shelfmargin.plans import catalog, discovery, listings
 from shelfmargin.schemas import STAGES
@@ -89,25 +94,49 @@ def _trace_categories(warehouse: Warehouse, hours: Hours, due: DataFrame) -> Dat
 
 def _trace_products(warehouse: Warehouse, hours: Hours, due: DataFrame) -> DataFrame:
     """Change catalogue, candidates, listings and stamps to their last states, and return their work lists' entries."""
-    catalogue, listed, stamps = map(warehouse.read, ("retail_items", "listings", "listing_stamps"))
-    items = warehouse.keep(histories.item_history(hours, catalogue, catalog.searched_items(warehouse, due), due))
-    products = warehouse.keep(histories.as_matched(hours, matching.route_matches(match_products(due)), items))
-    accepted = matching.on_route(products, matching.ACCEPTED)
-    states = warehouse.keep(histories.listing_history(hours, listed, stamps, accepted, due))
-
-    last_items = hours.at_last(items).select(catalogue.columns)
-    last_listings = LISTINGS.rows(hours.at_last(states), listed.columns)
-    catalog.store_catalogue(warehouse, last_items)
-    listings.hold_ambiguous_matches(warehouse, products, keep_newer=True)
-    warehouse.replace("listings", last_listings)
-    listings.appraise(warehouse)
-    warehouse.replace("listing_stamps", STAMPS.rows(hours.at_last(states), stamps.columns))
-    listings.stamp(warehouse, source_times(last_listings, last_items), keep_newer=True)
-
-    stamped = LISTINGS.rows(states, [*listed.columns, *STAGES, "since", "until"])
+    named_items, other_items = _item_states(warehouse, hours, due)
+    items = named_items.unionByName(other_items)
+    changed = hours.at_last(named_items).drop("dup", "since", "until")
+    overwrite = partial(upsert, key="wm_id", columns=changed.drop("wm_id").columns)
+    stamped, _ = warehouse.side_by_side(
+        lambda: _trace_listings(warehouse, hours, due, named_items, hours.at_last(items)),
+        lambda: catalog.merge_items(warehouse, overwrite, changed),
+    )
     return backlog.match_entries(items).union(backlog.quote_entries(stamped, items))
 
 
+def _item_states(warehouse: Warehouse, hours: Hours, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The history of the items that the responses name, and the one state of each other item."""
+    facts = histories.landed_item_facts(catalog.searched_items(warehouse, due), due)
+    news = warehouse.keep(by_pass(hours, ITEMS, facts))
+    named, others = warehouse.split("retail_items", news.select("wm_id").distinct())
+    return warehouse.keep(histories.item_history(hours, named, news)), hours.throughout(others)
+
+
+def _trace_listings(
+    warehouse: Warehouse, hours: Hours, due: DataFrame, named_items: DataFrame, last_items: DataFrame
+) -> DataFrame:
+    """Change candidates, listings and stamps, and return the states of all listings with their stamps."""
+    products = warehouse.keep(histories.as_matched(hours, matching.route_matches(match_products(due)), named_items))
+    listings.hold_ambiguous_matches(warehouse, products, keep_newer=True)
+    facts = histories.landed_listing_facts(matching.on_route(products, matching.ACCEPTED), due)
+    news = warehouse.keep(by_pass(hours, LISTINGS, facts))
+
+    listed, stamps, departments = map(warehouse.read, ("listings", "listing_stamps", "departments"))
+    asins = warehouse.keep(news.select("asin").union(profit.misappraised(listed, departments)).distinct())
+    (named, others), (named_stamps, _) = (warehouse.split(name, asins) for name in ("listings", "listing_stamps"))
+    states = warehouse.keep(histories.listing_history(hours, named, named_stamps, news))
+    unchanged = hours.throughout(others.join(stamps, "asin", "left"))
+    stamped = LISTINGS.rows(states, unchanged.columns).unionByName(unchanged)
+
+    changed = profit.appraise(LISTINGS.rows(hours.at_last(states), listed.columns), departments)
+    warehouse.merge("listings", partial(upsert, key="asin", columns=listed.drop("asin").columns), changed)
+    fetched = unstamped(source_times(hours.at_last(stamped), last_items), stamps, "wm_data")
+    times = combined_times(STAMPS.rows(hours.at_last(states), stamps.columns), fetched)
+    listings.stamp(warehouse, times, keep_newer=True)
+    return stamped
+
+
 def _recent_usage(warehouse: Warehouse, hour: datetime) -> list[DataFrame]:
     """The search calls that count against the budget at this hour, if the source has a call log."""
     if warehouse.is_new("api_calls"):

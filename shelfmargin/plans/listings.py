@@ -156,7 +156,7 @@ def appraise(warehouse: Warehouse, asins: DataFrame | None = None) -> None:
 def change_chosen(warehouse: Warehouse, change: Callable[..., DataFrame], asins: DataFrame | None) -> None:
     """Apply ``change(listings, asins=asins)`` to the buckets of the chosen listings, or without a choice to all."""
     if asins is None:
-        warehouse.update("listings", partial(change, asins=None))
+        warehouse.rewrite(warehouse.whole("listings"), partial(change, asins=None))
     else:
         warehouse.merge("listings", lambda rows, chosen: change(rows, asins=chosen), asins.select("asin").distinct())
 

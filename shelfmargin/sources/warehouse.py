@@ -144,16 +144,16 @@ class Warehouse:
 
     def holding(self, name: str, *keys: DataFrame) -> Excerpt:
         """The buckets of a keyed table in which the keys belong. A join on the key does not shuffle their rows."""
-        if not self.is_bucketed(name):
-            return Excerpt(name, self.read(name))
-        if name in self._changes:
-            self._settle(name)
-        files, buckets = self._files(name), self._buckets(name)
-        numbers = buckets.holding(empty_table(self.spark, name), *keys)
-        entry = self._temporary.enter_context(catalog_entry(self.spark))
-        folders = {bucket_of(folder): folder for folder in files.folders if bucket_of(folder) in numbers}
-        rows = buckets.scan(self.spark, entry, files.columns, f"{self._target}/{name}", folders)
-        return Excerpt(name, rows, buckets, numbers)
+        return self._excerpt(name, lambda buckets: buckets.holding(empty_table(self.spark, name), *keys))
+
+    def whole(self, name: str) -> Excerpt:
+        """All buckets of a keyed table, for a job that goes through every row but need not shuffle any."""
+        return self._excerpt(name, lambda buckets: frozenset(range(buckets.count)))
+
+    def split(self, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of a keyed table that have one of these distinct keys, and all others. Neither are shuffled."""
+        key, named, every = list(TABLES[name].key), self.holding(name, keys), self.whole(name)
+        return named.rows.join(named.arrange(keys), key, "semi"), every.rows.join(every.arrange(keys), key, "anti")
 
     def locations(self) -> dict[str, list[str]]:
         """The folders that make up each committed table. All others under the target are superseded."""
@@ -293,6 +293,18 @@ class Warehouse:
     def _buckets(self, name: str) -> Buckets:
         return Buckets(*TABLES[name].key, self._files(name).buckets)
 
+    def _excerpt(self, name: str, choose: Callable[[Buckets], frozenset[int]]) -> Excerpt:
+        if not self.is_bucketed(name):
+            return Excerpt(name, self.read(name))
+        if name in self._changes:
+            self._settle(name)
+        files, buckets = self._files(name), self._buckets(name)
+        numbers = choose(buckets)
+        entry = self._temporary.enter_context(catalog_entry(self.spark))
+        folders = {bucket_of(folder): folder for folder in files.folders if bucket_of(folder) in numbers}
+        rows = buckets.scan(self.spark, entry, files.columns, f"{self._target}/{name}", folders)
+        return Excerpt(name, rows, buckets, numbers)
+
     def _settle(self, name: str) -> None:
         self._written[name] = self._write(name, self._changes[name])
         if self._changes.pop(name).mode == "append" and name in TABLES and TABLES[name].folded:
