@@ -24,7 +24,7 @@ def entry_changes(before: DataFrame, entries: DataFrame, hours: Hours) -> DataFr
     inherited = before.withColumns({"since": moment(hours.first - HOUR), "until": hours.start})
     spans = inherited.unionByName(entries.withColumn("due_since", F.col("since")))
     ends = F.explode(F.create_map(F.lit(True), "since", F.lit(False), "until")).alias("opens", "as_of")
-    passes = spans.select(*_ENTRY, "due_since", ends).groupBy(*_ENTRY, "as_of")
+    passes = spans.select(*_ENTRY, "due_since", ends).where(F.col("as_of") < hours.end).groupBy(*_ENTRY, "as_of")
     stays = (F.min("opens") != F.max("opens")).alias("stays")
     changes = passes.agg(F.max("opens").alias("opens"), F.min("due_since").alias("due_since"), stays)
     return changes.where(~F.col("stays")).drop("stays")
