@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmargin.operators.bloom import BloomFilter
 from shelfmargin.operators.joins import without_keys
 from shelfmargin.sources.scratch import Scratch
 
@@ -24,6 +25,7 @@ ARRAYS = "values binary"
 SPANS = "array<struct<start: long, end: long>>"
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+_FILTER_WORDS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -84,6 +86,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def join_sought(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """Join rows to a stored table of keys that few of them have. However long that is, the others are not shuffled."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), list(on))
+    hashed = F.xxhash64(*on).alias("_hash")
+    flagged = BloomFilter(keys.select(hashed), "_hash", _FILTER_WORDS).flag(rows.select("*", hashed), "_sought")
+    return flagged.where("_sought").select(rows.columns).join(keys, list(on))
+
+
 def row_bytes() -> Column:
     """What a row weighs in a task."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm.corpus import Workspace, documents, restore, row_key, without_rows
-from shelfmargin.llm.positional_index import WINDOW, build_index, indexed_documents, search
+from shelfmargin.llm.positional_index import WINDOW, Sieve, build_index, indexed_documents, search
 from shelfmargin.sources.scratch import checkpoint
 
 
@@ -24,9 +24,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
-    """The rows in which ``contamination`` finds no hit, with all their columns."""
+    """The rows in which ``contamination`` finds no hit, with all their columns.
+
+    Every text is read whole, but the index stores only the positions that a search for this benchmark can need.
+    """
     with Workspace(docs.sparkSession) as workspace:
-        index = build_index(docs, workspace.new_folder())
+        index = build_index(docs, workspace.new_folder(), sieve=Sieve.of(benchmark, window, slop))
         matches = search(index, benchmark, window, slop, location=workspace.new_folder())
         hit = indexed_documents(index).join(matches, ["segment", "place"], "left_semi")
         dropped = checkpoint(hit.select(F.struct("doc_id", "digest").alias("key")))

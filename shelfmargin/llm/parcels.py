@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm.corpus import Blocks, numbered_groups
-from shelfmargin.llm.ragged import dense_ids, offsets_of, run_offsets
+from shelfmargin.llm.ragged import dense_ranks, offsets_of, run_offsets
 from shelfmargin.llm.texts import Texts
 
 # The most buckets that a block sends to directly.
@@ -199,8 +199,7 @@ class Tally:
 
     def totals(self, hashes: np.ndarray, parcels: pa.Table) -> np.ndarray:
         """The total of each of a block's keys, from what ``count_keys`` sent to it."""
-        _, counter = np.unique(self._counters(hashes), return_inverse=True)
-        return _TOTALS.unpack(parcels).total[counter]
+        return _TOTALS.unpack(parcels).total[dense_ranks(self._counters(hashes))]
 
     def _counters(self, hashes: np.ndarray) -> np.ndarray:
         return bucket_of(hashes, self.num_buckets * self.counters_per_bucket)
@@ -216,6 +215,6 @@ def count_keys(blocks: Blocks, keys: Callable[[pa.Table], np.ndarray], tally: Ta
 def _add_up(parcels: pa.Table) -> Records:
     reports = _COUNTS.unpack(parcels)
     running, bounds = offsets_of(reports.gap.astype(np.int64)), run_offsets(reports.sender)
-    counter = dense_ids(running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)))
+    counter = dense_ranks(running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)))
     totals = np.minimum(np.bincount(counter, reports.count), np.iinfo(np.uint32).max)
     return Records(to=reports.sender, total=totals[counter])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.llm import ragged
-from shelfmargin.llm.corpus import Workspace, broadcast_if_few, documents, pick, row_key, store
+from shelfmargin.llm.corpus import Workspace, broadcast_if_few, documents, join_sought, pick, row_key, store
 from shelfmargin.llm.texts import Texts, Words, bounded_batches, is_alphanumeric
 from shelfmargin.operators.joins import lookup
 from shelfmargin.sources.scratch import new_folder
@@ -25,6 +25,8 @@ from shelfmargin.sources.scratch import new_folder
 WINDOW = 10
 SEGMENT_BYTES = 8 << 20
 WINDOWS_PER_TASK = 200_000
+MAX_SIEVE_CELLS = 1 << 21
+_SIEVED_AT_ONCE = 1 << 14
 _INDEX = (
     "segment long, term string, frequency long, positions array<int>, "
     "docs array<struct<doc_id: long, digest: long, n_words: long>>"
@@ -33,26 +35,79 @@ _MATCHES = "segment long, place int, doc_id long, item_id string, start long, en
 _FAR = 1 << 30
 
 
-def build_index(docs: DataFrame, location: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class Sieve:
+    """Tells which words one search can need, so that an index that is built for it alone need not store the others.
+
+    Nearly every segment has even the rarest term of a window, so a search of a full index costs windows times segments.
+    ``cells`` is a Bloom filter of the runs of words that an occurrence must consist of, which have the given
+    ``widths``. Its size is bounded: overfull, it lets more words pass, but it never holds back a word of an occurrence.
+    """
+
+    cells: np.ndarray
+    widths: frozenset[int]
+
+    @classmethod
+    def of(cls, items: DataFrame, window: int = WINDOW, slop: int = 0, max_cells: int = MAX_SIEVE_CELLS) -> Self:
+        """For the ``search`` with these arguments. With slop the words may stand apart, so each is a run of its own."""
+        _check_window(window, slop)
+        texts = pick(items, text="text").selectExpr("string(text) text")
+        (num_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
+        num_cells, widest = min(num_bytes or 1, max_cells), 1 if slop else window
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells, widths = np.zeros(num_cells, np.uint64), set()
+            for batch in bounded_batches(batches):
+                words = _terms(batch["text"])
+                hashes, own_widths = words.hashes(), np.minimum(words.counts, widest)
+                for width in set(own_widths.tolist()) - {0}:
+                    starts = ragged.ranges(words.offsets[:-1], (words.counts - width + 1) * (own_widths == width))
+                    np.bitwise_or.at(cells, *_cells_and_bits(ragged.gram_hashes(hashes, width)[starts], num_cells))
+                    widths.add(width)
+            yield pa.record_batch({"cells": [cells.tobytes()], "widths": pa.array([[*widths]], pa.list_(pa.int64()))})
+
+        shares = texts.mapInArrow(mark, "cells binary, widths array<long>").rdd
+        sieves = shares.map(lambda row: (np.frombuffer(row[0], np.uint64), frozenset(row[1])))
+        return cls(*sieves.treeAggregate((np.zeros(1, np.uint64), frozenset()), _united, _united, depth=3))
+
+    def passing(self, words: Words) -> np.ndarray:
+        """The positions of the words inside any run that the filter may hold."""
+        hashes, passes = words.hashes(), np.zeros(len(words.starts), bool)
+        for width in self.widths:
+            for first in range(0, len(hashes), _SIEVED_AT_ONCE):
+                runs = ragged.gram_hashes(hashes[first : first + _SIEVED_AT_ONCE + width - 1], width)
+                cells, bits = _cells_and_bits(runs, len(self.cells))
+                starts = first + np.flatnonzero(self.cells[cells] & bits == bits)
+                for shift in range(width):
+                    passes[starts + shift] = True
+        return np.flatnonzero(passes)
+
+
+def build_index(
+    docs: DataFrame, location: str, segment_bytes: int = SEGMENT_BYTES, sieve: Sieve | None = None
+) -> DataFrame:
     """Index every word of the documents in a new folder, without a shuffle, and return the stored table.
 
-    Terms are runs of ASCII letters, digits and any characters outside ASCII, with A to Z lower-cased.
+    Terms are runs of ASCII letters, digits and any characters outside ASCII, with A to Z lower-cased. With a ``sieve``,
+    only the positions that pass it are stored. The search that it was made for then finds exactly the same.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for segment, batch in enumerate(bounded_batches(batches, segment_bytes), first):
             words = _terms(batch["text"])
-            num_terms = len(words.vocabulary)
-            postings = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids)))
-            offsets = ragged.offsets_of(np.bincount(words.ids, minlength=num_terms + 1))
+            positions = sieve.passing(words) if sieve else np.arange(len(words.starts))
+            stored = words.take(positions) if sieve else words
+            num_terms = len(stored.vocabulary)
+            postings = np.sort(stored.ids.astype(np.int64) << 32 | positions)
+            offsets = ragged.offsets_of(np.bincount(stored.ids, minlength=num_terms + 1))
             listed = pa.StructArray.from_arrays(
                 [batch["doc_id"], batch["digest"], words.counts], ["doc_id", "digest", "n_words"]
             )
             yield pa.record_batch(
                 {
                     "segment": np.full(num_terms + 1, segment),
-                    "term": pa.concat_arrays([words.vocabulary, pa.nulls(1, pa.binary())]).view(pa.string()),
+                    "term": pa.concat_arrays([stored.vocabulary, pa.nulls(1, pa.binary())]).view(pa.string()),
                     "frequency": np.diff(offsets),
                     "positions": ragged.list_array(offsets, postings.astype(np.int32)),
                     "docs": ragged.list_array(np.append(np.zeros(num_terms + 1), len(batch)), listed),
@@ -87,8 +142,7 @@ def search(
     each window's two rarest terms, and for its other lists in just the segments where those two meet. The matches are
     written to ``location``, by default a new shared folder.
     """
-    if window < 1 or slop < 0:
-        raise ValueError("A window needs a word, and the slop cannot be negative")
+    _check_window(window, slop)
     lists = index.withColumn("key", F.xxhash64("term"))
     with Workspace(index.sparkSession) as workspace:
         windows = workspace.keep(_cut_windows(items, window))
@@ -100,7 +154,7 @@ def search(
         tasks = lookup(survivors, parts, "segment").withColumn("part", F.pmod(F.xxhash64("item_id"), "parts"))
         terms = tasks.select("segment", "part", F.explode(F.array_append("terms", None)).alias("term"))
         needed = workspace.keep(terms.select("segment", "part", F.xxhash64("term").alias("key")).distinct())
-        fetched = lists.join(broadcast_if_few(needed), ["segment", "key"])
+        fetched = join_sought(lists, needed, "segment", "key")
         together = fetched.groupBy("segment", "part").cogroup(tasks.groupBy("segment", "part"))
         found = together.applyInArrow(lambda rows, own: _search_segment(rows, _Phrases.of(own, window), slop), _MATCHES)
         return store(found, location or new_folder(index.sparkSession, "matches"))
@@ -147,6 +201,23 @@ def _meeting_places(lists: DataFrame, probes: DataFrame, slop: int, workspace: W
     return paired.where(F.arrays_overlap(expected, "positions")).select("segment", "phrase")
 
 
+def _check_window(window: int, slop: int) -> None:
+    if window < 1 or slop < 0:
+        raise ValueError("A window needs a word, and the slop cannot be negative")
+
+
+def _cells_and_bits(hashes: np.ndarray, num_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash lies in a ``Sieve``: in one cell, as up to four bits."""
+    bits = np.zeros_like(hashes)
+    for shift in (40, 46, 52, 58):
+        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
+    return (hashes % np.uint64(num_cells)).view(np.int64), bits
+
+
+def _united(one: tuple, other: tuple) -> tuple:
+    return one[0] | other[0], one[1] | other[1]
+
+
 def _terms(column: pa.Array | pa.ChunkedArray) -> Words:
     texts = Texts.of(column).lowered()
     return texts.split(is_alphanumeric(texts.data) | (texts.data >= 0x80))

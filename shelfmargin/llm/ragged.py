@@ -78,6 +78,18 @@ def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     return array.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values, which are integers and not negative, from 0 in rising order."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(values, return_inverse=True)[1]
+    # Sorting values that carry their place in the low bits is much faster than an argsort or a hash table.
+    placed = np.sort(values.astype(np.int64, copy=False) << place_bits | np.arange(len(values)))
+    in_order, ranks = placed >> place_bits, np.zeros(len(values), np.int64)
+    ranks[placed[1:] & (1 << place_bits) - 1] = np.cumsum(in_order[1:] != in_order[:-1])
+    return ranks
+
+
 def first_appearances(ids: np.ndarray) -> np.ndarray:
     """Where each of the ``dense_ids`` stands first."""
     return run_offsets(np.maximum.accumulate(ids))[:-1]

@@ -39,6 +39,10 @@ class Words:
         """Each word's place in the batch's ``vocabulary``."""
         return self._encoded.indices.to_numpy()
 
+    def take(self, positions: np.ndarray) -> Self:
+        """Only the words at these rising positions."""
+        return Words(self.data, self.starts[positions], self.ends[positions], np.searchsorted(positions, self.offsets))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time. Unlike its id, it is the same in every batch."""
         loads = unaligned(np.append(self.data, np.zeros(8, np.uint8)), np.uint64)

@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmargin.llm.corpus import Blocks, documents
 from shelfmargin.llm.jaccard_join import drop_near_duplicates, similar_documents
 from shelfmargin.llm.phrase_dedup import remove_repeated_phrases
+from shelfmargin.llm.ragged import dense_ranks
 from shelfmargin.llm.suffix_dedup import find_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import bag, edited, prose, table
@@ -37,3 +39,8 @@ def test_identical_rows_in_many_blocks_agree_with_brute_force(spark, operator, p
 def test_one_of_many_identical_rows_stays(spark):
     kept = drop_near_duplicates(table(spark, CROWDED), block_bytes=10_000)
     assert bag(kept.where("text is not null").select("doc_id")) == bag([(1,), (2,), (4,)])
+
+
+@pytest.mark.parametrize("keys", [[], [0], [7, 0, 7, 3, 0], [2**60 - 1, 5, 2**60 - 1, 0], [2**63 - 1, 5, 2**62, 5]])
+def test_keys_of_any_size_are_numbered_in_rising_order(keys):
+    assert dense_ranks(np.array(keys, np.int64)).tolist() == [sorted(set(keys)).index(key) for key in keys]

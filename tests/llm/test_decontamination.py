@@ -1,9 +1,11 @@
 import pytest
 
+from shelfmargin.llm.corpus import join_sought
 from shelfmargin.llm.decontamination import contamination, drop_contaminated, overlap
-from shelfmargin.llm.positional_index import build_index, search
+from shelfmargin.llm.positional_index import Sieve, build_index, search
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, odd_corpus, prose, table
+from tests.tables import rows_shuffled
 
 ITEMS = "item_id long, text string"
 
@@ -68,3 +70,44 @@ def test_the_filter_drops_only_the_rows_that_are_hit(spark):
 def test_tables_without_words(spark, rows, items):
     found = contamination(table(spark, rows), table(spark, items, ITEMS))
     assert bag(found) == bag(brute_force.contamination(rows, items))
+
+
+def test_the_filter_stores_the_quoted_words_and_not_the_corpus(spark, monkeypatch):
+    stored = []
+
+    def count_and_search(index, *args, **kwargs):
+        stored.append(index.selectExpr("sum(size(positions))").first()[0])
+        return search(index, *args, **kwargs)
+
+    monkeypatch.setattr("shelfmargin.llm.decontamination.search", count_and_search)
+    clean = [(number, prose(number, 200, vocabulary=50)) for number in range(50)]
+    items = [(number, prose(f"item {number}", 30, vocabulary=50)) for number in range(20)]
+    kept = drop_contaminated(table(spark, [*clean, (50, f"{clean[0][1]} {items[3][1]}")]), table(spark, items, ITEMS))
+    assert bag(kept) == bag([(*row, *CLASHING) for row in clean])
+    assert 30 <= stored[0] < 100
+
+
+@pytest.mark.parametrize(("slop", "max_cells"), [(0, 1000), (0, 1), (2, 1000)])
+def test_a_sieve_loses_no_hit_however_full_it_is(spark, tmp_path, slop, max_cells):
+    rows = [(number, prose(number, number, vocabulary=5)) for number in range(70)]
+    items = [(number, prose(-number, 1 + number, vocabulary=4)) for number in range(1, 7)]
+    benchmark = table(spark, items, ITEMS)
+    index = build_index(table(spark, rows), str(tmp_path / "index"), 900, Sieve.of(benchmark, 5, slop, max_cells))
+    found = overlap(index, search(index, benchmark, 5, slop))
+    assert bag(found) == bag(brute_force.contamination(rows, items, 5, slop))
+
+
+def test_a_sieve_passes_a_quote_anywhere_in_a_long_text(spark, tmp_path):
+    quote = prose("quote", 10)
+    sieve = Sieve.of(table(spark, [(1, quote)], ITEMS))
+    index = build_index(table(spark, [(1, f"{quote} between " * 5000)]), str(tmp_path / "index"), sieve=sieve)
+    assert index.selectExpr("sum(size(positions))").first()[0] == 50_000
+
+
+def test_too_many_keys_for_a_broadcast_do_not_shuffle_the_rows_that_are_not_sought(spark, monkeypatch, settings):
+    monkeypatch.setattr("shelfmargin.llm.corpus.MAX_BROADCAST_KEYS", 10)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("id div 100 AS segment", "id % 100 AS key", "id")
+    joined = join_sought(rows, rows.where("id % 400 = 7").drop("id"), "segment", "key")
+    assert sorted(row["id"] for row in joined.collect()) == list(range(7, 20_000, 400))
+    assert max(rows_shuffled(joined)) < 100

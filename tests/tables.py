@@ -53,6 +53,16 @@ def rows_scanned(collected: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
 
 
+def rows_shuffled(collected: DataFrame) -> list[int]:
+    """How many rows each shuffle moved when this DataFrame was collected, without adaptive execution."""
+    nodes, moved = [collected._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return moved
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SOURCE_TABLES:
