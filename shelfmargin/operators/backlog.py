@@ -28,7 +28,9 @@ def category_entries(categories: DataFrame, reigns: DataFrame) -> DataFrame:
 
 def match_entries(items: DataFrame) -> DataFrame:
     """An item can be matched while no other has its barcode, which the running totals of the barcode tell."""
-    moves = barcodes.holdings(items, 1, "since").union(barcodes.holdings(items, -1, "until"))
+    # Both ends come from one scan, so a task adds up the end of a state and the start of the next before the shuffle.
+    ends = "explode(map(1, since, -1, until)) AS (holders, since)"
+    moves = barcodes.holdings(items, 1, "since", "until").selectExpr("upc", "holder_ids", ends)
     changes = barcodes.add_up(moves, "since").where((F.col("holders") != 0) | (F.col("holder_ids") != 0))
     so_far = Window.partitionBy("upc").orderBy("since")
     totals = {name: total.over(so_far) for name, total in barcodes.holder_totals().items()}

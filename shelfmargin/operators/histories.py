@@ -1,12 +1,13 @@
 """The facts that responses state about items, listings and categories, and the history that they give each table.
 
 A *history* has a table's columns, and one row for each state of a key, ``since`` one pass ``until`` another. Streams
-merge the same facts without keeping the states in between, so a late response undoes nothing in either.
+merge the same facts without keeping the states in between, so a late response undoes nothing in either. Of items and
+listings only the last state is whole. The earlier ones have what the work lists and the matches read.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmargin.operators import crawls, matching, taxonomy
@@ -14,8 +15,13 @@ from shelfmargin.operators.catalog import stored_since
 from shelfmargin.operators.quotes import QUOTES, requested_times
 from shelfmargin.operators.timelines import ORIGIN, Facts, Hours, by_pass, timeline
 from shelfmargin.schemas import SEEN, STAGES
+from shelfmargin.sources.bodies import PRODUCT_DETAILS
 from shelfmargin.sources.retailer import ITEM_ATTRIBUTES
 
+# The columns that tell when an item or a listing falls due.
+WATCHED_IN_ITEMS = ("wm_id", "upc", "fetched", "last_matched")
+WATCHED_IN_LISTINGS = ("asin", "wm_id", "wm_instock", "free_ship", "comp_price", "lowest_fba", "lowest_merch", *STAGES)
+
 # A response that is delivered again loses against what is stored, which other jobs may have changed since.
 _STORED_WINS = {"tie": str(2**63 - 1)}
 _STORED_CAME_FIRST = {"first_seen": f"cast(null AS {SEEN})"}
@@ -79,13 +85,23 @@ def landed_item_facts(found: DataFrame, decoded: DataFrame) -> list[DataFrame]:
 
 
 def item_history(hours: Hours, items: DataFrame, news: DataFrame) -> DataFrame:
-    states = timeline(hours, ITEMS, [ITEMS.of_stored(items)], news)
-    return ITEMS.rows(states, [*items.columns, "since", "until"])
+    """An item without news comes out as it is stored, even if it lacks the dates of its facts."""
+    dates = ("item_seen", "path_seen")
+    stored = ITEMS.of_stored(items.withColumn("given", F.struct(*dates)))
+    states = timeline(hours, ITEMS, [stored], news.withColumn("named", F.lit(True)))
+    rows = ITEMS.rows(states, [*items.columns, "since", "until", "given", "named"])
+    dated = rows.withColumns({name: F.expr(f"if(named, {name}, given.{name})") for name in dates})
+    return hours.abridged(dated.drop("given", "named"), *WATCHED_IN_ITEMS, unless=_may_begin_with_match(hours))
 
 
 def as_matched(hours: Hours, products: DataFrame, items: DataFrame) -> DataFrame:
-    """Add to each product its item as the ``item_history`` had it in the pass of the match."""
-    return matching.attach_source(products.withColumn("since", hours.pass_of("fetched")), items, at="since")
+    """Add to each product its item as the ``item_history`` had it in the pass of the match.
+
+    Only the products that are held for review keep their details.
+    """
+    details = {name: F.when(F.col("route") == matching.AMBIGUOUS, F.col(name)) for name in PRODUCT_DETAILS}
+    dated = products.withColumns({**details, "since": hours.pass_of("fetched")})
+    return matching.attach_source(dated, items.where(_may_begin_with_match(hours)), at="since")
 
 
 def landed_listing_facts(accepted: DataFrame, decoded: DataFrame) -> list[DataFrame]:
@@ -101,9 +117,14 @@ def landed_listing_facts(accepted: DataFrame, decoded: DataFrame) -> list[DataFr
 
 
 def listing_history(hours: Hours, listings: DataFrame, stamps: DataFrame, news: DataFrame) -> DataFrame:
-    """The states of listings and of their stamps together, still as facts, since either can exist without the other."""
+    """The states of listings and of their stamps together, still as facts, since either can exist without the other.
+
+    Every state tells whether the ASIN is ``listed``, and has the columns ``WATCHED_IN_LISTINGS``.
+    """
     states = timeline(hours, LISTINGS, [LISTINGS.of_stored(listings), STAMPS.of_stored(stamps)], news)
-    return states.selectExpr("*", *(f"{stage}_stamp.{stage}" for stage in STAGES))
+    stamped = states.selectExpr("*", f"isnotnull({ORIGIN}) AS listed", *map(STAMPS.path, STAGES))
+    watched = stamped.selectExpr("*", *(LISTINGS.path(c) for c in WATCHED_IN_LISTINGS if c not in stamped.columns))
+    return hours.abridged(watched, "listed", *WATCHED_IN_LISTINGS)
 
 
 def category_history(hours: Hours, stored: DataFrame, decoded: DataFrame, earlier_attempts: DataFrame) -> DataFrame:
@@ -136,3 +157,8 @@ def snapshot_reigns(hours: Hours, stored: DataFrame, decoded: DataFrame) -> Data
         {"active_seen": F.max("active_seen").over(so_far), "until": F.coalesce(F.lead("since").over(so_far), hours.end)}
     )
     return newest.groupBy("active_seen").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
+def _may_begin_with_match(hours: Hours) -> Column:
+    """A match leaves its time in the state of its pass, unless a later one is stored already."""
+    return F.isnotnull("last_matched") & (hours.pass_of("last_matched") >= F.col("since"))

@@ -9,6 +9,8 @@ MAX_BROADCAST_ROWS = 10_000
 MAX_SOUGHT_KEYS = 5000
 # The most keys that are salted, and the most tasks that each is spread over.
 MAX_SALTS = 1000
+# The most rows of one key that a window may send through one task.
+MAX_ROWS_PER_KEY = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
@@ -65,6 +67,12 @@ def flag_keys(rows: DataFrame, keys: DataFrame, on: str, name: str) -> DataFrame
     return lookup(rows, present, on).select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def crowded_keys(rows: DataFrame, on: str) -> list:
+    """The keys that have more than ``MAX_ROWS_PER_KEY`` rows, of which there can be only one for so many rows."""
+    counts = rows.where(F.isnotnull(on)).groupBy(on).count()
+    return [key for key, _ in counts.where(F.col("count") > MAX_ROWS_PER_KEY).collect()]
+
+
 def _hash_routes(on: str) -> tuple[Column, Column]:
     """A second join key that gives the join a partitioning of its own.
 

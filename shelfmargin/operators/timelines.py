@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import floor_to_minutes, moment
-from shelfmargin.operators.joins import lookup
+from shelfmargin.operators.joins import crowded_keys, lookup
 
 HOUR = timedelta(hours=1)
 # The one fact of which the least holds: what a row keeps from the response that created it.
@@ -50,6 +50,11 @@ class Hours:
     def at_last(self, states: DataFrame) -> DataFrame:
         return states.where(F.col("until") == self.end)
 
+    def abridged(self, states: DataFrame, *lasting: str, unless: Column | bool = False) -> DataFrame:
+        """The states with nulls for all but the ``lasting`` columns, except in the last state of each key."""
+        is_whole, details = (F.col("until") == self.end) | unless, states.drop("since", "until", *lasting).columns
+        return states.withColumns({name: F.when(is_whole, F.col(name)) for name in details})
+
 
 @dataclass(frozen=True)
 class Facts:
@@ -80,7 +85,11 @@ class Facts:
         """The states in which the row exists, with the given columns taken out of their facts."""
         exists = " OR ".join(f"isnotnull({name})" for name in ([self.founding] if self.founding else self.columns))
         plain = set(states.columns)
-        return states.where(exists).selectExpr(*(c if c in plain else f"{self._holder(c)}.{c}" for c in columns))
+        return states.where(exists).selectExpr(*(name if name in plain else self.path(name) for name in columns))
+
+    def path(self, column: str) -> str:
+        """Where a column of the table lies among the facts."""
+        return f"{self._holder(column)}.{column}"
 
     def merge(self, table: DataFrame, newest: DataFrame) -> DataFrame:
         """The table's rows after the ``prevailing`` facts of some responses. Plain columns are set on insert only."""
@@ -116,6 +125,16 @@ def by_pass(hours: Hours, table: Facts, landed: Sequence[DataFrame]) -> DataFram
     return prevailing(landed, table.key, hours.pass_of("fetched").alias("since"))
 
 
+def as_news(hours: Hours, table: Facts, landed: Sequence[DataFrame]) -> DataFrame:
+    """News that give the same ``timeline`` as ``by_pass``. Only the facts of crowded keys are shuffled and reduced."""
+    rows = _union(landed)
+    dated = rows.withColumn("since", hours.pass_of("fetched")).drop("fetched")
+    if not (crowded := crowded_keys(rows, table.key)):
+        return dated
+    is_crowded = F.col(table.key).isin(crowded)
+    return dated.where(~is_crowded).unionByName(by_pass(hours, table, [rows.where(is_crowded)]))
+
+
 def timeline(hours: Hours, table: Facts, stored: Sequence[DataFrame], news: DataFrame) -> DataFrame:
     """One row for each state of a key's facts, ``since`` the pass that brought it about ``until`` the next such pass.
 

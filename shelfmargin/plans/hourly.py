@@ -5,7 +5,8 @@ worked out at once, as ``histories`` of the tables. Their last states are stored
 the work lists, so catching up leaves the same tables and logs as a pass in every hour would have.
 
 Only the items and listings that the responses name get a history and are merged back. Of all others a pass reads the
-few columns that tell when they fall due.
+few columns that tell when they fall due. A table that has no buckets yet is written whole anyway, so all its rows get
+a history, and their last states are the new table without any join.
 """
 
 from datetime import datetime
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.times import moment
 from shelfmargin.operators import backlog, histories, matching, profit, progress, taxonomy
-from shelfmargin.operators.histories import ITEMS, LISTINGS, STAMPS
+from shelfmargin.operators.histories import ITEMS, LISTINGS, STAMPS, WATCHED_IN_LISTINGS
 from shelfmargin.operators.merge import upsert
 from shelfmargin.operators.stamps import combined_times, source_times, unstamped
-from shelfmargin.operators.timelines import HOUR, Hours, by_pass
+from shelfmargin.operators.timelines import HOUR, Hours, as_news
 from shelfmargin.operators.usage import BUDGET_WINDOW, search_usage
 from shelfmargin.plans import catalog, discovery, listings
 from shelfmargin.schemas import STAGES
@@ -30,6 +31,8 @@ from shelfmargin.sources.warehouse import Warehouse
 
 _WAITING = "waiting_responses"
 _PASS = "hourly/pass"
+# The states of a key are much alike, which this codec makes far better use of than the default.
+_CODEC = "zstd"
 
 
 def replay_discovery(spark: SparkSession, source: str, target: str) -> Warehouse:
@@ -96,11 +99,9 @@ def _trace_products(warehouse: Warehouse, hours: Hours, due: DataFrame) -> DataF
     """Change catalogue, candidates, listings and stamps to their last states, and return their work lists' entries."""
     named_items, other_items = _item_states(warehouse, hours, due)
     items = named_items.unionByName(other_items)
-    changed = hours.at_last(named_items).drop("dup", "since", "until")
-    overwrite = partial(upsert, key="wm_id", columns=changed.drop("wm_id").columns)
     stamped, _ = warehouse.side_by_side(
         lambda: _trace_listings(warehouse, hours, due, named_items, hours.at_last(items)),
-        lambda: catalog.merge_items(warehouse, overwrite, changed),
+        lambda: _store_items(warehouse, hours.at_last(named_items).drop("since", "until")),
     )
     return backlog.match_entries(items).union(backlog.quote_entries(stamped, items))
 
@@ -108,29 +109,51 @@ def _trace_products(warehouse: Warehouse, hours: Hours, due: DataFrame) -> DataF
 def _item_states(warehouse: Warehouse, hours: Hours, due: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The history of the items that the responses name, and the one state of each other item."""
     facts = histories.landed_item_facts(catalog.searched_items(warehouse, due), due)
-    news = warehouse.keep(by_pass(hours, ITEMS, facts))
-    named, others = warehouse.split("retail_items", news.select("wm_id").distinct())
-    return warehouse.keep(histories.item_history(hours, named, news)), hours.throughout(others)
+    news = as_news(hours, ITEMS, facts)
+    named, others = warehouse.split("retail_items", _named_keys(warehouse, "retail_items", news.select("wm_id")))
+    return warehouse.keep(histories.item_history(hours, named, news), _CODEC), hours.throughout(others)
+
+
+def _named_keys(warehouse: Warehouse, name: str, keys: DataFrame) -> DataFrame:
+    """The distinct keys to split a table by. For a table without buckets they are never computed."""
+    return warehouse.keep(keys.distinct()) if warehouse.is_bucketed(name) else keys.distinct()
+
+
+def _store_items(warehouse: Warehouse, traced: DataFrame) -> None:
+    if not warehouse.is_bucketed("retail_items"):
+        catalog.store_catalogue(warehouse, traced)
+        return
+    changed = traced.drop("dup")
+    catalog.merge_items(warehouse, partial(upsert, key="wm_id", columns=changed.drop("wm_id").columns), changed)
+
+
+def _store_listings(warehouse: Warehouse, traced: DataFrame) -> None:
+    if not warehouse.is_bucketed("listings"):
+        warehouse.replace("listings", traced)
+        return
+    warehouse.merge("listings", partial(upsert, key="asin", columns=traced.drop("asin").columns), traced)
 
 
 def _trace_listings(
     warehouse: Warehouse, hours: Hours, due: DataFrame, named_items: DataFrame, last_items: DataFrame
 ) -> DataFrame:
     """Change candidates, listings and stamps, and return the states of all listings with their stamps."""
-    products = warehouse.keep(histories.as_matched(hours, matching.route_matches(match_products(due)), named_items))
+    routed = matching.route_matches(match_products(due))
+    products = warehouse.keep(histories.as_matched(hours, routed, named_items), _CODEC)
     listings.hold_ambiguous_matches(warehouse, products, keep_newer=True)
     facts = histories.landed_listing_facts(matching.on_route(products, matching.ACCEPTED), due)
-    news = warehouse.keep(by_pass(hours, LISTINGS, facts))
+    news = as_news(hours, LISTINGS, facts)
 
     listed, stamps, departments = map(warehouse.read, ("listings", "listing_stamps", "departments"))
-    asins = warehouse.keep(news.select("asin").union(profit.misappraised(listed, departments)).distinct())
-    (named, others), (named_stamps, _) = (warehouse.split(name, asins) for name in ("listings", "listing_stamps"))
-    states = warehouse.keep(histories.listing_history(hours, named, named_stamps, news))
-    unchanged = hours.throughout(others.join(stamps, "asin", "left"))
-    stamped = LISTINGS.rows(states, unchanged.columns).unionByName(unchanged)
+    asins = _named_keys(warehouse, "listings", news.select("asin").union(profit.misappraised(listed, departments)))
+    named, others = warehouse.split("listings", asins)
+    named_stamps = warehouse.split("listing_stamps", asins)[0] if warehouse.is_bucketed("listings") else stamps
+    states = warehouse.keep(histories.listing_history(hours, named, named_stamps, news), _CODEC)
+    unchanged = hours.throughout(others.join(stamps, "asin", "left").select(*WATCHED_IN_LISTINGS))
+    stamped = states.where("listed").select(unchanged.columns).unionByName(unchanged)
 
     changed = profit.appraise(LISTINGS.rows(hours.at_last(states), listed.columns), departments)
-    warehouse.merge("listings", partial(upsert, key="asin", columns=listed.drop("asin").columns), changed)
+    _store_listings(warehouse, changed.select(listed.columns))
     fetched = unstamped(source_times(hours.at_last(stamped), last_items), stamps, "wm_data")
     times = combined_times(STAMPS.rows(hours.at_last(states), stamps.columns), fetched)
     listings.stamp(warehouse, times, keep_newer=True)

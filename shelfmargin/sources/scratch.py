@@ -47,11 +47,11 @@ class Scratch:
         self._written.append(location := new_folder(self._spark, "scratch"))
         return location
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once, for any number of later reads."""
         location = self.new_folder()
         # Building dictionaries costs more than it saves on files that are read only a few times.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(location)
+        rows.write.option("parquet.enable.dictionary", "false").parquet(location, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def clear(self) -> None:

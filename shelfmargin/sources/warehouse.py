@@ -150,19 +150,28 @@ class Warehouse:
         """All buckets of a keyed table, for a job that goes through every row but need not shuffle any."""
         return self._excerpt(name, lambda buckets: frozenset(range(buckets.count)))
 
+    def covering(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table that have one of these distinct keys, found in their buckets without a shuffle.
+
+        A table without buckets would have to be shuffled for that, so it comes whole.
+        """
+        named = self.holding(name, keys)
+        return named.rows.join(named.arrange(keys), list(TABLES[name].key), "semi") if named.buckets else named.rows
+
     def split(self, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of a keyed table that have one of these distinct keys, and all others. Neither are shuffled."""
-        key, named, every = list(TABLES[name].key), self.holding(name, keys), self.whole(name)
-        return named.rows.join(named.arrange(keys), key, "semi"), every.rows.join(every.arrange(keys), key, "anti")
+        """The rows ``covering`` these distinct keys, and all others. Neither are shuffled."""
+        named, every = self.covering(name, keys), self.whole(name)
+        others = every.rows.join(every.arrange(keys), list(TABLES[name].key), "anti")
+        return named, others if every.buckets else every.rows.limit(0)
 
     def locations(self) -> dict[str, list[str]]:
         """The folders that make up each committed table. All others under the target are superseded."""
         tables = self._manifest.tables
         return {name: [self._location(name, folder) for folder in files.folders] for name, files in tables.items()}
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute rows that several changes depend on once. They last until the ``with`` block ends."""
-        return self._scratch.keep(rows)
+        return self._scratch.keep(rows, compression)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._changes[name] = _Change("replace", rows, partition_by)

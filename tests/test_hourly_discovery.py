@@ -9,6 +9,7 @@ import pytest
 from shelfmargin.plans import listings, uploads
 from shelfmargin.plans.hourly import replay_discovery, run_pass, take_in
 from shelfmargin.queries import streams
+from shelfmargin.sources.scratch import Scratch
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming.discovery import continuous_discovery, discovery_pass
 from tests import row_by_row, samples
@@ -182,6 +183,32 @@ def test_a_replay_of_many_hours_equals_a_plain_loop_over_them(folder, replayed):
         assert_same_rows(records(replayed.read(name).select(columns)), plain)
 
 
+def test_a_replay_keeps_the_names_of_only_the_last_and_the_matched_state(spark, site, monkeypatch):
+    kept, keep = [], Scratch.keep
+
+    def keep_and_note(*arguments):
+        table = keep(*arguments)
+        kept.extend(map(str, records(table)))
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_note)
+    sightings = [response(n, "search", page(item(1, price=n, name="Teapot")), n) for n in range(1, 21)]
+    quotes = [response(20 + n, "fees", fees(A=(30, n)), n, requested_keys=["A"]) for n in range(1, 10)]
+    site.put(responses=[*sightings, *quotes, match(30, 12, product("A"))], retail_items=[dict(wm_id=2, fetched=NOW)])
+    replay_discovery(spark, site.source, site.target)
+    assert site.read("retail_items", "wm_id", "price", "item_seen.fetched") == [(1, 1, ago(hours=1)), (2, None, None)]
+    assert site.read("listings", "wm_name", "wm_price", "net") == [("Teapot", 12, 17)]
+    # Two states of the item, the matched product and the last state of the listing.
+    assert sum("Teapot" in row for row in kept) == 4
+
+
+def test_crowded_keys_get_the_same_history_as_any_other(spark, folder, replayed, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmargin.operators.joins.MAX_ROWS_PER_KEY", 4)
+    reduced = replay_discovery(spark, folder, str(tmp_path))
+    for name in replayed.locations():
+        assert_same_rows(records(reduced.read(name)), records(replayed.read(name)))
+
+
 def test_late_snapshots_matches_and_quotes_undo_nothing(site, feed):
     def landed(first_id: int, hours_ago: int, leaf: str, name: str, rank: int) -> list[dict]:
         return [
