@@ -1,16 +1,19 @@
 """What each response really changed in the catalogue and the listings, with old and new values.
 
-Responses take effect in the order in which they were fetched, and overwrite what is stored. A key may have any share
-of them, so previous values and version numbers come from sorted slices and not from a window over the key.
+Responses take effect in the order in which they were fetched, and overwrite what is stored. One shuffle and one sort by
+key give both the previous values and the version numbers. A key with too many responses for one task gets them from
+sorted slices instead.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.joins import lookup
+from shelfmargin.operators.joins import crowded_keys, lookup
 from shelfmargin.operators.merge import latest
 from shelfmargin.operators.ordering import with_previous, with_total_before
 from shelfmargin.operators.quotes import QUOTES
@@ -23,15 +26,15 @@ _LISTING_GROUPS = {quote.kind: quote.columns for quote in QUOTES}
 
 
 def item_writes(found: DataFrame) -> DataFrame:
-    """What each response leaves of each item that it names. Only a category search sets the path."""
+    """What each sighting of an item writes. Only a category search sets the path."""
     place = F.when(F.isnotnull("path"), F.struct("path")).alias("place")
-    return _per_response(found.select("wm_id", "seen", F.struct(*ITEM_ATTRIBUTES).alias("item"), place), "wm_id")
+    return _dated(found.select("wm_id", "seen", F.struct(*ITEM_ATTRIBUTES).alias("item"), place), "wm_id")
 
 
 def listing_writes(decoded: DataFrame) -> DataFrame:
-    """What each quote response leaves of each listing that it names."""
+    """What each result of a quote response writes to its listing."""
     results = (own.read(decoded).select("asin", "seen", F.struct(*own.columns).alias(own.kind)) for own in QUOTES)
-    return _per_response(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results), "asin")
+    return _dated(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results), "asin")
 
 
 def item_changes(items: DataFrame, writes: DataFrame) -> DataFrame:
@@ -50,41 +53,75 @@ def row_name() -> Column:
 
 
 def number_versions(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add each change's ``version``, going on from the last that ``versions`` has for its ``row_name``."""
+    """Turn each change's ``ordinal`` into a ``version``, going on from that of its ``row_name`` in ``versions``."""
     named = lookup(changes.withColumn("row_name", row_name()), versions, "row_name")
-    counted = with_total_before(named, F.lit(1), _ORDER, "earlier", ["row_name"])
-    return counted.withColumn("version", F.expr("coalesce(version, 0) + earlier + 1")).drop("earlier")
+    return named.withColumn("version", F.expr("coalesce(version, 0) + ordinal")).drop("ordinal")
 
 
-def _per_response(writes: DataFrame, key: str) -> DataFrame:
-    dated = writes.where(F.isnotnull(key)).select("*", "seen.*").drop("seen")
-    return latest(dated, [key, *_ORDER], "position").drop("position")
+def _dated(writes: DataFrame, key: str) -> DataFrame:
+    return writes.where(F.isnotnull(key)).select("*", "seen.*").drop("seen")
 
 
 def _changes(
     name: str, stored: DataFrame, writes: DataFrame, key: str, groups: Mapping[str, Sequence[str]], inserts: bool
 ) -> DataFrame:
-    """The stored row is a write without a time, which sorts before all others."""
+    """The stored row is a write without a time, which sorts before all others. ``ordinal`` counts a row's changes."""
     values = (F.struct(*columns).alias(group) for group, columns in groups.items())
-    named = stored.join(writes.select(key).distinct(), key, "left_semi")
-    start = named.select(key, F.lit(True).alias("exists"), *values)
-    events = start.unionByName(writes.withColumn("exists", F.lit(inserts or None)), allowMissingColumns=True)
+    start = stored.select(key, F.lit(True).alias("exists"), *values)
+    landed = writes.withColumn("exists", F.lit(inserts or None).cast("boolean"))
     before = {f"old_{group}": F.col(group) for group in ("exists", *groups)}
-    paired = with_previous(events, before, _ORDER, [key]).where(F.isnotnull("response_id"))
+    tracked = sorted((column, group) for group, columns in groups.items() for column in columns)
+
+    def differs(column: str, group: str) -> Column:
+        return F.isnotnull(group) & ~F.col(f"old_{group}")[column].eqNullSafe(F.col(group)[column])
 
     def difference(column: str, group: str) -> Column:
         old, new = F.col(f"old_{group}")[column], F.col(group)[column]
         is_list = stored.schema[column].dataType.typeName() == "array"
         old_text, new_text = (F.to_json(value) if is_list else value.cast("string") for value in (old, new))
         described = F.struct(F.lit(column).alias("name"), old_text.alias("old_value"), new_text.alias("new_value"))
-        return F.when(F.isnotnull(group) & ~old.eqNullSafe(new), described)
+        return F.when(differs(column, group), F.array(described)).otherwise(F.array())
 
-    tracked = sorted((column, group) for group, columns in groups.items() for column in columns)
-    described = paired.select(
+    any_differs = reduce(operator.or_, (differs(*each) for each in tracked))
+    is_change = F.isnotnull("response_id") & F.when(F.col("old_exists"), any_differs).otherwise(F.col("exists"))
+    changed = _Trace(key, before, is_change).of(start, landed)
+    return changed.select(
         F.lit(name).alias("table_name"),
         F.col(key).cast("string").alias("row_key"),
         *_ORDER,
-        F.when(F.col("old_exists"), "update").when(F.col("exists"), "insert").alias("action"),
-        F.array_compact(F.array(*(difference(*each) for each in tracked))).alias("columns"),
+        "ordinal",
+        F.when(F.col("old_exists"), "update").otherwise("insert").alias("action"),
+        # Spark generates code for concat, but not for array_compact.
+        F.concat(*(difference(*each) for each in tracked)).alias("columns"),
     )
-    return described.where((F.col("action") == "insert") | (F.col("action") == "update") & (F.size("columns") > 0))
+
+
+@dataclass(frozen=True)
+class _Trace:
+    """Pairs each response's last write of a ``key`` with the values ``before`` it, and numbers those that change it."""
+
+    key: str
+    before: Mapping[str, Column]
+    is_change: Column
+
+    def of(self, start: DataFrame, writes: DataFrame) -> DataFrame:
+        if not (crowded := crowded_keys(writes, self.key)):
+            return self._in_windows(start, writes)
+        is_crowded = F.col(self.key).isin(crowded)
+        usual = self._in_windows(start.where(~is_crowded), writes.where(~is_crowded))
+        return usual.unionByName(self._in_slices(start.where(is_crowded), writes.where(is_crowded)))
+
+    def _in_windows(self, start: DataFrame, writes: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(self.key).orderBy(*_ORDER, "position")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        is_last = ~F.lead("response_id").over(in_order).eqNullSafe(F.col("response_id"))
+        events = start.unionByName(writes, allowMissingColumns=True).withColumn("_last", is_last).where("_last")
+        previous = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in self.before.items()}
+        changed = events.drop("_last").withColumns(previous).where(self.is_change)
+        return changed.withColumn("ordinal", F.row_number().over(in_order).cast("bigint"))
+
+    def _in_slices(self, start: DataFrame, writes: DataFrame) -> DataFrame:
+        events = start.unionByName(latest(writes, [self.key, *_ORDER], "position"), allowMissingColumns=True)
+        paired = with_previous(events, self.before, _ORDER, [self.key])
+        counted = with_total_before(paired.where(self.is_change), F.lit(1), _ORDER, "ordinal", [self.key])
+        return counted.withColumn("ordinal", F.col("ordinal") + 1)

@@ -27,14 +27,16 @@ def keyed_change_feed(warehouse: Warehouse) -> None:
 
     def change_items() -> DataFrame:
         found = catalog.searched_items(warehouse, decoded).unionByName(lookup_items(decoded), allowMissingColumns=True)
-        writes = warehouse.keep(changes.item_writes(found))
-        changed = changes.item_changes(warehouse.holding("retail_items", writes).rows, writes)
+        writes = changes.item_writes(found)
+        named = warehouse.covering("retail_items", writes.select("wm_id").distinct())
+        changed = changes.item_changes(named, writes)
         catalog.load_items(warehouse, found)
         return changed
 
     def change_listings() -> DataFrame:
-        writes = warehouse.keep(changes.listing_writes(decoded))
-        changed = changes.listing_changes(warehouse.holding("listings", writes).rows, writes)
+        writes = changes.listing_writes(decoded)
+        named = warehouse.covering("listings", writes.select("asin").distinct())
+        changed = changes.listing_changes(named, writes)
         listings.refresh_quotes(warehouse, decoded=decoded)
         return changed
 
